@@ -1,0 +1,165 @@
+"""Checks on how positions and ledger legs fit together, to read before or after a close-out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from optionbook.operators.closeout import CAMPAIGN, CONTRACT, EXPIRY, open_short_calls
+from optionbook.operators.keyed import look_up, running, sheet_block
+from optionbook.operators.positions import with_trade_keys
+from optionbook.sources.storage import checkpointed
+
+
+def candidate_legs(positions: DataFrame, legs: DataFrame) -> DataFrame:
+    """Each position beside every open short call of its campaign, and how well the two agree."""
+    calls = open_short_calls(legs).selectExpr(
+        *CAMPAIGN, "leg_id", "sc_exp_date AS exp_date", "sc_strike_price AS strike_price"
+    )
+    counts = calls.groupBy(CAMPAIGN).agg(F.count("*").alias("candidates"))
+    return (
+        look_up(with_trade_keys(positions, legs), counts, CAMPAIGN, "inner")
+        .join(calls, CAMPAIGN)
+        .selectExpr(
+            "row_id",
+            "leg_id",
+            "candidates",
+            "(exp_date = sc_exp_date) IS TRUE AS same_expiry",
+            "(strike_price = sc_strike_price) IS TRUE AS same_strike",
+            "NOT has_tranche AND candidates = 1 AS matches_by_id",
+        )
+    )
+
+
+def reconcile_short_calls(snapshot: DataFrame, legs: DataFrame) -> DataFrame:
+    """Per campaign and contract, the numbers of positions and of open legs, and whether they agree."""
+    held = with_trade_keys(snapshot, legs).selectExpr(*CONTRACT, "true AS is_position")
+    booked = open_short_calls(legs).selectExpr(*CONTRACT, "false AS is_position")
+    status = """CASE WHEN open_legs = 0 THEN 'snapshot_only' WHEN position_rows = 0 THEN 'ledger_only'
+        WHEN position_rows = open_legs THEN 'agreed' ELSE 'count_differs' END"""
+    return (
+        held.union(booked)
+        .where(" AND ".join(f"{key} IS NOT NULL" for key in CONTRACT))
+        .groupBy(CONTRACT)
+        .agg(F.expr("count_if(is_position) AS position_rows"), F.expr("count_if(NOT is_position) AS open_legs"))
+        .withColumnsRenamed({"sc_exp_date": "exp_date", "sc_strike_price": "strike_price"})
+        .withColumn("status", F.expr(status))
+    )
+
+
+def _tranches(positions: DataFrame, legs: DataFrame) -> DataFrame:
+    return (
+        with_trade_keys(positions.where("sc_exp_date IS NOT NULL"), legs)
+        .where("key_status = 'ok' AND has_tranche")
+        .selectExpr(*CONTRACT, "row_id", "row_pos", "sc_book_price AS price")
+    )
+
+
+def nearest_legs(positions: DataFrame, legs: DataFrame) -> DataFrame:
+    """Each tranche's nearest-premium open leg, chosen on its own; ``claims`` counts who else chose it."""
+    tranches, calls = checkpointed(_tranches(positions, legs)), open_short_calls(legs)
+    campaigns = calls.groupBy(CAMPAIGN).agg(F.count("*").alias("in_campaign"))
+    expiries = calls.groupBy(EXPIRY).agg(F.count("*").alias("in_expiry"))
+    contracts = calls.groupBy(CONTRACT).agg(
+        F.count("*").alias("in_contract"), F.expr("struct(min(leg_id) AS leg_id, min(premium) AS premium) AS lone")
+    )
+    found = look_up(look_up(look_up(tranches, campaigns, CAMPAIGN), expiries, EXPIRY), contracts, CONTRACT)
+    matches = checkpointed(
+        look_up(found, _nearest_by_price(tranches, calls), [*CONTRACT, "price"])
+        .selectExpr("*", "IF(in_contract = 1, lone, nearest) AS leg")
+        .selectExpr(
+            "row_id",
+            """CASE WHEN in_campaign IS NULL THEN 'no_open_leg' WHEN in_expiry IS NULL THEN 'no_expiry_match'
+                WHEN in_contract IS NULL THEN 'no_strike_match' WHEN leg.leg_id IS NULL THEN 'no_premium'
+                ELSE 'matched' END AS status""",
+            "leg.leg_id",
+            "leg.premium AS parsed_premium",
+            "abs(leg.premium - price) AS premium_diff",
+        )
+    )
+    claims = matches.groupBy("leg_id").agg(F.count("*").alias("claims"))
+    return look_up(matches, claims, ["leg_id"]).select(*matches.columns, "claims")
+
+
+def _nearest_by_price(tranches: DataFrame, calls: DataFrame) -> DataFrame:
+    """The ``nearest`` leg for each distinct book price of a contract.
+
+    Premiums and book prices are reduced to the distinct points of one price axis, on which the
+    nearest premium is the next one down or up. The exception is a book price so far away that
+    subtraction can no longer tell two premiums apart; only those are compared with every premium.
+    """
+    leg = "struct(row_pos, leg_id, premium) AS leg"
+    points = (
+        calls.selectExpr(*CONTRACT, "premium AS price", leg)
+        .unionByName(tranches.select(*CONTRACT, "price").where("price IS NOT NULL"), allowMissingColumns=True)
+        .groupBy(*CONTRACT, "price")
+        .agg(F.min("leg").alias("leg"), F.expr("bool_or(leg IS NULL) AS is_booked"))
+    )
+    for side, direction in (("below", F.asc), ("above", F.desc)):
+        axis = Window.partitionBy(CONTRACT).orderBy(direction("price"))
+        beyond = F.last("leg.premium", ignorenulls=True).over(axis.rowsBetween(Window.unboundedPreceding, -1))
+        neighbour = F.when(F.col("leg").isNotNull(), F.struct("leg", beyond.alias("beyond")))
+        points = points.withColumn(side, neighbour).withColumn(side, F.last(side, ignorenulls=True).over(axis))
+    points = checkpointed(points)
+
+    blurred = " OR ".join(f"abs({s}.beyond - price) = abs({s}.leg.premium - price)" for s in ("below", "above"))
+    booked, premiums = points.where("is_booked"), points.where("leg IS NOT NULL").select(*CONTRACT, "leg")
+    return (
+        booked.selectExpr(*CONTRACT, "price", "explode(array(below.leg, above.leg)) AS leg")
+        .unionByName(booked.where(blurred).select(*CONTRACT, "price").join(premiums, CONTRACT))
+        .where("leg IS NOT NULL")
+        .groupBy(*CONTRACT, "price")
+        .agg(F.expr("min_by(struct(leg.leg_id, leg.premium), struct(abs(leg.premium - price), leg)) AS nearest"))
+    )
+
+
+def least_gap_pairs(positions: DataFrame, legs: DataFrame) -> DataFrame:
+    """Pair each contract's tranches and open legs one to one with the least total premium gap.
+
+    Walk up the price axis, one step up at each leg and one down at each tranche. The points that
+    cross the same height form a chain in which legs and tranches alternate, and some best pairing
+    joins only neighbours of a chain (Karp and Li, "Two special cases of the assignment problem",
+    1975). That turns the assignment problem into running sums, and spreads a large group over its
+    chains, none of which holds more than two points per distinct price.
+    """
+    thousandths = "try_cast({} AS decimal(30,3)) AS price"
+    sides = (
+        _tranches(positions, legs)
+        .selectExpr(*CONTRACT, thousandths.format("price"), "-1 AS step", "row_pos", "row_id AS id")
+        .union(open_short_calls(legs).selectExpr(*CONTRACT, thousandths.format("premium"), "1", "row_pos", "leg_id"))
+    )
+    points = checkpointed(sides.where("sc_exp_date IS NOT NULL AND sc_strike_price IS NOT NULL AND price IS NOT NULL"))
+    order, block = ["price", "step", "row_pos", "id"], F.struct("price", "step", sheet_block().alias("rows"))
+    walk = running(points, "height", F.sum, F.col("step"), CONTRACT, order, block)
+    pairs = checkpointed(_pair_neighbours(walk.selectExpr("*", "greatest(height, height - step) AS level")))
+    totals = pairs.groupBy(CONTRACT).agg(F.count("leg_id").alias("group_pairs"), F.sum("gap").alias("group_gap"))
+    return look_up(pairs, totals.where("group_pairs > 0"), CONTRACT, "inner").select(
+        "row_id", "leg_id", "group_pairs", "group_gap"
+    )
+
+
+def _pair_neighbours(walk: DataFrame) -> DataFrame:
+    """Pair the points of each chain two by two; an odd chain leaves out the point that saves the most.
+
+    With prices signed alternately, the cost of leaving out a point is, up to a constant, twice the
+    running sum at that point less its own term.
+    """
+    chain = Window.partitionBy(*CONTRACT, "level").orderBy("price", "step")
+    whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    point = F.struct("id", "price")
+    cheapest = F.expr("min(IF(place % 2 = 1, struct(cost, place), NULL))").over(whole_chain)["place"]
+    return (
+        walk.withColumns(
+            {"place": F.row_number().over(chain), "before": F.lag(point).over(chain), "after": F.lead(point).over(chain)}
+        )
+        .selectExpr("*", "IF(place % 2 = 0, price, -price) AS signed")
+        .withColumn("cost", F.sum("signed").over(chain) * 2 - F.col("signed"))
+        .withColumn("left_out", F.when(F.count("*").over(whole_chain) % 2 == 1, cheapest))
+        .where("step < 0")
+        .selectExpr(
+            "*",
+            """CASE WHEN place = left_out THEN NULL WHEN place > left_out THEN IF(place % 2 = 0, after, before)
+                ELSE IF(place % 2 = 1, after, before) END AS partner""",
+        )
+        .selectExpr(*CONTRACT, "id AS row_id", "partner.id AS leg_id", "abs(partner.price - price) AS gap")
+    )

@@ -1,0 +1,73 @@
+"""A Parquet table that changes over time without being rewritten for every change."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from optionbook.sources.storage import Folder
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class StoredTable:
+    """Numbered folders, each holding either the whole table or one set of changes.
+
+    An upsert costs as much as its changes, not as much as the table. Reading applies the changes
+    since the last whole copy with ``merge(table, changes)``, and after ``compact_after`` of them
+    the merged table is written as a new whole copy. One job at a time may write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None, compact_after: int = 16):
+        self._folder = Folder(spark, path)
+        self._merge = merge
+        self._compact_after = compact_after
+        self._schemas: dict[str, StructType] = {}
+
+    @property
+    def version(self) -> int:
+        """The number of the newest write, 0 before the first."""
+        names = self._folder.names()
+        return int(names[-1].split("-")[0]) if names else 0
+
+    def read(self) -> DataFrame:
+        """The current contents. Later writes do not disturb a frame that was already returned."""
+        whole, changes = self._current()
+        table = self._read("whole", [whole])
+        return self._merge(table, self._read("changes", changes)) if changes else table
+
+    def replace(self, contents: DataFrame) -> DataFrame:
+        """Swap the whole contents, which may be derived from the old ones, and return them as read back."""
+        return self._write("whole", contents)
+
+    def create_if_absent(self, contents: DataFrame) -> bool:
+        """Store the first contents; False if the table has some already."""
+        if self.version:
+            return False
+        self.replace(contents)
+        return True
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge changes in. ``merge`` must give the same table if a restart delivers them twice."""
+        self._write("changes", changes)
+        if len(self._current()[1]) >= self._compact_after:
+            self.replace(self.read())
+
+    def _current(self) -> tuple[str, list[str]]:
+        names = self._folder.names()
+        copies = [name for name in names if name.endswith("-whole")]
+        if not copies:
+            raise FileNotFoundError(f"No table is stored in {self._folder.uri}")
+        return copies[-1], [name for name in names if name > copies[-1]]
+
+    def _write(self, kind: str, frame: DataFrame) -> DataFrame:
+        self._schemas[kind] = frame.schema
+        return self._folder.publish(f"{self.version + 1:010d}-{kind}", frame)
+
+    def _read(self, kind: str, names: list[str]) -> DataFrame:
+        reader = self._folder.spark.read
+        if kind in self._schemas:
+            reader = reader.schema(self._schemas[kind])
+        return reader.parquet(*map(self._folder.path, names))
