@@ -20,11 +20,9 @@ LOWEST_VOLATILITY = 0.01
 HIGHEST_VOLATILITY = 5.0
 _HALVINGS = 48
 
-_erfc = np.frompyfunc(math.erfc, 1, 1)
-
 
 def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return _erfc(-x / math.sqrt(2)).astype(float) / 2
+    return np.fromiter(map(math.erfc, (-x / math.sqrt(2)).tolist()), float, len(x)) / 2
 
 
 def _solve(spot: pd.Series, strike: pd.Series, years: pd.Series, price: pd.Series) -> pd.DataFrame:
