@@ -7,21 +7,25 @@ Positions take their turns in sheet order, and a leg that one takes is gone for
 * A plain position (``FCX_20`` or ``FCX``) takes the campaign's only open short call, whatever its
   expiry and strike, and takes nothing while there are several.
 
-That reads like a loop over a campaign, but only tranches of one contract really depend on each
-other. A plain position can take nothing except a campaign's very last leg, after which nobody gets
-one. So the tranches are drafted per contract first, and everything else follows from aggregates of
-the turn at which each leg was taken.
+An ordinary holding is simply folded over in that order. One that is too large for a task is taken
+apart instead, which works because only tranches of one contract really depend on each other. A plain
+position can take nothing except a campaign's very last leg, after which nobody gets one. So the
+tranches are drafted per contract first, and everything else follows from aggregates of the turn at
+which each leg was taken.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from optionbook.functions.trade_text import premium_of
+from optionbook.functions.values import once
 from optionbook.operators.draft import GROUP_ROWS, draft_legs
+from optionbook.operators.holdings import HOLDING_ROWS, choose_call, per_holding, with_choices
 from optionbook.operators.keyed import look_up
 from optionbook.operators.ledger import where_open, where_position
 from optionbook.operators.positions import with_trade_keys
@@ -32,6 +36,7 @@ CAMPAIGN = ["portfolio_id", "ticker", "trade_no"]
 EXPIRY = [*CAMPAIGN, "sc_exp_date"]
 CONTRACT = [*EXPIRY, "sc_strike_price"]
 
+POSITION_COLUMNS = ["row_id", "portfolio_id", "row_pos", "symbol", "sc_exp_date", "sc_strike_price", "sc_book_price"]
 FATAL_STATUSES = ("bad_symbol", "unknown_trade", "ambiguous")
 
 _NEVER = f"struct({2**63 - 1} AS row_pos, {2**63 - 1} AS row_id)"
@@ -62,12 +67,34 @@ def open_short_calls(legs: DataFrame) -> DataFrame:
     )
 
 
-def match_positions(positions: DataFrame, legs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+def match_positions(
+    positions: DataFrame, legs: DataFrame, holding_rows: int = HOLDING_ROWS, group_rows: int = GROUP_ROWS
+) -> DataFrame:
     """The positions with their campaign, a ``status`` and, where that is ``closed``, their ``leg_id``.
 
     The other statuses are, in order of precedence: ``bad_symbol``, ``no_contract``, ``unknown_trade``,
-    ``no_open_leg``, ``ambiguous``, ``no_expiry_match``, ``no_strike_match`` and ``no_premium``.
+    ``no_open_leg``, ``ambiguous``, ``no_expiry_match``, ``no_strike_match`` and ``no_premium``. The two
+    limits decide only how the work is spread, never the result.
     """
+    by_contract = partial(_match_by_contract, group_rows=group_rows)
+    return per_holding(positions, legs, _match_in_turn, by_contract, holding_rows)
+
+
+def _match_in_turn(holdings: DataFrame) -> DataFrame:
+    def take_turn(state: Column, position: Column) -> Column:
+        def take(choice: Column) -> Column:
+            leg_id = choice["call"]["leg_id"]
+            free = F.filter(state["free"], lambda call: ~call["leg_id"].eqNullSafe(leg_id))
+            made = F.array_append(state["made"], F.struct(choice["status"].alias("status"), leg_id.alias("leg_id")))
+            return F.struct(free.alias("free"), made.alias("made"))
+
+        return once(choose_call(position, state["free"]), take)
+
+    start = F.expr("struct(calls AS free, CAST(array() AS array<struct<status: string, leg_id: bigint>>) AS made)")
+    return with_choices(holdings, F.aggregate("positions", start, take_turn)["made"])
+
+
+def _match_by_contract(positions: DataFrame, legs: DataFrame, group_rows: int) -> DataFrame:
     claims = checkpointed(with_trade_keys(positions, legs).selectExpr("*", "struct(row_pos, row_id) AS turn"))
     eligible = claims.where("key_status = 'ok' AND sc_exp_date IS NOT NULL")
     calls = checkpointed(_draft_tranches(eligible.where("has_tranche"), open_short_calls(legs), group_rows))

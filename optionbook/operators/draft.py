@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optionbook.operators.keyed import look_up, number_in_sheet_order
+from optionbook.operators.keyed import look_up, number_in_sheet_order, oversized_groups, split_groups
 from optionbook.session import ship_with_tasks
 from optionbook.sources.storage import checkpointed
 
@@ -67,19 +67,13 @@ def draft_legs(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group_rows
     ``bids`` has the keys, ``row_pos``, ``row_id`` and ``price``; ``legs`` has the keys, ``row_pos``,
     ``leg_id`` and ``premium``. No task holds much more than ``group_rows`` rows of a group.
     """
-    sides = bids.selectExpr(*keys, "true AS is_bid").union(legs.selectExpr(*keys, "false"))
-    oversized = (
-        sides.groupBy(*keys)
-        .agg(F.expr("count_if(is_bid) AS bid_rows"), F.expr("count_if(NOT is_bid) AS leg_rows"))
-        .where(f"bid_rows + leg_rows > {group_rows}")
-    )
-    if oversized.isEmpty():
+    large = oversized_groups(bids.select(*keys).union(legs.select(*keys)), keys, group_rows)
+    if large is None:
         return _drafted(_draft(bids, legs, keys), keys)
-    oversized = checkpointed(oversized)
-    small_bids, small_legs = (look_up(side, oversized, keys, "left_anti") for side in (bids, legs))
-    large_bids, large_legs = (look_up(side, oversized, keys, "inner") for side in (bids, legs))
-    in_waves = _draft_in_waves(large_bids.where("leg_rows > 0"), large_legs, keys, group_rows)
-    return _drafted(_draft(small_bids, small_legs, keys), keys).unionByName(in_waves)
+    few_bids, many_bids = split_groups(bids, large, keys)
+    few_legs, many_legs = split_groups(legs, large, keys)
+    in_waves = _draft_in_waves(many_bids, many_legs, keys, group_rows)
+    return _drafted(_draft(few_bids, few_legs, keys), keys).unionByName(in_waves)
 
 
 def _draft(bids: DataFrame, legs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,10 +97,11 @@ def _drafted(groups: DataFrame, keys: Sequence[str], legs: str = "legs") -> Data
 def _draft_in_waves(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
     """Draft oversized groups a bounded number of bids at a time, each wave from the legs left over."""
     wave_rows = max(group_rows // (_SHARDS_MERGED + 1), 1)
-    shards = F.expr(f"ceil(leg_rows / {wave_rows * _SHARDS_MERGED})").alias("shards")
+    shards = legs.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {wave_rows * _SHARDS_MERGED}) AS shards"))
     numbered = number_in_sheet_order(bids, "bid_no", keys, "row_id")
-    bids = checkpointed(numbered.select("*", shards, F.expr(f"(bid_no - 1) div {wave_rows} AS wave")))
-    free = checkpointed(legs.select(*keys, "row_pos", "leg_id", "premium", shards))
+    numbered = numbered.selectExpr("*", f"(bid_no - 1) div {wave_rows} AS wave")
+    bids = checkpointed(look_up(numbered, shards, keys, "inner"))
+    free = checkpointed(look_up(legs, shards, keys, "inner"))
     waves, most_shards = bids.selectExpr("coalesce(max(wave) + 1, 0)", "max(shards)").first()
     taken = []
     for wave in range(waves):

@@ -15,29 +15,45 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 _TRACKED_TICKERS = 10_000
 
-_DEFECTS = {
-    "line_count": "count(*)",
-    "redelivered": "sum(deliveries - 1)",
-    "unnamed": "count_if(contract_symbol IS NULL)",
-    "relisted": "greatest(count(contract_symbol) - 1, 0)",
-    "unpriced": "count_if(bid IS NULL AND ask IS NULL)",
-    "one_sided": "count_if((bid IS NULL) != (ask IS NULL))",
-    "crossed": "count_if(bid > ask)",
+_LINE_KINDS = {
+    "line_count": "true",
+    "unnamed": "contract_symbol IS NULL",
+    "unpriced": "bid IS NULL AND ask IS NULL",
+    "one_sided": "(bid IS NULL) != (ask IS NULL)",
+    "crossed": "bid > ask",
 }
 
 
 def chain_defects(feed: DataFrame) -> DataFrame:
-    """Per underlying and market day, the numbers of fetches, of lines, and of lines with each defect."""
-    listing = ["underlying", "fetch_date", "fetch_id", "expiry", "contract_symbol"]
-    totals = [F.sum(name).alias(name) for name in _DEFECTS]
-    return (
-        feed.withColumn("fetch_date", market_date(F.col("fetched_at")))
-        .groupBy(*listing, "side", "seq", "bid", "ask")
-        .agg(F.count("*").alias("deliveries"))
-        .groupBy(listing)
-        .agg(*(F.expr(measure).alias(name) for name, measure in _DEFECTS.items()))
-        .groupBy("underlying", "fetch_date")
-        .agg(F.count_distinct("fetch_id").alias("fetches"), *totals)
+    """Per underlying and market day, the numbers of fetches, of lines, and of lines with each defect.
+
+    A line is one bit in a word that stands for 64 places of its list. Repeated deliveries set the
+    same bit, so they are discounted without shuffling the lines themselves.
+    """
+    day = ["underlying", "fetch_date"]
+    feed = feed.withColumn("fetch_date", market_date(F.col("fetched_at")))
+    lines = [
+        F.expr(f"bit_count(bit_or(IF({test}, shiftleft(1L, seq & 63), 0))) AS {kind}")
+        for kind, test in _LINE_KINDS.items()
+    ]
+    sums = [F.sum(name).alias(name) for name in ("deliveries", *_LINE_KINDS)]
+    totals = (
+        feed.groupBy(*day, "fetch_id", "side", F.shiftright("seq", 6))
+        .agg(F.count("*").alias("deliveries"), *lines)
+        .groupBy(day)
+        .agg(F.count_distinct("fetch_id").alias("fetches"), *sums)
+    )
+    listed = feed.groupBy(day).agg(F.count_distinct("fetch_id", "expiry", "contract_symbol").alias("listings"))
+    return totals.join(listed, day).selectExpr(
+        *day,
+        "fetches",
+        "line_count",
+        "deliveries - line_count AS redelivered",
+        "unnamed",
+        "line_count - unnamed - listings AS relisted",
+        "unpriced",
+        "one_sided",
+        "crossed",
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from optionbook.sources.storage import checkpointed
+
 Aggregate = Callable[[Column | str], Column]
 Order = Sequence[Column | str]
 
@@ -51,6 +53,18 @@ def look_up(
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int, size: Column | None = None) -> DataFrame | None:
+    """The keys whose size, by default their number of rows, is over the limit; None if there are none."""
+    sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias("_size"))
+    oversized = sizes.where(f"_size > {limit}").drop("_size")
+    return None if oversized.isEmpty() else checkpointed(oversized)
+
+
+def split_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the groups, and those inside."""
+    return look_up(rows, groups, keys, "left_anti"), look_up(rows, groups, keys, "left_semi")
+
+
 def running(
     rows: DataFrame,
     name: str,
@@ -101,12 +115,13 @@ def as_of(
     on: str,
     fact: str,
     aggregate: Aggregate,
-    block: Column,
+    block: Column | None = None,
 ) -> DataFrame:
     """Give each row the greatest or least ``fact`` among its key's facts with ``on`` up to its own.
 
     Rows and facts are never paired. Both are reduced to distinct points of one axis, and a running
-    aggregate along the axis carries the facts to the rows.
+    aggregate along the axis carries the facts to the rows. Give a ``block`` (see ``running``) unless
+    the axis is too coarse to have many distinct points, as prices in cents are.
     """
     points = (
         facts.select(*keys, on, fact)
@@ -114,4 +129,8 @@ def as_of(
         .groupBy(*keys, on)
         .agg(aggregate(fact).alias(fact))
     )
-    return look_up(rows, running(points, fact, aggregate, F.col(fact), keys, [on], block), [*keys, on])
+    if block is None:
+        points = points.withColumn(fact, aggregate(fact).over(Window.partitionBy(*keys).orderBy(on)))
+    else:
+        points = running(points, fact, aggregate, F.col(fact), keys, [on], block)
+    return look_up(rows, points, [*keys, on])

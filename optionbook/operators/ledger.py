@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from optionbook.functions.values import is_blank
 from optionbook.operators.keyed import look_up
+from optionbook.sources.tables import require_columns
 
 CAMPAIGN = ["portfolio_id", "symbol", "trade_no"]
 SLICE_COLUMNS = ("symbol", "position_code", "is_closed", "entry_trade", "exit_trade")
@@ -25,6 +26,10 @@ def is_closed() -> Column:
     return F.expr("is_closed <=> 'Y'")
 
 
+def is_open_short_call() -> Column:
+    return F.col("position_code").eqNullSafe("SC") & ~is_closed()
+
+
 def where_closed(legs: DataFrame) -> DataFrame:
     return legs.where(is_closed())
 
@@ -96,6 +101,20 @@ def unanswered_trade_requests(requests: DataFrame, legs: DataFrame) -> DataFrame
     )
 
 
+def slice_rows(
+    table: DataFrame, columns: Sequence[str] = (), start_row: int = 0, end_row: int | None = None
+) -> DataFrame:
+    """Every portfolio's rows ``start_row:end_row`` of any sheet table, in the given columns or in all."""
+    require_columns(table, columns)
+    rows = table
+    if min(start_row, end_row or 0) < 0:
+        rows = look_up(table, table.groupBy("portfolio_id").agg(F.count("*").alias("_size")), ["portfolio_id"])
+    for bound, comparison in ((start_row, ">="), (end_row, "<")):
+        if bound is not None:
+            rows = rows.where(f"row_pos {comparison} {bound}" + (" + _size" if bound < 0 else ""))
+    return rows.select(*(columns or table.columns))
+
+
 def unknown_names(names: Column, known: Sequence[str]) -> Column:
     """The distinct names of a list that are not known, sorted. A null name is reported as empty text."""
     listed = F.transform(F.coalesce(names, F.array()), lambda name: F.coalesce(name, F.lit("")))

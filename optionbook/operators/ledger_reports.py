@@ -10,7 +10,14 @@ from optionbook.functions.symbols import format_contract, root_of
 from optionbook.functions.trade_text import SHARES_PER_CONTRACT, premium_follows_at, premium_of, quantity_of
 from optionbook.functions.values import to_money
 from optionbook.operators.keyed import as_of, earliest, look_up
-from optionbook.operators.ledger import CAMPAIGN, is_closed, where_closed, where_open, where_position
+from optionbook.operators.ledger import (
+    CAMPAIGN,
+    is_closed,
+    is_open_short_call,
+    where_closed,
+    where_open,
+    where_position,
+)
 from optionbook.sources.storage import checkpointed
 
 _LEG_COUNTS = {"SC": "sc_legs", "SP": "sp_legs", "LC": "lc_legs", "LP": "lp_legs", "LNG": "share_legs"}
@@ -62,7 +69,7 @@ def pasted_copies(legs: DataFrame) -> DataFrame:
         "leg_id",
         "row_pos",
         F.struct(*(name for name in legs.columns if name not in ("leg_id", "row_pos", *tag))).alias("cells"),
-        (F.col("position_code").eqNullSafe("SC") & ~is_closed()).alias("is_open_call"),
+        is_open_short_call().alias("is_open_call"),
     )
     # Repeats are rare, so they are found on the narrow key columns before any whole rows are compared.
     repeated = tagged.groupBy(tag).count().where("count > 1")

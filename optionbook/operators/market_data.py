@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from optionbook.functions.market_time import on_market_days
 from optionbook.functions.quotes import best_price, option_quote
 from optionbook.operators.keyed import earliest, latest
+from optionbook.sources.tables import blanks_as_null
 
 CHAIN = ["underlying", "expiry"]
 LISTED_CONTRACT = [*CHAIN, "contract_symbol"]
@@ -30,12 +31,17 @@ def with_best_price(answers: DataFrame, error_column: str = "fetch_error") -> Da
     return answers.select("*", F.inline(F.array(best_price(F.col("payload"), F.col(error_column)))))
 
 
+def bars_from_columns(wide: DataFrame) -> DataFrame:
+    """Bars from a table with a ``bar_time``, a ``bar_id`` and one column of closes for each ticker."""
+    bars = wide.unpivot(["bar_time", "bar_id"], None, "ticker", "close_price")
+    return blanks_as_null(bars.withColumn("close_price", F.col("close_price").cast("double")))
+
+
 def day_closes(bars: DataFrame, day: date) -> DataFrame:
     """The last close of each ticker that traded on the day. A revised bar wins unless its close is blank."""
     traded = bars.where(on_market_days(F.col("bar_time"), day, day)).where("close_price IS NOT NULL")
-    return latest(traded.select("ticker", "close_price", "bar_time", "bar_id"), ["ticker"], ["bar_time", "bar_id"]).drop(
-        "bar_id"
-    )
+    closes = latest(traded.select("ticker", "close_price", "bar_time", "bar_id"), ["ticker"], ["bar_time", "bar_id"])
+    return closes.drop("bar_id")
 
 
 def newest_fetch_lines(feed: DataFrame, chains: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from optionbook.operators.closeout import CAMPAIGN, CONTRACT, EXPIRY, open_short_calls
+from optionbook.operators.closeout import CAMPAIGN, CONTRACT, EXPIRY, POSITION_COLUMNS, open_short_calls
+from optionbook.operators.holdings import HOLDING_ROWS, choose_call, per_holding, with_choices
 from optionbook.operators.keyed import look_up, running, sheet_block
 from optionbook.operators.positions import with_trade_keys
 from optionbook.sources.storage import checkpointed
@@ -55,30 +56,44 @@ def _tranches(positions: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
-def nearest_legs(positions: DataFrame, legs: DataFrame) -> DataFrame:
-    """Each tranche's nearest-premium open leg, chosen on its own; ``claims`` counts who else chose it."""
-    tranches, calls = checkpointed(_tranches(positions, legs)), open_short_calls(legs)
+def nearest_legs(positions: DataFrame, legs: DataFrame, holding_rows: int = HOLDING_ROWS) -> DataFrame:
+    """Each tranche's nearest-premium open leg, chosen on its own; ``claims`` counts all who chose that leg."""
+    dated = positions.where("sc_exp_date IS NOT NULL").select(POSITION_COLUMNS)
+    matches = checkpointed(
+        per_holding(dated, legs, _nearest_in_holdings, _nearest_by_contract, holding_rows).selectExpr(
+            "row_id", "status", "leg_id", "premium AS parsed_premium", "abs(premium - price) AS premium_diff"
+        )
+    )
+    claims = matches.groupBy("leg_id").agg(F.count("*").alias("claims"))
+    return look_up(matches, claims, ["leg_id"]).select(*matches.columns, "claims")
+
+
+def _nearest_in_holdings(holdings: DataFrame) -> DataFrame:
+    tranches = holdings.selectExpr("calls", "filter(positions, p -> p.has_tranche AND p.is_booked) AS positions")
+    return with_choices(tranches, F.transform("positions", lambda p: choose_call(p, F.col("calls")))).selectExpr(
+        "row_id",
+        "IF(status = 'closed', 'matched', status) AS status",
+        "call.leg_id",
+        "call.premium",
+        "sc_book_price AS price",
+    )
+
+
+def _nearest_by_contract(positions: DataFrame, legs: DataFrame) -> DataFrame:
+    tranches, calls = checkpointed(_tranches(positions, legs)), checkpointed(open_short_calls(legs))
     campaigns = calls.groupBy(CAMPAIGN).agg(F.count("*").alias("in_campaign"))
     expiries = calls.groupBy(EXPIRY).agg(F.count("*").alias("in_expiry"))
     contracts = calls.groupBy(CONTRACT).agg(
         F.count("*").alias("in_contract"), F.expr("struct(min(leg_id) AS leg_id, min(premium) AS premium) AS lone")
     )
     found = look_up(look_up(look_up(tranches, campaigns, CAMPAIGN), expiries, EXPIRY), contracts, CONTRACT)
-    matches = checkpointed(
+    status = """CASE WHEN in_campaign IS NULL THEN 'no_open_leg' WHEN in_expiry IS NULL THEN 'no_expiry_match'
+        WHEN in_contract IS NULL THEN 'no_strike_match' WHEN leg IS NULL THEN 'no_premium' ELSE 'matched' END"""
+    return (
         look_up(found, _nearest_by_price(tranches, calls), [*CONTRACT, "price"])
         .selectExpr("*", "IF(in_contract = 1, lone, nearest) AS leg")
-        .selectExpr(
-            "row_id",
-            """CASE WHEN in_campaign IS NULL THEN 'no_open_leg' WHEN in_expiry IS NULL THEN 'no_expiry_match'
-                WHEN in_contract IS NULL THEN 'no_strike_match' WHEN leg.leg_id IS NULL THEN 'no_premium'
-                ELSE 'matched' END AS status""",
-            "leg.leg_id",
-            "leg.premium AS parsed_premium",
-            "abs(leg.premium - price) AS premium_diff",
-        )
+        .selectExpr("row_id", f"{status} AS status", "leg.*", "price")
     )
-    claims = matches.groupBy("leg_id").agg(F.count("*").alias("claims"))
-    return look_up(matches, claims, ["leg_id"]).select(*matches.columns, "claims")
 
 
 def _nearest_by_price(tranches: DataFrame, calls: DataFrame) -> DataFrame:
@@ -147,11 +162,10 @@ def _pair_neighbours(walk: DataFrame) -> DataFrame:
     chain = Window.partitionBy(*CONTRACT, "level").orderBy("price", "step")
     whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     point = F.struct("id", "price")
+    along = {"place": F.row_number(), "before": F.lag(point), "after": F.lead(point)}
     cheapest = F.expr("min(IF(place % 2 = 1, struct(cost, place), NULL))").over(whole_chain)["place"]
     return (
-        walk.withColumns(
-            {"place": F.row_number().over(chain), "before": F.lag(point).over(chain), "after": F.lead(point).over(chain)}
-        )
+        walk.withColumns({name: function.over(chain) for name, function in along.items()})
         .selectExpr("*", "IF(place % 2 = 0, price, -price) AS signed")
         .withColumn("cost", F.sum("signed").over(chain) * 2 - F.col("signed"))
         .withColumn("left_out", F.when(F.count("*").over(whole_chain) % 2 == 1, cheapest))

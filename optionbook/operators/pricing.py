@@ -9,20 +9,30 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from optionbook.functions.symbols import ticker_of
 from optionbook.functions.trade_text import SHARES_PER_CONTRACT
 from optionbook.functions.values import to_number, trimmed
-from optionbook.operators.keyed import earliest, look_up, number_in_sheet_order, running, sheet_block
-from optionbook.operators.market_data import CHAIN, LISTED_CONTRACT, option_quotes
+from optionbook.operators.keyed import (
+    earliest,
+    look_up,
+    number_in_sheet_order,
+    oversized_groups,
+    running,
+    sheet_block,
+    split_groups,
+)
+from optionbook.operators.market_data import CHAIN, LINE, LISTED_CONTRACT, option_quotes
 from optionbook.operators.positions import per_section
 from optionbook.sections import EQUITY, OPTION_SECTIONS, SECTIONS, SHORT_CALLS
+from optionbook.sources.storage import checkpointed
 
 OUTCOME = ["row_id", "portfolio_id", "row_pos", "section_key", "symbol", "lookup_symbol", "price", "success"]
 SECTION = ["portfolio_id", "section_key"]
 PRICED_SYMBOL = [*SECTION, "lookup_symbol"]
+PORTFOLIO_ROWS = 500_000
 
 
 def with_tickers(rows: DataFrame) -> DataFrame:
@@ -51,18 +61,17 @@ def share_outcomes(rows: DataFrame, prices: DataFrame, closes: DataFrame) -> Dat
     day's closes, so that its positions are never valued at a mix of the two.
     """
     rows = with_tickers(rows.select("row_id", "portfolio_id", "row_pos", "symbol"))
-    quotes = prices.where("price IS NOT NULL").selectExpr("ticker", "price AS quote")
-    quoted = look_up(rows, quotes, ["ticker"])
-    sources = quoted.groupBy("portfolio_id").agg(F.expr("IF(count(quote) > 0, 'quote', 'bars') AS price_source"))
+    quoted = look_up(rows, prices.selectExpr("ticker", "price AS quote"), ["ticker"])
+    unquoted = quoted.groupBy("portfolio_id").agg(F.expr("count(quote) = 0 AS from_bars")).where("from_bars")
     return (
-        look_up(look_up(quoted, closes.select("ticker", "close_price"), ["ticker"]), sources, ["portfolio_id"])
+        look_up(look_up(quoted, closes.select("ticker", "close_price"), ["ticker"]), unquoted, ["portfolio_id"])
         .selectExpr(
             "*",
             f"'{EQUITY.key}' AS section_key",
             "ticker AS lookup_symbol",
-            "IF(price_source = 'quote', quote, close_price) AS price",
+            "IF(from_bars, close_price, quote) AS price",
         )
-        .selectExpr(*OUTCOME[:-1], "price IS NOT NULL AS success", "price_source")
+        .selectExpr(*OUTCOME[:-1], "price IS NOT NULL AS success", "IF(from_bars, 'bars', 'quote') AS price_source")
     )
 
 
@@ -96,8 +105,30 @@ def section_number() -> Column:
     return F.array_position(F.lit([section.key for section in SECTIONS]), F.col("section_key"))
 
 
-def number_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Add ``outcome_no``, which counts through a portfolio's outcomes section by section in listing order."""
+def number_outcomes(outcomes: DataFrame, portfolio_rows: int = PORTFOLIO_ROWS) -> DataFrame:
+    """Add ``outcome_no``, which counts through a portfolio's outcomes section by section in listing order.
+
+    A portfolio is sorted in one piece only if it has no more than ``portfolio_rows`` outcomes.
+    """
+    large = oversized_groups(outcomes, ["portfolio_id"], portfolio_rows)
+    if large is None:
+        return _number_by_sorting(outcomes)
+    few, many = split_groups(outcomes, large, ["portfolio_id"])
+    return _number_by_sorting(few).unionByName(_number_by_offsets(checkpointed(many)))
+
+
+def _number_by_sorting(outcomes: DataFrame) -> DataFrame:
+    order = [section_number(), "symbol_pos", "lookup_symbol", "row_pos", "row_id"]
+    listing = Window.partitionBy("portfolio_id").orderBy(*order)
+    return (
+        outcomes.repartition("portfolio_id")
+        .withColumn("symbol_pos", F.min("row_pos").over(Window.partitionBy(PRICED_SYMBOL)))
+        .select(*outcomes.columns, F.row_number().over(listing).cast("bigint").alias("outcome_no"))
+    )
+
+
+def _number_by_offsets(outcomes: DataFrame) -> DataFrame:
+    """A row's number is that within its symbol, plus the rows of all symbols listed before."""
     places = running(
         symbol_places(outcomes).withColumn("section_no", section_number()),
         "rows_so_far",
@@ -215,7 +246,9 @@ def chain_fetch_report(legs: DataFrame, answers: DataFrame) -> DataFrame:
     """Per requested chain, whether it was answered, with how many lines, and how many held contracts it lists."""
     held = legs.where("is_valid").selectExpr(*CHAIN, "canonical_symbol AS contract_symbol", "true AS is_held")
     return (
-        answers.unionByName(held, allowMissingColumns=True)
+        answers.select(*LISTED_CONTRACT, *LINE)
+        .distinct()
+        .unionByName(held, allowMissingColumns=True)
         .groupBy(LISTED_CONTRACT)
         .agg(
             F.expr("max(fetch_id) AS fetch_id"),

@@ -15,6 +15,7 @@ from optionbook.functions.trade_text import SHARES_PER_CONTRACT
 from optionbook.functions.values import to_money, to_number, trimmed
 from optionbook.operators.keyed import as_of, look_up
 from optionbook.operators.pricing import with_quotes, with_tickers
+from optionbook.sources.storage import checkpointed
 
 _HAS_TERM_AND_PREMIUM = "sc_book_date <= sc_exp_date AND sc_book_price IS NOT NULL"
 _LEAST_TIME_VALUE = 0.001
@@ -43,7 +44,7 @@ def evaluate_buyback_rule(snapshot: DataFrame, calendar: TradingCalendar, defaul
         .when(F.col("max_amount").isNull(), "bad_premium")
         .when(to_money(F.col("sc_current_ask")).isNull() | bad_override, "bad_ask")
     )
-    signal = buyback_signal(F.col("max_amount"), F.col("sc_current_ask"), override)
+    signal = F.when(error.isNull(), buyback_signal(F.col("max_amount"), F.col("sc_current_ask"), override))
     return (
         snapshot.where("sc_exp_date IS NOT NULL OR sc_book_date IS NOT NULL")
         .select(
@@ -52,7 +53,7 @@ def evaluate_buyback_rule(snapshot: DataFrame, calendar: TradingCalendar, defaul
             to_number(trimmed(F.col("ask_override_cell"))).alias("override"),
         )
         .select("*", _cutoff_on(day, calendar), _limit_on(day))
-        .select("row_id", "cutoff_at", "max_amount", F.when(error.isNull(), signal).alias("buy_back"), error.alias("error_code"))
+        .select("row_id", "cutoff_at", "max_amount", signal.alias("buy_back"), error.alias("error_code"))
     )
 
 
@@ -99,7 +100,7 @@ def first_cheap_asks(calls: DataFrame, lines: DataFrame) -> DataFrame:
     keys = ["contract_symbol", "day"]
     calls = calls.withColumnRenamed("canonical_symbol", "contract_symbol")
     highest_limits = calls.groupBy("contract_symbol").agg(F.max(_limit_on(F.col("sc_book_date"))).alias("highest"))
-    offers = (
+    offers = checkpointed(
         look_up(lines.withColumn("ask", to_money(F.col("ask"))), highest_limits, ["contract_symbol"], "inner")
         .where("ask > 0 AND ask <= highest")
         .groupBy("contract_symbol", market_date(F.col("fetched_at")).alias("day"), F.col("ask").alias("max_amount"))
@@ -110,7 +111,7 @@ def first_cheap_asks(calls: DataFrame, lines: DataFrame) -> DataFrame:
         .where("day BETWEEN sc_book_date AND sc_exp_date")
         .select("row_id", "portfolio_id", *keys, _limit_on(F.col("day")))
     )
-    answers = as_of(questions, offers, keys, "max_amount", "line", F.min, block=F.floor("max_amount"))
+    answers = as_of(questions, offers, keys, "max_amount", "line", F.min)
     return answers.where("line IS NOT NULL").drop(*keys)
 
 

@@ -51,6 +51,20 @@ def update_rows(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
     return joined.withColumns({c: F.expr(f"IF(_patch IS NULL, `{c}`, _patch.`{c}`)") for c in targets}).drop("_patch")
 
 
+def update_slice(table: DataFrame, block: DataFrame, start_row: int, columns: Sequence[str] = ()) -> DataFrame:
+    """Overwrite each portfolio's rows from ``start_row`` on with its rows in ``block``, or some columns of them.
+
+    The block's ``row_pos`` counts from 0. It is refused whole if it does not fit into a sheet.
+    """
+    place = F.struct("portfolio_id", "row_pos").alias("_place")
+    targets = columns or [name for name in block.columns if name not in ("portfolio_id", "row_pos")]
+    require_columns(block, targets, "The block")
+    patch = block.withColumn("row_pos", F.col("row_pos") + start_row).select(place, *targets)
+    table = table.select("*", place)
+    check_patch(table, patch, "_place")
+    return update_rows(table, patch, "_place").drop("_place")
+
+
 def last_writes(writes: DataFrame, key: str, stamp: Column, cells: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """Reduce many writes to a cell patch that holds, per row and column, the one with the greatest stamp.
 
@@ -92,9 +106,9 @@ def with_stamps(table: DataFrame, columns: Sequence[str], stamp_type: str) -> Da
     return table.withColumns({stamp_column(name): F.lit(None).cast(stamp_type) for name in columns})
 
 
-def close_legs(ledger: DataFrame, exits: DataFrame) -> DataFrame:
-    """Close the legs in ``exits`` (``leg_id``, ``exit_trade``, ``und_price``, ``exit_date``) at that day's close."""
-    patch = exits.select(
+def exit_patch(exits: DataFrame) -> DataFrame:
+    """The cells that close each leg in ``exits`` (``leg_id``, ``exit_trade``, ``und_price``, ``exit_date``)."""
+    return exits.select(
         "leg_id",
         F.lit("Y").alias("is_closed"),
         F.lit("OPEX").alias("exit_trigger"),
@@ -102,13 +116,19 @@ def close_legs(ledger: DataFrame, exits: DataFrame) -> DataFrame:
         market_close(F.col("exit_date")).alias("exit_fill_time"),
         "exit_trade",
     )
-    return update_rows(ledger, patch, "leg_id")
+
+
+def clearing_patch(rows: DataFrame) -> DataFrame:
+    """The cells that blank the short call of each position whose ``row_id`` is in ``rows``."""
+    return rows.selectExpr("row_id", *(f"NULL AS {name}" for name in SHORT_CALL_COLUMNS))
+
+
+def close_legs(ledger: DataFrame, exits: DataFrame) -> DataFrame:
+    return update_rows(ledger, exit_patch(exits), "leg_id")
 
 
 def clear_short_calls(snapshot: DataFrame, rows: DataFrame) -> DataFrame:
-    """Blank the short call of each position whose ``row_id`` is in ``rows``."""
-    patch = rows.selectExpr("row_id", *(f"NULL AS {name}" for name in SHORT_CALL_COLUMNS))
-    return update_rows(snapshot, patch, "row_id")
+    return update_rows(snapshot, clearing_patch(rows), "row_id")
 
 
 def write_status(expected: Column, stored: Column, tolerance: float = 0.001) -> Column:

@@ -1,4 +1,4 @@
-"""Saved workbooks and ledger dumps: finding them, loading them, and writing prices back into them.
+"""Saved workbooks and ledger dumps: finding them, loading them and comparing them.
 
 Every job reads the files under ``books_dir`` (see ``sources.folders``) or, without one, those archived
 in the ``book_files`` table. Loads are not resumed: each reads the files anew and adds a version to
@@ -13,25 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from optionbook.operators import ledger_versions
-from optionbook.operators.keyed import look_up
-from optionbook.operators.market_data import newest_quotes, with_best_price
-from optionbook.operators.positions import where_active
-from optionbook.operators.pricing import with_tickers
 from optionbook.sources import csv_dumps, workbooks
-from optionbook.sources.folders import PortfolioFolders
+from optionbook.sources.folders import read_books
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.stored_table import StoredTable
-from optionbook.sources.tables import read_file_table, read_for_update, read_table
-
-
-def _files(spark: SparkSession, data_dir: str, books_dir: str | None) -> DataFrame:
-    return PortfolioFolders(spark, books_dir).read() if books_dir else read_file_table(spark, data_dir, "book_files")
-
-
-def _chosen_books(files: DataFrame, chosen: DataFrame, portfolios: DataFrame, role: str) -> DataFrame:
-    places = workbooks.with_table_place(chosen.select("portfolio_id", "file_id"), portfolios, role)
-    return files.join(places, ["portfolio_id", "file_id"])
+from optionbook.sources.tables import DataDir, read_for_update, read_table
 
 
 def _store(run: Run, **tables: DataFrame) -> DataFrame:
@@ -44,42 +31,47 @@ def _load_role(
     run: Run, files: DataFrame, portfolios: DataFrame, role: str, columns: Mapping[str, str], required: Sequence[str]
 ) -> DataFrame:
     lookup = checkpointed(workbooks.find_workbooks(portfolios, files, [role]).drop("folders"))
-    books = _chosen_books(files, lookup, portfolios, role)
+    books = workbooks.chosen_books(files, lookup, portfolios, role)
     extracted = checkpointed(workbooks.extract_tables(books, list(columns), required))
-    unusable = workbooks.table_files(extracted).where("reason IS NOT NULL").drop("sheet_columns")
+    unusable = workbooks.table_files(extracted).where("reason IS NOT NULL").drop("sheet_columns", "from_1904")
     not_found = lookup.where("status != 'found'").selectExpr("portfolio_id", "status AS reason")
     quarantine = unusable.unionByName(not_found, allowMissingColumns=True)
     return _store(run, **{role: workbooks.table_rows(extracted, columns)}, quarantine=quarantine)
 
 
-def workbook_lookup(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
+def workbook_lookup(spark: SparkSession, data_dir: DataDir, books_dir: str | None = None) -> DataFrame:
     """Resolve each portfolio's two workbook names to one saved file each, or report them missing or ambiguous."""
-    return workbooks.find_workbooks(read_table(spark, data_dir, "portfolios"), _files(spark, data_dir, books_dir))
+    return workbooks.find_workbooks(read_table(spark, data_dir, "portfolios"), read_books(spark, data_dir, books_dir))
+
+
+def workbook_table_inventory(spark: SparkSession, data_dir: DataDir, books_dir: str | None = None) -> DataFrame:
+    """List every workbook's named tables with their place, size and headers, to see why a load refuses one."""
+    return workbooks.list_tables(read_books(spark, data_dir, books_dir)).drop("detail")
 
 
 def workbook_ledger_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, books_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
 ) -> DataFrame:
     """Load every portfolio's trade ledger out of its workbook. Writes ``ledger`` and ``quarantine``."""
     run = Run(spark, out_dir, "workbook_ledger_ingest")
-    files, portfolios = _files(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
+    files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
     return _load_role(run, files, portfolios, "ledger", LEDGER_SHEET, LEDGER_REQUIRED).drop("sheet_row")
 
 
 def workbook_snapshot_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, books_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
 ) -> DataFrame:
     """Load every portfolio's positions out of its workbook. Writes ``snapshot`` and ``quarantine``."""
     run = Run(spark, out_dir, "workbook_snapshot_ingest")
-    files, portfolios = _files(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
+    files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
     return _load_role(run, files, portfolios, "snapshot", SNAPSHOT_SHEET, SNAPSHOT_REQUIRED)
 
 
 def workbook_named_values(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, books_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
 ) -> DataFrame:
     """Extract every defined name's value, such as the cost basis. Writes ``named_values`` and ``quarantine``."""
-    extracted = checkpointed(workbooks.extract_named_values(_files(spark, data_dir, books_dir)))
+    extracted = checkpointed(workbooks.extract_named_values(read_books(spark, data_dir, books_dir)))
     return _store(
         Run(spark, out_dir, "workbook_named_values"),
         named_values=extracted.where("reason IS NULL").drop("reason", "detail"),
@@ -87,41 +79,8 @@ def workbook_named_values(
     )
 
 
-def workbook_price_write_back(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, books_dir: str | None = None
-) -> DataFrame:
-    """Write fresh share prices into copies of the snapshot workbooks, and return the copies' rows as read back.
-
-    Writes ``original_rows``, ``written_cells`` and, under ``books``, the copies. Nothing else in them changes.
-    """
-    run = Run(spark, out_dir, "workbook_price_write_back", data_dir=data_dir, books_dir=books_dir)
-    files, portfolios = _files(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
-    columns = {name: SNAPSHOT_SHEET[name] for name in ("last_price", *SNAPSHOT_REQUIRED)}
-    extract = partial(workbooks.extract_tables, columns=list(columns), required=SNAPSHOT_REQUIRED)
-    lookup = workbooks.find_workbooks(portfolios, files, ["snapshot"])
-    extracted = run.table("original_rows", extract(_chosen_books(files, lookup, portfolios, "snapshot")))
-    usable = workbooks.table_files(extracted).where("reason IS NULL")
-
-    prices = with_best_price(newest_quotes(read_table(spark, data_dir, "equity_quotes"))).where("price IS NOT NULL")
-    active = with_tickers(where_active(workbooks.table_rows(extracted, columns)))
-    price_columns = usable.selectExpr("file_id", "sheet_columns[0] AS sheet_column").where("sheet_column IS NOT NULL")
-    cells = look_up(active, prices, ["ticker"], "inner").join(price_columns, "file_id")
-    cells = run.table("written_cells", cells.selectExpr("file_id", "sheet_column", "sheet_row", "price AS number"))
-
-    folders = PortfolioFolders(spark, run.path("books"))
-    copies = workbooks.with_numbers_written(_chosen_books(files, usable, portfolios, "snapshot"), cells)
-    run.note("copied", lambda: {"workbooks": folders.write(copies)})
-
-    saved = folders.read().drop("file_id").join(usable.select("portfolio_id", "file_id"), "portfolio_id")
-    return (
-        workbooks.table_rows(extract(workbooks.with_table_place(saved, portfolios, "snapshot")), columns)
-        .join(cells, ["file_id", "sheet_row"], "left")
-        .selectExpr("file_id", "row_pos", "symbol", "last_price", "number IS NOT NULL AS was_written")
-    )
-
-
 def ledger_csv_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, books_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
 ) -> DataFrame:
     """Load all ledger dumps into one typed table, flagging the records that do not fit.
 
@@ -129,7 +88,7 @@ def ledger_csv_ingest(
     all the headers that each one lacks.
     """
     run = Run(spark, out_dir, "ledger_csv_ingest")
-    dumps = csv_dumps.check_dumps(_files(spark, data_dir, books_dir))
+    dumps = csv_dumps.check_dumps(read_books(spark, data_dir, books_dir))
     records = checkpointed(csv_dumps.dump_records(dumps.where("reason IS NULL")))
     bad_records = records.where("status != 'ok'").selectExpr("file_id", "record_no", "status AS reason", "fields")
     bad_files = dumps.where("reason IS NOT NULL").select("file_id", "file_name", "reason", "missing_headers")
@@ -137,7 +96,7 @@ def ledger_csv_ingest(
 
 
 def ledger_overwrite(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, books_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
 ) -> DataFrame:
     """Replace each portfolio's stored ledger with its newest dump, and return the table as read back.
 
@@ -147,12 +106,12 @@ def ledger_overwrite(
     run = Run(spark, out_dir, "ledger_overwrite")
     ledger = StoredTable(spark, run.path("ledger"), merge=ledger_versions.replace_portfolios)
     ledger.create_if_absent(ledger_versions.as_loaded_ledger(read_for_update(spark, data_dir, "trade_legs")))
-    dumps = csv_dumps.usable_dumps(_files(spark, data_dir, books_dir))
+    dumps = csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir))
     ledger.upsert(ledger_versions.ledger_replacements(ledger.read(), dumps, load_no=ledger.version))
     leg = ["symbol", "trade_no", "position_code", "is_closed", "exp_date", "strike_price", "entry_trade", "guid_lookup"]
     return ledger.read().select("portfolio_id", "row_pos", "file_id", *leg)
 
 
-def ledger_version_diff(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
+def ledger_version_diff(spark: SparkSession, data_dir: DataDir, books_dir: str | None = None) -> DataFrame:
     """Compare each ledger dump with the one before it: rows added, removed, changed or only moved."""
-    return ledger_versions.diff_versions(csv_dumps.usable_dumps(_files(spark, data_dir, books_dir)))
+    return ledger_versions.diff_versions(csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir)))

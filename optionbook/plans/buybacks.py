@@ -10,10 +10,10 @@ from optionbook.functions.buyback import register_buyback_functions
 from optionbook.operators import short_calls
 from optionbook.operators.market_data import newest_fetch_lines, option_quotes
 from optionbook.plans.defaults import BUSINESS_DAY
-from optionbook.sources.tables import read_calendar, read_table
+from optionbook.sources.tables import DataDir, read_calendar, read_table
 
 
-def buyback_rule_run(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def buyback_rule_run(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Give every short call its next cutoff, price limit and buy-back signal, or an error code of its own.
 
     A row is evaluated on the day typed in it, and otherwise on the business day.
@@ -23,7 +23,7 @@ def buyback_rule_run(spark: SparkSession, data_dir: str, business_day: date = BU
 
 
 def buyback_schedule(
-    spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY, days: int = 28
+    spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY, days: int = 28
 ) -> DataFrame:
     """Lay out each short call's limit and cutoff for every trading day ahead, for standing orders.
 
@@ -35,7 +35,7 @@ def buyback_schedule(
     return short_calls.schedule_buybacks(snapshot, calendar, business_day, business_day + timedelta(days=days))
 
 
-def buyback_on_fresh_quotes(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def buyback_on_fresh_quotes(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Decide today's buy-backs from the newest asks, holding back any that would rest on a missing ask."""
     calls = short_calls.watched_calls(read_table(spark, data_dir, "snapshot_rows"))
     quotes = option_quotes(newest_fetch_lines(read_table(spark, data_dir, "option_chain")))

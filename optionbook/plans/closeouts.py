@@ -1,7 +1,7 @@
 """Expiry day: closing the legs of options that have run out, and clearing their positions.
 
 Every job first stores its decisions as ``audit``. Both updated tables are derived from that, the
-``ledger`` before the ``snapshot``, so a position is never cleared while its leg is open and a restart
+ledger before the snapshot, so a position is never cleared while its leg is open and a restart
 can neither close a second leg nor forget one.
 """
 
@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.operators import updates
-from optionbook.operators.closeout import halt_report, long_option_exits, match_positions, with_halts
+from optionbook.operators.closeout import (
+    FATAL_STATUSES,
+    POSITION_COLUMNS,
+    halt_report,
+    long_option_exits,
+    match_positions,
+    with_halts,
+)
 from optionbook.operators.market_data import day_closes
 from optionbook.operators.positions import where_assigned, where_expired
 from optionbook.operators.updates import ASSIGNMENT, EXIT_COLUMNS, EXPIRATION, SHORT_CALL_COLUMNS
@@ -21,53 +28,60 @@ from optionbook.plans.defaults import BUSINESS_DAY
 from optionbook.plans.pricing import Pricing
 from optionbook.sources.providers import Provider
 from optionbook.sources.storage import Run
-from optionbook.sources.tables import read_for_update, read_table
-
-_POSITION = ["row_id", "portfolio_id", "row_pos", "symbol", "sc_exp_date", "sc_strike_price", "sc_book_price"]
+from optionbook.sources.tables import NEW_LEDGER, NEW_SNAPSHOT, DataDir, read_for_update, read_table
 
 
 class Closeout:
     """The three writes of a close-out, each of which returns its table as stored."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, job: str, **settings: object):
+    def __init__(self, spark: SparkSession, data_dir: DataDir, out_dir: str | None, job: str, **settings: object):
         self.ledger = read_for_update(spark, data_dir, "trade_legs")
         self.snapshot = read_for_update(spark, data_dir, "snapshot_rows")
         self.run = Run(spark, out_dir, job, data_dir=data_dir, **settings)
 
     def decide(self, due: DataFrame, exit_trade: Column) -> DataFrame:
         """Match the due positions to legs. ``exit_trade`` says how each one ends."""
-        positions = due.select(*_POSITION, F.col("last_price").alias("und_price"), exit_trade.alias("exit_trade"))
+        ending = [F.col("last_price").alias("und_price"), exit_trade.alias("exit_trade")]
+        positions = due.select(*POSITION_COLUMNS, *ending)
         return self.run.table("audit", lambda: match_positions(positions, self.ledger))
 
     def write_ledger(self, audit: DataFrame) -> DataFrame:
         exits = audit.where("status = 'closed'").withColumnRenamed("sc_exp_date", "exit_date")
-        return self.run.table("ledger", updates.close_legs(self.ledger, exits))
+        return self.run.table(NEW_LEDGER, updates.close_legs(self.ledger, exits))
 
     def write_books(self, audit: DataFrame) -> tuple[DataFrame, DataFrame]:
         ledger = self.write_ledger(audit)
         cleared = updates.clear_short_calls(self.snapshot, audit.where("status = 'closed'"))
-        return ledger, self.run.table("snapshot", cleared)
+        return ledger, self.run.table(NEW_SNAPSHOT, cleared)
 
 
-def _decide_expired(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Closeout, DataFrame]:
+def _decide_expired(spark: SparkSession, data_dir: DataDir, out_dir: str | None) -> tuple[Closeout, DataFrame]:
     closeout = Closeout(spark, data_dir, out_dir, "expiry_closeout")
     return closeout, closeout.decide(where_expired(closeout.snapshot), F.lit(EXPIRATION))
 
 
-def expiry_closeout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Close out the short calls that expired worthless, and return the decision taken on each position."""
+def expiry_closeout(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Close out the short calls that expired worthless, and return the decision taken on each position.
+
+    A ``strict`` run stops after the audit if any position has a bad symbol, an unknown trade or an
+    ambiguous match.
+    """
     closeout, audit = _decide_expired(spark, data_dir, out_dir)
+    if strict and not audit.where(F.col("status").isin(*FATAL_STATUSES)).isEmpty():
+        raise ValueError(f"Nothing was closed, because some positions are in doubt; see {closeout.run.path('audit')}")
     closeout.write_books(audit)
     return audit.select("row_id", "portfolio_id", "ticker", "trade_no", "status", "leg_id")
 
 
-def expiry_closeout_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def expiry_closeout_ledger(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Take an expiry close-out as far as the ledger, and return every leg's exit cells as stored."""
     closeout, audit = _decide_expired(spark, data_dir, out_dir)
     return closeout.write_ledger(audit).select("leg_id", "portfolio_id", "row_pos", *EXIT_COLUMNS)
 
 
-def expiry_closeout_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def expiry_closeout_snapshot(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Finish an expiry close-out that stopped after the ledger, and return the short-call cells as stored.
 
     A close-out that has not come so far is first taken to that point, and then started afresh from
@@ -80,7 +94,7 @@ def expiry_closeout_snapshot(spark: SparkSession, data_dir: str, out_dir: str |
     return snapshot.select("row_id", "symbol", "sc_symbol", *SHORT_CALL_COLUMNS, "sc_intrinsic_value", "sc_dte")
 
 
-def expiry_closeout_until_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def expiry_closeout_until_error(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Close out each portfolio only up to its first bad symbol, unknown trade or ambiguous match.
 
     Rows from there on stay as they are. Also writes ``progress``, the audit marked with what was
@@ -93,7 +107,7 @@ def expiry_closeout_until_error(spark: SparkSession, data_dir: str, out_dir: str
     return halt_report(progress)
 
 
-def assignment_closeout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def assignment_closeout(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Close out the short calls that were assigned, and return each position with its leg's stored exit."""
     closeout = Closeout(spark, data_dir, out_dir, "assignment_closeout")
     audit = closeout.decide(where_assigned(closeout.snapshot), F.lit(ASSIGNMENT))
@@ -106,7 +120,7 @@ def assignment_closeout(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def expiry_day_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     business_day: date = BUSINESS_DAY,
     quote_provider: Provider | None = None,
@@ -128,15 +142,15 @@ def expiry_day_run(
 
 
 def long_leg_settlement(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, business_day: date = BUSINESS_DAY
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, business_day: date = BUSINESS_DAY
 ) -> DataFrame:
     """Close the long options that expire on the business day: exercised if in the money at the last close.
 
-    Writes ``audit`` and ``ledger``, and returns the settled legs as stored.
+    Writes ``audit`` and the new ledger, and returns the settled legs as stored.
     """
     ledger = read_for_update(spark, data_dir, "trade_legs")
     run = Run(spark, out_dir, "long_leg_settlement", data_dir=data_dir, business_day=business_day)
     closes = day_closes(read_table(spark, data_dir, "minute_bars"), business_day)
     audit = run.table("audit", long_option_exits(ledger, closes, business_day))
-    settled = run.table("ledger", updates.close_legs(ledger, audit)).join(audit, "leg_id", "left_semi")
+    settled = run.table(NEW_LEDGER, updates.close_legs(ledger, audit)).join(audit, "leg_id", "left_semi")
     return settled.select("leg_id", "position_code", *EXIT_COLUMNS)

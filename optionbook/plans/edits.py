@@ -6,36 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from optionbook.operators import edits
 from optionbook.sources.storage import Run
-from optionbook.sources.tables import read_for_update, read_table
+from optionbook.sources.tables import NEW_LEDGER, NEW_SNAPSHOT, DataDir, read_for_update, read_table
 
 
-def ledger_row_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ledger_row_edits(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Merge cell edits into the ledger, each one whole or not at all, and return the editable cells as stored.
 
-    Writes ``checked_edits``, and from them the new ``ledger`` and the ``quarantine``.
+    Writes ``checked_edits``, and from them the new ledger and the ``quarantine``.
     """
     ledger = read_for_update(spark, data_dir, "trade_legs")
     run = Run(spark, out_dir, "ledger_row_edits", data_dir=data_dir)
     checked = run.table("checked_edits", edits.check_row_edits(read_table(spark, data_dir, "row_edits"), ledger))
     edited = edits.apply_row_edits(ledger, edits.accepted(checked))
-    stored, _ = run.tables(ledger=edited, quarantine=edits.rejected(checked))
+    stored, _ = run.tables({NEW_LEDGER: edited, "quarantine": edits.rejected(checked)})
     return stored.select("leg_id", *edits.EDITABLE)
 
 
-def snapshot_block_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def snapshot_block_edits(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Overwrite blocks of consecutive snapshot rows, and return the rows as stored.
 
-    Writes ``checked_blocks``, and from them the new ``snapshot`` and the ``quarantine``.
+    Writes ``checked_blocks``, and from them the new snapshot and the ``quarantine``.
     """
     snapshot = read_for_update(spark, data_dir, "snapshot_rows")
     run = Run(spark, out_dir, "snapshot_block_edits", data_dir=data_dir)
     checked = run.table("checked_blocks", edits.check_block_edits(read_table(spark, data_dir, "block_edits"), snapshot))
     edited = edits.apply_block_edits(snapshot, edits.accepted(checked))
-    stored, _ = run.tables(snapshot=edited, quarantine=edits.rejected(checked))
+    stored, _ = run.tables({NEW_SNAPSHOT: edited, "quarantine": edits.rejected(checked)})
     return stored.select("row_id", "portfolio_id", "row_pos", "symbol", *edits.BLOCK_COLUMNS)
 
 
-def rejected_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_edits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Dry-run all pending row and block edits, and list those that would be refused."""
     legs, snapshot = read_table(spark, data_dir, "trade_legs"), read_table(spark, data_dir, "snapshot_rows")
     rows = edits.rejected(edits.check_row_edits(read_table(spark, data_dir, "row_edits"), legs))

@@ -16,14 +16,14 @@ from optionbook.sources.folders import PortfolioFolders
 from optionbook.sources.price_documents import PENDING, UPDATED, parse_documents
 from optionbook.sources.providers import Provider
 from optionbook.sources.storage import Run, checkpointed, side_by_side
-from optionbook.sources.tables import read_file_table, read_for_update, read_table
+from optionbook.sources.tables import NEW_SNAPSHOT, DataDir, read_file_table, read_for_update, read_table
 
 
 class WriteVerificationError(RuntimeError):
     """Prices that were read back differ from those that were fetched."""
 
 
-def _archived_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _archived_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return parse_documents(read_file_table(spark, data_dir, "price_exports"), read_table(spark, data_dir, "portfolios"))
 
 
@@ -31,14 +31,14 @@ def _publish(run: Run, outcomes: DataFrame, portfolios: DataFrame, folders: Port
     run.note("published", lambda: {"documents": price_documents.write_documents(outcomes, portfolios, folders, at)})
 
 
-def _published_documents(folders: PortfolioFolders, portfolios: DataFrame) -> DataFrame:
+def _published_files(folders: PortfolioFolders, portfolios: DataFrame) -> DataFrame:
     """The documents that a run has just published, leaving alone whatever else waits in the pending folders."""
     own = portfolios.select("portfolio_id", price_documents.document_name(F.col("snapshot_book")).alias("file_name"))
     files = folders.read(PENDING).where("number IS NULL").join(own, ["portfolio_id", "file_name"], "left_semi")
-    return parse_documents(price_documents.as_exports(files), portfolios)
+    return price_documents.as_exports(files)
 
 
-def price_export_sections(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def price_export_sections(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Build the headers and summary of every section of every price document, counted by row."""
     stages = Pricing(spark, data_dir, business_day)
     return pricing.summarise_rows(stages.outcomes, stages.portfolios)
@@ -46,7 +46,7 @@ def price_export_sections(spark: SparkSession, data_dir: str, business_day: date
 
 def price_export_write(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     exports_dir: str | None = None,
     run_time: datetime = RUN_TIME,
@@ -56,13 +56,13 @@ def price_export_write(
     folders = PortfolioFolders(spark, exports_dir or run.path("exports"))
     stages = Pricing(spark, data_dir, run_time.date())
     _publish(run, run.table("outcomes", stages.outcomes), stages.portfolios, folders, run_time)
-    entries = price_entries(_published_documents(folders, stages.portfolios))
+    entries = price_entries(parse_documents(_published_files(folders, stages.portfolios), stages.portfolios))
     return entries.select("portfolio_id", "section_key", "entry_no", "file_name", "symbol", "price")
 
 
 def price_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     exports_dir: str | None = None,
     scope: str = "all",
@@ -73,9 +73,9 @@ def price_refresh(
 ) -> DataFrame:
     """Refresh every portfolio: fetch prices, publish them, apply the documents, verify and archive.
 
-    Writes the providers' answers, ``outcomes``, ``summary``, the ``documents`` as read back, the new
-    ``snapshot`` and its ``verification``. Documents leave the pending folder only once every written
-    price has been read back within the tolerance. Returns each row's prices and how many were written.
+    Writes the providers' answers, ``outcomes``, ``summary``, the new snapshot and its ``verification``.
+    Documents leave the pending folder only once every fetched price has been read back from the
+    snapshot within the tolerance. Returns each row's prices and how many of them were written.
     """
     settings = {"data_dir": data_dir, "exports_dir": exports_dir, "scope": scope, "run_time": run_time}
     snapshot = read_for_update(spark, data_dir, "snapshot_rows")
@@ -89,15 +89,16 @@ def price_refresh(
         lambda: run.table("summary", pricing.summarise_symbols(outcomes, portfolios)),
         lambda: _publish(run, outcomes, portfolios, folders, run_time),
     )
-    documents = run.table("documents", lambda: _published_documents(folders, portfolios))
-    refreshed = run.table("snapshot", price_updates.apply_prices(snapshot, price_entries(documents)))
+    files = _published_files(folders, portfolios)
+    entries = price_entries(parse_documents(files, portfolios))
+    refreshed = run.table(NEW_SNAPSHOT, price_updates.apply_prices(snapshot, entries))
 
     fetched = outcomes.where("success").join(portfolios, "portfolio_id", "left_semi")
     expected = fetched.select(*price_updates.SYMBOL, "price").distinct()
     checks = run.table("verification", price_updates.verify_prices(refreshed, expected, tolerance))
     if faults := checks.where("status != 'ok'").take(5):
         raise WriteVerificationError(f"Prices were not stored, such as {faults}; see {run.path('verification')}")
-    run.note("archived", lambda: {"documents": folders.move(documents.where("status = 'ok'"), F.lit(UPDATED))})
+    run.note("archived", lambda: {"documents": folders.move(files, F.lit(UPDATED))})
     record_timings(run)
 
     written = checks.groupBy("row_id").agg(F.count("*").cast("int").alias("cells_written"))
@@ -105,7 +106,7 @@ def price_refresh(
     return prices.join(written, "row_id", "left").fillna(0, "cells_written")
 
 
-def price_export_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_export_intake(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Check every received price document, and say of the accepted ones whether their counts add up.
 
     Writes the parsed ``documents``, their ``entries`` as a flat table, and a ``quarantine`` that has
@@ -113,7 +114,7 @@ def price_export_intake(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     run = Run(spark, out_dir, "price_export_intake", data_dir=data_dir)
     documents = run.table("documents", _archived_documents(spark, data_dir))
-    run.tables(entries=price_entries(documents), quarantine=price_documents.rejected_documents(documents))
+    run.tables({"entries": price_entries(documents), "quarantine": price_documents.rejected_documents(documents)})
     return documents.selectExpr(
         "export_id",
         "status",
@@ -123,20 +124,20 @@ def price_export_intake(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def price_export_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_export_apply(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Merge all accepted price documents into the snapshot. Newer prices win; unlisted symbols keep theirs.
 
-    Writes the checked ``documents``, then the new ``snapshot``, then the list of ``applied_documents``.
+    Writes the checked ``documents``, then the new snapshot, then the list of ``applied_documents``.
     """
     snapshot = read_for_update(spark, data_dir, "snapshot_rows")
     run = Run(spark, out_dir, "price_export_apply", data_dir=data_dir)
     documents = run.table("documents", _archived_documents(spark, data_dir))
-    stored = run.table("snapshot", price_updates.apply_prices(snapshot, price_entries(documents)))
+    stored = run.table(NEW_SNAPSHOT, price_updates.apply_prices(snapshot, price_entries(documents)))
     run.table("applied_documents", price_documents.accepted_documents(documents))
     return stored.select("row_id", "portfolio_id", *TARGET_COLUMNS)
 
 
-def verify_written_prices(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
+def verify_written_prices(spark: SparkSession, data_dir: DataDir, tolerance: float = 0.001) -> DataFrame:
     """Check every stored price against what its portfolio's newest document says was written."""
     entries = price_entries(price_updates.newest_documents(_archived_documents(spark, data_dir)))
     snapshot = read_table(spark, data_dir, "snapshot_rows")
@@ -144,13 +145,13 @@ def verify_written_prices(spark: SparkSession, data_dir: str, tolerance: float =
     return checks.select("row_id", "section_key", "export_id", "expected", "stored", "status")
 
 
-def stale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the symbols whose cells hold an old price because the latest runs failed for them."""
     mentions = checkpointed(price_updates.symbol_mentions(_archived_documents(spark, data_dir)))
     return price_updates.stale_symbols(mentions)
 
 
-def export_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_price_history(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Turn the archive of price documents into periods of one price per symbol. Writes ``history``."""
     run = Run(spark, out_dir, "export_price_history", data_dir=data_dir)
     return run.table("history", price_updates.price_history(price_entries(_archived_documents(spark, data_dir))))

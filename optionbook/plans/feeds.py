@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from optionbook.operators import feed_quality, market_data
 from optionbook.plans.defaults import BUSINESS_DAY
-from optionbook.sources.tables import read_table
+from optionbook.sources.tables import DataDir, read_table
 
 
-def equity_best_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def equity_best_price(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Reduce each ticker's newest raw quote to one price. An older quote never stands in."""
     quotes = market_data.newest_quotes(read_table(spark, data_dir, "equity_quotes"))
     return market_data.with_best_price(quotes).select("ticker", "quote_id", "price", "price_field")
 
 
-def last_close(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def last_close(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Find each ticker's last traded close of the business day, null if it did not trade."""
     bars = read_table(spark, data_dir, "minute_bars")
     return bars.select("ticker").distinct().join(market_data.day_closes(bars, business_day), "ticker", "left")
 
 
-def current_option_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_option_quotes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build the whole market's option quotes, in cents, from each chain's newest fetch."""
     lines = market_data.newest_fetch_lines(read_table(spark, data_dir, "option_chain"))
     return market_data.option_quotes(lines).select(
@@ -31,21 +31,21 @@ def current_option_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chain_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_quality_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the option feed's defects per underlying and day, to explain failed and zero prices."""
     return feed_quality.chain_defects(read_table(spark, data_dir, "option_chain"))
 
 
-def approx_contract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_contract_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how many contracts and underlyings the feed quotes per expiry and day, to track coverage."""
     return feed_quality.contract_coverage(read_table(spark, data_dir, "option_chain"))
 
 
-def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spread_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate typical and wide spreads per underlying: the cost of valuing shorts at the ask, longs at the bid."""
     return feed_quality.spread_quantiles(read_table(spark, data_dir, "option_chain"))
 
 
-def approx_most_requested_tickers(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_most_requested_tickers(spark: SparkSession, data_dir: DataDir, min_share: float = 0.01) -> DataFrame:
     """Find the tickers that take the largest share of quote requests, as candidates for a shared cache."""
     return feed_quality.frequent_tickers(read_table(spark, data_dir, "equity_quotes"), min_share)

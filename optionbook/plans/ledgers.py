@@ -14,14 +14,14 @@ from optionbook.operators.keyed import number_in_sheet_order
 from optionbook.operators.market_data import newest_fetch_lines, option_quotes
 from optionbook.plans.defaults import BUSINESS_DAY
 from optionbook.sources.storage import Run
-from optionbook.sources.tables import read_table
+from optionbook.sources.tables import DataDir, read_table
 
 
-def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _requests(spark: SparkSession, data_dir: DataDir, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "read_requests").where(F.col("request_kind") == kind)
 
 
-def open_legs(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def open_legs(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """List every leg that is still open, with the days by which it has outlived its expiry."""
     overdue = F.datediff(F.lit(business_day), "exp_date")
     return ledger.where_open(read_table(spark, data_dir, "trade_legs")).select(
@@ -34,7 +34,7 @@ def open_legs(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_
     )
 
 
-def closed_short_calls(spark: SparkSession, data_dir: str, position_code: str = "SC") -> DataFrame:
+def closed_short_calls(spark: SparkSession, data_dir: DataDir, position_code: str = "SC") -> DataFrame:
     """List the closed legs of one kind, short calls by default, numbered in sheet order within each campaign."""
     closed = ledger.where_position(ledger.where_closed(read_table(spark, data_dir, "trade_legs")), position_code)
     return number_in_sheet_order(closed, "call_no", ledger.CAMPAIGN, "leg_id").select(
@@ -42,12 +42,12 @@ def closed_short_calls(spark: SparkSession, data_dir: str, position_code: str =
     )
 
 
-def max_trade_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_trade_numbers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find each symbol's highest campaign number, which is what a position without a suffix means."""
     return ledger.trade_numbers(read_table(spark, data_dir, "trade_legs"))
 
 
-def entry_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_premiums(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read the premium out of every leg's entry text; one that does not follow an ``@`` deserves a look."""
     text = F.col("entry_trade")
     return read_table(spark, data_dir, "trade_legs").select(
@@ -55,7 +55,7 @@ def entry_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trade_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_lookup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Answer every trade request with the legs of the symbol or campaign that it names."""
     requests, legs = _requests(spark, data_dir, "trade"), read_table(spark, data_dir, "trade_legs")
     return ledger.answer_trade_requests(requests, legs).select(
@@ -63,13 +63,13 @@ def trade_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trade_lookup_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_lookup_errors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Say why the trade requests that ``trade_lookup`` leaves out cannot be answered."""
     requests, legs = _requests(spark, data_dir, "trade"), read_table(spark, data_dir, "trade_legs")
     return ledger.unanswered_trade_requests(requests, legs).select("request_id", "portfolio_id", "reason", "message")
 
 
-def ledger_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ledger_slices(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Serve requests for some columns of a range of ledger rows.
 
     Writes ``refused_requests``, each with all the unknown columns that it names.
@@ -80,28 +80,28 @@ def ledger_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return ledger.answer_slice_requests(requests, read_table(spark, data_dir, "trade_legs"))
 
 
-def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Summarise every campaign: its legs by position, what is still open, and whether it is the newest."""
     return ledger_reports.summarise_campaigns(read_table(spark, data_dir, "trade_legs"))
 
 
-def monthly_premium_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_premium_income(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total the premium from short options per portfolio and month, with how those legs ended."""
     return ledger_reports.premium_income_by_month(read_table(spark, data_dir, "trade_legs"))
 
 
-def duplicate_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_legs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find ledger rows that were pasted more than once; two open copies make a close-out ambiguous."""
     return ledger_reports.pasted_copies(read_table(spark, data_dir, "trade_legs"))
 
 
-def short_call_roll_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_call_roll_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Trace each short call back through its rolls to the call that began the series."""
     return ledger_reports.roll_chains(read_table(spark, data_dir, "trade_legs"))
 
 
 def exit_price_audit(
-    spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY, days: int = 5, tolerance: float = 0.02
+    spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY, days: int = 5, tolerance: float = 0.02
 ) -> DataFrame:
     """Check the share price typed on each leg closed in the last few days against the market at that minute."""
     period = (business_day - timedelta(days=days - 1), business_day)
@@ -110,7 +110,7 @@ def exit_price_audit(
     return ledger_reports.audit_exit_prices(legs, bars, tolerance)
 
 
-def open_leg_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_leg_marks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build the contract symbol of every open option leg and mark the leg to its current quote."""
     contracts = ledger_reports.open_option_contracts(read_table(spark, data_dir, "trade_legs"))
     quotes = option_quotes(newest_fetch_lines(read_table(spark, data_dir, "option_chain")))

@@ -13,11 +13,11 @@ from optionbook.operators import models
 from optionbook.operators.market_data import LINE
 from optionbook.plans.defaults import BUSINESS_DAY, HOLDOUT_FROM
 from optionbook.sources.storage import Run
-from optionbook.sources.tables import read_table
+from optionbook.sources.tables import DataDir, read_table
 
 
 def assignment_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout_from: date = HOLDOUT_FROM
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Learn from past expiries how likely a short call is to be assigned, and score the open ones.
 
@@ -34,7 +34,7 @@ def assignment_risk_model(
 
 
 def missing_ask_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, business_day: date = BUSINESS_DAY
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, business_day: date = BUSINESS_DAY
 ) -> DataFrame:
     """Estimate the ask of the business day's chain lines from earlier days, as a better stand-in than zero.
 

@@ -18,19 +18,20 @@ from optionbook.plans.defaults import BUSINESS_DAY, RUN_TIME
 from optionbook.sections import SHORT_CALLS, option_sections
 from optionbook.sources.providers import Provider, replay_chains, replay_quotes
 from optionbook.sources.storage import Run, side_by_side
-from optionbook.sources.tables import read_table
+from optionbook.sources.tables import DataDir, read_table
 
 
 @dataclass
 class Pricing:
     """The stages of one pricing run, each built when it is first needed.
 
-    Without providers of its own it replays the recorded feeds. Given a ``run``, it stores the
-    providers' answers there, so that nothing is requested twice, not even after a restart.
+    Within a ``run``, requests go to the providers, by default replays of the recorded feeds, and the
+    answers are stored, so that nothing is requested twice, not even after a restart. Reports have no
+    run and read the newest entries of the feeds directly.
     """
 
     spark: SparkSession
-    data_dir: str
+    data_dir: DataDir
     business_day: date = BUSINESS_DAY
     run: Run | None = None
     scope: str = "all"
@@ -39,28 +40,32 @@ class Pricing:
     chain_provider: Provider | None = None
 
     def __post_init__(self) -> None:
+        if self.run is None and (self.quote_provider or self.chain_provider):
+            raise ValueError("Providers need a run in which to store their answers")
         self.portfolios, self.snapshot = self._table("portfolios"), self._table("snapshot_rows")
         self.rows_in_scope = where_in_scope(self.snapshot, self.scope, self.portfolios)
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _stored(self, name: str, answers: DataFrame) -> DataFrame:
-        return self.run.table(name, answers) if self.run else answers
-
     @cached_property
     def legs(self) -> DataFrame:
         return option_legs_of(self.snapshot, option_sections(self.leg_types))
 
     @cached_property
     def quote_answers(self) -> DataFrame:
+        if self.run is None:
+            newest = market_data.newest_quotes(self._table("equity_quotes"))
+            return newest.withColumnRenamed("fetch_error", "error_text")
         provider = self.quote_provider or replay_quotes(self._table("equity_quotes"))
-        return self._stored("quote_answers", provider(pricing.ticker_requests(self.rows_in_scope)))
+        return self.run.table("quote_answers", provider(pricing.ticker_requests(self.rows_in_scope)))
 
     @cached_property
     def chain_answers(self) -> DataFrame:
+        if self.run is None:
+            return market_data.newest_fetch_lines(self._table("option_chain"))
         provider = self.chain_provider or replay_chains(self._table("option_chain"))
-        return self._stored("chain_answers", provider(pricing.chain_requests(self.legs)))
+        return self.run.table("chain_answers", provider(pricing.chain_requests(self.legs)))
 
     @cached_property
     def share_prices(self) -> DataFrame:
@@ -97,7 +102,7 @@ def _share_report(outcomes: DataFrame) -> DataFrame:
 
 
 def equity_quote_fetch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, quote_provider: Provider | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, quote_provider: Provider | None = None
 ) -> DataFrame:
     """Request each held ticker once. A failure stays with its ticker. Writes ``quote_answers``."""
     run = Run(spark, out_dir, "equity_quote_fetch", data_dir=data_dir)
@@ -106,7 +111,7 @@ def equity_quote_fetch(
 
 
 def option_chain_fetch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, chain_provider: Provider | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, chain_provider: Provider | None = None
 ) -> DataFrame:
     """Request each chain that anyone holds a contract of, once, and report on it. Writes ``chain_answers``."""
     run = Run(spark, out_dir, "option_chain_fetch", data_dir=data_dir)
@@ -116,7 +121,7 @@ def option_chain_fetch(
 
 def equity_price_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     scope: str = "all",
     business_day: date = BUSINESS_DAY,
@@ -132,17 +137,19 @@ def equity_price_run(
     return run.table("outcomes", _share_report(stages.share_outcomes))
 
 
-def equity_price_run_selected(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def equity_price_run_selected(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Price only the rows that each owner has selected, from the recorded feeds and without writing."""
     return _share_report(Pricing(spark, data_dir, business_day, scope="selected").share_outcomes)
 
 
-def equity_price_run_visible(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def equity_price_run_visible(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Price only the rows that are not hidden or filtered out, from the recorded feeds and without writing."""
     return _share_report(Pricing(spark, data_dir, business_day, scope="visible").share_outcomes)
 
 
-def equity_price_ticker_fallback(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def equity_price_ticker_fallback(
+    spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY
+) -> DataFrame:
     """Price held tickers with a fallback of their own, and count the rows that this would rescue."""
     stages = Pricing(spark, data_dir, business_day)
     return pricing.price_with_ticker_fallback(stages.share_outcomes, stages.share_prices, stages.closes)
@@ -150,7 +157,7 @@ def equity_price_ticker_fallback(spark: SparkSession, data_dir: str, business_da
 
 def option_price_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     leg_types: Sequence[str] | None = None,
     chain_provider: Provider | None = None,
@@ -168,10 +175,10 @@ def option_price_run(
         return numbered.selectExpr(*cell, "outcome_no", "symbol AS raw_symbol", "price", "success")
 
     rejects = stages.legs.where("NOT is_valid").select(*cell, "raw_symbol")
-    return run.tables(outcomes=numbered_outcomes, rejected_symbols=rejects)[0]
+    return run.tables({"outcomes": numbered_outcomes, "rejected_symbols": rejects})[0]
 
 
-def option_quote_lookup(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def option_quote_lookup(spark: SparkSession, data_dir: DataDir, run_time: datetime = RUN_TIME) -> DataFrame:
     """Give a full quote, or the reason for none, for every contract text that any portfolio has typed."""
     stages = Pricing(spark, data_dir)
     quoted_at = run_time.replace(tzinfo=ZoneInfo(MARKET_ZONE))
@@ -179,7 +186,7 @@ def option_quote_lookup(spark: SparkSession, data_dir: str, run_time: datetime =
 
 
 def pricing_run_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, business_day: date = BUSINESS_DAY
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, business_day: date = BUSINESS_DAY
 ) -> DataFrame:
     """Summarise a pricing run per portfolio and section, over distinct symbols.
 
@@ -192,13 +199,13 @@ def pricing_run_summary(
     return summary
 
 
-def verification_sample(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def verification_sample(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Pick the one cell per portfolio and price column to read back after a bulk write."""
     stages = Pricing(spark, data_dir, business_day)
     return pricing.first_priced_cells(stages.outcomes, stages.portfolios)
 
 
-def portfolio_valuation(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def portfolio_valuation(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Value each portfolio's shares, and the cost of buying back its short calls, at fresh prices."""
     stages = Pricing(spark, data_dir, business_day, leg_types=[SHORT_CALLS.key])
     return pricing.value_portfolios(stages.snapshot, stages.share_outcomes, stages.option_outcomes, stages.portfolios)

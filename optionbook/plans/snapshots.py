@@ -8,66 +8,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from optionbook.operators import match_review, positions, short_calls
 from optionbook.plans.defaults import BUSINESS_DAY
-from optionbook.sources.tables import read_table
+from optionbook.sources.tables import DataDir, read_table
 
 
-def _books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _books(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "snapshot_rows"), read_table(spark, data_dir, "trade_legs")
 
 
-def short_calls_at_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_calls_at_expiry(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split the short calls that have reached expiry into those that expired worthless and those assigned."""
     events = positions.expiry_events(read_table(spark, data_dir, "snapshot_rows"))
     call = ["sc_exp_date", "sc_strike_price", "sc_qty", "sc_intrinsic_value"]
     return events.select("row_id", "portfolio_id", "symbol", "event_type", *call)
 
 
-def option_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_legs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn the four contract columns into one parsed row per option leg, marking symbols that do not parse."""
     legs = positions.option_legs_of(read_table(spark, data_dir, "snapshot_rows"))
     contract = ["underlying", "expiry", "option_right", "strike", "canonical_symbol"]
     return legs.select("row_id", "section_key", "portfolio_id", "raw_symbol", "is_valid", *contract)
 
 
-def resolve_trade_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_trade_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Translate every position symbol into its ledger campaign."""
     return positions.with_trade_keys(*_books(spark, data_dir)).selectExpr(
         "row_id", "portfolio_id", "ticker", "trade_no", "has_tranche", "key_status AS status"
     )
 
 
-def open_leg_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_leg_candidates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the open short calls that each expired position could close, to look over before a close-out."""
     snapshot, legs = _books(spark, data_dir)
     return match_review.candidate_legs(positions.where_expired(snapshot), legs)
 
 
-def nearest_premium_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_premium_match(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Link every tranche, expired or not, to its nearest-premium open leg, and show legs claimed twice."""
     return match_review.nearest_legs(*_books(spark, data_dir))
 
 
-def tranche_best_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def tranche_best_assignment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Pair expired tranches with open legs at the least total premium gap, a check that ignores sheet order."""
     snapshot, legs = _books(spark, data_dir)
     return match_review.least_gap_pairs(positions.where_expired(snapshot), legs)
 
 
-def short_call_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_call_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the snapshot's short calls with the ledger's open ones, contract by contract."""
     return match_review.reconcile_short_calls(*_books(spark, data_dir))
 
 
-def short_call_symbol_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_call_symbol_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find positions whose typed short-call symbol would fetch the price of another contract, or none."""
     return short_calls.symbol_problems(read_table(spark, data_dir, "snapshot_rows"))
 
 
-def expiry_exposure(spark: SparkSession, data_dir: str, business_day: date = BUSINESS_DAY) -> DataFrame:
+def expiry_exposure(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Show short-call exposure over all portfolios by ticker and coming expiry."""
     return short_calls.exposure_by_expiry(read_table(spark, data_dir, "snapshot_rows"), business_day)
 
 
-def short_call_implied_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_call_implied_delta(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Recompute each live short call's delta from the volatility that its stored ask implies."""
     return short_calls.implied_deltas(read_table(spark, data_dir, "snapshot_rows"))

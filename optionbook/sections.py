@@ -26,7 +26,7 @@ SECTIONS = (
     Section("long_calls", "lc_symbol", "lc_contract_value", "LC Symbol", "LC Contract Value", "bid"),
     Section("long_puts", "lp_symbol", "lp_contract_value", "LP Symbol", "LP Contract Value", "bid"),
 )
-EQUITY, SHORT_CALLS, SHORT_PUTS, LONG_CALLS, LONG_PUTS = SECTIONS
+EQUITY, SHORT_CALLS = SECTIONS[:2]
 OPTION_SECTIONS = SECTIONS[1:]
 
 

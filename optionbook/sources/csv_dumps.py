@@ -46,14 +46,19 @@ def usable_dumps(files: DataFrame, required: Sequence[str] = LEDGER_REQUIRED) ->
     return check_dumps(files, required).where("reason IS NULL")
 
 
-def dump_records(dumps: DataFrame, columns: Mapping[str, str] = LEDGER_SHEET) -> DataFrame:
+def dump_records(
+    dumps: DataFrame, columns: Mapping[str, str] = LEDGER_SHEET, skip_bad_shapes: bool = False
+) -> DataFrame:
     """One typed row per record of the usable dumps, with its ``record_no``, raw ``fields`` and ``status``.
 
-    A record with the wrong number of fields is ``bad_shape`` and has no values. One with a field
-    that does not read as its type is ``bad_value`` and lacks only that value.
+    A record with the wrong number of fields is ``bad_shape`` and has no values; if those are skipped
+    they are not numbered either. One with a field that does not read as its type is ``bad_value`` and
+    lacks only that value.
     """
     places = F.array(*(F.array_position("header", header_of(name)).cast("int") - 1 for name in columns))
     records = F.transform(F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), ""), _fields)
+    if skip_bad_shapes:
+        records = F.filter(records, lambda fields: F.size(fields) == F.col("width"))
     texts = ", ".join(
         f"IF(size(fields) = width, nullif(get(fields, places[{index}]), ''), NULL) AS `{name}_text`"
         for index, name in enumerate(columns)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from optionbook.session import session_setting, ship_with_tasks
 from optionbook.sources.storage import Folder
+from optionbook.sources.tables import DataDir, read_file_table
 
 ship_with_tasks(__name__)
 
@@ -70,6 +71,12 @@ def _describe(listing: DataFrame) -> DataFrame:
     ).where("portfolio_id IS NOT NULL")
 
 
+def bundled(files: DataFrame) -> DataFrame:
+    """More files per task. Spark reckons every file at 4 MB or more, and these mostly have a few KB."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, files.rdd.getNumPartitions() // 16))
+
+
 class PortfolioFolders:
     """All portfolios' files under one root."""
 
@@ -92,7 +99,7 @@ class PortfolioFolders:
             return _describe(self._spark.createDataFrame([], _FILE))
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         with self.few_listing_tasks():
-            return _describe(reader.load(self._root.path(folder)))
+            return _describe(bundled(reader.load(self._root.path(folder))))
 
     def stream(self, folder: str, name_pattern: str, files_per_batch: int) -> DataFrame:
         """The files of one folder as they arrive, however old. A path is delivered only once."""
@@ -186,3 +193,8 @@ class PortfolioFolders:
 
         named = rows.toDF(*(f"part_{number}" for number in range(len(rows.columns))))
         return named.mapInArrow(run, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def read_books(spark: SparkSession, data_dir: DataDir, books_dir: str | None) -> DataFrame:
+    """The saved workbooks and dumps under ``books_dir`` or, without one, those archived in ``book_files``."""
+    return PortfolioFolders(spark, books_dir).read() if books_dir else read_file_table(spark, data_dir, "book_files")

@@ -46,13 +46,10 @@ def replay_quotes(feed: DataFrame) -> Provider:
 
 
 def replay_chains(feed: DataFrame) -> Provider:
-    """Answer each chain with the lines of its newest recorded fetch, or with one row of ``error_text``."""
+    """Answer each chain with the lines of its newest recorded fetch. One that was never fetched gets no rows."""
 
     def answer(requests: DataFrame) -> DataFrame:
-        chains = requests.select(CHAIN)
-        lines = newest_fetch_lines(feed, chains).select(CHAIN_ANSWER[:-1]).distinct()
-        error = f"IF(fetch_id IS NULL, '{NO_RESPONSE}', NULL) AS error_text"
-        return lines.join(chains, CHAIN, "right").selectExpr("*", error)
+        return newest_fetch_lines(feed, requests).selectExpr("*", "string(NULL) AS error_text").select(CHAIN_ANSWER)
 
     return answer
 

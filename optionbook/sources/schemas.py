@@ -164,7 +164,9 @@ _ABBREVIATIONS = {"sc", "sp", "lc", "lp", "dte", "guid"}
 
 
 def header_of(column: str) -> str:
-    """The sheet header of a column: ``sc_exp_date`` is ``SC Exp Date``."""
+    """The sheet header of a column: ``sc_exp_date`` is ``SC Exp Date``. A name with capitals is a header already."""
+    if column != column.lower():
+        return column
     words = (word.upper() if word in _ABBREVIATIONS else word.capitalize() for word in column.split("_"))
     return _IRREGULAR_HEADERS.get(column) or " ".join(words)
 

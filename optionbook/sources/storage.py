@@ -11,9 +11,10 @@ import json
 import tempfile
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import partial
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -129,9 +130,9 @@ class Run(Folder):
         if not self.has(f"{name}.json"):
             self.write_note(f"{name}.json", step())
 
-    def tables(self, **steps: Step) -> list[DataFrame]:
+    def tables(self, steps: Mapping[str, Step]) -> list[DataFrame]:
         """The stored results of steps that do not depend on each other, run side by side."""
-        return side_by_side(self.spark, *(lambda item=item: self.table(*item) for item in steps.items()))
+        return side_by_side(self.spark, *(partial(self.table, name, step) for name, step in steps.items()))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

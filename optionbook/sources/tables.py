@@ -1,21 +1,40 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, in a data folder.
 
+Wherever a data folder is expected, a list of them will do; each table comes from the first that has
+it. Jobs write a new ledger or snapshot under these same names, so ``[out_dir, data_dir]`` feeds one
+job's result to the next.
+
 Spreadsheets export blank number cells as NaN, which Spark sorts above every number. All readers
 here turn NaN and infinity into null, so operators only have to deal with null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from optionbook.functions.market_time import TradingCalendar
 from optionbook.sources.schemas import TABLES, ddl
+from optionbook.sources.storage import Folder
+
+DataDir = str | Sequence[str]
 
+NEW_LEDGER, NEW_SNAPSHOT = "trade_legs.parquet", "snapshot_rows.parquet"
 MAX_HOLIDAYS = 10_000
 
 
+def _folder_with(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+    if isinstance(data_dir, str | PathLike):
+        return str(data_dir)
+    return next((folder for folder in data_dir if Folder(spark, folder).has(f"{name}.parquet")), data_dir[-1])
+
+
+def _path(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+    return f"{_folder_with(spark, data_dir, name)}/{name}.parquet"
+
+
 def require_columns(table: DataFrame, names: Iterable[str], label: str = "The table") -> None:
     """Raise one error that names every missing column."""
     present = set(table.columns)
@@ -34,35 +53,33 @@ def blanks_as_null(table: DataFrame) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table's declared columns. One that the files lack reads as null."""
-    return blanks_as_null(spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet"))
+    return blanks_as_null(spark.read.schema(ddl(TABLES[name])).parquet(_path(spark, data_dir, name)))
 
 
-def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_file_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table of whole files. These cost far more to parse than to scan, so a short scan is spread over all cores."""
     files = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
 
 
-def read_for_update(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_for_update(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table that is to be rewritten: all its columns, the owner's own too, after checking the declared ones."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(_path(spark, data_dir, name))
     require_columns(table, TABLES[name], f"Table {name}")
     return blanks_as_null(table)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A feed table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: DataDir, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """A feed table as a stream of the files that arrive in it. A backlog is worked off in bounded batches."""
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the plain path of a single file; as a pattern it can be a file or a folder.
-    return blanks_as_null(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
+    return blanks_as_null(reader.parquet(f"{_folder_with(spark, data_dir, name)}/{{{name}.parquet}}"))
 
 
-def read_calendar(spark: SparkSession, data_dir: str) -> TradingCalendar:
+def read_calendar(spark: SparkSession, data_dir: DataDir) -> TradingCalendar:
     """The trading calendar of ``market_holidays``, which has about ten dates a year."""
     holidays = read_table(spark, data_dir, "market_holidays").select("holiday_date").take(MAX_HOLIDAYS + 1)
     if len(holidays) > MAX_HOLIDAYS:

@@ -6,6 +6,7 @@ cannot be read gives a row with a ``reason`` instead of failing the job.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ TABLE_PLACES = {
 # Day serials count from 1899-12-30. These are the serials of 1970-01-01, of 1904-01-01, and of the
 # first and last day of the years 1 to 9999.
 _UNIX_EPOCH, _EPOCH_1904, _FIRST_SERIAL, _LAST_SERIAL = 25_569, 1_462, -693_593, 2_958_465
+_EPOCH_SHIFT = f"IF(from_1904, {_EPOCH_1904}, 0)"
 _BATCH_ROWS = 10_000
 
 
@@ -56,9 +58,11 @@ def find_workbooks(portfolios: DataFrame, files: DataFrame, roles: Sequence[str]
     )
 
 
-def with_table_place(books: DataFrame, portfolios: DataFrame, role: str) -> DataFrame:
-    """Add the ``sheet_name`` and ``table_name`` that a portfolio's workbook of this role is read from."""
-    return books.join(portfolios.selectExpr("portfolio_id", *TABLE_PLACES[role]), "portfolio_id")
+def chosen_books(files: DataFrame, choice: DataFrame, portfolios: DataFrame, role: str) -> DataFrame:
+    """The files that ``choice`` names, with the ``sheet_name`` and ``table_name`` to read for their role."""
+    places = portfolios.selectExpr("portfolio_id", *TABLE_PLACES[role])
+    chosen = choice.select("portfolio_id", "file_id").join(places, "portfolio_id")
+    return files.join(chosen, ["portfolio_id", "file_id"])
 
 
 def _per_workbook(
@@ -89,6 +93,7 @@ def _per_workbook(
 def extract_tables(books: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
     """The raw cells of the table ``table_name`` on ``sheet_name`` in each book, found by header.
 
+    ``columns`` are column names, or any other table's headers just as they are written.
     Each book gives one row without a ``row_pos``, which has its ``sheet_columns`` or the ``reason``
     why it is unusable, and one row per table row. Use ``table_rows`` and ``table_files`` to part them.
     """
@@ -97,7 +102,7 @@ def extract_tables(books: DataFrame, columns: Sequence[str], required: Sequence[
     def extract(book: Workbook, sheet: str, table: str) -> list[dict]:
         if sheet not in book.sheets:
             return [{"reason": "missing_sheet", "detail": sheet}]
-        if not (extent := book.table_range(sheet, table)):
+        if not (extent := book.tables(sheet).get(table)):
             return [{"reason": "missing_table", "detail": table}]
         row_numbers, column_numbers = extent
         places, values = {}, {}
@@ -109,7 +114,7 @@ def extract_tables(books: DataFrame, columns: Sequence[str], required: Sequence[
         if missing := [header for header in needed if header not in places]:
             return [{"reason": "missing_headers", "detail": ", ".join(missing)}]
         from_1904 = book.counts_days_from_1904
-        return [{"sheet_columns": [places.get(header) for header in headers]}] + [
+        return [{"sheet_columns": [places.get(header) for header in headers], "from_1904": from_1904}] + [
             {"row_pos": position, "sheet_row": number, "cells": values.get(number), "from_1904": from_1904}
             for position, number in enumerate(row_numbers[1:])
         ]
@@ -128,7 +133,7 @@ def _typed_cell(cell: Column, kind: str) -> Column:
         return F.coalesce(to_integer(text).try_cast(kind), F.when(number % 1 == 0, number.try_cast(kind)))
     if kind not in ("date", "timestamp"):
         return from_text(text, kind)
-    serial = text.try_cast("double") + F.expr(f"IF(from_1904, {_EPOCH_1904}, 0)")
+    serial = text.try_cast("double") + F.expr(_EPOCH_SHIFT)
     is_serial = cell["is_number"] & (serial >= _FIRST_SERIAL) & (serial < _LAST_SERIAL + 1)
     if kind == "date":
         day = F.date_from_unix_date((F.floor(serial) - _UNIX_EPOCH).cast("int"))
@@ -137,16 +142,39 @@ def _typed_cell(cell: Column, kind: str) -> Column:
     return F.when(is_serial, F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), MARKET_ZONE))
 
 
-def table_rows(extracted: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def table_rows(extracted: DataFrame, columns: Mapping[str, str], *others: str) -> DataFrame:
     """The table rows of ``extract_tables`` with typed columns. A cell that does not fit its type is null."""
     cells = F.col("cells")
     typed = (_typed_cell(cells[index], kind).alias(name) for index, (name, kind) in enumerate(columns.items()))
-    return extracted.where("row_pos IS NOT NULL").select("portfolio_id", "row_pos", "file_id", "sheet_row", *typed)
+    rows = extracted.where("row_pos IS NOT NULL")
+    return rows.select("portfolio_id", "row_pos", "file_id", "sheet_row", *typed, *others)
 
 
 def table_files(extracted: DataFrame) -> DataFrame:
     """One row per book of ``extract_tables``."""
-    return extracted.where("row_pos IS NULL").select("portfolio_id", "file_id", "reason", "detail", "sheet_columns")
+    books = extracted.where("row_pos IS NULL")
+    return books.select("portfolio_id", "file_id", "reason", "detail", "sheet_columns", "from_1904")
+
+
+def _all_workbooks(files: DataFrame) -> DataFrame:
+    return files.where(F.col("file_name").rlike(r"(?i)\.xls[xm]\z"))
+
+
+def list_tables(files: DataFrame) -> DataFrame:
+    """One row per named table of each workbook among the files, or one with a ``reason`` if it has none to show."""
+
+    def describe(book: Workbook) -> list[dict]:
+        tables = []
+        for sheet in book.sheets:
+            for name, (rows, columns) in book.tables(sheet).items():
+                cells = next((cells for number, cells in book.rows(sheet) if number == rows[0]), {})
+                headers = [cells[column].text for column in columns if cells.get(column)]
+                extent = {"header_row": rows[0], "table_rows": len(rows) - 1}
+                tables.append({"sheet_name": sheet, "table_name": name, **extent, "headers": headers})
+        return tables or [{"reason": "missing_table"}]
+
+    fields = "sheet_name string, table_name string, header_row int, table_rows int, headers array<string>"
+    return _per_workbook(_all_workbooks(files), [], describe, fields)
 
 
 def extract_named_values(files: DataFrame) -> DataFrame:
@@ -168,7 +196,7 @@ def extract_named_values(files: DataFrame) -> DataFrame:
         ]
 
     fields = "scope_sheet string, defined_name string, is_cell boolean, cell struct<text: string, is_number: boolean>"
-    return _per_workbook(files.where(F.col("file_name").rlike(r"(?i)\.xls[xm]\z")), [], extract, fields).select(
+    return _per_workbook(_all_workbooks(files), [], extract, fields).select(
         "file_id",
         "scope_sheet",
         "defined_name",
@@ -181,19 +209,47 @@ def extract_named_values(files: DataFrame) -> DataFrame:
     )
 
 
-def with_numbers_written(books: DataFrame, cells: DataFrame) -> DataFrame:
-    """Copies of the books with ``cells`` (``file_id``, ``sheet_column``, ``sheet_row``, ``number``) written.
+def _stored_number(value: Column, kind: str) -> Column:
+    if kind not in ("date", "timestamp"):
+        return value.cast("double")
+    if kind == "date":
+        days = F.unix_date(value).cast("double")
+    else:
+        days = F.unix_seconds(F.from_utc_timestamp(value, MARKET_ZONE)) / SECONDS_PER_DAY
+    return days + _UNIX_EPOCH - F.expr(_EPOCH_SHIFT)
+
+
+def cells_to_write(patch: DataFrame, books: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """A patch of ``file_id``, ``sheet_row`` and typed columns as single cells with a ``text`` or ``number``.
+
+    ``books`` are the ``table_files`` of the same ``columns``. A column that a book lacks is left out.
+    """
+    cells = []
+    for index, (name, kind) in enumerate(columns.items()):
+        if name in patch.columns:
+            value, nothing = F.col(name).cast(kind), F.lit(None)
+            text, number = (value, nothing) if kind == "string" else (nothing, _stored_number(value, kind))
+            cell = F.struct(F.col("sheet_columns")[index], text, number)
+            cells.append(cell.cast("struct<sheet_column: int, text: string, number: double>"))
+    placed = patch.join(books, "file_id").select("file_id", "sheet_row", F.inline(F.array(*cells)))
+    return placed.where("sheet_column IS NOT NULL")
+
+
+def with_cells_written(books: DataFrame, cells: DataFrame) -> DataFrame:
+    """Copies of the books with ``cells_to_write`` put into their ``sheet_name``; one without a value is cleared.
 
-    All cells of a book lie in one column of its ``sheet_name``, so a sheet's height bounds their list.
+    A book's cells travel as one list, which the size of its table bounds.
     """
 
-    def write(book: Workbook, folder: str, name: str, sheet: str, column: int, numbers: list[tuple]) -> list[dict]:
-        copy = book.with_numbers(sheet, column, dict(numbers or ()))
-        return [{"folder": folder, "file_name": name, "file_bytes": copy}]
+    def write(book: Workbook, folder: str, name: str, sheet: str, writes: list[dict] | None) -> list[dict]:
+        values = defaultdict(dict)
+        for cell in writes or ():
+            values[cell["sheet_row"]][cell["sheet_column"]] = cell["number"] if cell["text"] is None else cell["text"]
+        return [{"folder": folder, "file_name": name, "file_bytes": book.with_values(sheet, values)}]
 
-    numbers = F.map_from_entries(F.collect_list(F.struct("sheet_row", "number"))).alias("numbers")
-    books = books.join(cells.groupBy("file_id", "sheet_column").agg(numbers), "file_id", "left")
-    arguments = ["folder", "file_name", "sheet_name", "sheet_column", "numbers"]
+    writes = F.collect_list(F.struct("sheet_row", "sheet_column", "text", "number")).alias("writes")
+    books = books.join(cells.groupBy("file_id").agg(writes), "file_id", "left")
+    arguments = ["folder", "file_name", "sheet_name", "writes"]
     failure = F.raise_error(F.concat_ws(" ", F.lit("Could not write to workbook"), "file_id", "detail"))
     return _per_workbook(books, arguments, write, "folder string, file_name string, file_bytes binary").select(
         "file_id", "portfolio_id", "folder", "file_name", F.coalesce("file_bytes", failure).alias("file_bytes")

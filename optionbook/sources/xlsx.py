@@ -20,6 +20,7 @@ from optionbook.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_SHEET_ROWS = 1_048_576
+MAX_SHEET_COLUMNS = 16_384
 
 _ONE_CELL = re.compile(r"(?:'((?:[^']|'')+)'|([^'!]+))!(\$?[A-Za-z]{1,3}\$?[0-9]+)(?::\3)?")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
@@ -114,17 +115,17 @@ class Workbook:
                     yield number, cells
                     element.clear()
 
-    def table_range(self, sheet: str, name: str) -> tuple[range, range] | None:
-        """The row and column numbers of a named table, header included."""
+    def tables(self, sheet: str) -> dict[str, tuple[range, range]]:
+        """The row and column numbers, header included, of each named table on a sheet."""
+        found = {}
         for part in self._related(self.sheets[sheet], "table").values():
             table = fromstring(self._archive.read(part))
-            if name in (table.get("displayName"), table.get("name")):
-                corners = table.get("ref").split(":")
-                (top, left), (bottom, right) = _row_and_column(corners[0]), _row_and_column(corners[-1])
-                if bottom > MAX_SHEET_ROWS:
-                    raise ValueError(f"table {name} reaches beyond the last row of a sheet")
-                return range(top, bottom + 1), range(left, right + 1)
-        return None
+            corners = table.get("ref").split(":")
+            (top, left), (bottom, right) = _row_and_column(corners[0]), _row_and_column(corners[-1])
+            if bottom > MAX_SHEET_ROWS or right > MAX_SHEET_COLUMNS:
+                raise ValueError(f"the range {table.get('ref')} reaches beyond the sheet")
+            found[table.get("displayName", table.get("name"))] = range(top, bottom + 1), range(left, right + 1)
+        return found
 
     def defined_names(self) -> Iterator[tuple[str, str, tuple[str, int, int] | None]]:
         """Each name's scope sheet (empty if workbook-wide), the name, and its sheet, row and column if it has one."""
@@ -136,18 +137,16 @@ class Workbook:
             target = (sheet, *_row_and_column(found[3])) if sheet else None
             yield "" if local is None else list(self._tabs)[int(local)], definition.get("name"), target
 
-    def with_numbers(self, sheet: str, column: int, numbers: Mapping[int, float]) -> bytes:
-        """A copy of the file with numbers, given by row, in one column. The cells keep their style."""
+    def with_values(self, sheet: str, values: Mapping[int, Mapping[int, float | str | None]]) -> bytes:
+        """A copy of the file with new values, given by row and column. The cells keep their style."""
         document = minidom.parseString(self._archive.read(self.sheets[sheet]))
         (grid,) = document.getElementsByTagNameNS("*", "sheetData")
         lost_formula = False
-        for number, row in _children_at(grid, "row", {number: str(number) for number in numbers}, int):
-            ((_, cell),) = _children_at(row, "c", {column: f"{_column_letters(column)}{number}"}, _column_number)
-            for child in list(cell.childNodes):
-                lost_formula |= cell.removeChild(child).localName == "f"
-            for attribute in set(cell.attributes.keys()) - {"r", "s"}:
-                cell.removeAttribute(attribute)
-            cell.appendChild(_new_element(cell, "v")).appendChild(document.createTextNode(repr(numbers[number])))
+        for number, row in _children_at(grid, "row", {number: str(number) for number in values}, int):
+            addresses = {column: f"{_column_letters(column)}{number}" for column in values[number]}
+            for column, cell in _children_at(row, "c", addresses, _column_number):
+                lost_formula |= any(child.localName == "f" for child in cell.childNodes)
+                _overwrite(cell, values[number][column])
 
         copy = io.BytesIO()
         with ZipFile(copy, "w") as archive:
@@ -169,6 +168,20 @@ def _new_element(relative: minidom.Element, name: str) -> minidom.Element:
     return relative.ownerDocument.createElementNS(relative.namespaceURI, qualified)
 
 
+def _overwrite(cell: minidom.Element, value: float | str | None) -> None:
+    for child in list(cell.childNodes):
+        cell.removeChild(child)
+    for attribute in set(cell.attributes.keys()) - {"r", "s"}:
+        cell.removeAttribute(attribute)
+    if isinstance(value, str):
+        cell.setAttribute("t", "inlineStr")
+        text = cell.appendChild(_new_element(cell, "is")).appendChild(_new_element(cell, "t"))
+        text.setAttribute("xml:space", "preserve")
+        text.appendChild(cell.ownerDocument.createTextNode(value))
+    elif value is not None:
+        cell.appendChild(_new_element(cell, "v")).appendChild(cell.ownerDocument.createTextNode(repr(value)))
+
+
 def _children_at(
     parent: minidom.Element, name: str, addresses: Mapping[int, str], number_of: Callable[[str], int]
 ) -> Iterator[tuple[int, minidom.Element]]:

@@ -10,12 +10,12 @@ from optionbook.operators.updates import with_stamps
 from optionbook.sources.schemas import TABLES, ddl
 from optionbook.sources.storage import Run, side_by_side
 from optionbook.sources.stored_table import StoredTable
-from optionbook.sources.tables import read_for_update, stream_table
+from optionbook.sources.tables import DataDir, read_for_update, stream_table
 from optionbook.streaming.runner import start
 
 
 def ledger_edit_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Merge arriving edits into a stored copy of the ledger, and return the legs that have been edited.
 

@@ -13,11 +13,11 @@ from optionbook.operators.price_updates import PRICE_STAMP, TARGET_COLUMNS
 from optionbook.operators.updates import stamp_column, with_stamps
 from optionbook.sections import SECTIONS
 from optionbook.sources import price_documents
-from optionbook.sources.folders import PortfolioFolders
+from optionbook.sources.folders import PortfolioFolders, bundled
 from optionbook.sources.price_documents import PENDING, REJECTED, UPDATED, as_exports, rejected_documents
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.stored_table import StoredTable
-from optionbook.sources.tables import read_for_update, read_table
+from optionbook.sources.tables import DataDir, read_for_update, read_table
 from optionbook.streaming.runner import start
 
 _NUMBERED_DOCUMENT = "{,-}[0-9]*~*.json"
@@ -25,7 +25,7 @@ _NUMBERED_DOCUMENT = "{,-}[0-9]*~*.json"
 
 def apply_pending_documents(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     exports_dir: str,
     out_dir: str | None = None,
     poll_seconds: int | None = None,
@@ -43,7 +43,7 @@ def apply_pending_documents(
 
     def take_in(files: DataFrame, batch_id: int) -> None:
         portfolios = read_table(spark, data_dir, "portfolios")
-        documents = checkpointed(price_documents.parse_documents(as_exports(files), portfolios))
+        documents = checkpointed(price_documents.parse_documents(as_exports(bundled(files)), portfolios))
 
         def apply() -> DataFrame:
             entries = price_updates.usable_entries(price_updates.price_entries(documents))
@@ -51,7 +51,7 @@ def apply_pending_documents(
             return price_documents.accepted_documents(documents)
 
         batch = f"batch={batch_id}"
-        run.tables(**{f"applied/{batch}": apply, f"quarantine/{batch}": rejected_documents(documents)})
+        run.tables({f"applied/{batch}": apply, f"quarantine/{batch}": rejected_documents(documents)})
         folders.move(documents, F.when(F.col("status") == "ok", UPDATED).otherwise(REJECTED))
 
     def receive() -> None:

@@ -11,14 +11,14 @@ from optionbook.operators.keyed import earliest
 from optionbook.operators.market_data import LISTED_CONTRACT, with_best_price
 from optionbook.operators.short_calls import first_cheap_asks, watched_calls
 from optionbook.sources.storage import Run
-from optionbook.sources.tables import read_table, stream_table
+from optionbook.sources.tables import DataDir, read_table, stream_table
 from optionbook.streaming.runner import keep_table
 
 _PERIOD_SECONDS = 15 * 60
 
 
 def equity_price_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep each ticker's last good price in ``prices``. A failure marks it stale but never erases it."""
 
@@ -41,7 +41,7 @@ def equity_price_stream(
 
 
 def quote_failure_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep the quote provider's success rate per quarter hour in ``periods``, and flag outages.
 
@@ -73,7 +73,7 @@ def quote_failure_stream(
 
 
 def daily_close_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep each ticker's last close of every day, and of its regular session, in ``closes``."""
 
@@ -96,7 +96,7 @@ def daily_close_stream(
 
 
 def option_quote_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep in ``quotes`` every contract's first line in the newest fetch that lists it."""
 
@@ -115,7 +115,7 @@ def option_quote_stream(
 
 
 def buyback_alert_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep in ``alerts`` the moment at which each short call first became cheap enough to buy back."""
 
