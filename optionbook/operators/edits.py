@@ -15,6 +15,7 @@ from optionbook.functions.values import to_date, to_number
 from optionbook.operators.keyed import look_up
 from optionbook.operators.ledger import is_listed, unknown_names
 from optionbook.operators.updates import last_writes, update_cells
+from optionbook.sources.tables import blanks_as_null
 
 # Each editable ledger column with the function that reads its new value; text is kept as it is.
 EDITABLE: dict[str, Callable[[Column], Column] | None] = {
@@ -86,15 +87,15 @@ def check_block_edits(blocks: DataFrame, snapshot: DataFrame) -> DataFrame:
 def apply_block_edits(snapshot: DataFrame, blocks: DataFrame) -> DataFrame:
     """The snapshot after the blocks. Where they overlap, a cell keeps its last write."""
     place = F.struct("portfolio_id", "row_pos").alias("_place")
-    writes = (
+    writes = blanks_as_null(
         blocks.selectExpr("*", "posexplode(new_rows) AS (step, new_row)")
-        .selectExpr("*", "bigint(start_row) + step AS row_pos")
+        .selectExpr("*", "new_row.*", "bigint(start_row) + step AS row_pos")
         .select("*", place)
     )
     patch = last_writes(
         writes,
         key="_place",
         stamp=F.struct("submitted_at", "block_id"),
-        cells={name: (is_listed(F.col("column_names"), name), F.col("new_row")[name]) for name in BLOCK_COLUMNS},
+        cells={name: (is_listed(F.col("column_names"), name), F.col(name)) for name in BLOCK_COLUMNS},
     )
     return update_cells(snapshot.select("*", place), patch, "_place").drop("_place")

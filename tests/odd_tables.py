@@ -42,6 +42,7 @@ INSTANTS = [
 def legs(random: Random, count: int = 400) -> list[dict]:
     pick = random.choice
     premiums = ["1", "1.0", "2", "1.5", "0.5", "3", ".25", "N/A", "1e999", "1.5 net", "2 lot 7", "1,5", "-1"]
+    odd_trades = [" STO\t3\xa0@\t2. ", "@ 4", "", None]
     places = random.sample(range(count), count)
     return [
         {
@@ -54,7 +55,7 @@ def legs(random: Random, count: int = 400) -> list[dict]:
             "is_closed": pick(["Y"] * 3 + [None, "", "N", "y", "Y "]),
             "exp_date": pick(EXPIRIES),
             "strike_price": pick(STRIKES),
-            "entry_trade": pick([f"STO 2 Jun-19 $10 C @ {pick(premiums)}"] * 8 + [" STO\t3\xa0@\t2. ", "@ 4", "", None]),
+            "entry_trade": pick([f"STO 2 Jun-19 $10 C @ {pick(premiums)}"] * 8 + odd_trades),
             "entry_fill_time": pick([*INSTANTS, None]),
             "entry_und_price": pick(PRICES),
             "exit_trigger": pick([None, "", "ROLL"]),

@@ -1,13 +1,15 @@
-"""Building small tables, and comparing results."""
+"""Building small tables, stopping jobs midway, and comparing results."""
 
 from __future__ import annotations
 
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from optionbook.sources.schemas import TABLES, ddl
+from optionbook.sources.storage import Folder
 
 
 def sample_tables(scale: str) -> str:
@@ -50,6 +53,31 @@ def write_tables(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def _stop_at(step: str, written: bool) -> AbstractContextManager:
+    write_whole = Folder.write_whole
+
+    def write_or_stop(folder, name, write):
+        if written or not name.endswith(step):
+            write_whole(folder, name, write)
+        if name.endswith(step):
+            raise Stopped(name)
+
+    return patch.object(Folder, "write_whole", write_or_stop)
+
+
+def stop_before(step: str) -> AbstractContextManager:
+    """Make jobs crash just before they write something whose name ends like this."""
+    return _stop_at(step, written=False)
+
+
+def stop_after(step: str) -> AbstractContextManager:
+    return _stop_at(step, written=True)
+
+
 def stored_rows(path: Path | str) -> list[dict]:
     """A Parquet file or folder, read without Spark."""
     return pq.read_table(path).to_pylist()
