@@ -1,12 +1,8 @@
-"""Strict JSON reading: a text counts only if it is exactly one complete object.
-
-Spark's parsers stop after the first value and overlook what follows it. Both readers here put the
-text in a list ahead of a marker, and accept it only if the marker comes out as the second element.
-"""
+"""Strict JSON reading: a text counts only if it is exactly one complete object."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,37 +10,32 @@ from pyspark.sql import functions as F
 from optionbook.functions.values import once
 
 _MARKER = "end_of_json_text"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-def _ahead_of_marker(text: Column) -> Column:
-    is_object = text.rlike(r"\A[ \t\r\n]*+\{")
-    return F.when(is_object, F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":true}}]')))
 
+def json_object(text: Column, fields: str) -> Column:
+    """Struct with the declared ``fields``, or null. A part of another shape is null and spoils nothing else.
 
-def _sole_object(elements: Column) -> Column:
-    return once(elements, lambda parsed: F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_MARKER], F.get(parsed, 0)))
+    Spark's parsers stop after the first value and overlook what follows it, so the text is put in a
+    list ahead of a marker and accepted only if the marker comes out second. They also give up on a
+    whole list for one element of the wrong shape; the rare text that does not fit is therefore first
+    brought into shape as a variant, which is too slow to do for all.
+    """
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    items = f"items: array<struct<{fields}, {_MARKER}: boolean>>"
+    shape = re.sub(r"\b(string|double|boolean)\b", "variant", f"struct<{items}>")
+    reshaped = F.to_json(F.try_variant_get(F.try_parse_json(wrapped), "$", shape))
 
+    def read(source: Column) -> Column:
+        return F.from_json(source, f"struct<{items}, misfit: string>", _OPTIONS)
 
-def json_fields(text: Column, names: Sequence[str]) -> Column:
-    """Struct of an object's named top-level fields, each as text."""
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    schema = f"array<struct<{fields}, {_MARKER}: boolean>>"
-    return _sole_object(F.from_json(_ahead_of_marker(text), schema, _STANDARD_JSON))
+    def sole(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_MARKER], F.get(parsed, 0))
 
-
-def json_object(text: Column, fields: str) -> Column:
-    """Struct with the declared ``fields``. A part of another shape is null and spoils nothing else."""
-    parsed = F.try_parse_json(_ahead_of_marker(text))
-    return _sole_object(F.try_variant_get(parsed, "$", f"array<struct<{fields}, {_MARKER}: boolean>>"))
+    fitting = once(read(wrapped), lambda first: F.when(first["misfit"].isNull(), first).otherwise(read(reshaped)))
+    return once(fitting["items"], sole)
 
 
 def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string."""
+    """A variant's text if it is a JSON string. A field declared as a string would take a number as well."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def json_number(value: Column) -> Column:
-    """A variant's value if it is a finite JSON number."""
-    number = value.try_cast("double")
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN") & (F.abs(number) < float("inf")), number)

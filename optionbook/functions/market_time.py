@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from optionbook.functions.values import WALL_TIME, matches
 
 MARKET_ZONE = "America/New_York"
-CLOSING_HOUR = 16
+OPENING_HOUR, CLOSING_HOUR = 9.5, 16
 SECONDS_PER_DAY = 86_400
 SATURDAY = 5
 
 
-def market_instant(day: Column, hour: int, minute: int = 0) -> Column:
-    """The instant at which the market's clock shows this time on this day."""
-    return F.make_timestamp(
-        F.year(day), F.month(day), F.dayofmonth(day), F.lit(hour), F.lit(minute), F.lit(0), F.lit(MARKET_ZONE)
-    )
+def market_instant(day: Column, hour: int) -> Column:
+    """The instant at which the market's clock shows this hour on this day."""
+    return from_wall_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + hour * 3600)
 
 
 def market_close(day: Column) -> Column:
@@ -28,10 +26,25 @@ def market_close(day: Column) -> Column:
     return market_instant(day, CLOSING_HOUR)
 
 
+def wall_seconds(instant: Column) -> Column:
+    """Whole seconds since the start of 1970 on the market's clock."""
+    return F.unix_seconds(F.from_utc_timestamp(instant, MARKET_ZONE))
+
+
+def from_wall_seconds(seconds: Column) -> Column:
+    """The inverse of ``wall_seconds``."""
+    return F.to_utc_timestamp(F.timestamp_seconds(seconds), MARKET_ZONE)
+
+
 def market_date(instant: Column) -> Column:
     """The market's calendar date at an instant."""
-    wall_seconds = F.unix_seconds(F.from_utc_timestamp(instant, MARKET_ZONE))
-    return F.date_from_unix_date(F.floor(wall_seconds / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(wall_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def in_regular_session(instant: Column) -> Column:
+    """Whether the market's clock shows 09:30 to 16:00, both included."""
+    micros_of_day = F.pmod(F.unix_micros(F.from_utc_timestamp(instant, MARKET_ZONE)), F.lit(SECONDS_PER_DAY * 10**6))
+    return (micros_of_day / (3600 * 10**6)).between(OPENING_HOUR, CLOSING_HOUR)
 
 
 def on_market_days(instant: Column, first: date, last: date) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from optionbook.functions.json_text import json_fields
+from optionbook.functions.json_text import json_object
 from optionbook.functions.values import once, to_money, to_number, trimmed
 
 # The fields of a quote payload that may hold the share price, best first.
@@ -21,13 +21,14 @@ def best_price(payload: Column, error: Column) -> Column:
 
     def first_number(fields: Column) -> Column:
         candidates = F.zip_with(
-            F.array(*(fields[name] for name in PRICE_FIELDS)),
+            F.transform(F.array(*(fields[name] for name in PRICE_FIELDS)), trimmed),
             F.lit(list(PRICE_FIELDS)),
-            lambda text, name: F.struct(to_number(trimmed(text)).alias("price"), name.alias("price_field")),
+            lambda text, name: F.struct(to_number(text).alias("price"), name.alias("price_field")),
         )
         return F.get(F.filter(candidates, lambda candidate: candidate["price"].isNotNull()), 0)
 
-    return once(json_fields(F.when(error.isNull(), payload), PRICE_FIELDS), first_number)
+    fields = ", ".join(f"{name}: string" for name in PRICE_FIELDS)
+    return once(json_object(F.when(error.isNull(), payload), fields), first_number)
 
 
 def option_quote(bid: Column, ask: Column, last_price: Column) -> dict[str, Column]:

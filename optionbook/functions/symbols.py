@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from optionbook.functions.values import STRIKE, is_blank, matches, to_integer, trimmed
+from optionbook.functions.values import SPACE, STRIKE, is_blank, matches, once
 
 ROOT = r"[A-Z][A-Z0-9]{0,5}"
-CONTRACT = ROOT + r" *[0-9]{6}[CP][0-9]{8}"
-CONTRACT_TAIL = 15
+_CONTRACT = rf"\A{SPACE}*+({ROOT} *[0-9]{{6}}[CP][0-9]{{8}}){SPACE}*+\z"
+_CONTRACT_TAIL = len("260619C00415000")
+_SUFFIX = rf"\A{SPACE}*+\+?[0-9]++{SPACE}*+(?:\.|\z)"
 
 
 def ticker_of(symbol: Column) -> Column:
@@ -28,13 +29,20 @@ def parse_position_symbol(symbol: Column) -> Column:
     A symbol without a suffix is valid and has a null ``trade_no``. A dot marks a tranche only
     after the underscore, so ``BRK.B`` has none.
     """
-    ticker = ticker_of(symbol)
-    suffix = F.substr(symbol, F.length(ticker) + 2)
-    trade_no = to_integer(trimmed(F.substring_index(suffix, ".", 1)))
-    return F.when(
-        ~is_blank(ticker) & ((symbol == ticker) | (trade_no > 0)),
-        F.struct(ticker.alias("ticker"), trade_no.alias("trade_no"), suffix.contains(".").alias("has_tranche")),
-    )
+
+    def parse(parts: Column) -> Column:
+        ticker, suffix = parts[0], F.get(parts, 1)
+        digits = F.regexp_substr(F.substring_index(suffix, ".", 1), F.lit("[0-9]+"))
+        trade_no = F.when(suffix.rlike(_SUFFIX), digits.try_cast("bigint"))
+        has_tranche = (suffix.isNotNull() & suffix.contains(".")).alias("has_tranche")
+
+        def key(number: Column) -> Column:
+            is_valid = ~is_blank(ticker) & (suffix.isNull() | (number > 0))
+            return F.when(is_valid, F.struct(ticker.alias("ticker"), number.alias("trade_no"), has_tranche))
+
+        return once(trade_no, key)
+
+    return once(F.split(symbol, "_", 2), parse)
 
 
 def parse_contract(text: Column) -> Column:
@@ -43,20 +51,21 @@ def parse_contract(text: Column) -> Column:
     Padding around the symbol and spaces after its root are allowed. Anything else that is not an
     option symbol with a real expiry gives null.
     """
-    symbol = trimmed(text)
-    year, month, day = (F.substring(symbol, start, 2) for start in (-15, -13, -11))
-    expiry = F.concat(F.lit("20"), F.concat_ws("-", year, month, day)).try_cast("date")
-    strike = F.concat_ws(".", F.substring(symbol, -8, 5), F.substring(symbol, -3, 3)).try_cast(STRIKE)
-    return F.when(
-        matches(symbol, CONTRACT) & expiry.isNotNull(),
-        F.struct(
-            F.rtrim(F.left(symbol, F.length(symbol) - CONTRACT_TAIL)).alias("underlying"),
+
+    def parse(symbol: Column) -> Column:
+        year, month, day = (F.substring(symbol, start, 2) for start in (-15, -13, -11))
+        expiry = F.concat(F.lit("20"), F.concat_ws("-", year, month, day)).try_cast("date")
+        strike = F.concat_ws(".", F.substring(symbol, -8, 5), F.substring(symbol, -3, 3)).cast(STRIKE)
+        contract = F.struct(
+            F.left(symbol, F.length(symbol) - _CONTRACT_TAIL).alias("underlying"),
             expiry.alias("expiry"),
             F.substring(symbol, -9, 1).alias("option_right"),
             strike.alias("strike"),
-            F.replace(symbol, F.lit(" ")).alias("canonical_symbol"),
-        ),
-    )
+            symbol.alias("canonical_symbol"),
+        )
+        return F.when((symbol != "") & expiry.isNotNull(), contract)
+
+    return once(F.replace(F.regexp_extract(text, _CONTRACT, 1), F.lit(" ")), parse)
 
 
 def format_contract(root: Column, expiry: Column, option_right: Column, strike: Column) -> Column:

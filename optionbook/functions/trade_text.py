@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from optionbook.functions.values import NUMBER, WHITE_SPACE
+from optionbook.functions.values import NOT_SPACE, NUMBER, SPACE, WHITE_SPACE, matches
 
 SHARES_PER_CONTRACT = 100
 
-_SPACE = r"\p{IsWhite_Space}"
-_NOT_SPACE = r"\P{IsWhite_Space}"
-_NUMBER_TOKEN = rf"(?:\A|{_SPACE})((?:@{_SPACE}++)?{NUMBER})(?!{_NOT_SPACE})"
-_SECOND_TOKEN = rf"\A{_SPACE}*+{_NOT_SPACE}++{_SPACE}++([0-9]{{1,9}})(?!{_NOT_SPACE})"
+_NUMBER_TOKEN = rf"(?:\A|{SPACE})((?:@{SPACE}++)?{NUMBER})(?!{NOT_SPACE})"
+_SECOND_TOKEN = rf"\A{SPACE}*+{NOT_SPACE}++{SPACE}++([0-9]{{1,9}})(?!{NOT_SPACE})"
+
+
+def _plain_premium(text: Column) -> Column:
+    """The digits after a closing `` @ ``. Nearly every text ends so, which spares searching its tokens."""
+    tail = F.substring_index(text, " @ ", -1)
+    return F.when((tail != text) & matches(tail, r"[0-9]{1,15}(?:\.[0-9]*)?"), tail)
 
 
 def _value(token: Column) -> Column:
@@ -27,14 +31,14 @@ def _last_number(text: Column) -> Column:
 
 def premium_of(text: Column) -> Column:
     """The right-most number, or 0. If the premium was left out, this is the quantity."""
-    return F.coalesce(_value(_last_number(text)), F.lit(0.0))
+    return F.coalesce(_plain_premium(text).cast("double"), _value(_last_number(text)), F.lit(0.0))
 
 
 def premium_follows_at(text: Column) -> Column:
     """Whether the number taken as the premium stands right after an ``@``, which makes it credible."""
-    return F.coalesce(_last_number(text).startswith("@"), F.lit(False))
+    return F.when(_plain_premium(text).isNull(), _last_number(text).startswith("@").eqNullSafe(True)).otherwise(True)
 
 
 def quantity_of(text: Column) -> Column:
     """The number of contracts, which is the second token; null unless that is one to nine digits."""
-    return F.regexp_extract(text, _SECOND_TOKEN, 1).try_cast("bigint")
+    return F.get(F.regexp_extract_all(text, F.lit(_SECOND_TOKEN), 1), 0).cast("bigint")

@@ -14,6 +14,7 @@ STRIKE = "decimal(11,3)"
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
+SPACE, NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
 
 # Spark's casts alone are too lenient: they read "5d" as 5.0 and "2026-6" as a date.
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -40,7 +41,7 @@ def trimmed(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null, empty and white-space-only text; never null."""
-    return text.isNull() | (trimmed(text) == "")
+    return ~text.rlike(NOT_SPACE).eqNullSafe(True)
 
 
 def to_number(text: Column) -> Column:

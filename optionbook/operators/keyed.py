@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from optionbook.sources.storage import checkpointed
@@ -12,6 +12,7 @@ from optionbook.sources.storage import checkpointed
 Aggregate = Callable[[Column | str], Column]
 Order = Sequence[Column | str]
 
+BROADCAST_BYTES = 128 << 20
 SHEET_BLOCK_ROWS = 65_536
 
 _COMBINE: dict[Aggregate, Callable[[Column, Column], Column]] = {
@@ -53,16 +54,29 @@ def look_up(
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def measured(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute a flat table now, and mark it for broadcast if it turns out small enough.
+
+    Spark cannot tell beforehand that an aggregate of a huge table is small, and so starts to shuffle
+    whatever is joined with it. Measuring first spares that side its shuffle. A table over the limit
+    is joined in the ordinary way.
+    """
+    widths = [f"coalesce(octet_length(`{name}`), 0) + 16" if kind == "string" else "16" for name, kind in table.dtypes]
+    size = Observation()
+    stored = checkpointed(table.observe(size, F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS bytes")))
+    return F.broadcast(stored) if size.get["bytes"] <= broadcast_bytes else stored
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int, size: Column | None = None) -> DataFrame | None:
     """The keys whose size, by default their number of rows, is over the limit; None if there are none."""
     sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias("_size"))
     oversized = sizes.where(f"_size > {limit}").drop("_size")
-    return None if oversized.isEmpty() else checkpointed(oversized)
+    return None if oversized.isEmpty() else measured(oversized)
 
 
 def split_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows outside the groups, and those inside."""
-    return look_up(rows, groups, keys, "left_anti"), look_up(rows, groups, keys, "left_semi")
+    return rows.join(groups, list(keys), "left_anti"), rows.join(groups, list(keys), "left_semi")
 
 
 def running(

@@ -9,7 +9,7 @@ from optionbook.functions.market_time import market_date
 from optionbook.functions.symbols import format_contract, root_of
 from optionbook.functions.trade_text import SHARES_PER_CONTRACT, premium_follows_at, premium_of, quantity_of
 from optionbook.functions.values import to_money
-from optionbook.operators.keyed import as_of, earliest, look_up
+from optionbook.operators.keyed import as_of, earliest, look_up, measured
 from optionbook.operators.ledger import (
     CAMPAIGN,
     is_closed,
@@ -73,7 +73,7 @@ def pasted_copies(legs: DataFrame) -> DataFrame:
     )
     # Repeats are rare, so they are found on the narrow key columns before any whole rows are compared.
     repeated = tagged.groupBy(tag).count().where("count > 1")
-    members = look_up(tagged, repeated, tag, "left_semi")
+    members = tagged.join(measured(repeated), tag, "left_semi")
     originals = earliest(members, tag, ["row_pos", "leg_id"]).selectExpr(*tag, "struct(*) AS original")
     return (
         look_up(members, originals, tag, "inner")
@@ -143,7 +143,7 @@ def audit_exit_prices(legs: DataFrame, bars: DataFrame, tolerance: float = 0.02)
         "ticker", "bar_time AS at", "struct(bar_time, bar_id, close_price) AS bar"
     )
     exits, keys = exits.select("*", day), ["ticker", "day"]
-    closes = look_up(closes.select("*", day), exits.select(keys).distinct(), keys, "left_semi")
+    closes = closes.select("*", day).join(measured(exits.select(keys).distinct()), keys, "left_semi")
     status = (
         F.when(F.col("bar").isNull(), "no_bar")
         .when(F.col("exit_und_price").isNull(), "no_exit_price")

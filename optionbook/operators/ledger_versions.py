@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optionbook.operators.keyed import latest, look_up, running
+from optionbook.operators.keyed import latest, look_up, measured, running
 from optionbook.sources.csv_dumps import dump_records
 from optionbook.sources.schemas import LEDGER_SHEET
-from optionbook.sources.storage import checkpointed
 
 COMPARED_COLUMNS = [name for name in LEDGER_SHEET if name not in ("guid_lookup", "notes")]
 _DUMP_ORDER = ["saved_at", "file_id"]
@@ -74,7 +73,7 @@ def ledger_replacements(ledger: DataFrame, dumps: DataFrame, load_no: int) -> Da
     """
     newest = latest(dumps.select("portfolio_id", *_DUMP_ORDER), ["portfolio_id"], _DUMP_ORDER)
     loaded = ledger.where("file_id IS NOT NULL").select("file_id").distinct()
-    due = checkpointed(newest.select("portfolio_id", "file_id").join(loaded, "file_id", "left_anti"))
+    due = measured(newest.select("portfolio_id", "file_id").join(loaded, "file_id", "left_anti"))
     records = dump_records(dumps.join(due, "file_id", "left_semi"), skip_bad_shapes=True)
     new_id = F.try_add(ledger.agg(F.coalesce(F.max("leg_id"), F.lit(0))).scalar(), F.monotonically_increasing_id() + 1)
     legs = records.selectExpr("portfolio_id", "record_no AS row_pos", "file_id", *LEDGER_SHEET)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import on_market_days
 from optionbook.functions.quotes import best_price, option_quote
-from optionbook.operators.keyed import earliest, latest
+from optionbook.operators.keyed import earliest, latest, measured
 from optionbook.sources.tables import blanks_as_null
 
 CHAIN = ["underlying", "expiry"]
@@ -44,8 +44,18 @@ def day_closes(bars: DataFrame, day: date) -> DataFrame:
     return closes.drop("bar_id")
 
 
+def share_market(answers: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per ticker, the ``quote`` in a provider's answer and the ``close_price`` to fall back on."""
+    quotes = with_best_price(answers, "error_text").selectExpr("ticker", "price AS quote")
+    return measured(quotes.join(closes.select("ticker", "close_price"), "ticker", "full"))
+
+
 def newest_fetch_lines(feed: DataFrame, chains: DataFrame | None = None) -> DataFrame:
-    """The lines of each chain's newest fetch, optionally for some distinct ``chains`` only."""
+    """The lines of each chain's newest fetch, optionally for some ``chains`` only.
+
+    The fetches are found from four columns that compress to almost nothing. There is one per chain,
+    however long the feed, so it is normally filtered where it lies instead of being shuffled.
+    """
     newest = (
         feed.groupBy(*CHAIN, "fetched_at")
         .agg(F.max("fetch_id").alias("fetch_id"))
@@ -54,7 +64,7 @@ def newest_fetch_lines(feed: DataFrame, chains: DataFrame | None = None) -> Data
     )
     if chains is not None:
         newest = newest.join(chains, CHAIN, "left_semi")
-    return feed.join(newest, ["fetch_id", *CHAIN], "left_semi")
+    return feed.join(measured(newest), ["fetch_id", *CHAIN], "left_semi")
 
 
 def option_quotes(lines: DataFrame) -> DataFrame:

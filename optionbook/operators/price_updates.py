@@ -15,6 +15,7 @@ from optionbook.operators.keyed import latest, look_up
 from optionbook.operators.positions import per_section
 from optionbook.operators.updates import last_writes, update_cells, write_status
 from optionbook.sections import SECTIONS
+from optionbook.sources.tables import blanks_as_null
 
 SYMBOL = ["portfolio_id", "section_key", "symbol"]
 ENTRY_ORDER = ["created_at", "export_id", "entry_no"]
@@ -29,8 +30,8 @@ def _accepted_sections(documents: DataFrame) -> DataFrame:
 
 
 def price_entries(documents: DataFrame) -> DataFrame:
-    """One row per entry of the accepted documents. A symbol or price of the wrong kind is null."""
-    return (
+    """One row per entry of the accepted documents. A price that is not a JSON number is null."""
+    return blanks_as_null(
         _accepted_sections(documents)
         .selectExpr("*", "posexplode(prices) AS (place, entry)")
         .selectExpr(*_DOCUMENT, "section_key", "place + 1L AS entry_no", "entry.*")
@@ -118,7 +119,7 @@ def symbol_mentions(documents: DataFrame) -> DataFrame:
 
     A section with empty lists gives a row without a symbol, so that no document is lost.
     """
-    entries = """filter(prices, entry -> entry.price IS NOT NULL)
+    entries = """filter(prices, entry -> abs(entry.price) < double('inf'))
         || transform(coalesce(failed_symbols, array()), failed -> struct(failed AS symbol, double(NULL) AS price))"""
     return (
         _accepted_sections(documents)

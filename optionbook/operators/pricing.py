@@ -18,6 +18,7 @@ from optionbook.functions.values import to_number, trimmed
 from optionbook.operators.keyed import (
     earliest,
     look_up,
+    measured,
     number_in_sheet_order,
     oversized_groups,
     running,
@@ -54,17 +55,16 @@ def chain_requests(legs: DataFrame) -> DataFrame:
     return legs.where("is_valid").groupBy(CHAIN).agg(contracts)
 
 
-def share_outcomes(rows: DataFrame, prices: DataFrame, closes: DataFrame) -> DataFrame:
-    """One outcome per row, with its ``price_source``.
+def share_outcomes(rows: DataFrame, market: DataFrame) -> DataFrame:
+    """One outcome per row, with its ``price_source``, from the ``share_market``.
 
     A portfolio is priced from quotes if any of its rows has one, and otherwise wholly from the
     day's closes, so that its positions are never valued at a mix of the two.
     """
-    rows = with_tickers(rows.select("row_id", "portfolio_id", "row_pos", "symbol"))
-    quoted = look_up(rows, prices.selectExpr("ticker", "price AS quote"), ["ticker"])
-    unquoted = quoted.groupBy("portfolio_id").agg(F.expr("count(quote) = 0 AS from_bars")).where("from_bars")
+    priced = look_up(with_tickers(rows.select("row_id", "portfolio_id", "row_pos", "symbol")), market, ["ticker"])
+    unquoted = priced.groupBy("portfolio_id").agg(F.expr("count(quote) = 0 AS from_bars")).where("from_bars")
     return (
-        look_up(look_up(quoted, closes.select("ticker", "close_price"), ["ticker"]), unquoted, ["portfolio_id"])
+        priced.join(measured(unquoted), "portfolio_id", "left")
         .selectExpr(
             "*",
             f"'{EQUITY.key}' AS section_key",
@@ -223,14 +223,13 @@ def first_priced_cells(outcomes: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
-def price_with_ticker_fallback(outcomes: DataFrame, prices: DataFrame, closes: DataFrame) -> DataFrame:
+def price_with_ticker_fallback(outcomes: DataFrame, market: DataFrame) -> DataFrame:
     """Each ticker's quote, else its close, and how many failed share outcomes that would have priced."""
     return (
         outcomes.where("lookup_symbol IS NOT NULL")
         .groupBy(F.col("lookup_symbol").alias("ticker"))
         .agg(F.count("*").alias("position_rows"), F.expr("count_if(NOT success) AS failed_rows"))
-        .join(prices.selectExpr("ticker", "price AS quote"), "ticker", "left")
-        .join(closes, "ticker", "left")
+        .join(market, "ticker", "left")
         .selectExpr(
             "ticker",
             "coalesce(quote, close_price) AS price",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from optionbook.operators import ledger_versions
 from optionbook.sources import csv_dumps, workbooks
+from optionbook.sources.csv_dumps import DUMP_NAMES
 from optionbook.sources.folders import read_books
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET
 from optionbook.sources.storage import Run, checkpointed, side_by_side
@@ -88,7 +89,7 @@ def ledger_csv_ingest(
     all the headers that each one lacks.
     """
     run = Run(spark, out_dir, "ledger_csv_ingest")
-    dumps = csv_dumps.check_dumps(read_books(spark, data_dir, books_dir))
+    dumps = csv_dumps.check_dumps(read_books(spark, data_dir, books_dir, DUMP_NAMES))
     records = checkpointed(csv_dumps.dump_records(dumps.where("reason IS NULL")))
     bad_records = records.where("status != 'ok'").selectExpr("file_id", "record_no", "status AS reason", "fields")
     bad_files = dumps.where("reason IS NOT NULL").select("file_id", "file_name", "reason", "missing_headers")
@@ -106,7 +107,7 @@ def ledger_overwrite(
     run = Run(spark, out_dir, "ledger_overwrite")
     ledger = StoredTable(spark, run.path("ledger"), merge=ledger_versions.replace_portfolios)
     ledger.create_if_absent(ledger_versions.as_loaded_ledger(read_for_update(spark, data_dir, "trade_legs")))
-    dumps = csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir))
+    dumps = csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir, DUMP_NAMES))
     ledger.upsert(ledger_versions.ledger_replacements(ledger.read(), dumps, load_no=ledger.version))
     leg = ["symbol", "trade_no", "position_code", "is_closed", "exp_date", "strike_price", "entry_trade", "guid_lookup"]
     return ledger.read().select("portfolio_id", "row_pos", "file_id", *leg)
@@ -114,4 +115,4 @@ def ledger_overwrite(
 
 def ledger_version_diff(spark: SparkSession, data_dir: DataDir, books_dir: str | None = None) -> DataFrame:
     """Compare each ledger dump with the one before it: rows added, removed, changed or only moved."""
-    return ledger_versions.diff_versions(csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir)))
+    return ledger_versions.diff_versions(csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir, DUMP_NAMES)))

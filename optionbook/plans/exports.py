@@ -55,7 +55,7 @@ def price_export_write(
     run = Run(spark, out_dir, "price_export_write", data_dir=data_dir, exports_dir=exports_dir, run_time=run_time)
     folders = PortfolioFolders(spark, exports_dir or run.path("exports"))
     stages = Pricing(spark, data_dir, run_time.date())
-    _publish(run, run.table("outcomes", stages.outcomes), stages.portfolios, folders, run_time)
+    _publish(run, run.table("outcomes", lambda: stages.outcomes), stages.portfolios, folders, run_time)
     entries = price_entries(parse_documents(_published_files(folders, stages.portfolios), stages.portfolios))
     return entries.select("portfolio_id", "section_key", "entry_no", "file_name", "symbol", "price")
 
@@ -83,7 +83,7 @@ def price_refresh(
     folders = PortfolioFolders(spark, exports_dir or run.path("exports"))
     stages = Pricing(spark, data_dir, run_time.date(), run, scope, None, quote_provider, chain_provider)
 
-    outcomes, portfolios = run.table("outcomes", stages.outcomes), stages.portfolios
+    outcomes, portfolios = run.table("outcomes", lambda: stages.outcomes), stages.portfolios
     side_by_side(
         spark,
         lambda: run.table("summary", pricing.summarise_symbols(outcomes, portfolios)),
@@ -98,7 +98,7 @@ def price_refresh(
     checks = run.table("verification", price_updates.verify_prices(refreshed, expected, tolerance))
     if faults := checks.where("status != 'ok'").take(5):
         raise WriteVerificationError(f"Prices were not stored, such as {faults}; see {run.path('verification')}")
-    run.note("archived", lambda: {"documents": folders.move(files, F.lit(UPDATED))})
+    run.note("archived", lambda: {"documents": folders.move(checkpointed(files.select("path")), F.lit(UPDATED))})
     record_timings(run)
 
     written = checks.groupBy("row_id").agg(F.count("*").cast("int").alias("cells_written"))
@@ -119,7 +119,7 @@ def price_export_intake(spark: SparkSession, data_dir: DataDir, out_dir: str | N
         "export_id",
         "status",
         "IF(status = 'ok', created_at, NULL) AS created_at",
-        "IF(status = 'ok', bigint(size(flatten(sections.prices))), NULL) AS entries",
+        "IF(status = 'ok', aggregate(sections.entries, 0L, (sum, n) -> sum + n), NULL) AS entries",
         "IF(status = 'ok', array_min(sections.summary_agrees), NULL) AS summary_agrees",
     )
 

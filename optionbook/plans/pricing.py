@@ -17,7 +17,7 @@ from optionbook.operators.positions import option_legs_of, where_in_scope
 from optionbook.plans.defaults import BUSINESS_DAY, RUN_TIME
 from optionbook.sections import SHORT_CALLS, option_sections
 from optionbook.sources.providers import Provider, replay_chains, replay_quotes
-from optionbook.sources.storage import Run, side_by_side
+from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.tables import DataDir, read_table
 
 
@@ -50,7 +50,8 @@ class Pricing:
 
     @cached_property
     def legs(self) -> DataFrame:
-        return option_legs_of(self.snapshot, option_sections(self.leg_types))
+        legs = option_legs_of(self.snapshot, option_sections(self.leg_types))
+        return legs if self.run is None else checkpointed(legs)
 
     @cached_property
     def quote_answers(self) -> DataFrame:
@@ -58,26 +59,23 @@ class Pricing:
             newest = market_data.newest_quotes(self._table("equity_quotes"))
             return newest.withColumnRenamed("fetch_error", "error_text")
         provider = self.quote_provider or replay_quotes(self._table("equity_quotes"))
-        return self.run.table("quote_answers", provider(pricing.ticker_requests(self.rows_in_scope)))
+        return self.run.table("quote_answers", lambda: provider(pricing.ticker_requests(self.rows_in_scope)))
 
     @cached_property
     def chain_answers(self) -> DataFrame:
         if self.run is None:
             return market_data.newest_fetch_lines(self._table("option_chain"))
         provider = self.chain_provider or replay_chains(self._table("option_chain"))
-        return self.run.table("chain_answers", provider(pricing.chain_requests(self.legs)))
+        return self.run.table("chain_answers", lambda: provider(pricing.chain_requests(self.legs)))
 
     @cached_property
-    def share_prices(self) -> DataFrame:
-        return market_data.with_best_price(self.quote_answers, "error_text")
-
-    @cached_property
-    def closes(self) -> DataFrame:
-        return market_data.day_closes(self._table("minute_bars"), self.business_day)
+    def share_market(self) -> DataFrame:
+        closes = market_data.day_closes(self._table("minute_bars"), self.business_day)
+        return market_data.share_market(self.quote_answers, closes)
 
     @cached_property
     def share_outcomes(self) -> DataFrame:
-        return pricing.share_outcomes(self.rows_in_scope, self.share_prices, self.closes)
+        return pricing.share_outcomes(self.rows_in_scope, self.share_market)
 
     @cached_property
     def option_outcomes(self) -> DataFrame:
@@ -134,7 +132,7 @@ def equity_price_run(
     """
     run = Run(spark, out_dir, "equity_price_run", data_dir=data_dir, scope=scope, business_day=business_day)
     stages = Pricing(spark, data_dir, business_day, run, scope, quote_provider=quote_provider)
-    return run.table("outcomes", _share_report(stages.share_outcomes))
+    return run.table("outcomes", lambda: _share_report(stages.share_outcomes))
 
 
 def equity_price_run_selected(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
@@ -152,7 +150,7 @@ def equity_price_ticker_fallback(
 ) -> DataFrame:
     """Price held tickers with a fallback of their own, and count the rows that this would rescue."""
     stages = Pricing(spark, data_dir, business_day)
-    return pricing.price_with_ticker_fallback(stages.share_outcomes, stages.share_prices, stages.closes)
+    return pricing.price_with_ticker_fallback(stages.share_outcomes, stages.share_market)
 
 
 def option_price_run(
@@ -194,7 +192,7 @@ def pricing_run_summary(
     """
     run = Run(spark, out_dir, "pricing_run_summary", data_dir=data_dir, business_day=business_day)
     stages = Pricing(spark, data_dir, business_day, run)
-    summary = run.table("summary", pricing.summarise_symbols(stages.outcomes, stages.portfolios))
+    summary = run.table("summary", lambda: pricing.summarise_symbols(stages.outcomes, stages.portfolios))
     record_timings(run)
     return summary
 
@@ -208,4 +206,5 @@ def verification_sample(spark: SparkSession, data_dir: DataDir, business_day: da
 def portfolio_valuation(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
     """Value each portfolio's shares, and the cost of buying back its short calls, at fresh prices."""
     stages = Pricing(spark, data_dir, business_day, leg_types=[SHORT_CALLS.key])
-    return pricing.value_portfolios(stages.snapshot, stages.share_outcomes, stages.option_outcomes, stages.portfolios)
+    shares, calls = side_by_side(spark, lambda: stages.share_outcomes, lambda: stages.option_outcomes)
+    return pricing.value_portfolios(stages.snapshot, shares, calls, stages.portfolios)

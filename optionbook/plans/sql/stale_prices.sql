@@ -1,7 +1,7 @@
 WITH failures AS (
     SELECT portfolio_id, section_key, json_extract_string(name, '$') AS symbol, age, created_at
     FROM (SELECT *, unnest(json_extract(summary, '$.failed_symbols[*]')) AS name FROM document_sections)
-    WHERE json_type(name) = 'VARCHAR'),
+    WHERE symbol IS NOT NULL),
 last_prices AS (
     SELECT * FROM document_entries WHERE price IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY portfolio_id, section_key, symbol ORDER BY age, place DESC) = 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from optionbook.operators import updates
 from optionbook.operators.closeout import POSITION_COLUMNS, match_positions
-from optionbook.operators.keyed import look_up
+from optionbook.operators.keyed import look_up, measured
 from optionbook.operators.market_data import newest_quotes, with_best_price
 from optionbook.operators.positions import where_active, where_expired
 from optionbook.operators.pricing import with_tickers
@@ -38,16 +38,15 @@ class EditedBooks:
         required: Sequence[str],
         optional: Sequence[str],
     ):
-        self._run, self._files, self._portfolios, self._role, self._required = run, files, portfolios, role, required
+        self._run, self._role, self._required = run, role, required
         self._columns = {name: TABLES[_ROLE_TABLES[role]][name] for name in (*required, *optional)}
         self._copies = PortfolioFolders(run.spark, run.path("books"))
-        originals = self._extract(self._chosen(workbooks.find_workbooks(portfolios, files, [role])))
-        extracted = run.table(f"{role}_cells", originals.withColumn("row_id", F.monotonically_increasing_id()))
+        found = workbooks.chosen_books(files, workbooks.find_workbooks(portfolios, files, [role]), portfolios, role)
+        numbered = self._extract(found).withColumn("row_id", F.monotonically_increasing_id())
+        extracted = run.table(f"{role}_cells", numbered)
         self.usable = workbooks.table_files(extracted).where("reason IS NULL")
         self.rows = workbooks.table_rows(extracted, self._columns, "row_id")
-
-    def _chosen(self, choice: DataFrame) -> DataFrame:
-        return workbooks.chosen_books(self._files, choice, self._portfolios, self._role)
+        self._originals = found.join(measured(self.usable.select("file_id")), "file_id", "left_semi")
 
     def _extract(self, books: DataFrame) -> DataFrame:
         return workbooks.extract_tables(books, list(self._columns), self._required)
@@ -56,7 +55,7 @@ class EditedBooks:
         """Copy every usable book with the patch, keyed by ``row_id``, written in. Returns the cells written."""
         placed = patch.join(self.rows.select("row_id", "file_id", "sheet_row"), "row_id").drop("row_id")
         cells = self._run.table(f"{self._role}_writes", workbooks.cells_to_write(placed, self.usable, self._columns))
-        copies = workbooks.with_cells_written(self._chosen(self.usable), cells)
+        copies = workbooks.with_cells_written(self._originals, cells)
         self._run.note(f"{self._role}_copies", lambda: {"workbooks": self._copies.write(copies)})
         return cells
 
@@ -64,7 +63,7 @@ class EditedBooks:
         """The copies' table rows, under the ``file_id`` of their originals."""
         address = ["portfolio_id", "folder", "file_name"]
         copies = self._copies.read().select(*address, "file_bytes")
-        books = self._chosen(self.usable).drop("file_bytes").join(copies, address)
+        books = copies.join(measured(self._originals.drop("file_bytes")), address)
         return workbooks.table_rows(self._extract(books), self._columns)
 
 

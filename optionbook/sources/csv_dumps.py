@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from optionbook.functions.values import from_text
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, header_of
 
+DUMP_NAMES = "*.[cC][sS][vV]"
+
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"

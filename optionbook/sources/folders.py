@@ -48,6 +48,10 @@ def _decoded(name: Column) -> Column:
     return F.when(name == _EMPTY_NAME, "").otherwise(F.coalesce(plain, name))
 
 
+def _number_in(name: Column) -> Column:
+    return F.regexp_substr(name, F.lit(r"\A-?[0-9]+(?=~)")).try_cast("bigint")
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -56,8 +60,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _describe(listing: DataFrame) -> DataFrame:
     """File columns as in ``book_files``, with the ``path`` below the root and the name's ``number``."""
     folder, portfolio, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (-3, -2, -1))
-    number = F.regexp_extract(name, r"\A(-?[0-9]+)~", 1).try_cast("bigint")
-    path = F.substring_index("path", "/", -3)
+    number, path = _number_in(name), F.substring_index("path", "/", -3)
     return listing.select(
         F.coalesce(number, F.xxhash64(path)).alias("file_id"),
         portfolio.try_cast("bigint").alias("portfolio_id"),
@@ -93,11 +96,11 @@ class PortfolioFolders:
         cores = self._spark.sparkContext.defaultParallelism
         return session_setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
-    def read(self, folder: str = ".") -> DataFrame:
+    def read(self, folder: str = ".", name_pattern: str = "*") -> DataFrame:
         """The current, non-empty files of one folder or of all. Bytes are read only if they are used."""
         if not self._root.has(folder):
             return _describe(self._spark.createDataFrame([], _FILE))
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
         with self.few_listing_tasks():
             return _describe(bundled(reader.load(self._root.path(folder))))
 
@@ -164,26 +167,25 @@ class PortfolioFolders:
 
         return self._in_tasks(pieces, write_each)
 
-    def move(self, files: DataFrame, folder: Column, number: Column | None = None) -> int:
-        """Move files, given by their ``path``, to another folder or give their names a number."""
+    def move(self, files: DataFrame, folder: Column) -> int:
+        """Move files, given by their ``path``, to a folder without ever replacing one that is there.
+
+        A name without a number gets the time of the move as its number, in microseconds.
+        """
         portfolio, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (2, 3))
-        if number is not None:
-            name = F.concat_ws("~", number.cast("string"), name)
+        number = F.when(_number_in(name).isNull(), F.unix_micros(F.current_timestamp()).cast("string"))
 
         def move_each(file_system: arrow_fs.FileSystem, root: str, rows: Iterator[tuple]) -> Iterator[str]:
             for row in rows:
                 source, target = (f"{root}/{path}" for path in row)
-                file_system.create_dir(target.rpartition("/")[0])
-                try:
+                moved_by_earlier_attempt = file_system.get_file_info(target).is_file
+                if not moved_by_earlier_attempt:
+                    file_system.create_dir(target.rpartition("/")[0])
                     file_system.move(source, target)
-                except OSError:
-                    old, new = file_system.get_file_info([source, target])
-                    moved_by_earlier_attempt = new.is_file and not old.is_file
-                    if not moved_by_earlier_attempt:
-                        raise
                 yield target
 
-        return self._in_tasks(files.select("path", F.concat_ws("/", folder, portfolio, name)), move_each)
+        targets = F.concat_ws("/", folder, portfolio, F.concat_ws("~", number, name))
+        return self._in_tasks(files.select("path", targets), move_each)
 
     def _in_tasks(self, rows: DataFrame, action: Callable[..., Iterator[str]]) -> int:
         uri = self._root.uri
@@ -195,6 +197,11 @@ class PortfolioFolders:
         return named.mapInArrow(run, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def read_books(spark: SparkSession, data_dir: DataDir, books_dir: str | None) -> DataFrame:
-    """The saved workbooks and dumps under ``books_dir`` or, without one, those archived in ``book_files``."""
-    return PortfolioFolders(spark, books_dir).read() if books_dir else read_file_table(spark, data_dir, "book_files")
+def read_books(spark: SparkSession, data_dir: DataDir, books_dir: str | None, needed: str = "*") -> DataFrame:
+    """The saved workbooks and dumps under ``books_dir`` or, without one, those archived in ``book_files``.
+
+    In a folder, files whose names do not fit the pattern ``needed`` are not even opened.
+    """
+    if books_dir:
+        return PortfolioFolders(spark, books_dir).read(name_pattern=needed)
+    return read_file_table(spark, data_dir, "book_files")

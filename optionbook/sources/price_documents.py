@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optionbook.functions.json_text import json_number, json_object, json_string
+from optionbook.functions.json_text import json_object, json_string
 from optionbook.functions.market_time import from_market_time
 from optionbook.operators.keyed import look_up
 from optionbook.operators.pricing import PRICED_SYMBOL, SECTION, all_sections, section_number, symbol_places
@@ -21,11 +21,10 @@ from optionbook.sources.folders import PortfolioFolders
 
 PENDING, UPDATED, REJECTED = "pending", "updated", "rejected"
 
-# Leaves are variants so that a number in quotes, or a number where text belongs, can be told apart.
 _SECTION_SCHEMA = """struct<
-    prices: array<struct<symbol: variant, price: variant>>,
-    summary: struct<total: variant, succeeded: variant, failed: variant, failed_symbols: array<variant>>>"""
-DOCUMENT_SCHEMA = "identity: struct<wkb: variant, created: variant>, " + ", ".join(
+    prices: array<struct<symbol: string, price: double>>,
+    summary: struct<total: double, succeeded: double, failed: double, failed_symbols: array<string>>>"""
+DOCUMENT_SCHEMA = "identity: struct<wkb: variant, created: string>, " + ", ".join(
     f"{section.key}: {_SECTION_SCHEMA}" for section in SECTIONS
 )
 
@@ -33,7 +32,7 @@ _STATUS = """CASE
     WHEN NOT endswith(file_name, '.json') THEN 'temporary'
     WHEN NOT is_object THEN 'malformed'
     WHEN workbook IS NULL OR created_at IS NULL THEN 'bad_identity'
-    WHEN array_contains(sections.has_prices, false) THEN 'missing_section'
+    WHEN exists(sections.entries, n -> n IS NULL) THEN 'missing_section'
     WHEN lower(workbook) = lower(snapshot_book) THEN 'ok'
     ELSE 'other_workbook' END"""
 
@@ -57,21 +56,13 @@ _AFTER_FAILURES = """
   }"""
 
 
-def _typed_section(key: Column, section: Column) -> Column:
-    def typed_entry(entry: Column) -> Column:
-        return F.struct(json_string(entry["symbol"]).alias("symbol"), json_number(entry["price"]).alias("price"))
-
-    prices, summary = section["prices"], section["summary"]
-    total, succeeded, failed = (json_number(summary[name]) for name in ("total", "succeeded", "failed"))
-    listed, unlisted = F.array_size(prices), F.array_size(summary["failed_symbols"])
-    agrees = (succeeded == listed) & (failed == unlisted) & (total == listed + unlisted)
-    return F.struct(
-        key.alias("section_key"),
-        prices.isNotNull().alias("has_prices"),
-        F.transform(prices, typed_entry).alias("prices"),
-        F.transform(summary["failed_symbols"], json_string).alias("failed_symbols"),
-        agrees.eqNullSafe(True).alias("summary_agrees"),
-    )
+def _section_of(key: str) -> str:
+    prices, summary = f"document.{key}.prices", f"document.{key}.summary"
+    listed, unlisted = f"array_size({prices})", f"array_size({summary}.failed_symbols)"
+    counts = {"succeeded": listed, "failed": unlisted, "total": f"{listed} + {unlisted}"}
+    agrees = " AND ".join(f"{summary}.{name} = {count}" for name, count in counts.items())
+    return f"""struct('{key}' AS section_key, {prices} AS prices, {listed} AS entries,
+        {summary}.failed_symbols AS failed_symbols, ({agrees}) IS TRUE AS summary_agrees)"""
 
 
 def parse_documents(files: DataFrame, portfolios: DataFrame) -> DataFrame:
@@ -81,18 +72,17 @@ def parse_documents(files: DataFrame, portfolios: DataFrame) -> DataFrame:
     ``missing_section``, or ``other_workbook`` if it is not meant for its portfolio's snapshot. Only
     files with a fault keep their body.
     """
-    document = F.col("document")
-    keys = [section.key for section in SECTIONS]
-    typed = F.struct(
-        document.isNotNull().alias("is_object"),
-        json_string(document["identity"]["wkb"]).alias("workbook"),
-        from_market_time(json_string(document["identity"]["created"])).alias("created_at"),
-        F.zip_with(F.lit(keys), F.array(*(document[key] for key in keys)), _typed_section).alias("sections"),
-    )
-    # Filters are not pushed below a generator, so these one-row generators parse each body only once.
+    sections = ", ".join(_section_of(section.key) for section in SECTIONS)
+    # Filters are not pushed below a generator, so this one-row generator has each body parsed only once.
     return (
         files.withColumn("document", F.explode(F.array(json_object(F.col("body"), DOCUMENT_SCHEMA))))
-        .select(*files.columns, F.inline(F.array(typed)))
+        .select(
+            *files.columns,
+            F.expr("document IS NOT NULL AS is_object"),
+            json_string(F.col("document.identity.wkb")).alias("workbook"),
+            from_market_time(F.col("document.identity.created")).alias("created_at"),
+            F.expr(f"array({sections}) AS sections"),
+        )
         .join(portfolios.select("portfolio_id", "snapshot_book"), "portfolio_id", "left")
         .selectExpr(*files.columns, f"{_STATUS} AS status", "created_at", "sections")
         .withColumn("body", F.expr("IF(status = 'ok', NULL, body)"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from optionbook.functions.market_time import MARKET_ZONE, SECONDS_PER_DAY
+from optionbook.functions.market_time import SECONDS_PER_DAY, from_wall_seconds, wall_seconds
 from optionbook.functions.values import from_text, to_date, to_integer, to_number
+from optionbook.operators.keyed import measured
 from optionbook.session import ship_with_tasks
 from optionbook.sources.schemas import header_of
 from optionbook.sources.xlsx import Workbook
@@ -62,7 +63,7 @@ def chosen_books(files: DataFrame, choice: DataFrame, portfolios: DataFrame, rol
     """The files that ``choice`` names, with the ``sheet_name`` and ``table_name`` to read for their role."""
     places = portfolios.selectExpr("portfolio_id", *TABLE_PLACES[role])
     chosen = choice.select("portfolio_id", "file_id").join(places, "portfolio_id")
-    return files.join(chosen, ["portfolio_id", "file_id"])
+    return files.join(measured(chosen), ["portfolio_id", "file_id"])
 
 
 def _per_workbook(
@@ -138,8 +139,8 @@ def _typed_cell(cell: Column, kind: str) -> Column:
     if kind == "date":
         day = F.date_from_unix_date((F.floor(serial) - _UNIX_EPOCH).cast("int"))
         return F.when(is_serial, day).otherwise(to_date(text))
-    wall_seconds = F.round(serial * SECONDS_PER_DAY).cast("bigint") - _UNIX_EPOCH * SECONDS_PER_DAY
-    return F.when(is_serial, F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), MARKET_ZONE))
+    seconds = F.round(serial * SECONDS_PER_DAY).cast("bigint") - _UNIX_EPOCH * SECONDS_PER_DAY
+    return F.when(is_serial, from_wall_seconds(seconds))
 
 
 def table_rows(extracted: DataFrame, columns: Mapping[str, str], *others: str) -> DataFrame:
@@ -215,7 +216,7 @@ def _stored_number(value: Column, kind: str) -> Column:
     if kind == "date":
         days = F.unix_date(value).cast("double")
     else:
-        days = F.unix_seconds(F.from_utc_timestamp(value, MARKET_ZONE)) / SECONDS_PER_DAY
+        days = wall_seconds(value) / SECONDS_PER_DAY
     return days + _UNIX_EPOCH - F.expr(_EPOCH_SHIFT)
 
 

@@ -83,7 +83,7 @@ def _receive_new_files(run: Run, folders: PortfolioFolders, portfolios: DataFram
     new = checkpointed(listing.where("endswith(file_name, '.json') AND (number IS NULL OR length = 0)"))
     unnumbered, empty = new.selectExpr("count_if(length > 0)", "count_if(length = 0)").first()
     if unnumbered:
-        folders.move(new.where("length > 0"), F.lit(PENDING), number=F.unix_micros(F.current_timestamp()))
+        folders.move(new.where("length > 0"), F.lit(PENDING))
     if empty:
         documents = as_exports(new.where("length = 0")).withColumn("status", F.lit("malformed"))
         run.table(f"quarantine/batch=empty-{uuid.uuid4().hex}", rejected_documents(documents))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionbook.functions.market_time import market_close, market_date, market_instant
+from optionbook.functions.market_time import in_regular_session, market_date
 from optionbook.functions.quotes import option_quote
 from optionbook.operators.keyed import earliest
 from optionbook.operators.market_data import LISTED_CONTRACT, with_best_price
@@ -78,12 +78,9 @@ def daily_close_stream(
     """Keep each ticker's last close of every day, and of its regular session, in ``closes``."""
 
     def prepare(bars: DataFrame) -> DataFrame:
-        day = F.col("bar_date")
-        bar = F.expr("IF(close_price IS NULL, NULL, struct(bar_time, bar_id, close_price))")
-        in_session = F.col("bar_time").between(market_instant(day, 9, 30), market_close(day))
-        return bars.withColumn("bar_date", market_date(F.col("bar_time"))).select(
-            "ticker", day, bar.alias("last_bar"), F.when(in_session, bar).alias("session_bar")
-        )
+        at, bar = F.col("bar_time"), F.expr("IF(close_price IS NULL, NULL, struct(bar_time, bar_id, close_price))")
+        session_bar = F.when(in_regular_session(at), bar).alias("session_bar")
+        return bars.select("ticker", market_date(at).alias("bar_date"), bar.alias("last_bar"), session_bar)
 
     def reduce(rows: DataFrame) -> DataFrame:
         return rows.groupBy("ticker", "bar_date").agg(*(F.max(bar).alias(bar) for bar in ("last_bar", "session_bar")))

@@ -16,6 +16,7 @@ from optionbook.sources.schemas import LEDGER_SHEET, header_of
 from tests.support import stored_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -24,7 +25,7 @@ def _links(**targets: str) -> str:
         f'<Relationship Id="{name}" Type="{LINKS}/{name.rstrip("0123456789")}" Target="{target}"/>'
         for name, target in targets.items()
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
+    return f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>'
 
 
 def _cell(address: str, value: object) -> str:
@@ -149,7 +150,8 @@ def sample_table_rows(data_dir: str, role: str, columns: dict[str, str], require
             for row in range(top + 1, int(extent[4]) + 1):
                 stored = {name: cells.get((places.get(header_of(name)), row), (None, False)) for name in columns}
                 rows.append(
-                    {"portfolio_id": wanted[0], "row_pos": row - top - 1, "file_id": found[0]["file_id"], "sheet_row": row}
+                    {"portfolio_id": wanted[0], "file_id": found[0]["file_id"]}
+                    | {"row_pos": row - top - 1, "sheet_row": row}
                     | {name: _typed_cell(*stored[name], kind) for name, kind in columns.items()}
                 )
     return rows

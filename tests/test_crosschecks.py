@@ -1,11 +1,13 @@
 """Every job that has a plain SQL statement must return what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from optionbook.cli import all_jobs
 from optionbook.crosscheck import has_sql, sql_of
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, sample_tables, sql_rows, write_tables
+from tests.support import assert_same_rows, rows_of, sample_tables, sql_rows, write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql(name)}
 
@@ -15,9 +17,22 @@ def data_dirs(tmp_path_factory):
     return {"sample": sample_tables("sf0.01"), "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected jobs' results. On such small tables a job mostly waits, so several run at once."""
+
+    def run(name, tables):
+        return rows_of(JOBS[name](spark, data_dirs[tables]))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_sql(spark, data_dirs, name, tables):
+def test_job_agrees_with_its_sql(results, data_dirs, name, tables):
     expected = sql_rows(sql_of(name), data_dirs[tables])
     assert expected, "these tables do not exercise the job"
-    assert_same_rows(JOBS[name](spark, data_dirs[tables]), expected)
+    assert_same_rows(results[name, tables].result(), expected)

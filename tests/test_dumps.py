@@ -101,11 +101,13 @@ def test_successive_dumps_are_compared(spark, data_dir):
 def test_bad_files_and_records_in_a_folder_are_quarantined(spark, tmp_path):
     folder = tmp_path / "books" / "dumps" / "1"
     folder.mkdir(parents=True)
-    for name, content in {"1~a.csv": b"Symbol,ID,Position\nA,x,SC\nB\n", "2~b.csv": b"ID\n1", "3~c.csv": b"\xff"}.items():
+    dumps = {"1~a.csv": b"Symbol,ID,Position\nA,x,SC\nB\n", "2~b.csv": b"ID\n1", "3~c.csv": b"\xff"}
+    for name, content in dumps.items():
         (folder / name).write_bytes(content)
     books.ledger_csv_ingest(spark, "unused", str(tmp_path), str(tmp_path / "books"))
     records, files = (StoredTable(spark, f"{tmp_path}/quarantined_{kind}").read() for kind in ("records", "files"))
-    assert by("record_no", ["reason", "fields"], records) == {0: ("bad_value", ["A", "x", "SC"]), 1: ("bad_shape", ["B"])}
+    found = by("record_no", ["reason", "fields"], records)
+    assert found == {0: ("bad_value", ["A", "x", "SC"]), 1: ("bad_shape", ["B"])}
     found = by("file_id", ["reason", "missing_headers"], files)
     assert found == {2: ("missing_headers", ["Symbol", "Position"]), 3: ("not_utf8", None)}
 

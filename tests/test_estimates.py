@@ -77,7 +77,7 @@ def test_implied_volatility_reproduces_the_ask(spark, tmp_path):
         for row, (spot, days, ask) in enumerate(asks)
     ]
     result = snapshots.short_call_implied_delta(spark, write_tables(tmp_path, snapshot_rows=positions))
-    expected = [("solved", pytest.approx(case[2], abs=1e-9), pytest.approx(value_and_delta(*case)[1])) for case in cases]
+    expected = [("solved", pytest.approx(c[2], abs=1e-9), pytest.approx(value_and_delta(*c)[1])) for c in cases]
     expected += [("no_time_value", None, None)] * 2 + [("out_of_range", None, None)] * 2
     assert by("row_id", ["status", "implied_vol", "call_delta"], result) == dict(enumerate(expected))
 
@@ -121,7 +121,8 @@ def test_estimated_asks_beat_a_flat_spread(spark, tmp_path):
 def test_estimated_asks_cover_every_bid_and_ignore_the_days_own_asks(spark, odd, tmp_path):
     estimates = models.missing_ask_model(spark, odd)
     lines = "SELECT fetch_id, side, seq, bid, ask FROM chain_lines WHERE bid >= 0 AND fetch_date >= DATE '2026-06-19'"
-    assert_same_rows(estimates.where("estimated_ask >= bid").drop("estimated_ask"), sql_rows(with_definitions(lines), odd))
+    sound = estimates.where("estimated_ask >= bid").drop("estimated_ask")
+    assert_same_rows(sound, sql_rows(with_definitions(lines), odd))
     feed = stored_rows(f"{odd}/option_chain.parquet")
     feed = [line | {"ask": 99.0} if line["fetched_at"] >= utc("2026-06-19T04:00") else line for line in feed]
     altered = models.missing_ask_model(spark, write_tables(tmp_path, option_chain=feed))

@@ -89,7 +89,8 @@ def test_trade_texts(check):
 
 
 def test_market_time_follows_daylight_saving(check):
-    check(market_close, "date", {date(2026, 6, 20): utc("2026-06-20T20:00"), date(2025, 1, 17): utc("2025-01-17T21:00")})
+    closes = {date(2026, 6, 20): utc("2026-06-20T20:00"), date(2025, 1, 17): utc("2025-01-17T21:00")}
+    check(market_close, "date", closes)
     days = {utc("2026-06-20T03:59:59.999999"): date(2026, 6, 19), utc("2026-01-20T04:30"): date(2026, 1, 19)}
     check(market_date, "timestamp", days | {utc("2026-06-20T04:00"): date(2026, 6, 20)})
     times = {"2026-06-19T16:00:00.25": utc("2026-06-19T20:00:00.25"), "2026-06-19T16:00:60": None}

@@ -44,7 +44,7 @@ def test_as_of_equals_comparing_every_pair(rows, blocked):
 
 
 def test_look_up_lets_spark_split_a_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, -1, id % 5000) AS key", "uuid() AS text")
+    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, -1, id % 5000) AS key", "uuid() AS text")
     counts = rows.groupBy("key").count()
     settings = {
         "spark.sql.shuffle.partitions": 16,

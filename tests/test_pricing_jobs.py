@@ -63,6 +63,7 @@ class Vendor:
             return [{"contract_symbol": CALL, "bid": 1.1, "ask": "1.25"}], [{"contract_symbol": PUT}, {"bid": "x"}]
 
         self.quotes, self.chains = live_quotes(quote), live_chains(chain, max_parallel=2)
+        self.both = {"quote_provider": self.quotes, "chain_provider": self.chains}
 
     def requests(self) -> Counter:
         return Counter(file.read_text(encoding="utf-8") for file in self.folder.iterdir())
@@ -90,7 +91,7 @@ def test_each_chain_is_requested_once_and_fails_alone(spark, data_dir, vendor):
 
 def test_nothing_is_requested_for_empty_books(spark, tmp_path, vendor):
     empty = write_tables(tmp_path / "empty")
-    assert rows_of(exports.price_refresh(spark, empty, quote_provider=vendor.quotes, chain_provider=vendor.chains)) == []
+    assert rows_of(exports.price_refresh(spark, empty, **vendor.both)) == []
     assert not vendor.requests()
 
 
@@ -133,14 +134,15 @@ def test_a_refresh_stopped_midway_reuses_its_prices_and_archives_last(spark, dat
     (pending / "what-if.json").write_text("another workbook's document")
 
     def refresh():
-        providers = {"quote_provider": vendor.quotes, "chain_provider": vendor.chains}
-        return exports.price_refresh(spark, data_dir, str(out), str(folders), "all", datetime(2026, 6, 19, 9), **providers)
+        run_time = datetime(2026, 6, 19, 9)
+        return exports.price_refresh(spark, data_dir, str(out), str(folders), "all", run_time, **vendor.both)
 
     with stop_before(NEW_SNAPSHOT), pytest.raises(Stopped):
         refresh()
     assert not (folders / "updated").exists()
     document = json.loads((pending / "épargne v1.2.json").read_text(encoding="utf-8"))
-    assert document["identity"] == {"wkb": "épargne v1.2.xlsm", "wks": "S", "tbl": "T", "created": "2026-06-19T09:00:00"}
+    identity = {"wkb": "épargne v1.2.xlsm", "wks": "S", "tbl": "T", "created": "2026-06-19T09:00:00"}
+    assert document["identity"] == identity
     assert document["equity"] == {
         "symbol_column": "Symbol",
         "target_column": "Last Price",
@@ -152,14 +154,14 @@ def test_a_refresh_stopped_midway_reuses_its_prices_and_archives_last(spark, dat
     assert (prices[0], prices[1]) == ((55.5, 1.25, 1.1, 3), (1.0, 7.0, None, 0))
     assert set(vendor.requests().values()) == {1}
     assert [file.name for file in pending.iterdir()] == ["what-if.json"]
-    empty = json.loads((folders / "updated" / "2" / "empty.json").read_text())
+    (empty,) = (json.loads(file.read_text()) for file in (folders / "updated" / "2").glob("*~empty.json"))
     assert list(empty) == ["identity", *(section.key for section in SECTIONS)]
     assert empty["long_puts"]["summary"] == {"total": 0, "succeeded": 0, "failed": 0, "failed_symbols": []}
     assert len(stored_rows(out / "summary")) == 10
     assert json.loads((out / "timings.json").read_text()).keys() == {"fetch_seconds", "total_seconds"}
 
 
-def test_a_refresh_fails_and_archives_nothing_if_a_price_is_stored_wrong(spark, data_dir, tmp_path, vendor, monkeypatch):
+def test_a_wrongly_stored_price_fails_the_refresh_before_archiving(spark, data_dir, tmp_path, vendor, monkeypatch):
     apply_prices = price_updates.apply_prices
 
     def apply_badly(snapshot, entries):

@@ -69,9 +69,8 @@ def test_pending_documents_are_applied_once_and_sorted_into_folders(spark, tmp_p
     tables, root, out = odd_tables(), tmp_path / "exports", tmp_path / "out"
     data_dir = write_tables(tmp_path / "data", **tables)
     files = frame(spark, "price_exports", tables["price_exports"])
-    PortfolioFolders(spark, str(root)).write(
-        files.selectExpr("'pending' AS folder", "portfolio_id", "file_name", "export_id AS number", "body AS file_bytes")
-    )
+    files = files.selectExpr("*", "'pending' AS folder", "export_id AS number", "body AS file_bytes")
+    PortfolioFolders(spark, str(root)).write(files)
     with stop_after("applied/batch=0"), pytest.raises(StreamingQueryException):
         apply_pending_documents(spark, data_dir, str(root), str(out), files_per_batch=80)
     cells = apply_pending_documents(spark, data_dir, str(root), str(out), files_per_batch=80)

@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, by, rows_of, sample_tables, sql_rows
 
 @pytest.fixture
 def sheet(spark):
-    return spark.range(10).selectExpr("id + 100 AS row_id", "1L AS portfolio_id", "id AS row_pos", "id AS a", "'x' AS b")
+    place = ["id + 100 AS row_id", "1L AS portfolio_id", "id AS row_pos"]
+    return spark.range(10).selectExpr(*place, "id AS a", "'x' AS b")
 
 
 def test_sheet_headers_become_typed_columns(spark, tmp_path):
@@ -37,7 +38,7 @@ def test_sheet_headers_become_typed_columns(spark, tmp_path):
 
 @pytest.mark.parametrize(("start", "end"), [(0, None), (2, 5), (-3, None), (1, -7), (8, 99), (-99, 2), (5, 2)])
 def test_slices_follow_python(sheet, start, end):
-    assert sorted(row["a"] for row in rows_of(ledger.slice_rows(sheet, ["a"], start, end))) == list(range(10))[start:end]
+    assert_same_rows(ledger.slice_rows(sheet, ["a"], start, end), [{"a": a} for a in range(10)[start:end]])
 
 
 def test_unknown_columns_are_reported_together(sheet):
@@ -99,12 +100,13 @@ def test_bars_may_come_with_a_column_per_ticker(spark):
         [(utc("2026-06-19T15:00"), 1, 100.0, 7.0), (utc("2026-06-19T15:01"), 2, 101.5, float("nan"))],
         "bar_time timestamp, bar_id bigint, AA double, `B.C` double",
     )
-    assert by("ticker", "close_price", day_closes(bars_from_columns(wide), date(2026, 6, 19))) == {"AA": 101.5, "B.C": 7}
+    closes = day_closes(bars_from_columns(wide), date(2026, 6, 19))
+    assert by("ticker", "close_price", closes) == {"AA": 101.5, "B.C": 7}
 
 
 def test_a_stored_table_merges_compacts_and_keeps_old_readers_whole(spark, tmp_path):
     def open_table():
-        return StoredTable(spark, str(tmp_path), lambda table, changes: table.union(changes).distinct(), compact_after=2)
+        return StoredTable(spark, str(tmp_path), lambda old, new: old.union(new).distinct(), compact_after=2)
 
     def contents(table):
         return sorted(row["id"] for row in rows_of(table))

@@ -84,7 +84,8 @@ def test_any_table_can_be_read_by_its_own_headers(spark):
     content = workbook({1: ["RowLabel", "ValueA"], 2: ["first", 5]}, "Any", "A1:B2", "S")
     schema = "file_id bigint, portfolio_id bigint, file_bytes binary, sheet_name string, table_name string"
     columns = {"ValueA": "bigint", "RowLabel": "string"}
-    extracted = workbooks.extract_tables(spark.createDataFrame([(1, 1, content, "S", "Any")], schema), list(columns), [])
+    book = spark.createDataFrame([(1, 1, content, "S", "Any")], schema)
+    extracted = workbooks.extract_tables(book, list(columns), [])
     assert by("RowLabel", "ValueA", workbooks.table_rows(extracted, columns)) == {"first": 5}
 
 
@@ -154,11 +155,13 @@ def test_sample_named_values_are_those_a_plain_reader_finds(spark, sample):
     expected = {}
     for file in stored_rows(f"{sample}/book_files.parquet"):
         parts = parts_of(file["file_bytes"])
-        for name, sheet, letters, row in re.findall(r'"(\w+)">\'([^\']+)\'!\$(\w)\$(\d+)<', parts.get("xl/workbook.xml", "")):
+        names = re.findall(r'"(\w+)">\'([^\']+)\'!\$(\w)\$(\d+)<', parts.get("xl/workbook.xml", ""))
+        for name, sheet, letters, row in names:
             if cell := sheet_cells(parts, sample_sheets(parts)[sheet]).get((letters, int(row))):
                 expected[file["file_id"], name] = (float(cell[0]), None) if cell[1] else (None, cell[0])
     found = rows_of(books.workbook_named_values(spark, sample).where("status = 'ok'"))
-    assert {(row["file_id"], row["defined_name"]): (row["number_value"], row["text_value"]) for row in found} == expected
+    values = {(row["file_id"], row["defined_name"]): (row["number_value"], row["text_value"]) for row in found}
+    assert values == expected
 
 
 def test_sample_prices_are_written_back(spark, sample):
