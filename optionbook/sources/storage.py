@@ -58,6 +58,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self.path(name)))
 
+    def has_file(self, name: str) -> bool:
+        return self._fs.isFile(self._hadoop_path(self.path(name)))
+
     def create(self, name: str) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path(name)))
 

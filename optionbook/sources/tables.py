@@ -75,8 +75,11 @@ def read_for_update(spark: SparkSession, data_dir: DataDir, name: str) -> DataFr
 def stream_table(spark: SparkSession, data_dir: DataDir, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """A feed table as a stream of the files that arrive in it. A backlog is worked off in bounded batches."""
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
-    # A file stream refuses the plain path of a single file; as a pattern it can be a file or a folder.
-    return blanks_as_null(reader.parquet(f"{_folder_with(spark, data_dir, name)}/{{{name}.parquet}}"))
+    folder, table = Folder(spark, _folder_with(spark, data_dir, name)), f"{name}.parquet"
+    if folder.has_file(table):
+        # A stream can only watch a folder.
+        return blanks_as_null(reader.options(pathGlobFilter=table, recursiveFileLookup=True).parquet(folder.uri))
+    return blanks_as_null(reader.parquet(folder.path(table)))
 
 
 def read_calendar(spark: SparkSession, data_dir: DataDir) -> TradingCalendar:
