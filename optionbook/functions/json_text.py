@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,29 +11,28 @@ _MARKER = "end_of_json_text"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def json_object(text: Column, fields: str) -> Column:
-    """Struct with the declared ``fields``, or null. A part of another shape is null and spoils nothing else.
+def json_object(text: Column, fields: str, must_fit: bool = False) -> Column:
+    """Struct with the declared ``fields``, or null. A field of another type is null, or spoils a text that must fit.
 
-    Spark's parsers stop after the first value and overlook what follows it, so the text is put in a
-    list ahead of a marker and accepted only if the marker comes out second. They also give up on a
-    whole list for one element of the wrong shape; the rare text that does not fit is therefore first
-    brought into shape as a variant, which is too slow to do for all.
+    Spark's parser stops after the first value and overlooks what follows it, so the text is put in a
+    list ahead of a marker and accepted only if the marker comes out second.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
-    items = f"items: array<struct<{fields}, {_MARKER}: boolean>>"
-    shape = re.sub(r"\b(string|double|boolean)\b", "variant", f"struct<{items}>")
-    reshaped = F.to_json(F.try_variant_get(F.try_parse_json(wrapped), "$", shape))
 
-    def read(source: Column) -> Column:
-        return F.from_json(source, f"struct<{items}, misfit: string>", _OPTIONS)
+    def sole_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = (F.size(items) == 2) & F.get(items, 1)[_MARKER]
+        return F.when(is_whole & parsed["misfit"].isNull() if must_fit else is_whole, F.get(items, 0))
 
-    def sole(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_MARKER], F.get(parsed, 0))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    schema = f"struct<items: array<struct<{fields}, {_MARKER}: boolean>>, misfit: string>"
+    return once(F.from_json(wrapped, schema, _OPTIONS), sole_item)
 
-    fitting = once(read(wrapped), lambda first: F.when(first["misfit"].isNull(), first).otherwise(read(reshaped)))
-    return once(fitting["items"], sole)
 
+def only_if_string(value: Column, text: Column, path: str) -> Column:
+    """A field that was read as text, or null if what stands at its ``path`` in the JSON text is no string.
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string. A field declared as a string would take a number as well."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    A string field takes any other value as well, in its JSON form. So only a value that looks like
+    JSON is in doubt, and only then is the text parsed a second time.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
+    return F.when(F.try_parse_json(value).isNull(), value).when(kind == "STRING", value)

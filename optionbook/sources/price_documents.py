@@ -12,8 +12,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optionbook.functions.json_text import json_object, json_string
+from optionbook.functions.json_text import json_object, only_if_string
 from optionbook.functions.market_time import from_market_time
+from optionbook.functions.values import once
 from optionbook.operators.keyed import look_up
 from optionbook.operators.pricing import PRICED_SYMBOL, SECTION, all_sections, section_number, symbol_places
 from optionbook.sections import SECTIONS
@@ -21,10 +22,11 @@ from optionbook.sources.folders import PortfolioFolders
 
 PENDING, UPDATED, REJECTED = "pending", "updated", "rejected"
 
-_SECTION_SCHEMA = """struct<
-    prices: array<struct<symbol: string, price: double>>,
+_ENTRY_SCHEMA = "struct<symbol: string, price: double>"
+_SECTION_SCHEMA = f"""struct<
+    prices: array<{_ENTRY_SCHEMA}>,
     summary: struct<total: double, succeeded: double, failed: double, failed_symbols: array<string>>>"""
-DOCUMENT_SCHEMA = "identity: struct<wkb: variant, created: string>, " + ", ".join(
+DOCUMENT_SCHEMA = "identity: struct<wkb: string, created: string>, " + ", ".join(
     f"{section.key}: {_SECTION_SCHEMA}" for section in SECTIONS
 )
 
@@ -56,6 +58,20 @@ _AFTER_FAILURES = """
   }"""
 
 
+def _document_in(body: Column) -> Column:
+    """The parsed body. One stray entry would cost a whole list, so in a misfit the entries are parsed singly."""
+
+    def parse_entries(document: Column) -> Column:
+        parsed = document
+        for section in SECTIONS:
+            entries = F.transform(document[section.key]["prices"], lambda entry: F.from_json(entry, _ENTRY_SCHEMA))
+            parsed = parsed.withField(f"{section.key}.prices", entries)
+        return parsed
+
+    with_raw_entries = json_object(body, DOCUMENT_SCHEMA.replace(_ENTRY_SCHEMA, "string"))
+    return F.coalesce(json_object(body, DOCUMENT_SCHEMA, must_fit=True), once(with_raw_entries, parse_entries))
+
+
 def _section_of(key: str) -> str:
     prices, summary = f"document.{key}.prices", f"document.{key}.summary"
     listed, unlisted = f"array_size({prices})", f"array_size({summary}.failed_symbols)"
@@ -75,11 +91,11 @@ def parse_documents(files: DataFrame, portfolios: DataFrame) -> DataFrame:
     sections = ", ".join(_section_of(section.key) for section in SECTIONS)
     # Filters are not pushed below a generator, so this one-row generator has each body parsed only once.
     return (
-        files.withColumn("document", F.explode(F.array(json_object(F.col("body"), DOCUMENT_SCHEMA))))
+        files.withColumn("document", F.explode(F.array(_document_in(F.col("body")))))
         .select(
             *files.columns,
             F.expr("document IS NOT NULL AS is_object"),
-            json_string(F.col("document.identity.wkb")).alias("workbook"),
+            only_if_string(F.col("document.identity.wkb"), F.col("body"), "$.identity.wkb").alias("workbook"),
             from_market_time(F.col("document.identity.created")).alias("created_at"),
             F.expr(f"array({sections}) AS sections"),
         )

@@ -162,18 +162,18 @@ def _exports(random: Random, portfolios: list[dict], snapshot: list[dict]) -> li
     times = [f"2026-06-{day}T{hour}:00:00" for day in (17, 18, 19) for hour in (10, 11, 12, 13)]
     for number in range(150):
         portfolio = pick([*portfolios[:2] * 4, *portfolios, {"portfolio_id": 8, "snapshot_book": "x"}])
-        book = portfolio["snapshot_book"]
+        book, is_misfit = portfolio["snapshot_book"], number % 2
         created = pick([*times * 3, "2026-06-19T10:00:00.5", "2026-06-19T24:00:00", "2026-06-19 10:00:00", 5, None])
         document = {"identity": {"wkb": pick([book] * 12 + [book.upper(), "other.xlsx", 7]), "created": created}}
         for section in SECTIONS:
             symbols = [row[section.symbol_column] for row in snapshot if row["portfolio_id"] == 1][:3]
-            prices = [1.5, 1.5, 1.5, 2, 0, 1.0005, None, "1.5", True]
+            prices = [1.5, 1.5, 1.5, 2, 0, 1.0005, None] + ["1.5", True, {"raw": [1]}] * is_misfit
             entries = [{"symbol": pick([*symbols, 12]), "price": pick(prices)} for _ in range(pick([0, 3, 6]))]
-            entries += pick([[], [], [None, 3, {}]])
+            entries = pick([[], [], [None, 3, {}, [1]] * is_misfit]) + entries
             failed = random.choices([*symbols, None], k=pick([0, 2]))
             summary = {"total": len(entries) + len(failed), "succeeded": len(entries), "failed": len(failed)}
             summary = pick([summary | {"failed_symbols": failed}] * 20 + [summary, None, {"failed_symbols": failed}])
-            document[section.key] = pick([{"prices": entries, "summary": summary}] * 90 + [{"prices": {}}, 4, None])
+            document[section.key] = pick([{"prices": entries, "summary": summary}] * 90 + [{"prices": {}}, [4], None])
         text = json.dumps(document, indent=1, ensure_ascii=False)
         files.append(
             {
