@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -67,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("optionbook").setLevel(logging.INFO)
     job, folders, target = options.pop("job"), options.pop("data"), options.pop("result")
     result = job(build_session(), folders[0] if len(folders) == 1 else folders, **options)
     if target:

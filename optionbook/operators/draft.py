@@ -23,7 +23,7 @@ from optionbook.sources.storage import checkpointed
 
 ship_with_tasks(__name__)
 
-GROUP_ROWS = 200_000
+GROUP_ROWS = 500_000
 _SHARDS_MERGED = 4
 
 

@@ -36,8 +36,8 @@ def where_selected(snapshot: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
-def where_in_scope(snapshot: DataFrame, scope: str, portfolios: DataFrame) -> DataFrame:
-    """The rows whose shares a pricing run of this scope covers."""
+def where_in_scope(snapshot: DataFrame, scope: str, portfolios: DataFrame | None = None) -> DataFrame:
+    """The rows whose shares a pricing run of this scope covers. Only ``selected`` needs the portfolios."""
     if scope not in SCOPES:
         raise ValueError(f"Unknown scope {scope!r}; choose one of {SCOPES}")
     if scope == "selected":

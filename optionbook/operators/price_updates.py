@@ -58,15 +58,19 @@ def _cells_with_prices(snapshot: DataFrame, prices: DataFrame) -> DataFrame:
     return look_up(snapshot.select("row_id", "portfolio_id", cells), prices, SYMBOL, "inner")
 
 
-def apply_prices(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
-    """The snapshot with the entries' prices. Cells whose symbol has no price keep their value."""
-    patch = last_writes(
+def price_patch(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
+    """The cell patch (see ``last_writes``) that gives every cell the last price of its symbol, if it has one."""
+    return last_writes(
         _cells_with_prices(snapshot, last_entries(usable_entries(entries))),
         key="row_id",
         stamp=F.struct(*ENTRY_ORDER),
         cells={s.target_column: (F.col("section_key") == s.key, F.col("price")) for s in SECTIONS},
     )
-    return update_cells(snapshot, patch, "row_id")
+
+
+def apply_prices(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
+    """The snapshot with the entries' prices. Cells whose symbol has no price keep their value."""
+    return update_cells(snapshot, price_patch(snapshot, entries), "row_id")
 
 
 def verify_prices(snapshot: DataFrame, prices: DataFrame, tolerance: float = 0.001) -> DataFrame:

@@ -92,23 +92,16 @@ def option_outcomes(legs: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def symbol_places(outcomes: DataFrame) -> DataFrame:
-    """Per priced symbol of a section, its first row (``symbol_pos``) and its number of ``symbol_rows``.
-
-    Outcomes are listed symbol by symbol in the order of those first rows, and then in sheet order.
-    """
-    return outcomes.groupBy(PRICED_SYMBOL).agg(F.min("row_pos").alias("symbol_pos"), F.count("*").alias("symbol_rows"))
-
-
 def section_number() -> Column:
     """The place of ``section_key`` in the standing order of sections, from 1."""
     return F.array_position(F.lit([section.key for section in SECTIONS]), F.col("section_key"))
 
 
 def number_outcomes(outcomes: DataFrame, portfolio_rows: int = PORTFOLIO_ROWS) -> DataFrame:
-    """Add ``outcome_no``, which counts through a portfolio's outcomes section by section in listing order.
+    """Add ``outcome_no``, the place at which an outcome is listed within its portfolio.
 
-    A portfolio is sorted in one piece only if it has no more than ``portfolio_rows`` outcomes.
+    The list goes section by section, then symbol by symbol in the order of their first rows, then in
+    sheet order. A portfolio is sorted in one piece only if it has at most ``portfolio_rows`` outcomes.
     """
     large = oversized_groups(outcomes, ["portfolio_id"], portfolio_rows)
     if large is None:
@@ -129,8 +122,11 @@ def _number_by_sorting(outcomes: DataFrame) -> DataFrame:
 
 def _number_by_offsets(outcomes: DataFrame) -> DataFrame:
     """A row's number is that within its symbol, plus the rows of all symbols listed before."""
+    symbols = outcomes.groupBy(PRICED_SYMBOL).agg(
+        F.min("row_pos").alias("symbol_pos"), F.count("*").alias("symbol_rows")
+    )
     places = running(
-        symbol_places(outcomes).withColumn("section_no", section_number()),
+        symbols.withColumn("section_no", section_number()),
         "rows_so_far",
         F.sum,
         F.col("symbol_rows"),

@@ -13,20 +13,16 @@ from optionbook.plans.defaults import BUSINESS_DAY, RUN_TIME
 from optionbook.plans.pricing import Pricing, record_timings
 from optionbook.sources import price_documents
 from optionbook.sources.folders import PortfolioFolders
-from optionbook.sources.price_documents import PENDING, UPDATED, parse_documents
+from optionbook.sources.price_documents import PENDING, UPDATED, parse_documents, read_documents
 from optionbook.sources.providers import Provider
 from optionbook.sources.storage import Run, checkpointed, side_by_side
-from optionbook.sources.tables import NEW_SNAPSHOT, DataDir, read_file_table, read_for_update, read_table
+from optionbook.sources.tables import NEW_SNAPSHOT, DataDir, read_for_update, read_table
 
 
 class WriteVerificationError(RuntimeError):
     """Prices that were read back differ from those that were fetched."""
 
 
-def _archived_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return parse_documents(read_file_table(spark, data_dir, "price_exports"), read_table(spark, data_dir, "portfolios"))
-
-
 def _publish(run: Run, outcomes: DataFrame, portfolios: DataFrame, folders: PortfolioFolders, at: datetime) -> None:
     run.note("published", lambda: {"documents": price_documents.write_documents(outcomes, portfolios, folders, at)})
 
@@ -113,7 +109,7 @@ def price_export_intake(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     the body and reason of each rejected file.
     """
     run = Run(spark, out_dir, "price_export_intake", data_dir=data_dir)
-    documents = run.table("documents", _archived_documents(spark, data_dir))
+    documents = run.table("documents", read_documents(spark, data_dir))
     run.tables({"entries": price_entries(documents), "quarantine": price_documents.rejected_documents(documents)})
     return documents.selectExpr(
         "export_id",
@@ -131,7 +127,7 @@ def price_export_apply(spark: SparkSession, data_dir: DataDir, out_dir: str | No
     """
     snapshot = read_for_update(spark, data_dir, "snapshot_rows")
     run = Run(spark, out_dir, "price_export_apply", data_dir=data_dir)
-    documents = run.table("documents", _archived_documents(spark, data_dir))
+    documents = run.table("documents", read_documents(spark, data_dir))
     stored = run.table(NEW_SNAPSHOT, price_updates.apply_prices(snapshot, price_entries(documents)))
     run.table("applied_documents", price_documents.accepted_documents(documents))
     return stored.select("row_id", "portfolio_id", *TARGET_COLUMNS)
@@ -139,7 +135,7 @@ def price_export_apply(spark: SparkSession, data_dir: DataDir, out_dir: str | No
 
 def verify_written_prices(spark: SparkSession, data_dir: DataDir, tolerance: float = 0.001) -> DataFrame:
     """Check every stored price against what its portfolio's newest document says was written."""
-    entries = price_entries(price_updates.newest_documents(_archived_documents(spark, data_dir)))
+    entries = price_entries(price_updates.newest_documents(read_documents(spark, data_dir)))
     snapshot = read_table(spark, data_dir, "snapshot_rows")
     checks = price_updates.verify_prices(snapshot, price_updates.last_entries(entries), tolerance)
     return checks.select("row_id", "section_key", "export_id", "expected", "stored", "status")
@@ -147,11 +143,11 @@ def verify_written_prices(spark: SparkSession, data_dir: DataDir, tolerance: flo
 
 def stale_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the symbols whose cells hold an old price because the latest runs failed for them."""
-    mentions = checkpointed(price_updates.symbol_mentions(_archived_documents(spark, data_dir)))
+    mentions = checkpointed(price_updates.symbol_mentions(read_documents(spark, data_dir)))
     return price_updates.stale_symbols(mentions)
 
 
 def export_price_history(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Turn the archive of price documents into periods of one price per symbol. Writes ``history``."""
     run = Run(spark, out_dir, "export_price_history", data_dir=data_dir)
-    return run.table("history", price_updates.price_history(price_entries(_archived_documents(spark, data_dir))))
+    return run.table("history", price_updates.price_history(price_entries(read_documents(spark, data_dir))))

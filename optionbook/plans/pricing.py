@@ -42,12 +42,17 @@ class Pricing:
     def __post_init__(self) -> None:
         if self.run is None and (self.quote_provider or self.chain_provider):
             raise ValueError("Providers need a run in which to store their answers")
-        self.portfolios, self.snapshot = self._table("portfolios"), self._table("snapshot_rows")
-        self.rows_in_scope = where_in_scope(self.snapshot, self.scope, self.portfolios)
+        self.snapshot = self._table("snapshot_rows")
+        selections = self.portfolios if self.scope == "selected" else None
+        self.rows_in_scope = where_in_scope(self.snapshot, self.scope, selections)
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    @cached_property
+    def portfolios(self) -> DataFrame:
+        return self._table("portfolios")
+
     @cached_property
     def legs(self) -> DataFrame:
         legs = option_legs_of(self.snapshot, option_sections(self.leg_types))

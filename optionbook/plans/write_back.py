@@ -16,9 +16,12 @@ from optionbook.operators.closeout import POSITION_COLUMNS, match_positions
 from optionbook.operators.keyed import look_up, measured
 from optionbook.operators.market_data import newest_quotes, with_best_price
 from optionbook.operators.positions import where_active, where_expired
+from optionbook.operators.price_updates import TARGET_COLUMNS, price_entries, price_patch
 from optionbook.operators.pricing import with_tickers
+from optionbook.sections import SECTIONS
 from optionbook.sources import workbooks
 from optionbook.sources.folders import PortfolioFolders, read_books
+from optionbook.sources.price_documents import read_documents
 from optionbook.sources.schemas import LEDGER_REQUIRED, SNAPSHOT_REQUIRED, TABLES
 from optionbook.sources.storage import Run, side_by_side
 from optionbook.sources.tables import DataDir, read_table
@@ -51,10 +54,13 @@ class EditedBooks:
     def _extract(self, books: DataFrame) -> DataFrame:
         return workbooks.extract_tables(books, list(self._columns), self._required)
 
-    def write_copies(self, patch: DataFrame) -> DataFrame:
+    def write_copies(self, patch: DataFrame, nulls_clear: bool = True) -> DataFrame:
         """Copy every usable book with the patch, keyed by ``row_id``, written in. Returns the cells written."""
         placed = patch.join(self.rows.select("row_id", "file_id", "sheet_row"), "row_id").drop("row_id")
-        cells = self._run.table(f"{self._role}_writes", workbooks.cells_to_write(placed, self.usable, self._columns))
+        cells = workbooks.cells_to_write(placed, self.usable, self._columns)
+        if not nulls_clear:
+            cells = cells.dropna("all", subset=["text", "number"])
+        cells = self._run.table(f"{self._role}_writes", cells)
         copies = workbooks.with_cells_written(self._originals, cells)
         self._run.note(f"{self._role}_copies", lambda: {"workbooks": self._copies.write(copies)})
         return cells
@@ -84,6 +90,28 @@ def workbook_price_write_back(
     )
 
 
+def workbook_export_apply(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
+) -> DataFrame:
+    """Write the prices of all accepted price documents into copies of the snapshot workbooks.
+
+    Symbols that no document prices, and sections whose columns a workbook lacks, are left alone.
+    Returns the copies' prices as read back, with the number of cells written in each row.
+    """
+    run = Run(spark, out_dir, "workbook_export_apply", data_dir=data_dir, books_dir=books_dir)
+    files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
+    section_cells = [*(section.symbol_column for section in SECTIONS), *TARGET_COLUMNS]
+    books = EditedBooks(run, files, portfolios, "snapshot", SNAPSHOT_REQUIRED, section_cells)
+    patch = price_patch(books.rows, price_entries(read_documents(spark, data_dir)))
+    prices = patch.selectExpr("row_id", *(f"{name}.value AS {name}" for name in TARGET_COLUMNS))
+    written = books.write_copies(prices, nulls_clear=False).groupBy("file_id", "sheet_row").count()
+    return (
+        books.read_copies()
+        .join(written, ["file_id", "sheet_row"], "left")
+        .selectExpr("file_id", "row_pos", "symbol", *TARGET_COLUMNS, "int(coalesce(count, 0)) AS cells_written")
+    )
+
+
 def workbook_expiry_closeout(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
 ) -> DataFrame:

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.functions.json_text import json_object, only_if_string
 from optionbook.functions.market_time import from_market_time
 from optionbook.functions.values import once
-from optionbook.operators.keyed import look_up
-from optionbook.operators.pricing import PRICED_SYMBOL, SECTION, all_sections, section_number, symbol_places
+from optionbook.operators.pricing import SECTION, all_sections, number_outcomes, section_number
 from optionbook.sections import SECTIONS
 from optionbook.sources.folders import PortfolioFolders
+from optionbook.sources.tables import DataDir, read_file_table, read_table
 
 PENDING, UPDATED, REJECTED = "pending", "updated", "rejected"
+CHUNK_ITEMS = 2_000
 
 _ENTRY_SCHEMA = "struct<symbol: string, price: double>"
 _SECTION_SCHEMA = f"""struct<
@@ -38,6 +39,7 @@ _STATUS = """CASE
     WHEN lower(workbook) = lower(snapshot_book) THEN 'ok'
     ELSE 'other_workbook' END"""
 
+_BETWEEN_ITEMS = ",\n"
 _BEFORE_PRICES = """,
   "%s": {
     "symbol_column": "%s",
@@ -105,6 +107,11 @@ def parse_documents(files: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
+def read_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The documents archived in ``price_exports``, parsed."""
+    return parse_documents(read_file_table(spark, data_dir, "price_exports"), read_table(spark, data_dir, "portfolios"))
+
+
 def accepted_documents(documents: DataFrame) -> DataFrame:
     """The list of the documents that are fit to apply."""
     return documents.where("status = 'ok'").select("export_id", "portfolio_id", "file_name", "created_at")
@@ -129,30 +136,37 @@ def document_name(workbook: Column) -> Column:
 def write_documents(outcomes: DataFrame, portfolios: DataFrame, folders: PortfolioFolders, created: datetime) -> int:
     """Publish each portfolio's outcomes as one document in its pending folder, replacing an earlier one.
 
-    No document is built as a value, since one portfolio can be far larger than the rest. Entries are
-    rendered wherever their rows lie, sorted into place among the document's fixed parts, and streamed
-    to the file. ``created`` is market time.
+    No document is built as a value, since one portfolio can be far larger than the rest. Its lists are
+    rendered in chunks by many tasks, and the task that writes the file only strings finished text
+    together. ``created`` is market time.
     """
     outcomes = outcomes.join(portfolios, "portfolio_id", "left_semi")
-    price_entry = "'      ' || to_json(struct(symbol, price))"
-    failed_symbol = "'        ' || to_json(CAST(coalesce(symbol, '') AS variant))"
-    items = look_up(outcomes, symbol_places(outcomes), PRICED_SYMBOL, "inner", null_keys_match=True).select(
-        "portfolio_id",
-        section_number().alias("section_no"),
-        F.expr("IF(success, 1, 3) AS part"),
-        "symbol_pos",
-        "row_pos",
-        F.expr(f"IF(success, {price_entry}, {failed_symbol}) AS text"),
-    )
     pieces = (
         _document_starts(portfolios, created)
         .unionByName(_section_frames(outcomes, portfolios), allowMissingColumns=True)
-        .unionByName(items, allowMissingColumns=True)
+        .unionByName(_list_chunks(outcomes), allowMissingColumns=True)
         .repartition("portfolio_id")
-        .sortWithinPartitions("portfolio_id", "section_no", "part", "symbol_pos", "row_pos")
-        .selectExpr("address", "binary(text)", "row_pos IS NOT NULL")
+        .sortWithinPartitions("portfolio_id", "section_no", "part", "chunk")
+        .selectExpr("address", "binary(text)", "chunk IS NOT NULL")
+    )
+    return folders.write_pieces(pieces, separator=_BETWEEN_ITEMS.encode())
+
+
+def _list_chunks(outcomes: DataFrame) -> DataFrame:
+    """The text of each section's prices and of its failed symbols, as its parts 1 and 3."""
+    price_entry = "'      ' || to_json(struct(symbol, price))"
+    failed_symbol = "'        ' || btrim(to_json(array(coalesce(symbol, ''))), '[]')"
+    items = F.expr(f"sort_array(collect_list(struct(outcome_no, IF(success, {price_entry}, {failed_symbol}) AS item)))")
+    return (
+        number_outcomes(outcomes)
+        .groupBy(
+            "portfolio_id",
+            section_number().alias("section_no"),
+            F.expr("IF(success, 1, 3) AS part"),
+            F.expr(f"outcome_no div {CHUNK_ITEMS} AS chunk"),
+        )
+        .agg(F.array_join(items["item"], _BETWEEN_ITEMS).alias("text"))
     )
-    return folders.write_pieces(pieces, separator=b",\n")
 
 
 def _document_starts(portfolios: DataFrame, created: datetime) -> DataFrame:

@@ -8,6 +8,7 @@ here deletes anything; old runs and versions are left to the cluster's retention
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import time
 import uuid
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Step = DataFrame | Callable[[], DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors share. Only a local session may do without the setting."""
@@ -122,16 +125,20 @@ class Run(Folder):
     def table(self, name: str, step: Step) -> DataFrame:
         """The stored result of a step. Pass a function if merely building the frame starts Spark jobs."""
         if self.has(name):
+            log.info("Reusing %s", self.path(name))
             return self.spark.read.parquet(self.path(name))
         began = time.monotonic()
         stored = self.publish(name, step if isinstance(step, DataFrame) else step())
         self.step_seconds[name] = time.monotonic() - began
+        log.info("Wrote %s in %.1f s", self.path(name), self.step_seconds[name])
         return stored
 
     def note(self, name: str, step: Callable[[], dict]) -> None:
         """Run a step whose result is a few figures, or whose effect lies outside the tables, and record it."""
         if not self.has(f"{name}.json"):
-            self.write_note(f"{name}.json", step())
+            figures = step()
+            self.write_note(f"{name}.json", figures)
+            log.info("%s: %s", name, figures)
 
     def tables(self, steps: Mapping[str, Step]) -> list[DataFrame]:
         """The stored results of steps that do not depend on each other, run side by side."""

@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import in_regular_session, market_date
 from optionbook.functions.quotes import option_quote
 from optionbook.operators.keyed import earliest
-from optionbook.operators.market_data import LISTED_CONTRACT, with_best_price
+from optionbook.operators.market_data import LINE, LISTED_CONTRACT, with_best_price
 from optionbook.operators.short_calls import first_cheap_asks, watched_calls
 from optionbook.sources.storage import Run
 from optionbook.sources.tables import DataDir, read_table, stream_table
-from optionbook.streaming.runner import keep_table
+from optionbook.streaming.runner import Transform, keep_table
+
 
-_PERIOD_SECONDS = 15 * 60
+def _greatest_per(*keys: str) -> Transform:
+    """A reduction that keeps, per key, the greatest value of every other column."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
 
 
 def equity_price_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep each ticker's last good price in ``prices``. A failure marks it stale but never erases it."""
-
-    def prepare(quotes: DataFrame) -> DataFrame:
-        seen = with_best_price(quotes).selectExpr("ticker", "struct(fetched_at, quote_id, price) AS seen")
-        return seen.selectExpr("*", "IF(seen.price IS NULL, NULL, seen) AS priced")
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ticker").agg(F.max("seen").alias("seen"), F.max("priced").alias("priced"))
-
     run = Run(spark, out_dir, "equity_price_stream", data_dir=data_dir)
-    prices = keep_table(stream_table(spark, data_dir, "equity_quotes"), run, "prices", prepare, reduce, poll_seconds)
-    return prices.selectExpr(
+    quotes = (
+        with_best_price(stream_table(spark, data_dir, "equity_quotes"))
+        .selectExpr("ticker", "struct(fetched_at, quote_id, price) AS seen")
+        .selectExpr("*", "IF(seen.price IS NULL, NULL, seen) AS priced")
+    )
+    return keep_table(quotes, run, "prices", _greatest_per("ticker"), poll_seconds).selectExpr(
         "ticker",
         "priced.price",
         "priced.fetched_at AS priced_at",
@@ -48,25 +49,20 @@ def quote_failure_stream(
     Counts, unlike latest values, would be inflated by repeated deliveries, so the stream's state
     remembers the quote numbers it has seen. A period's counts only grow, so its largest row is current.
     """
-    start = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / _PERIOD_SECONDS) * _PERIOD_SECONDS)
+    run = Run(spark, out_dir, "quote_failure_stream", data_dir=data_dir)
     counts = (
         with_best_price(stream_table(spark, data_dir, "equity_quotes"))
-        .select("quote_id", start.alias("period_start"), F.expr("fetch_error IS NOT NULL AS failed"), "price")
+        .selectExpr("quote_id", "fetched_at", "fetch_error IS NOT NULL AS failed", "price")
         .dropDuplicates(["quote_id"])
-        .groupBy("period_start")
+        .groupBy(F.window("fetched_at", "15 minutes")["start"].alias("period_start"))
         .agg(
             F.expr("count(*) AS requests"),
             F.expr("count_if(failed) AS request_errors"),
             F.expr("count_if(NOT failed AND price IS NULL) AS unpriced"),
         )
     )
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("period_start").agg(*(F.max(name).alias(name) for name in counts.columns[1:]))
-
-    run = Run(spark, out_dir, "quote_failure_stream", data_dir=data_dir)
     return (
-        keep_table(counts, run, "periods", lambda batch: batch, reduce, poll_seconds)
+        keep_table(counts, run, "periods", _greatest_per("period_start"), poll_seconds)
         .selectExpr("*", "(requests - request_errors - unpriced) / requests AS success_rate")
         .selectExpr("*", "success_rate < 0.5 AS is_outage")
     )
@@ -76,18 +72,15 @@ def daily_close_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep each ticker's last close of every day, and of its regular session, in ``closes``."""
-
-    def prepare(bars: DataFrame) -> DataFrame:
-        at, bar = F.col("bar_time"), F.expr("IF(close_price IS NULL, NULL, struct(bar_time, bar_id, close_price))")
-        session_bar = F.when(in_regular_session(at), bar).alias("session_bar")
-        return bars.select("ticker", market_date(at).alias("bar_date"), bar.alias("last_bar"), session_bar)
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ticker", "bar_date").agg(*(F.max(bar).alias(bar) for bar in ("last_bar", "session_bar")))
-
     run = Run(spark, out_dir, "daily_close_stream", data_dir=data_dir)
-    closes = keep_table(stream_table(spark, data_dir, "minute_bars"), run, "closes", prepare, reduce, poll_seconds)
-    return closes.selectExpr(
+    at, bar = F.col("bar_time"), F.expr("IF(close_price IS NULL, NULL, struct(bar_time, bar_id, close_price))")
+    bars = stream_table(spark, data_dir, "minute_bars").select(
+        "ticker",
+        market_date(at).alias("bar_date"),
+        bar.alias("last_bar"),
+        F.when(in_regular_session(at), bar).alias("session_bar"),
+    )
+    return keep_table(bars, run, "closes", _greatest_per("ticker", "bar_date"), poll_seconds).selectExpr(
         "ticker", "bar_date", "last_bar.close_price", "last_bar.bar_time", "session_bar.close_price AS session_close"
     )
 
@@ -96,19 +89,15 @@ def option_quote_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep in ``quotes`` every contract's first line in the newest fetch that lists it."""
-
-    def prepare(lines: DataFrame) -> DataFrame:
-        named = lines.where("contract_symbol IS NOT NULL")
-        return named.select(*LISTED_CONTRACT, "fetch_id", "fetched_at", "side", "seq", "bid", "ask", "last_price")
-
-    def reduce(lines: DataFrame) -> DataFrame:
-        newest_first = [F.bitwise_not(F.unix_micros("fetched_at")), F.bitwise_not("fetch_id")]
-        return earliest(lines, LISTED_CONTRACT, [*newest_first, "side", "seq"])
-
     run = Run(spark, out_dir, "option_quote_stream", data_dir=data_dir)
-    lines = keep_table(stream_table(spark, data_dir, "option_chain"), run, "quotes", prepare, reduce, poll_seconds)
-    quotes = lines.withColumns(option_quote(F.col("bid"), F.col("ask"), F.col("last_price")))
-    return quotes.select(*LISTED_CONTRACT, "fetch_id", "fetched_at", "bid", "ask", "one_sided")
+    lines = stream_table(spark, data_dir, "option_chain").where("contract_symbol IS NOT NULL").drop("open_interest")
+    newest_first = [F.bitwise_not(F.unix_micros("fetched_at")), F.bitwise_not("fetch_id")]
+    first_lines = partial(earliest, keys=LISTED_CONTRACT, order=[*newest_first, "side", "seq"])
+    return (
+        keep_table(lines, run, "quotes", first_lines, poll_seconds)
+        .withColumns(option_quote(F.col("bid"), F.col("ask"), F.col("last_price")))
+        .select(*LISTED_CONTRACT, "fetch_id", "fetched_at", "bid", "ask", "one_sided")
+    )
 
 
 def buyback_alert_stream(
@@ -116,12 +105,11 @@ def buyback_alert_stream(
 ) -> DataFrame:
     """Keep in ``alerts`` the moment at which each short call first became cheap enough to buy back."""
 
-    def prepare(lines: DataFrame) -> DataFrame:
-        return first_cheap_asks(watched_calls(read_table(spark, data_dir, "snapshot_rows")), lines)
-
-    def reduce(alerts: DataFrame) -> DataFrame:
-        return earliest(alerts, ["row_id"], ["line"])
+    def triggers(batch: DataFrame) -> DataFrame:
+        return first_cheap_asks(watched_calls(read_table(spark, data_dir, "snapshot_rows")), batch)
 
     run = Run(spark, out_dir, "buyback_alert_stream", data_dir=data_dir)
-    alerts = keep_table(stream_table(spark, data_dir, "option_chain"), run, "alerts", prepare, reduce, poll_seconds)
+    lines = stream_table(spark, data_dir, "option_chain").select(*LINE, "fetched_at", "contract_symbol", "ask")
+    first_triggers = partial(earliest, keys=["row_id"], order=["line"])
+    alerts = keep_table(lines, run, "alerts", first_triggers, poll_seconds, derive=triggers)
     return alerts.select("row_id", "portfolio_id", "line.fetch_id", "line.fetched_at", "line.ask", "max_amount")

@@ -23,17 +23,18 @@ def start(
 
 
 def keep_table(
-    stream: DataFrame, run: Run, name: str, prepare: Transform, reduce: Transform, poll_seconds: int | None
+    stream: DataFrame, run: Run, name: str, reduce: Transform, poll_seconds: int | None, derive: Transform | None = None
 ) -> DataFrame:
     """Upsert every batch into the stored table ``name``, and return that.
 
-    ``prepare`` turns a batch into rows of the table, and ``reduce`` turns any number of those into
-    one per key. It is applied to each batch, and again to merge the batch with what is stored.
+    ``reduce`` turns any number of the table's rows into one per key. It is applied to each batch, and
+    again to merge the batch with what is stored. ``derive`` first makes such rows out of a batch, where
+    that takes more than a stream can do.
     """
     table = StoredTable(run.spark, run.path(name), merge=lambda stored, changes: reduce(stored.unionByName(changes)))
 
     def upsert(batch: DataFrame, _batch_id: int = 0) -> None:
-        changes = reduce(prepare(batch))
+        changes = reduce(derive(batch) if derive else batch)
         if not table.create_if_absent(changes):
             table.upsert(changes)
 

@@ -9,15 +9,27 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from optionbook.crosscheck import sql_of
 from optionbook.operators import price_updates
 from optionbook.operators.positions import option_legs_of
 from optionbook.operators.pricing import number_outcomes
 from optionbook.plans import exports, pricing
 from optionbook.sections import SECTIONS
+from optionbook.sources import price_documents
 from optionbook.sources.providers import live_chains, live_quotes
 from optionbook.sources.tables import NEW_SNAPSHOT
 from tests.odd_tables import odd_tables
-from tests.support import Stopped, assert_same_rows, by, frame, rows_of, stop_before, stored_rows, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    by,
+    frame,
+    rows_of,
+    sql_rows,
+    stop_before,
+    stored_rows,
+    write_tables,
+)
 
 CALL, PUT, UNLISTED = "AA260619C00010000", "AA260619P00010000", "DOWN260619C00010000"
 POSITIONS = [
@@ -173,6 +185,12 @@ def test_a_wrongly_stored_price_fails_the_refresh_before_archiving(spark, data_d
     assert [folder.name for folder in (tmp_path / "out" / "exports").iterdir()] == ["pending"]
 
 
+def test_documents_are_the_same_when_their_lists_span_many_chunks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(price_documents, "CHUNK_ITEMS", 3)
+    data_dir = write_tables(tmp_path, **odd_tables())
+    assert_same_rows(exports.price_export_write(spark, data_dir), sql_rows(sql_of("price_export_write"), data_dir))
+
+
 def test_intake_and_apply_account_for_every_document(spark, tmp_path):
     tables = odd_tables()
     data_dir = write_tables(tmp_path / "data", **tables)

@@ -1,5 +1,6 @@
 """Reading and writing saved workbooks."""
 
+import json
 import re
 from datetime import date
 from decimal import Decimal
@@ -8,6 +9,7 @@ import pytest
 
 from optionbook.crosscheck import sql_of
 from optionbook.plans import books, write_back
+from optionbook.sections import SECTIONS
 from optionbook.sources import workbooks
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET
 from optionbook.sources.stored_table import StoredTable
@@ -200,3 +202,25 @@ def test_closing_out_workbooks_equals_closing_out_their_tables(spark, sample, tm
     new_snapshot = [row | cleared if key(row) in closed else row for row in positions]
     loaded = rows_of(books.workbook_snapshot_ingest(spark, sample, books_dir=copies))
     assert_same_rows(*([row | {"file_id": None} for row in rows] for rows in (loaded, new_snapshot)))
+
+
+def test_applying_documents_to_workbooks_equals_applying_them_to_their_tables(spark, sample, tmp_path):
+    rows = sample_table_rows(sample, "snapshot", SNAPSHOT_SHEET, SNAPSHOT_REQUIRED)
+    others = {name: stored_rows(f"{sample}/{name}.parquet") for name in ("portfolios", "price_exports")}
+    positions = [row | {"row_id": row["file_id"] * 10_000 + row["row_pos"]} for row in rows]
+    tables = write_tables(tmp_path, snapshot_rows=positions, **others)
+    expected = by("row_id", "last_price", sql_rows(sql_of("price_export_apply"), tables))
+    assert expected != by("row_id", "last_price", positions)
+    result = write_back.workbook_export_apply(spark, sample).selectExpr("*", "file_id * 10000 + row_pos AS row_id")
+    assert by("row_id", "last_price", result) == expected
+
+
+def test_a_document_writes_only_the_workbook_cells_that_it_prices(spark, tmp_path):
+    rows = {1: ["Symbol", "Position", "Last Price", "LP Symbol", "LP Contract Value"], 2: ["A", 1, 5, "X", 6]}
+    save(tmp_path / "books", "live/0/p.xlsm", workbook(rows, "T", "A1:E2", "P"))
+    document = {section.key: {"prices": [{"symbol": "X", "price": 0}]} for section in SECTIONS}
+    document["identity"] = {"wkb": "P.xlsm", "created": "2026-06-19T16:00:00"}
+    export = {"export_id": 1, "portfolio_id": 0, "file_name": "p.json", "body": json.dumps(document)}
+    data_dir = data_with_portfolios(tmp_path, 1, price_exports=[export])
+    result = write_back.workbook_export_apply(spark, data_dir, books_dir=str(tmp_path / "books"))
+    assert by("symbol", ["last_price", "lp_contract_value", "cells_written"], result) == {"A": (5, 0, 1)}
