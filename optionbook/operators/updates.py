@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import market_close
+from optionbook.operators.ledger import where_closed, where_open
 from optionbook.sources.tables import require_columns
 
 EXPIRATION, ASSIGNMENT, EXERCISE = "Expiration", "Assignment", "Exercise"
@@ -124,7 +125,8 @@ def clearing_patch(rows: DataFrame) -> DataFrame:
 
 
 def close_legs(ledger: DataFrame, exits: DataFrame) -> DataFrame:
-    return update_rows(ledger, exit_patch(exits), "leg_id")
+    """Close the open legs in ``exits``. Closed legs, the bulk of a ledger, go by without joining or shuffling."""
+    return where_closed(ledger).union(update_rows(where_open(ledger), exit_patch(exits), "leg_id"))
 
 
 def clear_short_calls(snapshot: DataFrame, rows: DataFrame) -> DataFrame:

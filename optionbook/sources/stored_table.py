@@ -12,6 +12,10 @@ from optionbook.sources.storage import Folder
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _name(version: int, kind: str) -> str:
+    return f"{version:010d}-{kind}"
+
+
 class StoredTable:
     """Numbered folders, each holding either the whole table or one set of changes.
 
@@ -25,12 +29,18 @@ class StoredTable:
         self._merge = merge
         self._compact_after = compact_after
         self._schemas: dict[str, StructType] = {}
+        self._names = self._folder.names()
 
     @property
     def version(self) -> int:
         """The number of the newest write, 0 before the first."""
-        names = self._folder.names()
-        return int(names[-1].split("-")[0]) if names else 0
+        # Probing for the next number keeps this cheap for a stream that has written thousands.
+        while True:
+            number = int(self._names[-1].split("-")[0]) if self._names else 0
+            newer = [name for kind in ("whole", "changes") if self._folder.has(name := _name(number + 1, kind))]
+            if not newer:
+                return number
+            self._names += newer
 
     def read(self) -> DataFrame:
         """The current contents. Later writes do not disturb a frame that was already returned."""
@@ -56,15 +66,14 @@ class StoredTable:
             self.replace(self.read())
 
     def _current(self) -> tuple[str, list[str]]:
-        names = self._folder.names()
-        copies = [name for name in names if name.endswith("-whole")]
-        if not copies:
+        if not self.version:
             raise FileNotFoundError(f"No table is stored in {self._folder.uri}")
-        return copies[-1], [name for name in names if name > copies[-1]]
+        whole = max(name for name in self._names if name.endswith("-whole"))
+        return whole, [name for name in self._names if name > whole]
 
     def _write(self, kind: str, frame: DataFrame) -> DataFrame:
         self._schemas[kind] = frame.schema
-        return self._folder.publish(f"{self.version + 1:010d}-{kind}", frame)
+        return self._folder.publish(_name(self.version + 1, kind), frame)
 
     def _read(self, kind: str, names: list[str]) -> DataFrame:
         reader = self._folder.spark.read
