@@ -2,8 +2,8 @@
 
 An independent nearest-value join would give one leg to several positions, so this one step of a
 close-out is sequential. It is confined to the smallest group that can compete for a leg, and a
-group is only ever gathered in a task after its size was checked. Larger groups are drafted in
-waves over shards, with the same result.
+group is only ever gathered in a task after its size was checked. A larger group gets the same
+result another way: by a join on ranks if one of its sides is all copies, and else in waves over shards.
 """
 
 from __future__ import annotations
@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optionbook.operators.keyed import look_up, number_in_sheet_order, oversized_groups, split_groups
+from optionbook.operators.keyed import (
+    look_up,
+    measured,
+    number_in_sheet_order,
+    oversized_groups,
+    running,
+    sheet_block,
+    split_groups,
+)
 from optionbook.session import ship_with_tasks
 from optionbook.sources.storage import checkpointed
 
@@ -72,8 +80,16 @@ def draft_legs(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group_rows
         return _drafted(_draft(bids, legs, keys), keys)
     few_bids, many_bids = split_groups(bids, large, keys)
     few_legs, many_legs = split_groups(legs, large, keys)
-    in_waves = _draft_in_waves(many_bids, many_legs, keys, group_rows)
-    return _drafted(_draft(few_bids, few_legs, keys), keys).unionByName(in_waves)
+    sides = many_bids.unionByName(many_legs, allowMissingColumns=True)
+    is_agreed = F.expr("min(price) <=> max(price) OR min(premium) <=> max(premium) AS is_agreed")
+    agreed = measured(sides.groupBy(*keys).agg(is_agreed).where("is_agreed"))
+    other_bids, agreed_bids = split_groups(many_bids, agreed, keys)
+    other_legs, agreed_legs = split_groups(many_legs, agreed, keys)
+    return (
+        _drafted(_draft(few_bids, few_legs, keys), keys)
+        .unionByName(_draft_by_rank(agreed_bids, agreed_legs, keys))
+        .unionByName(_draft_in_waves(other_bids, other_legs, keys, group_rows))
+    )
 
 
 def _draft(bids: DataFrame, legs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,6 +110,24 @@ def _drafted(groups: DataFrame, keys: Sequence[str], legs: str = "legs") -> Data
     return groups.selectExpr(*keys, f"inline({legs})").select(*keys, "leg.*", "taken_by")
 
 
+def _draft_by_rank(bids: DataFrame, legs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Draft groups whose bids all rank the legs alike: the n-th priced bid takes the n-th best leg."""
+    gaps = look_up(legs, bids.groupBy(*keys).agg(F.max("price").alias("price")), keys)
+    gaps = gaps.selectExpr("*", "abs(premium - price) AS gap")
+    block = F.struct("gap", sheet_block().alias("rows"))
+    ranked = running(gaps, "rank", F.sum, F.lit(1), keys, ["gap", "row_pos", "leg_id"], block)
+    is_priced = F.col("price").isNotNull().cast("int")
+    counted = running(bids, "priced_so_far", F.sum, is_priced, keys, ["row_pos", "row_id"], sheet_block())
+    takers = (
+        look_up(counted, legs.groupBy(*keys).agg(F.count("*").alias("last_rank")), keys, "inner")
+        .selectExpr("*", "priced_so_far + int(price IS NULL) AS rank")
+        .where("price IS NOT NULL OR rank = last_rank")
+        .groupBy(*keys, "rank")
+        .agg(F.expr("min(struct(row_pos, row_id)) AS taken_by"))
+    )
+    return ranked.join(takers, [*keys, "rank"], "left").select(*keys, "row_pos", "leg_id", "premium", "taken_by")
+
+
 def _draft_in_waves(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
     """Draft oversized groups a bounded number of bids at a time, each wave from the legs left over."""
     wave_rows = max(group_rows // (_SHARDS_MERGED + 1), 1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import market_date
+from optionbook.operators.keyed import bit_of, word_of
 from optionbook.operators.market_data import LINE
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per sketch.
@@ -32,13 +33,10 @@ def chain_defects(feed: DataFrame) -> DataFrame:
     """
     day = ["underlying", "fetch_date"]
     feed = feed.withColumn("fetch_date", market_date(F.col("fetched_at")))
-    lines = [
-        F.expr(f"bit_count(bit_or(IF({test}, shiftleft(1L, seq & 63), 0))) AS {kind}")
-        for kind, test in _LINE_KINDS.items()
-    ]
+    lines = [F.bit_count(F.bit_or(bit_of("seq", test))).alias(kind) for kind, test in _LINE_KINDS.items()]
     sums = [F.sum(name).alias(name) for name in ("deliveries", *_LINE_KINDS)]
     totals = (
-        feed.groupBy(*day, "fetch_id", "side", F.shiftright("seq", 6))
+        feed.groupBy(*day, "fetch_id", "side", word_of("seq"))
         .agg(F.count("*").alias("deliveries"), *lines)
         .groupBy(day)
         .agg(F.count_distinct("fetch_id").alias("fetches"), *sums)

@@ -37,6 +37,20 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return _pick(rows, keys, order, F.min_by)
 
 
+def word_of(number: str) -> Column:
+    """Which 64-bit ``word`` stands for a number. See ``bit_of``."""
+    return F.expr(f"shiftright({number}, 6) AS word")
+
+
+def bit_of(number: str, condition: str) -> Column:
+    """A number's bit within its word, or 0 where the SQL condition fails.
+
+    Joining the bits of a word with ``bit_or`` and counting them counts distinct numbers exactly. For
+    numbers that run consecutively, that shuffles one row where ``distinct`` would shuffle 64.
+    """
+    return F.expr(f"IF({condition}, shiftleft(1L, int({number} & 63)), 0)")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_keys_match: bool = False
 ) -> DataFrame:

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import in_regular_session, market_date
 from optionbook.functions.quotes import option_quote
-from optionbook.operators.keyed import earliest
+from optionbook.operators.keyed import Aggregate, bit_of, earliest, measured, word_of
 from optionbook.operators.market_data import LINE, LISTED_CONTRACT, with_best_price
 from optionbook.operators.short_calls import first_cheap_asks, watched_calls
-from optionbook.sources.storage import Run
+from optionbook.sources.storage import Run, checkpointed
 from optionbook.sources.tables import DataDir, read_table, stream_table
-from optionbook.streaming.runner import Transform, keep_table
+from optionbook.streaming.runner import KeyedTable, Transform, keep_table
 
 
-def _greatest_per(*keys: str) -> Transform:
-    """A reduction that keeps, per key, the greatest value of every other column."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
+def _reduce_by(aggregate: Aggregate, *keys: str) -> Transform:
+    """A reduction that applies one aggregate, per key, to every other column."""
+    return lambda rows: rows.groupBy(*keys).agg(*(aggregate(c).alias(c) for c in rows.columns if c not in keys))
 
 
 def equity_price_stream(
@@ -32,7 +32,7 @@ def equity_price_stream(
         .selectExpr("ticker", "struct(fetched_at, quote_id, price) AS seen")
         .selectExpr("*", "IF(seen.price IS NULL, NULL, seen) AS priced")
     )
-    return keep_table(quotes, run, "prices", _greatest_per("ticker"), poll_seconds).selectExpr(
+    return keep_table(quotes, run, "prices", _reduce_by(F.max, "ticker"), poll_seconds).selectExpr(
         "ticker",
         "priced.price",
         "priced.fetched_at AS priced_at",
@@ -46,23 +46,32 @@ def quote_failure_stream(
 ) -> DataFrame:
     """Keep the quote provider's success rate per quarter hour in ``periods``, and flag outages.
 
-    Counts, unlike latest values, would be inflated by repeated deliveries, so the stream's state
-    remembers the quote numbers it has seen. A period's counts only grow, so its largest row is current.
+    Counts, unlike latest values, would be inflated by repeated deliveries. So ``seen`` keeps one bit per
+    quote number, which a repeat merely sets again, and the periods that a batch touches are recounted
+    from it. A period's counts only grow, so its largest row is the current one.
     """
     run = Run(spark, out_dir, "quote_failure_stream", data_dir=data_dir)
-    counts = (
-        with_best_price(stream_table(spark, data_dir, "equity_quotes"))
-        .selectExpr("quote_id", "fetched_at", "fetch_error IS NOT NULL AS failed", "price")
-        .dropDuplicates(["quote_id"])
-        .groupBy(F.window("fetched_at", "15 minutes")["start"].alias("period_start"))
-        .agg(
-            F.expr("count(*) AS requests"),
-            F.expr("count_if(failed) AS request_errors"),
-            F.expr("count_if(NOT failed AND price IS NULL) AS unpriced"),
-        )
+    kinds = {
+        "requests": "true",
+        "request_errors": "fetch_error IS NOT NULL",
+        "unpriced": "fetch_error IS NULL AND price IS NULL",
+    }
+    bits = with_best_price(stream_table(spark, data_dir, "equity_quotes")).select(
+        F.window("fetched_at", "15 minutes")["start"].alias("period_start"),
+        word_of("quote_id"),
+        *(bit_of("quote_id", condition).alias(kind) for kind, condition in kinds.items()),
     )
+    join_bits = _reduce_by(F.bit_or, "period_start", "word")
+    seen = KeyedTable(run, "seen", join_bits)
+
+    def recount(batch: DataFrame) -> DataFrame:
+        words = checkpointed(join_bits(batch))
+        seen.merge_in(words)
+        touched = seen.read().join(measured(words.select("period_start").distinct()), "period_start", "left_semi")
+        return touched.groupBy("period_start").agg(*(F.sum(F.bit_count(kind)).alias(kind) for kind in kinds))
+
     return (
-        keep_table(counts, run, "periods", _greatest_per("period_start"), poll_seconds)
+        keep_table(bits, run, "periods", _reduce_by(F.max, "period_start"), poll_seconds, derive=recount)
         .selectExpr("*", "(requests - request_errors - unpriced) / requests AS success_rate")
         .selectExpr("*", "success_rate < 0.5 AS is_outage")
     )
@@ -80,7 +89,7 @@ def daily_close_stream(
         bar.alias("last_bar"),
         F.when(in_regular_session(at), bar).alias("session_bar"),
     )
-    return keep_table(bars, run, "closes", _greatest_per("ticker", "bar_date"), poll_seconds).selectExpr(
+    return keep_table(bars, run, "closes", _reduce_by(F.max, "ticker", "bar_date"), poll_seconds).selectExpr(
         "ticker", "bar_date", "last_bar.close_price", "last_bar.bar_time", "session_bar.close_price AS session_close"
     )
 

@@ -17,28 +17,37 @@ def start(
     stream: DataFrame, run: Run, on_batch: Callable[[DataFrame, int], None], poll_seconds: int | None
 ) -> StreamingQuery:
     """Start feeding batches to a function, from where the run's last stream left off."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = stream.writeStream.foreachBatch(on_batch)
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     return writer.trigger(**trigger).option("checkpointLocation", run.path("progress")).start()
 
 
+class KeyedTable(StoredTable):
+    """A stored table with one row per key. ``reduce`` turns any number of rows into that, old and new alike."""
+
+    def __init__(self, run: Run, name: str, reduce: Transform):
+        super().__init__(run.spark, run.path(name), merge=lambda stored, changes: reduce(stored.unionByName(changes)))
+        self._reduce = reduce
+
+    def merge_in(self, rows: DataFrame) -> None:
+        changes = self._reduce(rows)
+        if not self.create_if_absent(changes):
+            self.upsert(changes)
+
+
 def keep_table(
     stream: DataFrame, run: Run, name: str, reduce: Transform, poll_seconds: int | None, derive: Transform | None = None
 ) -> DataFrame:
-    """Upsert every batch into the stored table ``name``, and return that.
+    """Merge every batch into the ``KeyedTable`` of this name, and return that.
 
-    ``reduce`` turns any number of the table's rows into one per key. It is applied to each batch, and
-    again to merge the batch with what is stored. ``derive`` first makes such rows out of a batch, where
-    that takes more than a stream can do.
+    ``derive`` first makes the table's rows out of a batch, where that takes more than a stream can do.
     """
-    table = StoredTable(run.spark, run.path(name), merge=lambda stored, changes: reduce(stored.unionByName(changes)))
+    table = KeyedTable(run, name, reduce)
 
-    def upsert(batch: DataFrame, _batch_id: int = 0) -> None:
-        changes = reduce(derive(batch) if derive else batch)
-        if not table.create_if_absent(changes):
-            table.upsert(changes)
+    def merge(batch: DataFrame, _batch_id: int = 0) -> None:
+        table.merge_in(derive(batch) if derive else batch)
 
-    start(stream, run, upsert, poll_seconds).awaitTermination()
+    start(stream, run, merge, poll_seconds).awaitTermination()
     if not table.version:
-        upsert(run.spark.createDataFrame([], stream.schema))
+        merge(run.spark.createDataFrame([], stream.schema))
     return table.read()

@@ -42,13 +42,22 @@ def test_taking_turns_equals_searching_all_free_legs(prices, premiums):
     assert take_turns(prices, premiums) == one_by_one(prices, premiums)
 
 
-def test_oversized_groups_are_drafted_in_waves_with_the_same_result(spark):
+def test_oversized_groups_are_drafted_with_the_same_result(spark):
     random = Random(1)
-    sizes = {"many legs": (11, 150), "few legs": (12, 9), "no bids": (0, 30), "no legs": (30, 0), "small": (4, 3)}
+    # The numbers of bids, of distinct prices, of legs and of distinct premiums.
+    shapes = {
+        "many legs": (11, 8, 150, 40),
+        "few legs": (12, 8, 9, 40),
+        "no bids": (0, 8, 30, 40),
+        "no legs": (30, 8, 0, 40),
+        "small": (4, 8, 3, 40),
+        "copied bids": (30, 1, 17, 6),
+        "copied legs": (15, 8, 30, 1),
+    }
     bids, legs, expected = [], [], {}
-    for key, (bid_count, leg_count) in sizes.items():
-        prices = [None if turn % 5 == 0 else random.randrange(8) / 4 for turn in range(bid_count)]
-        premiums = [random.randrange(40) / 2 for _ in range(leg_count)]
+    for key, (bid_count, price_count, leg_count, premium_count) in shapes.items():
+        prices = [None if turn % 5 == 0 else 1 + random.randrange(price_count) / 4 for turn in range(bid_count)]
+        premiums = [random.randrange(premium_count) / 2 for _ in range(leg_count)]
         expected |= {len(legs) + leg: turn for leg, turn in enumerate(one_by_one(prices, premiums))}
         bids += [(key, turn, len(bids) + turn, price) for turn, price in enumerate(prices)]
         legs += [(key, leg, len(legs) + leg, premium) for leg, premium in enumerate(premiums)]
