@@ -27,7 +27,7 @@ def parse_position_symbol(symbol: Column) -> Column:
     """Struct of ``ticker``, ``trade_no`` and ``has_tranche``; null for a blank ticker or bad suffix.
 
     A symbol without a suffix is valid and has a null ``trade_no``. A dot marks a tranche only
-    after the underscore, so ``BRK.B`` has none.
+    after the underscore, so ``QZV.B`` has none.
     """
 
     def parse(parts: Column) -> Column:

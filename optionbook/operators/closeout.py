@@ -2,9 +2,9 @@
 
 Positions take their turns in sheet order, and a leg that one takes is gone for the next:
 
-* A tranche (``FCX_20.1``) takes an open short call of its campaign with its own expiry and strike,
+* A tranche (``QZVX_20.1``) takes an open short call of its campaign with its own expiry and strike,
   the one whose premium is nearest its book price.
-* A plain position (``FCX_20`` or ``FCX``) takes the campaign's only open short call, whatever its
+* A plain position (``QZVX_20`` or ``QZVX``) takes the campaign's only open short call, whatever its
   expiry and strike, and takes nothing while there are several.
 
 An ordinary holding is simply folded over in that order. One that is too large for a task is taken

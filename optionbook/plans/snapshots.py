@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from optionbook.operators import match_review, positions, short_calls
+from optionbook.operators import match_checks, positions, short_calls
 from optionbook.plans.defaults import BUSINESS_DAY
 from optionbook.sources.tables import DataDir, read_table
 
@@ -39,23 +39,23 @@ def resolve_trade_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def open_leg_candidates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the open short calls that each expired position could close, to look over before a close-out."""
     snapshot, legs = _books(spark, data_dir)
-    return match_review.candidate_legs(positions.where_expired(snapshot), legs)
+    return match_checks.candidate_legs(positions.where_expired(snapshot), legs)
 
 
 def nearest_premium_match(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Link every tranche, expired or not, to its nearest-premium open leg, and show legs claimed twice."""
-    return match_review.nearest_legs(*_books(spark, data_dir))
+    return match_checks.nearest_legs(*_books(spark, data_dir))
 
 
 def tranche_best_assignment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Pair expired tranches with open legs at the least total premium gap, a check that ignores sheet order."""
     snapshot, legs = _books(spark, data_dir)
-    return match_review.least_gap_pairs(positions.where_expired(snapshot), legs)
+    return match_checks.least_gap_pairs(positions.where_expired(snapshot), legs)
 
 
 def short_call_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the snapshot's short calls with the ledger's open ones, contract by contract."""
-    return match_review.reconcile_short_calls(*_books(spark, data_dir))
+    return match_checks.reconcile_short_calls(*_books(spark, data_dir))
 
 
 def short_call_symbol_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from optionbook.crosscheck import sql_of, with_definitions
 from optionbook.operators.closeout import POSITION_COLUMNS, match_positions
 from optionbook.operators.draft import draft_legs, take_turns
-from optionbook.operators.match_review import nearest_legs
+from optionbook.operators.match_checks import nearest_legs
 from optionbook.operators.positions import where_expired
 from optionbook.plans.snapshots import tranche_best_assignment
 from optionbook.sources.tables import read_table
