@@ -7,20 +7,24 @@ its tables in ``out_dir``, which ``StoredTable`` reads.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from optionbook.operators import ledger_versions
+from optionbook.operators.updates import update_rows
 from optionbook.sources import csv_dumps, workbooks
 from optionbook.sources.csv_dumps import DUMP_NAMES
 from optionbook.sources.folders import read_books
-from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET
+from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET, TABLES
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.stored_table import StoredTable
 from optionbook.sources.tables import DataDir, read_for_update, read_table
 
+_REQUIRED = {"ledger": LEDGER_REQUIRED, "snapshot": SNAPSHOT_REQUIRED}
+
 
 def _store(run: Run, **tables: DataFrame) -> DataFrame:
     """Add a version to each table, and return the first as read back."""
@@ -28,16 +32,16 @@ def _store(run: Run, **tables: DataFrame) -> DataFrame:
     return side_by_side(run.spark, *writes)[0]
 
 
-def _load_role(
-    run: Run, files: DataFrame, portfolios: DataFrame, role: str, columns: Mapping[str, str], required: Sequence[str]
-) -> DataFrame:
+def _extract_role(
+    files: DataFrame, portfolios: DataFrame, role: str, columns: Mapping[str, str], with_selection: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The raw table of every portfolio's workbook of one role, and why there is none where that is so."""
     lookup = checkpointed(workbooks.find_workbooks(portfolios, files, [role]).drop("folders"))
     books = workbooks.chosen_books(files, lookup, portfolios, role)
-    extracted = checkpointed(workbooks.extract_tables(books, list(columns), required))
-    unusable = workbooks.table_files(extracted).where("reason IS NOT NULL").drop("sheet_columns", "from_1904")
+    extracted = checkpointed(workbooks.extract_tables(books, list(columns), _REQUIRED[role], with_selection))
+    unusable = extracted.where("reason IS NOT NULL").select("portfolio_id", "file_id", "reason", "detail")
     not_found = lookup.where("status != 'found'").selectExpr("portfolio_id", "status AS reason")
-    quarantine = unusable.unionByName(not_found, allowMissingColumns=True)
-    return _store(run, **{role: workbooks.table_rows(extracted, columns)}, quarantine=quarantine)
+    return extracted, unusable.unionByName(not_found, allowMissingColumns=True)
 
 
 def workbook_lookup(spark: SparkSession, data_dir: DataDir, books_dir: str | None = None) -> DataFrame:
@@ -56,7 +60,8 @@ def workbook_ledger_ingest(
     """Load every portfolio's trade ledger out of its workbook. Writes ``ledger`` and ``quarantine``."""
     run = Run(spark, out_dir, "workbook_ledger_ingest")
     files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
-    return _load_role(run, files, portfolios, "ledger", LEDGER_SHEET, LEDGER_REQUIRED).drop("sheet_row")
+    extracted, faults = _extract_role(files, portfolios, "ledger", LEDGER_SHEET)
+    return _store(run, ledger=workbooks.table_rows(extracted, LEDGER_SHEET).drop("sheet_row"), quarantine=faults)
 
 
 def workbook_snapshot_ingest(
@@ -65,7 +70,42 @@ def workbook_snapshot_ingest(
     """Load every portfolio's positions out of its workbook. Writes ``snapshot`` and ``quarantine``."""
     run = Run(spark, out_dir, "workbook_snapshot_ingest")
     files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
-    return _load_role(run, files, portfolios, "snapshot", SNAPSHOT_SHEET, SNAPSHOT_REQUIRED)
+    extracted, faults = _extract_role(files, portfolios, "snapshot", SNAPSHOT_SHEET)
+    return _store(run, snapshot=workbooks.table_rows(extracted, SNAPSHOT_SHEET), quarantine=faults)
+
+
+def workbook_tables_import(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
+) -> DataFrame:
+    """Turn the workbooks into the tables that the other jobs read, so that ``out_dir`` can be their data folder.
+
+    Rows get new ids. Hidden rows and each owner's selection are taken as they were saved. Returns, per
+    portfolio and workbook, the number of rows imported or the reason for none. Unlike the loads, an
+    import is resumed, so a later one needs a new ``out_dir``.
+    """
+    run = Run(spark, out_dir, "workbook_tables_import", data_dir=data_dir, books_dir=books_dir)
+    files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
+
+    def import_role(role: str, table: str, key: str) -> DataFrame:
+        not_cells = (key, "portfolio_id", "row_pos", "is_hidden")
+        columns = {name: kind for name, kind in TABLES[table].items() if name not in not_cells}
+        extracted, faults = _extract_role(files, portfolios, role, columns, with_selection=role == "snapshot")
+        rows = workbooks.table_rows(extracted, columns, "is_hidden").withColumn(key, F.monotonically_increasing_id())
+        stored = run.table(f"{table}.parquet", rows.select(*TABLES[table]))
+        if role == "snapshot":
+            areas = workbooks.selected_areas(F.col("selection")).alias("selected_areas")
+            views = workbooks.table_files(extracted).where("reason IS NULL").select("portfolio_id", "first_row", areas)
+            run.table("portfolios.parquet", update_rows(portfolios, views, "portfolio_id"))
+        return (
+            portfolios.select("portfolio_id", F.lit(role).alias("book_role"))
+            .join(stored.groupBy("portfolio_id").agg(F.count("*").alias("imported_rows")), "portfolio_id", "left")
+            .join(faults.select("portfolio_id", "reason"), "portfolio_id", "left")
+            .fillna(0, "imported_rows")
+        )
+
+    roles = [("ledger", "trade_legs", "leg_id"), ("snapshot", "snapshot_rows", "row_id")]
+    ledgers, snapshots = side_by_side(spark, *(partial(import_role, *role) for role in roles))
+    return ledgers.union(snapshots)
 
 
 def workbook_named_values(

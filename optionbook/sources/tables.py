@@ -28,7 +28,10 @@ MAX_HOLIDAYS = 10_000
 def _folder_with(spark: SparkSession, data_dir: DataDir, name: str) -> str:
     if isinstance(data_dir, str | PathLike):
         return str(data_dir)
-    return next((folder for folder in data_dir if Folder(spark, folder).has(f"{name}.parquet")), data_dir[-1])
+    folders = [Folder(spark, path) for path in data_dir]
+    if absent := [folder.uri for folder in folders if not folder.has(".")]:
+        raise FileNotFoundError(f"The data folders {absent} do not exist")
+    return next((folder for folder in folders if folder.has(f"{name}.parquet")), folders[-1]).uri
 
 
 def _path(spark: SparkSession, data_dir: DataDir, name: str) -> str:

@@ -91,12 +91,14 @@ def _per_workbook(
     return books.select("file_id", "portfolio_id", "file_bytes", *arguments).mapInArrow(read_each, schema)
 
 
-def extract_tables(books: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
+def extract_tables(
+    books: DataFrame, columns: Sequence[str], required: Sequence[str], with_selection: bool = False
+) -> DataFrame:
     """The raw cells of the table ``table_name`` on ``sheet_name`` in each book, found by header.
 
-    ``columns`` are column names, or any other table's headers just as they are written.
-    Each book gives one row without a ``row_pos``, which has its ``sheet_columns`` or the ``reason``
-    why it is unusable, and one row per table row. Use ``table_rows`` and ``table_files`` to part them.
+    ``columns`` are column names, or any other table's headers just as they are written. Each book gives
+    one row per table row, and one without a ``row_pos`` that says where the table lies or has the
+    ``reason`` why the book is unusable. Use ``table_rows`` and ``table_files`` to part them.
     """
     headers, needed = [header_of(name) for name in columns], [header_of(name) for name in required]
 
@@ -105,28 +107,38 @@ def extract_tables(books: DataFrame, columns: Sequence[str], required: Sequence[
             return [{"reason": "missing_sheet", "detail": sheet}]
         if not (extent := book.tables(sheet).get(table)):
             return [{"reason": "missing_table", "detail": table}]
-        row_numbers, column_numbers = extent
-        places, values = {}, {}
-        for number, cells in book.rows(sheet):
-            if number == row_numbers[0]:
+        (header_row, *body), column_numbers = extent
+        blank = {"from_1904": book.counts_days_from_1904, "is_hidden": False}
+        rows = {number: {"row_pos": position, "sheet_row": number, **blank} for position, number in enumerate(body)}
+        places = {}
+        for number, is_hidden, cells in book.rows(sheet):
+            if number == header_row:
                 places = {cells[column].text: column for column in reversed(column_numbers) if cells.get(column)}
-            elif number in row_numbers:
-                values[number] = [cells.get(places.get(header)) for header in headers]
+            elif number in rows:
+                rows[number].update(is_hidden=is_hidden, cells=[cells.get(places.get(header)) for header in headers])
         if missing := [header for header in needed if header not in places]:
             return [{"reason": "missing_headers", "detail": ", ".join(missing)}]
-        from_1904 = book.counts_days_from_1904
-        return [{"sheet_columns": [places.get(header) for header in headers], "from_1904": from_1904}] + [
-            {"row_pos": position, "sheet_row": number, "cells": values.get(number), "from_1904": from_1904}
-            for position, number in enumerate(row_numbers[1:])
-        ]
+        layout = {"first_row": header_row + 1, "sheet_columns": [places.get(header) for header in headers]}
+        return [{**layout, **blank, "selection": book.selection(sheet) if with_selection else None}, *rows.values()]
 
     fields = (
-        "sheet_columns array<int>, row_pos bigint, sheet_row int, from_1904 boolean, "
-        "cells array<struct<text: string, is_number: boolean>>"
+        "first_row int, sheet_columns array<int>, selection string, from_1904 boolean, "
+        "row_pos bigint, sheet_row int, is_hidden boolean, cells array<struct<text: string, is_number: boolean>>"
     )
     return _per_workbook(books, ["sheet_name", "table_name"], extract, fields)
 
 
+def selected_areas(selection: Column) -> Column:
+    """The rows that a saved selection covers, as the ``selected_areas`` of ``portfolios``."""
+
+    def area(rows: Column) -> Column:
+        top, bottom = F.array_min(rows), F.array_max(rows)
+        return F.struct(top.alias("top_row"), (bottom - top + 1).alias("row_count"))
+
+    corners = F.transform(F.split(selection, " "), lambda cells: F.regexp_extract_all(cells, F.lit("[0-9]+"), 0))
+    return F.transform(corners.try_cast("array<array<int>>"), area)
+
+
 def _typed_cell(cell: Column, kind: str) -> Column:
     text = cell["text"]
     if kind in ("bigint", "int"):
@@ -153,8 +165,8 @@ def table_rows(extracted: DataFrame, columns: Mapping[str, str], *others: str) -
 
 def table_files(extracted: DataFrame) -> DataFrame:
     """One row per book of ``extract_tables``."""
-    books = extracted.where("row_pos IS NULL")
-    return books.select("portfolio_id", "file_id", "reason", "detail", "sheet_columns", "from_1904")
+    layout = ["first_row", "sheet_columns", "selection", "from_1904"]
+    return extracted.where("row_pos IS NULL").select("portfolio_id", "file_id", "reason", "detail", *layout)
 
 
 def _all_workbooks(files: DataFrame) -> DataFrame:
@@ -168,7 +180,7 @@ def list_tables(files: DataFrame) -> DataFrame:
         tables = []
         for sheet in book.sheets:
             for name, (rows, columns) in book.tables(sheet).items():
-                cells = next((cells for number, cells in book.rows(sheet) if number == rows[0]), {})
+                cells = next((row.cells for row in book.rows(sheet) if row.number == rows[0]), {})
                 headers = [cells[column].text for column in columns if cells.get(column)]
                 extent = {"header_row": rows[0], "table_rows": len(rows) - 1}
                 tables.append({"sheet_name": sheet, "table_name": name, **extent, "headers": headers})
@@ -185,11 +197,11 @@ def extract_named_values(files: DataFrame) -> DataFrame:
         targets = {(scope, name): target for scope, name, target in book.defined_names()}
         wanted_rows = {target[:2] for target in targets.values() if target}
         cells = {
-            (sheet, number, column): cell
+            (sheet, row.number, column): cell
             for sheet in {sheet for sheet, _ in wanted_rows}
-            for number, row in book.rows(sheet)
-            if (sheet, number) in wanted_rows
-            for column, cell in row.items()
+            for row in book.rows(sheet)
+            if (sheet, row.number) in wanted_rows
+            for column, cell in row.cells.items()
         }
         return [
             {"scope_sheet": scope, "defined_name": name, "is_cell": bool(target), "cell": cells.get(target)}

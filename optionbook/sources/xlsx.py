@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 
+_TRUE = ("1", "true")
 _ONE_CELL = re.compile(r"(?:'((?:[^']|'')+)'|([^'!]+))!(\$?[A-Za-z]{1,3}\$?[0-9]+)(?::\3)?")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -31,6 +32,12 @@ class Cell(NamedTuple):
     is_number: bool
 
 
+class Row(NamedTuple):
+    number: int
+    is_hidden: bool
+    cells: dict[int, Cell | None]
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.strip("$0123456789").upper():
@@ -100,10 +107,10 @@ class Workbook:
 
     @property
     def counts_days_from_1904(self) -> bool:
-        return any(options.get("date1904") in ("1", "true") for options in self._book.iter(f"{self._ns}workbookPr"))
+        return any(options.get("date1904") in _TRUE for options in self._book.iter(f"{self._ns}workbookPr"))
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, Cell | None]]]:
-        """The stored rows of a sheet, each as its number and its cells by column number."""
+    def rows(self, sheet: str) -> Iterator[Row]:
+        """The stored rows of a sheet, with their cells by column number."""
         number, row_tag = 0, f"{self._ns}row"
         with self._archive.open(self.sheets[sheet]) as part:
             for _, element in iterparse(part):
@@ -112,9 +119,21 @@ class Workbook:
                     for cell in element.findall(f"{self._ns}c"):
                         column = _column_number(cell.get("r", "")) or column + 1
                         cells[column] = self._value(cell)
-                    yield number, cells
+                    yield Row(number, element.get("hidden") in _TRUE, cells)
                     element.clear()
 
+    def selection(self, sheet: str) -> str | None:
+        """The ranges that were selected when the file was saved, such as ``B2 A5:C9``."""
+        active_pane = "topLeft"
+        with self._archive.open(self.sheets[sheet]) as part:
+            for _, element in iterparse(part, ["start"]):
+                if element.tag == f"{self._ns}sheetData":
+                    break
+                active_pane = element.get("activePane", active_pane)
+                if element.tag == f"{self._ns}selection" and element.get("pane", "topLeft") == active_pane:
+                    return element.get("sqref")
+        return None
+
     def tables(self, sheet: str) -> dict[str, tuple[range, range]]:
         """The row and column numbers, header included, of each named table on a sheet."""
         found = {}

@@ -36,10 +36,19 @@ def _cell(address: str, value: object) -> str:
     return f'<c r="{address}"><v>{value}</v></c>'
 
 
-def workbook(rows: dict[int, list], table: str, extent: str, sheet: str, names: str = "", settings: str = "") -> bytes:
+def workbook(
+    rows: dict[int, list],
+    table: str,
+    extent: str,
+    sheet: str,
+    names: str = "",
+    settings: str = "",
+    view: str = "",
+    hidden: tuple[int, ...] = (),
+) -> bytes:
     """A workbook whose rows start in column A. None leaves a cell out; a pair is a cell's attributes and XML."""
     grid = "".join(
-        f'<row r="{number}">'
+        f'<row r="{number}" hidden="{int(number in hidden)}">'
         + "".join(_cell(f"{chr(65 + column)}{number}", value) for column, value in enumerate(row) if value is not None)
         + "</row>"
         for number, row in rows.items()
@@ -58,7 +67,8 @@ def workbook(rows: dict[int, list], table: str, extent: str, sheet: str, names:
         "xl/calcChain.xml": f'<calcChain xmlns="{MAIN}"/>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}"><si><t/></si>'
         '<si><r><t>A</t></r><r><t xml:space="preserve">A_1 </t></r><rPh><t>reading aid</t></rPh></si></sst>',
-        "xl/worksheets/main.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{grid}</sheetData></worksheet>',
+        "xl/worksheets/main.xml": f'<worksheet xmlns="{MAIN}"><sheetViews><sheetView>{view}</sheetView></sheetViews>'
+        f"<sheetData>{grid}</sheetData></worksheet>",
         "xl/worksheets/notes.xml": f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData><x:row><x:c/><x:c><x:v>2.5</x:v></x:c>'
         "</x:row></x:sheetData></x:worksheet>",
         "xl/worksheets/_rels/main.xml.rels": _links(table="../tables/one.xml"),

@@ -131,6 +131,11 @@ def test_a_run_folder_is_not_resumed_with_other_settings(spark, tmp_path):
         Run(spark, str(tmp_path), "job", scope="visible")
 
 
+def test_a_mistyped_data_folder_is_not_passed_over(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        ledgers.open_legs(spark, [str(tmp_path / "mistyped"), sample_tables("sf0.001")])
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

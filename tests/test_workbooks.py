@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from optionbook.crosscheck import sql_of
-from optionbook.plans import books, write_back
+from optionbook.plans import books, closeouts, pricing, write_back
 from optionbook.sections import SECTIONS
 from optionbook.sources import workbooks
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET
@@ -82,6 +82,27 @@ def test_a_second_load_sees_the_files_as_they_are_now(spark, tmp_path):
         assert by("sheet_row", ["position_size", "sc_exp_date"], loaded) == {2: ("100", expiry)}
 
 
+def test_imported_workbooks_feed_the_other_jobs_with_their_saved_view(spark, tmp_path):
+    rows = {2: ["Symbol", "Position"]} | {number: [f"T{number}", 1] for number in range(3, 9)}
+    view = '<pane activePane="bottomLeft"/><selection sqref="A3"/><selection pane="bottomLeft" sqref="B4 A7:C99"/>'
+    root, imported = tmp_path / "books", str(tmp_path / "imported")
+    save(root, "live/0/p.xlsm", workbook(rows, "T", "A2:B8", "P", view=view, hidden=(4, 5, 6)))
+    save(root, "live/0/é.xlsx", LEDGER)
+    save(root, "live/1/é.xlsx", b"cut off")
+    data_dir = data_with_portfolios(tmp_path, 2)
+    report = rows_of(books.workbook_tables_import(spark, data_dir, imported, str(root)))
+    assert {tuple(row.values()) for row in report} == {
+        (0, "ledger", 5, None),
+        (0, "snapshot", 6, None),
+        (1, "ledger", 0, "unreadable"),
+        (1, "snapshot", 0, "missing"),
+    }
+    folders = [imported, data_dir]
+    assert by("symbol", "row_id", pricing.equity_price_run_selected(spark, folders)).keys() == {"T4", "T7", "T8"}
+    assert by("symbol", "row_id", pricing.equity_price_run_visible(spark, folders)).keys() == {"T3", "T7", "T8"}
+    assert len(by("leg_id", "row_pos", closeouts.expiry_closeout_ledger(spark, folders))) == 5
+
+
 def test_any_table_can_be_read_by_its_own_headers(spark):
     content = workbook({1: ["RowLabel", "ValueA"], 2: ["first", 5]}, "Any", "A1:B2", "S")
     schema = "file_id bigint, portfolio_id bigint, file_bytes binary, sheet_name string, table_name string"
