@@ -11,10 +11,10 @@ from optionbook.operators import price_updates, pricing
 from optionbook.operators.price_updates import TARGET_COLUMNS, price_entries
 from optionbook.plans.defaults import BUSINESS_DAY, RUN_TIME
 from optionbook.plans.pricing import Pricing, record_timings
-from optionbook.sources import price_documents
 from optionbook.sources.folders import PortfolioFolders
-from optionbook.sources.price_documents import PENDING, UPDATED, parse_documents, read_documents
+from optionbook.sources.price_documents import UPDATED, accepted_documents, read_documents, rejected_documents
 from optionbook.sources.providers import Provider
+from optionbook.sources.publishing import published_entries, published_files, write_documents
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.tables import NEW_SNAPSHOT, DataDir, read_for_update, read_table
 
@@ -24,14 +24,7 @@ class WriteVerificationError(RuntimeError):
 
 
 def _publish(run: Run, outcomes: DataFrame, portfolios: DataFrame, folders: PortfolioFolders, at: datetime) -> None:
-    run.note("published", lambda: {"documents": price_documents.write_documents(outcomes, portfolios, folders, at)})
-
-
-def _published_files(folders: PortfolioFolders, portfolios: DataFrame) -> DataFrame:
-    """The documents that a run has just published, leaving alone whatever else waits in the pending folders."""
-    own = portfolios.select("portfolio_id", price_documents.document_name(F.col("snapshot_book")).alias("file_name"))
-    files = folders.read(PENDING).where("number IS NULL").join(own, ["portfolio_id", "file_name"], "left_semi")
-    return price_documents.as_exports(files)
+    run.note("published", lambda: {"documents": write_documents(outcomes, portfolios, folders, at)})
 
 
 def price_export_sections(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
@@ -52,7 +45,7 @@ def price_export_write(
     folders = PortfolioFolders(spark, exports_dir or run.path("exports"))
     stages = Pricing(spark, data_dir, run_time.date())
     _publish(run, run.table("outcomes", lambda: stages.outcomes), stages.portfolios, folders, run_time)
-    entries = price_entries(parse_documents(_published_files(folders, stages.portfolios), stages.portfolios))
+    entries = published_entries(folders, published_files(folders, stages.portfolios), stages.portfolios)
     return entries.select("portfolio_id", "section_key", "entry_no", "file_name", "symbol", "price")
 
 
@@ -85,8 +78,8 @@ def price_refresh(
         lambda: run.table("summary", pricing.summarise_symbols(outcomes, portfolios)),
         lambda: _publish(run, outcomes, portfolios, folders, run_time),
     )
-    files = _published_files(folders, portfolios)
-    entries = price_entries(parse_documents(files, portfolios))
+    files = published_files(folders, portfolios)
+    entries = published_entries(folders, files, portfolios)
     refreshed = run.table(NEW_SNAPSHOT, price_updates.apply_prices(snapshot, entries))
 
     fetched = outcomes.where("success").join(portfolios, "portfolio_id", "left_semi")
@@ -110,7 +103,7 @@ def price_export_intake(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     """
     run = Run(spark, out_dir, "price_export_intake", data_dir=data_dir)
     documents = run.table("documents", read_documents(spark, data_dir))
-    run.tables({"entries": price_entries(documents), "quarantine": price_documents.rejected_documents(documents)})
+    run.tables({"entries": price_entries(documents), "quarantine": rejected_documents(documents)})
     return documents.selectExpr(
         "export_id",
         "status",
@@ -129,7 +122,7 @@ def price_export_apply(spark: SparkSession, data_dir: DataDir, out_dir: str | No
     run = Run(spark, out_dir, "price_export_apply", data_dir=data_dir)
     documents = run.table("documents", read_documents(spark, data_dir))
     stored = run.table(NEW_SNAPSHOT, price_updates.apply_prices(snapshot, price_entries(documents)))
-    run.table("applied_documents", price_documents.accepted_documents(documents))
+    run.table("applied_documents", accepted_documents(documents))
     return stored.select("row_id", "portfolio_id", *TARGET_COLUMNS)
 
 

@@ -104,6 +104,17 @@ class PortfolioFolders:
         with self.few_listing_tasks():
             return _describe(bundled(reader.load(self._root.path(folder))))
 
+    def lines(self, folder: str, over_bytes: int) -> DataFrame:
+        """Each ``line`` of a folder's files over a size, in the order of ``path``, ``split_start``, ``line_no``."""
+        with self.few_listing_tasks():
+            text = self._spark.read.text(self._root.path(folder), recursiveFileLookup=True, lineSep="\n")
+        return text.where(F.col("_metadata.file_size") > over_bytes).select(
+            _decoded(F.substring_index("_metadata.file_path", "/", -3)).alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line"),
+        )
+
     def stream(self, folder: str, name_pattern: str, files_per_batch: int) -> DataFrame:
         """The files of one folder as they arrive, however old. A path is delivered only once."""
         self._root.create(folder)

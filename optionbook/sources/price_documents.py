@@ -7,25 +7,20 @@ that failed. Documents wait in a portfolio's ``pending`` folder and go to ``upda
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.functions.json_text import json_object, only_if_string
 from optionbook.functions.market_time import from_market_time
 from optionbook.functions.values import once
-from optionbook.operators.pricing import SECTION, all_sections, number_outcomes, section_number
 from optionbook.sections import SECTIONS
-from optionbook.sources.folders import PortfolioFolders
 from optionbook.sources.tables import DataDir, read_file_table, read_table
 
 PENDING, UPDATED, REJECTED = "pending", "updated", "rejected"
-CHUNK_ITEMS = 2_000
 
-_ENTRY_SCHEMA = "struct<symbol: string, price: double>"
+ENTRY_SCHEMA = "struct<symbol: string, price: double>"
 _SECTION_SCHEMA = f"""struct<
-    prices: array<{_ENTRY_SCHEMA}>,
+    prices: array<{ENTRY_SCHEMA}>,
     summary: struct<total: double, succeeded: double, failed: double, failed_symbols: array<string>>>"""
 DOCUMENT_SCHEMA = "identity: struct<wkb: string, created: string>, " + ", ".join(
     f"{section.key}: {_SECTION_SCHEMA}" for section in SECTIONS
@@ -39,26 +34,6 @@ _STATUS = """CASE
     WHEN lower(workbook) = lower(snapshot_book) THEN 'ok'
     ELSE 'other_workbook' END"""
 
-_BETWEEN_ITEMS = ",\n"
-_BEFORE_PRICES = """,
-  "%s": {
-    "symbol_column": "%s",
-    "target_column": "%s",
-    "prices": [
-"""
-_BEFORE_FAILURES = """
-    ],
-    "summary": {
-      "total": %s,
-      "succeeded": %s,
-      "failed": %s,
-      "failed_symbols": [
-"""
-_AFTER_FAILURES = """
-      ]
-    }
-  }"""
-
 
 def _document_in(body: Column) -> Column:
     """The parsed body. One stray entry would cost a whole list, so in a misfit the entries are parsed singly."""
@@ -66,11 +41,11 @@ def _document_in(body: Column) -> Column:
     def parse_entries(document: Column) -> Column:
         parsed = document
         for section in SECTIONS:
-            entries = F.transform(document[section.key]["prices"], lambda entry: F.from_json(entry, _ENTRY_SCHEMA))
+            entries = F.transform(document[section.key]["prices"], lambda entry: F.from_json(entry, ENTRY_SCHEMA))
             parsed = parsed.withField(f"{section.key}.prices", entries)
         return parsed
 
-    with_raw_entries = json_object(body, DOCUMENT_SCHEMA.replace(_ENTRY_SCHEMA, "string"))
+    with_raw_entries = json_object(body, DOCUMENT_SCHEMA.replace(ENTRY_SCHEMA, "string"))
     return F.coalesce(json_object(body, DOCUMENT_SCHEMA, must_fit=True), once(with_raw_entries, parse_entries))
 
 
@@ -126,74 +101,3 @@ def rejected_documents(documents: DataFrame) -> DataFrame:
 def as_exports(files: DataFrame) -> DataFrame:
     """Files from ``PortfolioFolders`` under the column names of ``price_exports``."""
     return files.selectExpr("file_id AS export_id", "portfolio_id", "file_name", "path", "string(file_bytes) AS body")
-
-
-def document_name(workbook: Column) -> Column:
-    """The name of a workbook's price document: its own, with ``.json`` for an extension."""
-    return F.concat(F.regexp_replace(workbook, r"\.[^.]*\z", ""), F.lit(".json"))
-
-
-def write_documents(outcomes: DataFrame, portfolios: DataFrame, folders: PortfolioFolders, created: datetime) -> int:
-    """Publish each portfolio's outcomes as one document in its pending folder, replacing an earlier one.
-
-    No document is built as a value, since one portfolio can be far larger than the rest. Its lists are
-    rendered in chunks by many tasks, and the task that writes the file only strings finished text
-    together. ``created`` is market time.
-    """
-    outcomes = outcomes.join(portfolios, "portfolio_id", "left_semi")
-    pieces = (
-        _document_starts(portfolios, created)
-        .unionByName(_section_frames(outcomes, portfolios), allowMissingColumns=True)
-        .unionByName(_list_chunks(outcomes), allowMissingColumns=True)
-        .repartition("portfolio_id")
-        .sortWithinPartitions("portfolio_id", "section_no", "part", "chunk")
-        .selectExpr("address", "binary(text)", "chunk IS NOT NULL")
-    )
-    return folders.write_pieces(pieces, separator=_BETWEEN_ITEMS.encode())
-
-
-def _list_chunks(outcomes: DataFrame) -> DataFrame:
-    """The text of each section's prices and of its failed symbols, as its parts 1 and 3."""
-    price_entry = "'      ' || to_json(struct(symbol, price))"
-    failed_symbol = "'        ' || btrim(to_json(array(coalesce(symbol, ''))), '[]')"
-    items = F.expr(f"sort_array(collect_list(struct(outcome_no, IF(success, {price_entry}, {failed_symbol}) AS item)))")
-    return (
-        number_outcomes(outcomes)
-        .groupBy(
-            "portfolio_id",
-            section_number().alias("section_no"),
-            F.expr("IF(success, 1, 3) AS part"),
-            F.expr(f"outcome_no div {CHUNK_ITEMS} AS chunk"),
-        )
-        .agg(F.array_join(items["item"], _BETWEEN_ITEMS).alias("text"))
-    )
-
-
-def _document_starts(portfolios: DataFrame, created: datetime) -> DataFrame:
-    name = document_name(F.col("snapshot_book")).alias("file_name")
-    identity = f"snapshot_book AS wkb, snapshot_sheet AS wks, snapshot_table AS tbl, '{created.isoformat()}' AS created"
-    return portfolios.select(
-        "portfolio_id",
-        F.lit(0).alias("section_no"),
-        F.struct(F.lit(PENDING).alias("folder"), "portfolio_id", name).alias("address"),
-        F.concat(F.lit('{\n  "identity": '), F.expr(f"to_json(struct({identity}))")).alias("text"),
-    )
-
-
-def _section_frames(outcomes: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """The text before, between and after a section's two lists, as its parts 0, 2 and 4."""
-    counts = outcomes.groupBy(SECTION).agg(
-        F.expr("count(*) AS total"), F.expr("count_if(success) AS succeeded"), F.expr("count_if(NOT success) AS failed")
-    )
-    texts = F.array(
-        F.format_string(_BEFORE_PRICES, "section_key", "symbol_column", "target_column"),
-        F.format_string(_BEFORE_FAILURES, "total", "succeeded", "failed"),
-        F.concat_ws("", F.lit(_AFTER_FAILURES), F.when(F.col("section_key") == SECTIONS[-1].key, "\n}\n")),
-    )
-    return (
-        all_sections(portfolios)
-        .join(counts, SECTION, "left")
-        .fillna(0)
-        .select("portfolio_id", section_number().alias("section_no"), F.posexplode(texts).alias("part", "text"))
-        .withColumn("part", F.col("part") * 2)
-    )

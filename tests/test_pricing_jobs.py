@@ -15,7 +15,8 @@ from optionbook.operators.positions import option_legs_of
 from optionbook.operators.pricing import number_outcomes
 from optionbook.plans import exports, pricing
 from optionbook.sections import SECTIONS
-from optionbook.sources import price_documents
+from optionbook.session import session_setting
+from optionbook.sources import publishing
 from optionbook.sources.providers import live_chains, live_quotes
 from optionbook.sources.tables import NEW_SNAPSHOT
 from tests.odd_tables import odd_tables
@@ -185,10 +186,17 @@ def test_a_wrongly_stored_price_fails_the_refresh_before_archiving(spark, data_d
     assert [folder.name for folder in (tmp_path / "out" / "exports").iterdir()] == ["pending"]
 
 
-def test_documents_are_the_same_when_their_lists_span_many_chunks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(price_documents, "CHUNK_ITEMS", 3)
-    data_dir = write_tables(tmp_path, **odd_tables())
-    assert_same_rows(exports.price_export_write(spark, data_dir), sql_rows(sql_of("price_export_write"), data_dir))
+@pytest.mark.parametrize("job", [exports.price_export_write, exports.price_refresh])
+def test_large_documents_are_written_in_chunks_and_read_in_parts(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(publishing, "CHUNK_ITEMS", 3)
+    monkeypatch.setattr(publishing, "WHOLE_FILE_BYTES", 6_000)
+    tables = odd_tables()
+    tables["snapshot_rows"] = [row for row in tables["snapshot_rows"] if row["portfolio_id"] != 2 or row["row_pos"] < 9]
+    data_dir = write_tables(tmp_path / "data", **tables)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 3_000):
+        assert_same_rows(job(spark, data_dir, str(tmp_path / "out")), sql_rows(sql_of(job.__name__), data_dir))
+    sizes = sorted(file.stat().st_size for file in (tmp_path / "out" / "exports").rglob("*.json"))
+    assert sizes[1] <= publishing.WHOLE_FILE_BYTES < sizes[-2]
 
 
 def test_intake_and_apply_account_for_every_document(spark, tmp_path):
