@@ -79,8 +79,9 @@ def price_refresh(
         lambda: _publish(run, outcomes, portfolios, folders, run_time),
     )
     files = published_files(folders, portfolios)
-    entries = published_entries(folders, files, portfolios)
-    refreshed = run.table(NEW_SNAPSHOT, price_updates.apply_prices(snapshot, entries))
+    refreshed = run.table(
+        NEW_SNAPSHOT, lambda: price_updates.apply_prices(snapshot, published_entries(folders, files, portfolios))
+    )
 
     fetched = outcomes.where("success").join(portfolios, "portfolio_id", "left_semi")
     expected = fetched.select(*price_updates.SYMBOL, "price").distinct()
