@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionbook.functions.values import is_blank
-from optionbook.operators.keyed import look_up
+from optionbook.operators.keyed import look_up, measured
+from optionbook.sources.storage import checkpointed
 from optionbook.sources.tables import require_columns
 
 CAMPAIGN = ["portfolio_id", "symbol", "trade_no"]
@@ -140,26 +141,29 @@ def answer_slice_requests(
     Bounds work as in a Python slice. Sheets are cut into short pages and a request is joined only
     to the pages it covers, so the work follows the size of the answer, not that of the portfolio.
     """
-    sizes = table.groupBy("portfolio_id").agg(F.count("*").alias("_size"), F.max("row_pos").alias("_last"))
+    sizes = checkpointed(table.groupBy("portfolio_id").agg(F.expr("count(*) AS _size"), F.expr("max(row_pos) AS _max")))
     served = requests.where(F.size(unknown_names(F.col("column_names"), readable)) == 0)
-    last_page = f"(_end - 1) div {_PAGE_ROWS}"
+    # Positions beyond the row count, which only a sheet with gaps has, all lie on its last page.
+    first_page, last_page, own_page = (f"least({at}, _size) div {_PAGE_ROWS}" for at in ("_first", "_last", "row_pos"))
     pages = (
-        look_up(served, sizes, ["portfolio_id"], "inner")
+        served.join(sizes, "portfolio_id")
         .selectExpr(
             "request_id",
             "portfolio_id",
             "column_names",
-            "greatest(IF(start_row < 0, start_row + _size, start_row), 0) AS _start",
-            "least(IF(end_row < 0, end_row + _size, end_row), _last + 1) AS _end",
+            "_size",
+            "greatest(IF(start_row < 0, start_row + _size, start_row), 0) AS _first",
+            "least(IF(end_row < 0, end_row + _size, end_row) - 1, _max) AS _last",
         )
-        .where("_start < _end")
-        .selectExpr("*", f"explode(sequence(_start div {_PAGE_ROWS}, {last_page}, {_PAGES_PER_LIST})) AS _from")
+        .where("_first <= _last")
+        .selectExpr("*", f"explode(sequence({first_page}, {last_page}, {_PAGES_PER_LIST})) AS _from")
         .selectExpr("*", f"explode(sequence(_from, least(_from + {_PAGES_PER_LIST - 1}, {last_page}))) AS _page")
     )
-    rows = table.selectExpr("portfolio_id", "row_pos", f"row_pos div {_PAGE_ROWS} AS _page", *readable)
+    rows = table.join(measured(sizes.where("_max >= _size")), "portfolio_id", "left")
+    rows = rows.selectExpr("portfolio_id", "row_pos", f"{own_page} AS _page", *readable)
     cells = [F.when(is_listed(F.col("column_names"), name), F.col(name)).alias(name) for name in readable]
     return (
         pages.join(rows, ["portfolio_id", "_page"])
-        .where("_start <= row_pos AND row_pos < _end")
+        .where("row_pos BETWEEN _first AND _last")
         .select("request_id", "row_pos", *cells)
     )

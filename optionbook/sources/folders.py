@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from optionbook.session import session_setting, ship_with_tasks
-from optionbook.sources.storage import Folder
-from optionbook.sources.tables import DataDir, read_file_table
+from optionbook.sources.storage import Folder, checkpointed, side_by_side
+from optionbook.sources.tables import ANY_AGE, DataDir, read_file_table
 
 ship_with_tasks(__name__)
 
@@ -120,28 +122,36 @@ class PortfolioFolders:
         self._root.create(folder)
         reader = self._spark.readStream.format("binaryFile").schema(_FILE)
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern, ignoreMissingFiles=True)
-        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+        reader = reader.options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch)
         return _describe(reader.load(self._root.path(folder)))
 
-    def listing(self, folder: str, portfolios: DataFrame) -> DataFrame:
-        """The files that these portfolios have in a folder, empty ones included, without their bytes."""
-        uri = self._root.uri
+    def listing(self, folder: str | None = None) -> DataFrame:
+        """The files of one folder or of all, empty ones included, without their bytes."""
+        uri, schema = self._root.uri, "path string, is_file boolean, micros bigint, length bigint"
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, root = _file_system(uri)
             for batch in batches:
-                files = [
-                    {"path": entry.path, "micros": entry.mtime_ns // 1000, "length": entry.size}
-                    for portfolio in batch[0].to_pylist()
-                    for entry in file_system.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}/{portfolio}", True))
-                    if entry.is_file
+                entries = [
+                    {"path": f"{place}/{entry.base_name}", "is_file": entry.is_file}
+                    | {"micros": (entry.mtime_ns or 0) // 1000, "length": entry.size}
+                    for place in batch["path"].to_pylist()
+                    for entry in file_system.get_file_info(arrow_fs.FileSelector(f"{root}/{place}", True))
                 ]
-                if files:
-                    yield pa.RecordBatch.from_pylist(files)
-
-        ids = portfolios.select("portfolio_id").repartition(self._spark.sparkContext.defaultParallelism)
-        found = ids.mapInArrow(list_each, "path string, micros bigint, length bigint")
-        return _describe(found.selectExpr("*", "timestamp_micros(micros) AS modificationTime", "X'' AS content"))
+                yield pa.RecordBatch.from_pylist(entries, arrow_schema)
+
+        tops = [name for name in ([folder] if folder else self._root.names()) if not self._root.has_file(name)]
+        files = (
+            self._spark.range(1, numPartitions=1)
+            .select(F.explode(F.lit(tops).cast("array<string>")).alias("path"))
+            .mapInArrow(list_each, schema)
+            .where("NOT is_file")
+            .repartition(self._spark.sparkContext.defaultParallelism)
+            .mapInArrow(list_each, schema)
+            .where("is_file")
+        )
+        return _describe(files.selectExpr("*", "timestamp_micros(micros) AS modificationTime", "X'' AS content"))
 
     def write(self, files: DataFrame) -> int:
         """Write each row's ``file_bytes`` under its ``folder``, ``portfolio_id`` and ``file_name``.
@@ -211,8 +221,13 @@ class PortfolioFolders:
 def read_books(spark: SparkSession, data_dir: DataDir, books_dir: str | None, needed: str = "*") -> DataFrame:
     """The saved workbooks and dumps under ``books_dir`` or, without one, those archived in ``book_files``.
 
-    In a folder, files whose names do not fit the pattern ``needed`` are not even opened.
+    In a folder, files whose names do not fit the pattern ``needed`` are not even opened. Empty files,
+    which Spark's source skips, are added, since they must be reported and can make a name ambiguous.
     """
-    if books_dir:
-        return PortfolioFolders(spark, books_dir).read(name_pattern=needed)
-    return read_file_table(spark, data_dir, "book_files")
+    if not books_dir:
+        return read_file_table(spark, data_dir, "book_files")
+    folders = PortfolioFolders(spark, books_dir)
+    filled, empty = side_by_side(
+        spark, lambda: folders.read(name_pattern=needed), lambda: checkpointed(folders.listing().where("length = 0"))
+    )
+    return filled.union(empty)

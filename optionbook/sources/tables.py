@@ -24,6 +24,9 @@ DataDir = str | Sequence[str]
 NEW_LEDGER, NEW_SNAPSHOT = "trade_legs.parquet", "snapshot_rows.parquet"
 MAX_HOLIDAYS = 10_000
 
+# By default a stream passes over a file whose date is a week older than the newest it has seen.
+ANY_AGE = "36500d"
+
 
 def _folder_with(spark: SparkSession, data_dir: DataDir, name: str) -> str:
     if isinstance(data_dir, str | PathLike):
@@ -77,7 +80,7 @@ def read_for_update(spark: SparkSession, data_dir: DataDir, name: str) -> DataFr
 
 def stream_table(spark: SparkSession, data_dir: DataDir, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """A feed table as a stream of the files that arrive in it. A backlog is worked off in bounded batches."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
     folder, table = Folder(spark, _folder_with(spark, data_dir, name)), f"{name}.parquet"
     if folder.has_file(table):
         # A stream can only watch a folder.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +55,7 @@ def apply_pending_documents(
         run.tables({f"applied/{batch}": apply, f"quarantine/{batch}": rejected_documents(documents)})
         folders.move(documents, F.when(F.col("status") == "ok", UPDATED).otherwise(REJECTED))
 
-    def receive() -> None:
-        _receive_new_files(run, folders, read_table(spark, data_dir, "portfolios"))
-
+    receive = partial(_receive_new_files, run, folders)
     first_contents = with_stamps(read_for_update(spark, data_dir, "snapshot_rows"), TARGET_COLUMNS, PRICE_STAMP)
     side_by_side(spark, lambda: snapshot.create_if_absent(first_contents), receive)
     with folders.few_listing_tasks():
@@ -73,13 +72,13 @@ def apply_pending_documents(
     return written.select("row_id", "section_key", "price", "stamp.export_id", "stamp.created_at")
 
 
-def _receive_new_files(run: Run, folders: PortfolioFolders, portfolios: DataFrame) -> None:
+def _receive_new_files(run: Run, folders: PortfolioFolders) -> None:
     """Number new documents by their time of receipt, and reject the empty ones, which Spark's source skips.
 
     A workbook's documents all have the same name, and a stream reads a path only once. Under its
     number a file is new to the stream, and can no longer be replaced while it is being applied.
     """
-    listing = folders.listing(PENDING, portfolios)
+    listing = folders.listing(PENDING)
     new = checkpointed(listing.where("endswith(file_name, '.json') AND (number IS NULL OR length = 0)"))
     unnumbered, empty = new.selectExpr("count_if(length > 0)", "count_if(length = 0)").first()
     if unnumbered:

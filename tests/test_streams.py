@@ -1,6 +1,7 @@
 """Streams must end up with the batch answer, whatever the order of arrival and wherever they are stopped."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -44,6 +45,7 @@ def test_late_repeated_and_replayed_rows_give_the_batch_result(spark, tmp_path,
     job(spark, data_dir, out)
 
     add_file(data_dir, FEEDS[job], shuffled[half // 2 :])
+    os.utime(f"{data_dir}/{FEEDS[job]}.parquet/part-1.parquet", (1e9, 1e9))
     with stop_after("-changes"), pytest.raises(StreamingQueryException):
         job(spark, data_dir, out)
     assert_same_rows(job(spark, data_dir, out), sql_rows(sql_of(job.__name__), data_dir))

@@ -46,9 +46,12 @@ def test_unknown_columns_are_reported_together(sheet):
         ledger.slice_rows(sheet, ["a", "c", "d"])
 
 
-def test_slice_requests_span_pages_and_refusals_name_all_unknown_columns(spark, tmp_path):
-    legs = [{"leg_id": place, "portfolio_id": 1, "row_pos": place, "symbol": str(place)} for place in range(300)]
+@pytest.mark.parametrize("after_gaps", [[], [5_000, 2**63 - 1]])
+def test_slice_requests_span_pages_and_refusals_name_all_unknown_columns(spark, tmp_path, after_gaps):
+    places = [*range(300), *after_gaps]
+    legs = [{"leg_id": place, "portfolio_id": 1, "row_pos": place, "symbol": str(place)} for place in places]
     bounds = [(63, 65, None), (64, 128, None), (-200, None, None), (0, 1, ["z", "symbol", None, "y", "z"])]
+    bounds += [(5_000, 6_000, None)]
     requests = [
         {"request_id": number, "portfolio_id": 1, "request_kind": "slice"}
         | {"start_row": start, "end_row": end, "column_names": names}

@@ -54,10 +54,14 @@ def test_ledgers_load_from_a_folder_and_bad_books_are_set_aside(spark, tmp_path)
         "live/4/é.xlsx": workbook(LEDGER_ROWS, "Renamed", "B2:H7", "Trades"),
         "live/5/é.xlsx": workbook(LEDGER_ROWS, "LedgerTable", "D2:H7", "Trades"),
         "live/6/é.xlsx": workbook(LEDGER_ROWS, "LedgerTable", "B2:H7", "Moved"),
+        "live/7/é.xlsx": b"",
+        "live/8/é.xlsx": LEDGER,
+        "backup/8/é.xlsx": b"",
+        "stray.txt": b"not in any portfolio's folder",
     }
     for path, content in files.items():
         save(root, path, content)
-    ledger = books.workbook_ledger_ingest(spark, data_with_portfolios(tmp_path, 7), out, str(root))
+    ledger = books.workbook_ledger_ingest(spark, data_with_portfolios(tmp_path, 9), out, str(root))
 
     cells = ["trade_no", "position_code", "symbol", "exp_date", "exit_fill_time", "strike_price", "is_closed", "notes"]
     assert by("row_pos", cells, ledger) == {
@@ -69,6 +73,7 @@ def test_ledgers_load_from_a_folder_and_bad_books_are_set_aside(spark, tmp_path)
     }
     quarantine = rows_of(StoredTable(spark, f"{out}/quarantine").read())
     reasons = ["unreadable", "ambiguous", "missing", "missing_table", "missing_headers", "missing_sheet"]
+    reasons += ["unreadable", "ambiguous"]
     assert by("portfolio_id", "reason", quarantine) == dict(enumerate(reasons, 1))
     assert by("portfolio_id", "detail", quarantine)[5] == "ID, Position"
 
