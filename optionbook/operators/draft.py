@@ -114,10 +114,9 @@ def _draft_by_rank(bids: DataFrame, legs: DataFrame, keys: Sequence[str]) -> Dat
     """Draft groups whose bids all rank the legs alike: the n-th priced bid takes the n-th best leg."""
     gaps = look_up(legs, bids.groupBy(*keys).agg(F.max("price").alias("price")), keys)
     gaps = gaps.selectExpr("*", "abs(premium - price) AS gap")
-    block = F.struct("gap", sheet_block().alias("rows"))
-    ranked = running(gaps, "rank", F.sum, F.lit(1), keys, ["gap", "row_pos", "leg_id"], block)
+    ranked = running(gaps, "rank", F.sum, F.lit(1), keys, ["gap", "row_pos", "leg_id"], ["gap", sheet_block()])
     is_priced = F.col("price").isNotNull().cast("int")
-    counted = running(bids, "priced_so_far", F.sum, is_priced, keys, ["row_pos", "row_id"], sheet_block())
+    counted = running(bids, "priced_so_far", F.sum, is_priced, keys, ["row_pos", "row_id"], [sheet_block()])
     takers = (
         look_up(counted, legs.groupBy(*keys).agg(F.count("*").alias("last_rank")), keys, "inner")
         .selectExpr("*", "priced_so_far + int(price IS NULL) AS rank")

@@ -54,12 +54,11 @@ def bit_of(number: str, condition: str) -> Column:
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_keys_match: bool = False
 ) -> DataFrame:
-    """Join rows to a table that was just aggregated on the same keys.
+    """Join rows to a table with one row per key, in a shape that lets Spark split a hot key.
 
-    A plain join would be fused with that aggregation, and adaptive execution can only split a hot
-    key between tasks if both sides come straight from a shuffle. Adding the keys' hash to the join
-    gives the table, which has one row per key, a shuffle of its own. It is still broadcast whenever
-    its measured size allows.
+    Adaptive execution leaves a skewed join alone if an aggregation before or after it shares its
+    partitioning. Adding the keys' hash to the join keys gives the join a partitioning of its own. The
+    table is still broadcast whenever its size allows.
     """
     if null_keys_match:
         key = F.struct(*keys).alias("_key")
@@ -100,29 +99,28 @@ def running(
     value: Column,
     keys: Sequence[str],
     order: Order,
-    block: Column,
+    blocks: Order,
     including_own: bool = True,
 ) -> DataFrame:
     """Add a running sum, maximum or minimum per key without sorting a whole key in one task.
 
-    ``block`` cuts the order into stretches and must never decrease along it. Each stretch is scanned
-    on its own and then combined with the total of the stretches before it.
+    ``blocks``, from coarse to fine, cut the order into stretches and must never decrease along it. Each
+    stretch is scanned on its own and then combined with the total of the stretches before it, which is
+    again a running aggregate, over the coarser blocks. Without blocks this is a plain window.
     """
-    rows = rows.select("*", block.alias("_block"), value.alias("_value"))
-    stretch = [*keys, "_block"]
-    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy(stretch)
-        .agg(aggregate("_value").alias("_value"))
-        .select(*stretch, aggregate("_value").over(before).alias("_carried"))
-        .where("_carried IS NOT NULL")
-    )
-    within = Window.partitionBy(stretch).orderBy(*order)
-    own = aggregate("_value").over(within.rowsBetween(Window.unboundedPreceding, 0 if including_own else -1))
+    stretch = [*keys, *(f"_block_{len(blocks)}_{level}" for level in range(len(blocks)))]
+    last_row = Window.currentRow if including_own else -1
+    so_far = Window.partitionBy(stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    if not blocks:
+        return rows.withColumn(name, aggregate(value).over(so_far))
+    levels, before = stretch[len(keys) :], f"_before_{len(blocks)}"
+    rows = rows.withColumns({level: F.col(b) if isinstance(b, str) else b for level, b in zip(levels, blocks)})
+    totals = rows.groupBy(stretch).agg(aggregate(value).alias(before))
+    carried = running(totals, before, aggregate, F.col(before), keys, levels, levels[:-1], including_own=False)
     return (
-        look_up(rows, carried, stretch, null_keys_match=True)
-        .withColumn(name, _COMBINE[aggregate](F.col("_carried"), own))
-        .drop("_block", "_value", "_carried")
+        look_up(rows, carried.where(f"{before} IS NOT NULL"), stretch, null_keys_match=True)
+        .withColumn(name, _COMBINE[aggregate](F.col(before), aggregate(value).over(so_far)))
+        .drop(*levels, before)
     )
 
 
@@ -133,7 +131,7 @@ def sheet_block(position: str = "row_pos") -> Column:
 
 def number_in_sheet_order(rows: DataFrame, name: str, keys: Sequence[str], row_key: str) -> DataFrame:
     """Number each key's rows from 1 by ``row_pos``. Null keys form a group like any other."""
-    return running(rows, name, F.sum, F.lit(1), keys, ["row_pos", row_key], sheet_block())
+    return running(rows, name, F.sum, F.lit(1), keys, ["row_pos", row_key], [sheet_block()])
 
 
 def as_of(
@@ -143,12 +141,12 @@ def as_of(
     on: str,
     fact: str,
     aggregate: Aggregate,
-    block: Column | None = None,
+    blocks: Order = (),
 ) -> DataFrame:
     """Give each row the greatest or least ``fact`` among its key's facts with ``on`` up to its own.
 
     Rows and facts are never paired. Both are reduced to distinct points of one axis, and a running
-    aggregate along the axis carries the facts to the rows. Give a ``block`` (see ``running``) unless
+    aggregate along the axis carries the facts to the rows. Give ``blocks`` (see ``running``) unless
     the axis is too coarse to have many distinct points, as prices in cents are.
     """
     points = (
@@ -157,8 +155,4 @@ def as_of(
         .groupBy(*keys, on)
         .agg(aggregate(fact).alias(fact))
     )
-    if block is None:
-        points = points.withColumn(fact, aggregate(fact).over(Window.partitionBy(*keys).orderBy(on)))
-    else:
-        points = running(points, fact, aggregate, F.col(fact), keys, [on], block)
-    return look_up(rows, points, [*keys, on])
+    return look_up(rows, running(points, fact, aggregate, F.col(fact), keys, [on], blocks), [*keys, on])

@@ -73,7 +73,7 @@ def pasted_copies(legs: DataFrame) -> DataFrame:
     )
     # Repeats are rare, so they are found on the narrow key columns before any whole rows are compared.
     repeated = tagged.groupBy(tag).count().where("count > 1")
-    members = tagged.join(measured(repeated), tag, "left_semi")
+    members = look_up(tagged, measured(repeated), tag, "left_semi")
     originals = earliest(members, tag, ["row_pos", "leg_id"]).selectExpr(*tag, "struct(*) AS original")
     return (
         look_up(members, originals, tag, "inner")
@@ -143,14 +143,14 @@ def audit_exit_prices(legs: DataFrame, bars: DataFrame, tolerance: float = 0.02)
         "ticker", "bar_time AS at", "struct(bar_time, bar_id, close_price) AS bar"
     )
     exits, keys = exits.select("*", day), ["ticker", "day"]
-    closes = closes.select("*", day).join(measured(exits.select(keys).distinct()), keys, "left_semi")
+    closes = look_up(closes.select("*", day), measured(exits.select(keys).distinct()), keys, "left_semi")
     status = (
         F.when(F.col("bar").isNull(), "no_bar")
         .when(F.col("exit_und_price").isNull(), "no_exit_price")
         .when(F.expr("abs(exit_und_price - bar.close_price)") > F.col("bar.close_price") * tolerance, "off_market")
         .otherwise("ok")
     )
-    return as_of(exits, closes, keys, "at", "bar", F.max, block=F.expr("unix_seconds(at) div 600")).select(
+    return as_of(exits, closes, keys, "at", "bar", F.max, blocks=[F.expr("unix_seconds(at) div 600")]).select(
         "leg_id", "bar.bar_time", F.col("bar.close_price").alias("market_price"), status.alias("status")
     )
 

@@ -26,7 +26,7 @@ def diff_versions(dumps: DataFrame) -> DataFrame:
         F.struct(*_DUMP_ORDER),
         keys=["portfolio_id"],
         order=_DUMP_ORDER,
-        block=F.expr("unix_seconds(saved_at) div 3600"),
+        blocks=[F.expr("unix_seconds(saved_at) div 3600")],
         including_own=False,
     )
     sides = (

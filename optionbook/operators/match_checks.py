@@ -144,8 +144,8 @@ def least_gap_pairs(positions: DataFrame, legs: DataFrame) -> DataFrame:
         .union(open_short_calls(legs).selectExpr(*CONTRACT, thousandths.format("premium"), "1", "row_pos", "leg_id"))
     )
     points = checkpointed(sides.where("sc_exp_date IS NOT NULL AND sc_strike_price IS NOT NULL AND price IS NOT NULL"))
-    order, block = ["price", "step", "row_pos", "id"], F.struct("price", "step", sheet_block().alias("rows"))
-    walk = running(points, "height", F.sum, F.col("step"), CONTRACT, order, block)
+    order, blocks = ["price", "step", "row_pos", "id"], [F.struct("price", "step"), sheet_block()]
+    walk = running(points, "height", F.sum, F.col("step"), CONTRACT, order, blocks)
     pairs = checkpointed(_pair_neighbours(walk.selectExpr("*", "greatest(height, height - step) AS level")))
     totals = pairs.groupBy(CONTRACT).agg(F.count("leg_id").alias("group_pairs"), F.sum("gap").alias("group_gap"))
     return look_up(pairs, totals.where("group_pairs > 0"), CONTRACT, "inner").select(

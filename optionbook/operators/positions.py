@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionbook.functions.symbols import parse_contract, parse_position_symbol
+from optionbook.operators.keyed import look_up
 from optionbook.operators.ledger import find_campaigns
 from optionbook.sections import OPTION_SECTIONS, Section
 
@@ -30,7 +31,7 @@ def where_visible(snapshot: DataFrame) -> DataFrame:
 def where_selected(snapshot: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Rows inside any worksheet area that their owner has selected, active or not."""
     return (
-        snapshot.join(portfolios.select("portfolio_id", "first_row", "selected_areas"), "portfolio_id")
+        look_up(snapshot, portfolios.select("portfolio_id", "first_row", "selected_areas"), ["portfolio_id"], "inner")
         .where("exists(selected_areas, a -> first_row + row_pos - a.top_row BETWEEN 0 AND a.row_count - 1L)")
         .select(*snapshot.columns)
     )

@@ -147,8 +147,7 @@ def stale_symbols(mentions: DataFrame) -> DataFrame:
     )
     stale = look_up(symbols, newest, ["portfolio_id"], "inner").where("last_failure = newest")
     return (
-        mentions.where("price IS NULL")
-        .join(stale, SYMBOL)
+        look_up(mentions.where("price IS NULL"), stale, SYMBOL, "inner")
         .where("document > priced.document OR priced IS NULL")
         .groupBy(*SYMBOL, "last_price", "priced_at")
         .agg(F.count_distinct("document.created_at").alias("failed_runs"))

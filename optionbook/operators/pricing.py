@@ -64,7 +64,7 @@ def share_outcomes(rows: DataFrame, market: DataFrame) -> DataFrame:
     priced = look_up(with_tickers(rows.select("row_id", "portfolio_id", "row_pos", "symbol")), market, ["ticker"])
     unquoted = priced.groupBy("portfolio_id").agg(F.expr("count(quote) = 0 AS from_bars")).where("from_bars")
     return (
-        priced.join(measured(unquoted), "portfolio_id", "left")
+        look_up(priced, measured(unquoted), ["portfolio_id"])
         .selectExpr(
             "*",
             f"'{EQUITY.key}' AS section_key",
@@ -132,7 +132,7 @@ def _number_by_offsets(outcomes: DataFrame) -> DataFrame:
         F.col("symbol_rows"),
         keys=["portfolio_id"],
         order=["section_no", "symbol_pos", "lookup_symbol"],
-        block=F.struct("section_no", sheet_block("symbol_pos").alias("rows")),
+        blocks=[F.struct("section_no", sheet_block("symbol_pos").alias("rows"))],
     )
     numbered = number_in_sheet_order(outcomes, "row_no", PRICED_SYMBOL, "row_id")
     return look_up(numbered, places, PRICED_SYMBOL, "inner", null_keys_match=True).selectExpr(

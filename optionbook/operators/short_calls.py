@@ -13,7 +13,7 @@ from optionbook.functions.market_time import TradingCalendar, market_date
 from optionbook.functions.symbols import parse_contract, root_of, ticker_of
 from optionbook.functions.trade_text import SHARES_PER_CONTRACT
 from optionbook.functions.values import to_money, to_number, trimmed
-from optionbook.operators.keyed import as_of, measured
+from optionbook.operators.keyed import as_of, look_up, measured
 from optionbook.operators.pricing import with_quotes, with_tickers
 from optionbook.sources.storage import checkpointed
 
@@ -101,7 +101,7 @@ def first_cheap_asks(calls: DataFrame, lines: DataFrame) -> DataFrame:
     calls = calls.withColumnRenamed("canonical_symbol", "contract_symbol")
     highest_limits = calls.groupBy("contract_symbol").agg(F.max(_limit_on(F.col("sc_book_date"))).alias("highest"))
     offers = checkpointed(
-        lines.join(measured(highest_limits), "contract_symbol")
+        look_up(lines, measured(highest_limits), ["contract_symbol"], "inner")
         .withColumn("ask", to_money(F.col("ask")))
         .where("ask > 0 AND ask <= highest")
         .groupBy("contract_symbol", market_date(F.col("fetched_at")).alias("day"), F.col("ask").alias("max_amount"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.operators import price_updates, pricing
+from optionbook.operators.keyed import look_up
 from optionbook.operators.price_updates import TARGET_COLUMNS, price_entries
 from optionbook.plans.defaults import BUSINESS_DAY, RUN_TIME
 from optionbook.plans.pricing import Pricing, record_timings
@@ -83,7 +84,7 @@ def price_refresh(
         NEW_SNAPSHOT, lambda: price_updates.apply_prices(snapshot, published_entries(folders, files, portfolios))
     )
 
-    fetched = outcomes.where("success").join(portfolios, "portfolio_id", "left_semi")
+    fetched = look_up(outcomes.where("success"), portfolios, ["portfolio_id"], "left_semi")
     expected = fetched.select(*price_updates.SYMBOL, "price").distinct()
     checks = run.table("verification", price_updates.verify_prices(refreshed, expected, tolerance))
     if faults := checks.where("status != 'ok'").take(5):

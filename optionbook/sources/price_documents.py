@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from optionbook.functions.json_text import json_object, only_if_string
 from optionbook.functions.market_time import from_market_time
 from optionbook.functions.values import once
+from optionbook.operators.keyed import look_up
 from optionbook.sections import SECTIONS
 from optionbook.sources.tables import DataDir, read_file_table, read_table
 
@@ -67,16 +68,15 @@ def parse_documents(files: DataFrame, portfolios: DataFrame) -> DataFrame:
     """
     sections = ", ".join(_section_of(section.key) for section in SECTIONS)
     # Filters are not pushed below a generator, so this one-row generator has each body parsed only once.
+    parsed = files.withColumn("document", F.explode(F.array(_document_in(F.col("body"))))).select(
+        *files.columns,
+        F.expr("document IS NOT NULL AS is_object"),
+        only_if_string(F.col("document.identity.wkb"), F.col("body"), "$.identity.wkb").alias("workbook"),
+        from_market_time(F.col("document.identity.created")).alias("created_at"),
+        F.expr(f"array({sections}) AS sections"),
+    )
     return (
-        files.withColumn("document", F.explode(F.array(_document_in(F.col("body")))))
-        .select(
-            *files.columns,
-            F.expr("document IS NOT NULL AS is_object"),
-            only_if_string(F.col("document.identity.wkb"), F.col("body"), "$.identity.wkb").alias("workbook"),
-            from_market_time(F.col("document.identity.created")).alias("created_at"),
-            F.expr(f"array({sections}) AS sections"),
-        )
-        .join(portfolios.select("portfolio_id", "snapshot_book"), "portfolio_id", "left")
+        look_up(parsed, portfolios.select("portfolio_id", "snapshot_book"), ["portfolio_id"])
         .selectExpr(*files.columns, f"{_STATUS} AS status", "created_at", "sections")
         .withColumn("body", F.expr("IF(status = 'ok', NULL, body)"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import from_market_time
-from optionbook.operators.keyed import measured, running
+from optionbook.operators.keyed import look_up, measured, running
 from optionbook.operators.price_updates import price_entries
 from optionbook.operators.pricing import SECTION, all_sections, number_outcomes, section_number
 from optionbook.sections import SECTIONS
@@ -55,7 +55,7 @@ def write_documents(outcomes: DataFrame, portfolios: DataFrame, folders: Portfol
     Its lists are rendered in chunks by many tasks, and the task that writes the file only strings
     finished text together. ``created`` is market time.
     """
-    outcomes = outcomes.join(portfolios, "portfolio_id", "left_semi")
+    outcomes = look_up(outcomes, portfolios, ["portfolio_id"], "left_semi")
     pieces = (
         _document_starts(portfolios, created)
         .unionByName(_section_frames(outcomes, portfolios), allowMissingColumns=True)
@@ -133,7 +133,7 @@ def published_entries(folders: PortfolioFolders, files: DataFrame, portfolios: D
 
 def _entries_in_lines(lines: DataFrame) -> DataFrame:
     def count_along(rows: DataFrame, name: str, condition: Column, *keys: str) -> DataFrame:
-        return running(rows, name, F.sum, condition.cast("int"), keys, ["line_no"], block=F.col("split_start"))
+        return running(rows, name, F.sum, condition.cast("int"), keys, ["line_no"], blocks=["split_start"])
 
     line = F.col("line")
     created_at = from_market_time(F.regexp_extract(line, r'"created":"([^"]*)"},\z', 1)).alias("created_at")

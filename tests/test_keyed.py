@@ -21,12 +21,12 @@ def rows(spark):
     )
 
 
+@pytest.mark.parametrize("widths", [[65_536], [200_000, 20_000]])
 @pytest.mark.parametrize(("aggregate", "including_own"), [(F.sum, True), (F.max, False), (F.min, True)])
-def test_running_in_blocks_equals_one_window(rows, aggregate, including_own):
+def test_running_in_blocks_equals_one_window(rows, aggregate, including_own, widths):
     whole = Window.partitionBy("key").orderBy("row_pos").rowsBetween(Window.unboundedPreceding, including_own - 1)
-    blocked = keyed.running(
-        rows, "result", aggregate, F.col("value"), ["key"], ["row_pos"], keyed.sheet_block(), including_own
-    )
+    blocks = [F.expr(f"row_pos div {width}") for width in widths]
+    blocked = keyed.running(rows, "result", aggregate, F.col("value"), ["key"], ["row_pos"], blocks, including_own)
     assert_same_rows(blocked, rows.withColumn("result", aggregate("value").over(whole)))
 
 
@@ -39,8 +39,8 @@ def test_as_of_equals_comparing_every_pair(rows, blocked):
         row["id"]: max((f["fact"] for f in known if f["key"] == row["key"] and f["at"] <= row["at"]), default=None)
         for row in rows_of(probes)
     }
-    block = F.expr("at div 4") if blocked else None
-    assert by("id", "fact", keyed.as_of(probes, facts, ["key"], "at", "fact", F.max, block)) == expected
+    blocks = [F.expr("at div 4")] if blocked else []
+    assert by("id", "fact", keyed.as_of(probes, facts, ["key"], "at", "fact", F.max, blocks)) == expected
 
 
 def test_look_up_lets_spark_split_a_hot_key(spark):
