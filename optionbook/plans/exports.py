@@ -39,12 +39,20 @@ def price_export_write(
     data_dir: DataDir,
     out_dir: str | None = None,
     exports_dir: str | None = None,
+    scope: str = "all",
     run_time: datetime = RUN_TIME,
+    quote_provider: Provider | None = None,
+    chain_provider: Provider | None = None,
 ) -> DataFrame:
-    """Publish one price document per portfolio under ``exports_dir``, and return their entries as read back."""
-    run = Run(spark, out_dir, "price_export_write", data_dir=data_dir, exports_dir=exports_dir, run_time=run_time)
+    """Publish one price document per portfolio under ``exports_dir``, and return their entries as read back.
+
+    The documents stay pending, for a stream or a workbook's own macro to apply. Also writes ``outcomes``.
+    """
+    settings = {"data_dir": data_dir, "exports_dir": exports_dir, "scope": scope, "run_time": run_time}
+    run = Run(spark, out_dir, "price_export_write", **settings)
     folders = PortfolioFolders(spark, exports_dir or run.path("exports"))
-    stages = Pricing(spark, data_dir, run_time.date())
+    answers_in = run if quote_provider or chain_provider else None
+    stages = Pricing(spark, data_dir, run_time.date(), answers_in, scope, None, quote_provider, chain_provider)
     _publish(run, run.table("outcomes", lambda: stages.outcomes), stages.portfolios, folders, run_time)
     entries = published_entries(folders, published_files(folders, stages.portfolios), stages.portfolios)
     return entries.select("portfolio_id", "section_key", "entry_no", "file_name", "symbol", "price")

@@ -139,6 +139,13 @@ def test_large_portfolios_are_numbered_like_small_ones(spark):
     assert_same_rows(number_outcomes(outcomes, portfolio_rows=200), number_outcomes(outcomes))
 
 
+def test_prices_from_a_provider_can_be_published_without_applying_them(spark, data_dir, tmp_path, vendor):
+    entries = exports.price_export_write(spark, data_dir, exports_dir=str(tmp_path / "exports"), **vendor.both)
+    assert by("symbol", "price", entries) == {"AA_17": 55.5, "AA_4.1": 55.5, "É": 55.5, CALL: 1.25, f" {CALL}": 1.1}
+    assert set(vendor.requests().values()) == {1}
+    assert len(list((tmp_path / "exports").glob("pending/*/*.json"))) == len(PORTFOLIOS)
+
+
 def test_a_refresh_stopped_midway_reuses_its_prices_and_archives_last(spark, data_dir, tmp_path, vendor):
     out, folders = tmp_path / "out", tmp_path / "exports"
     pending = folders / "pending" / "1"
