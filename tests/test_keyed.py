@@ -43,9 +43,13 @@ def test_as_of_equals_comparing_every_pair(rows, blocked):
     assert by("id", "fact", keyed.as_of(probes, facts, ["key"], "at", "fact", F.max, blocks)) == expected
 
 
-def test_look_up_lets_spark_split_a_hot_key(spark):
+@pytest.mark.parametrize("aggregated", ["before", "after"])
+def test_look_up_lets_spark_split_a_hot_key(spark, aggregated):
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, -1, id % 5000) AS key", "uuid() AS text")
-    counts = rows.groupBy("key").count()
+    if aggregated == "before":
+        counts, result_keys = rows.groupBy("key").count(), []
+    else:
+        counts, result_keys = spark.range(-1, 5000).selectExpr("id AS key", "id AS count"), ["key"]
     settings = {
         "spark.sql.shuffle.partitions": 16,
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -55,7 +59,7 @@ def test_look_up_lets_spark_split_a_hot_key(spark):
     }
 
     def is_split(joined):
-        result = joined.agg(F.max("text"), F.sum("count"))
+        result = joined.groupBy(result_keys).agg(F.max("text"), F.sum("count"))
         result.collect()
         return "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
