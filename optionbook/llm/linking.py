@@ -14,7 +14,7 @@ first, and every link is confirmed on the shingles themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +36,14 @@ TILE_SHINGLES = 500_000
 _NODE_SHINGLES = 2_000
 
 
-def _sketches(texts: DataFrame, scheme: MinHash) -> DataFrame:
-    def sketch(batches: Batches) -> Batches:
-        for batch in text_slices(batches, 1 << 19):
-            yield pa.record_batch({"item": batch["item"], **scheme.sketch(utf8(batch["text"]))})
+def sketch_batches(batches: Batches, scheme: MinHash) -> Batches:
+    """Each row's ``item`` with the ``minhash.SKETCH`` of its ``text``."""
+    for batch in text_slices(batches, 1 << 19):
+        yield pa.record_batch({"item": batch["item"], **scheme.sketch(utf8(batch["text"]))})
 
-    sketches = texts.mapInArrow(sketch, StructType([texts.schema["item"], *StructType.fromDDL(SKETCH)]))
-    # Storing pins the numbers, and no result depends on them.
-    return stored(sketches.withColumn("node", F.monotonically_increasing_id()))
+
+def sketch_schema(texts: DataFrame) -> StructType:
+    return StructType([texts.schema["item"], *StructType.fromDDL(SKETCH)])
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
@@ -146,13 +146,17 @@ def _remaining_links(tiles: DataFrame, nodes: DataFrame, scheme: MinHash) -> Dat
     return filled.mapInArrow(search, "left long, right long")
 
 
-def similar_groups(texts: DataFrame, scheme: MinHash) -> DataFrame:
+def similar_groups(texts: DataFrame, scheme: MinHash, sketches: DataFrame | None = None) -> DataFrame:
     """For each row (``item``, ``text``): ``item``, ``n_shingles`` and the ``label`` of its component.
 
     ``item`` may be of any type that can be joined on, and must determine the text. Labels are arbitrary
-    numbers. A text without words is a component of its own.
+    numbers. A text without words is a component of its own. A caller that makes its texts in Python can
+    pass ``sketches`` from that same step, which spares each task a second Python process.
     """
-    sketches = _sketches(texts, scheme)
+    if sketches is None:
+        sketches = texts.mapInArrow(partial(sketch_batches, scheme=scheme), sketch_schema(texts))
+    # Storing pins the numbers, and no result depends on them.
+    sketches = stored(sketches.withColumn("node", F.monotonically_increasing_id()))
     filled = sketches.where("n_shingles > 0")
     copies = _copies(filled)
     members = _bucket_members(filled.join(copies, "node", "left_anti"))

@@ -12,6 +12,7 @@ they differ, which is at the edges of a passage.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from optionbook.llm.arrays import Batches, owners, ranges, run_offsets, span_hashes, split_words, text_slices, utf8
 from optionbook.llm.documents import cut_spans, keyed_texts
 from optionbook.llm.frames import lookup_table, stored, with_first_flag
-from optionbook.llm.linking import similar_groups
+from optionbook.llm.linking import similar_groups, sketch_batches, sketch_schema
 from optionbook.llm.minhash import MinHash
 from optionbook.operators.keyed import look_up
 from optionbook.session import ship_with_tasks
@@ -35,8 +36,8 @@ PARAGRAPH_SCHEME = MinHash(shingle_words=5, percent=80, n_hashes=128, max_miss=1
 _SPAN = ["doc", "start", "end"]
 
 
-def _span_schema(texts: DataFrame, more: str) -> StructType:
-    return StructType([texts.schema["doc"], *StructType.fromDDL(f"start int, end int, {more}")])
+def _span_schema(texts: DataFrame, *more: str) -> StructType:
+    return StructType([texts.schema["doc"], *StructType.fromDDL(", ".join(["start int", "end int", *more]))])
 
 
 def _span_batch(docs: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, **more) -> pa.RecordBatch:
@@ -44,28 +45,27 @@ def _span_batch(docs: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.n
     return pa.record_batch(spans | more)
 
 
-def _paragraphs(texts: DataFrame, min_words: int) -> DataFrame:
-    """The span and ``text`` of each line of at least so many words."""
-
-    def split(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            found = []
-            for row, text in enumerate(utf8(batch["text"])):
-                start = 0
-                for line in text.split(b"\n"):
-                    if len(line) >= min_words and len(line.split(None, min_words - 1)) == min_words:
-                        found.append((row, start, start + len(line) + 1, line))
-                    start += len(line) + 1
-            if found:
-                *places, lines = zip(*found)
-                yield _span_batch(batch["doc"], *map(np.array, places), text=pa.array(lines, pa.binary()))
-
-    return texts.mapInArrow(split, _span_schema(texts, "text binary"))
+def _paragraphs(batches: Batches, min_words: int) -> Batches:
+    """The ``text`` of each line of at least so many words, with its span as the ``item``."""
+    for batch in text_slices(batches):
+        found = []
+        for row, text in enumerate(utf8(batch["text"])):
+            start = 0
+            for line in text.split(b"\n"):
+                if len(line) >= min_words and len(line.split(None, min_words - 1)) == min_words:
+                    found.append((row, start, start + len(line) + 1, line))
+                start += len(line) + 1
+        if found:
+            *places, lines = zip(*found)
+            spans = _span_batch(batch["doc"], *map(np.array, places)).to_struct_array()
+            yield pa.record_batch({"item": spans, "text": pa.array(lines, pa.binary())})
 
 
 def _similar_paragraphs(texts: DataFrame, min_words: int, scheme: MinHash) -> DataFrame:
-    paragraphs = _paragraphs(texts, min_words).select(F.struct(*_SPAN).alias("item"), "text")
-    clusters = with_first_flag(similar_groups(paragraphs, scheme), ["label"], ["item"])
+    split = partial(_paragraphs, min_words=min_words)
+    paragraphs = texts.mapInArrow(split, StructType().add("item", _span_schema(texts)).add("text", "binary"))
+    sketches = texts.mapInArrow(lambda batches: sketch_batches(split(batches), scheme), sketch_schema(paragraphs))
+    clusters = with_first_flag(similar_groups(paragraphs, scheme, sketches), ["label"], ["item"])
     return clusters.where("NOT is_first").select("item.*")
 
 

@@ -33,8 +33,8 @@ from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SHARD_TOKENS = 6_000_000
-SLICE_BYTES = 6 << 20
+SHARD_TOKENS = 4_000_000
+SLICE_BYTES = 4 << 20
 SCORING_TASK_BYTES = 48 << 20
 
 _END, _ROOT = 1, 0

@@ -18,7 +18,7 @@ from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MERGE_ENTRIES = 1_000_000
+MERGE_ENTRIES = 400_000
 
 Block = list[bytes]
 
