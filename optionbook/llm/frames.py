@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from optionbook.operators.keyed import look_up
+from optionbook.session import session_setting
 from optionbook.sources.storage import shared_folder
 
 BROADCAST_BYTES = 16 << 20
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager:
+    """A context in which long texts reach Python in batches that fit an executor's memory outside its heap."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a table in the shared folder, where it outlives any executor.
 
@@ -22,7 +29,8 @@ def stored(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    frame.write.options(compression="zstd", **{"parquet.block.size": 16 << 20}).parquet(path)
+    with small_arrow_batches(spark):
+        frame.write.options(compression="zstd", **{"parquet.block.size": 16 << 20}).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

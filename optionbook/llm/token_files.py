@@ -15,6 +15,7 @@ import math
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import starmap
 from pathlib import Path
 
 import numpy as np
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from optionbook.llm.arrays import Batches, list_array, offsets_of, text_slices, utf8
 from optionbook.llm.documents import keyed_texts, text_bytes
-from optionbook.llm.frames import stored
+from optionbook.llm.frames import small_arrow_batches, stored
 from optionbook.llm.varbyte import decode_numbers, encode_numbers
 from optionbook.llm.word_tokenizer import WordTokenizer
-from optionbook.session import ship_with_tasks
+from optionbook.session import session_setting, ship_with_tasks
 from optionbook.sources.storage import Folder
-from optionbook.sources.task_files import whole_file
+from optionbook.sources.task_files import locate, whole_file
 
 ship_with_tasks(__name__)
 
@@ -37,7 +38,7 @@ ship_with_tasks(__name__)
 HEADER = "<4sQIIQI"
 MAGIC = b"RVB1"
 
-BLOCK_TEXT_BYTES = 4 << 20
+BLOCK_TEXT_BYTES = 3 << 20
 PART_TEXT_BYTES = 160 << 20
 
 
@@ -87,27 +88,26 @@ def encode_block(start: int, doc_ids: pa.Array, lengths: np.ndarray, ranks: np.n
     return struct.pack(HEADER, MAGIC, start, len(doc_ids), doc_ids.null_count, len(body), zlib.crc32(body)) + body
 
 
-def decode_blocks(content: bytes | memoryview) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+def decode_blocks(file: pa.NativeFile) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
     """The arguments of ``encode_block`` for each block of a file. A damaged file raises ``ValueError``."""
-    rest, header_size = np.frombuffer(content, np.uint8), struct.calcsize(HEADER)
-    while len(rest):
-        header, rest = rest[:header_size].tobytes().ljust(header_size, b"\xff"), rest[header_size:]
-        magic, start, n_docs, n_unnamed, size, checksum = struct.unpack(HEADER, header)
-        if magic != MAGIC or size > len(rest) or zlib.crc32(rest[:size]) != checksum:
+    header_size = struct.calcsize(HEADER)
+    while header := file.read(header_size):
+        magic, start, n_docs, n_unnamed, size, checksum = struct.unpack(HEADER, header.ljust(header_size, b"\xff"))
+        if magic != MAGIC or size > file.size() - file.tell() or zlib.crc32(body := file.read(size)) != checksum:
             raise ValueError("A token file is damaged or cut off")
-        doc_ids, lengths, coded, rest = np.split(rest, [8 * n_docs, 12 * n_docs, size])
+        doc_ids, lengths, coded = np.split(np.frombuffer(body, np.uint8), [8 * n_docs, 12 * n_docs])
         count = int(lengths.view("<u4").sum())
         ranks = decode_numbers(*np.split(coded, [-(-count // 4)]), count)
         yield start, pa.array(doc_ids.view("<i8"), mask=np.arange(n_docs) < n_unnamed), lengths.view("<u4"), ranks
 
 
 def _write_blocks(blocks: DataFrame, folder: Folder) -> None:
-    ids_by_rank = _ids_by_rank(blocks)
+    spark, ids_by_rank = blocks.sparkSession, _ids_by_rank(blocks)
     rank_of = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
     sizes = dict(blocks.groupBy("part").sum("n_tokens").collect())
     part_starts = offsets_of([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])
-    shared, uri = blocks.sparkSession.sparkContext.broadcast((rank_of, part_starts)), folder.uri
+    shared, uri = spark.sparkContext.broadcast((rank_of, part_starts)), folder.uri
 
     def coded(batches: Batches) -> Iterator[tuple[range, bytes]]:
         ranks, starts = shared.value
@@ -130,7 +130,8 @@ def _write_blocks(blocks: DataFrame, folder: Folder) -> None:
             yield pa.record_batch({"start": [start]})
 
     folder.create(".")
-    n_files = blocks.drop("used", "counts").mapInArrow(write, "start long").count()
+    with small_arrow_batches(spark), session_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", 2):
+        n_files = blocks.drop("used", "counts").mapInArrow(write, "start long").count()
     manifest = {"n_tokens": int(part_starts[-1]), "n_files": n_files, "ids_by_rank": ids_by_rank.tolist()}
     folder.write_note("manifest.json", manifest)
 
@@ -157,23 +158,26 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     The ids are an array or, with ``as_bytes``, little-endian unsigned 32-bit integers in one binary value.
     """
-    manifest = Folder(spark, folder).read_note("manifest.json")
-    ids_by_rank = spark.sparkContext.broadcast(np.array(manifest["ids_by_rank"], "<i4"))
+    location = Folder(spark, folder)
+    manifest, uri = location.read_note("manifest.json"), location.uri
+    ids_by_rank = np.array(manifest["ids_by_rank"], "<i4")
+
+    def documents_of(start: int, doc_ids: pa.Array, lengths: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
+        ids, offsets = ids_by_rank[ranks], offsets_of(lengths)
+        buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)]
+        lists = pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers) if as_bytes else list_array(ids, offsets)
+        places = {"start": start + offsets[:-1], "n_tokens": np.diff(offsets)}
+        return pa.record_batch({"doc_id": doc_ids, **places, "token_ids": lists})
 
     def read(batches: Batches) -> Batches:
-        for content in (content for batch in batches for content in batch["content"]):
-            for start, doc_ids, lengths, ranks in decode_blocks(content.as_buffer()):
-                ids, offsets = ids_by_rank.value[ranks], offsets_of(lengths)
-                if as_bytes:
-                    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)]
-                    lists = pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers)
-                else:
-                    lists = list_array(ids, offsets)
-                places = {"start": start + offsets[:-1], "n_tokens": np.diff(offsets)}
-                yield pa.record_batch({"doc_id": doc_ids, **places, "token_ids": lists})
+        file_system, root = locate(uri)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with file_system.open_input_file(f"{root}/{name}") as file:
+                yield from starmap(documents_of, decode_blocks(file))
 
+    # Spark lists the files and deals them out by size. Tasks read them, so only one block is in memory.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens").load(folder)
     if (found := len(files.inputFiles())) != manifest["n_files"]:
         raise ValueError(f"{folder} has {found} token files instead of {manifest['n_files']}")
     schema = f"doc_id long, start long, n_tokens long, token_ids {'binary' if as_bytes else 'array<int>'}"
-    return files.select("content").mapInArrow(read, schema)
+    return files.select(F.substring_index("path", "/", -1).alias("name")).mapInArrow(read, schema)

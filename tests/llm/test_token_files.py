@@ -83,7 +83,7 @@ def test_a_damaged_file_is_refused(damage):
     # The damage is made up for the test.
     block = token_files.encode_block(0, pa.array([4]), np.array([3]), np.array([0, 1, 2]))
     with pytest.raises(ValueError, match="damaged"):
-        list(token_files.decode_blocks(damage(block)))
+        list(token_files.decode_blocks(pa.BufferReader(damage(block))))
 
 
 def test_empty_table(spark, tmp_path, vocabulary):
