@@ -22,10 +22,22 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optionbook.llm.arrays import Batches, find, mix, offsets_of, owners, split_words, text_slices, utf8
+from optionbook.llm.arrays import (
+    Batches,
+    find,
+    mix,
+    offsets_of,
+    owners,
+    rows_as_lists,
+    sorted_groups,
+    split_words,
+    text_slices,
+    utf8,
+)
 from optionbook.llm.documents import keyed_texts, text_bytes
 from optionbook.llm.frames import stored, stored_with
 from optionbook.llm.word_shards import Block, CountIndex, WordCounts, add_up, merge_blocks, pack, unpack
@@ -38,6 +50,7 @@ SLICE_BYTES = 4 << 20
 SCORING_TASK_BYTES = 48 << 20
 
 _END, _ROOT = 1, 0
+_SUMS = ("n_tokens", "n_known", "base_score", "score")
 _BLOCKS = "shard int, block array<binary>"
 
 
@@ -240,7 +253,7 @@ def fit(
 
 
 def _partial_scores(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> DataFrame:
-    """Per ``key`` and shard, the sums over a text's tokens in that shard.
+    """Per ``slice`` of the texts and shard, lists of each text's ``key`` and its sums over the shard's tokens.
 
     A shard's share of the tasks follows its share of the tokens, so the one with a very frequent word is
     copied to many. A task gets its shard's counts first, and then streams through the requests.
@@ -257,12 +270,12 @@ def _partial_scores(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> D
         for batch in text_slices(batches, SLICE_BYTES):
             (tokens, lengths), keys = _tokens(batch), np.asarray(batch["key"])
             entries = WordCounts.of(tokens, owners(lengths) * n_nodes + tree.states(tokens))
-            blocks = []
+            blocks, name = [], keys.sum(keepdims=True) & (2**63 - 1)
             for shard, part in entries.by_shard(len(copies)):
                 row, state = np.divmod(part.label, n_nodes)
                 present = np.bincount(row, minlength=len(keys)) > 0
-                block = part._replace(label=state).packed() + pack(np.cumsum(present)[row] - 1, keys[present])
-                blocks.append((first_task[shard] + keys[0] % copies[shard], block))
+                block = part._replace(label=state).packed() + pack(np.cumsum(present)[row] - 1, keys[present], name)
+                blocks.append((first_task[shard] + name[0] % copies[shard], block))
             yield _block_batch(blocks)
 
     def answer(batches: Batches) -> Batches:
@@ -274,25 +287,32 @@ def _partial_scores(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> D
                 if len(block) == 4:
                     words, counts = entries.words, CountIndex(entries, n_nodes)
                     continue
-                (row, keys), known = unpack(block[4:]), find(words, entries.words)
+                (row, keys, name), known = unpack(block[4:]), find(words, entries.words)
                 terms = {
                     "n_tokens": 1,
                     "n_known": (known >= 0)[entries.word],
                     "base_score": np.log10(tree.probability(counts, known, np.zeros_like(known)))[entries.word],
                     "score": np.log10(tree.probability(counts, known[entries.word], entries.label)),
                 }
-                sums = {name: np.bincount(row, entries.count * term) for name, term in terms.items()}
-                yield pa.record_batch({"key": keys, **sums})
+                sums = {"key": keys} | {total: np.bincount(row, entries.count * term) for total, term in terms.items()}
+                yield pa.record_batch({"slice": name} | {column: rows_as_lists(sums[column][None]) for column in sums})
 
     return (
         model.counts.mapInArrow(offer, _BLOCKS)
         .union(texts.select("key", "text").mapInArrow(request, _BLOCKS))
         .repartitionById(int(first_task[-1]), "shard")
         .sortWithinPartitions("shard", F.size("block"))
-        .mapInArrow(answer, "key long, n_tokens double, n_known double, base_score double, score double")
+        .mapInArrow(answer, "slice long, key array<long>, " + ", ".join(f"{name} array<double>" for name in _SUMS))
     )
 
 
+def _add_up_slices(batches: Batches) -> Batches:
+    for answers in sorted_groups(batches, "slice"):
+        keys, *parts = (np.asarray(pc.list_flatten(answers[name])) for name in ("key", *_SUMS))
+        row, keys = pd.factorize(keys)
+        yield pa.record_batch({"key": keys} | {name: np.bincount(row, part) for name, part in zip(_SUMS, parts)})
+
+
 def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """One row per input row: ``doc``, ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -304,8 +324,10 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """
     texts = keyed_texts(docs).withColumn("key", F.shiftrightunsigned(F.xxhash64("doc"), 1))
     partial = _partial_scores(texts, model, math.ceil(text_bytes(docs) / SCORING_TASK_BYTES))
-    sums = partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
+    by_slice = partial.repartition("slice").sortWithinPartitions("slice")
+    sums = stored(by_slice.mapInArrow(_add_up_slices, "key long, " + ", ".join(f"{name} double" for name in _SUMS)))
     # Repeated rows share a key, so their sums are divided among them again.
+    sums = sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS))
     rows = texts.groupBy("key", "doc").count().join(sums, "key")
     return rows.withColumn("row", F.explode(F.sequence(F.lit(1), "count"))).selectExpr(
         "doc",
