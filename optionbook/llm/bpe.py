@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from optionbook.llm.arrays import Batches, list_array, offsets_of, sorted_groups, text_slices
 from optionbook.llm.documents import keyed_texts
+from optionbook.llm.frames import use_small_arrow_batches
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -140,6 +141,7 @@ def encode(
     """
     if chunk_chars < 1 or overlap < 0:
         raise ValueError("chunk_chars must be positive and overlap must not be negative")
+    use_small_arrow_batches(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
     schema = "doc_id long, token_ids array<int>" + ", decoded binary" * round_trip
 
@@ -173,6 +175,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     They need not be UTF-8. A null list, or one with a null or unknown id, gives null.
     """
+    use_small_arrow_batches(encoded.sparkSession)
     vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def concatenate(batches: Batches) -> Batches:

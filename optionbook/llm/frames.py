@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from optionbook.operators.keyed import look_up
-from optionbook.session import session_setting
 from optionbook.sources.storage import shared_folder
 
 BROADCAST_BYTES = 16 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def small_arrow_batches(spark: SparkSession) -> AbstractContextManager:
-    """A context in which long texts reach Python in batches that fit an executor's memory outside its heap."""
-    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Have long texts reach Python in batches that fit beside an executor's heap, unless a size is set already."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 8 << 20)
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -29,8 +30,8 @@ def stored(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    with small_arrow_batches(spark):
-        frame.write.options(compression="zstd", **{"parquet.block.size": 16 << 20}).parquet(path)
+    use_small_arrow_batches(spark)
+    frame.write.options(compression="zstd", **{"parquet.block.size": 16 << 20}).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -55,11 +56,6 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, where Spark would compute it again for each use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def uniform(*seeds: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random, yet is the same on every run and retry."""
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(1 << 52)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from optionbook.llm.arrays import PLAIN_WORDS, Batches, mix, owners, split_words, text_slices, utf8
 from optionbook.llm.documents import keyed_texts
-from optionbook.llm.frames import stored, uniform, with_total_before
+from optionbook.llm.frames import stored, uniform, use_small_arrow_batches, with_total_before
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,6 +48,7 @@ def count_features(docs: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
+    use_small_arrow_batches(docs.sparkSession)
     by_task = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket long, n long")
     sums = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(n_buckets)

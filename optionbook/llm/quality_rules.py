@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from optionbook.functions.values import once
 from optionbook.llm.documents import WORD, doc_key, keyed_rows, text_or_empty
-from optionbook.llm.frames import bind, lookup_table, stored
+from optionbook.llm.frames import lookup_table, stored
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -69,7 +70,7 @@ def _repeat_words(words: Column) -> Column:
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)
         .when(distinct_hashes > F.size(words) - WINDOW_WORDS, 0)
-        .otherwise(bind(bind(F.sort_array(windows), repeated_starts), covered))
+        .otherwise(once(once(F.sort_array(windows), repeated_starts), covered))
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from optionbook.llm.arrays import Batches, list_array, offsets_of, text_slices, utf8
 from optionbook.llm.documents import keyed_texts, text_bytes
-from optionbook.llm.frames import small_arrow_batches, stored
+from optionbook.llm.frames import stored
 from optionbook.llm.varbyte import decode_numbers, encode_numbers
 from optionbook.llm.word_tokenizer import WordTokenizer
 from optionbook.session import session_setting, ship_with_tasks
@@ -130,7 +130,7 @@ def _write_blocks(blocks: DataFrame, folder: Folder) -> None:
             yield pa.record_batch({"start": [start]})
 
     folder.create(".")
-    with small_arrow_batches(spark), session_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", 2):
+    with session_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", 2):
         n_files = blocks.drop("used", "counts").mapInArrow(write, "start long").count()
     manifest = {"n_tokens": int(part_starts[-1]), "n_files": n_files, "ids_by_rank": ids_by_rank.tolist()}
     folder.write_note("manifest.json", manifest)
