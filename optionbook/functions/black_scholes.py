@@ -18,31 +18,62 @@ ship_with_tasks(__name__)
 
 LOWEST_VOLATILITY = 0.01
 HIGHEST_VOLATILITY = 5.0
-_HALVINGS = 48
+_MAX_STEPS, _PRECISION = 100, 1e-13
+_GRID_STEP, _GRID_END = 1 / 64, 38
+_GRID = np.arange(-_GRID_END, _GRID_END + _GRID_STEP, _GRID_STEP)
+_CDF_ON_GRID = np.array([math.erfc(-x / math.sqrt(2)) / 2 for x in _GRID])
 
 
-def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.erfc, (-x / math.sqrt(2)).tolist()), float, len(x)) / 2
+def _density(x: np.ndarray) -> np.ndarray:
+    return np.exp(-x * x / 2) / math.sqrt(2 * math.pi)
+
+
+def normal_cdf(x: np.ndarray) -> np.ndarray:
+    """The table's nearest value, plus the integral of the density from there by Gauss's three-point rule."""
+    x = np.clip(x, -_GRID_END, _GRID_END)
+    nearest = np.rint((x + _GRID_END) / _GRID_STEP).astype(int)
+    middle, half = (x + _GRID[nearest]) / 2, (x - _GRID[nearest]) / 2
+    outer = _density(middle - half * math.sqrt(0.6)) + _density(middle + half * math.sqrt(0.6))
+    return _CDF_ON_GRID[nearest] + half * (8 * _density(middle) + 5 * outer) / 9
+
+
+def _call(terms: np.ndarray, volatility: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By how much the calls' values exceed their prices, their deltas, and their vegas."""
+    spot, strike, years, price = terms
+    deviation = volatility * np.sqrt(years)
+    d1 = (np.log(spot) - np.log(strike)) / deviation + deviation / 2
+    delta = normal_cdf(d1)
+    return spot * delta - strike * normal_cdf(d1 - deviation) - price, delta, spot * _density(d1) * np.sqrt(years)
+
+
+def _volatilities(terms: np.ndarray) -> np.ndarray:
+    """Newton's steps within a shrinking bracket, which is halved where a step would leave it or gains too little."""
+    low, high = (np.full(terms.shape[1], bound) for bound in (LOWEST_VOLATILITY, HIGHEST_VOLATILITY))
+    found, moved, rows = (low + high) / 2, high - low, np.arange(terms.shape[1])
+    for _ in range(_MAX_STEPS):
+        now = found[rows]
+        excess, _, vega = _call(terms[:, rows], now)
+        low, high = np.where(excess < 0, now, low), np.where(excess < 0, high, now)
+        with np.errstate(all="ignore"):
+            newton = now - excess / vega
+        is_good = (low <= newton) & (newton <= high) & (2 * np.abs(newton - now) <= moved)
+        found[rows] = np.where(is_good, newton, (low + high) / 2)
+        moved = np.abs(found[rows] - now)
+        rows, low, high, moved = [values[moved > _PRECISION] for values in (rows, low, high, moved)]
+        if not len(rows):
+            break
+    return found
 
 
 def _solve(spot: pd.Series, strike: pd.Series, years: pd.Series, price: pd.Series) -> pd.DataFrame:
-    spot, strike, years, price = (column.to_numpy(float) for column in (spot, strike, years, price))
-    moneyness, root_years = np.log(spot) - np.log(strike), np.sqrt(years)
-
-    def value_and_delta(volatility: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        deviation = volatility * root_years
-        d1 = moneyness / deviation + deviation / 2
-        delta = _normal_cdf(d1)
-        return spot * delta - strike * _normal_cdf(d1 - deviation), delta
-
-    low, high = np.full_like(spot, LOWEST_VOLATILITY), np.full_like(spot, HIGHEST_VOLATILITY)
-    in_range = (value_and_delta(low)[0] <= price) & (price <= value_and_delta(high)[0])
-    for _ in range(_HALVINGS):
-        middle = (low + high) / 2
-        too_cheap = value_and_delta(middle)[0] < price
-        low, high = np.where(too_cheap, middle, low), np.where(too_cheap, high, middle)
-    volatility = np.where(in_range, (low + high) / 2, np.nan)
-    return pd.DataFrame({"implied_vol": volatility, "call_delta": value_and_delta(volatility)[1]})
+    terms = np.array([column.to_numpy(float) for column in (spot, strike, years, price)])
+    rows = np.flatnonzero(((terms > 0) & np.isfinite(terms)).all(axis=0))
+    least, most = (_call(terms[:, rows], bound)[0] for bound in (LOWEST_VOLATILITY, HIGHEST_VOLATILITY))
+    rows = rows[(least <= 0) & (most >= 0)]
+    volatility, delta = np.full((2, terms.shape[1]), np.nan)
+    volatility[rows] = _volatilities(terms[:, rows])
+    delta[rows] = _call(terms[:, rows], volatility[rows])[1]
+    return pd.DataFrame({"implied_vol": volatility, "call_delta": delta})
 
 
 def implied_call(spot: Column, strike: Column, years: Column, price: Column) -> Column:

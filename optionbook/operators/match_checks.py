@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from optionbook.operators.closeout import CAMPAIGN, CONTRACT, EXPIRY, POSITION_COLUMNS, open_short_calls
@@ -11,6 +11,8 @@ from optionbook.operators.keyed import look_up, running, sheet_block
 from optionbook.operators.positions import with_trade_keys
 from optionbook.sources.storage import checkpointed
 
+_THOUSANDTHS = "decimal(38,3)"
+
 
 def candidate_legs(positions: DataFrame, legs: DataFrame) -> DataFrame:
     """Each position beside every open short call of its campaign, and how well the two agree."""
@@ -135,19 +137,25 @@ def least_gap_pairs(positions: DataFrame, legs: DataFrame) -> DataFrame:
     cross the same height form a chain in which legs and tranches alternate, and some best pairing
     joins only neighbours of a chain (Karp and Li, "Two special cases of the assignment problem",
     1975). That turns the assignment problem into running sums, and spreads a large group over its
-    chains, none of which holds more than two points per distinct price.
+    chains, none of which holds more than two points per distinct price. Every position with a leg in its
+    group gets a row; a ``group_gap`` too large for its type is null.
     """
-    thousandths = "try_cast({} AS decimal(30,3)) AS price"
     sides = (
         _tranches(positions, legs)
-        .selectExpr(*CONTRACT, thousandths.format("price"), "-1 AS step", "row_pos", "row_id AS id")
-        .union(open_short_calls(legs).selectExpr(*CONTRACT, thousandths.format("premium"), "1", "row_pos", "leg_id"))
+        .selectExpr(*CONTRACT, "price AS amount", "-1 AS step", "row_pos", "row_id AS id")
+        .union(open_short_calls(legs).selectExpr(*CONTRACT, "premium", "1", "row_pos", "leg_id"))
+        .where("sc_exp_date IS NOT NULL AND sc_strike_price IS NOT NULL AND amount IS NOT NULL")
     )
-    points = checkpointed(sides.where("sc_exp_date IS NOT NULL AND sc_strike_price IS NOT NULL AND price IS NOT NULL"))
+    exact = F.col("amount").try_cast(_THOUSANDTHS)
+    price = F.struct(F.coalesce(exact.cast("double"), "amount").alias("rough"), exact.alias("exact"))
+    points = checkpointed(sides.withColumn("price", price))
     order, blocks = ["price", "step", "row_pos", "id"], [F.struct("price", "step"), sheet_block()]
     walk = running(points, "height", F.sum, F.col("step"), CONTRACT, order, blocks)
     pairs = checkpointed(_pair_neighbours(walk.selectExpr("*", "greatest(height, height - step) AS level")))
-    totals = pairs.groupBy(CONTRACT).agg(F.count("leg_id").alias("group_pairs"), F.sum("gap").alias("group_gap"))
+    totals = pairs.groupBy(CONTRACT).agg(
+        F.count("leg_id").alias("group_pairs"),
+        F.expr("IF(count(gap) = count(leg_id), try_sum(gap), NULL) AS group_gap"),
+    )
     return look_up(pairs, totals.where("group_pairs > 0"), CONTRACT, "inner").select(
         "row_id", "leg_id", "group_pairs", "group_gap"
     )
@@ -157,23 +165,33 @@ def _pair_neighbours(walk: DataFrame) -> DataFrame:
     """Pair the points of each chain two by two; an odd chain leaves out the point that saves the most.
 
     With prices signed alternately, the cost of leaving out a point is, up to a constant, twice the
-    running sum at that point less its own term.
+    running sum at that point less its own term. Only a chain too large for exact sums goes by doubles.
     """
     chain = Window.partitionBy(*CONTRACT, "level").orderBy("price", "step")
     whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    point = F.struct("id", "price")
+    point, length = F.struct("id", "price"), F.count("*").over(whole_chain)
     along = {"place": F.row_number(), "before": F.lag(point), "after": F.lead(point)}
-    cheapest = F.expr("min(IF(place % 2 = 1, struct(cost, place), NULL))").over(whole_chain)["place"]
+
+    def cost(kind: str) -> Column:
+        signed = F.expr(f"IF(place % 2 = 0, price.{kind}, -price.{kind})")
+        so_far = F.try_sum(signed).over(chain)
+        return F.try_add(so_far, F.try_subtract(so_far, signed))
+
+    def cheapest(kind: str) -> Column:
+        return F.expr(f"min(IF(place % 2 = 1, struct({kind}_cost, place), NULL))").over(whole_chain)["place"]
+
+    best = F.when(F.count("exact_cost").over(whole_chain) == length, cheapest("exact")).otherwise(cheapest("rough"))
+    gap = f"""coalesce(abs(try_subtract(partner.price.exact, price.exact)),
+        try_cast(abs(partner.price.rough - price.rough) AS {_THOUSANDTHS})) AS gap"""
     return (
         walk.withColumns({name: function.over(chain) for name, function in along.items()})
-        .selectExpr("*", "IF(place % 2 = 0, price, -price) AS signed")
-        .withColumn("cost", F.sum("signed").over(chain) * 2 - F.col("signed"))
-        .withColumn("left_out", F.when(F.count("*").over(whole_chain) % 2 == 1, cheapest))
+        .withColumns({f"{kind}_cost": cost(kind) for kind in ("exact", "rough")})
+        .withColumn("left_out", F.when(length % 2 == 1, best))
         .where("step < 0")
         .selectExpr(
             "*",
             """CASE WHEN place = left_out THEN NULL WHEN place > left_out THEN IF(place % 2 = 0, after, before)
                 ELSE IF(place % 2 = 1, after, before) END AS partner""",
         )
-        .selectExpr(*CONTRACT, "id AS row_id", "partner.id AS leg_id", "abs(partner.price - price) AS gap")
+        .selectExpr(*CONTRACT, "id AS row_id", "partner.id AS leg_id", gap)
     )
