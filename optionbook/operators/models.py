@@ -110,7 +110,7 @@ def fit_spreads(lines: DataFrame) -> DataFrame:
 
 
 def estimate_asks(lines: DataFrame, spreads: DataFrame) -> DataFrame:
-    """Add ``estimated_ask`` from the narrowest bands with enough data, and the overall ``baseline_ask``.
+    """Add ``estimated_ask`` from the narrowest bands with enough data.
 
     The bands cap ``spreads`` at about 4,000 rows, so it is safe to broadcast.
     """
@@ -120,16 +120,14 @@ def estimate_asks(lines: DataFrame, spreads: DataFrame) -> DataFrame:
     return (
         lines.join(F.broadcast(by_both), ["bid_band", "interest_band"], "left")
         .join(F.broadcast(by_bid), "bid_band", "left")
-        .select(
-            *lines.columns,
-            (F.col("bid") + F.coalesce("by_both", "by_bid", overall)).alias("estimated_ask"),
-            (F.col("bid") + overall).alias("baseline_ask"),
-        )
+        .select(*lines.columns, (F.col("bid") + F.coalesce("by_both", "by_bid", overall)).alias("estimated_ask"))
     )
 
 
-def ask_errors(estimates: DataFrame) -> dict[str, float | None]:
-    """Mean absolute errors of the estimate and of the baseline, over the lines whose ask is known."""
+def ask_errors(estimates: DataFrame, training: DataFrame) -> dict[str, float | None]:
+    """Mean absolute errors of the estimate, and of adding the training lines' median spread to each bid."""
+    median = training.groupBy("spread").count().selectExpr("coalesce(percentile(spread, 0.5, count), 0)").scalar()
+    estimates = estimates.withColumn("baseline_ask", F.col("bid") + median)
     errors = estimates.where("spread IS NOT NULL").selectExpr(
         "count(*) AS lines",
         "avg(abs(estimated_ask - ask)) AS mean_absolute_error",

@@ -44,7 +44,8 @@ def missing_ask_model(
     run = Run(spark, out_dir, "missing_ask_model", data_dir=data_dir, business_day=business_day)
     feed = read_table(spark, data_dir, "option_chain")
     is_past = F.col("fetched_at") < market_instant(F.lit(business_day), 0)
-    spreads = run.table("spreads", models.fit_spreads(models.bid_lines(feed.where(is_past))))
+    training = models.bid_lines(feed.where(is_past))
+    spreads = run.table("spreads", models.fit_spreads(training))
     estimates = run.table("estimates", models.estimate_asks(models.bid_lines(feed.where(~is_past)), spreads))
-    run.note("errors", lambda: models.ask_errors(estimates))
+    run.note("errors", lambda: models.ask_errors(estimates, training))
     return estimates.select(*LINE, "bid", "ask", "estimated_ask")
