@@ -33,6 +33,7 @@ ship_with_tasks(__name__)
 
 GROUP_ROWS = 500_000
 _SHARDS_MERGED = 4
+_WAVES_PER_REWRITE = 32
 
 
 def take_turns(prices: Sequence[float | None], premiums: Sequence[float]) -> list[int | None]:
@@ -134,14 +135,17 @@ def _draft_in_waves(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group
     numbered = number_in_sheet_order(bids, "bid_no", keys, "row_id")
     numbered = numbered.selectExpr("*", f"(bid_no - 1) div {wave_rows} AS wave")
     bids = checkpointed(look_up(numbered, shards, keys, "inner"))
-    free = checkpointed(look_up(legs, shards, keys, "inner"))
+    free = stored = checkpointed(look_up(legs, shards, keys, "inner"))
     waves, most_shards = bids.selectExpr("coalesce(max(wave) + 1, 0)", "max(shards)").first()
     taken = []
     for wave in range(waves):
         wave_bids = bids.where(F.col("wave") == wave)
         shortlist = _shortlist(wave_bids, free.join(wave_bids, keys, "left_semi"), keys, most_shards)
         taken.append(checkpointed(_drafted(_draft(wave_bids, shortlist, keys), keys).where("taken_by IS NOT NULL")))
-        free = checkpointed(free.join(taken[-1].select("leg_id"), "leg_id", "left_anti"))
+        gone = reduce(DataFrame.union, taken[-(wave % _WAVES_PER_REWRITE + 1) :]).select("leg_id")
+        free = stored.join(measured(gone), "leg_id", "left_anti")
+        if (wave + 1) % _WAVES_PER_REWRITE == 0:
+            free = stored = checkpointed(free)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), taken, _untaken(free, keys))
 
 

@@ -2,8 +2,8 @@
 
 A holding is one ticker in one portfolio. Everything that bears on a position's choice lies within
 it, and nearly all holdings have a handful of rows, so one shuffle gathers each into a row of lists.
-Sizes are measured first, and the few holdings that are too large for that are handed to a plan of
-joins and aggregates instead.
+Legs of holdings without a position are left out beforehand. Sizes are measured first, and the few
+holdings that are too large to gather are handed to a plan of joins and aggregates instead.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from optionbook.functions.symbols import parse_position_symbol, ticker_of
 from optionbook.functions.trade_text import premium_of
 from optionbook.functions.values import once
-from optionbook.operators.keyed import oversized_groups, split_groups
+from optionbook.operators.keyed import look_up, measured, oversized_groups, split_groups
 from optionbook.operators.ledger import is_open_short_call
 
 HOLDING_ROWS = 1_000
@@ -39,7 +39,8 @@ def per_holding(
     its own ``cells``, its ``ticker``, ``trade_no`` and ``has_tranche``, and whether it ``is_booked``.
     """
     positions = positions.withColumn("_holding", F.coalesce(ticker_of(F.col("symbol")), F.lit("")))
-    legs = legs.selectExpr("*", "coalesce(symbol, '') AS _holding")
+    held = measured(positions.select(_HOLDING).distinct())
+    legs = look_up(legs.selectExpr("*", "coalesce(symbol, '') AS _holding"), held, _HOLDING, "left_semi")
     weights = positions.select(*_HOLDING, F.lit(_OTHER_LEGS_PER_ROW).alias("weight")).union(
         legs.select(*_HOLDING, F.when(is_open_short_call(), _OTHER_LEGS_PER_ROW).otherwise(1))
     )
