@@ -64,6 +64,9 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._hadoop_path(self.path(name)))
 
+    def size(self, name: str) -> int:
+        return self._fs.getContentSummary(self._hadoop_path(self.path(name))).getLength()
+
     def create(self, name: str) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path(name)))
 

@@ -11,6 +11,8 @@ from optionbook.sources.storage import Folder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+_KINDS = ("whole", "changes", "backlog")
+
 
 def _name(version: int, kind: str) -> str:
     return f"{version:010d}-{kind}"
@@ -20,8 +22,9 @@ class StoredTable:
     """Numbered folders, each holding either the whole table or one set of changes.
 
     An upsert costs as much as its changes, not as much as the table. Reading applies the changes
-    since the last whole copy with ``merge(table, changes)``, and after ``compact_after`` of them
-    the merged table is written as a new whole copy. One job at a time may write.
+    since the last whole copy with ``merge(table, changes)``. Every ``compact_after`` sets of changes are
+    gathered into one backlog, and only a backlog of a quarter of the table's size has the table written
+    anew. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None, compact_after: int = 16):
@@ -37,7 +40,7 @@ class StoredTable:
         # Probing for the next number keeps this cheap for a stream that has written thousands.
         while True:
             number = int(self._names[-1].split("-")[0]) if self._names else 0
-            newer = [name for kind in ("whole", "changes") if self._folder.has(name := _name(number + 1, kind))]
+            newer = [name for kind in _KINDS if self._folder.has(name := _name(number + 1, kind))]
             if not newer:
                 return number
             self._names += newer
@@ -62,14 +65,20 @@ class StoredTable:
     def upsert(self, changes: DataFrame) -> None:
         """Merge changes in. ``merge`` must give the same table if a restart delivers them twice."""
         self._write("changes", changes)
-        if len(self._current()[1]) >= self._compact_after:
+        whole, pending = self._current()
+        if len(pending) < self._compact_after:
+            return
+        if 4 * sum(map(self._folder.size, pending)) >= self._folder.size(whole):
             self.replace(self.read())
+        else:
+            self._write("backlog", self._read("changes", pending).hint("rebalance"))
 
     def _current(self) -> tuple[str, list[str]]:
         if not self.version:
             raise FileNotFoundError(f"No table is stored in {self._folder.uri}")
         whole = max(name for name in self._names if name.endswith("-whole"))
-        return whole, [name for name in self._names if name > whole]
+        backlog = max((name for name in self._names if name.endswith("-backlog")), default="")
+        return whole, [name for name in self._names if name > whole and name >= backlog]
 
     def _write(self, kind: str, frame: DataFrame) -> DataFrame:
         self._schemas[kind] = frame.schema

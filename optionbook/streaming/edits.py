@@ -13,6 +13,9 @@ from optionbook.sources.stored_table import StoredTable
 from optionbook.sources.tables import DataDir, read_for_update, stream_table
 from optionbook.streaming.runner import start
 
+# Ranges of leg ids are dealt over a fixed number of folders, and a batch reads only those that it names.
+_KEY_PART = "pmod(leg_id div 1048576, 4096) AS part"
+
 
 def ledger_edit_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
@@ -26,8 +29,17 @@ def ledger_edit_stream(
     ledger = StoredTable(spark, run.path("ledger"), merge=apply_row_edits)
     ledger.create_if_absent(with_stamps(read_for_update(spark, data_dir, "trade_legs"), list(EDITABLE), EDIT_STAMP))
 
+    if not run.has("keys"):
+        keys = ledger.read().selectExpr("leg_id", _KEY_PART).hint("rebalance", "part")
+        run.write_whole("keys", keys.write.partitionBy("part").parquet)
+    keys = spark.read.schema("leg_id bigint, part bigint").parquet(run.path("keys"))
+
+    def check(batch: DataFrame) -> DataFrame:
+        parts = [row.part for row in batch.selectExpr(_KEY_PART).distinct().collect()]
+        return check_row_edits(batch, keys.where(F.col("part").isin(parts)))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        checked = run.table(f"journal/batch={batch_id}", check_row_edits(batch, ledger.read()))
+        checked = run.table(f"journal/batch={batch_id}", lambda: check(batch))
         side_by_side(
             spark,
             lambda: ledger.upsert(accepted(checked)),

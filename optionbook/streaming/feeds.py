@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionbook.functions.market_time import in_regular_session, market_date
+from optionbook.functions.market_time import SECONDS_PER_DAY, in_regular_session, market_date
 from optionbook.functions.quotes import option_quote
 from optionbook.operators.keyed import Aggregate, bit_of, earliest, measured, word_of
 from optionbook.operators.market_data import LINE, LISTED_CONTRACT, with_best_price
 from optionbook.operators.short_calls import first_cheap_asks, watched_calls
 from optionbook.sources.storage import Run, checkpointed
 from optionbook.sources.tables import DataDir, read_table, stream_table
-from optionbook.streaming.runner import KeyedTable, Transform, keep_table
+from optionbook.streaming.runner import Transform, keep_table
 
 
 def _reduce_by(aggregate: Aggregate, *keys: str) -> Transform:
@@ -48,7 +48,7 @@ def quote_failure_stream(
 
     Counts, unlike latest values, would be inflated by repeated deliveries. So ``seen`` keeps one bit per
     quote number, which a repeat merely sets again, and the periods that a batch touches are recounted
-    from it. A period's counts only grow, so its largest row is the current one.
+    from their days' folders. A period's counts only grow, so its largest row is the current one.
     """
     run = Run(spark, out_dir, "quote_failure_stream", data_dir=data_dir)
     kinds = {
@@ -62,12 +62,14 @@ def quote_failure_stream(
         *(bit_of("quote_id", condition).alias(kind) for kind, condition in kinds.items()),
     )
     join_bits = _reduce_by(F.bit_or, "period_start", "word")
-    seen = KeyedTable(run, "seen", join_bits)
+    day = F.expr(f"unix_seconds(period_start) div {SECONDS_PER_DAY} AS day")
 
     def recount(batch: DataFrame) -> DataFrame:
         words = checkpointed(join_bits(batch))
-        seen.merge_in(words)
-        touched = seen.read().join(measured(words.select("period_start").distinct()), "period_start", "left_semi")
+        words.select("*", day).write.partitionBy("day").mode("append").parquet(run.path("seen"))
+        days = [run.path(f"seen/day={row.day}") for row in words.select(day).distinct().collect()]
+        seen = spark.read.schema(words.schema).parquet(*days) if days else words
+        touched = join_bits(seen.join(measured(words.select("period_start").distinct()), "period_start", "left_semi"))
         return touched.groupBy("period_start").agg(*(F.sum(F.bit_count(kind)).alias(kind) for kind in kinds))
 
     return (
