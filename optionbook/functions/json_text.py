@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from optionbook.functions.values import once
 
-_MARKER = "end_of_json_text"
+# Unpredictable, so that no text can bring a marker of its own.
+_MARKER = f"end_{uuid.uuid4().hex}"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 

@@ -10,19 +10,20 @@ here turn NaN and infinity into null, so operators only have to deal with null.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from optionbook.functions.market_time import TradingCalendar
+from optionbook.functions.market_time import SATURDAY, TradingCalendar
 from optionbook.sources.schemas import TABLES, ddl
 from optionbook.sources.storage import Folder
 
 DataDir = str | Sequence[str]
 
 NEW_LEDGER, NEW_SNAPSHOT = "trade_legs.parquet", "snapshot_rows.parquet"
-MAX_HOLIDAYS = 10_000
 
 # By default a stream passes over a file whose date is a week older than the newest it has seen.
 ANY_AGE = "36500d"
@@ -83,14 +84,13 @@ def stream_table(spark: SparkSession, data_dir: DataDir, name: str, batch_bytes:
     reader = spark.readStream.schema(ddl(TABLES[name])).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
     folder, table = Folder(spark, _folder_with(spark, data_dir, name)), f"{name}.parquet"
     if folder.has_file(table):
-        # A stream can only watch a folder.
-        return blanks_as_null(reader.options(pathGlobFilter=table, recursiveFileLookup=True).parquet(folder.uri))
+        # A stream watches a folder or a pattern, so a single file is given as a pattern that fits nothing else.
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.uri)
+        return blanks_as_null(reader.parquet(f"{literal}/{{{table}}}"))
     return blanks_as_null(reader.parquet(folder.path(table)))
 
 
 def read_calendar(spark: SparkSession, data_dir: DataDir) -> TradingCalendar:
-    """The trading calendar of ``market_holidays``, which has about ten dates a year."""
-    holidays = read_table(spark, data_dir, "market_holidays").select("holiday_date").take(MAX_HOLIDAYS + 1)
-    if len(holidays) > MAX_HOLIDAYS:
-        raise ValueError(f"market_holidays has over {MAX_HOLIDAYS} rows, which is no holiday calendar")
-    return TradingCalendar(row.holiday_date for row in holidays)
+    """The trading calendar of ``market_holidays``. However long the table, only its distinct weekdays are fetched."""
+    weekdays = read_table(spark, data_dir, "market_holidays").where(f"weekday(holiday_date) < {SATURDAY}")
+    return TradingCalendar(weekdays.agg(F.collect_set("holiday_date")).first()[0])
