@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from optionbook.functions.values import NOT_SPACE, NUMBER, SPACE, WHITE_SPACE, matches
+from optionbook.functions.values import NOT_SPACE, NUMBER, SPACE, WHITE_SPACE, matches, to_money
 
 SHARES_PER_CONTRACT = 100
 
+# The cash that each verb brings in per unit of quantity and premium: shares, then option contracts.
+CASH_FACTORS = {
+    "SELL": 1,
+    "BUY": -1,
+    "STO": SHARES_PER_CONTRACT,
+    "STC": SHARES_PER_CONTRACT,
+    "BTO": -SHARES_PER_CONTRACT,
+    "BTC": -SHARES_PER_CONTRACT,
+}
+
 _NUMBER_TOKEN = rf"(?:\A|{SPACE})((?:@{SPACE}++)?{NUMBER})(?!{NOT_SPACE})"
 _SECOND_TOKEN = rf"\A{SPACE}*+{NOT_SPACE}++{SPACE}++([0-9]{{1,9}})(?!{NOT_SPACE})"
 
@@ -42,3 +52,15 @@ def premium_follows_at(text: Column) -> Column:
 def quantity_of(text: Column) -> Column:
     """The number of contracts, which is the second token; null unless that is one to nine digits."""
     return F.get(F.regexp_extract_all(text, F.lit(_SECOND_TOKEN), 1), 0).cast("bigint")
+
+
+def verb_of(text: Column) -> Column:
+    """The first token."""
+    return F.regexp_substr(text, F.lit(f"{NOT_SPACE}+"))
+
+
+def cash_of(text: Column) -> Column:
+    """The money that a trade brought in or, if negative, cost; null unless verb, quantity and premium all read."""
+    factors = F.create_map(*(F.lit(part) for entry in CASH_FACTORS.items() for part in entry))
+    units = (F.try_element_at(factors, verb_of(text)) * quantity_of(text)).cast("decimal(12,0)")
+    return F.when(premium_follows_at(text), units * to_money(premium_of(text)))

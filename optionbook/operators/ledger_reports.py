@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import market_date
 from optionbook.functions.symbols import format_contract, root_of
-from optionbook.functions.trade_text import SHARES_PER_CONTRACT, premium_follows_at, premium_of, quantity_of
+from optionbook.functions.trade_text import (
+    SHARES_PER_CONTRACT,
+    cash_of,
+    premium_follows_at,
+    premium_of,
+    quantity_of,
+    verb_of,
+)
 from optionbook.functions.values import to_money
 from optionbook.operators.keyed import as_of, earliest, look_up, measured
 from optionbook.operators.ledger import (
@@ -18,6 +25,7 @@ from optionbook.operators.ledger import (
     where_open,
     where_position,
 )
+from optionbook.operators.updates import ASSIGNMENT, EXERCISE, EXPIRATION
 from optionbook.sources.storage import checkpointed
 
 _LEG_COUNTS = {"SC": "sc_legs", "SP": "sp_legs", "LC": "lc_legs", "LP": "lp_legs", "LNG": "share_legs"}
@@ -179,3 +187,31 @@ def mark_to_market(contracts: DataFrame, quotes: DataFrame) -> DataFrame:
         )
         .withColumn("gain_per_share", to_money(F.when(is_short, -rise).otherwise(rise)))
     )
+
+
+def finished_campaign_returns(legs: DataFrame) -> DataFrame:
+    """What each campaign without an open leg ``invested`` and earned, and its compound ``annual_growth``.
+
+    One leg whose entry or exit does not read leaves the campaign's money unknown.
+    """
+    entry, exit_ = F.col("entry_trade"), F.col("exit_trade")
+    exit_cash = F.when(exit_.isin(EXPIRATION, ASSIGNMENT, EXERCISE), 0).otherwise(cash_of(exit_))
+    days = F.datediff(market_date(F.max("exit_fill_time")), market_date(F.min("entry_fill_time")))
+    growth = "pow(double(invested + profit) / double(invested), 365 / days_held) - 1"
+    return (
+        legs.dropna(subset=CAMPAIGN)
+        .withColumns({"entry_cash": cash_of(entry), "is_purchase": verb_of(entry).isin("BUY", "BTO")})
+        .withColumn("cash", F.col("entry_cash") + exit_cash)
+        .groupBy(CAMPAIGN)
+        .agg(
+            F.bool_and(is_closed()).alias("is_finished"),
+            F.expr("count_if(cash IS NULL) AS unreadable_legs"),
+            F.expr("IF(count_if(cash IS NULL) = 0, try_sum(IF(is_purchase, -entry_cash, 0)), NULL) AS invested"),
+            F.expr("IF(count_if(cash IS NULL) = 0, try_sum(cash), NULL) AS profit"),
+            days.alias("days_held"),
+        )
+        .where("is_finished")
+        .withColumn("growth", F.expr(f"IF(invested > 0 AND profit > -invested AND days_held > 0, {growth}, NULL)"))
+        .withColumn("annual_growth", F.expr("IF(growth < double('inf'), growth, NULL)"))
+        .drop("is_finished", "growth")
+    )

@@ -85,6 +85,11 @@ def campaign_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return ledger_reports.summarise_campaigns(read_table(spark, data_dir, "trade_legs"))
 
 
+def campaign_returns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Work out what every finished campaign earned on its shares and options, and its annual growth rate."""
+    return ledger_reports.finished_campaign_returns(read_table(spark, data_dir, "trade_legs"))
+
+
 def monthly_premium_income(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total the premium from short options per portfolio and month, with how those legs ended."""
     return ledger_reports.premium_income_by_month(read_table(spark, data_dir, "trade_legs"))
