@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from optionbook import plans, streaming
 from optionbook.session import build_session
-from optionbook.sources.providers import live_chains, live_quotes
+from optionbook.sources.providers import live_bars, live_chains, live_quotes
 
 # How to read the job parameters that are not plain text.
 _OPTIONS: dict[str, dict] = {
@@ -22,6 +22,7 @@ _OPTIONS: dict[str, dict] = {
     "holdout_from": {"type": date.fromisoformat},
     "run_time": {"type": datetime.fromisoformat, "help": "in market time"},
     "leg_types": {"nargs": "+"},
+    "scopes": {"nargs": "+"},
     "days": {"type": int},
     "poll_seconds": {"type": int, "help": "keep watching at this interval"},
     "files_per_batch": {"type": int},
@@ -29,6 +30,7 @@ _OPTIONS: dict[str, dict] = {
     "min_share": {"type": float},
     "strict": {"action": "store_true"},
     "quote_provider": {"type": lambda name: live_quotes(pkgutil.resolve_name(name)), "metavar": "MODULE:FUNCTION"},
+    "bar_provider": {"type": lambda name: live_bars(pkgutil.resolve_name(name)), "metavar": "MODULE:FUNCTION"},
     "chain_provider": {"type": lambda name: live_chains(pkgutil.resolve_name(name)), "metavar": "MODULE:FUNCTION"},
 }
 

@@ -44,10 +44,9 @@ def day_closes(bars: DataFrame, day: date) -> DataFrame:
     return closes.drop("bar_id")
 
 
-def share_market(answers: DataFrame, closes: DataFrame) -> DataFrame:
-    """Per ticker, the ``quote`` in a provider's answer and the ``close_price`` to fall back on."""
-    quotes = with_best_price(answers, "error_text").selectExpr("ticker", "price AS quote")
-    return measured(quotes.join(closes.select("ticker", "close_price"), "ticker", "full"))
+def quote_prices(answers: DataFrame) -> DataFrame:
+    """The ``quote`` of each ticker whose answer from a provider has a price."""
+    return with_best_price(answers, "error_text").selectExpr("ticker", "price AS quote").where("quote IS NOT NULL")
 
 
 def newest_fetch_lines(feed: DataFrame, chains: DataFrame | None = None) -> DataFrame:

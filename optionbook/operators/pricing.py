@@ -7,6 +7,7 @@ and ``success``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,23 +56,27 @@ def chain_requests(legs: DataFrame) -> DataFrame:
     return legs.where("is_valid").groupBy(CHAIN).agg(contracts)
 
 
-def share_outcomes(rows: DataFrame, market: DataFrame) -> DataFrame:
-    """One outcome per row, with its ``price_source``, from the ``share_market``.
+def unquoted_batches(rows: DataFrame, quotes: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """The batches, such as portfolios, in which no row's ticker has a quote."""
+    quoted = look_up(with_tickers(rows), quotes, ["ticker"])
+    return quoted.groupBy(*batch).agg(F.expr("count(quote) = 0 AS from_bars")).where("from_bars")
 
-    A portfolio is priced from quotes if any of its rows has one, and otherwise wholly from the
-    day's closes, so that its positions are never valued at a mix of the two.
+
+def share_outcomes(rows: DataFrame, quotes: DataFrame, unquoted: DataFrame, closes: DataFrame) -> DataFrame:
+    """The rows with the columns of an outcome and their ``price_source``.
+
+    A batch is priced from quotes if any of its rows has one, and otherwise wholly from the day's
+    closes, so that its positions are never valued at a mix of the two.
     """
-    priced = look_up(with_tickers(rows.select("row_id", "portfolio_id", "row_pos", "symbol")), market, ["ticker"])
-    unquoted = priced.groupBy("portfolio_id").agg(F.expr("count(quote) = 0 AS from_bars")).where("from_bars")
-    return (
-        look_up(priced, measured(unquoted), ["portfolio_id"])
-        .selectExpr(
-            "*",
-            f"'{EQUITY.key}' AS section_key",
-            "ticker AS lookup_symbol",
-            "IF(from_bars, close_price, quote) AS price",
-        )
-        .selectExpr(*OUTCOME[:-1], "price IS NOT NULL AS success", "IF(from_bars, 'bars', 'quote') AS price_source")
+    batch = [name for name in unquoted.columns if name != "from_bars"]
+    priced = look_up(look_up(with_tickers(rows), quotes, ["ticker"]), closes, ["ticker"])
+    return look_up(priced, unquoted, batch).selectExpr(
+        *rows.columns,
+        f"'{EQUITY.key}' AS section_key",
+        "ticker AS lookup_symbol",
+        "IF(from_bars, close_price, quote) AS price",
+        "IF(from_bars, close_price, quote) IS NOT NULL AS success",
+        "IF(from_bars, 'bars', 'quote') AS price_source",
     )
 
 
@@ -219,13 +224,14 @@ def first_priced_cells(outcomes: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
-def price_with_ticker_fallback(outcomes: DataFrame, market: DataFrame) -> DataFrame:
+def price_with_ticker_fallback(outcomes: DataFrame, quotes: DataFrame, closes: DataFrame) -> DataFrame:
     """Each ticker's quote, else its close, and how many failed share outcomes that would have priced."""
     return (
         outcomes.where("lookup_symbol IS NOT NULL")
         .groupBy(F.col("lookup_symbol").alias("ticker"))
         .agg(F.count("*").alias("position_rows"), F.expr("count_if(NOT success) AS failed_rows"))
-        .join(market, "ticker", "left")
+        .join(quotes, "ticker", "left")
+        .join(closes, "ticker", "left")
         .selectExpr(
             "ticker",
             "coalesce(quote, close_price) AS price",

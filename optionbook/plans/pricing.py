@@ -10,13 +10,15 @@ from functools import cached_property
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import MARKET_ZONE
 from optionbook.operators import market_data, pricing
+from optionbook.operators.keyed import look_up, measured
 from optionbook.operators.positions import option_legs_of, where_in_scope
 from optionbook.plans.defaults import BUSINESS_DAY, RUN_TIME
 from optionbook.sections import SHORT_CALLS, option_sections
-from optionbook.sources.providers import Provider, replay_chains, replay_quotes
+from optionbook.sources.providers import BAR_ANSWER, Provider, replay_bars, replay_chains, replay_quotes
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.tables import DataDir, read_table
 
@@ -27,7 +29,8 @@ class Pricing:
 
     Within a ``run``, requests go to the providers, by default replays of the recorded feeds, and the
     answers are stored, so that nothing is requested twice, not even after a restart. Reports have no
-    run and read the newest entries of the feeds directly.
+    run and read the newest entries of the feeds directly. Shares can also be priced for any other
+    ``rows_in_scope`` with a ``symbol``; those that agree in the ``batch`` columns fall back together.
     """
 
     spark: SparkSession
@@ -38,17 +41,25 @@ class Pricing:
     leg_types: Sequence[str] | None = None
     quote_provider: Provider | None = None
     chain_provider: Provider | None = None
+    bar_provider: Provider | None = None
+    rows_in_scope: DataFrame | None = None
+    batch: Sequence[str] = ("portfolio_id",)
 
     def __post_init__(self) -> None:
-        if self.run is None and (self.quote_provider or self.chain_provider):
+        if self.run is None and (self.quote_provider or self.chain_provider or self.bar_provider):
             raise ValueError("Providers need a run in which to store their answers")
-        self.snapshot = self._table("snapshot_rows")
-        selections = self.portfolios if self.scope == "selected" else None
-        self.rows_in_scope = where_in_scope(self.snapshot, self.scope, selections)
+        if self.rows_in_scope is None:
+            selections = self.portfolios if self.scope == "selected" else None
+            rows = where_in_scope(self.snapshot, self.scope, selections)
+            self.rows_in_scope = rows.select("row_id", "portfolio_id", "row_pos", "symbol")
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        return self._table("snapshot_rows")
+
     @cached_property
     def portfolios(self) -> DataFrame:
         return self._table("portfolios")
@@ -74,13 +85,32 @@ class Pricing:
         return self.run.table("chain_answers", lambda: provider(pricing.chain_requests(self.legs)))
 
     @cached_property
-    def share_market(self) -> DataFrame:
-        closes = market_data.day_closes(self._table("minute_bars"), self.business_day)
-        return market_data.share_market(self.quote_answers, closes)
+    def quotes(self) -> DataFrame:
+        return measured(market_data.quote_prices(self.quote_answers))
+
+    @cached_property
+    def unquoted(self) -> DataFrame:
+        return measured(pricing.unquoted_batches(self.rows_in_scope, self.quotes, self.batch))
+
+    @cached_property
+    def bar_requests(self) -> DataFrame:
+        """The tickers of the batches that have to fall back to minute bars."""
+        return pricing.ticker_requests(look_up(self.rows_in_scope, self.unquoted, self.batch, "left_semi"))
+
+    @cached_property
+    def bar_answers(self) -> DataFrame:
+        def fetch() -> DataFrame:
+            if self.unquoted.isEmpty():
+                return self.spark.range(0).select(*(F.lit(None).cast(k).alias(n) for n, k in BAR_ANSWER.items()))
+            provider = self.bar_provider or replay_bars(self._table("minute_bars"), self.business_day)
+            return provider(self.bar_requests.withColumn("day", F.lit(self.business_day)))
+
+        return fetch() if self.run is None else self.run.table("bar_answers", fetch)
 
     @cached_property
     def share_outcomes(self) -> DataFrame:
-        return pricing.share_outcomes(self.rows_in_scope, self.share_market)
+        closes = measured(market_data.day_closes(self.bar_answers, self.business_day))
+        return pricing.share_outcomes(self.rows_in_scope, self.quotes, self.unquoted, closes)
 
     @cached_property
     def option_outcomes(self) -> DataFrame:
@@ -94,7 +124,7 @@ class Pricing:
 
 def record_timings(run: Run) -> None:
     """Note how long the providers and the whole run took. Answers kept from before a restart take no time."""
-    fetches = [run.step_seconds.get(step, 0.0) for step in ("quote_answers", "chain_answers")]
+    fetches = [run.step_seconds.get(step, 0.0) for step in ("quote_answers", "bar_answers", "chain_answers")]
     run.note("timings", lambda: {"fetch_seconds": max(fetches), "total_seconds": time.monotonic() - run.started})
 
 
@@ -122,6 +152,31 @@ def option_chain_fetch(
     return pricing.chain_fetch_report(stages.legs, stages.chain_answers)
 
 
+def fallback_bar_fetch(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    business_day: date = BUSINESS_DAY,
+    quote_provider: Provider | None = None,
+    bar_provider: Provider | None = None,
+) -> DataFrame:
+    """Request minute bars, once per ticker, only for portfolios whose quotes all failed, and report on each.
+
+    A ticker is ``ok``, has bars but ``no_close``, or has ``failed``, which affects no other. Writes
+    ``quote_answers`` and ``bar_answers``.
+    """
+    run = Run(spark, out_dir, "fallback_bar_fetch", data_dir=data_dir, business_day=business_day)
+    stages = Pricing(spark, data_dir, business_day, run, quote_provider=quote_provider, bar_provider=bar_provider)
+    counts = stages.bar_answers.groupBy("ticker").agg(F.count_distinct("bar_id").alias("bars"))
+    status = "CASE WHEN bars = 0 THEN 'failed' WHEN close_price IS NULL THEN 'no_close' ELSE 'ok' END AS status"
+    return (
+        stages.bar_requests.join(counts, "ticker", "left")
+        .join(market_data.day_closes(stages.bar_answers, business_day), "ticker", "left")
+        .fillna(0, "bars")
+        .selectExpr("ticker", "position_rows", "portfolios", status, "bars", "close_price", "bar_time")
+    )
+
+
 def equity_price_run(
     spark: SparkSession,
     data_dir: DataDir,
@@ -129,14 +184,15 @@ def equity_price_run(
     scope: str = "all",
     business_day: date = BUSINESS_DAY,
     quote_provider: Provider | None = None,
+    bar_provider: Provider | None = None,
 ) -> DataFrame:
     """Price the shares of a scope: ``all`` active rows, the ``selected`` rows or the ``visible`` ones.
 
-    A portfolio falls back to minute bars only if all its quotes fail. Writes ``quote_answers`` and
-    ``outcomes``.
+    A portfolio falls back to minute bars only if all its quotes fail, and only its tickers' bars are
+    requested. Writes ``quote_answers``, ``bar_answers`` and ``outcomes``.
     """
     run = Run(spark, out_dir, "equity_price_run", data_dir=data_dir, scope=scope, business_day=business_day)
-    stages = Pricing(spark, data_dir, business_day, run, scope, quote_provider=quote_provider)
+    stages = Pricing(spark, data_dir, business_day, run, scope, None, quote_provider, bar_provider=bar_provider)
     return run.table("outcomes", lambda: _share_report(stages.share_outcomes))
 
 
@@ -155,7 +211,10 @@ def equity_price_ticker_fallback(
 ) -> DataFrame:
     """Price held tickers with a fallback of their own, and count the rows that this would rescue."""
     stages = Pricing(spark, data_dir, business_day)
-    return pricing.price_with_ticker_fallback(stages.share_outcomes, stages.share_market)
+    unpriced = pricing.ticker_requests(stages.rows_in_scope).join(stages.quotes, "ticker", "left_anti")
+    bars = replay_bars(read_table(spark, data_dir, "minute_bars"), business_day)(unpriced)
+    closes = market_data.day_closes(bars, business_day)
+    return pricing.price_with_ticker_fallback(stages.share_outcomes, stages.quotes, closes)
 
 
 def option_price_run(

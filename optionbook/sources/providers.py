@@ -9,13 +9,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from optionbook.functions.market_time import MARKET_ZONE, on_market_days
+from optionbook.functions.quotes import PRICE_FIELDS
+from optionbook.operators.keyed import measured
 from optionbook.operators.market_data import CHAIN, newest_fetch_lines, newest_quotes
 from optionbook.session import ship_with_tasks
+from optionbook.sources.schemas import ddl
 from optionbook.sources.tables import blanks_as_null
 
 ship_with_tasks(__name__)
@@ -24,6 +29,13 @@ Provider = Callable[[DataFrame], DataFrame]
 
 NO_RESPONSE = "no response"
 QUOTE_ANSWER = "ticker string, payload string, error_text string"
+BAR_ANSWER = {
+    "ticker": "string",
+    "bar_id": "bigint",
+    "bar_time": "timestamp",
+    "close_price": "double",
+    "error_text": "string",
+}
 CHAIN_PRICES = ["bid", "ask", "last_price"]
 CHAIN_ANSWER = [*CHAIN, "fetch_id", "side", "seq", "contract_symbol", *CHAIN_PRICES, "error_text"]
 
@@ -54,6 +66,17 @@ def replay_chains(feed: DataFrame) -> Provider:
     return answer
 
 
+def replay_bars(feed: DataFrame, day: date) -> Provider:
+    """Answer each ``ticker`` with its recorded bars of the day. One that has none gets no rows."""
+
+    def answer(requests: DataFrame) -> DataFrame:
+        bars = feed.where(on_market_days(F.col("bar_time"), day, day))
+        wanted = bars.join(measured(requests.select("ticker")), "ticker", "left_semi")
+        return wanted.selectExpr("*", "string(NULL) AS error_text").select(*BAR_ANSWER)
+
+    return answer
+
+
 def _spread(requests: DataFrame, max_parallel: int | None) -> DataFrame:
     return requests.repartition(max_parallel or requests.sparkSession.sparkContext.defaultParallelism)
 
@@ -62,8 +85,8 @@ def _describe(error: Exception) -> str:
     return str(error) or type(error).__name__
 
 
-def live_quotes(fetch: Callable[[str], str | Mapping | None], max_parallel: int | None = None) -> Provider:
-    """Call ``fetch(ticker)`` once per ticker; it returns the quote's fields as a mapping or as JSON text.
+def live_quotes(fetch: Callable[[str], object], max_parallel: int | None = None) -> Provider:
+    """Call ``fetch(ticker)`` once per ticker; it returns the quote as JSON text, a mapping or an object.
 
     An exception fails that ticker only. At most ``max_parallel`` requests are under way at a time.
     """
@@ -71,6 +94,8 @@ def live_quotes(fetch: Callable[[str], str | Mapping | None], max_parallel: int
     def request(ticker: str) -> tuple[str, str | None, str | None]:
         try:
             payload = fetch(ticker)
+            if not isinstance(payload, str | Mapping | None):
+                payload = {name: getattr(payload, name, None) for name in PRICE_FIELDS}
             if isinstance(payload, Mapping):
                 # Reading it back turns NaN, which is not JSON, into text.
                 payload = json.dumps(json.loads(json.dumps(dict(payload), default=str), parse_constant=str))
@@ -85,6 +110,37 @@ def live_quotes(fetch: Callable[[str], str | Mapping | None], max_parallel: int
     return lambda requests: _spread(requests.select("ticker"), max_parallel).mapInPandas(request_all, QUOTE_ANSWER)
 
 
+def _bars_in(answer: pd.DataFrame, ticker: str) -> list[tuple]:
+    columns = answer[ticker] if isinstance(answer.columns, pd.MultiIndex) else answer
+    closes = pd.to_numeric(columns["Close"], errors="coerce").astype(float)
+    times = pd.DatetimeIndex(answer.index)
+    times = (times if times.tz else times.tz_localize(MARKET_ZONE)).tz_convert("UTC")
+    return [(ticker, number, *bar, None) for number, bar in enumerate(zip(times, closes))]
+
+
+def live_bars(fetch: Callable[[str, date], pd.DataFrame], max_parallel: int | None = None) -> Provider:
+    """Call ``fetch(ticker, day)`` once per ticker; it returns the day's minute bars, indexed by their time.
+
+    The frame has a column ``Close`` or, in the layout for many tickers, ``(ticker, "Close")``. Times
+    without a zone are market time. An exception or a frame of another shape fails that ticker only.
+    """
+
+    def request_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ticker, day in batch.itertuples(index=False):
+                try:
+                    bars = _bars_in(fetch(ticker, day), ticker) or [(ticker, None, None, None, NO_RESPONSE)]
+                except Exception as error:
+                    bars = [(ticker, None, None, None, _describe(error))]
+                yield pd.DataFrame(bars, columns=list(BAR_ANSWER))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        spread = _spread(requests.select("ticker", "day"), max_parallel)
+        return blanks_as_null(spread.mapInPandas(request_all, ddl(BAR_ANSWER)))
+
+    return answer
+
+
 def live_chains(
     fetch: Callable[..., tuple[pd.DataFrame, pd.DataFrame]], max_parallel: int | None = None
 ) -> Provider:
