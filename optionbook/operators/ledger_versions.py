@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from optionbook.operators.keyed import latest, look_up, measured, running
 from optionbook.sources.csv_dumps import dump_records
 from optionbook.sources.schemas import LEDGER_SHEET
+from optionbook.sources.storage import checkpointed
 
 COMPARED_COLUMNS = [name for name in LEDGER_SHEET if name not in ("guid_lookup", "notes")]
 _DUMP_ORDER = ["saved_at", "file_id"]
@@ -61,23 +62,31 @@ def diff_versions(dumps: DataFrame) -> DataFrame:
 
 
 def as_loaded_ledger(legs: DataFrame) -> DataFrame:
-    """A ledger with room for each row's origin: the dump's ``file_id`` and the number of the load."""
-    return legs.selectExpr("*", "bigint(NULL) AS file_id", "0L AS load_no")
+    """A ledger with room for each row's origin: the dump's ``file_id`` and ``dump_digest``, and the load's number."""
+    return legs.selectExpr("*", "bigint(NULL) AS file_id", "bigint(NULL) AS dump_digest", "0L AS load_no")
 
 
 def ledger_replacements(ledger: DataFrame, dumps: DataFrame, load_no: int) -> DataFrame:
     """The new legs of every portfolio whose newest dump is not the one its stored legs came from.
 
-    New legs get ids above all stored ones. Each replaced portfolio also gets a row without a
-    ``row_pos``, which is what empties a ledger whose dump has only a header.
+    A dump is known by its id, time and content, so one that was saved over counts as new. New legs are
+    numbered on from the highest stored id, by portfolio and position. Each replaced portfolio also gets
+    a row without a ``row_pos``, which is what empties a ledger whose dump has only a header.
     """
-    newest = latest(dumps.select("portfolio_id", *_DUMP_ORDER), ["portfolio_id"], _DUMP_ORDER)
-    loaded = ledger.where("file_id IS NOT NULL").select("file_id").distinct()
-    due = measured(newest.select("portfolio_id", "file_id").join(loaded, "file_id", "left_anti"))
-    records = dump_records(dumps.join(due, "file_id", "left_semi"), skip_bad_shapes=True)
-    new_id = F.try_add(ledger.agg(F.coalesce(F.max("leg_id"), F.lit(0))).scalar(), F.monotonically_increasing_id() + 1)
-    legs = records.selectExpr("portfolio_id", "record_no AS row_pos", "file_id", *LEDGER_SHEET)
-    legs = legs.withColumn("leg_id", new_id)
+    origin = ["portfolio_id", "file_id", "dump_digest"]
+    dumps = dumps.withColumn("dump_digest", F.xxhash64("saved_at", "text"))
+    newest = latest(dumps.select(*origin, "saved_at"), ["portfolio_id"], [*_DUMP_ORDER, "dump_digest"])
+    loaded = ledger.where("file_id IS NOT NULL").select(origin).distinct()
+    due = measured(newest.select(origin).join(loaded, origin, "left_anti"))
+    records = dump_records(dumps.join(due, origin, "left_semi"), skip_bad_shapes=True)
+    legs = checkpointed(records.selectExpr("portfolio_id", "record_no AS row_pos", *LEDGER_SHEET))
+
+    sizes = legs.groupBy("portfolio_id").count().join(due, "portfolio_id")
+    blocks = [F.shiftright("portfolio_id", bits) for bits in (44, 22)]
+    places = running(sizes, "through", F.sum, F.col("count"), [], ["portfolio_id"], blocks)
+    highest = ledger.agg(F.coalesce(F.max("leg_id"), F.lit(0))).scalar()
+    new_id = F.try_add(highest, F.expr("through - count + row_pos + 1")).alias("leg_id")
+    legs = look_up(legs, measured(places), ["portfolio_id"], "inner").select(*origin, new_id, "row_pos", *LEDGER_SHEET)
     return legs.unionByName(due, allowMissingColumns=True).withColumn("load_no", F.lit(load_no).cast("bigint"))
 
 

@@ -129,3 +129,13 @@ def test_overwriting_again_writes_only_portfolios_with_a_new_dump(spark, tmp_pat
     assert stored() == {leg: symbol for leg, symbol in first.items() if symbol in ("C", "old")}
     newest_write = max((tmp_path / "out" / "ledger").glob("*-changes"))
     assert {row["portfolio_id"] for row in rows_of(spark.read.parquet(str(newest_write)))} == {1}
+
+
+def test_a_dump_that_was_saved_over_is_loaded_again_under_consecutive_ids(spark, tmp_path):
+    data_dir, dump = write_tables(tmp_path / "data"), tmp_path / "books" / "dumps" / "1" / "ledger.csv"
+    dump.parent.mkdir(parents=True)
+    for symbols, expected in [(["OLD"], {1: "OLD"}), (["NEW", "TOO"], {2: "NEW", 3: "TOO"})]:
+        dump.write_text("Symbol,ID,Position\n" + "".join(f"{symbol},1,SC\n" for symbol in symbols))
+        books.ledger_overwrite(spark, data_dir, str(tmp_path / "out"), str(tmp_path / "books"))
+        stored = StoredTable(spark, f"{tmp_path}/out/ledger", replace_portfolios)
+        assert by("leg_id", "symbol", stored.read()) == expected
