@@ -59,16 +59,37 @@ def check_row_edits(edits: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
-def apply_row_edits(legs: DataFrame, edits: DataFrame) -> DataFrame:
-    """The ledger after the edits. A cell keeps its last write by time, edit number and place in the list."""
+def row_edit_patch(edits: DataFrame, key: str = "leg_id") -> DataFrame:
+    """The ``last_writes`` of the edits to each row, by time, edit number and place in the list."""
     name, text = F.col("cell.column_name"), F.col("cell.new_value")
-    patch = last_writes(
-        edits.selectExpr("leg_id", "submitted_at", "edit_id", "posexplode(cells) AS (place, cell)"),
-        key="leg_id",
+    return last_writes(
+        edits.selectExpr(key, "submitted_at", "edit_id", "posexplode(cells) AS (place, cell)"),
+        key=key,
         stamp=F.struct("submitted_at", "edit_id", "place"),
         cells={column: (name == column, read(text) if read else text) for column, read in EDITABLE.items()},
     )
-    return update_cells(legs, patch, "leg_id")
+
+
+def apply_row_edits(legs: DataFrame, edits: DataFrame) -> DataFrame:
+    """The ledger after the edits."""
+    return update_cells(legs, row_edit_patch(edits), "leg_id")
+
+
+def locate_row_edits(checked: DataFrame, legs: DataFrame, rows: DataFrame, books: DataFrame) -> DataFrame:
+    """Checked edits with the ``row_id`` of the sheet row that bears their leg's tag, wherever it now stands.
+
+    ``books`` lists each usable workbook's ``present_columns``. Further reasons for refusal are
+    ``no_workbook``, ``no_tag``, ``tag_not_found``, ``ambiguous_tag`` and ``missing_column``.
+    """
+    tag = ["portfolio_id", "guid_lookup"]
+    tagged = rows.groupBy(tag).agg(F.min("row_id").alias("row_id"), F.count("*").alias("bearers"))
+    reason = """CASE WHEN reason IS NOT NULL THEN reason WHEN present_columns IS NULL THEN 'no_workbook'
+        WHEN coalesce(guid_lookup, '') = '' THEN 'no_tag' WHEN bearers IS NULL THEN 'tag_not_found'
+        WHEN bearers > 1 THEN 'ambiguous_tag'
+        WHEN size(array_except(cells.column_name, present_columns)) > 0 THEN 'missing_column' END"""
+    placed = look_up(look_up(checked, legs.select("leg_id", *tag), ["leg_id"]), tagged, tag)
+    placed = look_up(placed, books, ["portfolio_id"]).withColumn("reason", F.expr(reason))
+    return placed.select(*checked.columns, "row_id")
 
 
 def check_block_edits(blocks: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -84,18 +105,35 @@ def check_block_edits(blocks: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def apply_block_edits(snapshot: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The snapshot after the blocks. Where they overlap, a cell keeps its last write."""
-    place = F.struct("portfolio_id", "row_pos").alias("_place")
+def check_blocks_against_books(checked: DataFrame, books: DataFrame) -> DataFrame:
+    """Also refuse checked blocks that have ``no_workbook``, or a ``missing_column`` in its ``present_columns``."""
+    lacking = F.array_except(F.lit(list(BLOCK_COLUMNS)), "present_columns")
+    misses = F.when(F.size("column_names") > 0, F.array_intersect("column_names", lacking)).otherwise(lacking)
+    reason = F.coalesce(
+        F.when(F.isnull("present_columns"), "no_workbook"),
+        "reason",
+        F.when((F.size(misses) > 0) & (F.size("new_rows") > 0), "missing_column"),
+    )
+    return look_up(checked, books, ["portfolio_id"]).withColumn("reason", reason).select(checked.columns)
+
+
+def block_edit_patch(blocks: DataFrame, key: str, place: Column) -> DataFrame:
+    """The ``last_writes`` of the blocks to each row, whose ``key`` is made of ``portfolio_id`` and ``row_pos``."""
     writes = blanks_as_null(
         blocks.selectExpr("*", "posexplode(new_rows) AS (step, new_row)")
         .selectExpr("*", "new_row.*", "bigint(start_row) + step AS row_pos")
-        .select("*", place)
+        .withColumn(key, place)
     )
-    patch = last_writes(
+    return last_writes(
         writes,
-        key="_place",
+        key=key,
         stamp=F.struct("submitted_at", "block_id"),
         cells={name: (is_listed(F.col("column_names"), name), F.col(name)) for name in BLOCK_COLUMNS},
     )
-    return update_cells(snapshot.select("*", place), patch, "_place").drop("_place")
+
+
+def apply_block_edits(snapshot: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The snapshot after the blocks. Where they overlap, a cell keeps its last write."""
+    place = F.struct("portfolio_id", "row_pos")
+    patch = block_edit_patch(blocks, "_place", place)
+    return update_cells(snapshot.withColumn("_place", place), patch, "_place").drop("_place")

@@ -1,23 +1,27 @@
 """Saved workbooks and ledger dumps: finding them, loading them and comparing them.
 
 Every job reads the files under ``books_dir`` (see ``sources.folders``) or, without one, those archived
-in the ``book_files`` table. Loads are not resumed: each reads the files anew and adds a version to
-its tables in ``out_dir``, which ``StoredTable`` reads.
+in the table ``book_files`` or ``working_books``. Loads are not resumed: each reads the files anew and
+adds a version to its tables in ``out_dir``, which ``StoredTable`` reads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.operators import ledger_versions
+from optionbook.operators.positions import SCOPES, where_in_scope
 from optionbook.operators.updates import update_rows
+from optionbook.plans.defaults import BUSINESS_DAY
+from optionbook.plans.pricing import Pricing
 from optionbook.sources import csv_dumps, workbooks
-from optionbook.sources.csv_dumps import DUMP_NAMES
-from optionbook.sources.folders import read_books
+from optionbook.sources.folders import read_books, read_portfolio_books
+from optionbook.sources.providers import Provider
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET, TABLES
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.stored_table import StoredTable
@@ -33,15 +37,13 @@ def _store(run: Run, **tables: DataFrame) -> DataFrame:
 
 
 def _extract_role(
-    files: DataFrame, portfolios: DataFrame, role: str, columns: Mapping[str, str], with_selection: bool = False
+    files: DataFrame, portfolios: DataFrame, role: str, columns: Mapping[str, str], with_own_columns: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The raw table of every portfolio's workbook of one role, and why there is none where that is so."""
     lookup = checkpointed(workbooks.find_workbooks(portfolios, files, [role]).drop("folders"))
     books = workbooks.chosen_books(files, lookup, portfolios, role)
-    extracted = checkpointed(workbooks.extract_tables(books, list(columns), _REQUIRED[role], with_selection))
-    unusable = extracted.where("reason IS NOT NULL").select("portfolio_id", "file_id", "reason", "detail")
-    not_found = lookup.where("status != 'found'").selectExpr("portfolio_id", "status AS reason")
-    return extracted, unusable.unionByName(not_found, allowMissingColumns=True)
+    extracted = checkpointed(workbooks.extract_tables(books, list(columns), _REQUIRED[role], with_own_columns))
+    return extracted, workbooks.unusable_books(lookup, extracted)
 
 
 def workbook_lookup(spark: SparkSession, data_dir: DataDir, books_dir: str | None = None) -> DataFrame:
@@ -59,7 +61,7 @@ def workbook_ledger_ingest(
 ) -> DataFrame:
     """Load every portfolio's trade ledger out of its workbook. Writes ``ledger`` and ``quarantine``."""
     run = Run(spark, out_dir, "workbook_ledger_ingest")
-    files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
+    files, portfolios = read_portfolio_books(spark, data_dir, books_dir)
     extracted, faults = _extract_role(files, portfolios, "ledger", LEDGER_SHEET)
     return _store(run, ledger=workbooks.table_rows(extracted, LEDGER_SHEET).drop("sheet_row"), quarantine=faults)
 
@@ -69,7 +71,7 @@ def workbook_snapshot_ingest(
 ) -> DataFrame:
     """Load every portfolio's positions out of its workbook. Writes ``snapshot`` and ``quarantine``."""
     run = Run(spark, out_dir, "workbook_snapshot_ingest")
-    files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
+    files, portfolios = read_portfolio_books(spark, data_dir, books_dir)
     extracted, faults = _extract_role(files, portfolios, "snapshot", SNAPSHOT_SHEET)
     return _store(run, snapshot=workbooks.table_rows(extracted, SNAPSHOT_SHEET), quarantine=faults)
 
@@ -79,21 +81,23 @@ def workbook_tables_import(
 ) -> DataFrame:
     """Turn the workbooks into the tables that the other jobs read, so that ``out_dir`` can be their data folder.
 
-    Rows get new ids. Hidden rows and each owner's selection are taken as they were saved. Returns, per
-    portfolio and workbook, the number of rows imported or the reason for none. Unlike the loads, an
-    import is resumed, so a later one needs a new ``out_dir``.
+    A row's id follows from its portfolio and position, and its cells under the owner's own headers travel
+    in the map ``own_columns``. Hidden rows are taken as saved, and so is a selection where it meets the
+    Symbol column. Returns, per portfolio and workbook, the number of rows imported or the reason for
+    none. Unlike the loads, an import is resumed, so a later one needs a new ``out_dir``.
     """
     run = Run(spark, out_dir, "workbook_tables_import", data_dir=data_dir, books_dir=books_dir)
-    files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
+    files, portfolios = read_portfolio_books(spark, data_dir, books_dir)
 
     def import_role(role: str, table: str, key: str) -> DataFrame:
         not_cells = (key, "portfolio_id", "row_pos", "is_hidden")
         columns = {name: kind for name, kind in TABLES[table].items() if name not in not_cells}
-        extracted, faults = _extract_role(files, portfolios, role, columns, with_selection=role == "snapshot")
-        rows = workbooks.table_rows(extracted, columns, "is_hidden").withColumn(key, F.monotonically_increasing_id())
-        stored = run.table(f"{table}.parquet", rows.select(*TABLES[table]))
+        extracted, faults = _extract_role(files, portfolios, role, columns, with_own_columns=True)
+        rows = workbooks.table_rows(extracted, columns, "is_hidden", "own_columns").withColumn(key, workbooks.row_key())
+        stored = run.table(f"{table}.parquet", rows.select(*TABLES[table], "own_columns"))
         if role == "snapshot":
-            areas = workbooks.selected_areas(F.col("selection")).alias("selected_areas")
+            symbol_column = F.col("sheet_columns")[list(columns).index("symbol")]
+            areas = workbooks.selected_areas(F.col("selection"), symbol_column).alias("selected_areas")
             views = workbooks.table_files(extracted).where("reason IS NULL").select("portfolio_id", "first_row", areas)
             run.table("portfolios.parquet", update_rows(portfolios, views, "portfolio_id"))
         return (
@@ -108,6 +112,62 @@ def workbook_tables_import(
     return ledgers.union(snapshots)
 
 
+def workbook_any_table_load(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
+) -> DataFrame:
+    """Load every cell of every named table, without knowing any sheet, table or header beforehand.
+
+    Writes ``cells`` and ``quarantine``. To get one table with a column per header, see ``workbooks.load_table``.
+    """
+    files = read_books(spark, data_dir, books_dir, archive="working_books")
+    extracted = checkpointed(workbooks.extract_all_tables(files))
+    return _store(
+        Run(spark, out_dir, "workbook_any_table_load"),
+        cells=workbooks.table_cells(extracted),
+        quarantine=extracted.where("reason IS NOT NULL").select("portfolio_id", "file_id", "reason", "detail"),
+    )
+
+
+def workbook_scoped_price_run(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    books_dir: str | None = None,
+    scopes: Sequence[str] = SCOPES,
+    business_day: date = BUSINESS_DAY,
+    quote_provider: Provider | None = None,
+    bar_provider: Provider | None = None,
+) -> DataFrame:
+    """Price shares straight from the snapshot workbooks, for ``all`` active, ``selected`` or ``visible`` rows.
+
+    A row is selected if its Symbol cell lies in the saved selection. Each workbook and scope falls back
+    to minute bars on its own, yet a ticker is requested once for all. Writes the providers' answers,
+    ``outcomes`` and ``quarantine``. Like other pricing runs, this one is resumed.
+    """
+    if not scopes or set(scopes) - set(SCOPES):
+        raise ValueError(f"Unknown scope in {list(scopes)}; choose among {SCOPES}")
+    settings = {"data_dir": data_dir, "books_dir": books_dir, "scopes": list(scopes), "business_day": business_day}
+    run = Run(spark, out_dir, "workbook_scoped_price_run", **settings)
+    columns = {name: SNAPSHOT_SHEET[name] for name in ("symbol", "position_size")}
+
+    def rows_in_scopes() -> DataFrame:
+        files, portfolios = read_portfolio_books(spark, data_dir, books_dir, "working_books")
+        extracted, faults = _extract_role(files, portfolios, "snapshot", columns)
+        run.table("quarantine", faults)
+        areas = workbooks.selected_areas(F.col("selection"), F.col("sheet_columns")[0])
+        views = workbooks.table_files(extracted).withColumn("selected_areas", areas)
+        rows = workbooks.table_rows(extracted, columns, "is_hidden")
+        parts = (where_in_scope(rows, scope, views).withColumn("price_scope", F.lit(scope)) for scope in set(scopes))
+        return reduce(DataFrame.unionByName, parts)
+
+    batch = ["portfolio_id", "price_scope"]
+    providers = {"quote_provider": quote_provider, "bar_provider": bar_provider}
+    rows = run.table("rows", rows_in_scopes)
+    stages = Pricing(spark, data_dir, business_day, run, rows_in_scope=rows, batch=batch, **providers)
+    report = [*batch, "row_pos", "sheet_row", "symbol", "lookup_symbol AS ticker", "price_source", "price", "success"]
+    return run.table("outcomes", lambda: stages.share_outcomes.selectExpr(*report))
+
+
 def workbook_named_values(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
 ) -> DataFrame:
@@ -129,7 +189,7 @@ def ledger_csv_ingest(
     all the headers that each one lacks.
     """
     run = Run(spark, out_dir, "ledger_csv_ingest")
-    dumps = csv_dumps.check_dumps(read_books(spark, data_dir, books_dir, DUMP_NAMES))
+    dumps = csv_dumps.check_dumps(read_books(spark, data_dir, books_dir))
     records = checkpointed(csv_dumps.dump_records(dumps.where("reason IS NULL")))
     bad_records = records.where("status != 'ok'").selectExpr("file_id", "record_no", "status AS reason", "fields")
     bad_files = dumps.where("reason IS NOT NULL").select("file_id", "file_name", "reason", "missing_headers")
@@ -147,7 +207,7 @@ def ledger_overwrite(
     run = Run(spark, out_dir, "ledger_overwrite")
     ledger = StoredTable(spark, run.path("ledger"), merge=ledger_versions.replace_portfolios)
     ledger.create_if_absent(ledger_versions.as_loaded_ledger(read_for_update(spark, data_dir, "trade_legs")))
-    dumps = csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir, DUMP_NAMES))
+    dumps = csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir))
     ledger.upsert(ledger_versions.ledger_replacements(ledger.read(), dumps, load_no=ledger.version))
     leg = ["symbol", "trade_no", "position_code", "is_closed", "exp_date", "strike_price", "entry_trade", "guid_lookup"]
     return ledger.read().select("portfolio_id", "row_pos", "file_id", *leg)
@@ -155,4 +215,4 @@ def ledger_overwrite(
 
 def ledger_version_diff(spark: SparkSession, data_dir: DataDir, books_dir: str | None = None) -> DataFrame:
     """Compare each ledger dump with the one before it: rows added, removed, changed or only moved."""
-    return ledger_versions.diff_versions(csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir, DUMP_NAMES)))
+    return ledger_versions.diff_versions(csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir)))

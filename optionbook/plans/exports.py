@@ -15,7 +15,7 @@ from optionbook.plans.pricing import Pricing, record_timings
 from optionbook.sources.folders import PortfolioFolders
 from optionbook.sources.price_documents import UPDATED, accepted_documents, read_documents, rejected_documents
 from optionbook.sources.providers import Provider
-from optionbook.sources.publishing import published_entries, published_files, write_documents
+from optionbook.sources.publishing import published_entries, write_documents
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.tables import NEW_SNAPSHOT, DataDir, read_for_update, read_table
 
@@ -24,8 +24,9 @@ class WriteVerificationError(RuntimeError):
     """Prices that were read back differ from those that were fetched."""
 
 
-def _publish(run: Run, outcomes: DataFrame, portfolios: DataFrame, folders: PortfolioFolders, at: datetime) -> None:
-    run.note("published", lambda: {"documents": write_documents(outcomes, portfolios, folders, at)})
+def _publish(stages: Pricing, outcomes: DataFrame, folders: PortfolioFolders, at: datetime) -> DataFrame:
+    """Write the documents, and keep their list, so that no folder has to be searched for them."""
+    return stages.run.table("published", lambda: write_documents(outcomes, stages.portfolios, folders, at))
 
 
 def price_export_sections(spark: SparkSession, data_dir: DataDir, business_day: date = BUSINESS_DAY) -> DataFrame:
@@ -43,18 +44,19 @@ def price_export_write(
     run_time: datetime = RUN_TIME,
     quote_provider: Provider | None = None,
     chain_provider: Provider | None = None,
+    bar_provider: Provider | None = None,
 ) -> DataFrame:
     """Publish one price document per portfolio under ``exports_dir``, and return their entries as read back.
 
-    The documents stay pending, for a stream or a workbook's own macro to apply. Also writes ``outcomes``.
+    The documents stay pending, for a stream or a workbook's own macro to apply. Also writes the
+    providers' answers, ``outcomes`` and the list of ``published`` files.
     """
     settings = {"data_dir": data_dir, "exports_dir": exports_dir, "scope": scope, "run_time": run_time}
     run = Run(spark, out_dir, "price_export_write", **settings)
     folders = PortfolioFolders(spark, exports_dir or run.path("exports"))
-    answers_in = run if quote_provider or chain_provider else None
-    stages = Pricing(spark, data_dir, run_time.date(), answers_in, scope, None, quote_provider, chain_provider)
-    _publish(run, run.table("outcomes", lambda: stages.outcomes), stages.portfolios, folders, run_time)
-    entries = published_entries(folders, published_files(folders, stages.portfolios), stages.portfolios)
+    stages = Pricing(spark, data_dir, run_time.date(), run, scope, None, quote_provider, chain_provider, bar_provider)
+    files = _publish(stages, run.table("outcomes", lambda: stages.outcomes), folders, run_time)
+    entries = published_entries(files, stages.portfolios)
     return entries.select("portfolio_id", "section_key", "entry_no", "file_name", "symbol", "price")
 
 
@@ -68,6 +70,7 @@ def price_refresh(
     tolerance: float = 0.001,
     quote_provider: Provider | None = None,
     chain_provider: Provider | None = None,
+    bar_provider: Provider | None = None,
 ) -> DataFrame:
     """Refresh every portfolio: fetch prices, publish them, apply the documents, verify and archive.
 
@@ -79,17 +82,16 @@ def price_refresh(
     snapshot = read_for_update(spark, data_dir, "snapshot_rows")
     run = Run(spark, out_dir, "price_refresh", **settings)
     folders = PortfolioFolders(spark, exports_dir or run.path("exports"))
-    stages = Pricing(spark, data_dir, run_time.date(), run, scope, None, quote_provider, chain_provider)
+    stages = Pricing(spark, data_dir, run_time.date(), run, scope, None, quote_provider, chain_provider, bar_provider)
 
     outcomes, portfolios = run.table("outcomes", lambda: stages.outcomes), stages.portfolios
-    side_by_side(
+    _, files = side_by_side(
         spark,
         lambda: run.table("summary", pricing.summarise_symbols(outcomes, portfolios)),
-        lambda: _publish(run, outcomes, portfolios, folders, run_time),
+        lambda: _publish(stages, outcomes, folders, run_time),
     )
-    files = published_files(folders, portfolios)
     refreshed = run.table(
-        NEW_SNAPSHOT, lambda: price_updates.apply_prices(snapshot, published_entries(folders, files, portfolios))
+        NEW_SNAPSHOT, lambda: price_updates.apply_prices(snapshot, published_entries(files, portfolios))
     )
 
     fetched = look_up(outcomes.where("success"), portfolios, ["portfolio_id"], "left_semi")
@@ -97,7 +99,7 @@ def price_refresh(
     checks = run.table("verification", price_updates.verify_prices(refreshed, expected, tolerance))
     if faults := checks.where("status != 'ok'").take(5):
         raise WriteVerificationError(f"Prices were not stored, such as {faults}; see {run.path('verification')}")
-    run.note("archived", lambda: {"documents": folders.move(checkpointed(files.select("path")), F.lit(UPDATED))})
+    run.note("archived", lambda: {"documents": folders.move(files, F.lit(UPDATED)).count()})
     record_timings(run)
 
     written = checks.groupBy("row_id").agg(F.count("*").cast("int").alias("cells_written"))

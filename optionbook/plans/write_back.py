@@ -1,6 +1,6 @@
 """Jobs whose result is a changed copy of the owners' workbooks.
 
-The originals, under ``books_dir`` or in ``book_files``, are never touched. The copies go to ``books``
+The originals, under ``books_dir`` or in an archive table, are never touched. The copies go to ``books``
 in ``out_dir`` and differ from them only in the cells that the job writes.
 """
 
@@ -11,20 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionbook.operators import updates
+from optionbook.operators import edits, updates
 from optionbook.operators.closeout import POSITION_COLUMNS, match_positions
-from optionbook.operators.keyed import look_up, measured
+from optionbook.operators.keyed import look_up, measured, number_in_sheet_order
 from optionbook.operators.market_data import newest_quotes, with_best_price
 from optionbook.operators.positions import where_active, where_expired
 from optionbook.operators.price_updates import TARGET_COLUMNS, price_entries, price_patch
 from optionbook.operators.pricing import with_tickers
 from optionbook.sections import SECTIONS
 from optionbook.sources import workbooks
-from optionbook.sources.folders import PortfolioFolders, read_books
+from optionbook.sources.folders import PortfolioFolders, read_portfolio_books
 from optionbook.sources.price_documents import read_documents
-from optionbook.sources.schemas import LEDGER_REQUIRED, SNAPSHOT_REQUIRED, TABLES
+from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, TABLES
 from optionbook.sources.storage import Run, side_by_side
 from optionbook.sources.tables import DataDir, read_table
+from optionbook.sources.xlsx import MAX_SHEET_ROWS
 
 _ROLE_TABLES = {"ledger": "trade_legs", "snapshot": "snapshot_rows"}
 
@@ -44,33 +45,56 @@ class EditedBooks:
         self._run, self._role, self._required = run, role, required
         self._columns = {name: TABLES[_ROLE_TABLES[role]][name] for name in (*required, *optional)}
         self._copies = PortfolioFolders(run.spark, run.path("books"))
-        found = workbooks.chosen_books(files, workbooks.find_workbooks(portfolios, files, [role]), portfolios, role)
-        numbered = self._extract(found).withColumn("row_id", F.monotonically_increasing_id())
-        extracted = run.table(f"{role}_cells", numbered)
+        lookup = run.table(f"{role}_lookup", workbooks.find_workbooks(portfolios, files, [role]).drop("folders"))
+        found = workbooks.chosen_books(files, lookup, portfolios, role)
+        extracted = run.table(f"{role}_cells", self._extract(found))
         self.usable = workbooks.table_files(extracted).where("reason IS NULL")
-        self.rows = workbooks.table_rows(extracted, self._columns, "row_id")
+        self.unusable = workbooks.unusable_books(lookup, extracted)
+        self.rows = self._typed(extracted)
         self._originals = found.join(measured(self.usable.select("file_id")), "file_id", "left_semi")
 
     def _extract(self, books: DataFrame) -> DataFrame:
         return workbooks.extract_tables(books, list(self._columns), self._required)
 
-    def write_copies(self, patch: DataFrame, nulls_clear: bool = True) -> DataFrame:
+    def _typed(self, extracted: DataFrame) -> DataFrame:
+        return workbooks.table_rows(extracted, self._columns).withColumn("row_id", workbooks.row_key())
+
+    @property
+    def layouts(self) -> DataFrame:
+        """Each usable book's ``portfolio_id`` with its ``present_columns``."""
+        names = F.filter(F.lit(list(self._columns)), lambda _, index: F.col("sheet_columns")[index].isNotNull())
+        return self.usable.select("portfolio_id", names.alias("present_columns"))
+
+    def write_copies(self, patch: DataFrame) -> DataFrame:
         """Copy every usable book with the patch, keyed by ``row_id``, written in. Returns the cells written."""
         placed = patch.join(self.rows.select("row_id", "file_id", "sheet_row"), "row_id").drop("row_id")
-        cells = workbooks.cells_to_write(placed, self.usable, self._columns)
-        if not nulls_clear:
-            cells = cells.dropna("all", subset=["text", "number"])
+        return self._write(self._originals, workbooks.cells_to_write(placed, self.usable, self._columns))
+
+    def replace_tables(self, rows: DataFrame, key: str) -> DataFrame:
+        """Copy the books with their portfolio's ``rows`` for a table. Returns those whose sheet is too short."""
+        counts = rows.groupBy("portfolio_id").agg(F.count("*").alias("row_count"))
+        books = self.usable.select("portfolio_id", "file_id", "first_row").join(counts, "portfolio_id", "left")
+        books, fits = measured(books.fillna(0, "row_count")), F.expr(f"first_row - 1 + row_count <= {MAX_SHEET_ROWS}")
+        own = look_up(rows, books.where(fits), ["portfolio_id"], "inner")
+        placed = number_in_sheet_order(own, "place", ["portfolio_id"], key).selectExpr(
+            "file_id", "int(first_row - 1 + place) AS sheet_row", *self._columns
+        )
+        cells = workbooks.cells_to_write(placed, self.usable, self._columns).where("content IS NOT NULL")
+        self._write(self._originals.join(books.where(fits), ["portfolio_id", "file_id"]), cells)
+        return books.where(~fits).selectExpr("portfolio_id", "file_id", "'too_many_rows' AS reason")
+
+    def _write(self, books: DataFrame, cells: DataFrame) -> DataFrame:
         cells = self._run.table(f"{self._role}_writes", cells)
-        copies = workbooks.with_cells_written(self._originals, cells)
-        self._run.note(f"{self._role}_copies", lambda: {"workbooks": self._copies.write(copies)})
+        self._run.table(f"{self._role}_copies", lambda: self._copies.write(workbooks.with_cells_written(books, cells)))
         return cells
 
     def read_copies(self) -> DataFrame:
         """The copies' table rows, under the ``file_id`` of their originals."""
-        address = ["portfolio_id", "folder", "file_name"]
-        copies = self._copies.read().select(*address, "file_bytes")
-        books = copies.join(measured(self._originals.drop("file_bytes")), address)
-        return workbooks.table_rows(self._extract(books), self._columns)
+        spark = self._run.spark
+        copies = spark.read.parquet(self._run.path(f"{self._role}_copies")).select("portfolio_id", "uri")
+        places = measured(self._originals.select("portfolio_id", "file_id", "sheet_name", "table_name"))
+        books = copies.join(places, "portfolio_id").repartition(spark.sparkContext.defaultParallelism)
+        return self._typed(self._extract(books))
 
 
 def workbook_price_write_back(
@@ -78,7 +102,7 @@ def workbook_price_write_back(
 ) -> DataFrame:
     """Write fresh share prices into copies of the snapshot workbooks, and return the copies' rows as read back."""
     run = Run(spark, out_dir, "workbook_price_write_back", data_dir=data_dir, books_dir=books_dir)
-    files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
+    files, portfolios = read_portfolio_books(spark, data_dir, books_dir)
     books = EditedBooks(run, files, portfolios, "snapshot", SNAPSHOT_REQUIRED, ["last_price"])
     prices = with_best_price(newest_quotes(read_table(spark, data_dir, "equity_quotes"))).where("price IS NOT NULL")
     priced = look_up(with_tickers(where_active(books.rows)), prices, ["ticker"], "inner")
@@ -99,12 +123,11 @@ def workbook_export_apply(
     Returns the copies' prices as read back, with the number of cells written in each row.
     """
     run = Run(spark, out_dir, "workbook_export_apply", data_dir=data_dir, books_dir=books_dir)
-    files, portfolios = read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios")
+    files, portfolios = read_portfolio_books(spark, data_dir, books_dir)
     section_cells = [*(section.symbol_column for section in SECTIONS), *TARGET_COLUMNS]
     books = EditedBooks(run, files, portfolios, "snapshot", SNAPSHOT_REQUIRED, section_cells)
     patch = price_patch(books.rows, price_entries(read_documents(spark, data_dir)))
-    prices = patch.selectExpr("row_id", *(f"{name}.value AS {name}" for name in TARGET_COLUMNS))
-    written = books.write_copies(prices, nulls_clear=False).groupBy("file_id", "sheet_row").count()
+    written = books.write_copies(patch).groupBy("file_id", "sheet_row").count()
     return (
         books.read_copies()
         .join(written, ["file_id", "sheet_row"], "left")
@@ -122,7 +145,7 @@ def workbook_expiry_closeout(
     the worksheet rows of each position and of its leg.
     """
     run = Run(spark, out_dir, "workbook_expiry_closeout", data_dir=data_dir, books_dir=books_dir)
-    books = (run, read_books(spark, data_dir, books_dir), read_table(spark, data_dir, "portfolios"))
+    books = (run, *read_portfolio_books(spark, data_dir, books_dir))
     leg_cells = ["exp_date", "strike_price", "entry_trade", *updates.EXIT_COLUMNS]
     expiry_cells = ["sc_exp_date", "sc_dte", "sc_intrinsic_value"]
     ledgers, snapshots = side_by_side(
@@ -144,3 +167,61 @@ def workbook_expiry_closeout(
     ledgers.write_copies(updates.exit_patch(exits).withColumnRenamed("leg_id", "row_id"))
     snapshots.write_copies(updates.clearing_patch(closed))
     return audit.select("portfolio_id", "sheet_row", "symbol", "status", "ledger_row")
+
+
+def workbook_block_edits(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
+) -> DataFrame:
+    """Write blocks of consecutive rows into copies of the snapshot workbooks, each block whole or not at all.
+
+    Blocks are first checked against each file's own rows and headers. Writes ``checked_blocks``, their
+    ``quarantine`` and ``unusable_books``. Returns the copies' rows as read back, with the cells written.
+    """
+    run = Run(spark, out_dir, "workbook_block_edits", data_dir=data_dir, books_dir=books_dir)
+    files, portfolios = read_portfolio_books(spark, data_dir, books_dir, "working_books")
+    books = EditedBooks(run, files, portfolios, "snapshot", SNAPSHOT_REQUIRED, edits.BLOCK_COLUMNS)
+    blocks = edits.check_block_edits(read_table(spark, data_dir, "block_edits"), books.rows)
+    checked = run.table("checked_blocks", edits.check_blocks_against_books(blocks, books.layouts))
+    run.tables({"quarantine": edits.rejected(checked), "unusable_books": books.unusable})
+    patch = edits.block_edit_patch(edits.accepted(checked), "row_id", workbooks.row_key())
+    written = books.write_copies(patch).groupBy("file_id", "sheet_row").count()
+    cells = ["symbol", *edits.BLOCK_COLUMNS, "int(coalesce(count, 0)) AS cells_written"]
+    copies = books.read_copies().join(written, ["file_id", "sheet_row"], "left")
+    return copies.selectExpr("file_id", "row_pos", "portfolio_id", *cells)
+
+
+def workbook_row_edits(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
+) -> DataFrame:
+    """Write cell edits into copies of the ledger workbooks, finding each leg by its tag in a re-sorted sheet.
+
+    An edit is taken whole or not at all. Writes ``checked_edits``, their ``quarantine`` and
+    ``unusable_books``. Returns the copies' rows as read back, with the number of edits applied to each.
+    """
+    run = Run(spark, out_dir, "workbook_row_edits", data_dir=data_dir, books_dir=books_dir)
+    files, portfolios = read_portfolio_books(spark, data_dir, books_dir, "working_books")
+    cells, legs = ["guid_lookup", *edits.EDITABLE], read_table(spark, data_dir, "trade_legs")
+    books = EditedBooks(run, files, portfolios, "ledger", LEDGER_REQUIRED, cells)
+    requested = edits.check_row_edits(read_table(spark, data_dir, "row_edits"), legs)
+    checked = run.table("checked_edits", edits.locate_row_edits(requested, legs, books.rows, books.layouts))
+    run.tables({"quarantine": edits.rejected(checked), "unusable_books": books.unusable})
+    accepted = edits.accepted(checked).where("size(cells) > 0")
+    books.write_copies(edits.row_edit_patch(accepted, "row_id"))
+    copies = books.read_copies().join(accepted.groupBy("row_id").count(), "row_id", "left")
+    return copies.selectExpr("file_id", "row_pos", "portfolio_id", *cells, "coalesce(count, 0) AS edits_applied")
+
+
+def workbook_ledger_publish(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
+) -> DataFrame:
+    """Hand the stored ledger back to its owners, as the whole table in a copy of each ledger workbook.
+
+    The table keeps its place and headers and is resized to fit; columns that the ledger lacks are emptied.
+    Writes ``unusable_books``, and returns the copies' rows as read back.
+    """
+    run = Run(spark, out_dir, "workbook_ledger_publish", data_dir=data_dir, books_dir=books_dir)
+    cells = [name for name in TABLES["trade_legs"] if name not in ("leg_id", "portfolio_id", "row_pos")]
+    books = EditedBooks(run, *read_portfolio_books(spark, data_dir, books_dir), "ledger", LEDGER_REQUIRED, cells)
+    too_long = books.replace_tables(read_table(spark, data_dir, "trade_legs"), "leg_id")
+    run.table("unusable_books", books.unusable.unionByName(too_long, allowMissingColumns=True))
+    return books.read_copies().select("file_id", "row_pos", "portfolio_id", "sheet_row", *LEDGER_SHEET)

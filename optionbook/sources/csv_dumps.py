@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionbook.functions.values import from_text
+from optionbook.sources.folders import with_bytes
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, header_of
 
-DUMP_NAMES = "*.[cC][sS][vV]"
-
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
@@ -35,7 +34,7 @@ def check_dumps(files: DataFrame, required: Sequence[str] = LEDGER_REQUIRED) ->
     """The ``.csv`` files with their ``text``, ``header``, all ``missing_headers`` and a ``reason`` if unusable."""
     reason = "CASE WHEN text IS NULL THEN 'not_utf8' WHEN size(missing_headers) > 0 THEN 'missing_headers' END"
     return (
-        files.where(F.col("file_name").rlike(r"(?i)\.csv\z"))
+        with_bytes(files.where(F.col("file_name").rlike(r"(?i)\.csv\z")))
         .withColumn("text", F.try_validate_utf8(F.col("file_bytes").cast("string")))
         .withColumn("header", F.explode(F.array(_fields(F.regexp_extract("text", _RECORD, 1)))))
         .withColumn("missing_headers", F.array_except(F.lit([header_of(name) for name in required]), "header"))

@@ -4,41 +4,34 @@ A name may carry a number in front, ``17~Trust.xlsm``. That becomes the file's i
 files of one name lie side by side; other files get an id from their path. Characters that file
 systems or Spark's listing would trip over are stored percent-encoded.
 
-Spark's own source reads the files. Its writers cannot choose file names, so files are written and
-moved by tasks through Arrow's file systems, in ways that are safe to repeat after a lost executor.
+Files are listed, read, written and moved by tasks, in ways that are safe to repeat after a lost executor.
+A list of files is a DataFrame without their bytes, which ``with_bytes`` adds to the rows that need them.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from optionbook.session import session_setting, ship_with_tasks
-from optionbook.sources.storage import Folder, checkpointed, side_by_side
-from optionbook.sources.tables import ANY_AGE, DataDir, read_file_table
+from optionbook.session import ship_with_tasks
+from optionbook.sources.storage import Folder, checkpointed
+from optionbook.sources.tables import DataDir, read_file_table, read_table
+from optionbook.sources.task_files import locate, whole_file
 
 ship_with_tasks(__name__)
 
-_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _UNSAFE = r'[%/\\:*?"<>|\[\]{}\x00-\x1f]|\A[._]|(?<=[0-9])~'
 _EMPTY_NAME = "%"
+_BATCH_BYTES = 16 << 20
 
-
-def _file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), path
-    file_system, base = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}")
-    return file_system, base.rstrip("/") + path
+Found = Iterator[tuple[str, arrow_fs.FileInfo]]
 
 
 def _encoded(name: str, unsafe: str) -> str:
@@ -59,27 +52,40 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _describe(listing: DataFrame) -> DataFrame:
-    """File columns as in ``book_files``, with the ``path`` below the root and the name's ``number``."""
-    folder, portfolio, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (-3, -2, -1))
-    number, path = _number_in(name), F.substring_index("path", "/", -3)
-    return listing.select(
-        F.coalesce(number, F.xxhash64(path)).alias("file_id"),
-        portfolio.try_cast("bigint").alias("portfolio_id"),
-        _decoded(folder).alias("folder"),
-        _decoded(F.regexp_replace(name, r"\A-?[0-9]+~", "")).alias("file_name"),
-        F.col("modificationTime").alias("saved_at"),
-        F.col("content").alias("file_bytes"),
-        path.alias("path"),
-        number.alias("number"),
-        "length",
-    ).where("portfolio_id IS NOT NULL")
+def _entries(root: str, places: Iterator[tuple]) -> Found:
+    """What lies in each folder, apart from hidden files. A folder that does not exist is empty."""
+    file_system, base = locate(root)
+    for (place,) in places:
+        for entry in file_system.get_file_info(arrow_fs.FileSelector(f"{base}/{place}", allow_not_found=True)):
+            if not entry.base_name.startswith("."):
+                yield f"{place}/{entry.base_name}", entry
+
+
+def _content(uri: str) -> bytes | None:
+    file_system, path = locate(uri)
+    try:
+        with file_system.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
 
+def with_bytes(files: DataFrame) -> DataFrame:
+    """Listed files with their ``file_bytes``, null for one that has gone since. Archived files have them already."""
 
-def bundled(files: DataFrame) -> DataFrame:
-    """More files per task. Spark reckons every file at 4 MB or more, and these mostly have a few KB."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, files.rdd.getNumPartitions() // 16))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for end, uri in enumerate(batch["uri"].to_pylist(), 1):
+                contents.append(_content(uri))
+                size += len(contents[-1] or b"")
+                if size >= _BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("file_bytes", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    if "file_bytes" in files.columns:
+        return files
+    return files.mapInArrow(read, StructType(list(files.schema)).add("file_bytes", "binary"))
 
 
 class PortfolioFolders:
@@ -93,141 +99,115 @@ class PortfolioFolders:
         if self._root.uri.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
             self._unsafe += r"|[^ -~]"
 
-    def few_listing_tasks(self) -> AbstractContextManager:
-        """A context in which Spark lists folders with one task per core instead of one per portfolio."""
-        cores = self._spark.sparkContext.defaultParallelism
-        return session_setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-
-    def read(self, folder: str = ".", name_pattern: str = "*") -> DataFrame:
-        """The current, non-empty files of one folder or of all. Bytes are read only if they are used."""
-        if not self._root.has(folder):
-            return _describe(self._spark.createDataFrame([], _FILE))
-        reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-        with self.few_listing_tasks():
-            return _describe(bundled(reader.load(self._root.path(folder))))
-
-    def lines(self, folder: str, over_bytes: int) -> DataFrame:
-        """Each ``line`` of a folder's files over a size, in the order of ``path``, ``split_start``, ``line_no``."""
-        with self.few_listing_tasks():
-            text = self._spark.read.text(self._root.path(folder), recursiveFileLookup=True, lineSep="\n")
-        return text.where(F.col("_metadata.file_size") > over_bytes).select(
-            _decoded(F.substring_index("_metadata.file_path", "/", -3)).alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-
-    def stream(self, folder: str, name_pattern: str, files_per_batch: int) -> DataFrame:
-        """The files of one folder as they arrive, however old. A path is delivered only once."""
-        self._root.create(folder)
-        reader = self._spark.readStream.format("binaryFile").schema(_FILE)
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern, ignoreMissingFiles=True)
-        reader = reader.options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch)
-        return _describe(reader.load(self._root.path(folder)))
-
-    def listing(self, folder: str | None = None) -> DataFrame:
-        """The files of one folder or of all, empty ones included, without their bytes."""
-        uri, schema = self._root.uri, "path string, is_file boolean, micros bigint, length bigint"
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-        def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = _file_system(uri)
-            for batch in batches:
-                entries = [
-                    {"path": f"{place}/{entry.base_name}", "is_file": entry.is_file}
-                    | {"micros": (entry.mtime_ns or 0) // 1000, "length": entry.size}
-                    for place in batch["path"].to_pylist()
-                    for entry in file_system.get_file_info(arrow_fs.FileSelector(f"{root}/{place}", True))
-                ]
-                yield pa.RecordBatch.from_pylist(entries, arrow_schema)
+    def listing(self, folder: str | None = None, portfolios: DataFrame | None = None) -> DataFrame:
+        """The files that are in one folder, or in all, right now.
 
+        Given the ``portfolios``, tasks go straight to their directories. Without them, each folder must
+        first be searched for directories, which only one task per folder can do.
+        """
         tops = [name for name in ([folder] if folder else self._root.names()) if not self._root.has_file(name)]
-        files = (
-            self._spark.range(1, numPartitions=1)
-            .select(F.explode(F.lit(tops).cast("array<string>")).alias("path"))
-            .mapInArrow(list_each, schema)
-            .where("NOT is_file")
-            .repartition(self._spark.sparkContext.defaultParallelism)
-            .mapInArrow(list_each, schema)
-            .where("is_file")
-        )
-        return _describe(files.selectExpr("*", "timestamp_micros(micros) AS modificationTime", "X'' AS content"))
+        top, cores = F.explode(F.lit(tops).cast("array<string>")), self._spark.sparkContext.defaultParallelism
+        if portfolios is None:
+            places = self._in_tasks(self._spark.range(0, 1, 1, 1).select(top), _entries).where("NOT is_file")
+        else:
+            places = portfolios.withColumn("top", top).selectExpr("concat(top, '/', portfolio_id) AS path")
+        files = self._described(self._in_tasks(places.select("path").repartition(cores), _entries))
+        return checkpointed(files.repartition(cores))
+
+    def read(self, folder: str | None = None) -> DataFrame:
+        return with_bytes(self.listing(folder))
 
-    def write(self, files: DataFrame) -> int:
-        """Write each row's ``file_bytes`` under its ``folder``, ``portfolio_id`` and ``file_name``.
+    def write(self, files: DataFrame) -> DataFrame:
+        """Write each row's ``file_bytes`` under its ``folder``, ``portfolio_id`` and ``file_name``, and list them.
 
-        If there is a ``number`` column, names get it in front. Returns the number of files.
+        If there is a ``number`` column, names get it in front.
         """
         address = [name for name in ("folder", "portfolio_id", "file_name", "number") if name in files.columns]
         return self.write_pieces(files.select(F.struct(*address), F.col("file_bytes").cast("binary"), F.lit(False)))
 
-    def write_pieces(self, pieces: DataFrame, separator: bytes = b"") -> int:
+    def write_pieces(self, pieces: DataFrame, separator: bytes = b"") -> DataFrame:
         """Write files from consecutive rows of (address, bytes, is a list item), holding none in memory.
 
         A row with an address starts a file, and neighbouring list items get the separator between
         them. A file appears under its name, in place of any earlier one, only when it is complete.
+        Returns the list of the files written.
         """
         unsafe = self._unsafe
 
-        def write_each(file_system: arrow_fs.FileSystem, root: str, rows: Iterator[tuple]) -> Iterator[str]:
-            row = next(rows, None)
+        def write_each(root: str, rows: Iterator[tuple]) -> Found:
+            (file_system, base), row = locate(root), next(rows, None)
             while row:
                 address, content, after_item = row
-                folder = f"{root}/{_encoded(address['folder'], unsafe)}/{address['portfolio_id']}"
                 number = "" if address.get("number") is None else f"{address['number']}~"
-                target = f"{folder}/{number}{_encoded(address['file_name'], unsafe)}"
-                unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                file_system.create_dir(folder)
-                with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as file:
+                folder, name = (_encoded(address[part], unsafe) for part in ("folder", "file_name"))
+                path = f"{folder}/{address['portfolio_id']}/{number}{name}"
+                with whole_file(f"{root}/{path}") as file:
                     file.write(content)
                     while (row := next(rows, None)) and row[0] is None:
                         file.write(separator + row[1] if after_item and row[2] else row[1])
                         after_item = row[2]
-                file_system.move(unfinished, target)
-                yield target
+                yield path, file_system.get_file_info(f"{base}/{path}")
 
-        return self._in_tasks(pieces, write_each)
+        return checkpointed(self._described(self._in_tasks(pieces, write_each)))
 
-    def move(self, files: DataFrame, folder: Column) -> int:
-        """Move files, given by their ``path``, to a folder without ever replacing one that is there.
+    def move(self, files: DataFrame, folder: Column) -> DataFrame:
+        """Move listed files to a folder without ever replacing one that is there, and list them there.
 
-        A name without a number gets the time of the move as its number, in microseconds.
+        A name without a number gets the time of the move as its number, in microseconds. A file that
+        has gone already is passed over.
         """
         portfolio, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (2, 3))
         number = F.when(_number_in(name).isNull(), F.unix_micros(F.current_timestamp()).cast("string"))
 
-        def move_each(file_system: arrow_fs.FileSystem, root: str, rows: Iterator[tuple]) -> Iterator[str]:
+        def move_each(root: str, rows: Iterator[tuple]) -> Found:
+            file_system, base = locate(root)
             for row in rows:
-                source, target = (f"{root}/{path}" for path in row)
-                moved_by_earlier_attempt = file_system.get_file_info(target).is_file
-                if not moved_by_earlier_attempt:
-                    file_system.create_dir(target.rpartition("/")[0])
-                    file_system.move(source, target)
-                yield target
+                source, target = file_system.get_file_info([f"{base}/{path}" for path in row])
+                if source.is_file and not target.is_file:
+                    file_system.create_dir(target.path.rpartition("/")[0])
+                    file_system.move(source.path, target.path)
+                yield row[1], target if target.is_file else source
 
         targets = F.concat_ws("/", folder, portfolio, F.concat_ws("~", number, name))
-        return self._in_tasks(files.select("path", targets), move_each)
+        return checkpointed(self._described(self._in_tasks(files.select("path", targets), move_each)))
 
-    def _in_tasks(self, rows: DataFrame, action: Callable[..., Iterator[str]]) -> int:
-        uri = self._root.uri
+    def _in_tasks(self, rows: DataFrame, action: Callable[[str, Iterator[tuple]], Found]) -> DataFrame:
+        root = self._root.uri
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"files": [sum(1 for _ in action(*_file_system(uri), _rows(batches)))]})
+            for found in batched(action(root, _rows(batches)), 10_000):
+                entries = [{"path": p, "is_file": e.is_file, "micros": (e.mtime_ns or 0) // 1000} for p, e in found]
+                yield pa.RecordBatch.from_pylist(entries)
 
         named = rows.toDF(*(f"part_{number}" for number in range(len(rows.columns))))
-        return named.mapInArrow(run, "files bigint").agg(F.sum("files")).first()[0] or 0
-
-
-def read_books(spark: SparkSession, data_dir: DataDir, books_dir: str | None, needed: str = "*") -> DataFrame:
-    """The saved workbooks and dumps under ``books_dir`` or, without one, those archived in ``book_files``.
-
-    In a folder, files whose names do not fit the pattern ``needed`` are not even opened. Empty files,
-    which Spark's source skips, are added, since they must be reported and can make a name ambiguous.
-    """
-    if not books_dir:
-        return read_file_table(spark, data_dir, "book_files")
-    folders = PortfolioFolders(spark, books_dir)
-    filled, empty = side_by_side(
-        spark, lambda: folders.read(name_pattern=needed), lambda: checkpointed(folders.listing().where("length = 0"))
-    )
-    return filled.union(empty)
+        return named.mapInArrow(run, "path string, is_file boolean, micros bigint")
+
+    def _described(self, entries: DataFrame) -> DataFrame:
+        """File columns as in ``book_files``, with the ``uri``, the ``path`` below the root and the ``number``."""
+        folder, portfolio, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (1, 2, 3))
+        files = entries.where("is_file").select(
+            F.coalesce(_number_in(name), F.xxhash64("path")).alias("file_id"),
+            portfolio.try_cast("bigint").alias("portfolio_id"),
+            _decoded(folder).alias("folder"),
+            _decoded(F.regexp_replace(name, r"\A-?[0-9]+~", "")).alias("file_name"),
+            F.timestamp_micros("micros").alias("saved_at"),
+            F.concat(F.lit(f"{self._root.uri}/"), "path").alias("uri"),
+            "path",
+            _number_in(name).alias("number"),
+        )
+        return files.where("portfolio_id IS NOT NULL")
+
+
+def read_books(spark: SparkSession, data_dir: DataDir, books_dir: str | None, archive: str = "book_files") -> DataFrame:
+    """The list of all saved files under ``books_dir`` or, without one, the table in which they are archived."""
+    return PortfolioFolders(spark, books_dir).listing() if books_dir else read_file_table(spark, data_dir, archive)
+
+
+def read_portfolio_books(
+    spark: SparkSession, data_dir: DataDir, books_dir: str | None, archive: str = "book_files"
+) -> tuple[DataFrame, DataFrame]:
+    """The same for jobs that need only the known portfolios' files, and those portfolios."""
+    portfolios = read_table(spark, data_dir, "portfolios")
+    if books_dir:
+        return PortfolioFolders(spark, books_dir).listing(portfolios=portfolios), portfolios
+    return read_file_table(spark, data_dir, archive), portfolios

@@ -15,6 +15,7 @@ from optionbook.functions.market_time import from_market_time
 from optionbook.functions.values import once
 from optionbook.operators.keyed import look_up
 from optionbook.sections import SECTIONS
+from optionbook.sources.folders import with_bytes
 from optionbook.sources.tables import DataDir, read_file_table, read_table
 
 PENDING, UPDATED, REJECTED = "pending", "updated", "rejected"
@@ -39,15 +40,20 @@ _STATUS = """CASE
 def _document_in(body: Column) -> Column:
     """The parsed body. One stray entry would cost a whole list, so in a misfit the entries are parsed singly."""
 
-    def parse_entries(document: Column) -> Column:
-        parsed = document
+    def parse_entries(readings: Column) -> Column:
+        parsed = readings[0]
         for section in SECTIONS:
-            entries = F.transform(document[section.key]["prices"], lambda entry: F.from_json(entry, ENTRY_SCHEMA))
+            entries = F.zip_with(
+                *(readings[index][section.key]["prices"] for index in (0, 1)),
+                lambda entry, unescaped: F.from_json(F.when(unescaped.contains('"'), entry), ENTRY_SCHEMA),
+            )
             parsed = parsed.withField(f"{section.key}.prices", entries)
         return parsed
 
-    with_raw_entries = json_object(body, DOCUMENT_SCHEMA.replace(ENTRY_SCHEMA, "string"))
-    return F.coalesce(json_object(body, DOCUMENT_SCHEMA, must_fit=True), once(with_raw_entries, parse_entries))
+    # Read as text, an object looks like a string that spells one. Without its escaped quotes, a string has none.
+    texts = F.array(body, F.regexp_replace(body, r'\\(?:["\\]|u0022)', "_"))
+    readings = F.transform(texts, lambda text: json_object(text, DOCUMENT_SCHEMA.replace(ENTRY_SCHEMA, "string")))
+    return F.coalesce(json_object(body, DOCUMENT_SCHEMA, must_fit=True), once(readings, parse_entries))
 
 
 def _section_of(key: str) -> str:
@@ -99,5 +105,6 @@ def rejected_documents(documents: DataFrame) -> DataFrame:
 
 
 def as_exports(files: DataFrame) -> DataFrame:
-    """Files from ``PortfolioFolders`` under the column names of ``price_exports``."""
-    return files.selectExpr("file_id AS export_id", "portfolio_id", "file_name", "path", "string(file_bytes) AS body")
+    """Files from ``PortfolioFolders`` under the column names of ``price_exports``. One that is gone has no body."""
+    body = "string(file_bytes) AS body"
+    return with_bytes(files).selectExpr("file_id AS export_id", "portfolio_id", "file_name", "path", body)

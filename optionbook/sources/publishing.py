@@ -1,7 +1,6 @@
 """Writing a pricing run's outcomes as price documents, and reading those documents back.
 
-One portfolio can be far larger than the rest, so no document is ever built as a value, and a large
-one is not parsed as one either. The layout, with one entry to a line, is what allows that.
+One portfolio can be far larger than the rest, so no document is ever built as a value.
 """
 
 from __future__ import annotations
@@ -11,17 +10,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optionbook.functions.market_time import from_market_time
-from optionbook.operators.keyed import look_up, measured, running
+from optionbook.operators.keyed import look_up
 from optionbook.operators.price_updates import price_entries
 from optionbook.operators.pricing import SECTION, all_sections, number_outcomes, section_number
 from optionbook.sections import SECTIONS
 from optionbook.sources.folders import PortfolioFolders
-from optionbook.sources.price_documents import ENTRY_SCHEMA, PENDING, as_exports, parse_documents
-from optionbook.sources.storage import checkpointed
+from optionbook.sources.price_documents import PENDING, as_exports, parse_documents
 
 CHUNK_ITEMS = 2_000
-WHOLE_FILE_BYTES = 32 << 20
 
 _BETWEEN_ITEMS = ",\n"
 _BEFORE_PRICES = """,
@@ -49,11 +45,13 @@ def document_name(workbook: Column) -> Column:
     return F.concat(F.regexp_replace(workbook, r"\.[^.]*\z", ""), F.lit(".json"))
 
 
-def write_documents(outcomes: DataFrame, portfolios: DataFrame, folders: PortfolioFolders, created: datetime) -> int:
+def write_documents(
+    outcomes: DataFrame, portfolios: DataFrame, folders: PortfolioFolders, created: datetime
+) -> DataFrame:
     """Publish each portfolio's outcomes as one document in its pending folder, replacing an earlier one.
 
     Its lists are rendered in chunks by many tasks, and the task that writes the file only strings
-    finished text together. ``created`` is market time.
+    finished text together. ``created`` is market time. Returns the list of the files.
     """
     outcomes = look_up(outcomes, portfolios, ["portfolio_id"], "left_semi")
     pieces = (
@@ -114,36 +112,7 @@ def _section_frames(outcomes: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
-def published_files(folders: PortfolioFolders, portfolios: DataFrame) -> DataFrame:
-    """The files of ``write_documents``, leaving alone whatever else waits in the pending folders."""
-    own = portfolios.select("portfolio_id", document_name(F.col("snapshot_book")).alias("file_name"))
-    return folders.read(PENDING).where("number IS NULL").join(own, ["portfolio_id", "file_name"], "left_semi")
-
-
-def published_entries(folders: PortfolioFolders, files: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """The ``price_entries`` of the ``published_files``. Those over a size limit are read in parts by many tasks."""
-    is_large = F.col("length") > WHOLE_FILE_BYTES
-    entries = price_entries(parse_documents(as_exports(files.where(~is_large)), portfolios))
-    large = as_exports(files.where(is_large)).drop("body")
-    if large.isEmpty():
-        return entries
-    lines = checkpointed(folders.lines(PENDING, WHOLE_FILE_BYTES).join(measured(large), "path"))
-    return entries.unionByName(_entries_in_lines(lines).select(entries.columns))
-
-
-def _entries_in_lines(lines: DataFrame) -> DataFrame:
-    def count_along(rows: DataFrame, name: str, condition: Column, *keys: str) -> DataFrame:
-        return running(rows, name, F.sum, condition.cast("int"), keys, ["line_no"], blocks=["split_start"])
-
-    line = F.col("line")
-    created_at = from_market_time(F.regexp_extract(line, r'"created":"([^"]*)"},\z', 1)).alias("created_at")
-    identities = lines.where(line.startswith('  "identity":')).select("path", created_at)
-    in_sections = count_along(lines, "section_no", line == '    "prices": [', "path")
-    entries = checkpointed(in_sections.where(line.startswith('      {"symbol":')))
-    section_key = F.element_at(F.lit([section.key for section in SECTIONS]), F.col("section_no").cast("int"))
-    return (
-        count_along(entries, "entry_no", F.lit(True), "path", "section_no")
-        .join(measured(identities), "path")
-        .select("*", section_key.alias("section_key"), F.from_json(F.btrim(line, F.lit(",")), ENTRY_SCHEMA).alias("e"))
-        .select("*", "e.*")
-    )
+def published_entries(files: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """The ``price_entries`` of the listed documents, each checked like any that arrives from elsewhere."""
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return price_entries(parse_documents(as_exports(spread), portfolios))

@@ -139,6 +139,7 @@ TABLES: dict[str, dict[str, str]] = {
         "reason": "string",
     },
 }
+TABLES["working_books"] = TABLES["book_files"]
 
 
 def _columns(table: str, names: str) -> dict[str, str]:

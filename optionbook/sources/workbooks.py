@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from optionbook.functions.market_time import SECONDS_PER_DAY, from_wall_seconds, wall_seconds
+from optionbook.functions.market_time import MARKET_ZONE, SECONDS_PER_DAY, from_wall_seconds
 from optionbook.functions.values import from_text, to_date, to_integer, to_number
 from optionbook.operators.keyed import measured
 from optionbook.session import ship_with_tasks
+from optionbook.sources.folders import with_bytes
 from optionbook.sources.schemas import header_of
-from optionbook.sources.xlsx import Workbook
+from optionbook.sources.storage import checkpointed
+from optionbook.sources.xlsx import MAX_SHEET_ROWS, Workbook
+from optionbook.sources.xlsx_writer import SheetCopy, Value
 
 ship_with_tasks(__name__)
 
@@ -88,17 +91,18 @@ def _per_workbook(
                     rows = []
             yield from pa.Table.from_pylist(rows, arrow_schema).to_batches(_BATCH_ROWS)
 
-    return books.select("file_id", "portfolio_id", "file_bytes", *arguments).mapInArrow(read_each, schema)
+    return with_bytes(books).select("file_id", "portfolio_id", "file_bytes", *arguments).mapInArrow(read_each, schema)
 
 
 def extract_tables(
-    books: DataFrame, columns: Sequence[str], required: Sequence[str], with_selection: bool = False
+    books: DataFrame, columns: Sequence[str], required: Sequence[str], with_own_columns: bool = False
 ) -> DataFrame:
     """The raw cells of the table ``table_name`` on ``sheet_name`` in each book, found by header.
 
     ``columns`` are column names, or any other table's headers just as they are written. Each book gives
     one row per table row, and one without a ``row_pos`` that says where the table lies or has the
-    ``reason`` why the book is unusable. Use ``table_rows`` and ``table_files`` to part them.
+    ``reason`` why the book is unusable. Use ``table_rows`` and ``table_files`` to part them. With
+    ``with_own_columns``, a row's cells under any other header are kept as text in the map ``own_columns``.
     """
     headers, needed = [header_of(name) for name in columns], [header_of(name) for name in required]
 
@@ -116,27 +120,38 @@ def extract_tables(
                 places = {cells[column].text: column for column in reversed(column_numbers) if cells.get(column)}
             elif number in rows:
                 rows[number].update(is_hidden=is_hidden, cells=[cells.get(places.get(header)) for header in headers])
+                if with_own_columns:
+                    own = ((header, cells.get(column)) for header, column in places.items() if header not in headers)
+                    rows[number]["own_columns"] = [(header, cell.text) for header, cell in own if cell]
         if missing := [header for header in needed if header not in places]:
             return [{"reason": "missing_headers", "detail": ", ".join(missing)}]
         layout = {"first_row": header_row + 1, "sheet_columns": [places.get(header) for header in headers]}
-        return [{**layout, **blank, "selection": book.selection(sheet) if with_selection else None}, *rows.values()]
+        return [{**layout, **blank, "selection": book.selection(sheet)}, *rows.values()]
 
     fields = (
         "first_row int, sheet_columns array<int>, selection string, from_1904 boolean, "
+        "own_columns map<string, string>, "
         "row_pos bigint, sheet_row int, is_hidden boolean, cells array<struct<text: string, is_number: boolean>>"
     )
     return _per_workbook(books, ["sheet_name", "table_name"], extract, fields)
 
 
-def selected_areas(selection: Column) -> Column:
-    """The rows that a saved selection covers, as the ``selected_areas`` of ``portfolios``."""
+def selected_areas(selection: Column, sheet_column: Column) -> Column:
+    """The rows in which a saved selection meets one column, as the ``selected_areas`` of ``portfolios``."""
 
-    def area(rows: Column) -> Column:
-        top, bottom = F.array_min(rows), F.array_max(rows)
+    def column_number(letters: Column) -> Column:
+        return F.aggregate(F.split(letters, ""), F.lit(0), lambda number, letter: number * 26 + F.ascii(letter) - 64)
+
+    def meets_column(area: Column) -> Column:
+        columns = F.transform(F.regexp_extract_all(area, F.lit("[A-Z]{1,3}"), 0), column_number)
+        return (F.size(columns) == 0) | sheet_column.between(F.array_min(columns), F.array_max(columns))
+
+    def rows_of(area: Column) -> Column:
+        rows = F.regexp_extract_all(area, F.lit("[0-9]{1,7}"), 0).cast("array<int>")
+        top, bottom = F.coalesce(F.array_min(rows), F.lit(1)), F.coalesce(F.array_max(rows), F.lit(MAX_SHEET_ROWS))
         return F.struct(top.alias("top_row"), (bottom - top + 1).alias("row_count"))
 
-    corners = F.transform(F.split(selection, " "), lambda cells: F.regexp_extract_all(cells, F.lit("[0-9]+"), 0))
-    return F.transform(corners.try_cast("array<array<int>>"), area)
+    return F.transform(F.filter(F.regexp_extract_all(F.upper(selection), F.lit(r"\S+"), 0), meets_column), rows_of)
 
 
 def _typed_cell(cell: Column, kind: str) -> Column:
@@ -169,6 +184,19 @@ def table_files(extracted: DataFrame) -> DataFrame:
     return extracted.where("row_pos IS NULL").select("portfolio_id", "file_id", "reason", "detail", *layout)
 
 
+def unusable_books(lookup: DataFrame, extracted: DataFrame) -> DataFrame:
+    """The portfolios whose workbook was not found, or gave no table, with the ``reason`` and any ``detail``."""
+    unusable = extracted.where("reason IS NOT NULL").select("portfolio_id", "file_id", "reason", "detail")
+    not_found = lookup.where("status != 'found'").selectExpr("portfolio_id", "status AS reason")
+    return unusable.unionByName(not_found, allowMissingColumns=True)
+
+
+def row_key() -> Column:
+    """An id for a table row that depends only on its portfolio and position; a hash if they do not fit."""
+    packed = F.try_add(F.try_multiply("portfolio_id", F.lit(MAX_SHEET_ROWS)), "row_pos")
+    return F.coalesce(packed, F.xxhash64("portfolio_id", "row_pos"))
+
+
 def _all_workbooks(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").rlike(r"(?i)\.xls[xm]\z"))
 
@@ -190,6 +218,67 @@ def list_tables(files: DataFrame) -> DataFrame:
     return _per_workbook(_all_workbooks(files), [], describe, fields)
 
 
+def extract_all_tables(files: DataFrame) -> DataFrame:
+    """Each row of every named table with its ``headers`` and ``cells``, or a file's ``reason`` for having none."""
+
+    def extract(book: Workbook) -> list[dict]:
+        found = []
+        for sheet in book.sheets:
+            tables = book.tables(sheet)
+            stored = {row.number: row.cells for row in book.rows(sheet, book.typed_value)} if tables else {}
+            for name, (rows, columns) in tables.items():
+                header, *body = ([stored.get(row, {}).get(column) for column in columns] for row in rows)
+                table = {"sheet_name": sheet, "table_name": name, "from_1904": book.counts_days_from_1904}
+                table["headers"] = [cell and cell.text for cell in header]
+                found += [table, *(table | {"row_pos": place, "cells": cells} for place, cells in enumerate(body))]
+        return found
+
+    fields = (
+        "sheet_name string, table_name string, from_1904 boolean, headers array<string>, "
+        "row_pos bigint, cells array<struct<kind: string, text: string>>"
+    )
+    return _per_workbook(_all_workbooks(files), [], extract, fields)
+
+
+def table_cells(extracted: DataFrame) -> DataFrame:
+    """One row per cell of ``extract_all_tables``, with its ``cell_kind`` and the one value column of that kind."""
+    kind, text = F.coalesce("cell.kind", F.lit("blank")), F.col("cell.text")
+    serial = F.struct(text.alias("text"), (kind == "date").alias("is_number"))
+    return extracted.select("*", F.posexplode("cells").alias("column_pos", "cell")).select(
+        *("file_id", "sheet_name", "table_name", "row_pos", "column_pos", "portfolio_id"),
+        F.get("headers", "column_pos").alias("header"),
+        kind.alias("cell_kind"),
+        F.when(kind.isin("text", "error", "boolean"), text).alias("text_value"),
+        F.when(kind == "number", to_number(text)).alias("number_value"),
+        _typed_cell(serial, "timestamp").alias("time_value"),
+    )
+
+
+def load_table(files: DataFrame, workbook: str, sheet: str, table: str) -> DataFrame:
+    """One table with its ``row_pos`` and a column per header, from the one file of that name in any letter case.
+
+    A column whose values are all numbers, dates or booleans gets that type, and any other is text. Blank
+    and error cells are null. Raises ``LookupError`` unless there is exactly one such table.
+    """
+    named = files.where(F.lower("file_name") == workbook.lower())
+    if (count := named.count()) != 1:
+        raise LookupError(f"{count} workbooks are named {workbook!r}")
+    is_wanted = (F.col("sheet_name") == sheet) & (F.col("table_name") == table)
+    rows = checkpointed(extract_all_tables(named).where(is_wanted))
+    if (first := rows.first()) is None:
+        raise LookupError(f"{workbook!r} has no readable table {table!r} on sheet {sheet!r}")
+    filled = table_cells(rows).where("cell_kind NOT IN ('blank', 'error')")
+    kinds = dict(filled.groupBy("column_pos").agg(F.collect_set("cell_kind")).collect())
+    types = {("number",): "double", ("date",): "timestamp", ("boolean",): "boolean"}
+
+    def column(place: int, header: str | None) -> Column:
+        cell = F.col("cells")[place]
+        raw = F.struct(F.when(cell["kind"] != "error", cell["text"]).alias("text"), F.lit(True).alias("is_number"))
+        return _typed_cell(raw, types.get(tuple(kinds.get(place, ())), "string")).alias(header or f"Column{place + 1}")
+
+    return rows.where("row_pos IS NOT NULL").select("row_pos", *(column(*item) for item in enumerate(first.headers)))
+
+
 def extract_named_values(files: DataFrame) -> DataFrame:
     """One row per defined name of each workbook among the files, or one with a ``reason`` if it is unreadable."""
 
@@ -222,47 +311,53 @@ def extract_named_values(files: DataFrame) -> DataFrame:
     )
 
 
-def _stored_number(value: Column, kind: str) -> Column:
-    if kind not in ("date", "timestamp"):
-        return value.cast("double")
+def _stored_content(value: Column, kind: str) -> Column:
     if kind == "date":
-        days = F.unix_date(value).cast("double")
-    else:
-        days = wall_seconds(value) / SECONDS_PER_DAY
-    return days + _UNIX_EPOCH - F.expr(_EPOCH_SHIFT)
+        value = F.unix_date(value).cast("bigint") + _UNIX_EPOCH - F.expr(_EPOCH_SHIFT)
+    elif kind == "timestamp":
+        days = F.unix_micros(F.from_utc_timestamp(value, MARKET_ZONE)) / (SECONDS_PER_DAY * 1e6)
+        value = days + _UNIX_EPOCH - F.expr(_EPOCH_SHIFT)
+    return value.cast("string")
 
 
 def cells_to_write(patch: DataFrame, books: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """A patch of ``file_id``, ``sheet_row`` and typed columns as single cells with a ``text`` or ``number``.
+    """A patch of ``file_id``, ``sheet_row`` and typed columns as single cells with their ``content`` and ``kind``.
 
-    ``books`` are the ``table_files`` of the same ``columns``. A column that a book lacks is left out.
+    Columns may also be those of ``updates.last_writes``, in which null leaves a cell alone. ``books`` are
+    the ``table_files`` of the same ``columns``. A column that a book lacks is left out.
     """
     cells = []
     for index, (name, kind) in enumerate(columns.items()):
         if name in patch.columns:
-            value, nothing = F.col(name).cast(kind), F.lit(None)
-            text, number = (value, nothing) if kind == "string" else (nothing, _stored_number(value, kind))
-            cell = F.struct(F.col("sheet_columns")[index], text, number)
-            cells.append(cell.cast("struct<sheet_column: int, text: string, number: double>"))
+            value, place = F.col(name), F.col("sheet_columns")[index]
+            if isinstance(patch.schema[name].dataType, StructType):
+                value, place = value["value"], F.when(value.isNotNull(), place)
+            stored_as = {"string": "text", "date": "date", "timestamp": "timestamp"}.get(kind, "number")
+            cell = F.struct(place, _stored_content(value.cast(kind), kind), F.lit(stored_as))
+            cells.append(cell.cast("struct<sheet_column: int, content: string, kind: string>"))
     placed = patch.join(books, "file_id").select("file_id", "sheet_row", F.inline(F.array(*cells)))
     return placed.where("sheet_column IS NOT NULL")
 
 
 def with_cells_written(books: DataFrame, cells: DataFrame) -> DataFrame:
-    """Copies of the books with ``cells_to_write`` put into their ``sheet_name``; one without a value is cleared.
+    """Copies of the books with ``cells_to_write`` put into their ``sheet_name``; one without content is cleared.
 
-    A book's cells travel as one list, which the size of its table bounds.
+    If the books have a ``row_count``, the cells replace all rows of their table, which is resized to that.
+    A book's cells travel as one list, which the size of a worksheet bounds.
     """
 
-    def write(book: Workbook, folder: str, name: str, sheet: str, writes: list[dict] | None) -> list[dict]:
-        values = defaultdict(dict)
+    def write(book: Workbook, folder: str, name: str, sheet: str, writes: list[dict] | None, *resize) -> list[dict]:
+        values, copy = defaultdict(dict), SheetCopy(book, sheet)
         for cell in writes or ():
-            values[cell["sheet_row"]][cell["sheet_column"]] = cell["number"] if cell["text"] is None else cell["text"]
-        return [{"folder": folder, "file_name": name, "file_bytes": book.with_values(sheet, values)}]
+            values[cell["sheet_row"]][cell["sheet_column"]] = Value(cell["content"], cell["kind"])
+        content = copy.with_table_rows(*resize, values) if resize else copy.with_values(values)
+        return [{"folder": folder, "file_name": name, "file_bytes": content}]
 
-    writes = F.collect_list(F.struct("sheet_row", "sheet_column", "text", "number")).alias("writes")
-    books = books.join(cells.groupBy("file_id").agg(writes), "file_id", "left")
+    writes = F.collect_list(F.struct("sheet_row", "sheet_column", "content", "kind")).alias("writes")
+    spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, "file_id")
+    books = books.join(spread.groupBy("file_id").agg(writes), "file_id", "left")
     arguments = ["folder", "file_name", "sheet_name", "writes"]
+    arguments += ["table_name", "row_count"] if "row_count" in books.columns else []
     failure = F.raise_error(F.concat_ws(" ", F.lit("Could not write to workbook"), "file_id", "detail"))
     return _per_workbook(books, arguments, write, "folder string, file_name string, file_bytes binary").select(
         "file_id", "portfolio_id", "folder", "file_name", F.coalesce("file_bytes", failure).alias("file_bytes")

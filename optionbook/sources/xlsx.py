@@ -1,4 +1,4 @@
-"""Just enough of the Office Open XML format for a task to get cells out of, or into, one workbook.
+"""Just enough of the Office Open XML format for a task to get cells out of one workbook.
 
 Cells come out as stored, as text with a flag for numbers; typing them is left to Spark. Formulas
 give their cached value and are never evaluated.
@@ -9,9 +9,9 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import NamedTuple
-from xml.dom import minidom
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
@@ -24,7 +24,11 @@ MAX_SHEET_COLUMNS = 16_384
 
 _TRUE = ("1", "true")
 _ONE_CELL = re.compile(r"(?:'((?:[^']|'')+)'|([^'!]+))!(\$?[A-Za-z]{1,3}\$?[0-9]+)(?::\3)?")
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+
+# The ids of the built-in number formats for dates and times.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_LITERAL_IN_FORMAT = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 
 
 class Cell(NamedTuple):
@@ -32,25 +36,32 @@ class Cell(NamedTuple):
     is_number: bool
 
 
+class TypedCell(NamedTuple):
+    """A cell's ``kind`` by itself alone: blank, error, boolean, text, date or number, and its stored text."""
+
+    kind: str
+    text: str | None
+
+
 class Row(NamedTuple):
     number: int
     is_hidden: bool
-    cells: dict[int, Cell | None]
+    cells: dict[int, Cell | TypedCell | None]
 
 
-def _column_number(address: str) -> int:
+def column_number(address: str) -> int:
     number = 0
     for letter in address.strip("$0123456789").upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
-def _column_letters(number: int) -> str:
-    return _column_letters((number - 1) // 26) + chr(ord("A") + (number - 1) % 26) if number else ""
+def column_letters(number: int) -> str:
+    return column_letters((number - 1) // 26) + chr(ord("A") + (number - 1) % 26) if number > 0 else ""
 
 
 def _row_and_column(address: str) -> tuple[int, int]:
-    return int(re.search(r"[0-9]+", address)[0]), _column_number(address)
+    return int(re.search(r"[0-9]+", address)[0]), column_number(address)
 
 
 def _unescaped(text: str) -> str:
@@ -61,11 +72,12 @@ class Workbook:
     """One saved ``.xlsx`` or ``.xlsm`` file."""
 
     def __init__(self, content: bytes):
-        self._archive = ZipFile(io.BytesIO(content))
-        (main,) = self._related("", "officeDocument").values()
-        self._book = fromstring(self._archive.read(main))
+        self.archive = ZipFile(io.BytesIO(content))
+        (main,) = self.related("", "officeDocument").values()
+        self.main, self.styles_part = main, next(iter(self.related(main, "styles").values()), None)
+        self._book = fromstring(self.archive.read(main))
         self._ns = self._book.tag.removesuffix("workbook")
-        parts = self._related(main, "worksheet")
+        parts = self.related(main, "worksheet")
         self._tabs = {
             sheet.get("name"): next(parts.get(value) for key, value in sheet.items() if key.endswith("}id"))
             for sheet in self._book.iter(f"{self._ns}sheet")
@@ -73,14 +85,15 @@ class Workbook:
         self.sheets = {name: part for name, part in self._tabs.items() if part}
         self._strings = [
             self._joined_runs(item)
-            for part in self._related(main, "sharedStrings").values()
-            for item in fromstring(self._archive.read(part)).iter(f"{self._ns}si")
+            for part in self.related(main, "sharedStrings").values()
+            for item in fromstring(self.archive.read(part)).iter(f"{self._ns}si")
         ]
 
-    def _related(self, part: str, kind: str) -> dict[str, str]:
+    def related(self, part: str, kind: str) -> dict[str, str]:
+        """The parts of one kind that a part links to, by the link's id."""
         folder, name = posixpath.split(part)
         listing = posixpath.join(folder, "_rels", f"{name}.rels")
-        links = fromstring(self._archive.read(listing)) if listing in self._archive.namelist() else ()
+        links = fromstring(self.archive.read(listing)) if listing in self.archive.namelist() else ()
         return {
             link.get("Id"): posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
             for link in links
@@ -105,27 +118,49 @@ class Workbook:
             return Cell(self._strings[int(stored)], False)
         return Cell("FALSE" if stored == "0" else "TRUE", False) if kind == "b" else Cell(stored, kind == "n")
 
+    def typed_value(self, cell: Element) -> TypedCell:
+        kind, value = cell.get("t"), self._value(cell)
+        if value is None:
+            code = cell.findtext(f"{self._ns}v") if kind == "e" else None
+            return TypedCell("error", code) if code else TypedCell("blank", None)
+        if value.is_number:
+            return TypedCell("date" if int(cell.get("s", 0)) in self.date_styles else "number", value.text)
+        return TypedCell("boolean" if kind == "b" else "text", value.text)
+
+    @cached_property
+    def date_styles(self) -> set[int]:
+        """The cell styles that show a number as a date or a time."""
+        if not self.styles_part:
+            return set()
+        styles = fromstring(self.archive.read(self.styles_part))
+        shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True) | {
+            int(custom.get("numFmtId")): re.search("(?i)[dmyhs]", _LITERAL_IN_FORMAT.sub("", custom.get("formatCode")))
+            for custom in styles.iterfind(f"{self._ns}numFmts/{self._ns}numFmt")
+        }
+        formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind(f"{self._ns}cellXfs/{self._ns}xf"))
+        return {style for style, number_format in enumerate(formats) if shows_date.get(number_format)}
+
     @property
     def counts_days_from_1904(self) -> bool:
         return any(options.get("date1904") in _TRUE for options in self._book.iter(f"{self._ns}workbookPr"))
 
-    def rows(self, sheet: str) -> Iterator[Row]:
-        """The stored rows of a sheet, with their cells by column number."""
-        number, row_tag = 0, f"{self._ns}row"
-        with self._archive.open(self.sheets[sheet]) as part:
+    def rows(self, sheet: str, read: Callable[[Element], TypedCell] | None = None) -> Iterator[Row]:
+        """The stored rows of a sheet, with their cells by column number, or what ``read`` makes of them."""
+        number, row_tag, read = 0, f"{self._ns}row", read or self._value
+        with self.archive.open(self.sheets[sheet]) as part:
             for _, element in iterparse(part):
                 if element.tag == row_tag:
                     number, column, cells = int(element.get("r", number + 1)), 0, {}
                     for cell in element.findall(f"{self._ns}c"):
-                        column = _column_number(cell.get("r", "")) or column + 1
-                        cells[column] = self._value(cell)
+                        column = column_number(cell.get("r", "")) or column + 1
+                        cells[column] = read(cell)
                     yield Row(number, element.get("hidden") in _TRUE, cells)
                     element.clear()
 
     def selection(self, sheet: str) -> str | None:
         """The ranges that were selected when the file was saved, such as ``B2 A5:C9``."""
         active_pane = "topLeft"
-        with self._archive.open(self.sheets[sheet]) as part:
+        with self.archive.open(self.sheets[sheet]) as part:
             for _, element in iterparse(part, ["start"]):
                 if element.tag == f"{self._ns}sheetData":
                     break
@@ -137,8 +172,8 @@ class Workbook:
     def tables(self, sheet: str) -> dict[str, tuple[range, range]]:
         """The row and column numbers, header included, of each named table on a sheet."""
         found = {}
-        for part in self._related(self.sheets[sheet], "table").values():
-            table = fromstring(self._archive.read(part))
+        for part in self.related(self.sheets[sheet], "table").values():
+            table = fromstring(self.archive.read(part))
             corners = table.get("ref").split(":")
             (top, left), (bottom, right) = _row_and_column(corners[0]), _row_and_column(corners[-1])
             if bottom > MAX_SHEET_ROWS or right > MAX_SHEET_COLUMNS:
@@ -155,67 +190,3 @@ class Workbook:
             sheet = found and sheets.get((found[2] or found[1].replace("''", "'")).lower())
             target = (sheet, *_row_and_column(found[3])) if sheet else None
             yield "" if local is None else list(self._tabs)[int(local)], definition.get("name"), target
-
-    def with_values(self, sheet: str, values: Mapping[int, Mapping[int, float | str | None]]) -> bytes:
-        """A copy of the file with new values, given by row and column. The cells keep their style."""
-        document = minidom.parseString(self._archive.read(self.sheets[sheet]))
-        (grid,) = document.getElementsByTagNameNS("*", "sheetData")
-        lost_formula = False
-        for number, row in _children_at(grid, "row", {number: str(number) for number in values}, int):
-            addresses = {column: f"{_column_letters(column)}{number}" for column in values[number]}
-            for column, cell in _children_at(row, "c", addresses, _column_number):
-                lost_formula |= any(child.localName == "f" for child in cell.childNodes)
-                _overwrite(cell, values[number][column])
-
-        copy = io.BytesIO()
-        with ZipFile(copy, "w") as archive:
-            for entry in self._archive.infolist():
-                content = self._archive.read(entry)
-                if entry.filename == self.sheets[sheet]:
-                    content = document.toxml("UTF-8").replace(b"\r", b"&#13;")
-                # Spreadsheet programs rebuild the calculation order, but reject one that lists a lost formula.
-                elif lost_formula and entry.filename.endswith("calcChain.xml"):
-                    continue
-                elif lost_formula and entry.filename.endswith((".rels", "[Content_Types].xml")):
-                    content = re.sub(rb"<[^<>]*calcChain\.xml[^<>]*/>", b"", content)
-                archive.writestr(entry.filename, content, entry.compress_type)
-        return copy.getvalue()
-
-
-def _new_element(relative: minidom.Element, name: str) -> minidom.Element:
-    qualified = f"{relative.prefix}:{name}" if relative.prefix else name
-    return relative.ownerDocument.createElementNS(relative.namespaceURI, qualified)
-
-
-def _overwrite(cell: minidom.Element, value: float | str | None) -> None:
-    for child in list(cell.childNodes):
-        cell.removeChild(child)
-    for attribute in set(cell.attributes.keys()) - {"r", "s"}:
-        cell.removeAttribute(attribute)
-    if isinstance(value, str):
-        cell.setAttribute("t", "inlineStr")
-        text = cell.appendChild(_new_element(cell, "is")).appendChild(_new_element(cell, "t"))
-        text.setAttribute("xml:space", "preserve")
-        text.appendChild(cell.ownerDocument.createTextNode(value))
-    elif value is not None:
-        cell.appendChild(_new_element(cell, "v")).appendChild(cell.ownerDocument.createTextNode(repr(value)))
-
-
-def _children_at(
-    parent: minidom.Element, name: str, addresses: Mapping[int, str], number_of: Callable[[str], int]
-) -> Iterator[tuple[int, minidom.Element]]:
-    """The rows or cells with these numbers, inserting those that the file leaves out."""
-    stored, number = [], 0
-    for child in parent.childNodes:
-        if child.localName == name:
-            number = number_of(child.getAttribute("r")) if child.hasAttribute("r") else number + 1
-            stored.append((number, child))
-    stored.reverse()
-    for wanted in sorted(addresses):
-        while stored and stored[-1][0] < wanted:
-            stored.pop()
-        number, child = stored[-1] if stored else (None, None)
-        if number != wanted:
-            child = parent.insertBefore(_new_element(parent, name), child)
-            child.setAttribute("r", addresses[wanted])
-        yield wanted, child

@@ -1,0 +1,264 @@
+"""Copies of one workbook with new cell values, or with a table's rows replaced.
+
+A sheet's text is rewritten row by row, and whatever a write does not concern is copied as it stands.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from heapq import merge
+from html import escape, unescape
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+from zipfile import ZIP_DEFLATED, ZipFile
+
+from optionbook.session import ship_with_tasks
+from optionbook.sources.xlsx import Workbook, column_letters, column_number
+
+ship_with_tasks(__name__)
+
+
+class Value(NamedTuple):
+    """A cell's content as it is stored, and its ``kind``: text, number, date or timestamp. None clears."""
+
+    content: str | None
+    kind: str
+
+
+Values = Mapping[int, Mapping[int, Value]]
+Cells = dict[int, tuple[str, str]]
+Rows = Iterator[tuple[int, str, str]]
+
+# The built-in number formats for a date, and for a date with a time.
+_DATE_FORMATS = {"date": 14, "timestamp": 22}
+
+_ELEMENT = r"<((?:\w+:)?){0}\b([^>]*?)\s*(?:/>|>(.*?)</\1{0}>)"
+_GRID, _ROW, _CELL, _FORMULA, _NAME, _STYLES, _STYLE, _DIMENSION = (
+    re.compile(_ELEMENT.format(tag), re.DOTALL)
+    for tag in ("sheetData", "row", "c", "f", "definedName", "cellXfs", "xf", "dimension")
+)
+_CORNER = re.compile(r"(\$?)([A-Z]*)(\$?)([0-9]*)")
+_REFERENCE = re.compile(
+    r"""(?P<sheet>(?:'(?:[^']|'')+'|[\w.]+)!)?(?<![\w.$])
+    (?P<area>\$?[A-Z]{1,3}\$?[0-9]+(?::\$?[A-Z]{1,3}\$?[0-9]+)? | \$?[A-Z]{1,3}:\$?[A-Z]{1,3} | \$?[0-9]+:\$?[0-9]+)
+    (?![\w.(!\[]) | "[^"]*" | '[^']*' | \[[^\]]*\]""",
+    re.VERBOSE,
+)
+_NOT_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+
+
+def _attribute(attributes: str, name: str) -> str | None:
+    found = re.search(rf"""\s{name}=["']([^"']*)""", attributes)
+    return found and found[1]
+
+
+def _without(attributes: str, *names: str) -> str:
+    return re.sub(rf"""\s(?:{"|".join(names)})=["'][^"']*["']""", "", attributes)
+
+
+def _with_areas(formula: str, change: Callable[[str | None, str], str]) -> str:
+    """A formula's XML text with each referenced area replaced by ``change(its sheet, area)``."""
+
+    def replace(found: re.Match) -> str:
+        sheet = found["sheet"] and found["sheet"][:-1].removeprefix("'").removesuffix("'").replace("''", "'")
+        return (found["sheet"] or "") + change(sheet, found["area"]) if found["area"] else found[0]
+
+    return escape(_REFERENCE.sub(replace, unescape(formula)), quote=False)
+
+
+def filled_formula(formula: str, down: int, right: int) -> str:
+    """A formula as it reads so many rows down and columns to the right. References with ``$`` stay."""
+
+    def shifted(corner: str) -> str:
+        pin, letters, row_pin, row = _CORNER.fullmatch(corner).groups()
+        if row and not (row_pin if letters else pin):
+            row = int(row) + down
+        if letters and not pin:
+            letters = column_letters(column_number(letters) + right)
+        return f"{pin}{letters}{row_pin}{row}"
+
+    return _with_areas(formula, lambda _, area: ":".join(map(shifted, area.split(":"))))
+
+
+def _with_contents(element: re.Pattern, xml: str, change: Callable[[str], str]) -> str:
+    def replace(found: re.Match) -> str:
+        start, end = found.span(3)
+        return xml[found.start() : start] + change(found[3]) + xml[end : found.end()] if found[3] else found[0]
+
+    return element.sub(replace, xml)
+
+
+def _cells_in(row: str) -> Cells:
+    cells, column = {}, 0
+    for _, attributes, content in _CELL.findall(row):
+        column = column_number(_attribute(attributes, "r") or "") or column + 1
+        cells[column] = _without(attributes, "r"), content
+    return cells
+
+
+class SheetCopy:
+    """One change to one sheet, saved as a new file."""
+
+    def __init__(self, book: Workbook, sheet: str):
+        self._book, self._sheet = book, sheet
+        self._xml = book.archive.read(book.sheets[sheet]).decode()
+        self._grid = _GRID.search(self._xml)
+        self._changed_parts: dict[str, str] = {}
+        self._date_styles: dict[tuple[int, str], int] = {}
+        self._orphaned: dict[str, tuple[str, int, int]] = {}
+        self._formulas_changed = False
+
+    def with_values(self, values: Values) -> bytes:
+        """The file with new values, given by row and column. The cells keep their style."""
+
+        def rows() -> Rows:
+            for number, attributes, content in self._rows(values):
+                if number in values or self._orphaned and "shared" in content:
+                    cells, new = _cells_in(content), values.get(number, {})
+                    self._spell_out_formulas(number, cells, new.__contains__)
+                    for column, value in new.items():
+                        cells[column] = self._new_cell(value, cells.get(column, ("", ""))[0])
+                    attributes, content = _without(attributes, "spans"), self._cells_xml(number, cells)
+                yield number, attributes, content
+
+        return self._save(rows())
+
+    def with_table_rows(self, table: str, row_count: int, values: Values) -> bytes:
+        """The file with a table's rows replaced by ``row_count`` new ones, or by one blank row.
+
+        Cells below the table, and references to them, move with its end. Cells beside it stay.
+        """
+        extent, columns = self._book.tables(self._sheet)[table]
+        old_end, new_end = extent[-1], extent[0] + max(row_count, 1)
+        self._move_references(columns, old_end, new_end - old_end)
+        styles: dict[int, str] = {}
+        below: dict[int, Cells] = {}
+        for number, _, content in self._rows(()):
+            cells = _cells_in(content)
+            self._spell_out_formulas(number, cells, lambda _: True)
+            own = {column: cell for column, cell in cells.items() if column in columns}
+            if number > old_end:
+                below[number + new_end - old_end] = own
+            elif number > extent[0]:
+                styles = {column: cell[0] for column, cell in own.items()} | styles
+
+        def rows() -> Rows:
+            for number, attributes, content in self._rows({*values, *below}):
+                cells = _cells_in(content)
+                self._spell_out_formulas(number, cells, lambda _: True)
+                if number > extent[0]:
+                    cells = {column: cell for column, cell in cells.items() if column not in columns}
+                    cells |= {c: self._new_cell(v, styles.get(c, "")) for c, v in values.get(number, {}).items()}
+                    cells |= below.get(number, {})
+                    attributes = _without(attributes, "spans", *["hidden"] * (number <= max(old_end, new_end)))
+                if cells or attributes:
+                    yield number, attributes, self._cells_xml(number, cells)
+
+        return self._save(rows())
+
+    def _rows(self, also: Iterable[int]) -> Rows:
+        """The number, other attributes and content of each stored row, and of these rows even if left out."""
+
+        def stored() -> Rows:
+            number = 0
+            for row in _ROW.finditer(self._xml, *self._grid.span()):
+                number = int(_attribute(row[2], "r") or number + 1)
+                yield number, _without(row[2], "r"), row[3] or ""
+
+        both = merge(stored(), ((number, "", "") for number in sorted(also)), key=itemgetter(0))
+        return (next(same) for _, same in groupby(both, itemgetter(0)))
+
+    def _spell_out_formulas(self, row: int, cells: Cells, is_lost: Callable[[int], bool]) -> None:
+        """A filled-down formula is stored only in its first cell. If that is lost, the others each get their own."""
+        for column, (attributes, content) in cells.items():
+            if formula := _FORMULA.search(content):
+                run = _attribute(formula[2], "si")
+                self._formulas_changed |= is_lost(column)
+                if run and formula[3] and is_lost(column):
+                    self._orphaned[run] = formula[3], row, column
+                if run in self._orphaned:
+                    text, first_row, first_column = self._orphaned[run]
+                    own = self._element("f", "", filled_formula(text, row - first_row, column - first_column))
+                    cells[column] = attributes, content.replace(formula[0], own)
+
+    def _move_references(self, columns: range, end: int, distance: int) -> None:
+        """Move references below a table's end, and stretch the ranges that end there, the table's own too."""
+
+        def moved(area: str) -> str:
+            corners = [_CORNER.fullmatch(corner).groups() for corner in area.split(":")]
+            if not all(row and column_number(letters) in columns for _, letters, _, row in corners):
+                return area
+            rows = (int(corner[3]) + distance * (int(corner[3]) > end - index) for index, corner in enumerate(corners))
+            return ":".join(f"{''.join(corner[:3])}{row}" for corner, row in zip(corners, rows))
+
+        def in_formulas(element: re.Pattern, part: str, home: str) -> None:
+            def change(sheet: str | None, area: str) -> str:
+                return moved(area) if (sheet or home).lower() == self._sheet.lower() else area
+
+            self._changed_parts[part] = _with_contents(element, self._part(part), lambda f: _with_areas(f, change))
+
+        in_formulas(_NAME, self._book.main, "")
+        for sheet, part in self._book.sheets.items():
+            in_formulas(_FORMULA, part, sheet)
+        own = self._book.sheets[self._sheet]
+        for part in (own, *self._book.related(own, "table").values()):
+            self._changed_parts[part] = re.sub(r'(?<=\sref=")[A-Z0-9:]+', lambda ref: moved(ref[0]), self._part(part))
+        self._xml = _DIMENSION.sub("", self._changed_parts.pop(own), count=1)
+        self._grid = _GRID.search(self._xml)
+
+    def _new_cell(self, value: Value, old_attributes: str) -> tuple[str, str]:
+        style = int(_attribute(old_attributes, "s") or 0)
+        if value.content is not None and value.kind in _DATE_FORMATS and style not in self._book.date_styles:
+            style = self._date_style(style, value.kind)
+        attributes = f' s="{style}"' if style else ""
+        if value.content is None:
+            return attributes, ""
+        if value.kind != "text":
+            return attributes, self._element("v", "", value.content)
+        text = escape(_NOT_XML.sub(lambda c: f"_x{ord(c[0]):04X}_", value.content), quote=False).replace("\r", "&#13;")
+        return f'{attributes} t="inlineStr"', self._element("is", "", self._element("t", ' xml:space="preserve"', text))
+
+    def _date_style(self, style: int, kind: str) -> int:
+        """A new style like this one that shows a date, which is all that tells a date from a number."""
+        part = self._book.styles_part
+        if (style, kind) not in self._date_styles and (listed := part and _STYLES.search(self._part(part))):
+            prefix, styles = listed[1], _STYLE.findall(listed[3] or "")
+            _, attributes, content = styles[style] if style < len(styles) else ("", "", "")
+            attributes = _without(attributes, "numFmtId", "applyNumberFormat") + f' numFmtId="{_DATE_FORMATS[kind]}"'
+            added = f'<{prefix}xf{attributes} applyNumberFormat="1">{content}</{prefix}xf>'
+            longer = f'<{prefix}cellXfs count="{len(styles) + 1}">{listed[3] or ""}{added}</{prefix}cellXfs>'
+            self._changed_parts[part] = self._part(part).replace(listed[0], longer)
+            self._date_styles[style, kind] = len(styles)
+        return self._date_styles.get((style, kind), style)
+
+    def _part(self, name: str) -> str:
+        return self._changed_parts.get(name) or self._book.archive.read(name).decode()
+
+    def _element(self, tag: str, attributes: str, content: str) -> str:
+        tag = self._grid[1] + tag
+        return f"<{tag}{attributes}>{content}</{tag}>" if content else f"<{tag}{attributes}/>"
+
+    def _cells_xml(self, row: int, cells: Cells) -> str:
+        in_order = ((f' r="{column_letters(c)}{row}"{cells[c][0]}', cells[c][1]) for c in sorted(cells))
+        return "".join(self._element("c", *cell) for cell in in_order)
+
+    def _save(self, rows: Rows) -> bytes:
+        copy, own, grid = io.BytesIO(), self._book.sheets[self._sheet], self._grid
+        with ZipFile(copy, "w", ZIP_DEFLATED) as archive:
+            with archive.open(own, "w") as sheet:
+                sheet.write(f"{self._xml[: grid.start()]}<{grid[1]}sheetData{grid[2]}>".encode())
+                for number, attributes, content in rows:
+                    sheet.write(self._element("row", f' r="{number}"{attributes}', content).encode())
+                sheet.write(f"</{grid[1]}sheetData>{self._xml[grid.end() :]}".encode())
+            for name in self._book.archive.namelist():
+                # Spreadsheet programs rebuild the calculation order, but reject one that lists a lost formula.
+                if name == own or self._formulas_changed and name.endswith("calcChain.xml"):
+                    continue
+                content = self._part(name).encode() if name in self._changed_parts else self._book.archive.read(name)
+                if self._formulas_changed and name.endswith((".rels", "[Content_Types].xml")):
+                    content = re.sub(rb"<[^<>]*calcChain\.xml[^<>]*/>", b"", content)
+                archive.writestr(name, content)
+        return copy.getvalue()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from functools import partial
 
@@ -14,14 +15,15 @@ from optionbook.operators.price_updates import PRICE_STAMP, TARGET_COLUMNS
 from optionbook.operators.updates import stamp_column, with_stamps
 from optionbook.sections import SECTIONS
 from optionbook.sources import price_documents
-from optionbook.sources.folders import PortfolioFolders, bundled
+from optionbook.sources.folders import PortfolioFolders
 from optionbook.sources.price_documents import PENDING, REJECTED, UPDATED, as_exports, rejected_documents
+from optionbook.sources.schemas import ddl
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.stored_table import StoredTable
 from optionbook.sources.tables import DataDir, read_for_update, read_table
 from optionbook.streaming.runner import start
 
-_NUMBERED_DOCUMENT = "{,-}[0-9]*~*.json"
+_RECEIPT = {"file_id": "bigint", "portfolio_id": "bigint", "file_name": "string", "path": "string", "uri": "string"}
 
 
 def apply_pending_documents(
@@ -37,6 +39,7 @@ def apply_pending_documents(
     Each price cell of ``snapshot`` remembers the document that wrote it, so a late, older document only
     fills what newer ones left out. Applied files are listed in ``applied`` and moved to the updated
     folder; bad ones are kept in ``quarantine`` and moved to the rejected folder. Temporary files stay.
+    Polls look only in the directories of known portfolios; any others are searched at each start.
     """
     run = Run(spark, out_dir, "apply_pending_documents", data_dir=data_dir, exports_dir=exports_dir)
     folders = PortfolioFolders(spark, exports_dir)
@@ -44,7 +47,11 @@ def apply_pending_documents(
 
     def take_in(files: DataFrame, batch_id: int) -> None:
         portfolios = read_table(spark, data_dir, "portfolios")
-        documents = checkpointed(price_documents.parse_documents(as_exports(bundled(files)), portfolios))
+        # After a restart a file can be on two receipts, and has gone by the time of the second.
+        present = as_exports(files.repartition(spark.sparkContext.defaultParallelism)).where("body IS NOT NULL")
+        documents = checkpointed(price_documents.parse_documents(present, portfolios))
+        if documents.isEmpty():
+            return
 
         def apply() -> DataFrame:
             entries = price_updates.usable_entries(price_updates.price_entries(documents))
@@ -55,35 +62,34 @@ def apply_pending_documents(
         run.tables({f"applied/{batch}": apply, f"quarantine/{batch}": rejected_documents(documents)})
         folders.move(documents, F.when(F.col("status") == "ok", UPDATED).otherwise(REJECTED))
 
-    receive = partial(_receive_new_files, run, folders)
+    receive = partial(_receive_files, run, folders, files_per_batch)
     first_contents = with_stamps(read_for_update(spark, data_dir, "snapshot_rows"), TARGET_COLUMNS, PRICE_STAMP)
+    run.create("receipts")
     side_by_side(spark, lambda: snapshot.create_if_absent(first_contents), receive)
-    with folders.few_listing_tasks():
-        query = start(folders.stream(PENDING, _NUMBERED_DOCUMENT, files_per_batch), run, take_in, poll_seconds)
-        try:
-            while poll_seconds and not query.awaitTermination(poll_seconds):
-                receive()
-            query.awaitTermination()
-        finally:
-            query.stop()
+    receipts = spark.readStream.schema(ddl(_RECEIPT)).option("maxFilesPerTrigger", 1).parquet(run.path("receipts/r*"))
+    query = start(receipts, run, take_in, poll_seconds)
+    try:
+        while poll_seconds and not query.awaitTermination(poll_seconds):
+            query.processAllAvailable()
+            receive(read_table(spark, data_dir, "portfolios"))
+        query.awaitTermination()
+    finally:
+        query.stop()
 
     cells = per_section(SECTIONS, lambda s: f"{s.target_column} AS price, {stamp_column(s.target_column)} AS stamp")
     written = snapshot.read().select("row_id", cells).where("stamp IS NOT NULL")
     return written.select("row_id", "section_key", "price", "stamp.export_id", "stamp.created_at")
 
 
-def _receive_new_files(run: Run, folders: PortfolioFolders) -> None:
-    """Number new documents by their time of receipt, and reject the empty ones, which Spark's source skips.
+def _receive_files(
+    run: Run, folders: PortfolioFolders, files_per_batch: int, portfolios: DataFrame | None = None
+) -> None:
+    """Number the waiting documents by their time of receipt, and list them in one receipt per batch.
 
-    A workbook's documents all have the same name, and a stream reads a path only once. Under its
-    number a file is new to the stream, and can no longer be replaced while it is being applied.
+    A workbook's documents all have the same name. Under its number, a file can no longer be replaced
+    while it is being applied. The stream reads the receipts, so it never has to track single files.
     """
-    listing = folders.listing(PENDING)
-    new = checkpointed(listing.where("endswith(file_name, '.json') AND (number IS NULL OR length = 0)"))
-    unnumbered, empty = new.selectExpr("count_if(length > 0)", "count_if(length = 0)").first()
-    if unnumbered:
-        folders.move(new.where("length > 0"), F.lit(PENDING))
-    if empty:
-        documents = as_exports(new.where("length = 0")).withColumn("status", F.lit("malformed"))
-        run.table(f"quarantine/batch=empty-{uuid.uuid4().hex}", rejected_documents(documents))
-        folders.move(documents, F.lit(REJECTED))
+    waiting = folders.listing(PENDING, portfolios).where("endswith(file_name, '.json')")
+    if count := waiting.count():
+        numbered = folders.move(waiting, F.lit(PENDING)).select(*_RECEIPT)
+        run.publish(f"receipts/r{uuid.uuid4().hex}", numbered.repartition(math.ceil(count / files_per_batch)))
