@@ -63,7 +63,11 @@ def workbook(
             worksheet2="worksheets/notes.xml",
             sharedStrings="sharedStrings.xml",
             calcChain="calcChain.xml",
+            styles="styles.xml",
         ),
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCode="d/m h:mm"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0&quot; usd&quot;"/></numFmts>'
+        '<cellXfs count="3"><xf/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
         "xl/calcChain.xml": f'<calcChain xmlns="{MAIN}"/>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}"><si><t/></si>'
         '<si><r><t>A</t></r><r><t xml:space="preserve">A_1 </t></r><rPh><t>reading aid</t></rPh></si></sst>',

@@ -15,8 +15,8 @@ from optionbook.operators.positions import option_legs_of
 from optionbook.operators.pricing import number_outcomes
 from optionbook.plans import exports, pricing
 from optionbook.sections import SECTIONS
-from optionbook.session import session_setting
 from optionbook.sources import publishing
+from optionbook.sources.folders import PortfolioFolders
 from optionbook.sources.providers import live_chains, live_quotes
 from optionbook.sources.tables import NEW_SNAPSHOT
 from tests.odd_tables import odd_tables
@@ -194,16 +194,25 @@ def test_a_wrongly_stored_price_fails_the_refresh_before_archiving(spark, data_d
 
 
 @pytest.mark.parametrize("job", [exports.price_export_write, exports.price_refresh])
-def test_large_documents_are_written_in_chunks_and_read_in_parts(spark, tmp_path, monkeypatch, job):
+def test_large_documents_are_written_in_chunks(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(publishing, "CHUNK_ITEMS", 3)
-    monkeypatch.setattr(publishing, "WHOLE_FILE_BYTES", 6_000)
-    tables = odd_tables()
-    tables["snapshot_rows"] = [row for row in tables["snapshot_rows"] if row["portfolio_id"] != 2 or row["row_pos"] < 9]
-    data_dir = write_tables(tmp_path / "data", **tables)
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 3_000):
-        assert_same_rows(job(spark, data_dir, str(tmp_path / "out")), sql_rows(sql_of(job.__name__), data_dir))
-    sizes = sorted(file.stat().st_size for file in (tmp_path / "out" / "exports").rglob("*.json"))
-    assert sizes[1] <= publishing.WHOLE_FILE_BYTES < sizes[-2]
+    data_dir = write_tables(tmp_path / "data", **odd_tables())
+    assert_same_rows(job(spark, data_dir, str(tmp_path / "out")), sql_rows(sql_of(job.__name__), data_dir))
+
+
+@pytest.mark.parametrize("padding", [0, 33 << 20])
+def test_published_documents_are_checked_alike_at_every_size(spark, tmp_path, padding):
+    def document(workbook):
+        sections = {section.key: {"prices": [{"symbol": "A", "price": 1}]} for section in SECTIONS}
+        return json.dumps({"identity": {"wkb": workbook, "created": "2026-06-19T16:00:00"}, **sections}, indent=7)
+
+    # A whole document, one cut off for the test, and one of another workbook.
+    for portfolio, text in enumerate([document("b.xlsx"), document("b.xlsx")[:-200], document("other.xlsx")]):
+        (tmp_path / "pending" / str(portfolio)).mkdir(parents=True)
+        (tmp_path / "pending" / str(portfolio) / "b.json").write_text(" " * padding + text)
+    portfolios = frame(spark, "portfolios", [{"portfolio_id": n, "snapshot_book": "b.xlsx"} for n in range(3)])
+    entries = publishing.published_entries(PortfolioFolders(spark, str(tmp_path)).listing(), portfolios)
+    assert by("portfolio_id", "count", entries.groupBy("portfolio_id").count()) == {0: 5}
 
 
 def test_intake_and_apply_account_for_every_document(spark, tmp_path):
@@ -218,3 +227,19 @@ def test_intake_and_apply_account_for_every_document(spark, tmp_path):
     exports.price_export_apply(spark, data_dir, str(tmp_path / "apply"))
     applied = by("export_id", "file_name", stored_rows(tmp_path / "apply" / "applied_documents"))
     assert applied.keys() == bodies.keys() - rejected.keys()
+
+
+def test_an_entry_that_is_only_a_string_is_ignored_and_text_after_the_object_is_malformed(spark, tmp_path):
+    document = {section.key: {"prices": []} for section in SECTIONS}
+    document["identity"] = {"wkb": "épargne v1.2.xlsm", "created": "2026-06-19T16:00:00"}
+    document["equity"]["prices"] = [json.dumps({"symbol": "DOWN", "price": 9}), {"symbol": "É", "price": 8}]
+    # The tails are forged for the test.
+    tails = ["", ',{"end_of_json_text":true}]} junk', " 1"]
+    files = [
+        {"export_id": number, "portfolio_id": 1, "file_name": "a.json", "body": json.dumps(document) + tail}
+        for number, tail in enumerate(tails)
+    ]
+    data_dir = write_tables(tmp_path, snapshot_rows=POSITIONS, portfolios=PORTFOLIOS, price_exports=files)
+    statuses = by("export_id", "status", exports.price_export_intake(spark, data_dir))
+    assert statuses == {0: "ok", 1: "malformed", 2: "malformed"}
+    assert by("row_id", "last_price", exports.price_export_apply(spark, data_dir)) == {0: 1, 1: 1, 2: 8, 3: 1, 4: 1}

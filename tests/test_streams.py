@@ -5,6 +5,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,6 +17,7 @@ from optionbook.streaming.exports import apply_pending_documents
 from tests.odd_tables import odd_tables
 from tests.support import (
     add_file,
+    arrow_table,
     assert_same_rows,
     by,
     frame,
@@ -23,6 +25,7 @@ from tests.support import (
     sql_rows,
     stop_after,
     stored_rows,
+    utc,
     write_tables,
 )
 
@@ -116,3 +119,24 @@ def test_a_watching_stream_picks_up_later_files_of_the_same_name(spark, tmp_path
             for query in spark.streams.active:
                 query.stop()
         assert by("row_id", "price", watcher.result()) == {0: 2.0, 1: 1.0}
+
+
+def test_a_single_file_stream_ignores_nested_tables_of_the_same_name(spark, tmp_path):
+    data_dir = tmp_path / "data [1]"
+    for folder, ticker in [(data_dir, "OWN"), (data_dir / "backup", "FOREIGN")]:
+        folder.mkdir()
+        quotes = arrow_table("equity_quotes", [{"quote_id": 1, "ticker": ticker}])
+        pq.write_table(quotes, folder / "equity_quotes.parquet")
+    assert by("ticker", "is_stale", feeds.equity_price_stream(spark, str(data_dir))) == {"OWN": True}
+
+
+def test_the_failure_stream_reads_only_the_days_that_a_batch_touches(spark, tmp_path):
+    def deliver(day):
+        add_file(tmp_path, "equity_quotes", [{"quote_id": day, "fetched_at": utc(f"2026-06-{day}T12:00")}])
+        return feeds.quote_failure_stream(spark, str(tmp_path), str(tmp_path / "out"))
+
+    deliver(15)
+    # Spoiling the first day's files on purpose makes any further read of them fail.
+    (stored,) = (tmp_path / "out" / "seen").glob("day=*/*.parquet")
+    stored.write_text("spoiled")
+    assert [row["requests"] for row in rows_of(deliver(16))] == [1, 1]

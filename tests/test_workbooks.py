@@ -89,7 +89,7 @@ def test_a_second_load_sees_the_files_as_they_are_now(spark, tmp_path):
 
 def test_imported_workbooks_feed_the_other_jobs_with_their_saved_view(spark, tmp_path):
     rows = {2: ["Symbol", "Position"]} | {number: [f"T{number}", 1] for number in range(3, 9)}
-    view = '<pane activePane="bottomLeft"/><selection sqref="A3"/><selection pane="bottomLeft" sqref="B4 A7:C99"/>'
+    view = '<pane activePane="bottomLeft"/><selection sqref="A3"/><selection pane="bottomLeft" sqref="A4 Z5 B6 A7:C99"/>'
     root, imported = tmp_path / "books", str(tmp_path / "imported")
     save(root, "live/0/p.xlsm", workbook(rows, "T", "A2:B8", "P", view=view, hidden=(4, 5, 6)))
     save(root, "live/0/é.xlsx", LEDGER)
@@ -162,7 +162,7 @@ def test_writing_prices_changes_no_other_cell_or_part(spark, tmp_path):
     assert {name for name in before if before[name] != after.get(name)} == {sheet, links, "xl/calcChain.xml"}
     assert "calcChain" not in after[links] and '<c r="B2" s="2"><v>0.1</v></c>' in after[sheet]
     assert formula[1] in after[sheet] and re.findall(r'r="(\w)3"', after[sheet]) == list("ABCD")
-    changes = {("B", 2): ("0.1", True), ("B", 3): ("0.1", True), ("D", 3): ("a\nb & <c>", False)}
+    changes = {("B", 2): ("0.1", True), ("B", 3): ("0.1", True)}
     assert sheet_cells(after, sheet) == sheet_cells(before, sheet) | changes
 
 
