@@ -135,10 +135,11 @@ def judge_quality(
     statistics = stored(text_statistics(docs)).withColumn("base_failed", base_failed)
     fences = lookup_table(_fences(statistics.where("NOT base_failed"), signals, reach, min_group))
     judged = statistics
-    for level, (lang, source) in enumerate([("lang", "source"), ("lang", "NULL"), ("NULL", "NULL")]):
-        group = F.expr(f"struct({level} AS level, string({lang}) AS lang, string({source}) AS source)")
+    for level, source in enumerate(["source", "string(NULL)"]):
+        group = F.expr(f"struct({level} AS level, lang, {source} AS source)")
         judged = judged.withColumn("group", group).join(fences.toDF("group", f"fences_{level}"), "group", "left")
-    limits = F.coalesce("fences_0", "fences_1", "fences_2")
+    overall = fences.where("group.level = 2").agg(F.first("fences")).scalar()
+    judged, limits = judged.withColumn("limits", F.coalesce("fences_0", "fences_1", overall)), F.col("limits")
     beyond = [F.when(~F.expr(s.sql).between(limits[s.name]["low"], limits[s.name]["high"]), s.name) for s in signals]
     outliers = F.when(F.col("base_failed"), F.array()).otherwise(F.array_compact(F.array(*beyond)))
     return judged.select("doc.doc_id", *statistics.columns, outliers.alias("outliers")).withColumn(
