@@ -38,7 +38,7 @@ def numbered(texts: Iterable[str | None], first_id: int = 0, **columns: str) ->
 
 def odd_rows() -> list[dict]:
     """Nulls, blank and very long texts, unusual characters and ids, a repeated row and a shared id."""
-    unusual = "Ünï code\tand\r\nbreaks \x00 \x1c 😀😀 é I'll  <|endoftext|> 12345 ΟΔΟΣ 中文\n\n"
+    unusual = "Ünï\u00a0code\tand\r\nbreaks \x00 \x1c 😀😀 é I'll  <|endoftext|> 12345 ΟΔΟΣ 中文\n\n"
     return [
         *numbered([None, "", " \t\n ", "one", unusual, prose(30_000, "long"), "x" * 70_000], 9_000),
         {"doc_id": None, "text": prose(60, "no id"), "lang": "en"},

@@ -43,7 +43,7 @@ def test_numbers_come_back(numbers):
     assert varbyte.decode_numbers(control, data, len(numbers)).tolist() == numbers
 
 
-PIECES = st.sampled_from([*"aAJsS'.,1 \n\t\x1c ́̌éİΣ😀", "<|endoftext|>", "<|EndOfText|>"])
+PIECES = st.sampled_from([*"aAJsS'.,1 \n\t\x1c\u00a0́̌éİΣ😀", "<|endoftext|>", "<|EndOfText|>"])
 
 
 @settings(max_examples=400, deadline=None)
