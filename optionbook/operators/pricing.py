@@ -19,7 +19,6 @@ from optionbook.functions.values import to_number, trimmed
 from optionbook.operators.keyed import (
     earliest,
     look_up,
-    measured,
     number_in_sheet_order,
     oversized_groups,
     running,

@@ -47,7 +47,7 @@ _REFERENCE = re.compile(
     (?![\w.(!\[]) | "[^"]*" | '[^']*' | \[[^\]]*\]""",
     re.VERBOSE,
 )
-_NOT_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NOT_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
 def _attribute(attributes: str, name: str) -> str | None:

@@ -38,7 +38,7 @@ def test_filling_moves_relative_references_only():
     assert filled_formula(formula, 3, 1) == """IF(B5&lt;$B5,"A2",SUM('Q1 A2'!D$1:D5,E:E,5:$3))+LOG10($E$5)+T1[A2]"""
 
 
-@pytest.mark.parametrize("text", ["", " a\r\n\tb ", "<&>\x00\x1f￿", "_x0041_", "_x0041\x01", "😀"])
+@pytest.mark.parametrize("text", ["", " a\r\n\tb ", "<&>\x00\x1f\uffff", "_x0041_", "_x0041\x01", "😀"])
 def test_any_text_is_read_back_exactly_also_from_a_sheet_with_prefixes(text):
     original = Workbook(workbook({}, "T", "A1:A2", "P"))
     copy = Workbook(SheetCopy(original, "Bob's notes").with_values({1: {1: Value(text, "text")}}))

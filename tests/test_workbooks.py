@@ -89,7 +89,8 @@ def test_a_second_load_sees_the_files_as_they_are_now(spark, tmp_path):
 
 def test_imported_workbooks_feed_the_other_jobs_with_their_saved_view(spark, tmp_path):
     rows = {2: ["Symbol", "Position"]} | {number: [f"T{number}", 1] for number in range(3, 9)}
-    view = '<pane activePane="bottomLeft"/><selection sqref="A3"/><selection pane="bottomLeft" sqref="A4 Z5 B6 A7:C99"/>'
+    view = '<pane activePane="bottomLeft"/><selection sqref="A3"/>'
+    view += '<selection pane="bottomLeft" sqref="A4 Z5 B6 A7:C99"/>'
     root, imported = tmp_path / "books", str(tmp_path / "imported")
     save(root, "live/0/p.xlsm", workbook(rows, "T", "A2:B8", "P", view=view, hidden=(4, 5, 6)))
     save(root, "live/0/é.xlsx", LEDGER)
