@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.llm import bpe
-from optionbook.llm.documents import WORD, unwrapped
+from optionbook.llm.documents import WORD, read_corpus_table, unwrapped
 from optionbook.llm.line_dedup import remove_repeated_lines
 from optionbook.llm.minhash import MinHash
 from optionbook.llm.mixing import mix
 from optionbook.llm.near_duplicates import drop_near_duplicates
 from optionbook.llm.quality_rules import drop_low_quality
-from optionbook.llm.queries import BYTE_RANKS, MIX, read_corpus_table, vocabulary_file
+from optionbook.llm.queries import BYTE_RANKS, MIX, vocabulary_file
 from optionbook.sources.storage import Run
 
 

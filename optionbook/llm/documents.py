@@ -8,14 +8,20 @@ by it orders by id, nulls first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from optionbook.llm.frames import lookup_table
+from optionbook.llm.frames import join_decisions, over_all_cores
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of the folder. Texts cost far more to process than to scan, so a short scan is spread over all cores."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return over_all_cores(table) if name == "documents" else table
+
+
 def doc_key(*more: str) -> Column:
     """The column ``doc``. Name any further columns that the decision depends on."""
     content = F.xxhash64("text", *(part for name in more for part in (F.isnull(name), name)))
@@ -79,8 +85,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         lambda start, end: old.substr(start + 1, end - start).cast("string"),
     )
     rows = (
-        keyed_rows(docs)
-        .join(lookup_table(_merged(spans)), "doc", "left")
+        join_decisions(keyed_rows(docs), _merged(spans), "doc", "left")
         .withColumn("old", F.col("row.text").cast("binary"))
         .withColumn("spans", F.coalesce(F.transform(removed, within_text), F.array()))
     )

@@ -14,6 +14,10 @@ from optionbook.sources.storage import shared_folder
 
 BROADCAST_BYTES = 16 << 20
 
+# The 64-bit words of a Bloom filter, and the number of keys at which it lets two in five other rows pass.
+FILTER_WORDS = 1 << 20
+FILTER_KEYS = 32 * FILTER_WORDS
+
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -23,6 +27,12 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, 8 << 20)
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a table out anew if fewer of its splits have rows than there are cores. Finding out reads no column."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.select(F.spark_partition_id()).distinct().count() < cores else scan
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a table in the shared folder, where it outlives any executor.
 
@@ -50,12 +60,48 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.zeroifnull(F.octet_length(value)) + 8 if isinstance(kind, StringType | BinaryType) else F.lit(8)
 
 
+def _stored_with_size(frame: DataFrame) -> tuple[DataFrame, int]:
+    return stored_with(frame, F.sum(_bytes_of(F.struct(*frame.columns), frame.schema)))
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Store a frame, and mark it for broadcast if it measures small enough. Otherwise joins shuffle as usual."""
-    table, size = stored_with(frame, F.sum(_bytes_of(F.struct(*frame.columns), frame.schema)))
+    table, size = _stored_with_size(frame)
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def sifted(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key is not. Neither is shuffled.
+
+    The keys are folded into a Bloom filter, two bits of one word each. It has at most ``FILTER_WORDS``
+    rows however large the table is, so it can always be broadcast.
+    """
+    code = f"xxhash64({key})"
+    word = F.expr(f"pmod(shiftright({code}, 12), {FILTER_WORDS}) AS _word")
+    bits = F.expr(f"shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(shiftright({code}, 6) & 63))")
+    bloom = table.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    looked_up = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return looked_up.where(passes).drop("_word", "_bits"), looked_up.where(~passes).drop("_word", "_bits")
+
+
+def join_decisions(rows: DataFrame, decisions: DataFrame, key: str, how: str) -> DataFrame:
+    """Join bulky rows, such as texts, with a narrow table about some of them, and move as few as possible.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The decisions are stored and measured.
+    A small table is broadcast. For a larger one, only the rows that pass its Bloom filter are shuffled.
+    With so many keys that most rows would pass, all are. The result is the same each way.
+    """
+    table, size = _stored_with_size(decisions)
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    if table.count() > FILTER_KEYS:
+        return rows.join(table, key, how)
+    candidates, others = sifted(rows, table, key)
+    joined = candidates.join(table, key, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random, yet is the same on every run and retry."""
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(1 << 52)

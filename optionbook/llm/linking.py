@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from optionbook.llm.arrays import Batches, lists_as_rows, sorted_groups, text_slices, utf8
 from optionbook.llm.components import connected_components, relabelled
-from optionbook.llm.frames import lookup_table, stored
+from optionbook.llm.frames import join_decisions, lookup_table, stored
 from optionbook.llm.minhash import SKETCH, MinHash
 from optionbook.operators.keyed import look_up
 from optionbook.session import ship_with_tasks
@@ -162,7 +162,7 @@ def similar_groups(texts: DataFrame, scheme: MinHash, sketches: DataFrame | None
     members = _bucket_members(filled.join(copies, "node", "left_anti"))
     colliding = stored(filled.join(members.select("node").distinct(), "node").drop("n_shingles", "fingerprint"))
     # Only the texts of colliding nodes are read again; an item that is repeated gives its text once.
-    needed = texts.join(lookup_table(colliding.select("item")), "item", "left_semi").distinct()
+    needed = join_decisions(texts, colliding.select("item"), "item", "left_semi").distinct()
     nodes = stored(colliding.join(needed, "item").drop("item"))
     first_labels = connected_components(_pivot_links(members, nodes, scheme))
     final_labels = connected_components(_remaining_links(_tiles(members, first_labels), nodes, scheme))

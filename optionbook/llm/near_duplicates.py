@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optionbook.llm.documents import keyed_rows, keyed_texts
-from optionbook.llm.frames import lookup_table
+from optionbook.llm.frames import join_decisions, stored
 from optionbook.llm.linking import similar_groups
 from optionbook.llm.minhash import MinHash
 from optionbook.operators.keyed import look_up
@@ -40,7 +40,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     If the kept document is there several times with the same id and text, any one of those rows stays.
     """
     verdicts = near_duplicates(docs, scheme).groupBy("doc", "kept").count()
-    special = lookup_table(verdicts.where("NOT kept OR count > 1").drop("count"))
-    rows = keyed_rows(docs)
-    repeated = rows.join(special.where("kept"), "doc", "left_semi").groupBy("doc").agg(F.first("row").alias("row"))
-    return rows.join(special, "doc", "left_anti").unionByName(repeated).select("row.*")
+    special, rows = stored(verdicts.where("NOT kept OR count > 1")), keyed_rows(docs)
+    single = join_decisions(rows, special.select("doc"), "doc", "left_anti")
+    repeated = join_decisions(rows, special.where("kept").select("doc"), "doc", "left_semi")
+    return single.unionByName(repeated.groupBy("doc").agg(F.first("row").alias("row"))).select("row.*")

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from optionbook.llm.arrays import Batches, owners, ranges, run_offsets, span_hashes, split_words, text_slices, utf8
 from optionbook.llm.documents import cut_spans, keyed_texts
-from optionbook.llm.frames import lookup_table, stored, with_first_flag
+from optionbook.llm.frames import join_decisions, lookup_table, stored, with_first_flag
 from optionbook.llm.linking import similar_groups, sketch_batches, sketch_schema
 from optionbook.llm.minhash import MinHash
 from optionbook.operators.keyed import look_up
@@ -140,8 +140,8 @@ def _windows_of(runs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             spans = windows.rows[chosen], windows.starts[chosen], windows.ends[chosen]
             yield _span_batch(batch["doc"], *spans, anchor=windows.anchors[chosen], digest=windows.hashes[chosen])
 
-    starts = lookup_table(runs.groupBy("doc").agg(F.collect_set("start").alias("starts")))
-    return texts.join(starts, "doc").mapInArrow(expand, _span_schema(texts, "anchor long, digest long"))
+    needed = join_decisions(texts, runs.groupBy("doc").agg(F.collect_set("start").alias("starts")), "doc", "inner")
+    return needed.mapInArrow(expand, _span_schema(texts, "anchor long, digest long"))
 
 
 def _shared_anchors(runs: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _shared_anchors(runs: DataFrame) -> DataFrame:
 def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     same, order = ["anchor", "digest"], ["doc", "start"]
     runs = stored(_anchored_runs(texts, width))
-    colliding = stored(runs.join(lookup_table(_shared_anchors(runs)), "anchor", "left_semi"))
+    colliding = stored(join_decisions(runs, _shared_anchors(runs), "anchor", "left_semi"))
     colliding = stored(with_first_flag(colliding, same, order))
     variants = colliding.where("is_first")
     windows = stored(_windows_of(look_up(variants, _shared_anchors(variants), ["anchor"], "left_semi"), texts, width))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from optionbook.functions.values import once
 from optionbook.llm.documents import WORD, doc_key, keyed_rows, text_or_empty
-from optionbook.llm.frames import lookup_table, stored
+from optionbook.llm.frames import join_decisions, lookup_table, stored
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -149,5 +149,5 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     """The rows, with all their columns, that ``judge_quality`` keeps under these settings."""
-    rejected = lookup_table(judge_quality(docs, **settings).where("NOT kept").select("doc").distinct())
-    return keyed_rows(docs, "lang", "source").join(rejected, "doc", "left_anti").select("row.*")
+    rejected = judge_quality(docs, **settings).where("NOT kept").select("doc").distinct()
+    return join_decisions(keyed_rows(docs, "lang", "source"), rejected, "doc", "left_anti").select("row.*")

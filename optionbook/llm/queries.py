@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.llm import bpe, suffix_tree
-from optionbook.llm.frames import lookup_table
+from optionbook.llm.documents import read_corpus_table
+from optionbook.llm.frames import join_decisions
 from optionbook.llm.importance import resample
 from optionbook.llm.line_dedup import remove_repeated_lines
 from optionbook.llm.minhash import MinHash
@@ -32,13 +33,6 @@ BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 END_ID = 1
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of the folder. Texts cost far more to process than to scan, so a short scan is spread over all cores."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if name == "documents" and table.rdd.getNumPartitions() < cores else table
-
-
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
@@ -59,7 +53,7 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     good = F.col("quality") == 1
     share = labels.agg(F.coalesce(F.avg(good.cast("double")), F.lit(1.0))).first()[0]
-    target = docs.join(lookup_table(labels.where(good).select("doc_id")), "doc_id", "left_semi")
+    target = join_decisions(docs.select("doc_id", "text"), labels.where(good).select("doc_id"), "doc_id", "left_semi")
     return resample(docs, target, round(share * docs.count())).drop("doc")
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from optionbook.llm import frames
 from optionbook.session import session_setting
 
 
@@ -8,3 +9,10 @@ def few_partitions(spark):
     """The operators run many small stages. Three partitions keep those quick and still spread the rows."""
     with session_setting(spark, "spark.sql.shuffle.partitions", 3):
         yield
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join_route(request, monkeypatch):
+    """Run a test once as for a small corpus, and once as if no table were small enough to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)

@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from optionbook.llm import frames
 from optionbook.session import session_setting
+from tests.llm.corpus import tuples
 
 
 def test_totals_carry_across_ranges(spark):
@@ -21,3 +23,31 @@ def test_a_table_is_broadcast_only_while_its_nested_values_are_small(spark, monk
         return capsys.readouterr().out
 
     assert "Broadcast" in plan(2) and "Broadcast" not in plan(100)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_decisions_join_alike_by_broadcast_behind_a_crowded_filter_and_by_shuffle(spark, monkeypatch, how):
+    rows = spark.range(300).selectExpr("nullif(id div 2, 3) AS key", "string(id) AS text")
+    decisions = spark.range(0, 200, 3).selectExpr("nullif(id, 0) AS key", "array(id) AS spans")
+    expected = rows.join(decisions, "key", how)
+    for limit, value in [("FILTER_WORDS", 2), ("BROADCAST_BYTES", 0), ("FILTER_KEYS", 0)]:
+        monkeypatch.setattr(frames, limit, value)
+        joined = frames.join_decisions(rows, decisions, "key", how)
+        assert joined.dtypes == expected.dtypes and tuples(joined, "*") == tuples(expected, "*")
+
+
+def test_a_filter_of_eight_keys_per_word_holds_back_most_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 125)
+    candidates, others = frames.sifted(spark.range(11_000), spark.range(1_000), "id")
+    passed = {row.id for row in candidates.collect()}
+    assert passed >= set(range(1_000)) and len(passed) < 1_800
+    assert others.count() == 11_000 - len(passed)
+
+
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 1_000, 1, 1).write.parquet(str(tmp_path / "narrow"))
+    spread = frames.over_all_cores(spark.read.parquet(str(tmp_path / "narrow")))
+    assert spread.select(F.spark_partition_id()).distinct().count() == cores
+    wide = spark.range(0, 1_000, 1, 2 * cores)
+    assert frames.over_all_cores(wide) is wide

@@ -38,7 +38,7 @@ def test_a_patchwork_of_shared_passages_is_cut_like_by_brute_force(spark):
     assert [words_of(row.text) for row in cut.collect()] == surviving_words(texts, 20)
 
 
-def test_near_and_embedded_copies_go_while_clean_and_odd_rows_stay(spark):
+def test_near_and_embedded_copies_go_while_clean_and_odd_rows_stay(spark, either_join_route):
     paragraph, passage, too_short = prose(90, "paragraph"), prose(50, "passage"), prose(49, "too short")
     before_and_after = [
         (f"{paragraph}\nsee {passage} and {too_short}",) * 2,

@@ -6,7 +6,7 @@ from tests.llm.corpus import SCHEMA, documents, numbered, odd_rows, ordered, pro
 from tests.support import Stopped, stop_before, stored_rows
 
 
-def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_carries_on(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_carries_on(spark, tmp_path, either_join_route):
     footer, story, other = "All rights are reserved by nobody", prose(300, "story"), prose(80, "other")
     texts = [f"{story}\n{footer}", f"{other}\n{footer}", with_word(story, 150, "changed"), "spam " * 100, story]
     documents(spark, numbered(texts, source="web") + odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
