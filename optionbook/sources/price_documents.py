@@ -47,7 +47,9 @@ def _document_in(body: Column) -> Column:
                 *(readings[index][section.key]["prices"] for index in (0, 1)),
                 lambda entry, unescaped: F.from_json(F.when(unescaped.contains('"'), entry), ENTRY_SCHEMA),
             )
-            parsed = parsed.withField(f"{section.key}.prices", entries)
+            # Setting a nested field would copy the whole expression so far, and so double it with every section.
+            summary = readings[0][section.key]["summary"]
+            parsed = parsed.withField(section.key, F.struct(entries.alias("prices"), summary.alias("summary")))
         return parsed
 
     # Read as text, an object looks like a string that spells one. Without its escaped quotes, a string has none.

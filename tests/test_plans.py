@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from optionbook.operators.holdings import per_holding
 from optionbook.operators.keyed import measured
 from optionbook.plans import feeds, ledgers, pricing
+from optionbook.sections import SECTIONS
 from optionbook.session import session_setting
 from optionbook.sources.folders import PortfolioFolders
 from optionbook.sources.price_documents import read_documents
@@ -54,6 +55,12 @@ def test_a_filter_on_parsed_documents_does_not_parse_them_again(plan_of):
     assert filtered.count("from_json") == plan_of(read_documents).count("from_json")
 
 
+def test_the_document_parser_mentions_each_section_once(spark, capsys):
+    read_documents(spark, sample_tables("sf0.001")).explain("extended")
+    analysed = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert analysed.count("zip_with") == len(SECTIONS)
+
+
 def test_a_table_over_the_limit_is_not_broadcast(plan_of):
     def join_with(limit):
         return plan_of(lambda spark, _: spark.range(9).join(measured(spark.range(100), limit), "id"))
