@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,8 @@ from optionbook import plans, streaming
 from optionbook.session import build_session
 from optionbook.sources.providers import live_bars, live_chains, live_quotes
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # How to read the job parameters that are not plain text.
 _OPTIONS: dict[str, dict] = {
     "business_day": {"type": date.fromisoformat},
@@ -35,13 +38,8 @@ _OPTIONS: dict[str, dict] = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of ``plans`` and ``streaming`` that take a session and a data folder."""
-    modules = [
-        importlib.import_module(module.name)
-        for package in (plans, streaming)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The modules' jobs by name: their public functions that take a session and a data folder."""
     return {
         name: function
         for module in modules
@@ -52,12 +50,22 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("optionbook", description="Spark jobs for stock and option portfolios.")
+def all_jobs() -> Jobs:
+    """Every job of ``plans`` and ``streaming``."""
+    modules = [
+        importlib.import_module(module.name)
+        for package in (plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return jobs_in(*modules)
+
+
+def _parser(program: str, purpose: str, jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, action="append", help="folder of input tables; may be repeated")
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
@@ -68,8 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def run_command(program: str, purpose: str, jobs: Jobs, arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name. Each of its further parameters is an option."""
+    options = vars(_parser(program, purpose, jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("optionbook").setLevel(logging.INFO)
     job, folders, target = options.pop("job"), options.pop("data"), options.pop("result")
@@ -78,3 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(target)
     else:
         result.show(truncate=40)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    run_command("optionbook", "Spark jobs for stock and option portfolios.", all_jobs(), arguments)

@@ -38,7 +38,8 @@ def _folder_with(spark: SparkSession, data_dir: DataDir, name: str) -> str:
     return next((folder for folder in folders if folder.has(f"{name}.parquet")), folders[-1]).uri
 
 
-def _path(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+    """Where a table lies: in the first data folder that has it."""
     return f"{_folder_with(spark, data_dir, name)}/{name}.parquet"
 
 
@@ -62,7 +63,7 @@ def blanks_as_null(table: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table's declared columns. One that the files lack reads as null."""
-    return blanks_as_null(spark.read.schema(ddl(TABLES[name])).parquet(_path(spark, data_dir, name)))
+    return blanks_as_null(spark.read.schema(ddl(TABLES[name])).parquet(table_path(spark, data_dir, name)))
 
 
 def read_file_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
@@ -74,7 +75,7 @@ def read_file_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFr
 
 def read_for_update(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table that is to be rewritten: all its columns, the owner's own too, after checking the declared ones."""
-    table = spark.read.parquet(_path(spark, data_dir, name))
+    table = spark.read.parquet(table_path(spark, data_dir, name))
     require_columns(table, TABLES[name], f"Table {name}")
     return blanks_as_null(table)
 
