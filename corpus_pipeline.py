@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from optionbook.cli import run_command
 from optionbook.llm import bpe
 from optionbook.llm.documents import WORD, read_corpus_table, unwrapped
 from optionbook.llm.line_dedup import remove_repeated_lines
@@ -76,3 +77,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = progress.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_command("corpus_pipeline", __doc__.splitlines()[0], {"run": run})

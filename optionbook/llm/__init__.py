@@ -5,5 +5,6 @@ Repeats      ``near_duplicates``, ``line_dedup``, ``passages``
 Selection    ``mixing``, ``neighbours``
 Tokens       ``bpe``, ``token_files``
 
-``queries`` applies each of them to the tables of a data folder. The other modules are building blocks.
+``queries`` applies each of them to the tables of a data folder, and ``python -m optionbook.llm`` runs those
+from the command line. The other modules are building blocks.
 """

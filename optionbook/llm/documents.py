@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from optionbook.llm.frames import join_decisions, over_all_cores
+from optionbook.sources.tables import DataDir, table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus_table(spark: SparkSession, data_dir: DataDir, name: str = "documents") -> DataFrame:
     """A table of the folder. Texts cost far more to process than to scan, so a short scan is spread over all cores."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(table_path(spark, data_dir, name))
     return over_all_cores(table) if name == "documents" else table
 
 

@@ -27,6 +27,7 @@ from optionbook.llm.passages import remove_repeated_passages
 from optionbook.llm.quality_rules import judge_quality
 from optionbook.llm.token_files import read_token_files, write_token_files
 from optionbook.sources.storage import shared_folder
+from optionbook.sources.tables import DataDir
 
 MIX = {"weights": (3, 1, 2), "scale": 1.5, "max_copies": 2}
 BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
@@ -37,7 +38,7 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, data_dir: DataDir, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text, and give digests of both results to compare with another tokenizer's."""
     ranks = bpe.read_ranks(vocabulary_file(BYTE_RANKS, tokenizer_dir))
     return bpe.encode(read_corpus_table(spark, data_dir), ranks, round_trip=True).select(
@@ -48,7 +49,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_sample(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Draw the documents that resemble those labelled good, in the share that the labels say is good."""
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     good = F.col("quality") == 1
@@ -57,13 +58,13 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(docs, target, round(share * docs.count())).drop("doc")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The words taken from each document for a mix of 150%, with sources weighing 3, 1, 2 and at most two copies."""
     plan = plan_mix(read_corpus_table(spark, data_dir), **MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suffix_tree_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score every text with a suffix tree learned from six sevenths of them; the rest is ``held_out``."""
     docs = read_corpus_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
@@ -74,20 +75,20 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each text's statistics, and whether it passes the thresholds of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = judge_quality(read_corpus_table(spark, data_dir))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "outliers")
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ten nearest among all vectors, for each vector whose id is divisible by 100."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's group of near copies, at 80% similarity of word pairs."""
     return near_duplicates(read_corpus_table(spark, data_dir), MinHash(shingle_words=2, percent=80)).drop("doc")
 
@@ -96,18 +97,18 @@ def _with_cuts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("doc_id", "removed_bytes > 0 AS has_repeats", "removed_bytes", "removed_spans", "text")
 
 
-def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def texts_without_repeated_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each text without the runs of lines that occurred before, and what was cut."""
     return _with_cuts(remove_repeated_lines(read_corpus_table(spark, data_dir).select("doc_id", "text")))
 
 
-def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+def texts_without_repeated_passages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each text without the passages of 50 words or more that occurred before, and what was cut."""
     return _with_cuts(remove_repeated_passages(read_corpus_table(spark, data_dir).select("doc_id", "text")))
 
 
 def token_file_round_trip(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum as read back from them."""
     out_dir = out_dir or f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
