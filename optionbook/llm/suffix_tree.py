@@ -14,10 +14,8 @@ documents are told apart by 63-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -30,7 +28,6 @@ from optionbook.llm.arrays import (
     Batches,
     find,
     mix,
-    offsets_of,
     owners,
     rows_as_lists,
     sorted_groups,
@@ -40,6 +37,7 @@ from optionbook.llm.arrays import (
 )
 from optionbook.llm.documents import keyed_texts, text_bytes
 from optionbook.llm.frames import stored, stored_with
+from optionbook.llm.word_routes import BLOCKS, Addressed, Hop, block_batch, blocks_by_shard, relayed, route, sender
 from optionbook.llm.word_shards import Block, CountIndex, WordCounts, add_up, merge_blocks, pack, unpack
 from optionbook.session import ship_with_tasks
 
@@ -51,7 +49,6 @@ SCORING_TASK_BYTES = 48 << 20
 
 _END, _ROOT = 1, 0
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
-_BLOCKS = "shard int, block array<binary>"
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -64,17 +61,6 @@ def _extended(contexts: np.ndarray, older: np.ndarray) -> np.ndarray:
     return mix((contexts + older).view(np.uint64)).view(np.int64)
 
 
-def _block_batch(blocks: list[tuple[int, Block]]) -> pa.RecordBatch:
-    shards, data = zip(*blocks)
-    return pa.record_batch({"shard": pa.array(shards, pa.int32()), "block": pa.array(data, pa.list_(pa.binary()))})
-
-
-def _blocks_by_shard(batches: Batches) -> Iterator[tuple[int, Iterator[Block]]]:
-    rows = ((shard.as_py(), block) for batch in batches for shard, block in zip(batch["shard"], batch["block"]))
-    for shard, group in groupby(rows, itemgetter(0)):
-        yield shard, (block.as_py() for _, block in group)
-
-
 @dataclass(frozen=True)
 class ContextTree:
     """Arrays by node, the root being node 0. ``totals`` counts the tokens after a node, ``types`` the distinct ones."""
@@ -160,16 +146,20 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_c
 
 def _count_next_words(texts: DataFrame, tree: ContextTree, n_shards: int) -> DataFrame:
     """One block per shard, with the count of each of its words after each node."""
+    hops = route(np.ones(n_shards), n_shards)
+    first_hop, last_hop = hops[0], hops[-1]
+
+    def deal(counts: WordCounts, hop: Hop) -> Addressed:
+        return ((task, part.packed()) for task, part in hop.deal(counts))
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches, SLICE_BYTES):
             tokens, _ = _tokens(batch)
-            parts = WordCounts.of(tokens, tree.states(tokens)).by_shard(n_shards)
-            yield _block_batch([(shard, part.packed()) for shard, part in parts])
+            yield block_batch(deal(WordCounts.of(tokens, tree.states(tokens)), first_hop))
 
     def merge(batches: Batches) -> Batches:
         depths, parents = tree.depths, tree.parents
-        for shard, blocks in _blocks_by_shard(batches):
+        for shard, blocks in blocks_by_shard(batches):
             counts = merge_blocks(blocks)
             # A token was counted for its longest context only, so the shorter ones inherit it here.
             for depth in range(depths.max(), 0, -1):
@@ -177,17 +167,17 @@ def _count_next_words(texts: DataFrame, tree: ContextTree, n_shards: int) -> Dat
                 inherited = WordCounts(counts.words, counts.word[deep], parents[counts.label[deep]], counts.count[deep])
                 counts = add_up([counts, inherited])
             tokens = pa.array([counts.count[counts.label == _ROOT].sum()])
-            yield _block_batch([(shard, counts.packed())]).append_column("tokens", tokens)
+            yield block_batch([(shard, counts.packed())]).append_column("tokens", tokens)
 
-    blocks = texts.mapInArrow(count, _BLOCKS).repartitionById(n_shards, "shard").sortWithinPartitions("shard")
-    return stored(blocks.mapInArrow(merge, f"{_BLOCKS}, tokens long"))
+    blocks = relayed(texts.mapInArrow(count, BLOCKS), hops, lambda load, hop: deal(merge_blocks(load), hop))
+    return stored(last_hop.deliver(blocks).sortWithinPartitions("shard").mapInArrow(merge, f"{BLOCKS}, tokens long"))
 
 
 def _sum_by_node(counts: DataFrame, tree: ContextTree, *terms: Callable) -> list[np.ndarray]:
     """Sum each ``term(tree, shard's counts)``, a value per entry, over all shards."""
 
     def partial_sums(batches: Batches) -> Batches:
-        for _, blocks in _blocks_by_shard(batches):
+        for _, blocks in blocks_by_shard(batches):
             entries = WordCounts.unpacked(next(blocks))
             for number, term in enumerate(terms):
                 sums = np.bincount(entries.label, term(tree, entries))
@@ -252,35 +242,55 @@ def fit(
     return SuffixTreeModel(replace(tree, retained=retained), counts, shard_tokens)
 
 
+def _requests(entries: WordCounts, keys: np.ndarray, n_nodes: int, hop: Hop) -> Addressed:
+    """Blocks that ask for scores. An entry's label is its text's place in ``keys`` times ``n_nodes``, plus its state.
+
+    They all carry one name, by which their answers are added up. Its upper half is the sending partition.
+    """
+    name = sender() << 32 | keys.sum(keepdims=True) & 0xFFFFFFFF
+    for task, part in hop.deal(entries):
+        row, state = np.divmod(part.label, n_nodes)
+        present, row = np.unique(row, return_inverse=True)
+        yield task, part._replace(label=state).packed() + pack(row, keys[present], name)
+
+
+def _joined_requests(blocks: list[Block], n_nodes: int) -> tuple[WordCounts, np.ndarray]:
+    """The entries and keys of several blocks of ``_requests``, as if they came from one slice."""
+    parts, all_keys, n_rows = [], [], 0
+    for block in blocks:
+        entries, (row, keys, _) = WordCounts.unpacked(block[:4]), unpack(block[4:])
+        parts.append(entries._replace(label=(n_rows + row) * n_nodes + entries.label))
+        all_keys.append(keys)
+        n_rows += len(keys)
+    return add_up(parts), np.concatenate(all_keys)
+
+
 def _partial_scores(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> DataFrame:
     """Per ``slice`` of the texts and shard, lists of each text's ``key`` and its sums over the shard's tokens.
 
     A shard's share of the tasks follows its share of the tokens, so the one with a very frequent word is
     copied to many. A task gets its shard's counts first, and then streams through the requests.
     """
-    copies = np.maximum(np.round(model.shard_tokens / max(model.train_tokens, 1) * n_tasks), 1).astype(np.int64)
-    tree, first_task, n_nodes = model.tree, offsets_of(copies), len(model.tree.contexts)
+    tree, n_nodes, hops = model.tree, len(model.tree.contexts), route(model.shard_tokens, n_tasks)
+    first_hop, last_hop = hops[0], hops[-1]
 
     def offer(batches: Batches) -> Batches:
-        for shard, blocks in _blocks_by_shard(batches):
+        for shard, blocks in blocks_by_shard(batches):
             block = next(blocks)
-            yield from (_block_batch([(task, block)]) for task in range(first_task[shard], first_task[shard + 1]))
+            yield from (block_batch([(task, block)]) for task in last_hop.tasks(shard))
 
     def request(batches: Batches) -> Batches:
         for batch in text_slices(batches, SLICE_BYTES):
-            (tokens, lengths), keys = _tokens(batch), np.asarray(batch["key"])
+            tokens, lengths = _tokens(batch)
             entries = WordCounts.of(tokens, owners(lengths) * n_nodes + tree.states(tokens))
-            blocks, name = [], keys.sum(keepdims=True) & (2**63 - 1)
-            for shard, part in entries.by_shard(len(copies)):
-                row, state = np.divmod(part.label, n_nodes)
-                present = np.bincount(row, minlength=len(keys)) > 0
-                block = part._replace(label=state).packed() + pack(np.cumsum(present)[row] - 1, keys[present], name)
-                blocks.append((first_task[shard] + name[0] % copies[shard], block))
-            yield _block_batch(blocks)
+            yield block_batch(_requests(entries, np.asarray(batch["key"]), n_nodes, first_hop))
+
+    def request_again(load: list[Block], hop: Hop) -> Addressed:
+        return _requests(*_joined_requests(load, n_nodes), n_nodes, hop)
 
     def answer(batches: Batches) -> Batches:
         no_counts = WordCounts.of(np.zeros(0, np.int64), np.zeros(0, np.int64))
-        for _, blocks in _blocks_by_shard(batches):
+        for _, blocks in blocks_by_shard(batches):
             words, counts = no_counts.words, CountIndex(no_counts, n_nodes)
             for block in blocks:
                 entries = WordCounts.unpacked(block[:4])
@@ -297,10 +307,9 @@ def _partial_scores(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> D
                 sums = {"key": keys} | {total: np.bincount(row, entries.count * term) for total, term in terms.items()}
                 yield pa.record_batch({"slice": name} | {column: rows_as_lists(sums[column][None]) for column in sums})
 
+    requests = relayed(texts.select("key", "text").mapInArrow(request, BLOCKS), hops, request_again)
     return (
-        model.counts.mapInArrow(offer, _BLOCKS)
-        .union(texts.select("key", "text").mapInArrow(request, _BLOCKS))
-        .repartitionById(int(first_task[-1]), "shard")
+        last_hop.deliver(model.counts.mapInArrow(offer, BLOCKS).union(requests))
         .sortWithinPartitions("shard", F.size("block"))
         .mapInArrow(answer, "slice long, key array<long>, " + ", ".join(f"{name} array<double>" for name in _SUMS))
     )
@@ -324,7 +333,7 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """
     texts = keyed_texts(docs).withColumn("key", F.shiftrightunsigned(F.xxhash64("doc"), 1))
     partial = _partial_scores(texts, model, math.ceil(text_bytes(docs) / SCORING_TASK_BYTES))
-    by_slice = partial.repartition("slice").sortWithinPartitions("slice")
+    by_slice = partial.repartition(F.shiftright("slice", 32)).sortWithinPartitions("slice")
     sums = stored(by_slice.mapInArrow(_add_up_slices, "key long, " + ", ".join(f"{name} double" for name in _SUMS)))
     # Repeated rows share a key, so their sums are divided among them again.
     sums = sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS))

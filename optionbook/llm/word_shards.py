@@ -35,6 +35,10 @@ def unpack(block: Block) -> list[np.ndarray]:
     return [plane.T.ravel().view(f"<u{len(plane)}").astype(np.int64) for plane in planes]
 
 
+def unpacked_bytes(block: Block) -> int:
+    return sum(zstandard.frame_content_size(data[1:]) for data in block)
+
+
 class WordCounts(NamedTuple):
     """Counts of (word, label), sorted by both. ``words`` are 63-bit hashes, and ``word`` indexes them."""
 
@@ -59,12 +63,13 @@ class WordCounts(NamedTuple):
     def packed(self) -> Block:
         return pack(self.words, np.bincount(self.word, minlength=len(self.words)), self.label, self.count)
 
-    def by_shard(self, n_shards: int) -> Iterator[tuple[int, WordCounts]]:
-        shards = (self.words >> 32) * n_shards >> 31
-        for first, end in pairwise(run_offsets(shards)):
+    def by_range(self, n_shards: int, width: int) -> Iterator[tuple[int, WordCounts]]:
+        """The number and the counts of each range of ``width`` shards that has any."""
+        numbers = ((self.words >> 32) * n_shards >> 31) // width
+        for first, end in pairwise(run_offsets(numbers)):
             part = slice(*np.searchsorted(self.word, [first, end]))
             counts = WordCounts(self.words[first:end], self.word[part] - first, self.label[part], self.count[part])
-            yield int(shards[first]), counts
+            yield int(numbers[first]), counts
 
 
 class CountIndex:

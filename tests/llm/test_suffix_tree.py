@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from optionbook.llm import queries, suffix_tree, word_shards
+from optionbook.llm import queries, suffix_tree, word_routes, word_shards
 from tests.llm.corpus import documents, numbered, odd_rows, ordered, tuples, words_of
 from tests.support import sample_tables
 
@@ -57,7 +57,10 @@ def phrases(seed):
     return " ".join(random.Random(seed).choices(choices, k=seed % 30))
 
 
-def test_scores_equal_a_plain_model_across_many_shards_and_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [word_routes.FAN_OUT, 4], ids=["direct", "relayed"])
+def test_scores_equal_a_plain_model_across_many_shards_and_tasks(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(word_routes, "FAN_OUT", fan_out)
+    monkeypatch.setattr(word_routes, "RELAY_BYTES", 2_000)
     for name, value in {"SHARD_TOKENS": 500, "SLICE_BYTES": 4_000, "SCORING_TASK_BYTES": 10_000}.items():
         monkeypatch.setattr(suffix_tree, name, value)
     monkeypatch.setattr(word_shards, "MERGE_ENTRIES", 20)
