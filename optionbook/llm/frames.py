@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from optionbook.operators.keyed import look_up
 from optionbook.sources.storage import shared_folder
 
 BROADCAST_BYTES = 16 << 20
@@ -125,10 +124,3 @@ def with_total_before(rows: DataFrame, name: str, value: Column, order: Sequence
         .withColumn(name, F.col(name) + F.zeroifnull("_carried"))
         .drop("_range", "_carried")
     )
-
-
-def with_first_flag(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``is_first`` for each key's first row. Unlike a window, this lets Spark split a hot key."""
-    place = F.struct(*order)
-    firsts = rows.groupBy(*keys).agg(F.min(place).alias("_first"))
-    return look_up(rows, firsts, keys, "inner").withColumn("is_first", place == F.col("_first")).drop("_first")

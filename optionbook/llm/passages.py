@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from optionbook.llm.arrays import Batches, owners, ranges, run_offsets, span_hashes, split_words, text_slices, utf8
 from optionbook.llm.documents import cut_spans, keyed_texts
-from optionbook.llm.frames import join_decisions, lookup_table, stored, with_first_flag
+from optionbook.llm.frames import join_decisions, sifted, stored
 from optionbook.llm.linking import similar_groups, sketch_batches, sketch_schema
 from optionbook.llm.minhash import MinHash
 from optionbook.operators.keyed import look_up
@@ -45,6 +45,16 @@ def _span_batch(docs: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.n
     return pa.record_batch(spans | more)
 
 
+def _firsts(spans: DataFrame, *keys: str) -> DataFrame:
+    """Each key's earliest span."""
+    return spans.groupBy(*keys).agg(F.min(F.struct(*_SPAN)).alias("span")).select(*keys, "span.*")
+
+
+def _later(spans: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The other spans. They are told by their place, so the copies of one passage never meet in a task."""
+    return spans.select(_SPAN).join(firsts, _SPAN, "left_anti")
+
+
 def _paragraphs(batches: Batches, min_words: int) -> Batches:
     """The ``text`` of each line of at least so many words, with its span as the ``item``."""
     for batch in text_slices(batches):
@@ -65,8 +75,8 @@ def _similar_paragraphs(texts: DataFrame, min_words: int, scheme: MinHash) -> Da
     split = partial(_paragraphs, min_words=min_words)
     paragraphs = texts.mapInArrow(split, StructType().add("item", _span_schema(texts)).add("text", "binary"))
     sketches = texts.mapInArrow(lambda batches: sketch_batches(split(batches), scheme), sketch_schema(paragraphs))
-    clusters = with_first_flag(similar_groups(paragraphs, scheme, sketches), ["label"], ["item"])
-    return clusters.where("NOT is_first").select("item.*")
+    clusters = similar_groups(paragraphs, scheme, sketches).select("label", "item.*")
+    return _later(clusters, _firsts(clusters, "label"))
 
 
 class _Windows(NamedTuple):
@@ -149,13 +159,12 @@ def _shared_anchors(runs: DataFrame) -> DataFrame:
 
 
 def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
-    same, order = ["anchor", "digest"], ["doc", "start"]
     runs = stored(_anchored_runs(texts, width))
-    colliding = stored(join_decisions(runs, _shared_anchors(runs), "anchor", "left_semi"))
-    colliding = stored(with_first_flag(colliding, same, order))
-    variants = colliding.where("is_first")
+    # A run that passes the filter by chance is the first of its kind, so no exact join has to follow.
+    colliding, _ = sifted(runs, stored(_shared_anchors(runs)), "anchor")
+    variants = stored(_firsts(colliding, "anchor", "digest").drop("digest"))
     windows = stored(_windows_of(look_up(variants, _shared_anchors(variants), ["anchor"], "left_semi"), texts, width))
-    return colliding.unionByName(with_first_flag(windows, same, order)).where("NOT is_first").select(*_SPAN)
+    return _later(colliding, variants).union(_later(windows, _firsts(windows, "anchor", "digest")))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: MinHash = PARAGRAPH_SCHEME) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+from optionbook.llm import frames
 from optionbook.llm.passages import remove_repeated_passages
 from tests.llm.brute_force import first_similar
 from tests.llm.corpus import CLASHING, documents, numbered, odd_rows, ordered, prose, with_word, words_of
@@ -24,7 +25,8 @@ def surviving_words(texts, width):
     return [[w for place, w in enumerate(words_of(text)) if (n, place) not in removed] for n, text in enumerate(texts)]
 
 
-def test_a_patchwork_of_shared_passages_is_cut_like_by_brute_force(spark):
+def test_a_patchwork_of_shared_passages_is_cut_like_by_brute_force_behind_a_crowded_filter(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 4)
     generator, pool = random.Random(7), prose(900, "pool").split()
 
     def piece():
