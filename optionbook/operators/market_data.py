@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import on_market_days
 from optionbook.functions.quotes import best_price, option_quote
-from optionbook.operators.keyed import earliest, latest, measured
+from optionbook.operators.keyed import latest, measured
 from optionbook.sources.tables import blanks_as_null
 
 CHAIN = ["underlying", "expiry"]
@@ -68,9 +68,11 @@ def newest_fetch_lines(feed: DataFrame, chains: DataFrame | None = None) -> Data
 
 def option_quotes(lines: DataFrame) -> DataFrame:
     """One quote per contract from one fetch per chain. If listed twice, its first line counts, calls first."""
-    listed = lines.where("contract_symbol IS NOT NULL").select(*LISTED_CONTRACT, *LINE, "bid", "ask", "last_price")
+    # With only plain numbers to compare and to keep, Spark aggregates in a hash table and sorts no lines.
+    place = F.when(F.col("side") == "call", 0).otherwise(1 << 32) + F.col("seq")
     return (
-        earliest(listed, LISTED_CONTRACT, ["side", "seq"])
+        lines.where("contract_symbol IS NOT NULL")
+        .groupBy(LISTED_CONTRACT)
+        .agg(*(F.min_by(name, place).alias(name) for name in ("fetch_id", "bid", "ask", "last_price")))
         .withColumns(option_quote(F.col("bid"), F.col("ask"), F.col("last_price")))
-        .drop("side", "seq")
     )

@@ -46,6 +46,10 @@ def test_the_option_feed_is_filtered_before_its_only_shuffle(plan_of):
     assert shuffles(plan) == 1 and "BroadcastHashJoin LeftSemi" in plan
 
 
+def test_a_contracts_first_line_is_found_without_sorting_the_feed(plan_of):
+    assert "Sort" not in plan_of(feeds.current_option_quotes)
+
+
 def test_pricing_shares_does_not_shuffle_the_snapshot(plan_of):
     assert shuffles(plan_of(pricing.equity_price_run_visible)) == 0
 
