@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from optionbook.llm.arrays import Batches, lists_as_rows, sorted_groups, text_slices, utf8
 from optionbook.llm.components import connected_components, relabelled
-from optionbook.llm.frames import join_decisions, lookup_table, stored
+from optionbook.llm.frames import join_decisions, stored
 from optionbook.llm.minhash import SKETCH, MinHash
 from optionbook.operators.keyed import look_up
 from optionbook.session import ship_with_tasks
@@ -51,14 +51,14 @@ def _copies(sketches: DataFrame) -> DataFrame:
     sets = sketches.select("fingerprint", "node")
     repeated = sets.groupBy("fingerprint").agg(F.min("node").alias("label"), F.count("*").alias("size"))
     copies = look_up(sets, repeated.where("size > 1"), ["fingerprint"], "inner").where("node != label")
-    return lookup_table(copies.select("node", "label"))
+    return stored(copies.select("node", "label"))
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """``bucket``, ``band``, ``node`` and ``pivot`` for the buckets of two or more nodes."""
     entries = sketches.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return stored(entries.join(lookup_table(buckets.where("size > 1").drop("size")), "bucket"))
+    return stored(join_decisions(entries, buckets.where("size > 1").drop("size"), "bucket", "inner"))
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -159,8 +159,9 @@ def similar_groups(texts: DataFrame, scheme: MinHash, sketches: DataFrame | None
     sketches = stored(sketches.withColumn("node", F.monotonically_increasing_id()))
     filled = sketches.where("n_shingles > 0")
     copies = _copies(filled)
-    members = _bucket_members(filled.join(copies, "node", "left_anti"))
-    colliding = stored(filled.join(members.select("node").distinct(), "node").drop("n_shingles", "fingerprint"))
+    members = _bucket_members(join_decisions(filled, copies.select("node"), "node", "left_anti"))
+    colliding = join_decisions(filled, members.select("node").distinct(), "node", "left_semi")
+    colliding = stored(colliding.drop("n_shingles", "fingerprint"))
     # Only the texts of colliding nodes are read again; an item that is repeated gives its text once.
     needed = join_decisions(texts, colliding.select("item"), "item", "left_semi").distinct()
     nodes = stored(colliding.join(needed, "item").drop("item"))
