@@ -1,7 +1,9 @@
 """Removal of repeated passages by MinHash banding.
 
 Paragraphs are sketched, joined where a band collides, verified by exact Jaccard similarity and
-clustered. All but the first paragraph of a component go.
+clustered, however short they are. All but the first paragraph of a component are copies, and neighbouring
+copies go if together they are long enough to be a passage. One edit can make a short paragraph unlike its
+original, so the stretch from one run of copies to the next from the same text is also verified as a whole.
 
 A passage that was pasted into the middle of a paragraph hardly moves that similarity. So every window
 of ``min_words`` words is also given one band of its own: the least hash of its shingles, its anchor.
@@ -12,12 +14,11 @@ they differ, which is at the edges of a passage.
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,28 +56,72 @@ def _later(spans: DataFrame, firsts: DataFrame) -> DataFrame:
     return spans.select(_SPAN).join(firsts, _SPAN, "left_anti")
 
 
-def _paragraphs(batches: Batches, min_words: int) -> Batches:
-    """The ``text`` of each line of at least so many words, with its span as the ``item``."""
+def _paragraphs(batches: Batches) -> Batches:
+    """The ``text`` of each line with words. Its ``item`` is its span, with ``words_before`` it and ``n_words``."""
     for batch in text_slices(batches):
         found = []
         for row, text in enumerate(utf8(batch["text"])):
-            start = 0
+            start = words_before = 0
             for line in text.split(b"\n"):
-                if len(line) >= min_words and len(line.split(None, min_words - 1)) == min_words:
-                    found.append((row, start, start + len(line) + 1, line))
+                if n_words := len(line.split()):
+                    found.append((row, start, start + len(line) + 1, words_before, n_words, line))
                 start += len(line) + 1
+                words_before += n_words
         if found:
-            *places, lines = zip(*found)
-            spans = _span_batch(batch["doc"], *map(np.array, places)).to_struct_array()
+            *numbers, lines = zip(*found)
+            *places, before, sizes = (np.array(column, np.int32) for column in numbers)
+            spans = _span_batch(batch["doc"], *places, words_before=before, n_words=sizes).to_struct_array()
             yield pa.record_batch({"item": spans, "text": pa.array(lines, pa.binary())})
 
 
+def _copied_runs(clusters: DataFrame) -> DataFrame:
+    """Each later paragraph with its ``original`` and its ``run`` of such paragraphs, which no blank line ends."""
+    span, in_order = F.struct(*_SPAN), Window.partitionBy("doc").orderBy("start")
+    originals = clusters.groupBy("label").agg(F.min(span).alias("original"), F.count("*").alias("size"))
+    copies = join_decisions(clusters, originals.where("size > 1").drop("size"), "label", "inner")
+    copies = copies.where(span != F.col("original")).drop("label").repartition("doc").distinct()
+    words_through = F.col("words_before") + F.col("n_words")
+    return copies.withColumns({"words_through": words_through, "run": words_through - F.sum("n_words").over(in_order)})
+
+
+def _edited_stretches(copies: DataFrame, texts: DataFrame, min_words: int, scheme: MinHash) -> DataFrame:
+    """The spans over two successive runs from one text that are similar to the span over their originals."""
+
+    def confirmed(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            pairs = zip(utf8(batch["copy"]), utf8(batch["original"]))
+            similar = [scheme.similar(*map(scheme.shingles, pair)) for pair in pairs]
+            yield batch.select(["span"]).filter(pa.array(similar))
+
+    pieces = copies.groupBy("doc", "run", F.col("original.doc").alias("source")).agg(
+        F.min(F.struct("start", "words_before", F.col("original.start").alias("source_start"))).alias("opening"),
+        F.max(F.struct("end", "words_through", F.col("original.end").alias("source_end"))).alias("closing"),
+    )
+    stretches = (
+        pieces.withColumn("closing", F.lead("closing").over(Window.partitionBy("doc", "source").orderBy("run")))
+        .select("doc", "source", "opening.*", "closing.*")
+        .where(F.col("words_through") - F.col("words_before") >= min_words)
+        .where("source_start < source_end AND (source != doc OR source_end <= start)")
+    )
+    excerpt = "substr(binary(text), start + 1, end - start)"
+    in_source = ["source AS doc", "source_start AS start", "source_end AS end"]
+    filled = join_decisions(texts, stretches, "doc", "inner")
+    filled = filled.selectExpr("struct(doc, start, end) AS span", f"{excerpt} AS copy", *in_source).distinct()
+    both = join_decisions(texts, filled, "doc", "inner").selectExpr("span", "copy", f"{excerpt} AS original")
+    return both.repartition("span").mapInArrow(confirmed, both.select("span").schema).select("span.*")
+
+
 def _similar_paragraphs(texts: DataFrame, min_words: int, scheme: MinHash) -> DataFrame:
-    split = partial(_paragraphs, min_words=min_words)
-    paragraphs = texts.mapInArrow(split, StructType().add("item", _span_schema(texts)).add("text", "binary"))
-    sketches = texts.mapInArrow(lambda batches: sketch_batches(split(batches), scheme), sketch_schema(paragraphs))
+    item = _span_schema(texts, "words_before int, n_words int")
+    paragraphs = texts.mapInArrow(_paragraphs, StructType().add("item", item).add("text", "binary"))
+    sketches = texts.mapInArrow(lambda batches: sketch_batches(_paragraphs(batches), scheme), sketch_schema(paragraphs))
     clusters = similar_groups(paragraphs, scheme, sketches).select("label", "item.*")
-    return _later(clusters, _firsts(clusters, "label"))
+    copies = stored(_copied_runs(clusters))
+    runs = copies.groupBy("doc", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words")
+    )
+    long_runs = runs.where(F.col("n_words") >= min_words).select(_SPAN)
+    return long_runs.unionByName(_edited_stretches(copies, texts, min_words, scheme))
 
 
 class _Windows(NamedTuple):
@@ -170,10 +215,15 @@ def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: MinHash = PARAGRAPH_SCHEME) -> DataFrame:
     """Delete the later copies of passages, within and across documents.
 
-    Two things go: any paragraph (a line) of at least ``min_words`` words that is connected to an earlier
-    one by ``scheme``, and any ``min_words`` consecutive words that occurred earlier, whatever their white
-    space and their case in A to Z. Earlier means a smaller ``doc_id``, null first, then a smaller offset.
-    Between different texts of one id, a hash decides.
+    Three things go if they have at least ``min_words`` words:
+
+    - a run of paragraphs (lines) that ``scheme`` connects to earlier ones, with the blank lines inside it;
+    - the stretch from the copies of one text in such a run to those in the next run that has any, if it is
+      as a whole similar to the stretch over their earliest originals;
+    - consecutive words that occurred earlier, whatever their white space and their case in A to Z.
+
+    Earlier means a smaller ``doc_id``, null first, then a smaller offset. Between different texts of one
+    id, a hash decides.
 
     Returns every row and column, with the new ``text``, ``removed_spans`` and ``removed_bytes``; see
     ``documents.cut_spans``. Columns of those names are replaced. Null, empty and short texts stay as they

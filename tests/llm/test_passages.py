@@ -1,4 +1,5 @@
 import random
+from itertools import groupby
 
 from optionbook.llm import frames
 from optionbook.llm.passages import remove_repeated_passages
@@ -17,11 +18,13 @@ def surviving_words(texts, width):
             seen.add(window)
         for line in text.split("\n"):
             size = len(words_of(line))
-            if size >= width:
+            if size:
                 paragraphs.append((line, [(number, place) for place in range(start, start + size)]))
             start += size
-    for index, first in enumerate(first_similar([line for line, _ in paragraphs], 5)):
-        removed.update(paragraphs[index][1] if first != index else [])
+    firsts = first_similar([line for line, _ in paragraphs], 5)
+    for (_, copied), run in groupby(range(len(paragraphs)), lambda n: (paragraphs[n][1][0][0], firsts[n] != n)):
+        places = [place for index in run for place in paragraphs[index][1]]
+        removed.update(places if copied and len(places) >= width else [])
     return [[w for place, w in enumerate(words_of(text)) if (n, place) not in removed] for n, text in enumerate(texts)]
 
 
@@ -57,5 +60,24 @@ def test_near_and_embedded_copies_go_while_clean_and_odd_rows_stay(spark, either
     assert sorted(row["doc_id"] for row in rows if row["removed_bytes"]) == [1, 2, 4, 5]
 
 
+def test_short_paragraphs_go_when_their_run_is_as_long_as_a_passage(spark):
+    first, second, shorter, heading = prose(30, "first"), prose(18, "second"), prose(17, "third"), prose(2, "heading")
+    opening, middle, closing = (prose(22, part) for part in ("opening", "middle", "closing"))
+    edited = [with_word(first, 29, f"edit{n}") for n in range(4)]
+    before_and_after = [
+        (f"{first}\n{heading}\n{second}\n{shorter}",) * 2,
+        (f"Fifty words\n{edited[0]}\n\n{heading}\n \n{second}\nEnd", "Fifty words\nEnd"),
+        (f"One fewer\n{edited[1]}\n{heading}\n{shorter}",) * 2,
+        (f"{edited[2]}\nsomething new\n{heading}\n{second}",) * 2,
+        (f"{opening}\n{middle}\n{closing}",) * 2,
+        (f"One edit\n{opening}\n{with_word(middle, 11, 'edit')}\n{closing}\nLast", "One edit\nLast"),
+        (f"{opening}\n{prose(22, 'unrelated')}\n{closing}",) * 2,
+        (f"At the end\n{edited[3]}\n{second}\n{shorter}", "At the end"),
+    ]
+    before, after = (numbered(texts) * 2 for texts in zip(*before_and_after))
+    rows = rows_of(remove_repeated_passages(documents(spark, before)))
+    assert ordered((row["doc_id"], row["text"]) for row in rows) == ordered((r["doc_id"], r["text"]) for r in after)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
