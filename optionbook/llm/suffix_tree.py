@@ -5,17 +5,23 @@ word. A node of the tree is a context of preceding tokens, and its parent is tha
 oldest. The root is the add-one unigram model. Any other node discounts its counts and gives the freed
 mass to its parent's distribution. A token is scored by the longest context that the tree has for it.
 
-A context must precede a fixed share of all tokens, which bounds the tree, so that every task can have it.
-The counts of what follows each context grow with the corpus. They stay in a table, sharded by the
-following word, where one shard has all that the smoothing needs for that word. Words, contexts and
-documents are told apart by 63-bit hashes.
+The tree grows with the corpus, so it stays in a table. So do the counts of what follows each context. They
+are sharded by the following word, and a shard is joined with the nodes that it has counts for.
+
+Going from a parent to a node changes a token's log probability by two terms: the node's back-off, and a lift
+if the token was seen after the node. Either belongs to one run of tokens, a gram. A text's score is thus a sum
+over its grams, each of which is looked up in its own shard. Words, grams and documents are told apart by
+63-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from optionbook.llm import frames
 from optionbook.llm.arrays import (
     Batches,
     find,
@@ -37,8 +44,28 @@ from optionbook.llm.arrays import (
 )
 from optionbook.llm.documents import keyed_texts, text_bytes
 from optionbook.llm.frames import stored, stored_with
-from optionbook.llm.word_routes import BLOCKS, Addressed, Hop, block_batch, blocks_by_shard, relayed, route, sender
-from optionbook.llm.word_shards import Block, CountIndex, WordCounts, add_up, merge_blocks, pack, unpack
+from optionbook.llm.word_routes import (
+    BLOCKS,
+    Addressed,
+    Counts,
+    Hop,
+    block_batch,
+    blocks_by_shard,
+    relayed,
+    route,
+    sender,
+)
+from optionbook.llm.word_shards import (
+    Block,
+    ContextCounts,
+    CountIndex,
+    WordCounts,
+    add_up,
+    merge_blocks,
+    merge_context_blocks,
+    pack,
+    unpack,
+)
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -47,9 +74,15 @@ SHARD_TOKENS = 4_000_000
 SLICE_BYTES = 4 << 20
 SCORING_TASK_BYTES = 48 << 20
 
+_CHUNK_ENTRIES = 250_000
 _END, _ROOT = 1, 0
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 
+# The labels of a gram's weights. Lifts and back-offs are never negative, and are kept as the bits of a float.
+_WEIGHTS = _COUNT, _LIFT, _BACK_OFF = range(3)
+# The kinds of gram that a text asks for.
+_KINDS = _SINGLE, _LONGER = range(2)
+
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All tokens of a batch's texts in a row, and how many each text has."""
@@ -57,221 +90,310 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert((words.hashes() >> np.uint64(1)).view(np.int64), words.offsets[1:], _END), words.counts + 1
 
 
-def _extended(contexts: np.ndarray, older: np.ndarray) -> np.ndarray:
-    return mix((contexts + older).view(np.uint64)).view(np.int64)
+def _grams(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Each context with the token after it, which is also the next token's context of one more depth."""
+    joined = mix(mix(contexts.view(np.uint64)) + tokens.view(np.uint64)) >> np.uint64(1)
+    return np.where(contexts == _ROOT, tokens, joined.view(np.int64))
 
 
-@dataclass(frozen=True)
-class ContextTree:
-    """Arrays by node, the root being node 0. ``totals`` counts the tokens after a node, ``types`` the distinct ones."""
-
-    contexts: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    retained: np.ndarray
-    totals: np.ndarray
-    types: np.ndarray
-    discount: float
+def _by_depth(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth from 0 on, the places of the tokens that have so long a context, and those contexts."""
+    places, contexts = np.arange(len(tokens)), np.roll(tokens, 1)
+    yield places, np.full_like(tokens, _ROOT)
+    while True:
+        yield places, contexts
+        goes_on = tokens[places] != _END
+        places, contexts = places[goes_on] + 1, _grams(contexts, tokens[places])[goes_on]
+
+
+class _ContextFilter(NamedTuple):
+    """A Bloom filter of bounded size. It only saves traffic: what passes by chance finds no node later."""
+
+    words: np.ndarray
+
+    def passes(self, contexts: np.ndarray) -> np.ndarray:
+        bits = 1 << (contexts & 63) | 1 << (contexts >> 6 & 63)
+        return self.words[(contexts >> 12) % len(self.words)] & bits == bits
+
+
+def _filter_of(nodes: DataFrame, n_nodes: int) -> _ContextFilter:
+    words = np.zeros(min(n_nodes + 1, frames.FILTER_WORDS), np.int64)
+    word = F.expr(f"shiftright(context, 12) % {len(words)}")
+    bits = F.expr("shiftleft(1L, int(context & 63)) | shiftleft(1L, int(shiftright(context, 6) & 63))")
+    places, values = map(np.asarray, nodes.groupBy(word).agg(F.bit_or(bits)).toArrow().columns)
+    words[places] = values
+    return _ContextFilter(words)
+
 
-    def states(self, tokens: np.ndarray) -> np.ndarray:
-        """The node of the longest retained context before each token."""
-        nodes = np.flatnonzero(self.retained)
-        index = pd.Index(self.contexts[nodes])
-        states, places = np.zeros(len(tokens), np.int64), np.arange(len(tokens))
-        for depth in range(1, self.depths[nodes].max() + 1):
-            older = tokens[places - depth]
-            found = index.get_indexer(_extended(self.contexts[states[places]], older))
-            states[places[found >= 0]] = nodes[found[found >= 0]]
-            places = places[(found >= 0) & (older != _END)]
-        return states
-
-    def probability(self, counts: CountIndex, word: np.ndarray, node: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The smoothed chance of words after nodes, as if ``left_out`` of their occurrences had not been seen."""
-        seen = counts(word, node) - left_out
-        chance = (seen + 1) / (self.totals[_ROOT] - left_out + self.types[_ROOT] + 1)
-        inner = np.flatnonzero(node)
-        if len(inner):
-            word, node, seen = word[inner], node[inner], seen[inner]
-            freed = self.discount * (self.types[node] - left_out * (seen == 0))
-            shorter = self.probability(counts, word, self.parents[node], left_out)
-            chance[inner] = (np.maximum(seen - self.discount, 0) + freed * shorter) / (self.totals[node] - left_out)
-        return chance
+class Root(NamedTuple):
+    """The number of training tokens, and of distinct ones."""
+
+    total: int
+    types: int
+
+    def probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+        return (counts - left_out + 1) / (self.total - left_out + self.types + 1)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree, the table of its next-word counts, and the number of training tokens in each shard of that."""
+    """The retained nodes below the root, the grams' weights, and the number of training tokens in each shard of those.
 
-    tree: ContextTree
-    counts: DataFrame
+    ``tree`` has a row per ``context``, with its ``parent``, its ``depth``, the ``total`` of the tokens after it
+    and the number of their ``types``.
+    """
+
+    root: Root
+    tree: DataFrame
+    weights: DataFrame
     shard_tokens: np.ndarray
 
     @property
     def train_tokens(self) -> int:
-        return int(self.tree.totals[_ROOT])
+        return self.root.total
 
 
-def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> pd.DataFrame:
-    """The root and every context that may be frequent enough, by depth; at most 2 / ``min_share`` per depth.
+def _count_tokens(texts: DataFrame) -> int:
+    def count(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            yield pa.record_batch({"n": [len(split_words(utf8(batch["text"]), lower=False).starts) + len(batch)]})
 
-    Each slice reports only by how much its counts exceed half the share. That drops the long tail before
-    the shuffle, and understates a count by at most half the share of the whole corpus.
-    """
+    return stored_with(texts.mapInArrow(count, "n long"), F.sum("n"))[1]
 
-    def count(batches: Batches) -> Batches:
-        for batch in text_slices(batches, SLICE_BYTES):
-            tokens, _ = _tokens(batch)
-            slack = int(len(tokens) * min_share / 2)
-            yield pa.record_batch({"depth": [0], "context": [0], "parent": [0], "n": [len(tokens)]})
-            places, contexts = np.arange(len(tokens)), np.zeros_like(tokens)
-            for depth in range(1, max_depth + 1):
-                older = tokens[places - depth]
-                shorter, contexts = contexts, _extended(contexts, older)
-                codes, distinct = pd.factorize(contexts)
-                excess, parents = np.bincount(codes) - slack, np.empty_like(distinct)
-                parents[codes] = shorter
-                found = {"depth": np.full_like(distinct, depth), "context": distinct, "parent": parents, "n": excess}
-                yield pa.record_batch({name: values[excess > 0] for name, values in found.items()})
-                goes_on = (excess[codes] > 0) & (older != _END)
-                places, contexts = places[goes_on], contexts[goes_on]
-
-    sums = texts.mapInArrow(count, "depth long, context long, parent long, n long")
-    sums = sums.groupBy("depth", "context", "parent").agg(F.sum("n").alias("n"))
-    sums, n_tokens = stored_with(sums, F.max("n"))
-    least = max(min_count, n_tokens * min_share) - n_tokens * min_share / 2
-    root = pd.DataFrame({"depth": [0], "context": [0], "parent": [0], "n": [n_tokens]})
-    others = sums.where((F.col("depth") > 0) & (F.col("n") >= least)).toArrow().to_pandas()
-    return pd.concat([root, others]).sort_values(["depth", "context"])
-
-
-def _count_next_words(texts: DataFrame, tree: ContextTree, n_shards: int) -> DataFrame:
-    """One block per shard, with the count of each of its words after each node."""
-    hops = route(np.ones(n_shards), n_shards)
-    first_hop, last_hop = hops[0], hops[-1]
 
-    def deal(counts: WordCounts, hop: Hop) -> Addressed:
-        return ((task, part.packed()) for task, part in hop.deal(counts))
+def _dealt(counts: Counts, hop: Hop) -> Addressed:
+    return ((task, part.packed()) for task, part in hop.deal(counts))
+
+
+def _in_shards(blocks: DataFrame, hops: list[Hop], merge: Callable[[Iterable[Block]], Counts]) -> DataFrame:
+    """Add up blocks that were dealt for the first hop, into a table of one block per shard."""
+
+    def merge_each(batches: Batches) -> Batches:
+        return (block_batch([(shard, merge(arrived).packed())]) for shard, arrived in blocks_by_shard(batches))
+
+    blocks = relayed(blocks, hops, lambda load, hop: _dealt(merge(load), hop))
+    return stored(hops[-1].deliver(blocks).sortWithinPartitions("shard").mapInArrow(merge_each, BLOCKS))
+
+
+def _count_next_words(texts: DataFrame, depth: int, wanted: _ContextFilter, hops: list[Hop]) -> DataFrame:
+    """One block per shard, with the count of each of its words after each wanted context of this ``depth``."""
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches, SLICE_BYTES):
             tokens, _ = _tokens(batch)
-            yield block_batch(deal(WordCounts.of(tokens, tree.states(tokens)), first_hop))
-
-    def merge(batches: Batches) -> Batches:
-        depths, parents = tree.depths, tree.parents
-        for shard, blocks in blocks_by_shard(batches):
-            counts = merge_blocks(blocks)
-            # A token was counted for its longest context only, so the shorter ones inherit it here.
-            for depth in range(depths.max(), 0, -1):
-                deep = depths[counts.label] == depth
-                inherited = WordCounts(counts.words, counts.word[deep], parents[counts.label[deep]], counts.count[deep])
-                counts = add_up([counts, inherited])
-            tokens = pa.array([counts.count[counts.label == _ROOT].sum()])
-            yield block_batch([(shard, counts.packed())]).append_column("tokens", tokens)
-
-    blocks = relayed(texts.mapInArrow(count, BLOCKS), hops, lambda load, hop: deal(merge_blocks(load), hop))
-    return stored(last_hop.deliver(blocks).sortWithinPartitions("shard").mapInArrow(merge, f"{BLOCKS}, tokens long"))
+            places, contexts = next(islice(_by_depth(tokens), depth, None))
+            if (passes := wanted.passes(contexts)).any():
+                yield block_batch(_dealt(ContextCounts.of(tokens[places[passes]], contexts[passes]), hops[0]))
+
+    return _in_shards(texts.mapInArrow(count, BLOCKS), hops, merge_context_blocks).withColumn("depth", F.lit(depth))
+
+
+def _each_block(batches: Batches) -> Iterator[tuple[int, ContextCounts]]:
+    return ((shard, ContextCounts.unpacked(block)) for shard, blocks in blocks_by_shard(batches) for block in blocks)
+
+
+def _longer_contexts(counts: DataFrame, nodes: DataFrame, min_count: int) -> DataFrame:
+    """The nodes of the next depth: each of these with a word that follows it often enough."""
+
+    def frequent(batches: Batches) -> Batches:
+        for _, (entries, contexts) in _each_block(batches):
+            kept = entries.count >= min_count
+            found = contexts[entries.label[kept]], entries.words[entries.word[kept]], entries.count[kept]
+            yield pa.record_batch(list(found), ["context", "word", "total"])
+
+    def extend(batches: Batches) -> Batches:
+        for batch in batches:
+            context, parent, depth, word = (np.asarray(batch[name]) for name in ("context", "parent", "depth", "word"))
+            longer = {"context": _grams(context, word), "parent": np.where(depth, _grams(parent, word), _ROOT)}
+            yield pa.record_batch(longer | {"depth": depth + 1, "total": batch["total"]})
+
+    grams = stored(counts.mapInArrow(frequent, "context long, word long, total long"))
+    grams = grams.join(nodes.drop("total"), "context").where(f"depth = 0 OR word != {_END}")
+    return grams.mapInArrow(extend, "context long, parent long, depth long, total long")
+
+
+def _types_by_shard(batches: Batches) -> Batches:
+    for shard, (entries, contexts) in _each_block(batches):
+        shards = np.full(len(contexts), shard, np.int32)
+        yield pa.record_batch({"shard": shards, "context": contexts, "types": np.bincount(entries.label)})
+
+
+class _Shard:
+    """A shard's counts at all depths, and arrays by node for the contexts that they follow. The root is node 0."""
+
+    def __init__(self, counts: pa.Table, nodes: pa.Table, root: Root, discount: float):
+        first, *self._blocks = (counts["block"][row] for row in pc.sort_indices(counts["depth"]).to_pylist())
+        self.singles, self._root, self._discount = ContextCounts.unpacked(first.as_py()).entries, root, discount
+        columns = nodes.sort_by("context").select(["context", "parent", "total", "types"]).columns
+        self.contexts, parents, self.totals, self.types = (
+            np.insert(np.asarray(column), 0, value) for column, value in zip(columns, (_ROOT, _ROOT, *root))
+        )
+        self._parents = np.searchsorted(self.contexts, parents)
+
+    def smoothed(self, left_out: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
+        """In chunks, each entry's word, node and count, and the word's chance after the node and after its parent.
+
+        Chances are as if ``left_out`` of the entry's occurrences had not been seen.
+        """
+        words, n_nodes = self.singles.words, len(self.contexts)
+        keys, chances = np.arange(len(words)) * n_nodes, self._root.probability(self.singles.count, left_out)
+        for block in self._blocks:
+            entries, contexts = ContextCounts.unpacked(block.as_py())
+            own_words, own_nodes = np.searchsorted(words, entries.words), find(self.contexts, contexts)
+            kept = np.flatnonzero((own_nodes >= 0)[entries.label])
+            own_keys, own_chances = np.empty_like(kept), np.empty(len(kept))
+            for first in range(0, len(kept), _CHUNK_ENTRIES):
+                chunk = slice(first, first + _CHUNK_ENTRIES)
+                word, node = own_words[entries.word[kept[chunk]]], own_nodes[entries.label[kept[chunk]]]
+                count = entries.count[kept[chunk]]
+                shorter = chances[np.searchsorted(keys, word * n_nodes + self._parents[node])]
+                seen, total = count - left_out, self.totals[node] - left_out
+                freed = self._discount * (self.types[node] - left_out * (seen == 0))
+                own_keys[chunk] = word * n_nodes + node
+                own_chances[chunk] = (np.maximum(seen - self._discount, 0) + freed * shorter) / total
+                yield words[word], node, count, own_chances[chunk], shorter
+            keys, chances = own_keys, own_chances
+
+
+class _NextWords(NamedTuple):
+    """The blocks of ``counts`` of all depths, and which ``shard`` ``holds`` some for which ``context``."""
 
+    counts: DataFrame
+    holds: DataFrame
+    root: Root
+    discount: float
 
-def _sum_by_node(counts: DataFrame, tree: ContextTree, *terms: Callable) -> list[np.ndarray]:
-    """Sum each ``term(tree, shard's counts)``, a value per entry, over all shards."""
+    def map_shards(self, nodes: DataFrame, function: Callable[[_Shard], Batches], schema: str) -> DataFrame:
+        """Apply a function to each shard, with only the counts after these nodes."""
+        root, discount = self.root, self.discount
 
-    def partial_sums(batches: Batches) -> Batches:
-        for _, blocks in blocks_by_shard(batches):
-            entries = WordCounts.unpacked(next(blocks))
-            for number, term in enumerate(terms):
-                sums = np.bincount(entries.label, term(tree, entries))
-                nodes = np.flatnonzero(sums)
-                yield pa.record_batch({"term": np.full_like(nodes, number), "node": nodes, "value": sums[nodes]})
+        def apply(counts: pa.Table, own_nodes: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(function(_Shard(counts, own_nodes, root, discount)))
 
-    rows = counts.mapInArrow(partial_sums, "term long, node long, value double").groupBy("term", "node").sum("value")
-    term, node, value = (np.asarray(column) for column in rows.toArrow().columns)
-    sums = np.zeros((len(terms), len(tree.contexts)))
-    sums[term, node] = value
-    return list(sums)
+        needed = self.holds.join(nodes.drop("depth"), "context")
+        return self.counts.groupBy("shard").cogroup(needed.groupBy("shard")).applyInArrow(apply, schema)
 
 
-def _divergence(tree: ContextTree, entries: WordCounts) -> np.ndarray:
-    """Each entry's part in its node's total times the node's Kullback-Leibler divergence from its parent.
+def _divergence(shard: _Shard) -> Batches:
+    """A shard's part in each node's total times the node's Kullback-Leibler divergence from its parent.
 
     Every occurrence is predicted from the others. Over a large vocabulary, plain counts would make any
     context look different by chance.
     """
-    counts, parts = CountIndex(entries, len(tree.contexts)), np.zeros(len(entries.word))
-    tested = np.flatnonzero(tree.retained[entries.label] & (entries.label != _ROOT))
-    for chunk in np.array_split(tested, len(tested) // 250_000 + 1):
-        word, node = entries.word[chunk], entries.label[chunk]
-        own, shorter = (tree.probability(counts, word, state, left_out=1) for state in (node, tree.parents[node]))
-        parts[chunk] = entries.count[chunk] * np.log(own / shorter)
-    return parts
+    gains = np.zeros(len(shard.contexts))
+    for _, node, count, own, shorter in shard.smoothed(left_out=1):
+        gains += np.bincount(node, count * np.log(own / shorter), len(gains))
+    yield pa.record_batch({"context": shard.contexts[1:], "gain": gains[1:]})
+
+
+def _retained(next_words: _NextWords, nodes: DataFrame, depth: int, min_gain: float) -> DataFrame:
+    """The nodes that pass the divergence test, and their ancestors."""
+    gains = next_words.map_shards(nodes, _divergence, "context long, gain double")
+    passed = gains.groupBy("context").agg(F.sum("gain").alias("gain")).where(F.col("gain") >= min_gain)
+    kept = [stored(passed.select("context"))]
+    for _ in range(depth - 1):
+        kept.append(nodes.join(kept[-1], "context", "left_semi").selectExpr("parent AS context").distinct())
+    return stored(nodes.join(reduce(DataFrame.union, kept), "context", "left_semi"))
+
+
+def _weights(next_words: _NextWords, tree: DataFrame, hops: list[Hop]) -> DataFrame:
+    """One block per shard of the grams, with the ``_WEIGHTS`` that each has."""
+    discount = next_words.discount
+
+    def dealt(grams: np.ndarray, label: int, factors: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(grams)
+        bits = np.log10(factors[order]).view(np.int64)
+        weights = WordCounts(grams[order], np.arange(len(grams)), np.full_like(grams, label), bits)
+        return block_batch(_dealt(weights, hops[0]))
+
+    def counts_and_lifts(shard: _Shard) -> Batches:
+        yield block_batch(_dealt(shard.singles._replace(label=np.full_like(shard.singles.label, _COUNT)), hops[0]))
+        for word, node, count, _, shorter in shard.smoothed():
+            lifts = 1 + (count - discount) / (discount * shard.types[node] * shorter)
+            yield dealt(_grams(shard.contexts[node], word), _LIFT, lifts)
+
+    def back_offs(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            contexts, totals, types = map(np.asarray, batch.columns)
+            yield dealt(contexts, _BACK_OFF, totals / (discount * types))
+
+    of_nodes = tree.select("context", "total", "types").mapInArrow(back_offs, BLOCKS)
+    return _in_shards(next_words.map_shards(tree, counts_and_lifts, BLOCKS).union(of_nodes), hops, merge_blocks)
 
 
 def fit(
-    docs: DataFrame,
-    max_depth: int = 4,
-    min_share: float = 1e-5,
-    min_count: int = 10,
-    min_gain: float = 5.0,
-    discount: float = 0.85,
+    docs: DataFrame, max_depth: int = 4, *, min_count: int = 10, min_gain: float = 5.0, discount: float = 0.85
 ) -> SuffixTreeModel:
     """Learn a model from every ``text``, a null one being empty. Without rows, every token has chance 1.
 
-    Contexts of up to ``max_depth`` tokens are tested if they precede ``min_share`` of all tokens and at
-    least ``min_count``. One is retained, and its suffixes with it, if its count times its divergence from
-    its parent is at least ``min_gain`` nats.
+    All contexts of up to ``max_depth`` tokens are tested that precede at least ``min_count`` tokens,
+    whatever the size of the corpus. One is retained, and its suffixes with it, if its count times its
+    divergence from its parent is at least ``min_gain`` nats.
     """
-    if not (0 < discount < 1 and min_share > 0 and min_count >= 2):
-        raise ValueError("Need a discount between 0 and 1, a positive min_share and a min_count of 2 or more")
-    texts = docs.select(F.col("text").cast("string"))
-    nodes = _frequent_contexts(texts, max_depth, min_share, min_count)
-    contexts, depths, n_tokens = nodes["context"].to_numpy(), nodes["depth"].to_numpy(), int(nodes["n"].iloc[_ROOT])
-    parents, unknown = pd.Index(contexts).get_indexer(nodes["parent"]), np.zeros(len(nodes))
-    tree = ContextTree(contexts, parents, depths, np.ones(len(nodes), bool), unknown, unknown, discount)
-
-    n_shards = max(math.ceil(n_tokens / SHARD_TOKENS), min(docs.sparkSession.sparkContext.defaultParallelism, 16))
-    counts = _count_next_words(texts, tree, n_shards)
-    shard_tokens = np.zeros(n_shards)
-    for shard, tokens in counts.select("shard", "tokens").collect():
-        shard_tokens[shard] = tokens
-
-    totals, types = _sum_by_node(counts, tree, lambda _, entries: entries.count, lambda _, entries: entries.count > 0)
-    tree = replace(tree, totals=totals, types=types, retained=totals >= max(min_count, n_tokens * min_share))
-    retained = tree.retained & (_sum_by_node(counts, tree, _divergence)[0] >= min_gain) | (depths == 0)
-    for depth in range(max_depth, 0, -1):
-        retained[parents[retained & (depths == depth)]] = True
-    return SuffixTreeModel(replace(tree, retained=retained), counts, shard_tokens)
-
-
-def _requests(entries: WordCounts, keys: np.ndarray, n_nodes: int, hop: Hop) -> Addressed:
-    """Blocks that ask for scores. An entry's label is its text's place in ``keys`` times ``n_nodes``, plus its state.
+    if not (0 < discount < 1 and min_count >= 2):
+        raise ValueError("Need a discount between 0 and 1 and a min_count of 2 or more")
+    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
+    n_tokens = _count_tokens(texts)
+    n_shards = max(math.ceil(n_tokens / SHARD_TOKENS), min(spark.sparkContext.defaultParallelism, 16))
+    hops = route(np.ones(n_shards), n_shards)
+
+    top = spark.range(0, 1, 1, 1).selectExpr("id AS context", "id AS parent", "id AS depth", f"{n_tokens}L AS total")
+    levels, counts = [top], [_count_next_words(texts, 0, _filter_of(top, 1), hops)]
+    for depth in range(1, max_depth + 1):
+        level, n_nodes = stored_with(_longer_contexts(counts[-1], levels[-1], min_count), F.count("*"))
+        if not n_nodes:
+            break
+        levels.append(level)
+        counts.append(_count_next_words(texts, depth, _filter_of(level, n_nodes), hops))
+
+    def sizes(batches: Batches) -> Batches:
+        for shard, (entries, _) in _each_block(batches):
+            yield pa.record_batch({"shard": [shard], "tokens": [entries.count.sum()], "types": [len(entries.words)]})
+
+    shard_tokens, n_types = np.zeros(n_shards), 0
+    for shard, tokens, types in counts[0].mapInArrow(sizes, "shard long, tokens long, types long").collect():
+        shard_tokens[shard], n_types = tokens, n_types + types
+
+    all_counts = reduce(DataFrame.union, counts)
+    holds = stored(all_counts.where("depth > 0").mapInArrow(_types_by_shard, "shard int, context long, types long"))
+    node_types = holds.groupBy("context").agg(F.sum("types").alias("types"))
+    nodes = stored(reduce(DataFrame.union, levels).join(node_types, "context"))
+    next_words = _NextWords(all_counts, holds.drop("types"), Root(n_tokens, n_types), discount)
+    tree = _retained(next_words, nodes, len(levels) - 1, min_gain)
+    return SuffixTreeModel(next_words.root, tree, _weights(next_words, tree, hops), shard_tokens)
+
+
+def _requests(entries: WordCounts, keys: np.ndarray, hop: Hop) -> Addressed:
+    """Blocks that ask for grams' scores. An entry's label is twice its text's place in ``keys``, plus its kind.
 
     They all carry one name, by which their answers are added up. Its upper half is the sending partition.
     """
     name = sender() << 32 | keys.sum(keepdims=True) & 0xFFFFFFFF
     for task, part in hop.deal(entries):
-        row, state = np.divmod(part.label, n_nodes)
+        row, kind = np.divmod(part.label, len(_KINDS))
         present, row = np.unique(row, return_inverse=True)
-        yield task, part._replace(label=state).packed() + pack(row, keys[present], name)
+        yield task, part._replace(label=kind).packed() + pack(row, keys[present], name)
 
 
-def _joined_requests(blocks: list[Block], n_nodes: int) -> tuple[WordCounts, np.ndarray]:
+def _joined_requests(blocks: list[Block]) -> tuple[WordCounts, np.ndarray]:
     """The entries and keys of several blocks of ``_requests``, as if they came from one slice."""
     parts, all_keys, n_rows = [], [], 0
     for block in blocks:
         entries, (row, keys, _) = WordCounts.unpacked(block[:4]), unpack(block[4:])
-        parts.append(entries._replace(label=(n_rows + row) * n_nodes + entries.label))
+        parts.append(entries._replace(label=(n_rows + row) * len(_KINDS) + entries.label))
         all_keys.append(keys)
         n_rows += len(keys)
     return add_up(parts), np.concatenate(all_keys)
 
 
 def _partial_scores(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> DataFrame:
-    """Per ``slice`` of the texts and shard, lists of each text's ``key`` and its sums over the shard's tokens.
+    """Per ``slice`` of the texts and shard, lists of each text's ``key`` and its sums over the shard's grams.
 
     A shard's share of the tasks follows its share of the tokens, so the one with a very frequent word is
-    copied to many. A task gets its shard's counts first, and then streams through the requests.
+    copied to many. A task gets its shard's weights first, and then streams through the requests.
     """
-    tree, n_nodes, hops = model.tree, len(model.tree.contexts), route(model.shard_tokens, n_tasks)
+    n_nodes, depth = model.tree.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first()
+    root, retained, hops = model.root, _filter_of(model.tree, n_nodes), route(model.shard_tokens, n_tasks)
     first_hop, last_hop = hops[0], hops[-1]
 
     def offer(batches: Batches) -> Batches:
@@ -282,34 +404,43 @@ def _partial_scores(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> D
     def request(batches: Batches) -> Batches:
         for batch in text_slices(batches, SLICE_BYTES):
             tokens, lengths = _tokens(batch)
-            entries = WordCounts.of(tokens, owners(lengths) * n_nodes + tree.states(tokens))
-            yield block_batch(_requests(entries, np.asarray(batch["key"]), n_nodes, first_hop))
+            rows = owners(lengths) * len(_KINDS)
+            asked = [(tokens, rows + _SINGLE)]
+            for places, contexts in islice(_by_depth(tokens), 1, depth + 1):
+                grams = _grams(contexts, tokens[places])
+                may_weigh = retained.passes(contexts) | retained.passes(grams)
+                asked.append((grams[may_weigh], rows[places[may_weigh]] + _LONGER))
+            entries = WordCounts.of(*map(np.concatenate, zip(*asked)))
+            yield block_batch(_requests(entries, np.asarray(batch["key"]), first_hop))
 
     def request_again(load: list[Block], hop: Hop) -> Addressed:
-        return _requests(*_joined_requests(load, n_nodes), n_nodes, hop)
+        return _requests(*_joined_requests(load), hop)
 
     def answer(batches: Batches) -> Batches:
         no_counts = WordCounts.of(np.zeros(0, np.int64), np.zeros(0, np.int64))
         for _, blocks in blocks_by_shard(batches):
-            words, counts = no_counts.words, CountIndex(no_counts, n_nodes)
+            grams, weights = no_counts.words, CountIndex(no_counts, len(_WEIGHTS))
             for block in blocks:
                 entries = WordCounts.unpacked(block[:4])
                 if len(block) == 4:
-                    words, counts = entries.words, CountIndex(entries, n_nodes)
+                    grams, weights = entries.words, CountIndex(entries, len(_WEIGHTS))
                     continue
-                (row, keys, name), known = unpack(block[4:]), find(words, entries.words)
+                (row, keys, name), known = unpack(block[4:]), find(grams, entries.words)
+                seen, lift, back_off = (weights(known, label) for label in _WEIGHTS)
+                single = entries.label == _SINGLE
+                base_score = single * np.log10(root.probability(seen))[entries.word]
                 terms = {
-                    "n_tokens": 1,
-                    "n_known": (known >= 0)[entries.word],
-                    "base_score": np.log10(tree.probability(counts, known, np.zeros_like(known)))[entries.word],
-                    "score": np.log10(tree.probability(counts, known[entries.word], entries.label)),
+                    "n_tokens": single,
+                    "n_known": single & (seen > 0)[entries.word],
+                    "base_score": base_score,
+                    "score": base_score + (lift.view(float) - back_off.view(float))[entries.word],
                 }
                 sums = {"key": keys} | {total: np.bincount(row, entries.count * term) for total, term in terms.items()}
                 yield pa.record_batch({"slice": name} | {column: rows_as_lists(sums[column][None]) for column in sums})
 
     requests = relayed(texts.select("key", "text").mapInArrow(request, BLOCKS), hops, request_again)
     return (
-        last_hop.deliver(model.counts.mapInArrow(offer, BLOCKS).union(requests))
+        last_hop.deliver(model.weights.mapInArrow(offer, BLOCKS).union(requests))
         .sortWithinPartitions("shard", F.size("block"))
         .mapInArrow(answer, "slice long, key array<long>, " + ", ".join(f"{name} array<double>" for name in _SUMS))
     )

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from optionbook.llm.arrays import Batches, offsets_of
-from optionbook.llm.word_shards import Block, WordCounts, unpacked_bytes
+from optionbook.llm.word_shards import Block, ContextCounts, WordCounts, unpacked_bytes
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,6 +34,7 @@ RELAY_BYTES = 4 << 20
 BLOCKS = "shard int, block array<binary>"
 
 Addressed = Iterable[tuple[int, Block]]
+Counts = WordCounts | ContextCounts
 
 
 def block_batch(blocks: Addressed) -> pa.RecordBatch:
@@ -61,7 +62,7 @@ class Hop(NamedTuple):
     def tasks(self, number: int) -> range:
         return range(*self.first_task[number : number + 2])
 
-    def deal(self, counts: WordCounts) -> Iterator[tuple[int, WordCounts]]:
+    def deal(self, counts: Counts) -> Iterator[tuple[int, Counts]]:
         """The counts of each range, with the task that gets them."""
         for number, part in counts.by_range(self.n_shards, self.width):
             tasks = self.tasks(number)

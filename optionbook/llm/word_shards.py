@@ -104,3 +104,46 @@ def merge_blocks(blocks: Iterable[Block]) -> WordCounts:
         if waiting >= MERGE_ENTRIES:
             parts, waiting = [add_up(parts)], 0
     return add_up(parts)
+
+
+class ContextCounts(NamedTuple):
+    """Counts of (word, context). The labels of the ``entries`` index ``contexts``, which are sorted 63-bit hashes."""
+
+    entries: WordCounts
+    contexts: np.ndarray
+
+    @staticmethod
+    def of(tokens: np.ndarray, contexts: np.ndarray) -> ContextCounts:
+        contexts, labels = np.unique(contexts, return_inverse=True)
+        return ContextCounts(WordCounts.of(tokens, labels), contexts)
+
+    @staticmethod
+    def unpacked(block: Block) -> ContextCounts:
+        return ContextCounts(WordCounts.unpacked(block[:4]), *unpack(block[4:]))
+
+    def packed(self) -> Block:
+        """The entries, and those of the contexts that they refer to."""
+        present = np.bincount(self.entries.label, minlength=len(self.contexts)) > 0
+        labels = (np.cumsum(present) - 1)[self.entries.label]
+        return self.entries._replace(label=labels).packed() + pack(self.contexts[present])
+
+    def by_range(self, n_shards: int, width: int) -> Iterator[tuple[int, ContextCounts]]:
+        return ((number, self._replace(entries=part)) for number, part in self.entries.by_range(n_shards, width))
+
+
+def _add_up_contexts(parts: list[ContextCounts]) -> ContextCounts:
+    contexts = np.sort(np.concatenate([part.contexts for part in parts]))
+    contexts = contexts[run_offsets(contexts)[:-1]]
+    relabelled = [entries._replace(label=np.searchsorted(contexts, own)[entries.label]) for entries, own in parts]
+    return ContextCounts(add_up(relabelled), contexts)
+
+
+def merge_context_blocks(blocks: Iterable[Block]) -> ContextCounts:
+    """Like ``merge_blocks``, for blocks of ``ContextCounts``."""
+    parts, waiting = [], 0
+    for block in blocks:
+        parts.append(ContextCounts.unpacked(block))
+        waiting += len(parts[-1].entries.word)
+        if waiting >= max(MERGE_ENTRIES, len(parts[0].entries.word) // 2):
+            parts, waiting = [_add_up_contexts(parts)], 0
+    return _add_up_contexts(parts)

@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from optionbook.llm import queries, suffix_tree, word_routes, word_shards
-from tests.llm.corpus import documents, numbered, odd_rows, ordered, tuples, words_of
+from optionbook.llm import frames, queries, suffix_tree, word_routes, word_shards
+from tests.llm.corpus import documents, numbered, odd_rows, ordered, prose, tuples, words_of
 from tests.support import sample_tables
 
 END = "end"
@@ -65,9 +65,10 @@ def test_scores_equal_a_plain_model_across_many_shards_and_tasks(spark, monkeypa
         monkeypatch.setattr(suffix_tree, name, value)
     monkeypatch.setattr(word_shards, "MERGE_ENTRIES", 20)
     training = numbered(map(phrases, range(150))) + odd_rows()[:5]
-    model = suffix_tree.fit(documents(spark, training), max_depth=3, min_share=0.01, min_gain=2, discount=0.7)
+    min_count = math.ceil(0.01 * sum(len(words_of(row["text"])) + 1 for row in training))
+    model = suffix_tree.fit(documents(spark, training), max_depth=3, min_count=min_count, min_gain=2, discount=0.7)
     plain = PlainTree([row["text"] for row in training], 3, 0.01 * model.train_tokens, 2, 0.7)
-    assert Counter(model.tree.depths[model.tree.retained]) == Counter(map(len, plain.retained))
+    assert Counter([0, *(node.depth for node in model.tree.collect())]) == Counter(map(len, plain.retained))
     assert (b"sat", b"dog") in plain.retained and (b"ran", b"cat") not in plain.retained
     assert sum(plain.chance(token, (b"sat", b"dog")) for token in [*plain.following[()], "new"]) == pytest.approx(1)
 
@@ -77,6 +78,22 @@ def test_scores_equal_a_plain_model_across_many_shards_and_tasks(spark, monkeypa
     assert found == [pytest.approx(row) for row in ordered((r["doc_id"], *plain.scores(r["text"])) for r in rows)]
 
 
+@pytest.mark.parametrize("filter_words", [frames.FILTER_WORDS, 1], ids=["roomy filter", "full filter"])
+def test_contexts_that_are_rare_in_a_large_corpus_still_predict(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(frames, "FILTER_WORDS", filter_words)
+    often_enough, too_rare = prose(200, "often enough"), prose(20, "too rare")
+    deep = ["one two three four five", "zero two three four six"]
+    training = ["la " * 1_000] * 1_100 + [often_enough] * 10 + [too_rare] * 9 + deep * 10
+    plain = PlainTree(training, 4, 10, 5.0, 0.85)
+    assert (b"four", b"three", b"two", b"one") in plain.retained
+
+    model = suffix_tree.fit(documents(spark, numbered(training)))
+    rows = numbered([often_enough, too_rare, *deep, "one two three four six", "la la three four new"])
+    scores = suffix_tree.score(documents(spark, rows), model)
+    found = tuples(scores, "doc_id", "n_tokens", "n_known", "base_score", "score")
+    assert found == [pytest.approx((row["doc_id"], *plain.scores(row["text"]))) for row in rows]
+
+
 def test_the_tree_beats_its_root_on_held_out_texts(spark):
     scores = queries.suffix_tree_scores(spark, sample_tables("sf0.01"))
     sums = {row[0]: row[1:] for row in scores.groupBy("held_out").sum("score", "base_score", "n_tokens").collect()}
