@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -17,9 +19,14 @@ from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
+
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Each line's number, its bytes with the line break, and its id as the ``symbol``: a 128-bit hash."""
+    """Each line's number, its bytes with the line break, and its id as the ``symbol``: a 128-bit hash.
+
+    ``last_worded`` is the start of the latest line so far that has a letter or digit, and negative without one.
+    """
 
     def split(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -29,13 +36,15 @@ def _lines(texts: DataFrame) -> DataFrame:
             offsets = offsets_of([len(line) + 1 for line in lines])
             origins = np.repeat(offsets[offsets_of(counts)[:-1]], counts)
             numbers = {"line_no": ranges(0, counts), "start": offsets[:-1] - origins, "end": offsets[1:] - origins}
+            worded = [bool(_LETTER_OR_DIGIT.search(line.decode(errors="replace"))) for line in lines]
+            numbers["last_worded"] = np.maximum.accumulate(np.where(worded, offsets[:-1], -1)) - origins
             yield pa.record_batch(
                 {"doc": batch["doc"].take(owners(counts))}
                 | {name: values.astype(np.int32) for name, values in numbers.items()}
                 | {"symbol": pa.array(map(xxhash.xxh3_128_digest, lines), pa.binary())}
             )
 
-    columns = StructType.fromDDL("line_no int, start int, end int, symbol binary")
+    columns = StructType.fromDDL("line_no int, start int, end int, last_worded int, symbol binary")
     return texts.mapInArrow(split, StructType([texts.schema["doc"], *columns]))
 
 
@@ -52,10 +61,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_bytes: int =
     """Delete the later copies of repeated runs of lines, within and across documents.
 
     A maximal run of consecutive lines goes if the same run starts at an earlier place, and it has at
-    least ``min_lines`` lines and ``min_bytes`` bytes, one line break each included. So a blank line or
-    a closing brace goes only as part of something larger. Lines are split at ``\\n`` and compared
-    exactly. Earlier means a smaller ``doc_id``, null first, then a smaller line number. Between different
-    texts of one id, a hash decides.
+    least ``min_lines`` lines. A run without a letter or digit of any script must also have ``min_bytes``
+    bytes, one line break each included. So a blank line or a closing brace goes only as part of something
+    larger. Lines are split at ``\\n`` and compared exactly. Earlier means a smaller ``doc_id``, null first,
+    then a smaller line number. Between different texts of one id, a hash decides.
 
     Returns every row and column, with the new ``text``, ``removed_spans`` and ``removed_bytes``; see
     ``documents.cut_spans``. Columns of those names are replaced. A text may become empty. Null and empty
@@ -69,6 +78,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_bytes: int =
         .selectExpr("doc", "start", "position + length - 1 AS position")
         .groupBy("position", "doc")
         .agg(F.min("start").alias("start"))
-        .join(lines.select("position", "end"), "position")
+        .join(lines.select("position", "end", "last_worded"), "position")
     )
-    return cut_spans(docs, runs.where(F.col("end") - F.col("start") >= min_bytes))
+    has_word = F.col("last_worded") >= F.col("start")
+    return cut_spans(docs, runs.where(has_word | (F.col("end") - F.col("start") >= min_bytes)))

@@ -69,6 +69,19 @@ def test_later_copies_of_runs_go_and_odd_rows_stay(spark):
     assert (last_line["removed_spans"], last_line["removed_bytes"]) == ([{"start": 10, "end": 40}], 30)
 
 
+def test_the_byte_floor_spares_only_runs_without_a_word(spark):
+    rule = "-" * 19
+    before_and_after = [
+        (f"Read more\n}}\n中文\n7\n{rule}\n---\nfirst",) * 2,
+        ("second\nRead more\nthird\n中文\nfourth\n7", "second\nthird\nfourth"),
+        ("Read more\n}\nfifth", "fifth"),
+        (f"}}\nsixth\n---\nseventh\n{rule}\neighth", "}\nsixth\n---\nseventh\neighth"),
+    ]
+    before, after = zip(*before_and_after)
+    cut = remove_repeated_lines(documents(spark, numbered(before), partitions=1))
+    assert tuple(row.text for row in cut.orderBy("doc_id").collect()) == after
+
+
 def test_runs_of_too_few_lines_stay(spark):
     docs = documents(spark, numbered(["a\nb\n1\nc", "c\n2\na\nb\n3\nb"]))
     cut = remove_repeated_lines(docs, min_lines=2, min_bytes=0)
