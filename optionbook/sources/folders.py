@@ -106,11 +106,12 @@ class PortfolioFolders:
         first be searched for directories, which only one task per folder can do.
         """
         tops = [name for name in ([folder] if folder else self._root.names()) if not self._root.has_file(name)]
-        top, cores = F.explode(F.lit(tops).cast("array<string>")), self._spark.sparkContext.defaultParallelism
+        names, cores = F.lit(tops).cast("array<string>"), self._spark.sparkContext.defaultParallelism
         if portfolios is None:
-            places = self._in_tasks(self._spark.range(0, 1, 1, 1).select(top), _entries).where("NOT is_file")
+            one_per_task = self._spark.range(0, len(tops), 1, max(len(tops), 1)).select(names[F.col("id")])
+            places = self._in_tasks(one_per_task, _entries).where("NOT is_file")
         else:
-            places = portfolios.withColumn("top", top).selectExpr("concat(top, '/', portfolio_id) AS path")
+            places = portfolios.withColumn("top", F.explode(names)).selectExpr("concat(top, '/', portfolio_id) AS path")
         files = self._described(self._in_tasks(places.select("path").repartition(cores), _entries))
         return checkpointed(files.repartition(cores))
 
