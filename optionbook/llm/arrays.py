@@ -120,6 +120,14 @@ class Words(NamedTuple):
         hashes[longer] += np.add.reduceat(mix(mix(rest) + skip.view(np.uint64)), offsets_of(more)[:-1])
         return mix(hashes + lengths.view(np.uint64))
 
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """A number for each word that only equal words share, and the word of each number."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.joined))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.joined)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        encoded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+        return np.asarray(encoded.indices, np.int64), encoded.dictionary
+
 
 def split_words(texts: Sequence[bytes], lower: bool = True, kinds: bytes = PLAIN_WORDS) -> Words:
     """Find the words of all texts at once. ``lower`` affects only A to Z."""

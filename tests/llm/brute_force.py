@@ -28,3 +28,21 @@ def first_similar(texts: Sequence[str | None], width: int) -> list[int]:
     pairs = combinations([index for index, shingles in enumerate(sets) if shingles], 2)
     links = ((a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
     return smallest_reachable(len(texts), links)
+
+
+def periodic_runs(words: Sequence, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, by walking along the whole text once for each period."""
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for place in range(len(words) - period + 1):
+            if place + period == len(words) or words[place] != words[place + period]:
+                if place + period - start >= max(min_words, min_repeats * period):
+                    periods.setdefault((start, place + period - start), period)
+                start = place + 1
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: Sequence, runs: Iterable[tuple[int, int, int]]) -> list:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
