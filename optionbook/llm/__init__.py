@@ -1,8 +1,10 @@
 """Operators that prepare text corpora for training language models.
 
+Extraction   ``main_text``
 Filtering    ``quality_rules``, ``importance``, ``suffix_tree``
-Repeats      ``near_duplicates``, ``line_dedup``, ``passages``
+Repeats      ``near_duplicates``, ``line_dedup``, ``passages``, ``periodic_runs``
 Selection    ``mixing``, ``neighbours``
+Phrases      ``collocations``
 Tokens       ``bpe``, ``token_files``
 
 ``queries`` applies each of them to the tables of a data folder, and ``python -m optionbook.llm`` runs those

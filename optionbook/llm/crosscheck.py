@@ -37,3 +37,41 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x
     coalesce(n, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id)
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), word_lists AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), grams AS (
+    SELECT lang, size,
+        unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM word_lists, range(1, 5) AS sizes(size)
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM word_lists GROUP BY lang
+), frequent AS MATERIALIZED (
+    SELECT lang, size, phrase, string_split(phrase, ' ') AS words, count(*) AS a
+    FROM grams GROUP BY lang, size, phrase HAVING count(*) >= 30
+), cuts AS (
+    SELECT *, array_to_string(words[1 : k], ' ') AS head, array_to_string(words[k + 1 : size], ' ') AS tail
+    FROM frequent, range(1, 4) AS places(k) WHERE k < size
+), weakest AS (
+    SELECT cuts.lang, cuts.phrase, cuts.a, heads.a AS l, tails.a AS r,
+        (2000000 * cuts.a::HUGEINT // (heads.a::HUGEINT + tails.a))::BIGINT AS score
+    FROM cuts
+    JOIN frequent AS heads ON heads.lang = cuts.lang AND heads.phrase = head
+    JOIN frequent AS tails ON tails.lang = cuts.lang AND tails.phrase = tail
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+), enclosed AS (
+    SELECT lang, array_to_string(words[i : j], ' ') AS phrase, max(a) AS longer
+    FROM frequent, range(1, 5) AS starts(i), range(1, 5) AS ends(j)
+    WHERE i < j AND j <= size AND j - i + 1 < size GROUP BY 1, 2
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang) LEFT JOIN enclosed USING (lang, phrase)
+WHERE 100 * coalesce(longer, 0)::HUGEINT < 80 * a::HUGEINT
+QUALIFY rank <= 2000
+"""

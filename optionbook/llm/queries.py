@@ -1,8 +1,8 @@
 """Each operator applied to the whole of its table in a data folder, with the settings meant for production.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) and
-``embeddings`` (vec_id, embedding) as Parquet. Vocabularies come from ``tokenizer_dir``, by default the
-folder that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html) as Parquet. Vocabularies come from
+``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.llm import bpe, suffix_tree
+from optionbook.llm.collocations import collocations
 from optionbook.llm.documents import read_corpus_table
-from optionbook.llm.frames import join_decisions
+from optionbook.llm.frames import join_decisions, over_all_cores
 from optionbook.llm.importance import resample
 from optionbook.llm.line_dedup import remove_repeated_lines
+from optionbook.llm.main_text import extract_main_text
 from optionbook.llm.minhash import MinHash
 from optionbook.llm.mixing import plan_mix
 from optionbook.llm.near_duplicates import near_duplicates
 from optionbook.llm.neighbours import nearest_neighbours
 from optionbook.llm.passages import remove_repeated_passages
+from optionbook.llm.periodic_runs import collapse_runs
 from optionbook.llm.quality_rules import judge_quality
 from optionbook.llm.token_files import read_token_files, write_token_files
 from optionbook.sources.storage import shared_folder
@@ -116,3 +119,21 @@ def token_file_round_trip(
     write_token_files(read_corpus_table(spark, data_dir), out_dir, vocabulary, END_ID)
     stored = read_token_files(spark, out_dir, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The article of each web page as plain text, without menus, adverts, comments and the like."""
+    pages = over_all_cores(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extract_main_text(pages).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "n_main_blocks"
+    )
+
+
+def texts_without_loops(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each text with whatever repeats four times or more in a row cut down to one period, and those runs."""
+    return collapse_runs(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return collocations(read_corpus_table(spark, data_dir), max_words=4, min_count=30, nested_percent=80, top=2_000)
