@@ -26,7 +26,9 @@ _OPTIONS: dict[str, dict] = {
     "run_time": {"type": datetime.fromisoformat, "help": "in market time"},
     "leg_types": {"nargs": "+"},
     "scopes": {"nargs": "+"},
+    "steps": {"nargs": "+"},
     "days": {"type": int},
+    "part_rows": {"type": int},
     "poll_seconds": {"type": int, "help": "keep watching at this interval"},
     "files_per_batch": {"type": int},
     "tolerance": {"type": float},

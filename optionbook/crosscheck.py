@@ -2,6 +2,7 @@
 
 They lie in the ``sql`` folders beside the jobs, one file per result, and are written for clarity
 with no thought of scale. A statement may read the input tables and any other statement by its name.
+With ``{{name}}`` it gets a copy of another statement, which reads whatever tables are in scope there.
 """
 
 from __future__ import annotations
@@ -39,4 +40,4 @@ def has_sql(name: str) -> bool:
 
 def sql_of(name: str) -> str:
     """The self-contained statement of a job's result."""
-    return with_definitions(_statements()[name])
+    return re.sub(r"{{(\w+)}}", lambda copied: sql_of(copied[1]), with_definitions(_statements()[name]))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from optionbook.sources.storage import checkpointed
 
@@ -14,7 +15,9 @@ Order = Sequence[Column | str]
 
 BROADCAST_BYTES = 128 << 20
 SHEET_BLOCK_ROWS = 65_536
+SIEVE_BITS = 1 << 28
 
+_OF_VARYING_SIZE = StringType | BinaryType | ArrayType | MapType | StructType
 _COMBINE: dict[Aggregate, Callable[[Column, Column], Column]] = {
     F.sum: lambda carried, own: F.coalesce(carried + own, carried, own),
     F.max: F.greatest,
@@ -67,17 +70,45 @@ def look_up(
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def _size_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        varying = (field for field in kind if isinstance(field.dataType, _OF_VARYING_SIZE))
+        fixed = F.lit(16 * len(kind)).cast("bigint")
+        return sum((_size_of(value[field.name], field.dataType) for field in varying), fixed)
+    if isinstance(kind, ArrayType | MapType):
+        return F.zeroifnull(F.octet_length(value.cast("string")) + 16 * F.size(value))
+    return F.zeroifnull(F.octet_length(value))
+
+
+def with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a table now, and say about how many bytes it takes in memory."""
+    size = Observation()
+    stored = checkpointed(table.observe(size, F.sum(_size_of(F.struct(table["*"]), table.schema)).alias("bytes")))
+    return stored, size.get["bytes"] or 0
+
+
 def measured(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a flat table now, and mark it for broadcast if it turns out small enough.
+    """Compute a table now, and mark it for broadcast if it turns out small enough.
 
     Spark cannot tell beforehand that an aggregate of a huge table is small, and so starts to shuffle
     whatever is joined with it. Measuring first spares that side its shuffle. A table over the limit
     is joined in the ordinary way.
     """
-    widths = [f"coalesce(octet_length(`{name}`), 0) + 16" if kind == "string" else "16" for name, kind in table.dtypes]
-    size = Observation()
-    stored = checkpointed(table.observe(size, F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS bytes")))
-    return F.broadcast(stored) if size.get["bytes"] <= broadcast_bytes else stored
+    stored, size = with_size(table)
+    return F.broadcast(stored) if size <= broadcast_bytes else stored
+
+
+def sieved(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key is not. Neither is shuffled.
+
+    The keys are hashed into a bitmap of ``SIEVE_BITS``, which can be broadcast however large the table is.
+    """
+    slot = f"pmod(xxhash64(`{key}`), {SIEVE_BITS})"
+    word, bit = word_of(slot).alias("_word"), bit_of(slot, "true")
+    bitmap = table.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+    return marked.where(is_set).drop("_word", "_bits"), marked.where(~is_set).drop("_word", "_bits")
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int, size: Column | None = None) -> DataFrame | None:

@@ -62,16 +62,15 @@ def diff_versions(dumps: DataFrame) -> DataFrame:
 
 
 def as_loaded_ledger(legs: DataFrame) -> DataFrame:
-    """A ledger with room for each row's origin: the dump's ``file_id`` and ``dump_digest``, and the load's number."""
-    return legs.selectExpr("*", "bigint(NULL) AS file_id", "bigint(NULL) AS dump_digest", "0L AS load_no")
+    """A ledger with room for each row's origin: the dump's ``file_id`` and ``dump_digest``."""
+    return legs.selectExpr("*", "bigint(NULL) AS file_id", "bigint(NULL) AS dump_digest")
 
 
-def ledger_replacements(ledger: DataFrame, dumps: DataFrame, load_no: int) -> DataFrame:
-    """The new legs of every portfolio whose newest dump is not the one its stored legs came from.
+def ledger_replacements(ledger: DataFrame, dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The portfolios whose newest dump is not the one that their stored legs came from, and their new legs.
 
     A dump is known by its id, time and content, so one that was saved over counts as new. New legs are
-    numbered on from the highest stored id, by portfolio and position. Each replaced portfolio also gets
-    a row without a ``row_pos``, which is what empties a ledger whose dump has only a header.
+    numbered on from the highest stored id, by portfolio and position. A dump with only a header gives none.
     """
     origin = ["portfolio_id", "file_id", "dump_digest"]
     dumps = dumps.withColumn("dump_digest", F.xxhash64("saved_at", "text"))
@@ -86,13 +85,5 @@ def ledger_replacements(ledger: DataFrame, dumps: DataFrame, load_no: int) -> Da
     places = running(sizes, "through", F.sum, F.col("count"), [], ["portfolio_id"], blocks)
     highest = ledger.agg(F.coalesce(F.max("leg_id"), F.lit(0))).scalar()
     new_id = F.try_add(highest, F.expr("through - count + row_pos + 1")).alias("leg_id")
-    legs = look_up(legs, measured(places), ["portfolio_id"], "inner").select(*origin, new_id, "row_pos", *LEDGER_SHEET)
-    return legs.unionByName(due, allowMissingColumns=True).withColumn("load_no", F.lit(load_no).cast("bigint"))
-
-
-def replace_portfolios(ledger: DataFrame, replacements: DataFrame) -> DataFrame:
-    """The ledger with each replaced portfolio's rows swapped for those of its latest load."""
-    loads = replacements.where("row_pos IS NULL").groupBy("portfolio_id").agg(F.max("load_no").alias("load_no"))
-    kept = look_up(ledger, loads, ["portfolio_id"], "left_anti")
-    new = look_up(replacements.where("row_pos IS NOT NULL"), loads, ["portfolio_id", "load_no"], "left_semi")
-    return kept.unionByName(new, allowMissingColumns=True).to(ledger.schema)
+    placed = look_up(legs, measured(places), ["portfolio_id"], "inner")
+    return due, placed.select(*origin, new_id, "row_pos", *LEDGER_SHEET)

@@ -1,14 +1,19 @@
-"""Targeted updates. Each keeps the table's rows and columns, and every cell that it does not name."""
+"""Targeted updates. Each keeps the table's rows and columns, and every cell that it does not name.
+
+A patch is measured first. A small one is broadcast. For a large one, only the rows that it may name are
+shuffled, and the rest of the table goes by.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import market_close
-from optionbook.operators.ledger import where_closed, where_open
+from optionbook.operators.keyed import BROADCAST_BYTES, sieved, with_size
+from optionbook.operators.ledger import is_closed
 from optionbook.sources.tables import require_columns
 
 EXPIRATION, ASSIGNMENT, EXERCISE = "Expiration", "Assignment", "Exercise"
@@ -29,12 +34,28 @@ SHORT_CALL_COLUMNS = (
     "sc_buy_back_cutoff",
 )
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
-def _join_patch(table: DataFrame, patch: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+def _patched(
+    table: DataFrame, patch: DataFrame, key: str, cells: Mapping[str, Column], after_shuffle: Transform | None = None
+) -> DataFrame:
+    """The table with new ``cells``, which may refer to each row's part of the patch as ``_patch``."""
     require_columns(table, patch.columns)
-    targets = [name for name in patch.columns if name != key]
-    packed = patch.select(F.col(key).alias("_patch_key"), F.struct(*targets).alias("_patch"))
-    return table.join(packed, F.col(key) == F.col("_patch_key"), "left").drop("_patch_key"), targets
+    patch, size = with_size(patch)
+    packed = patch.select(F.col(key).alias("_patch_key"), F.struct(*_targets(patch, key)).alias("_patch"))
+
+    def joined(rows: DataFrame, writes: DataFrame) -> DataFrame:
+        return rows.join(writes, F.col(key) == F.col("_patch_key"), "left").withColumns(cells).drop(*packed.columns)
+
+    if size <= BROADCAST_BYTES:
+        return joined(table, F.broadcast(packed))
+    named, others = sieved(table, patch, key)
+    return others.union(after_shuffle(joined(named, packed)) if after_shuffle else joined(named, packed))
+
+
+def _targets(patch: DataFrame, key: str) -> list[str]:
+    return [name for name in patch.columns if name != key]
 
 
 def check_patch(table: DataFrame, patch: DataFrame, key: str) -> None:
@@ -46,10 +67,11 @@ def check_patch(table: DataFrame, patch: DataFrame, key: str) -> None:
         raise ValueError(f"The patch has unknown or repeated keys, such as {[row[key] for row in faults]}")
 
 
-def update_rows(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
+def update_rows(table: DataFrame, patch: DataFrame, key: str, only_where: Column | None = None) -> DataFrame:
     """Overwrite the patch's columns, nulls included, in the rows it names. It has one row per key."""
-    joined, targets = _join_patch(table, patch, key)
-    return joined.withColumns({c: F.expr(f"IF(_patch IS NULL, `{c}`, _patch.`{c}`)") for c in targets}).drop("_patch")
+    is_hit = F.isnotnull("_patch") if only_where is None else F.isnotnull("_patch") & only_where
+    cells = {c: F.when(is_hit, F.col(f"_patch.`{c}`")).otherwise(F.col(f"`{c}`")) for c in _targets(patch, key)}
+    return _patched(table, patch, key, cells)
 
 
 def update_slice(table: DataFrame, block: DataFrame, start_row: int, columns: Sequence[str] = ()) -> DataFrame:
@@ -80,22 +102,22 @@ def last_writes(writes: DataFrame, key: str, stamp: Column, cells: Mapping[str,
     )
 
 
-def update_cells(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
+def update_cells(table: DataFrame, patch: DataFrame, key: str, after_shuffle: Transform | None = None) -> DataFrame:
     """Apply a cell patch from ``last_writes``.
 
     Where the table keeps a column's stamps (see ``with_stamps``), a cell takes only a write that is
-    newer than the one it holds. Patches may then arrive late, twice or in any order.
+    newer than the one it holds. Patches may then arrive late, twice or in any order. Any rows that
+    had to be shuffled go through ``after_shuffle``, which can put them back in place.
     """
-    joined, targets = _join_patch(table, patch, key)
     changes = {}
-    for name in targets:
+    for name in _targets(patch, key):
         write, stamp = f"_patch.`{name}`", stamp_column(name)
         wins = f"{write} IS NOT NULL"
         if stamp in table.columns:
             wins += f" AND (`{stamp}` IS NULL OR {write}.stamp > `{stamp}`)"
             changes[stamp] = F.expr(f"IF({wins}, {write}.stamp, `{stamp}`)")
         changes[name] = F.expr(f"IF({wins}, {write}.value, `{name}`)")
-    return joined.withColumns(changes).drop("_patch")
+    return _patched(table, patch, key, changes, after_shuffle)
 
 
 def stamp_column(name: str) -> str:
@@ -125,8 +147,8 @@ def clearing_patch(rows: DataFrame) -> DataFrame:
 
 
 def close_legs(ledger: DataFrame, exits: DataFrame) -> DataFrame:
-    """Close the open legs in ``exits``. Closed legs, the bulk of a ledger, go by without joining or shuffling."""
-    return where_closed(ledger).union(update_rows(where_open(ledger), exit_patch(exits), "leg_id"))
+    """Close the open legs in ``exits``. A leg that is closed already keeps its exit."""
+    return update_rows(ledger, exit_patch(exits), "leg_id", only_where=~is_closed())
 
 
 def clear_short_calls(snapshot: DataFrame, rows: DataFrame) -> DataFrame:

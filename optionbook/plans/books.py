@@ -2,7 +2,7 @@
 
 Every job reads the files under ``books_dir`` (see ``sources.folders``) or, without one, those archived
 in the table ``book_files`` or ``working_books``. Loads are not resumed: each reads the files anew and
-adds a version to its tables in ``out_dir``, which ``StoredTable`` reads.
+replaces its tables in ``out_dir``.
 """
 
 from __future__ import annotations
@@ -15,24 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.operators import ledger_versions
+from optionbook.operators.keyed import look_up
 from optionbook.operators.positions import SCOPES, where_in_scope
 from optionbook.operators.updates import update_rows
 from optionbook.plans.defaults import BUSINESS_DAY
 from optionbook.plans.pricing import Pricing
 from optionbook.sources import csv_dumps, workbooks
 from optionbook.sources.folders import read_books, read_portfolio_books
+from optionbook.sources.partitioned import BY_SHEET, RangeTable
 from optionbook.sources.providers import Provider
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET, TABLES
 from optionbook.sources.storage import Run, checkpointed, side_by_side
-from optionbook.sources.stored_table import StoredTable
 from optionbook.sources.tables import DataDir, read_for_update, read_table
 
 _REQUIRED = {"ledger": LEDGER_REQUIRED, "snapshot": SNAPSHOT_REQUIRED}
 
 
 def _store(run: Run, **tables: DataFrame) -> DataFrame:
-    """Add a version to each table, and return the first as read back."""
-    writes = (partial(StoredTable(run.spark, run.path(name)).replace, rows) for name, rows in tables.items())
+    """Replace each table, and return the first as read back."""
+    writes = (partial(run.publish, name, rows, replace=True) for name, rows in tables.items())
     return side_by_side(run.spark, *writes)[0]
 
 
@@ -201,14 +202,23 @@ def ledger_overwrite(
 ) -> DataFrame:
     """Replace each portfolio's stored ledger with its newest dump, and return the table as read back.
 
-    The stored ``ledger`` starts as a copy of ``trade_legs``. A run writes only the portfolios that
-    have a new dump, and all of them change at the same instant.
+    The stored ``ledger`` starts as a copy of ``trade_legs``. A run overwrites only the partitions of the
+    portfolios that have a new dump, and either all of those or none.
     """
+
+    def first_contents() -> DataFrame:
+        return ledger_versions.as_loaded_ledger(read_for_update(spark, data_dir, "trade_legs"))
+
     run = Run(spark, out_dir, "ledger_overwrite")
-    ledger = StoredTable(spark, run.path("ledger"), merge=ledger_versions.replace_portfolios)
-    ledger.create_if_absent(ledger_versions.as_loaded_ledger(read_for_update(spark, data_dir, "trade_legs")))
+    ledger = RangeTable.open_or_store(spark, run.path("ledger"), first_contents, BY_SHEET)
     dumps = csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir))
-    ledger.upsert(ledger_versions.ledger_replacements(ledger.read(), dumps, load_no=ledger.version))
+    due, new_legs = ledger_versions.ledger_replacements(ledger.read(), dumps)
+
+    def with_new_legs(legs: DataFrame) -> DataFrame:
+        kept = look_up(legs, due, ["portfolio_id"], "left_anti")
+        return kept.unionByName(ledger.gathered(new_legs), allowMissingColumns=True).to(legs.schema)
+
+    ledger.rewrite(ledger.parts_of(due), with_new_legs)
     leg = ["symbol", "trade_no", "position_code", "is_closed", "exp_date", "strike_price", "entry_trade", "guid_lookup"]
     return ledger.read().select("portfolio_id", "row_pos", "file_id", *leg)
 

@@ -47,12 +47,11 @@ class Closeout:
 
     def write_ledger(self, audit: DataFrame) -> DataFrame:
         exits = audit.where("status = 'closed'").withColumnRenamed("sc_exp_date", "exit_date")
-        return self.run.table(NEW_LEDGER, updates.close_legs(self.ledger, exits))
+        return self.run.table(NEW_LEDGER, lambda: updates.close_legs(self.ledger, exits))
 
     def write_books(self, audit: DataFrame) -> tuple[DataFrame, DataFrame]:
-        ledger = self.write_ledger(audit)
-        cleared = updates.clear_short_calls(self.snapshot, audit.where("status = 'closed'"))
-        return ledger, self.run.table(NEW_SNAPSHOT, cleared)
+        ledger, closed = self.write_ledger(audit), audit.where("status = 'closed'")
+        return ledger, self.run.table(NEW_SNAPSHOT, lambda: updates.clear_short_calls(self.snapshot, closed))
 
 
 def _decide_expired(spark: SparkSession, data_dir: DataDir, out_dir: str | None) -> tuple[Closeout, DataFrame]:
@@ -152,5 +151,5 @@ def long_leg_settlement(
     run = Run(spark, out_dir, "long_leg_settlement", data_dir=data_dir, business_day=business_day)
     closes = day_closes(read_table(spark, data_dir, "minute_bars"), business_day)
     audit = run.table("audit", long_option_exits(ledger, closes, business_day))
-    settled = run.table(NEW_LEDGER, updates.close_legs(ledger, audit)).join(audit, "leg_id", "left_semi")
+    settled = run.table(NEW_LEDGER, lambda: updates.close_legs(ledger, audit)).join(audit, "leg_id", "left_semi")
     return settled.select("leg_id", "position_code", *EXIT_COLUMNS)

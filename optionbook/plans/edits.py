@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from optionbook.operators import edits
@@ -17,7 +19,7 @@ def ledger_row_edits(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     ledger = read_for_update(spark, data_dir, "trade_legs")
     run = Run(spark, out_dir, "ledger_row_edits", data_dir=data_dir)
     checked = run.table("checked_edits", edits.check_row_edits(read_table(spark, data_dir, "row_edits"), ledger))
-    edited = edits.apply_row_edits(ledger, edits.accepted(checked))
+    edited = partial(edits.apply_row_edits, ledger, edits.accepted(checked))
     stored, _ = run.tables({NEW_LEDGER: edited, "quarantine": edits.rejected(checked)})
     return stored.select("leg_id", *edits.EDITABLE)
 
@@ -30,7 +32,7 @@ def snapshot_block_edits(spark: SparkSession, data_dir: DataDir, out_dir: str |
     snapshot = read_for_update(spark, data_dir, "snapshot_rows")
     run = Run(spark, out_dir, "snapshot_block_edits", data_dir=data_dir)
     checked = run.table("checked_blocks", edits.check_block_edits(read_table(spark, data_dir, "block_edits"), snapshot))
-    edited = edits.apply_block_edits(snapshot, edits.accepted(checked))
+    edited = partial(edits.apply_block_edits, snapshot, edits.accepted(checked))
     stored, _ = run.tables({NEW_SNAPSHOT: edited, "quarantine": edits.rejected(checked)})
     return stored.select("row_id", "portfolio_id", "row_pos", "symbol", *edits.BLOCK_COLUMNS)
 

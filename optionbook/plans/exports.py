@@ -133,7 +133,7 @@ def price_export_apply(spark: SparkSession, data_dir: DataDir, out_dir: str | No
     snapshot = read_for_update(spark, data_dir, "snapshot_rows")
     run = Run(spark, out_dir, "price_export_apply", data_dir=data_dir)
     documents = run.table("documents", read_documents(spark, data_dir))
-    stored = run.table(NEW_SNAPSHOT, price_updates.apply_prices(snapshot, price_entries(documents)))
+    stored = run.table(NEW_SNAPSHOT, lambda: price_updates.apply_prices(snapshot, price_entries(documents)))
     run.table("applied_documents", accepted_documents(documents))
     return stored.select("row_id", "portfolio_id", *TARGET_COLUMNS)
 

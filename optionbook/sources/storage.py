@@ -2,13 +2,14 @@
 
 A table is written under a hidden name and then renamed, so it exists wholly or not at all. That
 takes a file system with atomic folder renames, the same that streaming checkpoints need. Nothing
-here deletes anything; old runs and versions are left to the cluster's retention policy.
+here deletes anything; old runs and replaced tables are left to the cluster's retention policy.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import tempfile
 import time
 import uuid
@@ -64,9 +65,6 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._hadoop_path(self.path(name)))
 
-    def size(self, name: str) -> int:
-        return self._fs.getContentSummary(self._hadoop_path(self.path(name))).getLength()
-
     def create(self, name: str) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path(name)))
 
@@ -77,17 +75,32 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path(self.uri)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def rename(self, name: str, new_name: str) -> None:
+        source, target = (self._hadoop_path(self.path(entry)) for entry in (name, new_name))
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(f"Could not publish {self.path(new_name)}; is another run writing there?")
+
+    def set_aside(self, name: str) -> None:
+        """Make room for a new entry. Any old one is kept under ``_replaced``, with the time in its name."""
+        if self.has(name):
+            self.create("_replaced")
+            self.rename(name, f"_replaced/{time.time_ns()}-{name}")
+
     def write_whole(self, name: str, write: Callable[[str], None]) -> None:
         """Have ``write(path)`` produce a new entry, which appears under its name only once it is complete."""
-        target = self._hadoop_path(self.path(name))
-        hidden = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}")
-        write(hidden.toString())
-        if self._fs.exists(target) or not self._fs.rename(hidden, target):
-            raise FileExistsError(f"Could not publish {self.path(name)}; is another run writing there?")
-
-    def publish(self, name: str, frame: DataFrame) -> DataFrame:
-        """Write a new Parquet table, and return it as read back."""
-        self.write_whole(name, frame.write.parquet)
+        hidden = posixpath.join(posixpath.dirname(name), f"_{uuid.uuid4().hex}")
+        write(self.path(hidden))
+        self.rename(hidden, name)
+
+    def publish(self, name: str, frame: DataFrame, replace: bool = False) -> DataFrame:
+        """Write a new Parquet table, which may ``replace`` an old one once it is complete. Returns it as read back."""
+
+        def write(path: str) -> None:
+            frame.write.parquet(path)
+            if replace:
+                self.set_aside(name)
+
+        self.write_whole(name, write)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_note(self, name: str, note: dict) -> None:

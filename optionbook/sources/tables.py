@@ -25,6 +25,9 @@ DataDir = str | Sequence[str]
 
 NEW_LEDGER, NEW_SNAPSHOT = "trade_legs.parquet", "snapshot_rows.parquet"
 
+# The folders of a partitioned table are named after this column, which is no part of its rows.
+PART = "part_no"
+
 # By default a stream passes over a file whose date is a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
@@ -63,7 +66,7 @@ def blanks_as_null(table: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table's declared columns. One that the files lack reads as null."""
-    return blanks_as_null(spark.read.schema(ddl(TABLES[name])).parquet(table_path(spark, data_dir, name)))
+    return blanks_as_null(spark.read.schema(ddl(TABLES[name])).parquet(table_path(spark, data_dir, name)).drop(PART))
 
 
 def read_file_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
@@ -75,7 +78,7 @@ def read_file_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFr
 
 def read_for_update(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table that is to be rewritten: all its columns, the owner's own too, after checking the declared ones."""
-    table = spark.read.parquet(table_path(spark, data_dir, name))
+    table = spark.read.parquet(table_path(spark, data_dir, name)).drop(PART)
     require_columns(table, TABLES[name], f"Table {name}")
     return blanks_as_null(table)
 

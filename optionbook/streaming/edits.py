@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionbook.operators.edits import EDIT_STAMP, EDITABLE, accepted, apply_row_edits, check_row_edits, rejected
+from optionbook.operators.edits import EDIT_STAMP, EDITABLE, accepted, check_row_edits, rejected, row_edit_patch
 from optionbook.operators.updates import with_stamps
+from optionbook.sources.partitioned import BY_LEG, RangeTable
 from optionbook.sources.schemas import TABLES, ddl
 from optionbook.sources.storage import Run, side_by_side
-from optionbook.sources.stored_table import StoredTable
 from optionbook.sources.tables import DataDir, read_for_update, stream_table
 from optionbook.streaming.runner import start
 
-# Ranges of leg ids are dealt over a fixed number of folders, and a batch reads only those that it names.
-_KEY_PART = "pmod(leg_id div 1048576, 4096) AS part"
-
 
 def ledger_edit_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, poll_seconds: int | None = None
@@ -23,26 +20,25 @@ def ledger_edit_stream(
     """Merge arriving edits into a stored copy of the ledger, and return the legs that have been edited.
 
     Each cell of ``ledger`` remembers when it was last written, so a late edit sets only the cells that
-    no newer one has touched. ``journal`` has every edit with its verdict, ``quarantine`` the refused ones.
+    no newer one has touched. A batch reads and overwrites only the partitions of the legs that it names.
+    ``journal`` has every edit with its verdict, ``quarantine`` the refused ones.
     """
-    run = Run(spark, out_dir, "ledger_edit_stream", data_dir=data_dir)
-    ledger = StoredTable(spark, run.path("ledger"), merge=apply_row_edits)
-    ledger.create_if_absent(with_stamps(read_for_update(spark, data_dir, "trade_legs"), list(EDITABLE), EDIT_STAMP))
 
-    if not run.has("keys"):
-        keys = ledger.read().selectExpr("leg_id", _KEY_PART).hint("rebalance", "part")
-        run.write_whole("keys", keys.write.partitionBy("part").parquet)
-    keys = spark.read.schema("leg_id bigint, part bigint").parquet(run.path("keys"))
+    def first_contents() -> DataFrame:
+        return with_stamps(read_for_update(spark, data_dir, "trade_legs"), list(EDITABLE), EDIT_STAMP)
+
+    run = Run(spark, out_dir, "ledger_edit_stream", data_dir=data_dir)
+    ledger = RangeTable.open_or_store(spark, run.path("ledger"), first_contents, BY_LEG)
 
     def check(batch: DataFrame) -> DataFrame:
-        parts = [row.part for row in batch.selectExpr(_KEY_PART).distinct().collect()]
-        return check_row_edits(batch, keys.where(F.col("part").isin(parts)))
+        return check_row_edits(batch, ledger.read(ledger.parts_of(batch)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         checked = run.table(f"journal/batch={batch_id}", lambda: check(batch))
+        writing = accepted(checked).where("size(cells) > 0")
         side_by_side(
             spark,
-            lambda: ledger.upsert(accepted(checked)),
+            lambda: ledger.update_cells(ledger.parts_of(writing), row_edit_patch(writing), "leg_id"),
             lambda: run.table(f"quarantine/batch={batch_id}", rejected(checked)),
         )
 

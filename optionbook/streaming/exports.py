@@ -16,10 +16,10 @@ from optionbook.operators.updates import stamp_column, with_stamps
 from optionbook.sections import SECTIONS
 from optionbook.sources import price_documents
 from optionbook.sources.folders import PortfolioFolders
+from optionbook.sources.partitioned import BY_SHEET, RangeTable
 from optionbook.sources.price_documents import PENDING, REJECTED, UPDATED, as_exports, rejected_documents
 from optionbook.sources.schemas import ddl
 from optionbook.sources.storage import Run, checkpointed, side_by_side
-from optionbook.sources.stored_table import StoredTable
 from optionbook.sources.tables import DataDir, read_for_update, read_table
 from optionbook.streaming.runner import start
 
@@ -43,7 +43,9 @@ def apply_pending_documents(
     """
     run = Run(spark, out_dir, "apply_pending_documents", data_dir=data_dir, exports_dir=exports_dir)
     folders = PortfolioFolders(spark, exports_dir)
-    snapshot = StoredTable(spark, run.path("snapshot"), merge=price_updates.apply_prices)
+
+    def first_contents() -> DataFrame:
+        return with_stamps(read_for_update(spark, data_dir, "snapshot_rows"), TARGET_COLUMNS, PRICE_STAMP)
 
     def take_in(files: DataFrame, batch_id: int) -> None:
         portfolios = read_table(spark, data_dir, "portfolios")
@@ -55,7 +57,8 @@ def apply_pending_documents(
 
         def apply() -> DataFrame:
             entries = price_updates.usable_entries(price_updates.price_entries(documents))
-            snapshot.upsert(price_updates.last_entries(entries))
+            parts = snapshot.parts_of(entries.select("portfolio_id").distinct())
+            snapshot.update_cells(parts, price_updates.price_patch(snapshot.read(parts), entries), "row_id")
             return price_documents.accepted_documents(documents)
 
         batch = f"batch={batch_id}"
@@ -63,9 +66,9 @@ def apply_pending_documents(
         folders.move(documents, F.when(F.col("status") == "ok", UPDATED).otherwise(REJECTED))
 
     receive = partial(_receive_files, run, folders, files_per_batch)
-    first_contents = with_stamps(read_for_update(spark, data_dir, "snapshot_rows"), TARGET_COLUMNS, PRICE_STAMP)
+    open_snapshot = partial(RangeTable.open_or_store, spark, run.path("snapshot"), first_contents, BY_SHEET)
     run.create("receipts")
-    side_by_side(spark, lambda: snapshot.create_if_absent(first_contents), receive)
+    snapshot, _ = side_by_side(spark, open_snapshot, receive)
     receipts = spark.readStream.schema(ddl(_RECEIPT)).option("maxFilesPerTrigger", 1).parquet(run.path("receipts/r*"))
     query = start(receipts, run, take_in, poll_seconds)
     try:

@@ -12,9 +12,13 @@ from optionbook.functions.quotes import option_quote
 from optionbook.operators.keyed import Aggregate, bit_of, earliest, measured, word_of
 from optionbook.operators.market_data import LINE, LISTED_CONTRACT, with_best_price
 from optionbook.operators.short_calls import first_cheap_asks, watched_calls
+from optionbook.operators.updates import Transform
+from optionbook.sources.partitioned import PART_ROWS
 from optionbook.sources.storage import Run, checkpointed
 from optionbook.sources.tables import DataDir, read_table, stream_table
-from optionbook.streaming.runner import Transform, keep_table
+from optionbook.streaming.runner import keep_table
+
+_TICKER_PARTS = 16
 
 
 def _reduce_by(aggregate: Aggregate, *keys: str) -> Transform:
@@ -32,7 +36,8 @@ def equity_price_stream(
         .selectExpr("ticker", "struct(fetched_at, quote_id, price) AS seen")
         .selectExpr("*", "IF(seen.price IS NULL, NULL, seen) AS priced")
     )
-    return keep_table(quotes, run, "prices", _reduce_by(F.max, "ticker"), poll_seconds).selectExpr(
+    by_ticker = F.pmod(F.xxhash64("ticker"), F.lit(_TICKER_PARTS))
+    return keep_table(quotes, run, "prices", _reduce_by(F.max, "ticker"), by_ticker, poll_seconds).selectExpr(
         "ticker",
         "priced.price",
         "priced.fetched_at AS priced_at",
@@ -62,7 +67,7 @@ def quote_failure_stream(
         *(bit_of("quote_id", condition).alias(kind) for kind, condition in kinds.items()),
     )
     join_bits = _reduce_by(F.bit_or, "period_start", "word")
-    day = F.expr(f"unix_seconds(period_start) div {SECONDS_PER_DAY} AS day")
+    day = F.expr(f"unix_seconds(period_start) div {SECONDS_PER_DAY}").alias("day")
 
     def recount(batch: DataFrame) -> DataFrame:
         words = checkpointed(join_bits(batch))
@@ -73,7 +78,7 @@ def quote_failure_stream(
         return touched.groupBy("period_start").agg(*(F.sum(F.bit_count(kind)).alias(kind) for kind in kinds))
 
     return (
-        keep_table(bits, run, "periods", _reduce_by(F.max, "period_start"), poll_seconds, derive=recount)
+        keep_table(bits, run, "periods", _reduce_by(F.max, "period_start"), day, poll_seconds, derive=recount)
         .selectExpr("*", "(requests - request_errors - unpriced) / requests AS success_rate")
         .selectExpr("*", "success_rate < 0.5 AS is_outage")
     )
@@ -91,7 +96,8 @@ def daily_close_stream(
         bar.alias("last_bar"),
         F.when(in_regular_session(at), bar).alias("session_bar"),
     )
-    return keep_table(bars, run, "closes", _reduce_by(F.max, "ticker", "bar_date"), poll_seconds).selectExpr(
+    last_bars = _reduce_by(F.max, "ticker", "bar_date")
+    return keep_table(bars, run, "closes", last_bars, F.unix_date("bar_date"), poll_seconds).selectExpr(
         "ticker", "bar_date", "last_bar.close_price", "last_bar.bar_time", "session_bar.close_price AS session_close"
     )
 
@@ -105,7 +111,7 @@ def option_quote_stream(
     newest_first = [F.bitwise_not(F.unix_micros("fetched_at")), F.bitwise_not("fetch_id")]
     first_lines = partial(earliest, keys=LISTED_CONTRACT, order=[*newest_first, "side", "seq"])
     return (
-        keep_table(lines, run, "quotes", first_lines, poll_seconds)
+        keep_table(lines, run, "quotes", first_lines, F.expr("unix_date(expiry) div 7"), poll_seconds)
         .withColumns(option_quote(F.col("bid"), F.col("ask"), F.col("last_price")))
         .select(*LISTED_CONTRACT, "fetch_id", "fetched_at", "bid", "ask", "one_sided")
     )
@@ -122,5 +128,6 @@ def buyback_alert_stream(
     run = Run(spark, out_dir, "buyback_alert_stream", data_dir=data_dir)
     lines = stream_table(spark, data_dir, "option_chain").select(*LINE, "fetched_at", "contract_symbol", "ask")
     first_triggers = partial(earliest, keys=["row_id"], order=["line"])
-    alerts = keep_table(lines, run, "alerts", first_triggers, poll_seconds, derive=triggers)
+    by_row = F.expr(f"row_id div {PART_ROWS}")
+    alerts = keep_table(lines, run, "alerts", first_triggers, by_row, poll_seconds, derive=triggers)
     return alerts.select("row_id", "portfolio_id", "line.fetch_id", "line.fetched_at", "line.ask", "max_amount")

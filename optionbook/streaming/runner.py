@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from optionbook.sources.storage import Run
-from optionbook.sources.stored_table import StoredTable
-
-Transform = Callable[[DataFrame], DataFrame]
+from optionbook.operators.updates import Transform
+from optionbook.sources.partitioned import PartitionedTable
+from optionbook.sources.storage import Run, checkpointed
 
 
 def start(
@@ -22,32 +21,32 @@ def start(
     return writer.trigger(**trigger).option("checkpointLocation", run.path("progress")).start()
 
 
-class KeyedTable(StoredTable):
-    """A stored table with one row per key. ``reduce`` turns any number of rows into that, old and new alike."""
-
-    def __init__(self, run: Run, name: str, reduce: Transform):
-        super().__init__(run.spark, run.path(name), merge=lambda stored, changes: reduce(stored.unionByName(changes)))
-        self._reduce = reduce
-
-    def merge_in(self, rows: DataFrame) -> None:
-        changes = self._reduce(rows)
-        if not self.create_if_absent(changes):
-            self.upsert(changes)
-
-
 def keep_table(
-    stream: DataFrame, run: Run, name: str, reduce: Transform, poll_seconds: int | None, derive: Transform | None = None
+    stream: DataFrame,
+    run: Run,
+    name: str,
+    reduce: Transform,
+    partition_by: Column,
+    poll_seconds: int | None,
+    derive: Transform | None = None,
 ) -> DataFrame:
-    """Merge every batch into the ``KeyedTable`` of this name, and return that.
+    """Merge every batch into the run's table of this name, which has one row per key, and return that.
 
-    ``derive`` first makes the table's rows out of a batch, where that takes more than a stream can do.
+    ``reduce`` turns any number of rows, old and new alike, into one per key. ``partition_by`` follows from the
+    key, and a batch overwrites only the partitions of its own keys. ``derive`` first makes the table's rows out
+    of a batch, where that takes more than a stream can do.
     """
-    table = KeyedTable(run, name, reduce)
+    table = PartitionedTable(run.spark, run.path(name), partition_by)
 
     def merge(batch: DataFrame, _batch_id: int = 0) -> None:
-        table.merge_in(derive(batch) if derive else batch)
+        changes = reduce(derive(batch) if derive else batch)
+        if table.exists:
+            changes = checkpointed(changes)
+            table.rewrite(table.parts_of(changes), lambda old: table.gathered(reduce(old.unionByName(changes))))
+        else:
+            table.create(changes)
 
     start(stream, run, merge, poll_seconds).awaitTermination()
-    if not table.version:
+    if not table.exists:
         merge(run.spark.createDataFrame([], stream.schema))
     return table.read()

@@ -86,6 +86,12 @@ def stored_rows(path: Path | str) -> list[dict]:
     return pq.read_table(path).to_pylist()
 
 
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """The visible Parquet files below a folder, and when each was written."""
+    files = (file for file in Path(folder).rglob("*.parquet") if file.is_file())
+    return {file: file.stat().st_mtime_ns for file in files if "/_" not in f"/{file.relative_to(folder)}"}
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -8,12 +8,11 @@ from random import Random
 
 import pytest
 
-from optionbook.operators.ledger_versions import COMPARED_COLUMNS, replace_portfolios
+from optionbook.operators.ledger_versions import COMPARED_COLUMNS
 from optionbook.plans import books
-from optionbook.sources.stored_table import StoredTable
 from tests import odd_tables
 from tests.plain_files import dump_records
-from tests.support import add_file, assert_same_rows, by, rows_of, sample_tables, stored_rows, utc, write_tables
+from tests.support import add_file, assert_same_rows, by, files_in, sample_tables, stored_rows, utc, write_tables
 
 # Made-up cell texts, many of them broken on purpose.
 CELLS = {
@@ -105,7 +104,7 @@ def test_bad_files_and_records_in_a_folder_are_quarantined(spark, tmp_path):
     for name, content in dumps.items():
         (folder / name).write_bytes(content)
     books.ledger_csv_ingest(spark, "unused", str(tmp_path), str(tmp_path / "books"))
-    records, files = (StoredTable(spark, f"{tmp_path}/quarantined_{kind}").read() for kind in ("records", "files"))
+    records, files = (stored_rows(f"{tmp_path}/quarantined_{kind}") for kind in ("records", "files"))
     found = by("record_no", ["reason", "fields"], records)
     assert found == {0: ("bad_value", ["A", "x", "SC"]), 1: ("bad_shape", ["B"])}
     found = by("file_id", ["reason", "missing_headers"], files)
@@ -120,15 +119,15 @@ def test_overwriting_again_writes_only_portfolios_with_a_new_dump(spark, tmp_pat
 
     def stored():
         books.ledger_overwrite(spark, data_dir, out)
-        return by("leg_id", "symbol", StoredTable(spark, f"{out}/ledger", replace_portfolios).read())
+        return by("leg_id", "symbol", stored_rows(f"{out}/ledger"))
 
     first = stored()
     assert sorted(first.values()) == ["A", "B", "C", "old"] and min(first) == 13
-    assert stored() == first
+    files = files_in(out)
+    assert stored() == first and files_in(out) == files
     add_file(data_dir, "book_files", [dump_file(3, 1, header, day=2)])
     assert stored() == {leg: symbol for leg, symbol in first.items() if symbol in ("C", "old")}
-    newest_write = max((tmp_path / "out" / "ledger").glob("*-changes"))
-    assert {row["portfolio_id"] for row in rows_of(spark.read.parquet(str(newest_write)))} == {1}
+    assert {row["symbol"] for file in files.keys() & files_in(out) for row in stored_rows(file)} == {"C", "old"}
 
 
 def test_a_dump_that_was_saved_over_is_loaded_again_under_consecutive_ids(spark, tmp_path):
@@ -137,5 +136,4 @@ def test_a_dump_that_was_saved_over_is_loaded_again_under_consecutive_ids(spark,
     for symbols, expected in [(["OLD"], {1: "OLD"}), (["NEW", "TOO"], {2: "NEW", 3: "TOO"})]:
         dump.write_text("Symbol,ID,Position\n" + "".join(f"{symbol},1,SC\n" for symbol in symbols))
         books.ledger_overwrite(spark, data_dir, str(tmp_path / "out"), str(tmp_path / "books"))
-        stored = StoredTable(spark, f"{tmp_path}/out/ledger", replace_portfolios)
-        assert by("leg_id", "symbol", stored.read()) == expected
+        assert by("leg_id", "symbol", stored_rows(tmp_path / "out" / "ledger")) == expected

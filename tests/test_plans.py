@@ -14,7 +14,6 @@ from optionbook.session import session_setting
 from optionbook.sources.folders import PortfolioFolders
 from optionbook.sources.price_documents import read_documents
 from optionbook.sources.storage import checkpointed
-from optionbook.sources.stored_table import StoredTable
 from tests.support import by, frame, sample_tables
 
 
@@ -90,11 +89,3 @@ def test_a_closeout_gathers_only_the_holdings_that_have_a_position(spark):
     legs = frame(spark, "trade_legs", [{"portfolio_id": 1, "symbol": symbol, "trade_no": 1} for symbol in "ABC"])
     positions = frame(spark, "snapshot_rows", [{"portfolio_id": 1, "symbol": "B_1"}])
     assert per_holding(positions, legs, gathered=lambda holdings: holdings, spread=None).count() == 1
-
-
-def test_small_changes_are_gathered_without_rewriting_a_large_table(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), lambda old, new: old.union(new), compact_after=2)
-    table.replace(spark.range(50_000).select(F.xxhash64("id").alias("id")))
-    for number in range(3):
-        table.upsert(spark.range(number, number + 1, numPartitions=1))
-    assert len(list(tmp_path.glob("*-whole"))) == 1 and table.read().count() == 50_003

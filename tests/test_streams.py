@@ -49,7 +49,7 @@ def test_late_repeated_and_replayed_rows_give_the_batch_result(spark, tmp_path,
 
     add_file(data_dir, FEEDS[job], shuffled[half // 2 :])
     os.utime(f"{data_dir}/{FEEDS[job]}.parquet/part-1.parquet", (1e9, 1e9))
-    with stop_after("-changes"), pytest.raises(StreamingQueryException):
+    with stop_after("_staged"), pytest.raises(StreamingQueryException):
         job(spark, data_dir, out)
     assert_same_rows(job(spark, data_dir, out), sql_rows(sql_of(job.__name__), data_dir))
 

@@ -4,7 +4,6 @@ from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from optionbook import cli
 from optionbook.crosscheck import sql_of
@@ -14,8 +13,7 @@ from optionbook.plans import ledgers
 from optionbook.sources.schemas import LEDGER_SHEET
 from optionbook.sources.sheet_tables import conform, read_sheet_table
 from optionbook.sources.storage import Run, shared_folder
-from optionbook.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, by, rows_of, sample_tables, sql_rows, stored_rows, utc, write_tables
+from tests.support import assert_same_rows, by, sample_tables, sql_rows, stored_rows, utc, write_tables
 
 
 @pytest.fixture
@@ -107,26 +105,6 @@ def test_bars_may_come_with_a_column_per_ticker(spark):
     assert by("ticker", "close_price", closes) == {"AA": 101.5, "B.C": 7}
 
 
-def test_a_stored_table_merges_compacts_and_keeps_old_readers_whole(spark, tmp_path):
-    def open_table():
-        return StoredTable(spark, str(tmp_path), lambda old, new: old.union(new).distinct(), compact_after=2)
-
-    def contents(table):
-        return sorted(row["id"] for row in rows_of(table))
-
-    assert open_table().create_if_absent(spark.range(2)) and not open_table().create_if_absent(spark.range(9))
-    first = open_table().read()
-    for end in (3, 3, 4):
-        open_table().upsert(spark.range(2, end))
-    assert [path.name[-7:] for path in sorted(tmp_path.iterdir())[-2:]] == ["4-whole", "changes"]
-    assert contents(open_table().read()) == [0, 1, 2, 3]
-
-    with pytest.raises(Exception, match="midway"):
-        open_table().replace(spark.range(9).select(F.when(F.col("id") < 8, 0).otherwise(F.raise_error("midway"))))
-    open_table().replace(open_table().read().where("id > 1"))
-    assert (contents(open_table().read()), contents(first)) == ([2, 3], [0, 1])
-
-
 def test_a_run_folder_is_not_resumed_with_other_settings(spark, tmp_path):
     Run(spark, str(tmp_path), "job", scope="all")
     Run(spark, str(tmp_path), "job", scope="all")

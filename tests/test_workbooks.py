@@ -12,7 +12,6 @@ from optionbook.plans import books, closeouts, pricing, write_back
 from optionbook.sections import SECTIONS
 from optionbook.sources import workbooks
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET
-from optionbook.sources.stored_table import StoredTable
 from tests.plain_files import parts_of, sample_sheets, sample_table_rows, sheet_cells, workbook
 from tests.support import assert_same_rows, by, rows_of, sample_tables, sql_rows, stored_rows, utc, write_tables
 
@@ -71,7 +70,7 @@ def test_ledgers_load_from_a_folder_and_bad_books_are_set_aside(spark, tmp_path)
         3: (4, None, "TRUE", None, utc("2026-01-18T17:00"), Decimal(2), None, None),
         4: (None,) * 8,
     }
-    quarantine = rows_of(StoredTable(spark, f"{out}/quarantine").read())
+    quarantine = stored_rows(f"{out}/quarantine")
     reasons = ["unreadable", "ambiguous", "missing", "missing_table", "missing_headers", "missing_sheet"]
     reasons += ["unreadable", "ambiguous"]
     assert by("portfolio_id", "reason", quarantine) == dict(enumerate(reasons, 1))
@@ -130,7 +129,7 @@ def test_named_values_and_table_inventory(spark, tmp_path):
         *(("", name, "empty", None, None) for name in ("Error", "Absent")),
         *(("", name, "not_a_cell", None, None) for name in ("Range", "Gone", "Formula")),
     }
-    assert by("file_id", "reason", StoredTable(spark, f"{out}/quarantine").read()) == {2: "unreadable"}
+    assert by("file_id", "reason", stored_rows(f"{out}/quarantine")) == {2: "unreadable"}
     inventory = books.workbook_table_inventory(spark, "unused", str(root))
     assert by("file_id", ["reason", "sheet_name", "table_name", "header_row", "table_rows", "headers"], inventory) == {
         1: (None, "Trades", "LedgerTable", 2, 5, LEDGER_ROWS[2][1:]),
