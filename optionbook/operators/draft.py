@@ -2,8 +2,12 @@
 
 An independent nearest-value join would give one leg to several positions, so this one step of a
 close-out is sequential. It is confined to the smallest group that can compete for a leg, and a
-group is only ever gathered in a task after its size was checked. A larger group gets the same
-result another way: by a join on ranks if one of its sides is all copies, and else in waves over shards.
+group is only ever gathered in a task after its size was checked.
+
+A larger group gets the same result in rounds. ``reservations`` cuts it into stretches whose bids no bid from
+outside can displace, and a round settles side by side all that fit a task, or whose bids all rank the legs alike.
+A stretch that is still too crowded first has its earlier bids settled in this way, and then its later ones. Each
+of those rounds sees only the legs reserved for the stretch, so only the very first reads all free legs.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict, deque
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,20 +24,21 @@ from pyspark.sql import functions as F
 from optionbook.operators.keyed import (
     look_up,
     measured,
+    number_in_order,
     number_in_sheet_order,
     oversized_groups,
     running,
     sheet_block,
     split_groups,
 )
+from optionbook.operators.reservations import reserve
 from optionbook.session import ship_with_tasks
-from optionbook.sources.storage import checkpointed
+from optionbook.sources.storage import checkpointed, side_by_side
 
 ship_with_tasks(__name__)
 
 GROUP_ROWS = 500_000
 _SHARDS_MERGED = 4
-_WAVES_PER_REWRITE = 32
 
 
 def take_turns(prices: Sequence[float | None], premiums: Sequence[float]) -> list[int | None]:
@@ -81,16 +86,12 @@ def draft_legs(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group_rows
         return _drafted(_draft(bids, legs, keys), keys)
     few_bids, many_bids = split_groups(bids, large, keys)
     few_legs, many_legs = split_groups(legs, large, keys)
-    sides = many_bids.unionByName(many_legs, allowMissingColumns=True)
-    is_agreed = F.expr("min(price) <=> max(price) OR min(premium) <=> max(premium) AS is_agreed")
-    agreed = measured(sides.groupBy(*keys).agg(is_agreed).where("is_agreed"))
-    other_bids, agreed_bids = split_groups(many_bids, agreed, keys)
-    other_legs, agreed_legs = split_groups(many_legs, agreed, keys)
-    return (
-        _drafted(_draft(few_bids, few_legs, keys), keys)
-        .unionByName(_draft_by_rank(agreed_bids, agreed_legs, keys))
-        .unionByName(_draft_in_waves(other_bids, other_legs, keys, group_rows))
-    )
+    queued = number_in_sheet_order(many_legs, "place", [*keys, "premium"], "leg_id")
+    sides = (_takers(many_bids, many_legs, keys), queued.select(*keys, "row_pos", "leg_id", "premium", "place"))
+    takers, queued = (checkpointed(side.withColumn("stretch", F.lit(0.0))) for side in sides)
+    taken = _settle(takers, queued, [*keys, "stretch"], group_rows)
+    drafted = _drafted(_draft(few_bids, few_legs, keys), keys)
+    return drafted.unionByName(queued.join(taken, "leg_id", "left").select(drafted.columns))
 
 
 def _draft(bids: DataFrame, legs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,47 +112,69 @@ def _drafted(groups: DataFrame, keys: Sequence[str], legs: str = "legs") -> Data
     return groups.selectExpr(*keys, f"inline({legs})").select(*keys, "leg.*", "taken_by")
 
 
-def _draft_by_rank(bids: DataFrame, legs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Draft groups whose bids all rank the legs alike: the n-th priced bid takes the n-th best leg."""
-    gaps = look_up(legs, bids.groupBy(*keys).agg(F.max("price").alias("price")), keys)
-    gaps = gaps.selectExpr("*", "abs(premium - price) AS gap")
-    ranked = running(gaps, "rank", F.sum, F.lit(1), keys, ["gap", "row_pos", "leg_id"], ["gap", sheet_block()])
+def _takers(bids: DataFrame, legs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bids that get a leg, with their ``turn``. One without a price gets the last, for which any price will do."""
     is_priced = F.col("price").isNotNull().cast("int")
     counted = running(bids, "priced_so_far", F.sum, is_priced, keys, ["row_pos", "row_id"], [sheet_block()])
-    takers = (
-        look_up(counted, legs.groupBy(*keys).agg(F.count("*").alias("last_rank")), keys, "inner")
-        .selectExpr("*", "priced_so_far + int(price IS NULL) AS rank")
-        .where("price IS NOT NULL OR rank = last_rank")
-        .groupBy(*keys, "rank")
-        .agg(F.expr("min(struct(row_pos, row_id)) AS taken_by"))
+    sides = bids.unionByName(legs, allowMissingColumns=True).groupBy(*keys)
+    sizes = sides.agg(F.count("leg_id").alias("last_turn"), F.zeroifnull(F.min("price")).alias("any_price"))
+    return (
+        look_up(counted, sizes, keys, "inner")
+        .selectExpr("*", "priced_so_far + int(price IS NULL) AS turn")
+        .where("IF(price IS NULL, turn = last_turn, turn <= last_turn)")
+        .groupBy(*keys, "turn")
+        .agg(F.expr("min(struct(row_pos, row_id, coalesce(price, any_price) AS price)) AS bid"))
+        .select(*keys, "turn", "bid.*")
     )
-    return ranked.join(takers, [*keys, "rank"], "left").select(*keys, "row_pos", "leg_id", "premium", "taken_by")
-
-
-def _draft_in_waves(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
-    """Draft oversized groups a bounded number of bids at a time, each wave from the legs left over."""
-    wave_rows = max(group_rows // (_SHARDS_MERGED + 1), 1)
-    shards = legs.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {wave_rows * _SHARDS_MERGED}) AS shards"))
-    numbered = number_in_sheet_order(bids, "bid_no", keys, "row_id")
-    numbered = numbered.selectExpr("*", f"(bid_no - 1) div {wave_rows} AS wave")
-    bids = checkpointed(look_up(numbered, shards, keys, "inner"))
-    free = stored = checkpointed(look_up(legs, shards, keys, "inner"))
-    waves, most_shards = bids.selectExpr("coalesce(max(wave) + 1, 0)", "max(shards)").first()
-    taken = []
-    for wave in range(waves):
-        wave_bids = bids.where(F.col("wave") == wave)
-        shortlist = _shortlist(wave_bids, free.join(wave_bids, keys, "left_semi"), keys, most_shards)
-        taken.append(checkpointed(_drafted(_draft(wave_bids, shortlist, keys), keys).where("taken_by IS NOT NULL")))
-        gone = reduce(DataFrame.union, taken[-(wave % _WAVES_PER_REWRITE + 1) :]).select("leg_id")
-        free = stored.join(measured(gone), "leg_id", "left_anti")
-        if (wave + 1) % _WAVES_PER_REWRITE == 0:
-            free = stored = checkpointed(free)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), taken, _untaken(free, keys))
-
-
-def _untaken(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    nobody = "CAST(NULL AS struct<row_pos: bigint, row_id: bigint>) AS taken_by"
-    return legs.selectExpr(*keys, "row_pos", "leg_id", "premium", nobody)
+
+
+def _settle(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
+    """The ``leg_id`` and ``taken_by`` of every leg that these bids take."""
+    bids, legs = reserve(bids, legs, keys)
+    methods = {"in_a_task": _draft_in_tasks, "by_rank": _draft_by_rank}
+    methods["in_shards"] = partial(_draft_in_shards, group_rows=group_rows)
+    methods["in_halves"] = partial(_draft_in_halves, group_rows=group_rows)
+    method = f"""CASE WHEN count(*) <= {group_rows} THEN 'in_a_task'
+        WHEN min(price) = max(price) OR min(premium) = max(premium) THEN 'by_rank'
+        WHEN count(turn) * {_SHARDS_MERGED + 1} <= {group_rows} THEN 'in_shards' ELSE 'in_halves' END AS method"""
+    stretches = measured(bids.unionByName(legs, allowMissingColumns=True).groupBy(*keys).agg(F.expr(method)))
+
+    def settle_all(name: str) -> DataFrame:
+        own = stretches.where(F.col("method") == name)
+        own_bids, own_legs = (look_up(side, own, keys, "left_semi") for side in (bids, legs))
+        return checkpointed(methods[name](own_bids, own_legs, keys).select("leg_id", "taken_by"))
+
+    needed = [name for (name,) in stretches.select("method").distinct().collect()] or ["in_a_task"]
+    return reduce(DataFrame.union, side_by_side(bids.sparkSession, *(partial(settle_all, name) for name in needed)))
+
+
+def _draft_in_tasks(bids: DataFrame, legs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _drafted(_draft(bids, legs, keys), keys).where("taken_by IS NOT NULL")
+
+
+def _draft_by_rank(bids: DataFrame, legs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Draft groups whose bids all rank the legs alike: the n-th bid takes the n-th best leg."""
+    gaps = look_up(legs, bids.groupBy(*keys).agg(F.max("price").alias("price")), keys)
+    gaps = checkpointed(gaps.selectExpr(*keys, "abs(premium - price) AS gap", "row_pos", "leg_id"))
+    ranked = number_in_order(gaps, "rank", keys, ["gap", "row_pos", "leg_id"])
+    takers = number_in_sheet_order(bids, "rank", keys, "row_id")
+    return ranked.join(takers.selectExpr(*keys, "rank", "struct(row_pos, row_id) AS taken_by"), [*keys, "rank"])
+
+
+def _draft_in_halves(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
+    """Settle each group's earlier bids, which reserve less and so fall into more stretches, and then the rest."""
+    middles = bids.groupBy(*keys).agg(F.expr("least(percentile_approx(turn, 0.5, 100), max(turn) - 1) AS middle"))
+    halved = look_up(bids, measured(middles), keys)
+    taken = _settle(halved.where("turn <= middle").drop("middle"), legs, keys, group_rows)
+    left = checkpointed(legs.join(taken, "leg_id", "left_anti"))
+    return taken.union(_settle(halved.where("turn > middle").drop("middle"), left, keys, group_rows))
+
+
+def _draft_in_shards(bids: DataFrame, legs: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
+    """Draft groups in which a few bids have reserved many legs, as those at absurd prices have to."""
+    shards = legs.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {group_rows}) AS shards"))
+    bids, legs = (checkpointed(look_up(side, shards, keys)) for side in (bids, legs))
+    return _draft_in_tasks(bids, _shortlist(bids, legs, keys, bids.agg(F.max("shards")).first()[0]), keys)
 
 
 def _shortlist(bids: DataFrame, legs: DataFrame, keys: Sequence[str], most_shards: int) -> DataFrame:

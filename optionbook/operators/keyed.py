@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from optionbook.operators.buckets import quantile_buckets
 from optionbook.sources.storage import checkpointed
 
 Aggregate = Callable[[Column | str], Column]
@@ -15,10 +16,11 @@ Order = Sequence[Column | str]
 
 BROADCAST_BYTES = 128 << 20
 SHEET_BLOCK_ROWS = 65_536
+BUCKET_ROWS = 500_000
 SIEVE_BITS = 1 << 28
 
 _OF_VARYING_SIZE = StringType | BinaryType | ArrayType | MapType | StructType
-_COMBINE: dict[Aggregate, Callable[[Column, Column], Column]] = {
+COMBINE: dict[Aggregate, Callable[[Column, Column], Column]] = {
     F.sum: lambda carried, own: F.coalesce(carried + own, carried, own),
     F.max: F.greatest,
     F.min: F.least,
@@ -150,7 +152,7 @@ def running(
     carried = running(totals, before, aggregate, F.col(before), keys, levels, levels[:-1], including_own=False)
     return (
         look_up(rows, carried.where(f"{before} IS NOT NULL"), stretch, null_keys_match=True)
-        .withColumn(name, _COMBINE[aggregate](F.col(before), aggregate(value).over(so_far)))
+        .withColumn(name, COMBINE[aggregate](F.col(before), aggregate(value).over(so_far)))
         .drop(*levels, before)
     )
 
@@ -165,25 +167,25 @@ def number_in_sheet_order(rows: DataFrame, name: str, keys: Sequence[str], row_k
     return running(rows, name, F.sum, F.lit(1), keys, ["row_pos", row_key], [sheet_block()])
 
 
+def number_in_order(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each key's rows from 1 by any columns, in quantile buckets. The rows are read several times."""
+    bucket = quantile_buckets(rows, [*keys, *order], BUCKET_ROWS).number()
+    return running(rows, name, F.sum, F.lit(1), keys, order, [bucket])
+
+
 def as_of(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    on: str,
-    fact: str,
-    aggregate: Aggregate,
-    blocks: Order = (),
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], on: str, fact: str, aggregate: Aggregate
 ) -> DataFrame:
     """Give each row the greatest or least ``fact`` among its key's facts with ``on`` up to its own.
 
     Rows and facts are never paired. Both are reduced to distinct points of one axis, and a running
-    aggregate along the axis carries the facts to the rows. Give ``blocks`` (see ``running``) unless
-    the axis is too coarse to have many distinct points, as prices in cents are.
+    aggregate along the axis carries the facts to the rows. A long axis is cut into quantile buckets.
     """
-    points = (
+    points = checkpointed(
         facts.select(*keys, on, fact)
         .unionByName(rows.select(*keys, on), allowMissingColumns=True)
         .groupBy(*keys, on)
         .agg(aggregate(fact).alias(fact))
     )
-    return look_up(rows, running(points, fact, aggregate, F.col(fact), keys, [on], blocks), [*keys, on])
+    bucket = quantile_buckets(points, [*keys, on], BUCKET_ROWS).number()
+    return look_up(rows, running(points, fact, aggregate, F.col(fact), keys, [on], [bucket]), [*keys, on])

@@ -9,6 +9,7 @@ from optionbook.operators.closeout import CAMPAIGN, CONTRACT, EXPIRY, POSITION_C
 from optionbook.operators.holdings import HOLDING_ROWS, choose_call, per_holding, with_choices
 from optionbook.operators.keyed import look_up, running, sheet_block
 from optionbook.operators.positions import with_trade_keys
+from optionbook.operators.price_axis import Beyond, in_buckets, sweep
 from optionbook.sources.storage import checkpointed
 
 _THOUSANDTHS = "decimal(38,3)"
@@ -101,7 +102,7 @@ def _nearest_by_contract(positions: DataFrame, legs: DataFrame) -> DataFrame:
 def _nearest_by_price(tranches: DataFrame, calls: DataFrame) -> DataFrame:
     """The ``nearest`` leg for each distinct book price of a contract.
 
-    Premiums and book prices are reduced to the distinct points of one price axis, on which the
+    Premiums and book prices are reduced to the distinct points of one ``price_axis``, on which the
     nearest premium is the next one down or up. The exception is a book price so far away that
     subtraction can no longer tell two premiums apart; only those are compared with every premium.
     """
@@ -112,14 +113,14 @@ def _nearest_by_price(tranches: DataFrame, calls: DataFrame) -> DataFrame:
         .groupBy(*CONTRACT, "price")
         .agg(F.min("leg").alias("leg"), F.expr("bool_or(leg IS NULL) AS is_booked"))
     )
-    for side, direction in (("below", F.asc), ("above", F.desc)):
-        axis = Window.partitionBy(CONTRACT).orderBy(direction("price"))
-        beyond = F.last("leg.premium", ignorenulls=True).over(axis.rowsBetween(Window.unboundedPreceding, -1))
-        neighbour = F.when(F.col("leg").isNotNull(), F.struct("leg", beyond.alias("beyond")))
-        points = points.withColumn(side, neighbour).withColumn(side, F.last(side, ignorenulls=True).over(axis))
-    points = checkpointed(points)
-
-    blurred = " OR ".join(f"abs({s}.beyond - price) = abs({s}.leg.premium - price)" for s in ("below", "above"))
+    ends = {"below": F.max, "above": F.min}
+    next_premiums = {f"next_{side}": Beyond(side, nearest, "leg.premium") for side, nearest in ends.items()}
+    points = sweep(in_buckets(points, CONTRACT), CONTRACT, **next_premiums)
+    own = {side: f"IF(leg IS NULL, NULL, struct(price, leg, next_{side} AS beyond))" for side in ends}
+    points = sweep(points, CONTRACT, **{side: Beyond(side, nearest, own[side]) for side, nearest in ends.items()})
+    points = points.withColumns({side: F.coalesce(F.expr(own[side]), side) for side in ends})
+
+    blurred = " OR ".join(f"abs({side}.beyond - price) = abs({side}.price - price)" for side in ends)
     booked, premiums = points.where("is_booked"), points.where("leg IS NOT NULL").select(*CONTRACT, "leg")
     return (
         booked.selectExpr(*CONTRACT, "price", "explode(array(below.leg, above.leg)) AS leg")

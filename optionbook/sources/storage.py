@@ -47,6 +47,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """The same for a frame with bulky columns, which as a Parquet table are read only by the passes that need them."""
+    return Folder(frame.sparkSession, shared_folder(frame.sparkSession)).publish(f"scratch-{uuid.uuid4().hex}", frame)
+
+
 class Folder:
     """A folder on whichever file system the session resolves its path to."""
 

@@ -30,8 +30,15 @@ def test_running_in_blocks_equals_one_window(rows, aggregate, including_own, wid
     assert_same_rows(blocked, rows.withColumn("result", aggregate("value").over(whole)))
 
 
-@pytest.mark.parametrize("blocked", [False, True])
-def test_as_of_equals_comparing_every_pair(rows, blocked):
+def test_numbering_in_buckets_equals_one_window(rows, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 40)
+    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("value", "id")))
+    assert_same_rows(keyed.number_in_order(rows, "n", ["key"], ["value", "id"]), expected)
+
+
+@pytest.mark.parametrize("bucket_rows", [keyed.BUCKET_ROWS, 4])
+def test_as_of_equals_comparing_every_pair(rows, monkeypatch, bucket_rows):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", bucket_rows)
     rows = rows.fillna(9, "key").selectExpr("id", "key", "row_pos div 20000 AS at")
     probes, facts = rows.where("id < 500"), rows.where("id >= 500").withColumnRenamed("id", "fact")
     known = rows_of(facts)
@@ -39,8 +46,7 @@ def test_as_of_equals_comparing_every_pair(rows, blocked):
         row["id"]: max((f["fact"] for f in known if f["key"] == row["key"] and f["at"] <= row["at"]), default=None)
         for row in rows_of(probes)
     }
-    blocks = [F.expr("at div 4")] if blocked else []
-    assert by("id", "fact", keyed.as_of(probes, facts, ["key"], "at", "fact", F.max, blocks)) == expected
+    assert by("id", "fact", keyed.as_of(probes, facts, ["key"], "at", "fact", F.max)) == expected
 
 
 @pytest.mark.parametrize("aggregated", ["before", "after"])

@@ -9,12 +9,15 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from optionbook.crosscheck import sql_of, with_definitions
+from optionbook.operators import draft, price_axis
 from optionbook.operators.closeout import POSITION_COLUMNS, match_positions
 from optionbook.operators.draft import draft_legs, take_turns
 from optionbook.operators.match_checks import nearest_legs
 from optionbook.operators.positions import where_expired
+from optionbook.operators.reservations import reserve
 from optionbook.plans.snapshots import tranche_best_assignment
 from optionbook.sources.tables import read_table
 from tests import odd_tables
@@ -70,6 +73,61 @@ def test_oversized_groups_are_drafted_with_the_same_result(spark):
     assert by("leg_id", "row_pos", drafted.select("leg_id", "taken_by.row_pos")) == expected
 
 
+def sides_of(spark, groups):
+    """Bids and legs from each group's prices and premiums. A leg's id ends in its index."""
+    bids = [(key, n, n, price) for key, (prices, _) in enumerate(groups) for n, price in enumerate(prices)]
+    legs = [(key, n, key * 1000 + n, premium) for key, group in enumerate(groups) for n, premium in enumerate(group[1])]
+    return (
+        spark.createDataFrame(bids, "key int, row_pos bigint, row_id bigint, price double"),
+        spark.createDataFrame(legs, "key int, row_pos bigint, leg_id bigint, premium double"),
+    )
+
+
+def test_stretches_drafted_apart_from_their_reserved_legs_give_the_sequential_result(spark, monkeypatch):
+    monkeypatch.setattr(price_axis, "BUCKET_POINTS", 7)
+    random, groups = Random(2), []
+    for _ in range(600):
+        step, count = random.choice([0.1, 0.5]), random.randint(1, 40)
+        premiums = [random.randrange(random.choice([4, 30])) * step for _ in range(count)]
+        prices = [random.randrange(-4, 64) * step / 2 for _ in range(random.randint(1, count))]
+        prices[0] = random.choice([prices[0]] * 12 + [-0.0, 1e18, -1e18, 1.7e308])
+        premiums[0] = random.choice([premiums[0]] * 12 + [-0.0, 1e-20, 1e18, -1.7e308])
+        groups.append((prices, premiums))
+    bids, legs = (side.withColumn("stretch", F.lit(0.0)) for side in sides_of(spark, groups))
+    legs = legs.selectExpr("*", "row_number() OVER (PARTITION BY key, premium ORDER BY row_pos) + 5 AS place")
+
+    stretches, takers = defaultdict(lambda: ([], [])), [[None] * len(premiums) for _, premiums in groups]
+    for side, rows in enumerate(reserve(bids, legs, ["key", "stretch"])):
+        for row in rows_of(rows.orderBy("row_pos")):
+            stretches[row["key"], row["stretch"]][side].append(row)
+    for (key, _), (own_bids, own_legs) in stretches.items():
+        turns = one_by_one([bid["price"] for bid in own_bids], [leg["premium"] for leg in own_legs])
+        for leg, turn in zip(own_legs, turns):
+            takers[key][leg["row_pos"]] = None if turn is None else own_bids[turn]["row_pos"]
+    assert takers == [one_by_one(*group) for group in groups]
+    assert len(stretches) > 1.5 * len(groups)
+
+
+@pytest.mark.parametrize(("bid_count", "most_rounds"), [(3_000, 1), (8_000, 5)], ids=["roomy", "crowded"])
+def test_a_hot_contract_takes_few_rounds_and_only_the_first_sees_all_legs(spark, monkeypatch, bid_count, most_rounds):
+    random, legs_seen = Random(3), []
+    prices = [round(random.uniform(0, 50), 2) for _ in range(bid_count)]
+    premiums = [round(random.uniform(0, 100), 2) for _ in range(20_000)]
+    monkeypatch.setattr(price_axis, "BUCKET_POINTS", 500)
+    monkeypatch.setattr(draft, "reserve", lambda *sides: legs_seen.append(sides[1].count()) or reserve(*sides))
+    drafted = draft_legs(*sides_of(spark, [(prices, premiums)]), ["key"], group_rows=400)
+    found = by("leg_id", "row_pos", drafted.select("leg_id", "taken_by.row_pos"))
+    assert found == dict(enumerate(take_turns(prices, premiums)))
+    assert len(legs_seen) <= most_rounds and all(count < bid_count for count in legs_seen[1:])
+
+
+def test_bids_at_absurd_prices_in_a_hot_contract_take_the_first_of_the_legs_that_look_alike(spark):
+    prices, premiums = [1e18, 2.0, -1e18], [Random(n).randrange(40) / 2 for n in range(90)]
+    drafted = draft_legs(*sides_of(spark, [(prices, premiums)]), ["key"], group_rows=20)
+    found = by("leg_id", "row_pos", drafted.select("leg_id", "taken_by.row_pos"))
+    assert found == dict(enumerate(one_by_one(prices, premiums))) and found[0] == 0
+
+
 @pytest.mark.parametrize("holding_rows", [1_000, 0], ids=["gathered", "spread"])
 def test_each_status(spark, holding_rows):
     calls = {1: ("A", 1, 1.75), 2: ("A", 1, 10.76), 3: ("B", 2, 1), 4: ("B", 2, 1), 5: ("C", 1, 1), 6: ("C", 1, 3)}
@@ -121,11 +179,23 @@ def test_closeout_is_the_same_when_large_holdings_are_spread(spark, crowded):
     assert_same_rows(audit.select(*expected[0]), expected)
 
 
-def test_nearest_legs_are_the_same_when_large_holdings_are_spread(spark, crowded):
+@pytest.mark.parametrize("bucket_points", [price_axis.BUCKET_POINTS, 2], ids=["whole axes", "cut axes"])
+def test_nearest_legs_are_the_same_when_large_holdings_are_spread(spark, crowded, monkeypatch, bucket_points):
+    monkeypatch.setattr(price_axis, "BUCKET_POINTS", bucket_points)
     books = (read_table(spark, crowded, name) for name in ("snapshot_rows", "trade_legs"))
     assert_same_rows(nearest_legs(*books, holding_rows=50), sql_rows(sql_of("nearest_premium_match"), crowded))
 
 
+def test_a_long_axis_is_spread_over_buckets_that_pass_their_edges_on(spark, monkeypatch):
+    monkeypatch.setattr(price_axis, "BUCKET_POINTS", 100)
+    points = price_axis.in_buckets(spark.range(2_000).selectExpr("'hot' AS key", "double(id) AS price"), ["key"])
+    premium = "IF(price % 900 = 50, price, NULL)"
+    sides = {"below": price_axis.Beyond("below", F.max, premium), "above": price_axis.Beyond("above", F.min, premium)}
+    found = by("price", ["below", "above"], price_axis.sweep(points, ["key"], **sides))
+    assert [found[price] for price in (0, 500, 950, 1_999)] == [(None, 50), (50, 950), (50, 1_850), (1_850, None)]
+    assert max(by("bucket", "count", points.groupBy("bucket").count()).values()) < 250
+
+
 def least_total_gap(left, right):
     few, many = sorted((sorted(left), sorted(right)), key=len)
 
