@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from optionbook.functions.symbols import parse_contract, parse_position_symbol
 from optionbook.operators.keyed import look_up
-from optionbook.operators.ledger import find_campaigns
+from optionbook.operators.ledger import find_campaigns, is_closed, is_open_short_call
 from optionbook.sections import OPTION_SECTIONS, Section
 
 SCOPES = ("all", "selected", "visible")
@@ -77,6 +77,33 @@ def with_trade_keys(snapshot: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
+def position_campaigns(snapshot: DataFrame, legs: DataFrame, join: Callable[..., DataFrame] = look_up) -> DataFrame:
+    """Each position's campaign and ``status`` as in ``with_trade_keys``, with its numbers of legs.
+
+    Every key here starts with the portfolio, so tables that are bucketed by it need no shuffle.
+    """
+    counts = {"legs": F.lit(True), "open_legs": ~is_closed(), "open_short_calls": is_open_short_call()}
+    keys = ["portfolio_id", "ticker", "asked_no"]
+    campaigns = (
+        legs.where("trade_no > 0")
+        .groupBy("portfolio_id", F.col("symbol").alias("ticker"), "trade_no")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        .selectExpr("*", "explode(array(0, trade_no)) AS asked_no")
+        .groupBy(keys)
+        .agg(F.max("trade_no").alias("found_no"), *(F.max_by(name, "trade_no").alias(name) for name in counts))
+    )
+    parsed = snapshot.select("row_id", "portfolio_id", F.inline(F.array(parse_position_symbol(F.col("symbol")))))
+    status = "CASE WHEN ticker IS NULL THEN 'bad_symbol' WHEN found_no IS NULL THEN 'unknown_trade' ELSE 'ok' END"
+    return join(parsed.selectExpr("*", "coalesce(trade_no, 0) AS asked_no"), campaigns, keys).selectExpr(
+        "row_id",
+        "portfolio_id",
+        "ticker",
+        "coalesce(trade_no, found_no) AS trade_no",
+        f"{status} AS status",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
+    )
+
+
 def per_section(sections: Sequence[Section], fields: Callable[[Section], str]) -> Column:
     """A generator of one row per section, holding ``section_key`` and the given SQL select list."""
     structs = ", ".join(f"struct('{section.key}' AS section_key, {fields(section)})" for section in sections)

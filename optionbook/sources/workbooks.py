@@ -20,7 +20,7 @@ from optionbook.functions.values import from_text, to_date, to_integer, to_numbe
 from optionbook.operators.keyed import measured
 from optionbook.session import ship_with_tasks
 from optionbook.sources.folders import with_bytes
-from optionbook.sources.schemas import header_of
+from optionbook.sources.schemas import LEDGER_REQUIRED, SNAPSHOT_REQUIRED, header_of
 from optionbook.sources.storage import checkpointed
 from optionbook.sources.xlsx import MAX_SHEET_ROWS, Workbook
 from optionbook.sources.xlsx_writer import SheetCopy, Value
@@ -32,6 +32,7 @@ TABLE_PLACES = {
     "ledger": ("'Trades' AS sheet_name", "'LedgerTable' AS table_name"),
     "snapshot": ("snapshot_sheet AS sheet_name", "snapshot_table AS table_name"),
 }
+_REQUIRED = {"ledger": LEDGER_REQUIRED, "snapshot": SNAPSHOT_REQUIRED}
 
 # Day serials count from 1899-12-30. These are the serials of 1970-01-01, of 1904-01-01, and of the
 # first and last day of the years 1 to 9999.
@@ -191,6 +192,16 @@ def unusable_books(lookup: DataFrame, extracted: DataFrame) -> DataFrame:
     return unusable.unionByName(not_found, allowMissingColumns=True)
 
 
+def extract_role(
+    files: DataFrame, portfolios: DataFrame, role: str, columns: Mapping[str, str], with_own_columns: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The raw table of every portfolio's workbook of one role, and why there is none where that is so."""
+    lookup = checkpointed(find_workbooks(portfolios, files, [role]).drop("folders"))
+    books = chosen_books(files, lookup, portfolios, role)
+    extracted = checkpointed(extract_tables(books, list(columns), _REQUIRED[role], with_own_columns))
+    return extracted, unusable_books(lookup, extracted)
+
+
 def row_key() -> Column:
     """An id for a table row that depends only on its portfolio and position; a hash if they do not fit."""
     packed = F.try_add(F.try_multiply("portfolio_id", F.lit(MAX_SHEET_ROWS)), "row_pos")

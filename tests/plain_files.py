@@ -143,15 +143,18 @@ def _typed_cell(text: str | None, is_number: bool, kind: str) -> object:
     return typed(text, kind)
 
 
-def sample_table_rows(data_dir: str, role: str, columns: dict[str, str], required: tuple[str, ...]) -> list[dict]:
+def sample_table_rows(
+    data_dir: str, role: str, columns: dict[str, str], required: tuple[str, ...], archive: str = "book_files"
+) -> list[dict]:
     """The typed table rows of each portfolio's sample workbook of one role."""
-    files, rows = stored_rows(f"{data_dir}/book_files.parquet"), []
+    files, rows = stored_rows(f"{data_dir}/{archive}.parquet"), []
     for portfolio in stored_rows(f"{data_dir}/portfolios.parquet"):
         wanted = (portfolio["portfolio_id"], portfolio[f"{role}_book"].lower())
         found = [file for file in files if (file["portfolio_id"], file["file_name"].lower()) == wanted]
         parts = parts_of(found[0]["file_bytes"]) if len(found) == 1 else {}
         sheet, table = portfolio.get(f"{role}_sheet", "Trades"), portfolio.get(f"{role}_table", "LedgerTable")
-        extent = re.search(rf'"{table}" ref="([A-Z]+)(\d+):([A-Z]+)(\d+)"', parts.get("xl/tables/table1.xml", ""))
+        tables = "".join(xml for name, xml in parts.items() if name.startswith("xl/tables/"))
+        extent = re.search(rf'"{table}" ref="([A-Z]+)(\d+):([A-Z]+)(\d+)"', tables)
         if not extent:
             continue
         cells, top = sheet_cells(parts, sample_sheets(parts)[sheet]), int(extent[2])
