@@ -26,7 +26,7 @@ from optionbook.operators.positions import where_assigned, where_expired
 from optionbook.operators.updates import ASSIGNMENT, EXIT_COLUMNS, EXPIRATION, SHORT_CALL_COLUMNS
 from optionbook.plans.defaults import BUSINESS_DAY
 from optionbook.plans.pricing import Pricing
-from optionbook.sources.providers import Provider
+from optionbook.sources.fetching import Provider
 from optionbook.sources.storage import Run
 from optionbook.sources.tables import NEW_LEDGER, NEW_SNAPSHOT, DataDir, read_for_update, read_table
 

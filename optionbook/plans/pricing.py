@@ -18,7 +18,17 @@ from optionbook.operators.keyed import look_up, measured
 from optionbook.operators.positions import option_legs_of, where_in_scope
 from optionbook.plans.defaults import BUSINESS_DAY, RUN_TIME
 from optionbook.sections import SHORT_CALLS, option_sections
-from optionbook.sources.providers import BAR_ANSWER, Provider, replay_bars, replay_chains, replay_quotes
+from optionbook.sources.fetching import LiveProvider, Provider, RequestKind
+from optionbook.sources.providers import (
+    BAR_ANSWER,
+    BARS,
+    CHAINS,
+    QUOTES,
+    replay_bars,
+    replay_chains,
+    replay_quotes,
+    stored_answers,
+)
 from optionbook.sources.storage import Run, side_by_side
 from optionbook.sources.tables import DataDir, read_table
 
@@ -27,10 +37,11 @@ from optionbook.sources.tables import DataDir, read_table
 class Pricing:
     """The stages of one pricing run, each built when it is first needed.
 
-    Within a ``run``, requests go to the providers, by default replays of the recorded feeds, and the
-    answers are stored, so that nothing is requested twice, not even after a restart. Reports have no
-    run and read the newest entries of the feeds directly. Shares can also be priced for any other
-    ``rows_in_scope`` with a ``symbol``; those that agree in the ``batch`` columns fall back together.
+    Within a ``run``, requests go to the providers, by default replays of the recorded feeds or, with an
+    ``answers_dir``, of what ``market_data_fetch`` has gathered there. The answers are stored, so that
+    nothing is requested twice, not even after a restart. Reports have no run and read the newest entries of
+    the feeds directly. Shares can also be priced for any other ``rows_in_scope`` with a ``symbol``; those
+    that agree in the ``batch`` columns fall back together.
     """
 
     spark: SparkSession
@@ -44,6 +55,7 @@ class Pricing:
     bar_provider: Provider | None = None
     rows_in_scope: DataFrame | None = None
     batch: Sequence[str] = ("portfolio_id",)
+    answers_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.run is None and (self.quote_provider or self.chain_provider or self.bar_provider):
@@ -56,6 +68,23 @@ class Pricing:
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def provider(self, kind: RequestKind) -> Provider:
+        if own := {QUOTES: self.quote_provider, CHAINS: self.chain_provider, BARS: self.bar_provider}[kind]:
+            return own
+        if self.answers_dir:
+            return stored_answers(self.spark, self.answers_dir, kind)
+        return {
+            QUOTES: lambda requests: replay_quotes(self._table("equity_quotes"))(requests),
+            CHAINS: lambda requests: replay_chains(self._table("option_chain"))(requests),
+            BARS: lambda requests: replay_bars(self._table("minute_bars"), self.business_day)(requests),
+        }[kind]
+
+    def _ask(self, kind: RequestKind, requests: DataFrame) -> DataFrame:
+        provider = self.provider(kind)
+        if isinstance(provider, LiveProvider):
+            return provider(requests, self.run.path(kind.name))
+        return provider(requests)
+
     @cached_property
     def snapshot(self) -> DataFrame:
         return self._table("snapshot_rows")
@@ -73,15 +102,13 @@ class Pricing:
         if self.run is None:
             newest = market_data.newest_quotes(self._table("equity_quotes"))
             return newest.withColumnRenamed("fetch_error", "error_text")
-        provider = self.quote_provider or replay_quotes(self._table("equity_quotes"))
-        return self.run.table("quote_answers", lambda: provider(pricing.ticker_requests(self.rows_in_scope)))
+        return self.run.table("quote_answers", lambda: self._ask(QUOTES, pricing.ticker_requests(self.rows_in_scope)))
 
     @cached_property
     def chain_answers(self) -> DataFrame:
         if self.run is None:
             return market_data.newest_fetch_lines(self._table("option_chain"))
-        provider = self.chain_provider or replay_chains(self._table("option_chain"))
-        return self.run.table("chain_answers", lambda: provider(pricing.chain_requests(self.legs)))
+        return self.run.table("chain_answers", lambda: self._ask(CHAINS, pricing.chain_requests(self.legs)))
 
     @cached_property
     def quotes(self) -> DataFrame:
@@ -94,15 +121,15 @@ class Pricing:
     @cached_property
     def bar_requests(self) -> DataFrame:
         """The tickers of the batches that have to fall back to minute bars."""
-        return pricing.ticker_requests(look_up(self.rows_in_scope, self.unquoted, self.batch, "left_semi"))
+        falling_back = look_up(self.rows_in_scope, self.unquoted, self.batch, "left_semi")
+        return pricing.ticker_requests(falling_back).withColumn("day", F.lit(self.business_day))
 
     @cached_property
     def bar_answers(self) -> DataFrame:
         def fetch() -> DataFrame:
             if self.unquoted.isEmpty():
                 return self.spark.range(0).select(*(F.lit(None).cast(k).alias(n) for n, k in BAR_ANSWER.items()))
-            provider = self.bar_provider or replay_bars(self._table("minute_bars"), self.business_day)
-            return provider(self.bar_requests.withColumn("day", F.lit(self.business_day)))
+            return self._ask(BARS, self.bar_requests)
 
         return fetch() if self.run is None else self.run.table("bar_answers", fetch)
 
@@ -184,6 +211,7 @@ def equity_price_run(
     business_day: date = BUSINESS_DAY,
     quote_provider: Provider | None = None,
     bar_provider: Provider | None = None,
+    answers_dir: str | None = None,
 ) -> DataFrame:
     """Price the shares of a scope: ``all`` active rows, the ``selected`` rows or the ``visible`` ones.
 
@@ -191,7 +219,8 @@ def equity_price_run(
     requested. Writes ``quote_answers``, ``bar_answers`` and ``outcomes``.
     """
     run = Run(spark, out_dir, "equity_price_run", data_dir=data_dir, scope=scope, business_day=business_day)
-    stages = Pricing(spark, data_dir, business_day, run, scope, None, quote_provider, bar_provider=bar_provider)
+    sources = {"quote_provider": quote_provider, "bar_provider": bar_provider, "answers_dir": answers_dir}
+    stages = Pricing(spark, data_dir, business_day, run, scope, **sources)
     return run.table("outcomes", lambda: _share_report(stages.share_outcomes))
 
 
@@ -222,13 +251,15 @@ def option_price_run(
     out_dir: str | None = None,
     leg_types: Sequence[str] | None = None,
     chain_provider: Provider | None = None,
+    answers_dir: str | None = None,
 ) -> DataFrame:
     """Price every option leg, or those of some leg types: shorts at the ask and longs at the bid.
 
     Writes ``chain_answers``, ``outcomes``, and ``rejected_symbols`` for cells that do not parse.
     """
     run = Run(spark, out_dir, "option_price_run", data_dir=data_dir, leg_types=leg_types)
-    stages = Pricing(spark, data_dir, run=run, leg_types=leg_types, chain_provider=chain_provider)
+    sources = {"chain_provider": chain_provider, "answers_dir": answers_dir}
+    stages = Pricing(spark, data_dir, run=run, leg_types=leg_types, **sources)
     cell = ["row_id", "section_key", "portfolio_id"]
 
     def numbered_outcomes() -> DataFrame:

@@ -1,18 +1,18 @@
 """Market data providers: functions from a DataFrame of distinct requests to a DataFrame of answers.
 
 ``replay_*`` answer from a recorded feed with a join. ``live_*`` wrap a Python function that makes
-one request, such as a vendor's client, and call it on the executors. A live provider would be called
-again whenever its answers are recomputed, so jobs store them before anything else reads them.
+one request, such as a vendor's client, and call it on the executors in batches; see ``fetching``.
+``stored_answers`` answers from what an earlier fetch has kept.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.functions.market_time import MARKET_ZONE, on_market_days
@@ -20,15 +20,12 @@ from optionbook.functions.quotes import PRICE_FIELDS
 from optionbook.operators.keyed import measured
 from optionbook.operators.market_data import CHAIN, newest_fetch_lines, newest_quotes
 from optionbook.session import ship_with_tasks
-from optionbook.sources.schemas import ddl
-from optionbook.sources.tables import blanks_as_null
+from optionbook.sources.fetching import BatchedFetch, LiveProvider, Provider, RequestKind
+from optionbook.sources.schemas import TABLES, ddl
 
 ship_with_tasks(__name__)
 
-Provider = Callable[[DataFrame], DataFrame]
-
 NO_RESPONSE = "no response"
-QUOTE_ANSWER = "ticker string, payload string, error_text string"
 BAR_ANSWER = {
     "ticker": "string",
     "bar_id": "bigint",
@@ -39,6 +36,10 @@ BAR_ANSWER = {
 CHAIN_PRICES = ["bid", "ask", "last_price"]
 CHAIN_ANSWER = [*CHAIN, "fetch_id", "side", "seq", "contract_symbol", *CHAIN_PRICES, "error_text"]
 
+QUOTES = RequestKind("quote", ("ticker",), "ticker string, payload string, error_text string")
+CHAINS = RequestKind("chain", tuple(CHAIN), ddl({c: TABLES["option_chain"].get(c, "string") for c in CHAIN_ANSWER}))
+BARS = RequestKind("bars", ("ticker",), ddl(BAR_ANSWER))
+
 
 def replay_quotes(feed: DataFrame) -> Provider:
     """Answer each ``ticker`` with its newest recorded ``payload``, or with ``error_text`` if that failed."""
@@ -77,103 +78,92 @@ def replay_bars(feed: DataFrame, day: date) -> Provider:
     return answer
 
 
-def _spread(requests: DataFrame, max_parallel: int | None) -> DataFrame:
-    return requests.repartition(max_parallel or requests.sparkSession.sparkContext.defaultParallelism)
-
+def stored_answers(spark: SparkSession, answers_dir: str, kind: RequestKind) -> Provider:
+    """Answer from the folder of a ``market_data_fetch``. A request that it has not finished is an error."""
 
-def _describe(error: Exception) -> str:
-    return str(error) or type(error).__name__
+    def never_fetched() -> DataFrame:
+        raise LookupError(f"{answers_dir} has no {kind.name} requests")
 
+    def answer(requests: DataFrame) -> DataFrame:
+        fetch, keys = BatchedFetch(spark, f"{answers_dir}/{kind.name}", kind, never_fetched), list(kind.keys)
+        wanted = measured(requests.select(keys))
+        if lacking := wanted.join(fetch.progress.where("is_stored"), keys, "left_anti").take(5):
+            raise LookupError(f"{answers_dir} lacks answers to {kind.name} requests, such as {lacking}")
+        return fetch.answers.join(wanted, keys, "left_semi")
 
-def live_quotes(fetch: Callable[[str], object], max_parallel: int | None = None) -> Provider:
-    """Call ``fetch(ticker)`` once per ticker; it returns the quote as JSON text, a mapping or an object.
+    return answer
 
-    An exception fails that ticker only. At most ``max_parallel`` requests are under way at a time.
-    """
 
-    def request(ticker: str) -> tuple[str, str | None, str | None]:
+def _failing_alone(ask: Callable[[dict], list[dict]]) -> Callable[[dict], list[dict]]:
+    def guarded(request: dict) -> list[dict]:
         try:
-            payload = fetch(ticker)
-            if not isinstance(payload, str | Mapping | None):
-                payload = {name: getattr(payload, name, None) for name in PRICE_FIELDS}
-            if isinstance(payload, Mapping):
-                # Reading it back turns NaN, which is not JSON, into text.
-                payload = json.dumps(json.loads(json.dumps(dict(payload), default=str), parse_constant=str))
-            return (ticker, None, NO_RESPONSE) if payload is None else (ticker, str(payload), None)
+            return ask(request) or [{"error_text": NO_RESPONSE}]
         except Exception as error:
-            return ticker, None, _describe(error)
+            return [{"error_text": str(error) or type(error).__name__}]
 
-    def request_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(map(request, batch["ticker"]), columns=["ticker", "payload", "error_text"])
+    return guarded
 
-    return lambda requests: _spread(requests.select("ticker"), max_parallel).mapInPandas(request_all, QUOTE_ANSWER)
 
+def live_quotes(
+    fetch: Callable[[str], object], max_parallel: int | None = None, per_second: float | None = None
+) -> LiveProvider:
+    """Call ``fetch(ticker)`` once per ticker; it returns the quote as JSON text, a mapping or an object.
 
-def _bars_in(answer: pd.DataFrame, ticker: str) -> list[tuple]:
-    columns = answer[ticker] if isinstance(answer.columns, pd.MultiIndex) else answer
-    closes = pd.to_numeric(columns["Close"], errors="coerce").astype(float)
-    times = pd.DatetimeIndex(answer.index)
-    times = (times if times.tz else times.tz_localize(MARKET_ZONE)).tz_convert("UTC")
-    return [(ticker, number, *bar, None) for number, bar in enumerate(zip(times, closes))]
+    An exception fails that ticker only. See ``LiveProvider`` for the two limits.
+    """
 
+    def ask(request: dict) -> list[dict]:
+        payload = fetch(request["ticker"])
+        if not isinstance(payload, str | Mapping | None):
+            payload = {name: getattr(payload, name, None) for name in PRICE_FIELDS}
+        if isinstance(payload, Mapping):
+            # Reading it back turns NaN, which is not JSON, into text.
+            payload = json.dumps(json.loads(json.dumps(dict(payload), default=str), parse_constant=str))
+        return [] if payload is None else [{"payload": str(payload)}]
 
-def live_bars(fetch: Callable[[str, date], pd.DataFrame], max_parallel: int | None = None) -> Provider:
+    return LiveProvider(QUOTES, _failing_alone(ask), max_parallel, per_second)
+
+
+def live_bars(
+    fetch: Callable[[str, date], pd.DataFrame], max_parallel: int | None = None, per_second: float | None = None
+) -> LiveProvider:
     """Call ``fetch(ticker, day)`` once per ticker; it returns the day's minute bars, indexed by their time.
 
     The frame has a column ``Close`` or, in the layout for many tickers, ``(ticker, "Close")``. Times
     without a zone are market time. An exception or a frame of another shape fails that ticker only.
     """
 
-    def request_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for ticker, day in batch.itertuples(index=False):
-                try:
-                    bars = _bars_in(fetch(ticker, day), ticker) or [(ticker, None, None, None, NO_RESPONSE)]
-                except Exception as error:
-                    bars = [(ticker, None, None, None, _describe(error))]
-                yield pd.DataFrame(bars, columns=list(BAR_ANSWER))
-
-    def answer(requests: DataFrame) -> DataFrame:
-        spread = _spread(requests.select("ticker", "day"), max_parallel)
-        return blanks_as_null(spread.mapInPandas(request_all, ddl(BAR_ANSWER)))
+    def ask(request: dict) -> list[dict]:
+        bars = fetch(request["ticker"], request["day"])
+        columns = bars[request["ticker"]] if isinstance(bars.columns, pd.MultiIndex) else bars
+        closes = pd.to_numeric(columns["Close"], errors="coerce").astype(float)
+        times = pd.DatetimeIndex(bars.index)
+        times = (None if pd.isna(at) else at for at in (times if times.tz else times.tz_localize(MARKET_ZONE)))
+        return [{"bar_id": n, "bar_time": at, "close_price": close} for n, (at, close) in enumerate(zip(times, closes))]
 
-    return answer
+    return LiveProvider(BARS, _failing_alone(ask), max_parallel, per_second)
 
 
 def live_chains(
-    fetch: Callable[..., tuple[pd.DataFrame, pd.DataFrame]], max_parallel: int | None = None
-) -> Provider:
+    fetch: Callable[..., tuple[pd.DataFrame, pd.DataFrame]],
+    max_parallel: int | None = None,
+    per_second: float | None = None,
+) -> LiveProvider:
     """Call ``fetch(underlying, expiry)`` once per chain; it returns the lists of calls and of puts.
 
     Each list is anything pandas makes a frame of, with a ``contract_symbol`` and any of ``bid``,
     ``ask`` and ``last_price``. An exception fails that chain only.
     """
-    columns = [name for name in CHAIN_ANSWER if name != "fetch_id"]
-    schema = (
-        "underlying string, expiry date, side string, seq int, contract_symbol string, "
-        "bid double, ask double, last_price double, error_text string"
-    )
 
     def lines_of(side: str, listing: object) -> list[dict]:
         lines = pd.DataFrame(listing).reindex(columns=["contract_symbol", *CHAIN_PRICES])
-        prices = {name: pd.to_numeric(lines[name], errors="coerce") for name in CHAIN_PRICES}
+        prices = {name: pd.to_numeric(lines[name], errors="coerce").astype(float) for name in CHAIN_PRICES}
         symbols = lines["contract_symbol"].astype("string")
         return lines.assign(side=side, seq=range(len(lines)), contract_symbol=symbols, **prices).to_dict("records")
 
-    def request_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for underlying, expiry in batch.itertuples(index=False):
-                try:
-                    calls, puts = fetch(underlying, expiry)
-                    lines = lines_of("call", calls) + lines_of("put", puts) or [{}]
-                except Exception as error:
-                    lines = [{"error_text": _describe(error)}]
-                yield pd.DataFrame(lines, columns=columns, dtype=object).assign(underlying=underlying, expiry=expiry)
-
-    def answer(requests: DataFrame) -> DataFrame:
-        lines = _spread(requests.select(CHAIN), max_parallel).mapInPandas(request_all, schema)
-        fetch_id = F.when(F.col("error_text").isNull(), F.xxhash64(*CHAIN))
-        return blanks_as_null(lines.withColumn("fetch_id", fetch_id).select(CHAIN_ANSWER))
+    def ask(request: dict) -> list[dict]:
+        calls, puts = fetch(request["underlying"], request["expiry"])
+        lines = lines_of("call", calls) + lines_of("put", puts) or [{}]
+        return [line | {"fetch_id": request["request_no"]} for line in lines]
 
-    return answer
+    return LiveProvider(CHAINS, _failing_alone(ask), max_parallel, per_second)
