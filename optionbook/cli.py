@@ -29,6 +29,9 @@ _OPTIONS: dict[str, dict] = {
     "steps": {"nargs": "+"},
     "days": {"type": int},
     "part_rows": {"type": int},
+    "split_bytes": {"type": int, "help": "larger files are read by several tasks"},
+    "batch_size": {"type": int},
+    "max_batches": {"type": int},
     "poll_seconds": {"type": int, "help": "keep watching at this interval"},
     "files_per_batch": {"type": int},
     "tolerance": {"type": float},

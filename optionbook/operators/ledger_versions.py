@@ -21,7 +21,7 @@ def diff_versions(dumps: DataFrame) -> DataFrame:
     so all dumps of all portfolios are compared in a single aggregation.
     """
     pairs = running(
-        dumps.select("portfolio_id", *_DUMP_ORDER),
+        dumps.where("piece_no = 0").select("portfolio_id", *_DUMP_ORDER),
         "previous",
         F.max,
         F.struct(*_DUMP_ORDER),
@@ -73,7 +73,7 @@ def ledger_replacements(ledger: DataFrame, dumps: DataFrame) -> tuple[DataFrame,
     numbered on from the highest stored id, by portfolio and position. A dump with only a header gives none.
     """
     origin = ["portfolio_id", "file_id", "dump_digest"]
-    dumps = dumps.withColumn("dump_digest", F.xxhash64("saved_at", "text"))
+    dumps = dumps.withColumn("dump_digest", F.xxhash64("saved_at", "digest"))
     newest = latest(dumps.select(*origin, "saved_at"), ["portfolio_id"], [*_DUMP_ORDER, "dump_digest"])
     loaded = ledger.where("file_id IS NOT NULL").select(origin).distinct()
     due = measured(newest.select(origin).join(loaded, origin, "left_anti"))

@@ -25,16 +25,16 @@ TARGET_COLUMNS = [section.target_column for section in SECTIONS]
 _DOCUMENT = ["export_id", "portfolio_id", "file_name", "created_at"]
 
 
-def _accepted_sections(documents: DataFrame) -> DataFrame:
-    return documents.where("status = 'ok'").selectExpr(*_DOCUMENT, "inline(sections)")
+def _accepted_sections(documents: DataFrame, *others: str) -> DataFrame:
+    return documents.where("status = 'ok'").selectExpr(*_DOCUMENT, *others, "inline(sections)")
 
 
-def price_entries(documents: DataFrame) -> DataFrame:
+def price_entries(documents: DataFrame, *others: str) -> DataFrame:
     """One row per entry of the accepted documents. A price that is not a JSON number is null."""
     return blanks_as_null(
-        _accepted_sections(documents)
+        _accepted_sections(documents, *others)
         .selectExpr("*", "posexplode(prices) AS (place, entry)")
-        .selectExpr(*_DOCUMENT, "section_key", "place + 1L AS entry_no", "entry.*")
+        .selectExpr(*_DOCUMENT, *others, "section_key", "place + 1L AS entry_no", "entry.*")
     )
 
 

@@ -7,7 +7,7 @@ replaces its tables in ``out_dir``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -21,15 +21,14 @@ from optionbook.operators.updates import update_rows
 from optionbook.plans.defaults import BUSINESS_DAY
 from optionbook.plans.pricing import Pricing
 from optionbook.sources import csv_dumps, workbooks
+from optionbook.sources.byte_ranges import SPLIT_BYTES
+from optionbook.sources.fetching import Provider
 from optionbook.sources.folders import read_books, read_portfolio_books
 from optionbook.sources.partitioned import BY_SHEET, RangeTable
-from optionbook.sources.providers import Provider
-from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, SNAPSHOT_SHEET, TABLES
+from optionbook.sources.schemas import LEDGER_SHEET, SNAPSHOT_SHEET, TABLES
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.tables import DataDir, read_for_update, read_table
 
-_REQUIRED = {"ledger": LEDGER_REQUIRED, "snapshot": SNAPSHOT_REQUIRED}
-
 
 def _store(run: Run, **tables: DataFrame) -> DataFrame:
     """Replace each table, and return the first as read back."""
@@ -37,16 +36,6 @@ def _store(run: Run, **tables: DataFrame) -> DataFrame:
     return side_by_side(run.spark, *writes)[0]
 
 
-def _extract_role(
-    files: DataFrame, portfolios: DataFrame, role: str, columns: Mapping[str, str], with_own_columns: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """The raw table of every portfolio's workbook of one role, and why there is none where that is so."""
-    lookup = checkpointed(workbooks.find_workbooks(portfolios, files, [role]).drop("folders"))
-    books = workbooks.chosen_books(files, lookup, portfolios, role)
-    extracted = checkpointed(workbooks.extract_tables(books, list(columns), _REQUIRED[role], with_own_columns))
-    return extracted, workbooks.unusable_books(lookup, extracted)
-
-
 def workbook_lookup(spark: SparkSession, data_dir: DataDir, books_dir: str | None = None) -> DataFrame:
     """Resolve each portfolio's two workbook names to one saved file each, or report them missing or ambiguous."""
     return workbooks.find_workbooks(read_table(spark, data_dir, "portfolios"), read_books(spark, data_dir, books_dir))
@@ -63,7 +52,7 @@ def workbook_ledger_ingest(
     """Load every portfolio's trade ledger out of its workbook. Writes ``ledger`` and ``quarantine``."""
     run = Run(spark, out_dir, "workbook_ledger_ingest")
     files, portfolios = read_portfolio_books(spark, data_dir, books_dir)
-    extracted, faults = _extract_role(files, portfolios, "ledger", LEDGER_SHEET)
+    extracted, faults = workbooks.extract_role(files, portfolios, "ledger", LEDGER_SHEET)
     return _store(run, ledger=workbooks.table_rows(extracted, LEDGER_SHEET).drop("sheet_row"), quarantine=faults)
 
 
@@ -73,7 +62,7 @@ def workbook_snapshot_ingest(
     """Load every portfolio's positions out of its workbook. Writes ``snapshot`` and ``quarantine``."""
     run = Run(spark, out_dir, "workbook_snapshot_ingest")
     files, portfolios = read_portfolio_books(spark, data_dir, books_dir)
-    extracted, faults = _extract_role(files, portfolios, "snapshot", SNAPSHOT_SHEET)
+    extracted, faults = workbooks.extract_role(files, portfolios, "snapshot", SNAPSHOT_SHEET)
     return _store(run, snapshot=workbooks.table_rows(extracted, SNAPSHOT_SHEET), quarantine=faults)
 
 
@@ -93,7 +82,7 @@ def workbook_tables_import(
     def import_role(role: str, table: str, key: str) -> DataFrame:
         not_cells = (key, "portfolio_id", "row_pos", "is_hidden")
         columns = {name: kind for name, kind in TABLES[table].items() if name not in not_cells}
-        extracted, faults = _extract_role(files, portfolios, role, columns, with_own_columns=True)
+        extracted, faults = workbooks.extract_role(files, portfolios, role, columns, with_own_columns=True)
         rows = workbooks.table_rows(extracted, columns, "is_hidden", "own_columns").withColumn(key, workbooks.row_key())
         stored = run.table(f"{table}.parquet", rows.select(*TABLES[table], "own_columns"))
         if role == "snapshot":
@@ -153,7 +142,7 @@ def workbook_scoped_price_run(
 
     def rows_in_scopes() -> DataFrame:
         files, portfolios = read_portfolio_books(spark, data_dir, books_dir, "working_books")
-        extracted, faults = _extract_role(files, portfolios, "snapshot", columns)
+        extracted, faults = workbooks.extract_role(files, portfolios, "snapshot", columns)
         run.table("quarantine", faults)
         areas = workbooks.selected_areas(F.col("selection"), F.col("sheet_columns")[0])
         views = workbooks.table_files(extracted).withColumn("selected_areas", areas)
@@ -182,23 +171,32 @@ def workbook_named_values(
 
 
 def ledger_csv_ingest(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    books_dir: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Load all ledger dumps into one typed table, flagging the records that do not fit.
 
     Writes ``records``, ``quarantined_records`` with their raw fields, and ``quarantined_files`` with
-    all the headers that each one lacks.
+    all the headers that each one lacks. A dump of more than ``split_bytes`` is read by several tasks.
     """
     run = Run(spark, out_dir, "ledger_csv_ingest")
-    dumps = csv_dumps.check_dumps(read_books(spark, data_dir, books_dir))
+    dumps = csv_dumps.check_dumps(read_books(spark, data_dir, books_dir), split_bytes=split_bytes)
     records = checkpointed(csv_dumps.dump_records(dumps.where("reason IS NULL")))
     bad_records = records.where("status != 'ok'").selectExpr("file_id", "record_no", "status AS reason", "fields")
-    bad_files = dumps.where("reason IS NOT NULL").select("file_id", "file_name", "reason", "missing_headers")
+    unusable = dumps.where("reason IS NOT NULL AND piece_no = 0")
+    bad_files = unusable.select("file_id", "file_name", "reason", "missing_headers")
     return _store(run, records=records.drop("fields"), quarantined_records=bad_records, quarantined_files=bad_files)
 
 
 def ledger_overwrite(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, books_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    books_dir: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Replace each portfolio's stored ledger with its newest dump, and return the table as read back.
 
@@ -211,7 +209,7 @@ def ledger_overwrite(
 
     run = Run(spark, out_dir, "ledger_overwrite")
     ledger = RangeTable.open_or_store(spark, run.path("ledger"), first_contents, BY_SHEET)
-    dumps = csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir))
+    dumps = csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir), split_bytes=split_bytes)
     due, new_legs = ledger_versions.ledger_replacements(ledger.read(), dumps)
 
     def with_new_legs(legs: DataFrame) -> DataFrame:
@@ -223,6 +221,9 @@ def ledger_overwrite(
     return ledger.read().select("portfolio_id", "row_pos", "file_id", *leg)
 
 
-def ledger_version_diff(spark: SparkSession, data_dir: DataDir, books_dir: str | None = None) -> DataFrame:
+def ledger_version_diff(
+    spark: SparkSession, data_dir: DataDir, books_dir: str | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Compare each ledger dump with the one before it: rows added, removed, changed or only moved."""
-    return ledger_versions.diff_versions(csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir)))
+    dumps = csv_dumps.usable_dumps(read_books(spark, data_dir, books_dir), split_bytes=split_bytes)
+    return ledger_versions.diff_versions(dumps)

@@ -12,9 +12,10 @@ from optionbook.operators.keyed import look_up
 from optionbook.operators.price_updates import TARGET_COLUMNS, price_entries
 from optionbook.plans.defaults import BUSINESS_DAY, RUN_TIME
 from optionbook.plans.pricing import Pricing, record_timings
+from optionbook.sources.byte_ranges import SPLIT_BYTES
+from optionbook.sources.fetching import Provider
 from optionbook.sources.folders import PortfolioFolders
 from optionbook.sources.price_documents import UPDATED, accepted_documents, read_documents, rejected_documents
-from optionbook.sources.providers import Provider
 from optionbook.sources.publishing import published_entries, write_documents
 from optionbook.sources.storage import Run, checkpointed, side_by_side
 from optionbook.sources.tables import NEW_SNAPSHOT, DataDir, read_for_update, read_table
@@ -45,6 +46,8 @@ def price_export_write(
     quote_provider: Provider | None = None,
     chain_provider: Provider | None = None,
     bar_provider: Provider | None = None,
+    answers_dir: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Publish one price document per portfolio under ``exports_dir``, and return their entries as read back.
 
@@ -54,9 +57,10 @@ def price_export_write(
     settings = {"data_dir": data_dir, "exports_dir": exports_dir, "scope": scope, "run_time": run_time}
     run = Run(spark, out_dir, "price_export_write", **settings)
     folders = PortfolioFolders(spark, exports_dir or run.path("exports"))
-    stages = Pricing(spark, data_dir, run_time.date(), run, scope, None, quote_provider, chain_provider, bar_provider)
+    providers = quote_provider, chain_provider, bar_provider
+    stages = Pricing(spark, data_dir, run_time.date(), run, scope, None, *providers, answers_dir=answers_dir)
     files = _publish(stages, run.table("outcomes", lambda: stages.outcomes), folders, run_time)
-    entries = published_entries(files, stages.portfolios)
+    entries = published_entries(files, stages.portfolios, split_bytes)
     return entries.select("portfolio_id", "section_key", "entry_no", "file_name", "symbol", "price")
 
 
@@ -71,6 +75,8 @@ def price_refresh(
     quote_provider: Provider | None = None,
     chain_provider: Provider | None = None,
     bar_provider: Provider | None = None,
+    answers_dir: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Refresh every portfolio: fetch prices, publish them, apply the documents, verify and archive.
 
@@ -82,7 +88,8 @@ def price_refresh(
     snapshot = read_for_update(spark, data_dir, "snapshot_rows")
     run = Run(spark, out_dir, "price_refresh", **settings)
     folders = PortfolioFolders(spark, exports_dir or run.path("exports"))
-    stages = Pricing(spark, data_dir, run_time.date(), run, scope, None, quote_provider, chain_provider, bar_provider)
+    providers = quote_provider, chain_provider, bar_provider
+    stages = Pricing(spark, data_dir, run_time.date(), run, scope, None, *providers, answers_dir=answers_dir)
 
     outcomes, portfolios = run.table("outcomes", lambda: stages.outcomes), stages.portfolios
     _, files = side_by_side(
@@ -91,7 +98,7 @@ def price_refresh(
         lambda: _publish(stages, outcomes, folders, run_time),
     )
     refreshed = run.table(
-        NEW_SNAPSHOT, lambda: price_updates.apply_prices(snapshot, published_entries(files, portfolios))
+        NEW_SNAPSHOT, lambda: price_updates.apply_prices(snapshot, published_entries(files, portfolios, split_bytes))
     )
 
     fetched = look_up(outcomes.where("success"), portfolios, ["portfolio_id"], "left_semi")

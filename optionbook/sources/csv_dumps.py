@@ -3,48 +3,133 @@
 Spark's CSV source takes one header for all files and forgets a record's place in its file. Dumps
 have their own column order and their order of records matters, so they are split here with regular
 expressions, still inside the JVM.
+
+A large dump is cut by byte ranges. A scan of the pieces' quote states shows where each one's first record starts,
+and a running total of their records numbers those. Only the ends of records that were cut in two are shuffled.
 """
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from optionbook.functions.values import from_text
+from optionbook.functions.values import from_text, once
+from optionbook.operators.keyed import measured
+from optionbook.sources import byte_ranges
+from optionbook.sources.byte_ranges import PIECE, SPLIT_BYTES, along_file
 from optionbook.sources.folders import with_bytes
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, header_of
+from optionbook.sources.storage import scratch_table
 
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 
+# A reader's states, each with a text that leads into it: where a quote would open a quoted stretch, where it is
+# a character like any other, and inside quotes.
+_STATE_TEXTS = ("", "x", '"')
+_FILE = ["file_id", "portfolio_id", "file_name", "saved_at"]
+
 
 def _unquoted(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_QUOTED})"?+', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED})"?+(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), _unquoted)
 
 
-def check_dumps(files: DataFrame, required: Sequence[str] = LEDGER_REQUIRED) -> DataFrame:
-    """The ``.csv`` files with their ``text``, ``header``, all ``missing_headers`` and a ``reason`` if unusable."""
-    reason = "CASE WHEN text IS NULL THEN 'not_utf8' WHEN size(missing_headers) > 0 THEN 'missing_headers' END"
-    return (
-        with_bytes(files.where(F.col("file_name").rlike(r"(?i)\.csv\z")))
-        .withColumn("text", F.try_validate_utf8(F.col("file_bytes").cast("string")))
+def _records(text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+
+
+def _readings(piece: Column) -> Column:
+    """From each state, the one at the piece's end and the offset after its first record's end, if that is in it."""
+    field = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
+
+    def reading(text: Column, lead: str) -> Column:
+        def state_after(last_field: Column) -> Column:
+            is_open, is_shut = last_field.rlike(rf'\A"{_QUOTED}\z'), last_field.rlike(rf'\A(?:"{_QUOTED}")?\z')
+            return F.when(is_shut, 0).when(is_open, 2).otherwise(1)
+
+        text = F.concat(F.lit(lead), text)
+        first_end = F.length(F.regexp_substr(text, F.lit(rf"\A(?:{field},)*+{field}\n"))) - len(lead)
+        exit_state = once(F.regexp_replace(text, rf"\A(?:{field}[,\n])*+", ""), state_after)
+        return F.struct(exit_state.alias("exit"), first_end.alias("first_end"))
+
+    has_mark = (F.col("piece_no") == 0) & F.startswith(piece, F.lit(BOM_UTF8))
+    content = byte_ranges.as_characters(F.when(has_mark, F.substr(piece, F.lit(len(BOM_UTF8) + 1))).otherwise(piece))
+    return once(content, lambda text: F.array(*(reading(text, lead) for lead in _STATE_TEXTS)))
+
+
+def _whole_records(files: DataFrame, split_bytes: int) -> DataFrame:
+    """The ``text`` of each piece from its first record on, with the end of its last record from the next pieces."""
+    pieces, scanned = byte_ranges.scanned_pieces(files, split_bytes, _readings)
+    starts = scanned.selectExpr(*PIECE, "IF(piece_no = 0, 0, reading.first_end) AS start")
+    earlier = along_file().rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.max(F.when(F.isnotnull("start"), F.col("piece_no"))).over(earlier)
+    pieces = pieces.join(measured(starts.withColumn("continues", continues)), PIECE)
+    overhang = byte_ranges.joined_bytes(F.expr("IF(start IS NULL, piece, substr(piece, 1, start))"))
+    ends = pieces.where("piece_no > 0").groupBy("file_key", "continues").agg(overhang).toDF(*PIECE, "ending")
+    # After a line break, a record's first character cannot be mistaken for a byte order mark.
+    content = "IF(piece_no = 0, X'', X'0A') || substr(piece, start + 1) || coalesce(ending, X'')"
+    completed = pieces.where("start IS NOT NULL").join(measured(ends), PIECE, "left")
+    return completed.selectExpr(*PIECE, f"try_validate_utf8(string({content})) AS text")
+
+
+def _split_dumps(files: DataFrame, split_bytes: int) -> DataFrame:
+    parts = _whole_records(files, split_bytes).withColumn("records", F.explode(F.array(_records(F.col("text")))))
+    widths = F.transform("records", lambda record: F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}")))
+    facts = {"first": F.get("records", 0), "widths": widths, "digest": F.xxhash64("piece_no", "text")}
+    parts = scratch_table(parts.withColumns(facts).drop("records"))
+
+    whole = along_file().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    headers = parts.groupBy("file_key").agg(F.expr("min_by(first, piece_no) FILTER (WHERE first IS NOT NULL) AS first"))
+    headers = headers.select("file_key", _fields(F.coalesce("first", F.lit(""))).alias("header"))
+    counts = {"lines": "array_size(widths)", "fitting": "size(filter(widths, width -> width = size(header)))"}
+    counted = parts.join(measured(headers), "file_key").selectExpr(
+        *PIECE, "header", "digest", *(f"{count} AS {name}" for name, count in counts.items())
+    )
+    numbered = counted.select(
+        *PIECE,
+        F.when(F.every(F.isnotnull("lines")).over(whole), F.col("header")).alias("header"),
+        F.bit_xor("digest").over(whole).alias("digest"),
+        *((F.sum(name).over(along_file()) - F.col(name)).alias(f"{name}_before") for name in counts),
+    )
+    described = measured(numbered.join(files.select("file_key", *_FILE), "file_key"))
+    return parts.select(*PIECE, "text").join(described, PIECE).drop("file_key")
+
+
+def check_dumps(
+    files: DataFrame, required: Sequence[str] = LEDGER_REQUIRED, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The ``.csv`` files with their ``text``, ``header``, all ``missing_headers`` and a ``reason`` if unusable.
+
+    A file of more than ``split_bytes`` has several rows, each with some of its records and with all that is said
+    of the whole, such as the ``digest`` of its content. The first row of a file has ``piece_no`` 0.
+    """
+    small, large = byte_ranges.by_size(files.where(F.col("file_name").rlike(r"(?i)\.csv\z")), split_bytes)
+    dumps = (
+        with_bytes(small)
+        .select(*_FILE, F.try_validate_utf8(F.col("file_bytes").cast("string")).alias("text"))
         .withColumn("header", F.explode(F.array(_fields(F.regexp_extract("text", _RECORD, 1)))))
-        .withColumn("missing_headers", F.array_except(F.lit([header_of(name) for name in required]), "header"))
-        .withColumn("reason", F.expr(reason))
-        .drop("file_bytes")
+        .selectExpr("*", "xxhash64(text) AS digest", "0L AS piece_no", "0L AS lines_before", "0L AS fitting_before")
     )
+    if large is not None:
+        dumps = dumps.unionByName(_split_dumps(large, split_bytes))
+    missing = F.array_except(F.lit([header_of(name) for name in required]), "header")
+    reason = "CASE WHEN header IS NULL THEN 'not_utf8' WHEN size(missing_headers) > 0 THEN 'missing_headers' END"
+    return dumps.withColumn("missing_headers", missing).withColumn("reason", F.expr(reason))
 
 
-def usable_dumps(files: DataFrame, required: Sequence[str] = LEDGER_REQUIRED) -> DataFrame:
-    return check_dumps(files, required).where("reason IS NULL")
+def usable_dumps(
+    files: DataFrame, required: Sequence[str] = LEDGER_REQUIRED, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    return check_dumps(files, required, split_bytes).where("reason IS NULL")
 
 
 def dump_records(
@@ -57,7 +142,8 @@ def dump_records(
     lacks only that value.
     """
     places = F.array(*(F.array_position("header", header_of(name)).cast("int") - 1 for name in columns))
-    records = F.transform(F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), ""), _fields)
+    records = F.transform(_records(F.col("text")), _fields)
+    before = "fitting_before" if skip_bad_shapes else "lines_before"
     if skip_bad_shapes:
         records = F.filter(records, lambda fields: F.size(fields) == F.col("width"))
     texts = ", ".join(
@@ -66,14 +152,14 @@ def dump_records(
     )
     unreadable = " OR ".join(f"(`{name}_text` IS NOT NULL AND `{name}` IS NULL)" for name in columns)
     return (
-        dumps.select("file_id", "portfolio_id", "text", places.alias("places"), F.size("header").alias("width"))
-        .select("file_id", "portfolio_id", "places", "width", F.posexplode(records).alias("line", "fields"))
-        .where("line > 0")
+        dumps.withColumns({"places": places, "width": F.size("header"), "before": F.col(before)})
+        .select("file_id", "portfolio_id", "places", "width", "before", F.posexplode(records).alias("line", "fields"))
+        .where("before + line > 0")
         .selectExpr("*", f"inline(array(struct({texts})))")
         .withColumns({name: from_text(F.col(f"`{name}_text`"), kind) for name, kind in columns.items()})
         .selectExpr(
             "file_id",
-            "line - 1L AS record_no",
+            "before + line - 1 AS record_no",
             "portfolio_id",
             f"IF(size(fields) != width, 'bad_shape', IF({unreadable}, 'bad_value', 'ok')) AS status",
             *(f"`{name}`" for name in columns),

@@ -177,14 +177,17 @@ class PortfolioFolders:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for found in batched(action(root, _rows(batches)), 10_000):
-                entries = [{"path": p, "is_file": e.is_file, "micros": (e.mtime_ns or 0) // 1000} for p, e in found]
+                entries = [
+                    {"path": path, "is_file": e.is_file, "micros": (e.mtime_ns or 0) // 1000, "size": e.size or 0}
+                    for path, e in found
+                ]
                 yield pa.RecordBatch.from_pylist(entries)
 
         named = rows.toDF(*(f"part_{number}" for number in range(len(rows.columns))))
-        return named.mapInArrow(run, "path string, is_file boolean, micros bigint")
+        return named.mapInArrow(run, "path string, is_file boolean, micros bigint, size bigint")
 
     def _described(self, entries: DataFrame) -> DataFrame:
-        """File columns as in ``book_files``, with the ``uri``, the ``path`` below the root and the ``number``."""
+        """File columns as in ``book_files``, with ``size``, ``uri``, the ``path`` below the root and ``number``."""
         folder, portfolio, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (1, 2, 3))
         files = entries.where("is_file").select(
             F.coalesce(_number_in(name), F.xxhash64("path")).alias("file_id"),
@@ -192,6 +195,7 @@ class PortfolioFolders:
             _decoded(folder).alias("folder"),
             _decoded(F.regexp_replace(name, r"\A-?[0-9]+~", "")).alias("file_name"),
             F.timestamp_micros("micros").alias("saved_at"),
+            "size",
             F.concat(F.lit(f"{self._root.uri}/"), "path").alias("uri"),
             "path",
             _number_in(name).alias("number"),

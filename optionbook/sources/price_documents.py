@@ -7,16 +7,20 @@ that failed. Documents wait in a portfolio's ``pending`` folder and go to ``upda
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from optionbook.functions.json_text import json_object, only_if_string
 from optionbook.functions.market_time import from_market_time
 from optionbook.functions.values import once
-from optionbook.operators.keyed import look_up
-from optionbook.sections import SECTIONS
+from optionbook.operators.keyed import look_up, measured
+from optionbook.operators.price_updates import price_entries
+from optionbook.sections import EQUITY, SECTIONS
+from optionbook.sources.byte_ranges import SPLIT_BYTES, by_size
 from optionbook.sources.folders import with_bytes
-from optionbook.sources.tables import DataDir, read_file_table, read_table
+from optionbook.sources.json_lists import outlines_and_runs, run_number
+from optionbook.sources.storage import checkpointed, scratch_table
+from optionbook.sources.tables import DataDir, blanks_as_null, read_file_table, read_table
 
 PENDING, UPDATED, REJECTED = "pending", "updated", "rejected"
 
@@ -28,6 +32,10 @@ DOCUMENT_SCHEMA = "identity: struct<wkb: string, created: string>, " + ", ".join
     f"{section.key}: {_SECTION_SCHEMA}" for section in SECTIONS
 )
 
+# How deeply the lists of prices and of failed symbols are nested in a document.
+_LIST_DEPTHS = (3, 4)
+_FILE = ["file_id AS export_id", "portfolio_id", "file_name", "path"]
+
 _STATUS = """CASE
     WHEN NOT endswith(file_name, '.json') THEN 'temporary'
     WHEN NOT is_object THEN 'malformed'
@@ -106,7 +114,51 @@ def rejected_documents(documents: DataFrame) -> DataFrame:
     return rejected.selectExpr("export_id", "portfolio_id", "file_name", "status AS reason", "body")
 
 
-def as_exports(files: DataFrame) -> DataFrame:
-    """Files from ``PortfolioFolders`` under the column names of ``price_exports``. One that is gone has no body."""
-    body = "string(file_bytes) AS body"
-    return with_bytes(files).selectExpr("file_id AS export_id", "portfolio_id", "file_name", "path", body)
+def _read_in_pieces(files: DataFrame, portfolios: DataFrame, split_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Check each large file's outline as if it were the document, and put the runs in place of their stand-ins."""
+    outlines, runs = outlines_and_runs(files, split_bytes, _LIST_DEPTHS, "symbol")
+    as_document = F.concat(F.lit(f'{{"{EQUITY.key}":{{"prices":['), "items", F.lit("]}}"))
+    runs = runs.select("file_key", "piece_no", F.explode(F.array(_document_in(as_document))).alias("parsed"))
+    runs = runs.selectExpr("file_key", "piece_no", f"parsed.{EQUITY.key}.prices")
+    runs = scratch_table(runs.withColumn("length", F.zeroifnull(F.array_size("prices"))))
+
+    shortest_runs = runs.groupBy("file_key").agg(F.min("length").alias("shortest_run"))
+    bodies = files.join(outlines, "file_key").join(shortest_runs, "file_key", "left")
+    bodies = bodies.selectExpr(*_FILE, "file_key", "IF(shortest_run = 0, NULL, outline) AS body")
+    documents = checkpointed(parse_documents(bodies, portfolios).withColumn("body", F.lit(None).cast("string")))
+
+    length = F.coalesce("length", F.lit(1))
+    listed = checkpointed(
+        price_entries(documents, "file_key")
+        .withColumn("piece_no", run_number(F.col("symbol")))
+        .join(runs.drop("prices"), ["file_key", "piece_no"], "left")
+        .withColumn("entry_no", F.sum(length).over(Window.partitionBy("file_key", "section_key").orderBy("entry_no")))
+    )
+    in_runs = (
+        runs.join(measured(listed.dropna(subset="length").drop("symbol", "price", "length")), ["file_key", "piece_no"])
+        .selectExpr("*", "posexplode(prices) AS (place, entry)")
+        .withColumn("entry_no", F.expr("entry_no - length + place + 1"))
+        .select("*", "entry.*")
+    )
+    columns = price_entries(documents).columns
+    entries = listed.where("piece_no IS NULL").select(columns).union(blanks_as_null(in_runs.select(columns)))
+    return documents.drop("file_key"), entries
+
+
+def read_document_files(
+    files: DataFrame, portfolios: DataFrame, split_bytes: int = SPLIT_BYTES, keep: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Files from ``PortfolioFolders`` with their ``status``, and the ``price_entries`` of the accepted ones.
+
+    A file of more than ``split_bytes`` is read by several tasks, with the same result except that it keeps no
+    ``body``. A file that has gone is left out. With ``keep``, all files are read now, and never again.
+    """
+    small, large = by_size(files, split_bytes)
+    bodies = with_bytes(small).selectExpr(*_FILE, "string(file_bytes) AS body").where("body IS NOT NULL")
+    documents = parse_documents(bodies, portfolios)
+    documents = checkpointed(documents) if keep else documents
+    entries = price_entries(documents)
+    if large is not None:
+        more_documents, more_entries = _read_in_pieces(large, portfolios, split_bytes)
+        documents, entries = documents.unionByName(more_documents), entries.union(more_entries)
+    return documents.drop("sections"), entries

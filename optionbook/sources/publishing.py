@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionbook.operators.keyed import look_up
-from optionbook.operators.price_updates import price_entries
 from optionbook.operators.pricing import SECTION, all_sections, number_outcomes, section_number
 from optionbook.sections import SECTIONS
+from optionbook.sources.byte_ranges import SPLIT_BYTES
 from optionbook.sources.folders import PortfolioFolders
-from optionbook.sources.price_documents import PENDING, as_exports, parse_documents
+from optionbook.sources.price_documents import PENDING, read_document_files
 
 CHUNK_ITEMS = 2_000
 
@@ -112,7 +112,7 @@ def _section_frames(outcomes: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
-def published_entries(files: DataFrame, portfolios: DataFrame) -> DataFrame:
+def published_entries(files: DataFrame, portfolios: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The ``price_entries`` of the listed documents, each checked like any that arrives from elsewhere."""
     spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return price_entries(parse_documents(as_exports(spread), portfolios))
+    return read_document_files(spread, portfolios, split_bytes)[1]

@@ -15,15 +15,23 @@ from optionbook.operators.price_updates import PRICE_STAMP, TARGET_COLUMNS
 from optionbook.operators.updates import stamp_column, with_stamps
 from optionbook.sections import SECTIONS
 from optionbook.sources import price_documents
+from optionbook.sources.byte_ranges import SPLIT_BYTES
 from optionbook.sources.folders import PortfolioFolders
 from optionbook.sources.partitioned import BY_SHEET, RangeTable
-from optionbook.sources.price_documents import PENDING, REJECTED, UPDATED, as_exports, rejected_documents
+from optionbook.sources.price_documents import PENDING, REJECTED, UPDATED, read_document_files, rejected_documents
 from optionbook.sources.schemas import ddl
-from optionbook.sources.storage import Run, checkpointed, side_by_side
+from optionbook.sources.storage import Run, side_by_side
 from optionbook.sources.tables import DataDir, read_for_update, read_table
 from optionbook.streaming.runner import start
 
-_RECEIPT = {"file_id": "bigint", "portfolio_id": "bigint", "file_name": "string", "path": "string", "uri": "string"}
+_RECEIPT = {
+    "file_id": "bigint",
+    "portfolio_id": "bigint",
+    "file_name": "string",
+    "size": "bigint",
+    "path": "string",
+    "uri": "string",
+}
 
 
 def apply_pending_documents(
@@ -33,6 +41,7 @@ def apply_pending_documents(
     out_dir: str | None = None,
     poll_seconds: int | None = None,
     files_per_batch: int = 100_000,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Apply each complete document under ``exports_dir`` to a stored snapshot, and return the written cells.
 
@@ -50,14 +59,13 @@ def apply_pending_documents(
     def take_in(files: DataFrame, batch_id: int) -> None:
         portfolios = read_table(spark, data_dir, "portfolios")
         # After a restart a file can be on two receipts, and has gone by the time of the second.
-        present = as_exports(files.repartition(spark.sparkContext.defaultParallelism)).where("body IS NOT NULL")
-        documents = checkpointed(price_documents.parse_documents(present, portfolios))
+        spread = files.repartition(spark.sparkContext.defaultParallelism)
+        documents, entries = read_document_files(spread, portfolios, split_bytes, keep=True)
         if documents.isEmpty():
             return
 
         def apply() -> DataFrame:
-            entries = price_updates.usable_entries(price_updates.price_entries(documents))
-            parts = snapshot.parts_of(entries.select("portfolio_id").distinct())
+            parts = snapshot.parts_of(documents.where("status = 'ok'"))
             snapshot.update_cells(parts, price_updates.price_patch(snapshot.read(parts), entries), "row_id")
             return price_documents.accepted_documents(documents)
 

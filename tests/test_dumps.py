@@ -10,9 +10,21 @@ import pytest
 
 from optionbook.operators.ledger_versions import COMPARED_COLUMNS
 from optionbook.plans import books
+from optionbook.sources import csv_dumps
+from optionbook.sources.folders import PortfolioFolders
 from tests import odd_tables
 from tests.plain_files import dump_records
-from tests.support import add_file, assert_same_rows, by, files_in, sample_tables, stored_rows, utc, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    by,
+    files_in,
+    rows_of,
+    sample_tables,
+    stored_rows,
+    utc,
+    write_tables,
+)
 
 # Made-up cell texts, many of them broken on purpose.
 CELLS = {
@@ -137,3 +149,44 @@ def test_a_dump_that_was_saved_over_is_loaded_again_under_consecutive_ids(spark,
         dump.write_text("Symbol,ID,Position\n" + "".join(f"{symbol},1,SC\n" for symbol in symbols))
         books.ledger_overwrite(spark, data_dir, str(tmp_path / "out"), str(tmp_path / "books"))
         assert by("leg_id", "symbol", stored_rows(tmp_path / "out" / "ledger")) == expected
+
+
+@pytest.fixture(scope="module")
+def dump_folder(tmp_path_factory):
+    """A data folder whose dumps also lie in its folder ``books``. Some are random runs of the bytes that matter."""
+    random, root = Random(8), tmp_path_factory.mktemp("split")
+    pieces = ['"', '""', ",", ",", "\n", "\r\n", "1", "é", "\N{BYTE ORDER MARK}"]
+    contents = [dump.replace(b'""x"", ' * 5_990, b"") for dump in (odd_dump(random) for _ in range(25))]
+    contents += [("Symbol,ID,Position\n" + "".join(random.choices(pieces, k=80))).encode() for _ in range(40)]
+    contents += [b"\n" * 99, b"\n" * 99 + b"Symbol,ID,Position\nA,1,SC", b"Symbol,ID,Position\n" * 9 + b"\xff"]
+    files = [dump_file(n, n % 23, content, random.randint(1, 3)) for n, content in enumerate(contents)]
+    for file in files:
+        path = root / "books" / "dumps" / str(file["portfolio_id"]) / f"{file['file_id']}~d.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_bytes"])
+    return write_tables(root, book_files=files, trade_legs=odd_tables.legs(random))
+
+
+@pytest.mark.parametrize(("split_bytes", "archived"), [(4, False), (61, False), (17, True)])
+def test_records_and_their_numbers_are_the_same_at_any_split_size(spark, dump_folder, tmp_path, split_bytes, archived):
+    dumps = {file["file_id"]: dump_records(file) for file in stored_rows(f"{dump_folder}/book_files.parquet")}
+    books_dir = None if archived else f"{dump_folder}/books"
+    records = books.ledger_csv_ingest(spark, dump_folder, str(tmp_path), books_dir, split_bytes)
+    assert_same_rows(records, [record for dump in dumps.values() for record in dump or ()])
+    refused = by("file_id", "reason", stored_rows(tmp_path / "quarantined_files"))
+    assert refused == {n: "missing_headers" for n, dump in dumps.items() if dump is None} | {max(dumps): "not_utf8"}
+
+
+@pytest.mark.parametrize("job", [books.ledger_overwrite, books.ledger_version_diff])
+def test_split_dumps_are_loaded_and_compared_like_whole_ones(spark, dump_folder, job):
+    assert_same_rows(job(spark, dump_folder, split_bytes=29), job(spark, dump_folder))
+
+
+def test_many_tasks_read_one_dump_with_quoted_line_breaks(spark, tmp_path):
+    (tmp_path / "dumps" / "1").mkdir(parents=True)
+    records = "".join(f'A,{n},SC,"not\nB,{n},SC,""x""\n"\r\n' for n in range(20_000))
+    (tmp_path / "dumps" / "1" / "d.csv").write_bytes(f"Symbol,ID,Position,Notes\r\n{records}".encode())
+    dumps = csv_dumps.usable_dumps(PortfolioFolders(spark, str(tmp_path)).listing(), split_bytes=10_000)
+    read = csv_dumps.dump_records(dumps).selectExpr("record_no", "trade_no", "spark_partition_id() AS task")
+    assert by("record_no", "trade_no", rows := rows_of(read)) == {n: n for n in range(20_000)}
+    assert len({row["task"] for row in rows}) > 1
