@@ -74,6 +74,10 @@ def _repeat_words(words: Column) -> Column:
     )
 
 
+def _group_columns(docs: DataFrame) -> list[str]:
+    return [name for name in ("lang", "source") if name in docs.columns]
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc``, ``lang``, ``source`` and the counts that the rules rest on, for each whole text.
 
@@ -85,7 +89,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
-    group = [F.col(name).cast("string") for name in ("lang", "source")]
+    present = _group_columns(docs)
+    group = [(F.col(c) if c in present else F.lit(None)).cast("string").alias(c) for c in ("lang", "source")]
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -96,50 +101,59 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_doubled_words": F.size(F.filter("words", lambda word, place: word == F.get("words", place - 1))),
     }
     # Behind a generator, the text is split once rather than wherever its parts are used.
-    split = docs.select(doc_key("lang", "source"), *group, "text", F.inline(F.array(parts)))
+    split = docs.select(doc_key(*present), *group, "text", F.inline(F.array(parts)))
     return split.select("doc", "lang", "source", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _fences(statistics: DataFrame, signals: Sequence[Signal], reach: float, min_group: int) -> DataFrame:
-    """Each signal's ``low`` and ``high`` by ``group``: level 0 is language and source, 1 language, 2 the corpus."""
-    quartiles = [F.percentile_approx(F.expr(s.sql), [0.25, 0.75], SKETCH_ACCURACY).alias(s.name) for s in signals]
+def _fences(statistics: DataFrame, signals: Sequence[Signal], reach: float, prior_texts: float) -> DataFrame:
+    """Each signal's ``low`` and ``high`` for each ``group`` of a language and a source."""
+    sketches = [F.percentile_approx(F.expr(s.sql), [0.25, 0.75], SKETCH_ACCURACY) for s in signals]
+    quartiles = F.flatten(F.array(*sketches)).alias("quartiles")
     level = F.bit_count(F.grouping_id()).alias("level")
-    groups = statistics.rollup("lang", "source").agg(level, F.count("*").alias("n"), *quartiles)
+    groups = stored(statistics.rollup("lang", "source").agg(level, F.count("*").alias("n"), quartiles))
 
-    def fence(signal: Signal) -> Column:
-        lower, upper = F.col(signal.name)[0], F.col(signal.name)[1]
+    def drawn_towards(parent: Column) -> Column:
+        share = F.col("n") / (F.col("n") + prior_texts)
+        return F.zip_with("quartiles", parent, lambda own, wider: wider + share * (own - wider))
+
+    def fence(place: int, signal: Signal) -> Column:
+        lower, upper = F.col("quartiles")[2 * place], F.col("quartiles")[2 * place + 1]
         margin = reach * F.greatest(upper - lower, F.lit(signal.least_spread))
         low = lower - margin if signal.two_sided else F.lit(float("-inf"))
         return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
 
-    return groups.where(F.col("n") >= min_group).select(
-        F.struct("level", "lang", "source").alias("group"), F.struct(*map(fence, signals)).alias("fences")
+    language = F.struct("lang").alias("language")
+    languages = groups.where("level = 1").withColumn("overall", groups.where("level = 2").select("quartiles").scalar())
+    languages = languages.select(language, drawn_towards(F.col("overall")).alias("of_language"))
+    return (
+        groups.where("level = 0")
+        .select("*", language)
+        .join(languages, "language")
+        .select(F.struct("lang", "source").alias("group"), drawn_towards(F.col("of_language")).alias("quartiles"))
+        .select("group", F.struct(*(fence(*numbered) for numbered in enumerate(signals))).alias("fences"))
     )
 
 
 def judge_quality(
-    docs: DataFrame, signals: Sequence[Signal] = SIGNALS, reach: float = 3.0, min_group: int = 50
+    docs: DataFrame, signals: Sequence[Signal] = SIGNALS, reach: float = 3.0, prior_texts: float = 20
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its ``text_statistics``, ``base_failed``, ``outliers`` and ``kept``.
 
     A text fails the base rules with under 20 words, or over 30% of them in repeated windows. All other
-    texts set the thresholds: ``reach`` interquartile ranges beyond the quartiles. A group of fewer than
-    ``min_group`` texts takes those of its language, or else of the corpus; a smaller corpus has none.
+    texts set the thresholds: ``reach`` interquartile ranges beyond the quartiles. A group's quartiles are
+    averaged with its language's, which weigh as much as ``prior_texts`` texts, and those likewise with the
+    corpus's. So a small group mostly follows the wider one, and there is no size at which the rule changes.
     ``outliers`` names the signals beyond their thresholds. A value right on one passes.
 
     A null, empty or blank text has no words and fails the base rules. Texts of any length are measured
-    whole. A null language or source is a group like any other. Null ids and repeated rows are judged
-    like other rows. Other columns are ignored, and an empty table gives no rows.
+    whole. A null or absent language or source is a group like any other. Null ids and repeated rows are
+    judged like other rows. Other columns are ignored, and an empty table gives no rows.
     """
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     statistics = stored(text_statistics(docs)).withColumn("base_failed", base_failed)
-    fences = lookup_table(_fences(statistics.where("NOT base_failed"), signals, reach, min_group))
-    judged = statistics
-    for level, source in enumerate(["source", "string(NULL)"]):
-        group = F.expr(f"struct({level} AS level, lang, {source} AS source)")
-        judged = judged.withColumn("group", group).join(fences.toDF("group", f"fences_{level}"), "group", "left")
-    overall = fences.where("group.level = 2").agg(F.first("fences")).scalar()
-    judged, limits = judged.withColumn("limits", F.coalesce("fences_0", "fences_1", overall)), F.col("limits")
+    fences = lookup_table(_fences(statistics.where("NOT base_failed"), signals, reach, prior_texts))
+    judged = statistics.withColumn("group", F.struct("lang", "source")).join(fences, "group", "left")
+    limits = F.col("fences")
     beyond = [F.when(~F.expr(s.sql).between(limits[s.name]["low"], limits[s.name]["high"]), s.name) for s in signals]
     outliers = F.when(F.col("base_failed"), F.array()).otherwise(F.array_compact(F.array(*beyond)))
     return judged.select("doc.doc_id", *statistics.columns, outliers.alias("outliers")).withColumn(
@@ -150,4 +164,4 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     """The rows, with all their columns, that ``judge_quality`` keeps under these settings."""
     rejected = judge_quality(docs, **settings).where("NOT kept").select("doc").distinct()
-    return join_decisions(keyed_rows(docs, "lang", "source"), rejected, "doc", "left_anti").select("row.*")
+    return join_decisions(keyed_rows(docs, *_group_columns(docs)), rejected, "doc", "left_anti").select("row.*")

@@ -1,9 +1,12 @@
+import random
+
 import duckdb
+import numpy as np
 import pytest
 
 from optionbook.llm import quality_rules
 from optionbook.llm.crosscheck import TEXT_STATISTICS_SQL
-from optionbook.llm.queries import read_corpus_table
+from optionbook.llm.queries import quality_verdicts, read_corpus_table
 from tests.llm.corpus import CLASHING, documents, numbered, odd_rows, ordered, prose, tuples
 from tests.support import rows_of, sample_tables
 
@@ -44,6 +47,49 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_where_it_is_not(spark)
     assert "symbols" in outliers[2] and "symbols" in outliers[3] and outliers[4] == ["word_length"]
 
 
+@pytest.mark.parametrize("size", [5, 49, 50])
+def test_junk_is_rejected_in_a_corpus_of_any_size_even_without_languages_and_sources(spark, size):
+    texts = [prose(60, "junk").replace(" ", "## "), *(prose(60, n) for n in range(size - 1))]
+    verdicts = quality_rules.judge_quality(documents(spark, numbered(texts)).select("doc_id", "text"))
+    assert tuples(verdicts.where("NOT kept"), "doc_id") == [(0,)]
+
+
+def test_a_value_right_on_a_fence_passes(spark):
+    texts = [prose(64, n).replace("a", "#", symbols) for n, symbols in enumerate([8, 9, *[0] * 10])]
+    signal = quality_rules.Signal("symbols", "n_symbols / n_words", least_spread=1 / 16)
+    verdicts = quality_rules.judge_quality(documents(spark, numbered(texts)), [signal], reach=2)
+    assert tuples(verdicts.where("NOT kept"), "n_symbols") == [(9,)]
+
+
+def test_the_job_equals_a_model_with_exact_quartiles(spark, tmp_path):
+    draw, rows = random.Random(1), []
+    for doc_id in range(400):
+        lang, source = draw.choice(["en"] * 6 + ["de", "de", None]), draw.choice(["a"] * 9 + ["b", "b", None])
+        text = prose(60, doc_id).replace(" ", "# ", int(draw.expovariate(0.2 if source == "b" else 0.5)))
+        text = text.replace(" ", "", draw.choice([0, 0, 0, 0, 0, 12, 25]))
+        rows.append({"doc_id": doc_id, "text": text, "lang": lang, "source": source})
+
+    def signals(row):
+        words = row["text"].split()
+        return np.array([sum(map(len, words)), row["text"].count("#")]) / len(words)
+
+    def quartiles(group, wider=None):
+        own = np.quantile([signals(row) for row in group], [0.25, 0.75], axis=0, method="inverted_cdf")
+        return own if wider is None else (len(group) * own + 20 * wider) / (len(group) + 20)
+
+    expected = []
+    for lang, source in {(row["lang"], row["source"]) for row in rows}:
+        language = [row for row in rows if row["lang"] == lang]
+        group = [row for row in language if row["source"] == source]
+        lower, upper = quartiles(group, quartiles(language, quartiles(rows)))
+        margin = 3 * np.maximum(upper - lower, [0.5, 0.04])
+        fits = (all(signals(row) <= upper + margin) and signals(row)[0] >= (lower - margin)[0] for row in group)
+        expected += [(row["doc_id"], bool(kept)) for row, kept in zip(group, fits)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(quality_verdicts(spark, str(tmp_path)), "doc_id", "kept") == ordered(expected)
+    assert 0 < sum(not kept for _, kept in expected) < 100
+
+
 def test_verdicts_agree_with_the_labels(spark):
     docs, labels = (read_corpus_table(spark, sample_tables("sf0.01"), name) for name in ("documents", "labels"))
     verdicts = tuples(quality_rules.judge_quality(docs).join(labels, "doc_id"), "quality", "kept")
