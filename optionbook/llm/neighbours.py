@@ -17,10 +17,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from optionbook.llm.arrays import lists_as_rows, offsets_of, ranges
+from optionbook.llm.frames import lookup_table
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -121,25 +122,27 @@ class MultiIndex:
         return rows[apart <= np.partition(apart, at_least - 1)[at_least - 1]]
 
 
-def _comparable(queries: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The usable queries and vectors of the vectors' commonest length, and the number of such vectors."""
-    vectors = usable_vectors(vectors)
-    commonest = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, count = commonest or (0, 0)
-    fits = F.size("embedding") == size
-    return usable_vectors(queries).where(fits), vectors.where(fits), count
+def _by_length(queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """For each ``size`` of vector that both tables have, the ``count`` of vectors and its ``shards`` and ``blocks``."""
+    size, cores = F.size("embedding").alias("size"), vectors.sparkSession.sparkContext.defaultParallelism
+    counts = vectors.groupBy(size).count().join(queries.groupBy(size).agg(F.count("*").alias("asked")), "size")
+    blocks = F.expr(f"greatest(ceil(asked / {BLOCK_QUERIES}), ceil({cores} / shards))")
+    return lookup_table(counts.withColumn("shards", F.ceil(F.col("count") / SHARD_ROWS)).withColumn("blocks", blocks))
 
 
-def _search(queries: DataFrame, vectors: DataFrame, n_vectors: int, k: int, candidates: Callable) -> DataFrame:
+def _search(queries: DataFrame, vectors: DataFrame, lengths: DataFrame, k: int, candidates: Callable) -> DataFrame:
     """Rank the rows that ``candidates(shard's vectors, block's vectors)`` yields for each query of a block."""
-    n_shards = max(math.ceil(n_vectors / SHARD_ROWS), 1)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), math.ceil(cores / n_shards))
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).groupBy("shard", "block")
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            rows.groupBy("vec_id")
+            .agg(F.min("embedding").alias("embedding"))
+            .withColumn("size", F.size("embedding"))
+            .join(lengths, "size")
+            .withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {own}s)"))
+            .select("vec_id", "embedding", "size", own, F.expr(f"explode(sequence(0, {other}s - 1))").alias(other))
+            .groupBy("size", "shard", "block")
+        )
 
     def best_of_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
@@ -154,8 +157,8 @@ def _search(queries: DataFrame, vectors: DataFrame, n_vectors: int, k: int, cand
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=_MATCH)
 
     return (
-        dealt(queries, "block", n_blocks, "shard", n_shards)
-        .cogroup(dealt(vectors, "shard", n_shards, "block", n_blocks))
+        dealt(queries, "block", "shard")
+        .cogroup(dealt(vectors, "shard", "block"))
         .applyInArrow(best_of_shard, "query_id long, vec_id long, score double")
         .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
         .where(F.col("rank") <= k)
@@ -172,23 +175,27 @@ def nearest_neighbours(
     precision, ties go to the smaller id, and a query never finds its own id. Every vector is indexed. The
     codes are fitted on a sample of at most ``SHARD_ROWS`` vectors, on which the search is tuned to ``recall``.
 
-    Rows take no part if the id is null, or the vector is null, zero, not finite throughout, or not of the
-    commonest length. An id that is there several times counts once, with its smallest vector. With fewer
-    than ``k`` others, a query gets them all. Other columns are ignored, and an empty table gives no rows.
+    Rows take no part if the id is null, or the vector is null, zero or not finite throughout. A query is compared
+    with the vectors of its own length; codes for any but the commonest length are fitted on each shard. An id that
+    is there several times counts once, with its smallest vector. With fewer than ``k`` others, a query gets them
+    all. Other columns are ignored, and an empty table gives no rows.
     """
-    queries, vectors, count = _comparable(queries, vectors)
-    if not count:
+    queries, vectors = usable_vectors(queries), usable_vectors(vectors)
+    lengths = _by_length(queries, vectors)
+    commonest = lengths.orderBy(F.desc("count"), "size").first()
+    if not commonest:
         return exact_neighbours(queries, vectors, k)
-    draw = F.xxhash64("vec_id", F.lit(seed))
-    sample = vectors.where(F.pmod(draw, F.lit(max(count // (2 * SHARD_ROWS), 1))) == 0)
-    sample = (vectors if sample.isEmpty() else sample).orderBy(draw, "embedding").limit(SHARD_ROWS).toArrow()
-    coder = fit_coder(lists_as_rows(sample["embedding"]), k, recall, n_bits, seed)
+    usual, draw = vectors.where(F.size("embedding") == commonest["size"]), F.xxhash64("vec_id", F.lit(seed))
+    sample = usual.where(F.pmod(draw, F.lit(max(commonest["count"] // (2 * SHARD_ROWS), 1))) == 0)
+    sample = (usual if sample.isEmpty() else sample).orderBy(draw, "embedding").limit(SHARD_ROWS).toArrow()
+    usual_coder = fit_coder(lists_as_rows(sample["embedding"]), k, recall, n_bits, seed)
 
     def near_codes(shard: np.ndarray, block: np.ndarray):
+        coder = usual_coder if shard.shape[1] == len(usual_coder.mean) else fit_coder(shard, k, recall, n_bits, seed)
         index = MultiIndex(coder.codes(shard))
         return ((query, index.search(code, coder.n_candidates)) for query, code in zip(block, coder.codes(block)))
 
-    return _search(queries, vectors, count, k, near_codes)
+    return _search(queries, vectors, lengths, k, near_codes)
 
 
 def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -197,7 +204,8 @@ def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Dat
     def all_rows(shard: np.ndarray, block: np.ndarray):
         return ((query, np.arange(len(shard))) for query in block)
 
-    return _search(*_comparable(queries, vectors), k, all_rows)
+    queries, vectors = usable_vectors(queries), usable_vectors(vectors)
+    return _search(queries, vectors, _by_length(queries, vectors), k, all_rows)
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from optionbook.llm import neighbours
-from optionbook.llm.queries import read_corpus_table
+from optionbook.llm.queries import embedding_neighbours, read_corpus_table
 from tests.llm.corpus import tuples
-from tests.support import sample_tables
+from tests.support import sample_tables, stored_rows
 
 
 def vectors(spark, rows):
@@ -50,12 +50,32 @@ def test_the_search_widens_for_vectors_whose_lengths_matter(spark):
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (4, [1.0, 3.0]), (3, [1.0, -3.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0])]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     table = vectors(spark, [*usable, *enumerate(odd, 10), (None, [1.0, 0.0])])
     found = neighbours.nearest_neighbours(table.where("vec_id = 1 OR vec_id >= 10"), table)
     assert tuples(found, *found.columns) == [(1, 1, 2, 0.0), (1, 2, 3, 3.0), (1, 3, 4, 3.0)]
 
 
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [4.0, 0.0]), (100, [1.0, 0.0, 0.0]), (101, [1.0, 0.0, 2.0])]
+    table = vectors(spark, [*rows, (9, [1.0])])
+    found = neighbours.nearest_neighbours(table.where("vec_id IN (1, 9, 100)"), table)
+    assert tuples(found, *found.columns) == [(1, 1, 2, 1.0), (1, 2, 3, 3.0), (100, 1, 101, 2.0)]
+
+
+def test_the_job_finds_what_plain_distances_find(spark):
+    data_dir = sample_tables("sf0.1")
+    by_id = {row["vec_id"]: row["embedding"] for row in stored_rows(f"{data_dir}/embeddings.parquet")}
+    exact = {
+        (query, other)
+        for query in by_id
+        if query % 100 == 0
+        for _, other in sorted((math.dist(by_id[query], by_id[other]), other) for other in by_id.keys() - {query})[:10]
+    }
+    found = tuples(embedding_neighbours(spark, data_dir), "query_id", "vec_id")
+    assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.95 * len(exact)
+
+
 def test_many_copies_of_one_vector(spark):
     table = vectors(spark, ((vec_id, [2.0, 1.0]) for vec_id in range(300)))
     found = neighbours.nearest_neighbours(table.where("vec_id = 1"), table, k=3)
