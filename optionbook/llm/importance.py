@@ -67,11 +67,11 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, prior: float = 10.0) -> np.n
     return np.log((target + pseudo_counts * raw_model) / (target.sum() + pseudo_counts) / raw_model)
 
 
-def importance_weights(docs: DataFrame, ratios: np.ndarray, example_tokens: int = 1024) -> DataFrame:
+def importance_weights(docs: DataFrame, ratios: np.ndarray, example_tokens: int | None = None) -> DataFrame:
     """``doc``, ``n_tokens`` and ``log_weight`` of each row.
 
-    The weight is that of ``example_tokens`` tokens like those of the whole text. Unscaled, it would grow
-    exponentially with the length, and length would decide the draw.
+    The weight is the likelihood ratio of the whole text, so it grows with the length of a text that resembles the
+    target. Given ``example_tokens``, it is instead that of so many tokens like the text's.
     """
     table = docs.sparkSession.sparkContext.broadcast(ratios)
 
@@ -79,7 +79,8 @@ def importance_weights(docs: DataFrame, ratios: np.ndarray, example_tokens: int
         for batch in text_slices(batches):
             counts, buckets = _features(batch, len(table.value))
             sums = np.bincount(owners(counts), table.value[buckets].sum(axis=0), len(batch))
-            weights = pa.array(sums * example_tokens / np.maximum(counts, 1), pa.float64(), mask=counts == 0)
+            scale = example_tokens / np.maximum(counts, 1) if example_tokens else 1
+            weights = pa.array(sums * scale, pa.float64(), mask=counts == 0)
             yield pa.record_batch({"doc": batch["doc"], "n_tokens": counts, "log_weight": weights})
 
     texts = keyed_texts(docs)
@@ -95,7 +96,14 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return drawn.withColumns({"kept": kept, "draw": F.col("draw") + 1}).drop("key")
 
 
-def resample(docs: DataFrame, target: DataFrame, k: int, n_buckets: int = N_BUCKETS, seed: int = 0) -> DataFrame:
+def resample(
+    docs: DataFrame,
+    target: DataFrame,
+    k: int,
+    n_buckets: int = N_BUCKETS,
+    seed: int = 0,
+    example_tokens: int | None = None,
+) -> DataFrame:
     """One row per row of ``docs``: ``doc``, ``doc_id``, ``n_tokens``, ``log_weight``, ``draw`` and ``kept``.
 
     Both models are counted on all of their texts, whatever their length. The noise comes from a hash, so
@@ -104,5 +112,5 @@ def resample(docs: DataFrame, target: DataFrame, k: int, n_buckets: int = N_BUCK
     id, null first. Other columns are ignored, and an empty table gives no rows.
     """
     ratios = log_ratios(count_features(target, n_buckets), count_features(docs, n_buckets))
-    drawn = gumbel_top_k(importance_weights(docs, ratios), k, seed)
+    drawn = gumbel_top_k(importance_weights(docs, ratios, example_tokens), k, seed)
     return drawn.select("doc", "doc.doc_id", "n_tokens", "log_weight", "draw", "kept")

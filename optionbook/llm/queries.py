@@ -52,13 +52,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: DataDir, tokenizer_dir: str |
     )
 
 
-def importance_sample(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Draw the documents that resemble those labelled good, in the share that the labels say is good."""
+def importance_sample(spark: SparkSession, data_dir: DataDir, k: int | None = None) -> DataFrame:
+    """Draw ``k`` documents that resemble those labelled good.
+
+    By default, ``k`` is the share of the corpus that the labels say is good. Without any labels that is all of it.
+    """
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     good = F.col("quality") == 1
-    share = labels.agg(F.coalesce(F.avg(good.cast("double")), F.lit(1.0))).first()[0]
+    if k is None:
+        k = round(labels.agg(F.coalesce(F.avg(good.cast("double")), F.lit(1.0))).first()[0] * docs.count())
     target = join_decisions(docs.select("doc_id", "text"), labels.where(good).select("doc_id"), "doc_id", "left_semi")
-    return resample(docs, target, round(share * docs.count())).drop("doc")
+    return resample(docs, target, k).drop("doc")
 
 
 def source_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
