@@ -18,41 +18,57 @@ from optionbook.llm.line_dedup import remove_repeated_lines
 from optionbook.llm.minhash import MinHash
 from optionbook.llm.mixing import mix
 from optionbook.llm.near_duplicates import drop_near_duplicates
-from optionbook.llm.quality_rules import drop_low_quality
+from optionbook.llm.quality_rules import MIN_WORDS, drop_low_quality
 from optionbook.llm.queries import BYTE_RANKS, MIX, vocabulary_file
 from optionbook.sources.storage import Run
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which include null and empty texts. Repeated rows stay."""
+    """Drop the documents that the quality rules reject, which include null and empty texts.
+
+    A text of any length is measured whole, and a value right on a threshold passes. Repeated rows fare alike.
+    """
     return drop_low_quality(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, update ``n_chars`` where a text shrank, and drop those left without a word.
+    """Delete repeated runs of lines, update ``n_chars`` where a text shrank, and drop the stubs that this leaves.
 
-    A row that loses nothing stays as it is, also with a null or empty text. Repeated rows fare alike.
+    A stub has fewer words than the quality rules ask for. A row that loses nothing stays as it is, also with a
+    null or empty text. A text of any length is searched whole. The smallest id keeps a line, and repeated rows
+    fare alike.
     """
     cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     shrank = F.col("removed_bytes") > 0
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         results["n_chars"] = F.when(shrank, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unwrapped(cut.where(~shrank | F.col("text").rlike(WORD)), **results)
+    is_stub = shrank & (F.regexp_count("text", F.lit(WORD)) < MIN_WORDS)
+    return unwrapped(cut.where(~is_stub), **results)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row of the smallest id in each group of copies and near copies. Texts without words all stay."""
+    """Keep the row of the smallest id in each group of copies and near copies.
+
+    Null and empty texts all stay. A text of any length is compared whole, and one of repeated rows stays.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, to meet the sources' weights. Texts without words go."""
+    """Take each document up to twice, under its own id, to meet the sources' weights.
+
+    Null and empty texts go. A text of any length is taken whole or not at all, and a null source is one like any
+    other. Repeated rows each count.
+    """
     return mix(docs, **MIX)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` for every row, repeated ones too. A null text has no tokens."""
+    """``doc_id``, ``token_ids`` and ``n_tokens`` for every row, repeated ones too.
+
+    A null or empty text has no tokens, and one of any length is encoded whole. Other columns are left out.
+    """
     encoded = bpe.encode(docs, bpe.read_ranks(vocabulary_file(BYTE_RANKS)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

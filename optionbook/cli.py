@@ -28,6 +28,7 @@ _OPTIONS: dict[str, dict] = {
     "scopes": {"nargs": "+"},
     "steps": {"nargs": "+"},
     "days": {"type": int},
+    "k": {"type": int},
     "part_rows": {"type": int},
     "split_bytes": {"type": int, "help": "larger files are read by several tasks"},
     "batch_size": {"type": int},
