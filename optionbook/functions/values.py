@@ -29,6 +29,17 @@ def once(costly: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(costly), use), 0)
 
 
+def replace_matches(text: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
+    """The text with ``change(match)`` in place of each match of a pattern, which must not match nothing."""
+
+    def replaced(whole: Column) -> Column:
+        changed = F.transform(F.regexp_extract_all(whole, F.lit(pattern), 0), change)
+        pieces = F.zip_with(F.split(whole, pattern), changed, lambda gap, new: F.concat_ws("", gap, new))
+        return F.when(whole.rlike(pattern), F.array_join(pieces, "")).otherwise(whole)
+
+    return once(text, replaced)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text fits the pattern; unlike ``$``, this lets no final line break through."""
     return text.rlike(rf"\A(?:{pattern})\z")

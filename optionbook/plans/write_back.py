@@ -6,11 +6,12 @@ in ``out_dir`` and differ from them only in the cells that the job writes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from optionbook.functions.cell_references import MAX_SHEET_ROWS
 from optionbook.operators import edits, updates
 from optionbook.operators.closeout import POSITION_COLUMNS, match_positions
 from optionbook.operators.keyed import look_up, measured, number_in_sheet_order
@@ -23,9 +24,9 @@ from optionbook.sources import workbooks
 from optionbook.sources.folders import PortfolioFolders, read_portfolio_books
 from optionbook.sources.price_documents import read_documents
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET, SNAPSHOT_REQUIRED, TABLES
+from optionbook.sources.sheet_copies import with_cells_written, with_tables_replaced
 from optionbook.sources.storage import Run, side_by_side
 from optionbook.sources.tables import DataDir, read_table
-from optionbook.sources.xlsx import MAX_SHEET_ROWS
 
 _ROLE_TABLES = {"ledger": "trade_legs", "snapshot": "snapshot_rows"}
 
@@ -68,7 +69,8 @@ class EditedBooks:
     def write_copies(self, patch: DataFrame) -> DataFrame:
         """Copy every usable book with the patch, keyed by ``row_id``, written in. Returns the cells written."""
         placed = patch.join(self.rows.select("row_id", "file_id", "sheet_row"), "row_id").drop("row_id")
-        return self._write(self._originals, workbooks.cells_to_write(placed, self.usable, self._columns))
+        cells = workbooks.cells_to_write(placed, self.usable, self._columns)
+        return self._write(with_cells_written, self._originals, cells)
 
     def replace_tables(self, rows: DataFrame, key: str) -> DataFrame:
         """Copy the books with their portfolio's ``rows`` for a table. Returns those whose sheet is too short."""
@@ -80,20 +82,22 @@ class EditedBooks:
             "file_id", "int(first_row - 1 + place) AS sheet_row", *self._columns
         )
         cells = workbooks.cells_to_write(placed, self.usable, self._columns).where("content IS NOT NULL")
-        self._write(self._originals.join(books.where(fits), ["portfolio_id", "file_id"]), cells)
-        return books.where(~fits).selectExpr("portfolio_id", "file_id", "'too_many_rows' AS reason")
+        self._write(with_tables_replaced, self._originals.join(books.where(fits), ["portfolio_id", "file_id"]), cells)
+        left_out = books.join(self._copied(), "portfolio_id", "left_anti")
+        return left_out.selectExpr("portfolio_id", "file_id", "'too_many_rows' AS reason")
 
-    def _write(self, books: DataFrame, cells: DataFrame) -> DataFrame:
+    def _write(self, copy: Callable[..., DataFrame], books: DataFrame, cells: DataFrame) -> DataFrame:
         cells = self._run.table(f"{self._role}_writes", cells)
-        self._run.table(f"{self._role}_copies", lambda: self._copies.write(workbooks.with_cells_written(books, cells)))
+        self._run.table(f"{self._role}_copies", lambda: self._copies.write(copy(books, cells)))
         return cells
 
+    def _copied(self) -> DataFrame:
+        return self._run.spark.read.parquet(self._run.path(f"{self._role}_copies")).select("portfolio_id", "uri")
+
     def read_copies(self) -> DataFrame:
         """The copies' table rows, under the ``file_id`` of their originals."""
-        spark = self._run.spark
-        copies = spark.read.parquet(self._run.path(f"{self._role}_copies")).select("portfolio_id", "uri")
         places = measured(self._originals.select("portfolio_id", "file_id", "sheet_name", "table_name"))
-        books = copies.join(places, "portfolio_id").repartition(spark.sparkContext.defaultParallelism)
+        books = self._copied().join(places, "portfolio_id").repartition(self._run.spark.sparkContext.defaultParallelism)
         return self._typed(self._extract(books))
 
 

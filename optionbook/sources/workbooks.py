@@ -1,31 +1,24 @@
 """Saved workbooks as a source and a sink: finding them, and their tables and named values.
 
-``files`` has the columns of ``book_files``. A task opens one workbook at a time, and a workbook that
-cannot be read gives a row with a ``reason`` instead of failing the job.
+``files`` has the columns of ``book_files``. A workbook that cannot be read gives a row with a ``reason``
+instead of failing the job.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from optionbook.functions.cell_references import MAX_SHEET_ROWS, column_number, row_number
 from optionbook.functions.market_time import MARKET_ZONE, SECONDS_PER_DAY, from_wall_seconds
 from optionbook.functions.values import from_text, to_date, to_integer, to_number
 from optionbook.operators.keyed import measured
-from optionbook.session import ship_with_tasks
-from optionbook.sources.folders import with_bytes
 from optionbook.sources.schemas import LEDGER_REQUIRED, SNAPSHOT_REQUIRED, header_of
+from optionbook.sources.sheet_cells import OpenBooks
 from optionbook.sources.storage import checkpointed
-from optionbook.sources.xlsx import MAX_SHEET_ROWS, Workbook
-from optionbook.sources.xlsx_writer import SheetCopy, Value
-
-ship_with_tasks(__name__)
 
 # For each kind of workbook, the sheet and the table to read, as expressions over ``portfolios``.
 TABLE_PLACES = {
@@ -38,7 +31,10 @@ _REQUIRED = {"ledger": LEDGER_REQUIRED, "snapshot": SNAPSHOT_REQUIRED}
 # first and last day of the years 1 to 9999.
 _UNIX_EPOCH, _EPOCH_1904, _FIRST_SERIAL, _LAST_SERIAL = 25_569, 1_462, -693_593, 2_958_465
 _EPOCH_SHIFT = f"IF(from_1904, {_EPOCH_1904}, 0)"
-_BATCH_ROWS = 10_000
+
+_FILE = ["file_id", "portfolio_id"]
+_UNREADABLE = "IF(detail IS NULL, NULL, 'unreadable') AS reason"
+_ONE_CELL = r"\A\s*(?:'((?:[^']|'')+)'|([^'!]+))!(\$?[A-Za-z]{1,3}\$?[0-9]+)(?::\3)?\s*\z"
 
 
 def find_workbooks(portfolios: DataFrame, files: DataFrame, roles: Sequence[str] = tuple(TABLE_PLACES)) -> DataFrame:
@@ -70,29 +66,20 @@ def chosen_books(files: DataFrame, choice: DataFrame, portfolios: DataFrame, rol
     return files.join(measured(chosen), ["portfolio_id", "file_id"])
 
 
-def _per_workbook(
-    books: DataFrame, arguments: Sequence[str], read: Callable[..., list[dict]], fields: str
-) -> DataFrame:
-    """The rows that ``read(workbook, *arguments)`` gives for each file, or one that says why it failed."""
-    schema = StructType.fromDDL(f"file_id bigint, portfolio_id bigint, reason string, detail string, {fields}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for values in zip(*batch.columns):
-                file_id, portfolio_id, content, *others = (value.as_py() for value in values)
-                try:
-                    found = read(Workbook(content), *others)
-                except Exception as error:
-                    found = [{"reason": "unreadable", "detail": f"{type(error).__name__}: {error}"}]
-                rows += ({"file_id": file_id, "portfolio_id": portfolio_id, **row} for row in found)
-                if len(rows) >= _BATCH_ROWS:
-                    yield from pa.Table.from_pylist(rows, arrow_schema).to_batches(_BATCH_ROWS)
-                    rows = []
-            yield from pa.Table.from_pylist(rows, arrow_schema).to_batches(_BATCH_ROWS)
-
-    return with_bytes(books).select("file_id", "portfolio_id", "file_bytes", *arguments).mapInArrow(read_each, schema)
+def _value_of(cell: Column) -> Column:
+    """A cell's ``text`` and whether it ``is_number``, or null if it is blank or an error."""
+    value = F.struct(cell["text"].alias("text"), (cell["kind"] == "number").alias("is_number"))
+    return F.when(cell["kind"] != "error", value)
+
+
+def _body_rows(opened: OpenBooks, tables: DataFrame) -> DataFrame:
+    """The tables' columns with each sheet row below the header and its ``row_pos``, also those that are not stored."""
+    sheet = ["book", "sheet_name"]
+    stored = opened.rows.join(tables, sheet).where("sheet_row <= extent.bottom")
+    places = tables.selectExpr(*sheet, "table_name", "explode(sequence(extent.top, extent.bottom)) AS sheet_row")
+    left_out = places.join(opened.rows, [*sheet, "sheet_row"], "left_anti").join(tables, [*sheet, "table_name"])
+    rows = stored.unionByName(left_out.withColumn("is_hidden", F.lit(False)), allowMissingColumns=True)
+    return rows.selectExpr("*", "sheet_row - extent.top - 1L AS row_pos").where("row_pos >= 0")
 
 
 def extract_tables(
@@ -105,44 +92,39 @@ def extract_tables(
     ``reason`` why the book is unusable. Use ``table_rows`` and ``table_files`` to part them. With
     ``with_own_columns``, a row's cells under any other header are kept as text in the map ``own_columns``.
     """
-    headers, needed = [header_of(name) for name in columns], [header_of(name) for name in required]
-
-    def extract(book: Workbook, sheet: str, table: str) -> list[dict]:
-        if sheet not in book.sheets:
-            return [{"reason": "missing_sheet", "detail": sheet}]
-        if not (extent := book.tables(sheet).get(table)):
-            return [{"reason": "missing_table", "detail": table}]
-        (header_row, *body), column_numbers = extent
-        blank = {"from_1904": book.counts_days_from_1904, "is_hidden": False}
-        rows = {number: {"row_pos": position, "sheet_row": number, **blank} for position, number in enumerate(body)}
-        places = {}
-        for number, is_hidden, cells in book.rows(sheet):
-            if number == header_row:
-                places = {cells[column].text: column for column in reversed(column_numbers) if cells.get(column)}
-            elif number in rows:
-                rows[number].update(is_hidden=is_hidden, cells=[cells.get(places.get(header)) for header in headers])
-                if with_own_columns:
-                    own = ((header, cells.get(column)) for header, column in places.items() if header not in headers)
-                    rows[number]["own_columns"] = [(header, cell.text) for header, cell in own if cell]
-        if missing := [header for header in needed if header not in places]:
-            return [{"reason": "missing_headers", "detail": ", ".join(missing)}]
-        layout = {"first_row": header_row + 1, "sheet_columns": [places.get(header) for header in headers]}
-        return [{**layout, **blank, "selection": book.selection(sheet)}, *rows.values()]
-
-    fields = (
-        "first_row int, sheet_columns array<int>, selection string, from_1904 boolean, "
-        "own_columns map<string, string>, "
-        "row_pos bigint, sheet_row int, is_hidden boolean, cells array<struct<text: string, is_number: boolean>>"
+    headers, needed = (F.lit(list(map(header_of, names))).cast("array<string>") for names in (columns, required))
+    place = F.transform(headers, lambda header: F.nullif(F.array_position("headers", header), F.lit(0)).cast("int"))
+    fault = """CASE WHEN detail IS NOT NULL THEN array('unreadable', detail)
+        WHEN size(sheets) = 0 THEN array('missing_sheet', sheet_name)
+        WHEN extent IS NULL THEN array('missing_table', table_name)
+        WHEN size(missing) > 0 THEN array('missing_headers', array_join(missing, ', ')) END AS fault"""
+    opened = OpenBooks(books)
+    layouts = (
+        opened.books.selectExpr("*", "get(filter(tables, t -> t.table_name = table_name), 0) AS table")
+        .select("*", "table.extent", "table.headers")
+        .withColumns({"missing": F.array_except(needed, "headers"), "places": place})
+        .selectExpr("*", fault, "transform(places, place -> extent.left + place - 1) AS sheet_columns")
     )
-    return _per_workbook(books, ["sheet_name", "table_name"], extract, fields)
+    found = ["extent.top + 1 AS first_row", "sheet_columns", "get(sheets, 0).selection AS selection", "from_1904"]
+    files = layouts.selectExpr(*_FILE, "fault[0] AS reason", "fault[1] AS detail", *found)
+
+    def own_cell(header: Column, index: Column) -> Column:
+        text = _value_of(F.get("cells", F.col("extent.left") + index - 1))["text"]
+        is_own = text.isNotNull() & ~F.array_contains(headers, header) & (F.array_position("headers", header) > index)
+        return F.when(is_own, F.struct(header, text))
+
+    own_cells = F.when(F.lit(with_own_columns), F.array_compact(F.transform("headers", own_cell)))
+    rows = _body_rows(opened, layouts.where("fault IS NULL")).select(
+        *(*_FILE, "from_1904", "row_pos", "sheet_row", "is_hidden"),
+        F.map_from_entries(own_cells).alias("own_columns"),
+        F.transform("sheet_columns", lambda column: _value_of(F.get("cells", column - 1))).alias("cells"),
+    )
+    return files.unionByName(rows, allowMissingColumns=True)
 
 
 def selected_areas(selection: Column, sheet_column: Column) -> Column:
     """The rows in which a saved selection meets one column, as the ``selected_areas`` of ``portfolios``."""
 
-    def column_number(letters: Column) -> Column:
-        return F.aggregate(F.split(letters, ""), F.lit(0), lambda number, letter: number * 26 + F.ascii(letter) - 64)
-
     def meets_column(area: Column) -> Column:
         columns = F.transform(F.regexp_extract_all(area, F.lit("[A-Z]{1,3}"), 0), column_number)
         return (F.size(columns) == 0) | sheet_column.between(F.array_min(columns), F.array_max(columns))
@@ -214,41 +196,28 @@ def _all_workbooks(files: DataFrame) -> DataFrame:
 
 def list_tables(files: DataFrame) -> DataFrame:
     """One row per named table of each workbook among the files, or one with a ``reason`` if it has none to show."""
+    tables = OpenBooks(_all_workbooks(files)).books.select("*", F.inline_outer("tables"))
+    reason = "CASE WHEN detail IS NOT NULL THEN 'unreadable' WHEN extent IS NULL THEN 'missing_table' END AS reason"
+    place = ["sheet_name", "table_name", "extent.top AS header_row", "extent.bottom - extent.top AS table_rows"]
+    return tables.selectExpr(*_FILE, reason, "detail", *place, "array_compact(headers) AS headers")
 
-    def describe(book: Workbook) -> list[dict]:
-        tables = []
-        for sheet in book.sheets:
-            for name, (rows, columns) in book.tables(sheet).items():
-                cells = next((row.cells for row in book.rows(sheet) if row.number == rows[0]), {})
-                headers = [cells[column].text for column in columns if cells.get(column)]
-                extent = {"header_row": rows[0], "table_rows": len(rows) - 1}
-                tables.append({"sheet_name": sheet, "table_name": name, **extent, "headers": headers})
-        return tables or [{"reason": "missing_table"}]
 
-    fields = "sheet_name string, table_name string, header_row int, table_rows int, headers array<string>"
-    return _per_workbook(_all_workbooks(files), [], describe, fields)
+def extract_all_tables(files: DataFrame) -> DataFrame:
+    """Each row of every named table with its ``headers`` and ``cells``, and one without a ``row_pos`` per table.
 
+    A number whose style shows a date is of ``kind`` date. An unreadable file has a row with its ``reason``.
+    """
 
-def extract_all_tables(files: DataFrame) -> DataFrame:
-    """Each row of every named table with its ``headers`` and ``cells``, or a file's ``reason`` for having none."""
-
-    def extract(book: Workbook) -> list[dict]:
-        found = []
-        for sheet in book.sheets:
-            tables = book.tables(sheet)
-            stored = {row.number: row.cells for row in book.rows(sheet, book.typed_value)} if tables else {}
-            for name, (rows, columns) in tables.items():
-                header, *body = ([stored.get(row, {}).get(column) for column in columns] for row in rows)
-                table = {"sheet_name": sheet, "table_name": name, "from_1904": book.counts_days_from_1904}
-                table["headers"] = [cell and cell.text for cell in header]
-                found += [table, *(table | {"row_pos": place, "cells": cells} for place, cells in enumerate(body))]
-        return found
-
-    fields = (
-        "sheet_name string, table_name string, from_1904 boolean, headers array<string>, "
-        "row_pos bigint, cells array<struct<kind: string, text: string>>"
-    )
-    return _per_workbook(_all_workbooks(files), [], extract, fields)
+    def cell_in(column: Column) -> Column:
+        cell = F.get("cells", column - 1)
+        is_date = (cell["kind"] == "number") & F.get("date_styles", cell["style"])
+        return F.struct(F.when(is_date, "date").otherwise(cell["kind"]).alias("kind"), cell["text"].alias("text"))
+
+    opened, described = OpenBooks(_all_workbooks(files)), [*_FILE, "sheet_name", "table_name", "from_1904", "headers"]
+    tables = opened.books.select("*", F.inline_outer("tables"))
+    cells = F.transform(F.sequence("extent.left", "extent.right"), cell_in).alias("cells")
+    rows = _body_rows(opened, tables).select(*described, "row_pos", cells)
+    return tables.selectExpr(*described, _UNREADABLE, "detail").unionByName(rows, allowMissingColumns=True)
 
 
 def table_cells(extracted: DataFrame) -> DataFrame:
@@ -292,24 +261,21 @@ def load_table(files: DataFrame, workbook: str, sheet: str, table: str) -> DataF
 
 def extract_named_values(files: DataFrame) -> DataFrame:
     """One row per defined name of each workbook among the files, or one with a ``reason`` if it is unreadable."""
-
-    def extract(book: Workbook) -> list[dict]:
-        targets = {(scope, name): target for scope, name, target in book.defined_names()}
-        wanted_rows = {target[:2] for target in targets.values() if target}
-        cells = {
-            (sheet, row.number, column): cell
-            for sheet in {sheet for sheet, _ in wanted_rows}
-            for row in book.rows(sheet)
-            if (sheet, row.number) in wanted_rows
-            for column, cell in row.cells.items()
-        }
-        return [
-            {"scope_sheet": scope, "defined_name": name, "is_cell": bool(target), "cell": cells.get(target)}
-            for (scope, name), target in targets.items()
-        ]
-
-    fields = "scope_sheet string, defined_name string, is_cell boolean, cell struct<text: string, is_number: boolean>"
-    return _per_workbook(_all_workbooks(files), [], extract, fields).select(
+    opened = OpenBooks(_all_workbooks(files))
+    quoted, plain, address = (F.regexp_extract("_VALUE", _ONE_CELL, group) for group in (1, 2, 3))
+    named_sheet = F.lower(F.concat(F.replace(quoted, F.lit("''"), F.lit("'")), plain))
+    sheet = F.get(F.filter("sheets.sheet_name", lambda name: F.lower(name) == named_sheet), 0)
+    names = measured(
+        opened.books.selectExpr("*", "inline_outer(IF(detail IS NULL, workbook.definedNames.definedName, NULL))")
+        .where("_name IS NOT NULL OR detail IS NOT NULL")
+        .withColumn("scope_sheet", F.expr("coalesce(get(workbook.sheets.sheet, _localSheetId)._name, '')"))
+        .select("book", *_FILE, "detail", "scope_sheet", "_name", sheet.alias("sheet_name"), address.alias("address"))
+        .withColumn("sheet_row", row_number(F.col("address")))
+    )
+    place = ["book", "sheet_name", "sheet_row"]
+    found = names.join(opened.rows.join(names, place, "left_semi"), place, "left")
+    found = found.selectExpr("*", _UNREADABLE, "_name AS defined_name", "sheet_name IS NOT NULL AS is_cell")
+    return found.withColumn("cell", _value_of(F.get("cells", column_number(F.col("address")) - 1))).select(
         "file_id",
         "scope_sheet",
         "defined_name",
@@ -348,28 +314,3 @@ def cells_to_write(patch: DataFrame, books: DataFrame, columns: Mapping[str, str
             cells.append(cell.cast("struct<sheet_column: int, content: string, kind: string>"))
     placed = patch.join(books, "file_id").select("file_id", "sheet_row", F.inline(F.array(*cells)))
     return placed.where("sheet_column IS NOT NULL")
-
-
-def with_cells_written(books: DataFrame, cells: DataFrame) -> DataFrame:
-    """Copies of the books with ``cells_to_write`` put into their ``sheet_name``; one without content is cleared.
-
-    If the books have a ``row_count``, the cells replace all rows of their table, which is resized to that.
-    A book's cells travel as one list, which the size of a worksheet bounds.
-    """
-
-    def write(book: Workbook, folder: str, name: str, sheet: str, writes: list[dict] | None, *resize) -> list[dict]:
-        values, copy = defaultdict(dict), SheetCopy(book, sheet)
-        for cell in writes or ():
-            values[cell["sheet_row"]][cell["sheet_column"]] = Value(cell["content"], cell["kind"])
-        content = copy.with_table_rows(*resize, values) if resize else copy.with_values(values)
-        return [{"folder": folder, "file_name": name, "file_bytes": content}]
-
-    writes = F.collect_list(F.struct("sheet_row", "sheet_column", "content", "kind")).alias("writes")
-    spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, "file_id")
-    books = books.join(spread.groupBy("file_id").agg(writes), "file_id", "left")
-    arguments = ["folder", "file_name", "sheet_name", "writes"]
-    arguments += ["table_name", "row_count"] if "row_count" in books.columns else []
-    failure = F.raise_error(F.concat_ws(" ", F.lit("Could not write to workbook"), "file_id", "detail"))
-    return _per_workbook(books, arguments, write, "folder string, file_name string, file_bytes binary").select(
-        "file_id", "portfolio_id", "folder", "file_name", F.coalesce("file_bytes", failure).alias("file_bytes")
-    )

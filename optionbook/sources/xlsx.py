@@ -1,7 +1,7 @@
-"""Just enough of the Office Open XML format for a task to get cells out of one workbook.
+"""Unzipping workbooks into rows of XML, and zipping changed XML back in. All that is in the XML is left to Spark.
 
-Cells come out as stored, as text with a flag for numbers; typing them is left to Spark. Formulas
-give their cached value and are never evaluated.
+A task follows the archive's index to find the parts. It streams worksheets and the list of shared strings in
+chunks of whole elements, so neither is ever held in one piece.
 """
 
 from __future__ import annotations
@@ -9,184 +9,161 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-from collections.abc import Callable, Iterator
-from functools import cached_property
-from typing import NamedTuple
-from xml.etree.ElementTree import Element, fromstring, iterparse
-from zipfile import ZipFile
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from xml.etree.ElementTree import fromstring
+from zipfile import ZIP_DEFLATED, ZipFile
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_SHEET_ROWS = 1_048_576
-MAX_SHEET_COLUMNS = 16_384
-
-_TRUE = ("1", "true")
-_ONE_CELL = re.compile(r"(?:'((?:[^']|'')+)'|([^'!]+))!(\$?[A-Za-z]{1,3}\$?[0-9]+)(?::\3)?")
-_ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
-
-# The ids of the built-in number formats for dates and times.
-_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
-_LITERAL_IN_FORMAT = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
-
-
-class Cell(NamedTuple):
-    text: str
-    is_number: bool
-
-
-class TypedCell(NamedTuple):
-    """A cell's ``kind`` by itself alone: blank, error, boolean, text, date or number, and its stored text."""
-
-    kind: str
-    text: str | None
-
-
-class Row(NamedTuple):
-    number: int
-    is_hidden: bool
-    cells: dict[int, Cell | TypedCell | None]
-
-
-def column_number(address: str) -> int:
-    number = 0
-    for letter in address.strip("$0123456789").upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def column_letters(number: int) -> str:
-    return column_letters((number - 1) // 26) + chr(ord("A") + (number - 1) % 26) if number > 0 else ""
-
-
-def _row_and_column(address: str) -> tuple[int, int]:
-    return int(re.search(r"[0-9]+", address)[0]), column_number(address)
-
-
-def _unescaped(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
-
-
-class Workbook:
-    """One saved ``.xlsx`` or ``.xlsm`` file."""
-
-    def __init__(self, content: bytes):
-        self.archive = ZipFile(io.BytesIO(content))
-        (main,) = self.related("", "officeDocument").values()
-        self.main, self.styles_part = main, next(iter(self.related(main, "styles").values()), None)
-        self._book = fromstring(self.archive.read(main))
-        self._ns = self._book.tag.removesuffix("workbook")
-        parts = self.related(main, "worksheet")
-        self._tabs = {
-            sheet.get("name"): next(parts.get(value) for key, value in sheet.items() if key.endswith("}id"))
-            for sheet in self._book.iter(f"{self._ns}sheet")
-        }
-        self.sheets = {name: part for name, part in self._tabs.items() if part}
-        self._strings = [
-            self._joined_runs(item)
-            for part in self.related(main, "sharedStrings").values()
-            for item in fromstring(self.archive.read(part)).iter(f"{self._ns}si")
-        ]
-
-    def related(self, part: str, kind: str) -> dict[str, str]:
-        """The parts of one kind that a part links to, by the link's id."""
-        folder, name = posixpath.split(part)
-        listing = posixpath.join(folder, "_rels", f"{name}.rels")
-        links = fromstring(self.archive.read(listing)) if listing in self.archive.namelist() else ()
-        return {
-            link.get("Id"): posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
-            for link in links
-            if link.get("Type").endswith(f"/{kind}")
-        }
-
-    def _joined_runs(self, item: Element) -> str:
-        runs = [item, *item.findall(f"{self._ns}r")]
-        return _unescaped("".join(run.findtext(f"{self._ns}t", "") for run in runs))
-
-    def _value(self, cell: Element) -> Cell | None:
-        kind = cell.get("t", "n")
-        if kind == "inlineStr":
-            item = cell.find(f"{self._ns}is")
-            return None if item is None else Cell(self._joined_runs(item), False)
-        stored = cell.findtext(f"{self._ns}v")
-        if kind == "str" and stored is not None:
-            return Cell(_unescaped(stored), False)
-        if not stored or kind == "e":
-            return None
-        if kind == "s":
-            return Cell(self._strings[int(stored)], False)
-        return Cell("FALSE" if stored == "0" else "TRUE", False) if kind == "b" else Cell(stored, kind == "n")
-
-    def typed_value(self, cell: Element) -> TypedCell:
-        kind, value = cell.get("t"), self._value(cell)
-        if value is None:
-            code = cell.findtext(f"{self._ns}v") if kind == "e" else None
-            return TypedCell("error", code) if code else TypedCell("blank", None)
-        if value.is_number:
-            return TypedCell("date" if int(cell.get("s", 0)) in self.date_styles else "number", value.text)
-        return TypedCell("boolean" if kind == "b" else "text", value.text)
-
-    @cached_property
-    def date_styles(self) -> set[int]:
-        """The cell styles that show a number as a date or a time."""
-        if not self.styles_part:
-            return set()
-        styles = fromstring(self.archive.read(self.styles_part))
-        shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True) | {
-            int(custom.get("numFmtId")): re.search("(?i)[dmyhs]", _LITERAL_IN_FORMAT.sub("", custom.get("formatCode")))
-            for custom in styles.iterfind(f"{self._ns}numFmts/{self._ns}numFmt")
-        }
-        formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind(f"{self._ns}cellXfs/{self._ns}xf"))
-        return {style for style, number_format in enumerate(formats) if shows_date.get(number_format)}
-
-    @property
-    def counts_days_from_1904(self) -> bool:
-        return any(options.get("date1904") in _TRUE for options in self._book.iter(f"{self._ns}workbookPr"))
-
-    def rows(self, sheet: str, read: Callable[[Element], TypedCell] | None = None) -> Iterator[Row]:
-        """The stored rows of a sheet, with their cells by column number, or what ``read`` makes of them."""
-        number, row_tag, read = 0, f"{self._ns}row", read or self._value
-        with self.archive.open(self.sheets[sheet]) as part:
-            for _, element in iterparse(part):
-                if element.tag == row_tag:
-                    number, column, cells = int(element.get("r", number + 1)), 0, {}
-                    for cell in element.findall(f"{self._ns}c"):
-                        column = column_number(cell.get("r", "")) or column + 1
-                        cells[column] = read(cell)
-                    yield Row(number, element.get("hidden") in _TRUE, cells)
-                    element.clear()
-
-    def selection(self, sheet: str) -> str | None:
-        """The ranges that were selected when the file was saved, such as ``B2 A5:C9``."""
-        active_pane = "topLeft"
-        with self.archive.open(self.sheets[sheet]) as part:
-            for _, element in iterparse(part, ["start"]):
-                if element.tag == f"{self._ns}sheetData":
-                    break
-                active_pane = element.get("activePane", active_pane)
-                if element.tag == f"{self._ns}selection" and element.get("pane", "topLeft") == active_pane:
-                    return element.get("sqref")
-        return None
-
-    def tables(self, sheet: str) -> dict[str, tuple[range, range]]:
-        """The row and column numbers, header included, of each named table on a sheet."""
-        found = {}
-        for part in self.related(self.sheets[sheet], "table").values():
-            table = fromstring(self.archive.read(part))
-            corners = table.get("ref").split(":")
-            (top, left), (bottom, right) = _row_and_column(corners[0]), _row_and_column(corners[-1])
-            if bottom > MAX_SHEET_ROWS or right > MAX_SHEET_COLUMNS:
-                raise ValueError(f"the range {table.get('ref')} reaches beyond the sheet")
-            found[table.get("displayName", table.get("name"))] = range(top, bottom + 1), range(left, right + 1)
-        return found
-
-    def defined_names(self) -> Iterator[tuple[str, str, tuple[str, int, int] | None]]:
-        """Each name's scope sheet (empty if workbook-wide), the name, and its sheet, row and column if it has one."""
-        sheets = {name.lower(): name for name in self.sheets}
-        for definition in self._book.iter(f"{self._ns}definedName"):
-            local = definition.get("localSheetId")
-            found = _ONE_CELL.fullmatch((definition.text or "").strip())
-            sheet = found and sheets.get((found[2] or found[1].replace("''", "'")).lower())
-            target = (sheet, *_row_and_column(found[3])) if sheet else None
-            yield "" if local is None else list(self._tabs)[int(local)], definition.get("name"), target
+CHUNK_CHARACTERS = 1 << 20
+
+_BATCH_BYTES = 8 << 20
+_PART = "role string, sheet_name string, part string, chunk_no int, before int, xml string"
+_ROW_START = re.compile(r"""<(?:\w+:)?row\b(?:[^>]*?\sr=["']([0-9]+))?""")
+_STRING_START = re.compile(r"<(?:\w+:)?si\b()")
+
+
+def _related(archive: ZipFile, part: str, kind: str) -> dict[str, str]:
+    """The parts of one kind that a part links to, by the link's id."""
+    folder, name = posixpath.split(part)
+    listing = posixpath.join(folder, "_rels", f"{name}.rels")
+    links = fromstring(archive.read(listing)) if listing in archive.namelist() else ()
+    return {
+        link.get("Id"): posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
+        for link in links
+        if link.get("Type").endswith(f"/{kind}")
+    }
+
+
+def _sheet_parts(archive: ZipFile, main: str) -> dict[str, str]:
+    parts, tabs = _related(archive, main, "worksheet"), fromstring(archive.read(main)).iterfind("{*}sheets/{*}sheet")
+    links = ((tab.get("name"), link) for tab in tabs for key, link in tab.items() if key.endswith("}id"))
+    return {name: parts[link] for name, link in links if link in parts}
+
+
+def _chunks(archive: ZipFile, part: str, container: str, item_start: re.Pattern) -> Iterator[tuple[str, int, str]]:
+    """A part's ``head``, the ``items`` in its container, and its ``tail``, each with the number of the item before."""
+    with io.TextIOWrapper(archive.open(part), "utf-8-sig", newline="") as stream:
+
+        def more() -> str:
+            if not (text := stream.read(CHUNK_CHARACTERS)):
+                raise ValueError(f"{part} has no complete {container}")
+            return text
+
+        text, number = more(), 0
+        while not (start := re.search(rf"<((?:\w+:)?{container})\b([^>]*?)(/?)>", text)):
+            text += more()
+        yield "head", 0, f"{text[: start.start()]}<{start[1]}{start[2]}>"
+        text = f"</{start[1]}>" * bool(start[3]) + text[start.end() :]
+        while (end := text.find(f"</{start[1]}")) < 0:
+            *whole, last = list(item_start.finditer(text)) or [None]
+            if whole:
+                yield "items", number, text[: last.start()]
+                text = text[last.start() :]
+            for item in whole:
+                number = int(item[1] or number + 1)
+            text += more()
+        yield "items", number, text[:end]
+        yield "tail", 0, text[end:] + stream.read()
+
+
+def _parts(content: bytes, only_sheet: str | None, with_strings: bool) -> Iterator[tuple]:
+    try:
+        archive = ZipFile(io.BytesIO(content))
+        (main,) = _related(archive, "", "officeDocument").values()
+        small = [("workbook", None, main), *(("styles", None, p) for p in _related(archive, main, "styles").values())]
+        for part in _related(archive, main, "sharedStrings").values() if with_strings else ():
+            chunks = enumerate(_chunks(archive, part, "sst", _STRING_START))
+            yield from (("strings", None, part, n, before, xml) for n, (role, before, xml) in chunks if role == "items")
+        for sheet, part in _sheet_parts(archive, main).items():
+            if only_sheet in (None, sheet):
+                small += [("table", sheet, table) for table in _related(archive, part, "table").values()]
+                for number, (role, before, xml) in enumerate(_chunks(archive, part, "sheetData", _ROW_START)):
+                    yield "rows" if role == "items" else role, sheet, part, number, min(before, 2**31 - 1), xml
+        yield from ((role, sheet, part, 0, 0, archive.read(part).decode("utf-8-sig")) for role, sheet, part in small)
+    except Exception as error:
+        yield "error", None, None, 0, 0, f"{type(error).__name__}: {error}"
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
+def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows whose last value is the bulky one."""
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(dict(zip(schema.names, row)))
+        size += len(row[-1])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def unzipped(books: DataFrame, with_strings: bool = True) -> DataFrame:
+    """The parts of each ``book``, from its ``file_bytes``. All sheets are taken unless it names an ``only_sheet``.
+
+    A row's ``role`` is ``workbook``, ``styles``, ``strings``, or for a sheet ``table``, ``head``, ``rows`` or ``tail``.
+    ``before`` is the number of the last string or row of the earlier chunks. A book that cannot be opened, wholly
+    or at all, has an ``error`` row with the message for its ``xml``. Every row keeps the book's ``label``.
+    """
+    schema = StructType([*books.select("book", "label").schema, *StructType.fromDDL(_PART)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = ((*keys, *part) for *keys, data, sheet in _rows(batches) for part in _parts(data, sheet, with_strings))
+        return _in_batches(found, arrow_schema)
+
+    return books.select("book", "label", "file_bytes", "only_sheet").mapInArrow(unzip, schema)
+
+
+def _copy(original: bytes, lost_formulas: bool, pieces: Iterator[tuple[str, str]]) -> bytes:
+    source, content = ZipFile(io.BytesIO(original)), io.BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
+        for name, texts in groupby(pieces, itemgetter(0)):
+            with io.TextIOWrapper(archive.open(name, "w"), "utf-8", newline="") as part:
+                part.writelines(map(itemgetter(1), texts))
+        # Spreadsheet programs rebuild the calculation order, but reject one that lists a lost formula.
+        left_out = {*archive.namelist(), *(n for n in source.namelist() if lost_formulas and "calcChain.xml" in n)}
+        for name in (name for name in source.namelist() if name not in left_out):
+            data = source.read(name)
+            if lost_formulas and name.endswith((".rels", "[Content_Types].xml")):
+                data = re.sub(rb"<[^<>]*calcChain\.xml[^<>]*/>", b"", data)
+            archive.writestr(name, data)
+    return content.getvalue()
+
+
+def zipped(books: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``label`` and the new ``file_bytes`` of each ``book``, with some of its parts replaced.
+
+    A ``part`` is made of its pieces' ``xml`` in the order of their ``place``. Each book says if it ``lost_formulas``.
+    """
+    schema = books.select("label", "file_bytes").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, rows in groupby(_rows(batches), itemgetter(0)):
+            label, original, lost_formulas = next(rows)[1:4]
+            yield label, _copy(original, lost_formulas, (row[4:] for row in rows))
+
+    originals = books.select("book", "label", "file_bytes", "lost_formulas")
+    rows = spread(originals.unionByName(pieces, allowMissingColumns=True), "book")
+    in_order = rows.sortWithinPartitions("book", "part", "place").select(*originals.columns, "part", "xml")
+    return in_order.mapInArrow(lambda batches: _in_batches(copies(batches), arrow_schema), schema)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt over all cores. XML compresses so well that Spark, going by its size, would use too few."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)

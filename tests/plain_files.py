@@ -78,9 +78,13 @@ def workbook(
         "xl/worksheets/_rels/main.xml.rels": _links(table="../tables/one.xml"),
         "xl/tables/one.xml": f'<table xmlns="{MAIN}" displayName="{table}" ref="{extent}"/>',
     }
+    return with_parts(b"", parts)
+
+
+def with_parts(original: bytes, parts: dict[str, str]) -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
-        for name, text in parts.items():
+        for name, text in (parts_of(original) | parts).items():
             archive.writestr(name, text)
     return content.getvalue()
 

@@ -5,15 +5,17 @@ from datetime import date
 from xml.etree.ElementTree import fromstring
 
 import pytest
+from pyspark.sql import functions as F
 
+from optionbook.functions.cell_references import MAX_SHEET_ROWS, column_letters, column_number, filled_formula
 from optionbook.plans import books, closeouts, write_back
 from optionbook.session import session_setting
-from optionbook.sources import workbooks
+from optionbook.sources import workbooks, xlsx
+from optionbook.sources.sheet_cells import OpenBooks
+from optionbook.sources.sheet_copies import with_cells_written
 from optionbook.sources.tables import NEW_LEDGER, read_table
-from optionbook.sources.xlsx import Workbook
-from optionbook.sources.xlsx_writer import SheetCopy, Value, filled_formula
-from tests.plain_files import parts_of, workbook
-from tests.support import by, rows_of, stored_rows, utc
+from tests.plain_files import parts_of, sheet_cells, with_parts, workbook
+from tests.support import by, frame, rows_of, stored_rows, utc
 from tests.test_workbooks import data_with_portfolios
 
 SHEET, NOW = "xl/worksheets/main.xml", utc("2026-06-19T20:00")
@@ -33,16 +35,45 @@ def formulas(parts):
     return dict(re.findall(r'<c r="(\w+)"[^>]*><f[^>]*>([^<]*)</f>', parts[SHEET]))
 
 
-def test_filling_moves_relative_references_only():
-    formula = """IF(A2&lt;$B2,"A2",SUM('Q1 A2'!C$1:C2,D:D,2:$3))+LOG10($E$5)+T1[A2]"""
-    assert filled_formula(formula, 3, 1) == """IF(B5&lt;$B5,"A2",SUM('Q1 A2'!D$1:D5,E:E,5:$3))+LOG10($E$5)+T1[A2]"""
+def test_filling_moves_relative_references_only(spark):
+    formula = F.lit("""IF(A2&lt;$B2,"A2",SUM('Q1 A2'!C$1:C2,D:D,2:$3))+LOG10($E$5)+T1[A2]""")
+    filled = spark.range(1).select(filled_formula(formula, F.lit(3), F.lit(1))).first()[0]
+    assert filled == """IF(B5&lt;$B5,"A2",SUM('Q1 A2'!D$1:D5,E:E,5:$3))+LOG10($E$5)+T1[A2]"""
 
 
-@pytest.mark.parametrize("text", ["", " a\r\n\tb ", "<&>\x00\x1f\uffff", "_x0041_", "_x0041\x01", "😀"])
-def test_any_text_is_read_back_exactly_also_from_a_sheet_with_prefixes(text):
-    original = Workbook(workbook({}, "T", "A1:A2", "P"))
-    copy = Workbook(SheetCopy(original, "Bob's notes").with_values({1: {1: Value(text, "text")}}))
-    assert [row.cells for row in copy.rows("Bob's notes")] == [{1: (text, False), 2: ("2.5", True)}]
+def test_column_letters_and_numbers_agree(spark):
+    letters = spark.range(1, 16_385).withColumn("letters", column_letters(F.col("id")))
+    found = by("letters", ["id", "back"], letters.withColumn("back", column_number(F.expr("'$' || letters || '$7'"))))
+    assert all(number == back for number, back in found.values())
+    assert [found[name][0] for name in ("A", "Z", "AA", "ZZ", "AAA", "XFD")] == [1, 26, 27, 702, 703, 16_384]
+
+
+def test_any_text_is_read_back_exactly_also_from_a_sheet_with_prefixes(spark):
+    texts = ["", " ", " a\r\n\tb ", "<&> &\x00\x1f\uffff", "_x0041_", "_x0041\x01", "😀"]
+    files = frame(spark, "book_files", archived("b.xlsx", *[workbook({}, "T", "A1:A2", "P")] * len(texts)))
+    cells = spark.createDataFrame(list(enumerate(texts, 10)), "file_id bigint, content string")
+    cells = cells.selectExpr("*", "1 AS sheet_row", "1 AS sheet_column", "'text' AS kind")
+    copies = with_cells_written(files.withColumn("sheet_name", F.lit("Bob's notes")), cells)
+    found = by("book", ["kind", "text"], OpenBooks(copies).rows.select("book", "cells.kind", "cells.text"))
+    assert found == {book: (["text", "number"], [text, "2.5"]) for book, text in enumerate(texts, 10)}
+
+
+def test_sheets_and_shared_strings_read_the_same_in_small_chunks_and_damage_is_noticed(spark, monkeypatch):
+    monkeypatch.setattr(xlsx, "CHUNK_CHARACTERS", 70)
+    strings = "<si/>" + "".join(f"<si><t>text {n}</t></si>" for n in range(1, 40))
+    rows = "".join(f'<row{" r=\"50\"" * (n == 20)}><c/><c t="s"><v>{n}</v></c></row>' for n in range(40))
+
+    def book(grid):
+        sheet = f"<worksheet><sheetData>{grid}</sheetData></worksheet>"
+        parts = {SHEET: sheet, "xl/sharedStrings.xml": f"<sst>{strings}</sst>"}
+        return with_parts(workbook({}, "T", "B1:B69", "P"), parts)
+
+    # The last two are corrupted on purpose.
+    contents = [book(rows), book(rows.replace("<v>31</v>", "<v>31")), book(rows.replace(">31<", ">99<"))]
+    opened = OpenBooks(frame(spark, "book_files", archived("b.xlsx", *contents)).withColumn("sheet_name", F.lit("P")))
+    found = by("sheet_row", "text", opened.rows.where("book = 10").select("sheet_row", "cells.text"))
+    assert found == {n + (1 if n < 20 else 30): [None, f"text {n}" if n else ""] for n in range(40)}
+    assert by("book", "detail", opened.books) == {10: None} | dict.fromkeys([11, 12], "Sheet P cannot be parsed")
 
 
 def test_blocks_are_written_whole_or_refused_and_filled_down_formulas_survive(spark, tmp_path):
@@ -84,8 +115,9 @@ def test_row_edits_find_their_leg_by_its_tag_and_store_dates_as_dates(spark, tmp
     assert found == {0: (None, "old", 0), 1: (None, "old", 0), 2: (date(2026, 7, 17), "", 3)}
     reasons = by("edit_id", "reason", stored_rows(out / "quarantine"))
     assert reasons == {3: "missing_column", 4: "ambiguous_tag", 5: "tag_not_found", 6: "no_tag"}
-    copy = Workbook(next((out / "books/live/0").iterdir()).read_bytes())
-    assert list(copy.rows("Trades", copy.typed_value))[-1].cells[5] == ("date", "46220")
+    copy = parts_of(next((out / "books/live/0").iterdir()).read_bytes())
+    assert '<c r="E4" s="3"><v>46220</v></c>' in copy[SHEET]
+    assert [style.get("numFmtId") for style in fromstring(copy["xl/styles.xml"])[1]] == [None, "164", "165", "14"]
 
 
 def test_publishing_resizes_the_table_and_moves_only_what_is_below_it(spark, tmp_path):
@@ -101,13 +133,30 @@ def test_publishing_resizes_the_table_and_moves_only_what_is_below_it(spark, tmp
     assert found == in_order | {(0, 6, "E", 2**60 + 1), (1, 2, None, None)}
     assert by("portfolio_id", "reason", stored_rows(out / "unusable_books")) == {2: "missing"}
     for portfolio, end in [(0, 6), (1, 2)]:
-        content = next((out / f"books/live/{portfolio}").iterdir()).read_bytes()
-        copy, cells = parts_of(content), {row.number: row.cells for row in Workbook(content).rows("Trades")}
-        assert (cells[3][5].text, cells[end + 2][1].text) == ("beside", "note")
+        copy = parts_of(next((out / f"books/live/{portfolio}").iterdir()).read_bytes())
+        cells = sheet_cells(copy, SHEET)
+        assert (cells["E", 3][0], cells["A", end + 2][0]) == ("beside", "note")
         assert ">old<" not in copy[SHEET] and ">x<" not in copy[SHEET]
         assert formulas(copy) == {f"B{end + 2}": f"SUM(B2:B{end})"} and f"$B${end + 2}<" in copy["xl/workbook.xml"]
 
 
+def test_publishing_drops_a_totals_row_and_refuses_to_push_cells_off_the_sheet(spark, tmp_path):
+    rows, table = {1: ["Symbol", "ID", "Position"], 2: ["old"], 3: ["Total"]}, "xl/tables/one.xml"
+    with_totals = '<table displayName="LedgerTable" ref="A1:C3" totalsRowCount="1"><autoFilter ref="A1:C2"/></table>'
+    contents = [
+        with_parts(workbook(rows | {MAX_SHEET_ROWS - room: ["note"]}, "", "", "Trades"), {table: with_totals})
+        for room in (2, 1)
+    ]
+    legs = [{"leg_id": n, "portfolio_id": n % 2, "row_pos": n, "symbol": "new"} for n in range(8)]
+    data_dir = data_with_portfolios(tmp_path, 2, book_files=archived("é.xlsx", *contents), trade_legs=legs)
+    result = write_back.workbook_ledger_publish(spark, data_dir, str(out := tmp_path / "out"))
+    assert by("sheet_row", ["portfolio_id", "symbol"], result) == dict.fromkeys(range(2, 6), (0, "new"))
+    assert by("portfolio_id", "reason", stored_rows(out / "unusable_books")) == {1: "too_many_rows"}
+    (copy,) = (parts_of(file.read_bytes()) for file in (out / "books").glob("live/*/*"))
+    assert copy[table] == '<table displayName="LedgerTable" ref="A1:C5"><autoFilter ref="A1:C5"/></table>'
+    assert sheet_cells(copy, SHEET)["A", MAX_SHEET_ROWS] == ("note", False)
+
+
 def test_any_table_loads_by_cell_and_by_header(spark, tmp_path):
     rows = {
         2: [None, "When", "Cost (usd.)", "Mixed"],
