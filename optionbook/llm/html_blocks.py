@@ -35,10 +35,11 @@ _FURNITURE_TAGS = set("aside audio button canvas dialog footer form label menu n
 
 # Words by which sites commonly name the parts of a page in a class, an id or a role.
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adv advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs byline comment "
+    "comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion "
+    "feedback foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice overlay pager "
+    "pagination popup promo rail recommended related replies reply responses search share sharing side sidebar "
+    "signup social sponsor sponsored subscribe tags teaser toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = set("article entry post story".split())
 _MAIN_WORDS = set("content main".split())
