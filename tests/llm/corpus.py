@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,12 @@ def documents(spark: SparkSession, rows: Iterable[Mapping], partitions: int = 3)
     return spark.createDataFrame(table).repartition(partitions)
 
 
+def corpus_folder(spark: SparkSession, folder: Path, rows: Iterable[Mapping]) -> str:
+    """A data folder with these ``documents``."""
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
 def in_id_order(rows: Iterable[Mapping]) -> list[Mapping]:
     return sorted(rows, key=lambda row: (row["doc_id"] is not None, row["doc_id"]))
 

@@ -1,12 +1,15 @@
 import math
+import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from optionbook.llm import importance
-from optionbook.llm.queries import read_corpus_table
-from tests.llm.corpus import documents, numbered, odd_rows, tuples, words_of
+from optionbook.llm.queries import importance_sample, read_corpus_table
+from tests.llm.corpus import corpus_folder, documents, numbered, odd_rows, tuples, words_of
 from tests.support import sample_tables
 
 
@@ -20,6 +23,30 @@ def test_good_documents_are_drawn_though_their_labels_were_held_out(spark):
     assert drawn.where("kept").count() == 850
 
 
+def test_the_job_weighs_by_the_whole_likelihood_ratio_of_two_plain_models(spark, tmp_path):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("abc" if n % 2 else "cde", k=draw.randint(1, 3_000))) for n in range(60)]
+    spark.range(20).selectExpr("id AS doc_id", "id % 2 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+
+    def grams(text):
+        return [*text.split(), *pairwise([None, *text.split()])]
+
+    raw, target = (Counter(gram for text in some for gram in grams(text)) for some in (texts, texts[1:20:2]))
+    prior = 10 * importance.N_BUCKETS
+    in_raw = {gram: (count + 1) / (raw.total() + importance.N_BUCKETS) for gram, count in raw.items()}
+    ratios = {gram: (target[gram] + prior * p) / (target.total() + prior) / p for gram, p in in_raw.items()}
+    drawn = importance_sample(spark, corpus_folder(spark, tmp_path, numbered(texts))).orderBy("doc_id").collect()
+    weights = [sum(math.log(ratios[gram]) for gram in grams(text)) for text in texts]
+    assert [row.log_weight for row in drawn] == pytest.approx(weights)
+    assert sum(row.kept for row in drawn) == 30
+    assert all(row.kept == (row.log_weight > 0) for row in drawn if abs(row.log_weight) > 30)
+
+
+def test_equal_keys_go_to_the_smaller_id(spark):
+    weights = spark.range(6).selectExpr("struct(id) AS doc", "1e300D AS log_weight")
+    assert tuples(importance.gumbel_top_k(weights, 2).where("kept"), "doc.id") == [(0,), (1,)]
+
+
 def test_every_token_and_bigram_is_counted(spark):
     docs = documents(spark, numbered(["Stop, stop!!", None, "stop"]))
     counts = importance.count_features(docs)

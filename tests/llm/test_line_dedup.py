@@ -4,10 +4,10 @@ from itertools import takewhile
 from hypothesis import given
 from hypothesis import strategies as st
 
-from optionbook.llm import suffix_array
+from optionbook.llm import queries, suffix_array
 from optionbook.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpus import CLASHING, documents, numbered, odd_rows, ordered
-from tests.support import rows_of
+from tests.llm.corpus import CLASHING, corpus_folder, documents, numbered, odd_rows, ordered
+from tests.support import by, rows_of
 
 
 def common_prefix(left, right):
@@ -69,6 +69,16 @@ def test_later_copies_of_runs_go_and_odd_rows_stay(spark):
     assert (last_line["removed_spans"], last_line["removed_bytes"]) == ([{"start": 10, "end": 40}], 30)
 
 
+def test_the_job_keeps_just_the_first_occurrence_of_each_line(spark, tmp_path):
+    draw, seen, expected = random.Random(3), set(), {}
+    texts = [[f"line {start + n}" for start in draw.sample(range(300), 3) for n in range(4)] for _ in range(40)]
+    for doc_id, lines in enumerate(texts):
+        expected[doc_id] = "\n".join(line for line in dict.fromkeys(lines) if line not in seen)
+        seen.update(lines)
+    data_dir = corpus_folder(spark, tmp_path, numbered(map("\n".join, texts)))
+    assert by("doc_id", "text", queries.texts_without_repeated_lines(spark, data_dir)) == expected
+
+
 def test_the_byte_floor_spares_only_runs_without_a_word(spark):
     rule = "-" * 19
     before_and_after = [

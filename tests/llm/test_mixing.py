@@ -1,9 +1,10 @@
+import random
 from collections import Counter
 
 import pytest
 
-from optionbook.llm import mixing
-from tests.llm.corpus import CLASHING, documents, numbered, odd_rows, ordered, tuples, words_of
+from optionbook.llm import mixing, queries
+from tests.llm.corpus import CLASHING, corpus_folder, documents, numbered, odd_rows, ordered, tuples, words_of
 from tests.support import rows_of
 
 
@@ -21,6 +22,21 @@ def test_the_excess_of_full_sources_is_shared_again_until_none_is_over(spark):
     assert {source: sum(row["taken"] for row in plan if row["source"] == source) for source in sizes} == targets
 
 
+def test_the_job_meets_targets_found_by_bisection(spark, tmp_path):
+    draw, sources = random.Random(2), [*"Zabcdé", None]
+    rows = [row for n in range(500) for row in sized([draw.randrange(50)], n, draw.choice(sources[n % 4 :]))]
+    sizes = {source: sum(len(words_of(row["text"])) for row in rows if row["source"] == source) for source in sources}
+    low, high = 0, 2 * sum(sizes.values())
+    for _ in range(80):
+        middle = (low + high) / 2
+        targets = {source: min((3, 1, 2)[n % 3] * middle, 2 * sizes[source]) for n, source in enumerate(sources)}
+        low, high = (middle, high) if sum(targets.values()) < 1.5 * sum(sizes.values()) else (low, middle)
+    plan = rows_of(queries.source_mix(spark, corpus_folder(spark, tmp_path, rows)))
+    assert {row["source"]: row["target"] for row in plan} == pytest.approx(targets)
+    assert all(abs(row["copies"] - row["target"] / sizes[row["source"]]) < 1 for row in plan if row["size"])
+    assert all(abs(sum(r["taken"] for r in plan if r["source"] == source) - targets[source]) < 25 for source in sources)
+
+
 def test_a_deep_tree_meets_the_target_and_gives_every_size_its_chance(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 8)
     rows = sized([3, 40] * 1_500, 0, "hot") + sized([7] * 50, 5_000, "small") + sized([9], 6_000, "unlisted")

@@ -1,10 +1,10 @@
 import random
 from itertools import groupby
 
-from optionbook.llm import frames
+from optionbook.llm import frames, queries
 from optionbook.llm.passages import remove_repeated_passages
 from tests.llm.brute_force import first_similar
-from tests.llm.corpus import CLASHING, documents, numbered, odd_rows, ordered, prose, with_word, words_of
+from tests.llm.corpus import CLASHING, corpus_folder, documents, numbered, odd_rows, ordered, prose, with_word, words_of
 from tests.support import rows_of
 
 
@@ -43,6 +43,14 @@ def test_a_patchwork_of_shared_passages_is_cut_like_by_brute_force_behind_a_crow
     assert [words_of(row.text) for row in cut.collect()] == surviving_words(texts, 20)
 
 
+def test_the_job_cuts_like_brute_force(spark, tmp_path):
+    draw, pool = random.Random(8), prose(600, "pool").split()
+    excerpts = (" ".join(pool[start : start + draw.randint(30, 110)]) for start in draw.sample(range(500), 12))
+    texts = [f"{prose(9, n)} {text}\n{with_word(prose(120, 'same'), n, 'edited')}" for n, text in enumerate(excerpts)]
+    cut = queries.texts_without_repeated_passages(spark, corpus_folder(spark, tmp_path, numbered(texts)))
+    assert [words_of(row.text) for row in cut.orderBy("doc_id").collect()] == surviving_words(texts, 50)
+
+
 def test_near_and_embedded_copies_go_while_clean_and_odd_rows_stay(spark, either_join_route):
     paragraph, passage, too_short = prose(90, "paragraph"), prose(50, "passage"), prose(49, "too short")
     before_and_after = [

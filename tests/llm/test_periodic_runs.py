@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from optionbook.llm import periodic_runs, queries
 from optionbook.llm.periodic_runs import RunRule, collapse_runs
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, documents, numbered, odd_rows, ordered, prose, tuples, words_of
+from tests.llm.corpus import CLASHING, corpus_folder, documents, numbered, odd_rows, ordered, prose, tuples, words_of
 
 loops = st.recursive(
     st.lists(st.sampled_from("abc"), min_size=1, max_size=7),
@@ -51,8 +51,8 @@ def test_the_job_equals_brute_force(spark, tmp_path):
         return " ".join(" ".join([prose(draw.randint(1, 25), draw.random())] * draw.randint(1, 6)) for _ in range(4))
 
     rows = numbered(map(looping, range(60)))
-    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    found = {row.doc_id: row for row in queries.texts_without_loops(spark, str(tmp_path)).collect()}
+    collapsed = queries.texts_without_loops(spark, corpus_folder(spark, tmp_path, rows))
+    found = {row.doc_id: row for row in collapsed.collect()}
     for row in rows:
         runs = brute_force.periodic_runs(words := words_of(row["text"]))
         assert list(map(tuple, found[row["doc_id"]].runs)) == runs

@@ -2,8 +2,8 @@ import pytest
 
 import corpus_pipeline
 from optionbook.llm import bpe, queries
-from tests.llm.corpus import SCHEMA, documents, numbered, odd_rows, ordered, prose, tuples, with_word
-from tests.support import Stopped, stop_before, stored_rows
+from tests.llm.corpus import CLASHING, SCHEMA, documents, numbered, odd_rows, ordered, prose, tuples, with_word
+from tests.support import Stopped, rows_of, stop_before, stored_rows
 
 
 def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_carries_on(spark, tmp_path, either_join_route):
@@ -29,6 +29,36 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_carries_o
     assert tuples(decoded, "doc_id", "decoded") == ordered((row["doc_id"], row["text"].encode()) for row in mixed)
 
 
+def test_an_edited_copy_of_several_lines_leaves_no_stub(spark):
+    lines = [prose(15, n) for n in range(8)]
+    texts = ["\n".join(lines), "\n".join([with_word(lines[0], 3, "edited"), *lines[1:]]), "short but untouched"]
+    assert tuples(corpus_pipeline.dedup_lines(spark, documents(spark, numbered(texts)), ""), "doc_id") == [(0,), (2,)]
+
+
+# How often each stage returns a null, an empty and a blank text, and a row that is there three times.
+@pytest.mark.parametrize(
+    ("stage", "wordless", "repeated"),
+    [
+        ("quality_rules", 0, 3),
+        ("line_dedup", 1, 3),
+        ("near_dedup", 1, 1),
+        ("source_mixing", 0, 6),
+        ("bpe_encoding", 1, 3),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows_and_a_text_of_several_megabytes(spark, stage, wordless, repeated):
+    long = "\n".join(prose(1_000, n) for n in range(300))
+    docs = documents(spark, [*odd_rows(), {"doc_id": 1, "text": long, "source": "web"}])
+    rows = rows_of(dict(corpus_pipeline.STAGES)[stage](spark, docs, ""))
+    ids = [row["doc_id"] for row in rows]
+    assert [ids.count(doc_id) for doc_id in (9_000, 9_001, 9_002, 9_100)] == [*[wordless] * 3, repeated]
+    own = rows[ids.index(1)]
+    if stage == "bpe_encoding":
+        assert own["n_tokens"] > 300_000
+    else:
+        assert own["text"] == long and {row[name] for row in rows for name in CLASHING} == {"mine"}
+
+
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

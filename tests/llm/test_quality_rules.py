@@ -7,7 +7,7 @@ import pytest
 from optionbook.llm import quality_rules
 from optionbook.llm.crosscheck import TEXT_STATISTICS_SQL
 from optionbook.llm.queries import quality_verdicts, read_corpus_table
-from tests.llm.corpus import CLASHING, documents, numbered, odd_rows, ordered, prose, tuples
+from tests.llm.corpus import CLASHING, corpus_folder, documents, numbered, odd_rows, ordered, prose, tuples
 from tests.support import rows_of, sample_tables
 
 
@@ -85,8 +85,7 @@ def test_the_job_equals_a_model_with_exact_quartiles(spark, tmp_path):
         margin = 3 * np.maximum(upper - lower, [0.5, 0.04])
         fits = (all(signals(row) <= upper + margin) and signals(row)[0] >= (lower - margin)[0] for row in group)
         expected += [(row["doc_id"], bool(kept)) for row, kept in zip(group, fits)]
-    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert tuples(quality_verdicts(spark, str(tmp_path)), "doc_id", "kept") == ordered(expected)
+    assert tuples(quality_verdicts(spark, corpus_folder(spark, tmp_path, rows)), "doc_id", "kept") == ordered(expected)
     assert 0 < sum(not kept for _, kept in expected) < 100
 
 
