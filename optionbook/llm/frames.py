@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from optionbook.session import session_setting
 from optionbook.sources.storage import shared_folder
 
 BROADCAST_BYTES = 16 << 20
@@ -26,6 +28,11 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, 8 << 20)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """In this block, Spark frees a step's shuffle files when the step ends, not at a later garbage collection."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def over_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a table out anew if fewer of its splits have rows than there are cores. Finding out reads no column."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

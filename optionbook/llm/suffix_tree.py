@@ -6,63 +6,46 @@ oldest. The root is the add-one unigram model. Any other node discounts its coun
 mass to its parent's distribution. A token is scored by the longest context that the tree has for it.
 
 The tree grows with the corpus, so it stays in a table. So do the counts of what follows each context. They
-are sharded by the following word, and a shard is joined with the nodes that it has counts for.
+are sharded by the following word; see ``tree_shards``. All contexts of a token end with the same word, so a very
+frequent word is dealt over several shards by the word before it.
 
-Going from a parent to a node changes a token's log probability by two terms: the node's back-off, and a lift
-if the token was seen after the node. Either belongs to one run of tokens, a gram. A text's score is thus a sum
-over its grams, each of which is looked up in its own shard. Words, grams and documents are told apart by
-63-bit hashes.
+Nearly every shard needs the commonest nodes. So up to ``COMMON_NODES`` of them are given to all tasks, which can
+then name them by short codes. Any other node is sent to just the shards that need it, and no result depends on
+which way a node goes. Words, contexts and documents are told apart by hashes of 62 bits or more.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.llm import frames
-from optionbook.llm.arrays import (
-    Batches,
-    find,
-    mix,
-    owners,
-    rows_as_lists,
-    sorted_groups,
-    split_words,
-    text_slices,
-    utf8,
-)
+from optionbook.llm.arrays import Batches, find, list_array, owners, run_offsets, split_words, text_slices, utf8
 from optionbook.llm.documents import keyed_texts, text_bytes
-from optionbook.llm.frames import stored, stored_with
-from optionbook.llm.word_routes import (
-    BLOCKS,
-    Addressed,
-    Counts,
-    Hop,
-    block_batch,
-    blocks_by_shard,
-    relayed,
-    route,
-    sender,
-)
+from optionbook.llm.frames import freeing_shuffles, stored, stored_with
+from optionbook.llm.key_filter import KeyFilter, key_filter
+from optionbook.llm.score_requests import PLACE_BITS, Requests, add_up_answers, answers_to
+from optionbook.llm.shared_arrays import shared
+from optionbook.llm.tree_shards import END, ROOT, HotWords, Nodes, Shard, Smoothing, extended
+from optionbook.llm.word_routes import BLOCKS, Addressed, Hop, block_batch, blocks_by_shard, relayed, route, sender
 from optionbook.llm.word_shards import (
+    NO_CODEBOOK,
     Block,
+    Codebook,
     ContextCounts,
-    CountIndex,
     WordCounts,
-    add_up,
-    merge_blocks,
     merge_context_blocks,
+    numbered,
     pack,
     unpack,
 )
@@ -70,255 +53,303 @@ from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SHARD_TOKENS = 4_000_000
-SLICE_BYTES = 4 << 20
+SHARD_TOKENS = 3_000_000
+SLICE_BYTES = 3 << 20
 SCORING_TASK_BYTES = 48 << 20
+COMMON_NODES = 1 << 21
 
-_CHUNK_ENTRIES = 250_000
-_END, _ROOT = 1, 0
-_SUMS = ("n_tokens", "n_known", "base_score", "score")
-
-# The labels of a gram's weights. Lifts and back-offs are never negative, and are kept as the bits of a float.
-_WEIGHTS = _COUNT, _LIFT, _BACK_OFF = range(3)
-# The kinds of gram that a text asks for.
-_KINDS = _SINGLE, _LONGER = range(2)
-
-
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of a batch's texts in a row, and how many each text has."""
-    words = split_words(utf8(batch["text"]))
-    return np.insert((words.hashes() >> np.uint64(1)).view(np.int64), words.offsets[1:], _END), words.counts + 1
-
+_BYTES_PER_TOKEN = 7
+_HOT_WORDS_PER_SHARD = 4
+_GAIN_UNIT = 2.0**-20
 
-def _grams(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Each context with the token after it, which is also the next token's context of one more depth."""
-    joined = mix(mix(contexts.view(np.uint64)) + tokens.view(np.uint64)) >> np.uint64(1)
-    return np.where(contexts == _ROOT, tokens, joined.view(np.int64))
+# What a shard's task is sent, in this order: its counts by depth, its rare nodes, and any requests.
+_NODES, _REQUESTS = 1 << 20, 1 << 21
 
 
-def _by_depth(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth from 0 on, the places of the tokens that have so long a context, and those contexts."""
-    places, contexts = np.arange(len(tokens)), np.roll(tokens, 1)
-    yield places, np.full_like(tokens, _ROOT)
-    while True:
-        yield places, contexts
-        goes_on = tokens[places] != _END
-        places, contexts = places[goes_on] + 1, _grams(contexts, tokens[places])[goes_on]
+@dataclass(frozen=True)
+class SuffixTreeModel:
+    """All tested ``nodes`` below the root, the blocks of ``counts`` of all depths, and the tokens of each shard.
 
+    A node has the columns of ``tree_shards.Nodes``. Unless it ``is_common``, its ``holders`` are the shards that
+    have to be sent it.
+    """
 
-class _ContextFilter(NamedTuple):
-    """A Bloom filter of bounded size. It only saves traffic: what passes by chance finds no node later."""
+    nodes: DataFrame
+    counts: DataFrame
+    smoothing: Smoothing
+    shard_tokens: np.ndarray
 
-    words: np.ndarray
+    @property
+    def tree(self) -> DataFrame:
+        return self.nodes.where("is_retained")
 
-    def passes(self, contexts: np.ndarray) -> np.ndarray:
-        bits = 1 << (contexts & 63) | 1 << (contexts >> 6 & 63)
-        return self.words[(contexts >> 12) % len(self.words)] & bits == bits
+    @property
+    def train_tokens(self) -> int:
+        return int(self.smoothing.common.total[0])
 
 
-def _filter_of(nodes: DataFrame, n_nodes: int) -> _ContextFilter:
-    words = np.zeros(min(n_nodes + 1, frames.FILTER_WORDS), np.int64)
-    word = F.expr(f"shiftright(context, 12) % {len(words)}")
-    bits = F.expr("shiftleft(1L, int(context & 63)) | shiftleft(1L, int(shiftright(context, 6) & 63))")
-    places, values = map(np.asarray, nodes.groupBy(word).agg(F.bit_or(bits)).toArrow().columns)
-    words[places] = values
-    return _ContextFilter(words)
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of a batch's texts in a row, and how many each text has."""
+    words = split_words(utf8(batch["text"]))
+    return np.insert((words.hashes() >> np.uint64(1)).view(np.int64) | 1, words.offsets[1:], END), words.counts + 1
 
 
-class Root(NamedTuple):
-    """The number of training tokens, and of distinct ones."""
+def _filter_of(nodes: DataFrame, n_nodes: int) -> KeyFilter:
+    return KeyFilter(shared(nodes.sparkSession, *key_filter(nodes.select("context"), n_nodes, frames.FILTER_WORDS)))
 
-    total: int
-    types: int
 
-    def probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        return (counts - left_out + 1) / (self.total - left_out + self.types + 1)
+def _dealt(counts: ContextCounts | Requests, hop: Hop, book: Codebook) -> Addressed:
+    in_book = find(book.hashes, counts.contexts)
+    return ((task, part.packed(book, in_book)) for task, part in hop.deal(counts))
 
 
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """The retained nodes below the root, the grams' weights, and the number of training tokens in each shard of those.
+def _merged(blocks: DataFrame, hops: list[Hop], book: Codebook) -> DataFrame:
+    """Add up blocks that were dealt for the first hop, into a table of one block per shard."""
 
-    ``tree`` has a row per ``context``, with its ``parent``, its ``depth``, the ``total`` of the tokens after it
-    and the number of their ``types``.
-    """
+    def merge(batches: Batches) -> Batches:
+        for shard, arrived in blocks_by_shard(batches):
+            yield block_batch([(shard, merge_context_blocks(arrived, book).packed(book))])
 
-    root: Root
-    tree: DataFrame
-    weights: DataFrame
-    shard_tokens: np.ndarray
+    blocks = relayed(blocks, hops, lambda load, hop: _dealt(merge_context_blocks(load, book), hop, book))
+    return stored(hops[-1].deliver(blocks).sortWithinPartitions("shard").mapInArrow(merge, BLOCKS))
 
-    @property
-    def train_tokens(self) -> int:
-        return self.root.total
 
+def _in_shards(
+    rows: DataFrame, count: Callable[[Batches], Iterator[ContextCounts]], hops: list[Hop], book: Codebook
+) -> DataFrame:
+    def deal(batches: Batches) -> Batches:
+        return (block_batch(_dealt(counts, hops[0], book)) for counts in count(batches) if len(counts.entries.words))
 
-def _count_tokens(texts: DataFrame) -> int:
-    def count(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            yield pa.record_batch({"n": [len(split_words(utf8(batch["text"]), lower=False).starts) + len(batch)]})
+    return _merged(rows.mapInArrow(deal, BLOCKS), hops, book)
 
-    return stored_with(texts.mapInArrow(count, "n long"), F.sum("n"))[1]
 
+def _each_block(batches: Batches, book: Codebook) -> Iterator[tuple[int, ContextCounts]]:
+    for shard, blocks in blocks_by_shard(batches):
+        yield from ((shard, ContextCounts.unpacked(block, book)) for block in blocks)
 
-def _dealt(counts: Counts, hop: Hop) -> Addressed:
-    return ((task, part.packed()) for task, part in hop.deal(counts))
 
+def _one_each(words: np.ndarray, counts: np.ndarray, labels: list[int], label: np.ndarray | int = 0) -> ContextCounts:
+    """One count for each of some sorted words, under one of the labels."""
+    entries = WordCounts(words, np.arange(len(words)), np.zeros_like(words) + label, counts)
+    return ContextCounts(entries, np.array(labels))
 
-def _in_shards(blocks: DataFrame, hops: list[Hop], merge: Callable[[Iterable[Block]], Counts]) -> DataFrame:
-    """Add up blocks that were dealt for the first hop, into a table of one block per shard."""
 
-    def merge_each(batches: Batches) -> Batches:
-        return (block_batch([(shard, merge(arrived).packed())]) for shard, arrived in blocks_by_shard(batches))
+def _single_words(batches: Batches) -> Iterator[ContextCounts]:
+    for batch in text_slices(batches, SLICE_BYTES):
+        yield _one_each(*np.unique(_tokens(batch)[0], return_counts=True), [ROOT])
 
-    blocks = relayed(blocks, hops, lambda load, hop: _dealt(merge(load), hop))
-    return stored(hops[-1].deliver(blocks).sortWithinPartitions("shard").mapInArrow(merge_each, BLOCKS))
 
+def _next_words(batches: Batches, filters: Sequence[KeyFilter], hot: HotWords) -> Iterator[ContextCounts]:
+    """For each slice of texts, the count of each word after each context that passes the filters of all depths."""
+    for batch in text_slices(batches, SLICE_BYTES):
+        tokens, _ = _tokens(batch)
+        places, contexts = np.arange(len(tokens)), np.roll(tokens, 1)
+        for depth, wanted in enumerate(filters, 1):
+            passes = wanted.passes(contexts) & ((tokens[places] != END) | (depth == len(filters)))
+            places, contexts = places[passes], contexts[passes]
+            if depth < len(filters):
+                places, contexts = places + 1, extended(contexts, tokens[places])
+        yield ContextCounts.of(hot.spread(tokens[places], tokens[places - 1]), contexts)
 
-def _count_next_words(texts: DataFrame, depth: int, wanted: _ContextFilter, hops: list[Hop]) -> DataFrame:
-    """One block per shard, with the count of each of its words after each wanted context of this ``depth``."""
 
-    def count(batches: Batches) -> Batches:
-        for batch in text_slices(batches, SLICE_BYTES):
-            tokens, _ = _tokens(batch)
-            places, contexts = next(islice(_by_depth(tokens), depth, None))
-            if (passes := wanted.passes(contexts)).any():
-                yield block_batch(_dealt(ContextCounts.of(tokens[places[passes]], contexts[passes]), hops[0]))
+def _survey_words(counts: DataFrame, n_shards: int) -> tuple[np.ndarray, int, HotWords]:
+    """From the counts of single words: the tokens in each shard, the number of distinct ones, and the hot words."""
 
-    return _in_shards(texts.mapInArrow(count, BLOCKS), hops, merge_context_blocks).withColumn("depth", F.lit(depth))
+    def sizes(batches: Batches) -> Batches:
+        for shard, (entries, _) in _each_block(batches, NO_CODEBOOK):
+            yield pa.record_batch({"shard": [shard], "tokens": [entries.count.sum()], "types": [len(entries.words)]})
 
+    def hot_words(batches: Batches) -> Batches:
+        for _, (entries, _) in _each_block(batches, NO_CODEBOOK):
+            yield pa.record_batch({"word": entries.words, "count": entries.count}).filter(entries.count > most)
 
-def _each_block(batches: Batches) -> Iterator[tuple[int, ContextCounts]]:
-    return ((shard, ContextCounts.unpacked(block)) for shard, blocks in blocks_by_shard(batches) for block in blocks)
+    shard_tokens, n_types = np.zeros(n_shards, np.int64), 0
+    for shard, tokens, types in counts.mapInArrow(sizes, "shard long, tokens long, types long").collect():
+        shard_tokens[shard], n_types = tokens, n_types + types
+    most = max(shard_tokens.sum() // (n_shards * _HOT_WORDS_PER_SHARD), 1)
+    words, seen = map(np.asarray, counts.mapInArrow(hot_words, "word long, count long").toArrow().sort_by("word"))
+    return shard_tokens, n_types, HotWords(words, seen, seen // most + 1)
 
 
-def _longer_contexts(counts: DataFrame, nodes: DataFrame, min_count: int) -> DataFrame:
-    """The nodes of the next depth: each of these with a word that follows it often enough."""
+def _longer_contexts(counts: DataFrame, book: Codebook, nodes: DataFrame, hot: HotWords, min_count: int) -> DataFrame:
+    """The nodes of the next depth: each of these with a word that follows it often enough, in some ``shard``."""
 
     def frequent(batches: Batches) -> Batches:
-        for _, (entries, contexts) in _each_block(batches):
+        for shard, (entries, contexts) in _each_block(batches, book):
             kept = entries.count >= min_count
-            found = contexts[entries.label[kept]], entries.words[entries.word[kept]], entries.count[kept]
-            yield pa.record_batch(list(found), ["context", "word", "total"])
+            found = contexts[entries.label[kept]], hot.originals(entries.words)[entries.word[kept]], entries.count[kept]
+            yield pa.record_batch([*found, np.full(kept.sum(), shard)], ["context", "word", "total", "shard"])
 
     def extend(batches: Batches) -> Batches:
         for batch in batches:
             context, parent, depth, word = (np.asarray(batch[name]) for name in ("context", "parent", "depth", "word"))
-            longer = {"context": _grams(context, word), "parent": np.where(depth, _grams(parent, word), _ROOT)}
-            yield pa.record_batch(longer | {"depth": depth + 1, "total": batch["total"]})
-
-    grams = stored(counts.mapInArrow(frequent, "context long, word long, total long"))
-    grams = grams.join(nodes.drop("total"), "context").where(f"depth = 0 OR word != {_END}")
-    return grams.mapInArrow(extend, "context long, parent long, depth long, total long")
-
-
-def _types_by_shard(batches: Batches) -> Batches:
-    for shard, (entries, contexts) in _each_block(batches):
-        shards = np.full(len(contexts), shard, np.int32)
-        yield pa.record_batch({"shard": shards, "context": contexts, "types": np.bincount(entries.label)})
-
-
-class _Shard:
-    """A shard's counts at all depths, and arrays by node for the contexts that they follow. The root is node 0."""
-
-    def __init__(self, counts: pa.Table, nodes: pa.Table, root: Root, discount: float):
-        first, *self._blocks = (counts["block"][row] for row in pc.sort_indices(counts["depth"]).to_pylist())
-        self.singles, self._root, self._discount = ContextCounts.unpacked(first.as_py()).entries, root, discount
-        columns = nodes.sort_by("context").select(["context", "parent", "total", "types"]).columns
-        self.contexts, parents, self.totals, self.types = (
-            np.insert(np.asarray(column), 0, value) for column, value in zip(columns, (_ROOT, _ROOT, *root))
-        )
-        self._parents = np.searchsorted(self.contexts, parents)
-
-    def smoothed(self, left_out: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
-        """In chunks, each entry's word, node and count, and the word's chance after the node and after its parent.
-
-        Chances are as if ``left_out`` of the entry's occurrences had not been seen.
-        """
-        words, n_nodes = self.singles.words, len(self.contexts)
-        keys, chances = np.arange(len(words)) * n_nodes, self._root.probability(self.singles.count, left_out)
-        for block in self._blocks:
-            entries, contexts = ContextCounts.unpacked(block.as_py())
-            own_words, own_nodes = np.searchsorted(words, entries.words), find(self.contexts, contexts)
-            kept = np.flatnonzero((own_nodes >= 0)[entries.label])
-            own_keys, own_chances = np.empty_like(kept), np.empty(len(kept))
-            for first in range(0, len(kept), _CHUNK_ENTRIES):
-                chunk = slice(first, first + _CHUNK_ENTRIES)
-                word, node = own_words[entries.word[kept[chunk]]], own_nodes[entries.label[kept[chunk]]]
-                count = entries.count[kept[chunk]]
-                shorter = chances[np.searchsorted(keys, word * n_nodes + self._parents[node])]
-                seen, total = count - left_out, self.totals[node] - left_out
-                freed = self._discount * (self.types[node] - left_out * (seen == 0))
-                own_keys[chunk] = word * n_nodes + node
-                own_chances[chunk] = (np.maximum(seen - self._discount, 0) + freed * shorter) / total
-                yield words[word], node, count, own_chances[chunk], shorter
-            keys, chances = own_keys, own_chances
-
-
-class _NextWords(NamedTuple):
-    """The blocks of ``counts`` of all depths, and which ``shard`` ``holds`` some for which ``context``."""
-
-    counts: DataFrame
-    holds: DataFrame
-    root: Root
-    discount: float
-
-    def map_shards(self, nodes: DataFrame, function: Callable[[_Shard], Batches], schema: str) -> DataFrame:
-        """Apply a function to each shard, with only the counts after these nodes."""
-        root, discount = self.root, self.discount
-
-        def apply(counts: pa.Table, own_nodes: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(function(_Shard(counts, own_nodes, root, discount)))
-
-        needed = self.holds.join(nodes.drop("depth"), "context")
-        return self.counts.groupBy("shard").cogroup(needed.groupBy("shard")).applyInArrow(apply, schema)
+            longer = {"context": extended(context, word), "parent": np.where(depth, extended(parent, word), ROOT)}
+            yield pa.record_batch(longer | {"depth": depth + 1, "total": batch["total"], "shard": batch["shard"]})
+
+    grams = stored(counts.mapInArrow(frequent, "context long, word long, total long, shard long"))
+    grams = grams.join(nodes.select("context", "parent", "depth"), "context").where(f"depth = 0 OR word != {END}")
+    return grams.mapInArrow(extend, "context long, parent long, depth long, total long, shard long")
+
+
+def _with_commonest(level: DataFrame, n_nodes: int, room: int) -> DataFrame:
+    """Mark as ``is_common`` at most ``room`` nodes, those that are followed by the most tokens."""
+    if n_nodes <= room:
+        return level.withColumn("is_common", F.lit(True))
+    error = 1e-4
+    (too_few,) = level.approxQuantile("total", [min(1 - (room - 1) / n_nodes + error, 1.0)], error)
+    return level.withColumn("is_common", F.col("total") > too_few)
+
+
+def _collected(table: DataFrame) -> Iterator[list[np.ndarray]]:
+    """A bounded table of integers in pieces, which take far less of the driver's memory than its rows would."""
+
+    def packed(batches: Batches) -> Batches:
+        return (pa.record_batch({"block": [pack(*np.stack(batch.columns))]}) for batch in filter(len, batches))
+
+    return (unpack(row.block) for row in table.mapInArrow(packed, "block array<binary>").collect())
+
+
+def _common_contexts(nodes: DataFrame) -> np.ndarray:
+    pieces = (contexts for (contexts,) in _collected(nodes.where("is_common").select("context")))
+    return np.sort(np.concatenate([NO_CODEBOOK.hashes, *pieces]))
+
+
+def _codebook(spark: SparkSession, *contexts: np.ndarray) -> Codebook:
+    return Codebook(shared(spark, np.sort(np.concatenate(contexts), kind="stable")))
+
+
+def _common_nodes(nodes: DataFrame, book: Codebook, n_tokens: int, n_types: int) -> Nodes:
+    """The nodes whose contexts are in the book, the first of which is the root."""
+    root = np.int64(ROOT), np.uint16(0), *(np.min_scalar_type(n).type(n) for n in (n_tokens, n_types)), True
+    common = Nodes(book.hashes, *(np.full(len(book.hashes), value) for value in root))
+    for contexts, *columns in _collected(nodes.where("is_common").select(*Nodes._fields)):
+        places = np.searchsorted(book.hashes, contexts)
+        for column, values in zip(common[1:], columns):
+            column[places] = values
+    return Nodes(book.hashes, *(shared(nodes.sparkSession, column) for column in common[1:]))
+
+
+def _holders(counts: DataFrame, books: list[Codebook], book: Codebook, hops: list[Hop]) -> DataFrame:
+    """Each ``context`` with the number of ``types`` that follow it, and the shards that are ``holders`` of those."""
+
+    def types_by_shard(batches: Batches) -> Iterator[ContextCounts]:
+        for shard, block, depth in (row.values() for batch in batches for row in batch.to_pylist()):
+            entries, contexts = ContextCounts.unpacked(block, books[depth])
+            yield _one_each(contexts, np.bincount(entries.label), [shard])
+
+    def by_context(batches: Batches) -> Batches:
+        for _, (entries, shards) in _each_block(batches, book):
+            is_rare = (find(book.hashes, entries.words) < 0)[entries.word]
+            offsets = np.searchsorted(entries.word[is_rare], np.arange(len(entries.words) + 1))
+            types = np.add.reduceat(entries.count, run_offsets(entries.word)[:-1])
+            holders = list_array(shards[entries.label[is_rare]], offsets)
+            yield pa.record_batch({"context": entries.words, "types": types, "holders": holders})
+
+    by_shard = _in_shards(counts.where("depth > 0"), types_by_shard, hops, book)
+    return by_shard.mapInArrow(by_context, "context long, types long, holders array<long>")
+
+
+def _node_blocks(batches: Batches) -> Batches:
+    """The columns of some nodes, in a block for each of their ``holders``."""
+    for batch in filter(len, batches):
+        shards, rows = np.asarray(batch["holders"].flatten()), np.asarray(pc.list_parent_indices(batch["holders"]))
+        order, columns = np.argsort(shards, kind="stable"), np.stack(batch.drop_columns("holders").columns)
+        parts = (order[first:end] for first, end in pairwise(run_offsets(shards[order])))
+        yield block_batch((shards[part[0]], pack(*columns[:, rows[part]])) for part in parts)
+
+
+def _map_shards(
+    model: SuffixTreeModel,
+    hop: Hop,
+    function: Callable[[Shard, Iterator[Block]], Batches],
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """The blocks that a function makes in each of a shard's tasks, from the shard and the task's requests."""
+    spark, smoothing = model.nodes.sparkSession, model.smoothing
+
+    def apply(batches: Batches) -> Batches:
+        rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+        for _, arrived in groupby(rows, itemgetter(0)):
+            counts, rare_nodes, asked = {}, [], iter(())
+            for kind, group in groupby(arrived, itemgetter(1)):
+                blocks = map(itemgetter(2), group)
+                if kind == _REQUESTS:
+                    asked = blocks
+                    break
+                if kind == _NODES:
+                    rare_nodes = list(map(unpack, blocks))
+                else:
+                    (counts[kind],) = blocks
+            yield from function(Shard(counts, rare_nodes, smoothing), asked)
+
+    rare = model.nodes.where("NOT is_common").select(*Nodes._fields, "holders").mapInArrow(_node_blocks, BLOCKS)
+    task_shards = owners(np.diff(hop.first_task))
+    tasks = spark.createDataFrame(pa.table({"shard": task_shards, "task": np.arange(len(task_shards), dtype=np.int32)}))
+    sent = (
+        model.counts.selectExpr("shard", "depth AS kind", "block")
+        .union(rare.select("shard", F.lit(_NODES), "block"))
+        .join(F.broadcast(tasks), "shard")
+        .selectExpr("task AS shard", "kind", "block")
+    )
+    if requests is not None:
+        sent = sent.union(requests.select("shard", F.lit(_REQUESTS), "block"))
+    return hop.deliver(sent).sortWithinPartitions("shard", "kind").mapInArrow(apply, BLOCKS)
 
 
-def _divergence(shard: _Shard) -> Batches:
-    """A shard's part in each node's total times the node's Kullback-Leibler divergence from its parent.
+def _pruned(model: SuffixTreeModel, hops: list[Hop], depth: int, min_gain: float) -> SuffixTreeModel:
+    """The model that retains only the nodes that pass the divergence test, and their ancestors."""
+    book = Codebook(model.smoothing.common.context)
 
-    Every occurrence is predicted from the others. Over a large vocabulary, plain counts would make any
-    context look different by chance.
-    """
-    gains = np.zeros(len(shard.contexts))
-    for _, node, count, own, shorter in shard.smoothed(left_out=1):
-        gains += np.bincount(node, count * np.log(own / shorter), len(gains))
-    yield pa.record_batch({"context": shard.contexts[1:], "gain": gains[1:]})
+    def partial_gains(shard: Shard, _requests: Iterator[Block]) -> Batches:
+        units = np.rint(shard.gains() / _GAIN_UNIT).astype(np.int64)
+        if len(nodes := np.flatnonzero(units)):
+            gains_and_losses = _one_each(shard.nodes.context[nodes], np.abs(units[nodes]), [0, 1], units[nodes] < 0)
+            yield block_batch(_dealt(gains_and_losses, hops[0], book))
 
+    def whole_gains(batches: Batches) -> Batches:
+        for _, (entries, is_loss) in _each_block(batches, book):
+            units = np.bincount(entries.word, np.where(is_loss[entries.label], -entries.count, entries.count))
+            yield pa.record_batch({"context": entries.words, "gain": units * _GAIN_UNIT})
 
-def _retained(next_words: _NextWords, nodes: DataFrame, depth: int, min_gain: float) -> DataFrame:
-    """The nodes that pass the divergence test, and their ancestors."""
-    gains = next_words.map_shards(nodes, _divergence, "context long, gain double")
-    passed = gains.groupBy("context").agg(F.sum("gain").alias("gain")).where(F.col("gain") >= min_gain)
-    kept = [stored(passed.select("context"))]
+    by_shard = _merged(_map_shards(model, hops[-1], partial_gains), hops, book)
+    gains = model.nodes.join(by_shard.mapInArrow(whole_gains, "context long, gain double"), "context", "left")
+    kept = [stored(gains.where(F.zeroifnull("gain") >= min_gain).select("context"))]
     for _ in range(depth - 1):
-        kept.append(nodes.join(kept[-1], "context", "left_semi").selectExpr("parent AS context").distinct())
-    return stored(nodes.join(reduce(DataFrame.union, kept), "context", "left_semi"))
+        kept.append(model.nodes.join(kept[-1], "context", "left_semi").selectExpr("parent AS context").distinct())
+    retained = reduce(DataFrame.union, kept).distinct().withColumn("is_retained", F.lit(True))
+    nodes = stored(model.nodes.drop("is_retained").join(retained, "context", "left").fillna(False, "is_retained"))
+    is_retained = find(_common_contexts(nodes.where("is_retained")), book.hashes) >= 0
+    common = model.smoothing.common._replace(is_retained=shared(nodes.sparkSession, is_retained))
+    return replace(model, nodes=nodes, smoothing=model.smoothing._replace(common=common))
 
 
-def _weights(next_words: _NextWords, tree: DataFrame, hops: list[Hop]) -> DataFrame:
-    """One block per shard of the grams, with the ``_WEIGHTS`` that each has."""
-    discount = next_words.discount
-
-    def dealt(grams: np.ndarray, label: int, factors: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(grams)
-        bits = np.log10(factors[order]).view(np.int64)
-        weights = WordCounts(grams[order], np.arange(len(grams)), np.full_like(grams, label), bits)
-        return block_batch(_dealt(weights, hops[0]))
-
-    def counts_and_lifts(shard: _Shard) -> Batches:
-        yield block_batch(_dealt(shard.singles._replace(label=np.full_like(shard.singles.label, _COUNT)), hops[0]))
-        for word, node, count, _, shorter in shard.smoothed():
-            lifts = 1 + (count - discount) / (discount * shard.types[node] * shorter)
-            yield dealt(_grams(shard.contexts[node], word), _LIFT, lifts)
-
-    def back_offs(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            contexts, totals, types = map(np.asarray, batch.columns)
-            yield dealt(contexts, _BACK_OFF, totals / (discount * types))
+def _fit(texts: DataFrame, max_depth: int, min_count: int, min_gain: float, discount: float) -> SuffixTreeModel:
+    spark, expected_tokens = texts.sparkSession, text_bytes(texts) / _BYTES_PER_TOKEN
+    n_shards = max(math.ceil(expected_tokens / SHARD_TOKENS), min(spark.sparkContext.defaultParallelism, 16))
+    hops = route(np.ones(n_shards), n_shards)
 
-    of_nodes = tree.select("context", "total", "types").mapInArrow(back_offs, BLOCKS)
-    return _in_shards(next_words.map_shards(tree, counts_and_lifts, BLOCKS).union(of_nodes), hops, merge_blocks)
+    counts, books, filters, common = [_in_shards(texts, _single_words, hops, NO_CODEBOOK)], [NO_CODEBOOK], [], []
+    shard_tokens, n_types, hot = _survey_words(counts[0], n_shards)
+    root = (f"{ROOT}L AS {name}" for name in ("context", "parent", "depth", "total", "shard"))
+    levels = [spark.range(0, 1, 1, 1).selectExpr(*root, "true AS is_common")]
+    for _ in range(max_depth):
+        level, n_nodes = stored_with(_longer_contexts(counts[-1], books[-1], levels[-1], hot, min_count), F.count("*"))
+        if not n_nodes:
+            break
+        levels.append(_with_commonest(level, n_nodes, COMMON_NODES - sum(map(len, common))))
+        common.append(_common_contexts(levels[-1]))
+        books.append(_codebook(spark, common[0], *common[1:][-1:]))
+        filters.append(_filter_of(level, n_nodes))
+        counts.append(_in_shards(texts, partial(_next_words, filters=filters, hot=hot), hops, books[-1]))
+
+    all_counts = reduce(DataFrame.union, (table.withColumn("depth", F.lit(n)) for n, table in enumerate(counts)))
+    book = _codebook(spark, np.array([ROOT]), *common)
+    nodes = reduce(DataFrame.union, levels).join(_holders(all_counts, books, book, hops), "context")
+    # A node's back-off applies in the shard that counted the node itself.
+    holders = F.array_union("holders", F.array("shard"))
+    nodes = stored(nodes.withColumns({"holders": holders, "is_retained": F.lit(True)}).drop("shard"))
+    smoothing = Smoothing(_common_nodes(nodes, book, shard_tokens.sum(), n_types), hot, discount)
+    return _pruned(SuffixTreeModel(nodes, all_counts, smoothing, shard_tokens), hops, len(filters), min_gain)
 
 
 def fit(
@@ -328,129 +359,72 @@ def fit(
 
     All contexts of up to ``max_depth`` tokens are tested that precede at least ``min_count`` tokens,
     whatever the size of the corpus. One is retained, and its suffixes with it, if its count times its
-    divergence from its parent is at least ``min_gain`` nats.
+    divergence from its parent is at least ``min_gain`` nats. Texts of any length are read whole,
+    repeated rows each count, and other columns are ignored.
     """
     if not (0 < discount < 1 and min_count >= 2):
         raise ValueError("Need a discount between 0 and 1 and a min_count of 2 or more")
-    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
-    n_tokens = _count_tokens(texts)
-    n_shards = max(math.ceil(n_tokens / SHARD_TOKENS), min(spark.sparkContext.defaultParallelism, 16))
-    hops = route(np.ones(n_shards), n_shards)
-
-    top = spark.range(0, 1, 1, 1).selectExpr("id AS context", "id AS parent", "id AS depth", f"{n_tokens}L AS total")
-    levels, counts = [top], [_count_next_words(texts, 0, _filter_of(top, 1), hops)]
-    for depth in range(1, max_depth + 1):
-        level, n_nodes = stored_with(_longer_contexts(counts[-1], levels[-1], min_count), F.count("*"))
-        if not n_nodes:
-            break
-        levels.append(level)
-        counts.append(_count_next_words(texts, depth, _filter_of(level, n_nodes), hops))
-
-    def sizes(batches: Batches) -> Batches:
-        for shard, (entries, _) in _each_block(batches):
-            yield pa.record_batch({"shard": [shard], "tokens": [entries.count.sum()], "types": [len(entries.words)]})
-
-    shard_tokens, n_types = np.zeros(n_shards), 0
-    for shard, tokens, types in counts[0].mapInArrow(sizes, "shard long, tokens long, types long").collect():
-        shard_tokens[shard], n_types = tokens, n_types + types
-
-    all_counts = reduce(DataFrame.union, counts)
-    holds = stored(all_counts.where("depth > 0").mapInArrow(_types_by_shard, "shard int, context long, types long"))
-    node_types = holds.groupBy("context").agg(F.sum("types").alias("types"))
-    nodes = stored(reduce(DataFrame.union, levels).join(node_types, "context"))
-    next_words = _NextWords(all_counts, holds.drop("types"), Root(n_tokens, n_types), discount)
-    tree = _retained(next_words, nodes, len(levels) - 1, min_gain)
-    return SuffixTreeModel(next_words.root, tree, _weights(next_words, tree, hops), shard_tokens)
-
-
-def _requests(entries: WordCounts, keys: np.ndarray, hop: Hop) -> Addressed:
-    """Blocks that ask for grams' scores. An entry's label is twice its text's place in ``keys``, plus its kind.
-
-    They all carry one name, by which their answers are added up. Its upper half is the sending partition.
-    """
-    name = sender() << 32 | keys.sum(keepdims=True) & 0xFFFFFFFF
-    for task, part in hop.deal(entries):
-        row, kind = np.divmod(part.label, len(_KINDS))
-        present, row = np.unique(row, return_inverse=True)
-        yield task, part._replace(label=kind).packed() + pack(row, keys[present], name)
-
-
-def _joined_requests(blocks: list[Block]) -> tuple[WordCounts, np.ndarray]:
-    """The entries and keys of several blocks of ``_requests``, as if they came from one slice."""
-    parts, all_keys, n_rows = [], [], 0
-    for block in blocks:
-        entries, (row, keys, _) = WordCounts.unpacked(block[:4]), unpack(block[4:])
-        parts.append(entries._replace(label=(n_rows + row) * len(_KINDS) + entries.label))
-        all_keys.append(keys)
-        n_rows += len(keys)
-    return add_up(parts), np.concatenate(all_keys)
-
-
-def _partial_scores(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> DataFrame:
-    """Per ``slice`` of the texts and shard, lists of each text's ``key`` and its sums over the shard's grams.
-
-    A shard's share of the tasks follows its share of the tokens, so the one with a very frequent word is
-    copied to many. A task gets its shard's weights first, and then streams through the requests.
+    with freeing_shuffles(docs.sparkSession):
+        return _fit(docs.select(F.col("text").cast("string")), max_depth, min_count, min_gain, discount)
+
+
+def _requests_of(batch: pa.RecordBatch, first_text: int, retained: KeyFilter, hot: HotWords, depth: int) -> Requests:
+    """A token needs a context if that is retained, or becomes a retained one with the token."""
+    tokens, lengths = _tokens(batch)
+    places, contexts, asked = np.arange(len(tokens)), np.roll(tokens, 1), []
+    has_context = np.ones(len(tokens), bool)
+    for _ in range(depth):
+        longer, is_needed = extended(contexts, tokens), retained.passes(contexts[places])
+        is_needed[~is_needed] = retained.passes(longer[places[~is_needed]])
+        places = places[is_needed]
+        asked.append((places, contexts[places]))
+        has_context, contexts = np.roll(has_context & (tokens != END), 1), np.roll(longer, 1)
+        places = places[has_context[places]]
+
+    contexts, indexes = numbered(np.concatenate([[ROOT], *(contexts for _, contexts in asked)]))
+    longest, parents, first = np.zeros_like(tokens), np.zeros_like(contexts), 1
+    for places, _ in asked:
+        own, first = indexes[first : first + len(places)], first + len(places)
+        parents[own], longest[places] = longest[places], own
+    words, texts = np.where(longest, hot.spread(tokens, np.roll(tokens, 1)), tokens), owners(lengths)
+    labels, by_alias = longest * len(batch) + texts, words != tokens
+    entries = WordCounts.of(np.append(words, tokens[by_alias]), np.append(labels, texts[by_alias]))
+    return Requests(entries, contexts, parents, first_text + np.arange(len(batch)), np.asarray(batch["key"]))
+
+
+def _answers(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> DataFrame:
+    """Blocks of each text's sums over one shard's tokens, addressed to the partition that the text is in.
+
+    A shard's share of the tasks follows its share of the tokens, so one with a very frequent word is
+    copied to many. A task works out its shard's weights first, and then streams through the requests.
     """
     n_nodes, depth = model.tree.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first()
-    root, retained, hops = model.root, _filter_of(model.tree, n_nodes), route(model.shard_tokens, n_tasks)
-    first_hop, last_hop = hops[0], hops[-1]
-
-    def offer(batches: Batches) -> Batches:
-        for shard, blocks in blocks_by_shard(batches):
-            block = next(blocks)
-            yield from (block_batch([(task, block)]) for task in last_hop.tasks(shard))
+    retained, hops, hot = _filter_of(model.tree, n_nodes), route(model.shard_tokens, n_tasks), model.smoothing.hot
+    book, parents = Codebook(model.smoothing.common.context), model.smoothing.common.parent
 
     def request(batches: Batches) -> Batches:
+        first_text = sender() << PLACE_BITS
         for batch in text_slices(batches, SLICE_BYTES):
-            tokens, lengths = _tokens(batch)
-            rows = owners(lengths) * len(_KINDS)
-            asked = [(tokens, rows + _SINGLE)]
-            for places, contexts in islice(_by_depth(tokens), 1, depth + 1):
-                grams = _grams(contexts, tokens[places])
-                may_weigh = retained.passes(contexts) | retained.passes(grams)
-                asked.append((grams[may_weigh], rows[places[may_weigh]] + _LONGER))
-            entries = WordCounts.of(*map(np.concatenate, zip(*asked)))
-            yield block_batch(_requests(entries, np.asarray(batch["key"]), first_hop))
+            yield block_batch(_dealt(_requests_of(batch, first_text, retained, hot, depth), hops[0], book))
+            first_text += len(batch)
 
     def request_again(load: list[Block], hop: Hop) -> Addressed:
-        return _requests(*_joined_requests(load), hop)
-
-    def answer(batches: Batches) -> Batches:
-        no_counts = WordCounts.of(np.zeros(0, np.int64), np.zeros(0, np.int64))
-        for _, blocks in blocks_by_shard(batches):
-            grams, weights = no_counts.words, CountIndex(no_counts, len(_WEIGHTS))
-            for block in blocks:
-                entries = WordCounts.unpacked(block[:4])
-                if len(block) == 4:
-                    grams, weights = entries.words, CountIndex(entries, len(_WEIGHTS))
-                    continue
-                (row, keys, name), known = unpack(block[4:]), find(grams, entries.words)
-                seen, lift, back_off = (weights(known, label) for label in _WEIGHTS)
-                single = entries.label == _SINGLE
-                base_score = single * np.log10(root.probability(seen))[entries.word]
-                terms = {
-                    "n_tokens": single,
-                    "n_known": single & (seen > 0)[entries.word],
-                    "base_score": base_score,
-                    "score": base_score + (lift.view(float) - back_off.view(float))[entries.word],
-                }
-                sums = {"key": keys} | {total: np.bincount(row, entries.count * term) for total, term in terms.items()}
-                yield pa.record_batch({"slice": name} | {column: rows_as_lists(sums[column][None]) for column in sums})
-
-    requests = relayed(texts.select("key", "text").mapInArrow(request, BLOCKS), hops, request_again)
-    return (
-        last_hop.deliver(model.weights.mapInArrow(offer, BLOCKS).union(requests))
-        .sortWithinPartitions("shard", F.size("block"))
-        .mapInArrow(answer, "slice long, key array<long>, " + ", ".join(f"{name} array<double>" for name in _SUMS))
-    )
+        return _dealt(Requests.joined([Requests.unpacked(block, book, parents) for block in load]), hop, book)
+
+    def answer(shard: Shard, blocks: Iterator[Block]) -> Batches:
+        weights = shard.weights()
+        for requests in (Requests.unpacked(block, book, parents) for block in blocks):
+            yield block_batch(answers_to(requests, shard.answer(requests, weights)))
+
+    # In the order of their keys, texts get the same numbers again if their task has to be repeated.
+    blocks = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(request, BLOCKS)
+    return _map_shards(model, hops[-1], answer, relayed(blocks, hops, request_again))
 
 
-def _add_up_slices(batches: Batches) -> Batches:
-    for answers in sorted_groups(batches, "slice"):
-        keys, *parts = (np.asarray(pc.list_flatten(answers[name])) for name in ("key", *_SUMS))
-        row, keys = pd.factorize(keys)
-        yield pa.record_batch({"key": keys} | {name: np.bincount(row, part) for name, part in zip(_SUMS, parts)})
+def _text_sums(batches: Batches) -> Batches:
+    for _, blocks in blocks_by_shard(batches):
+        keys, sums = add_up_answers(blocks, 4)
+        yield pa.record_batch([keys, *sums], ["key", "tokens", "unknown", "base", "added"])
 
 
 def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -463,15 +437,15 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     rows. Other columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts(docs).withColumn("key", F.shiftrightunsigned(F.xxhash64("doc"), 1))
-    partial = _partial_scores(texts, model, math.ceil(text_bytes(docs) / SCORING_TASK_BYTES))
-    by_slice = partial.repartition(F.shiftright("slice", 32)).sortWithinPartitions("slice")
-    sums = stored(by_slice.mapInArrow(_add_up_slices, "key long, " + ", ".join(f"{name} double" for name in _SUMS)))
-    # Repeated rows share a key, so their sums are divided among them again.
-    sums = sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    rows = texts.groupBy("key", "doc").count().join(sums, "key")
-    return rows.withColumn("row", F.explode(F.sequence(F.lit(1), "count"))).selectExpr(
+    answers = _answers(texts, model, math.ceil(text_bytes(docs) / SCORING_TASK_BYTES))
+    schema = "key long, tokens double, unknown double, base double, added double"
+    with freeing_shuffles(docs.sparkSession):
+        sums = stored(answers.repartition("shard").sortWithinPartitions("shard").mapInArrow(_text_sums, schema))
+    return texts.join(sums.dropDuplicates(["key"]), "key").selectExpr(
         "doc",
         "doc.doc_id",
-        *(f"bigint({name} / count) AS {name}" for name in ("n_tokens", "n_known")),
-        *(f"{name} / count AS {name}" for name in ("base_score", "score")),
+        "bigint(tokens) AS n_tokens",
+        "bigint(tokens - unknown) AS n_known",
+        "base AS base_score",
+        "base + added AS score",
     )

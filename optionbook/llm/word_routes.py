@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from optionbook.llm.arrays import Batches, offsets_of
-from optionbook.llm.word_shards import Block, ContextCounts, WordCounts, unpacked_bytes
+from optionbook.llm.word_shards import Block, unpacked_bytes
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,7 +34,12 @@ RELAY_BYTES = 4 << 20
 BLOCKS = "shard int, block array<binary>"
 
 Addressed = Iterable[tuple[int, Block]]
-Counts = WordCounts | ContextCounts
+
+
+class Counts(Protocol):
+    """Anything that can be split by ranges of shards."""
+
+    def by_range(self, n_shards: int, width: int) -> Iterator[tuple[int, Counts]]: ...
 
 
 def block_batch(blocks: Addressed) -> pa.RecordBatch:

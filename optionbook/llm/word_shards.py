@@ -11,6 +11,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import zstandard
 
 from optionbook.llm.arrays import find, owners, run_offsets
@@ -19,6 +20,7 @@ from optionbook.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MERGE_ENTRIES = 400_000
+WORD_COLUMNS = 5
 
 Block = list[bytes]
 
@@ -30,15 +32,53 @@ def pack(*columns: np.ndarray) -> Block:
     return [bytes([len(plane)]) + zstandard.compress(plane.tobytes(), 1) for plane in planes]
 
 
-def unpack(block: Block) -> list[np.ndarray]:
+def unpack_narrow(block: Block) -> list[np.ndarray]:
     planes = (np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1) for data in block)
-    return [plane.T.ravel().view(f"<u{len(plane)}").astype(np.int64) for plane in planes]
+    return [plane.T.ravel().view(f"<u{len(plane)}") for plane in planes]
+
+
+def unpack(block: Block) -> list[np.ndarray]:
+    return [column.astype(np.int64) for column in unpack_narrow(block)]
 
 
 def unpacked_bytes(block: Block) -> int:
     return sum(zstandard.frame_content_size(data[1:]) for data in block)
 
 
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the index of each among them. Only the distinct ones are sorted."""
+    numbers, distinct = pd.factorize(hashes, sort=True, size_hint=len(hashes) // 4 + 1)
+    return distinct, numbers
+
+
+def renumbered(is_needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The needed indexes, and a table that gives the place of each among them."""
+    needed, places = np.flatnonzero(is_needed), np.empty(len(is_needed), np.int32)
+    places[needed] = np.arange(len(needed))
+    return needed, places
+
+
+class Codebook(NamedTuple):
+    """Sorted hashes that sender and receiver both have. One of these travels in about a byte instead of eight."""
+
+    hashes: np.ndarray = np.zeros(0, np.int64)
+
+    def including(self, new_hashes: Iterable[np.ndarray]) -> Codebook:
+        return Codebook(np.sort(np.concatenate([self.hashes, *new_hashes])))
+
+    def packed(self, sorted_hashes: np.ndarray, index: np.ndarray | None = None) -> Block:
+        """A caller that has found the hashes in the book already can give their ``index``."""
+        index = find(self.hashes, sorted_hashes) if index is None else index
+        return pack(np.diff(index[index >= 0], prepend=0), sorted_hashes[index < 0])
+
+    def unpacked(self, block: Block) -> np.ndarray:
+        gaps, others = unpack(block)
+        return np.sort(np.concatenate((self.hashes[np.cumsum(gaps)], others)), kind="stable")
+
+
+NO_CODEBOOK = Codebook()
+
+
 class WordCounts(NamedTuple):
     """Counts of (word, label), sorted by both. ``words`` are 63-bit hashes, and ``word`` indexes them."""
 
@@ -49,19 +89,20 @@ class WordCounts(NamedTuple):
 
     @staticmethod
     def of(tokens: np.ndarray, labels: np.ndarray) -> WordCounts:
-        words, word = np.unique(tokens, return_inverse=True)
+        words, word = numbered(tokens)
         n_labels = labels.max(initial=0) + 1
         keys = np.sort(word * n_labels + labels)
         runs = run_offsets(keys)
         return WordCounts(words, *np.divmod(keys[runs[:-1]], n_labels), np.diff(runs))
 
     @staticmethod
-    def unpacked(block: Block) -> WordCounts:
-        words, entries, label, count = unpack(block)
-        return WordCounts(words, owners(entries), label, count)
+    def unpacked(block: Block, book: Codebook = NO_CODEBOOK) -> WordCounts:
+        """The counts at the start of a block. Anything may follow from ``WORD_COLUMNS`` on."""
+        entries, label, count = unpack(block[2:WORD_COLUMNS])
+        return WordCounts(book.unpacked(block[:2]), owners(entries), label, count)
 
-    def packed(self) -> Block:
-        return pack(self.words, np.bincount(self.word, minlength=len(self.words)), self.label, self.count)
+    def packed(self, book: Codebook = NO_CODEBOOK) -> Block:
+        return book.packed(self.words) + pack(np.bincount(self.word, minlength=len(self.words)), self.label, self.count)
 
     def by_range(self, n_shards: int, width: int) -> Iterator[tuple[int, WordCounts]]:
         """The number and the counts of each range of ``width`` shards that has any."""
@@ -72,17 +113,6 @@ class WordCounts(NamedTuple):
             yield int(numbers[first]), counts
 
 
-class CountIndex:
-    """Looks counts up by word index and label."""
-
-    def __init__(self, counts: WordCounts, n_labels: int):
-        self._keys, self._n_labels = counts.word * n_labels + counts.label, n_labels
-        self._counts = np.append(counts.count, 0)
-
-    def __call__(self, word: np.ndarray, label: np.ndarray) -> np.ndarray:
-        return self._counts[find(self._keys, word * self._n_labels + label)]
-
-
 def add_up(parts: list[WordCounts]) -> WordCounts:
     words = np.sort(np.concatenate([part.words for part in parts]))
     words = words[run_offsets(words)[:-1]]
@@ -95,17 +125,6 @@ def add_up(parts: list[WordCounts]) -> WordCounts:
     return WordCounts(words, *np.divmod(keys[starts], n_labels), counts)
 
 
-def merge_blocks(blocks: Iterable[Block]) -> WordCounts:
-    """Add up one or more blocks as they arrive, so that memory follows the distinct entries only."""
-    parts, waiting = [], 0
-    for block in blocks:
-        parts.append(WordCounts.unpacked(block))
-        waiting += len(parts[-1].word)
-        if waiting >= MERGE_ENTRIES:
-            parts, waiting = [add_up(parts)], 0
-    return add_up(parts)
-
-
 class ContextCounts(NamedTuple):
     """Counts of (word, context). The labels of the ``entries`` index ``contexts``, which are sorted 63-bit hashes."""
 
@@ -114,18 +133,20 @@ class ContextCounts(NamedTuple):
 
     @staticmethod
     def of(tokens: np.ndarray, contexts: np.ndarray) -> ContextCounts:
-        contexts, labels = np.unique(contexts, return_inverse=True)
+        contexts, labels = numbered(contexts)
         return ContextCounts(WordCounts.of(tokens, labels), contexts)
 
     @staticmethod
-    def unpacked(block: Block) -> ContextCounts:
-        return ContextCounts(WordCounts.unpacked(block[:4]), *unpack(block[4:]))
+    def unpacked(block: Block, book: Codebook = NO_CODEBOOK) -> ContextCounts:
+        return ContextCounts(WordCounts.unpacked(block, book), book.unpacked(block[WORD_COLUMNS:]))
 
-    def packed(self) -> Block:
-        """The entries, and those of the contexts that they refer to."""
-        present = np.bincount(self.entries.label, minlength=len(self.contexts)) > 0
-        labels = (np.cumsum(present) - 1)[self.entries.label]
-        return self.entries._replace(label=labels).packed() + pack(self.contexts[present])
+    def packed(self, book: Codebook = NO_CODEBOOK, in_book: np.ndarray | None = None) -> Block:
+        """The entries, and those of the contexts that they refer to. ``in_book`` locates all the contexts."""
+        is_needed = np.zeros(len(self.contexts), bool)
+        is_needed[self.entries.label] = True
+        needed, places = renumbered(is_needed)
+        contexts = book.packed(self.contexts[needed], None if in_book is None else in_book[needed])
+        return self.entries._replace(label=places[self.entries.label]).packed(book) + contexts
 
     def by_range(self, n_shards: int, width: int) -> Iterator[tuple[int, ContextCounts]]:
         return ((number, self._replace(entries=part)) for number, part in self.entries.by_range(n_shards, width))
@@ -138,12 +159,12 @@ def _add_up_contexts(parts: list[ContextCounts]) -> ContextCounts:
     return ContextCounts(add_up(relabelled), contexts)
 
 
-def merge_context_blocks(blocks: Iterable[Block]) -> ContextCounts:
-    """Like ``merge_blocks``, for blocks of ``ContextCounts``."""
+def merge_context_blocks(blocks: Iterable[Block], book: Codebook) -> ContextCounts:
+    """Add up one or more blocks as they arrive, so that memory follows the distinct entries only."""
     parts, waiting = [], 0
     for block in blocks:
-        parts.append(ContextCounts.unpacked(block))
+        parts.append(ContextCounts.unpacked(block, book))
         waiting += len(parts[-1].entries.word)
-        if waiting >= max(MERGE_ENTRIES, len(parts[0].entries.word) // 2):
+        if waiting >= max(MERGE_ENTRIES, len(parts[0].entries.word)):
             parts, waiting = [_add_up_contexts(parts)], 0
     return _add_up_contexts(parts)

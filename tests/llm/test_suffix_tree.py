@@ -64,6 +64,7 @@ def test_scores_equal_a_plain_model_across_many_shards_and_tasks(spark, monkeypa
     for name, value in {"SHARD_TOKENS": 500, "SLICE_BYTES": 4_000, "SCORING_TASK_BYTES": 10_000}.items():
         monkeypatch.setattr(suffix_tree, name, value)
     monkeypatch.setattr(word_shards, "MERGE_ENTRIES", 20)
+    monkeypatch.setattr(suffix_tree, "COMMON_NODES", 4 * fan_out)
     training = numbered(map(phrases, range(150))) + odd_rows()[:5]
     min_count = math.ceil(0.01 * sum(len(words_of(row["text"])) + 1 for row in training))
     model = suffix_tree.fit(documents(spark, training), max_depth=3, min_count=min_count, min_gain=2, discount=0.7)
@@ -81,6 +82,7 @@ def test_scores_equal_a_plain_model_across_many_shards_and_tasks(spark, monkeypa
 @pytest.mark.parametrize("filter_words", [frames.FILTER_WORDS, 1], ids=["roomy filter", "full filter"])
 def test_contexts_that_are_rare_in_a_large_corpus_still_predict(spark, monkeypatch, filter_words):
     monkeypatch.setattr(frames, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(suffix_tree, "COMMON_NODES", 5 * filter_words)
     often_enough, too_rare = prose(200, "often enough"), prose(20, "too rare")
     deep = ["one two three four five", "zero two three four six"]
     training = ["la " * 1_000] * 1_100 + [often_enough] * 10 + [too_rare] * 9 + deep * 10
@@ -94,6 +96,17 @@ def test_contexts_that_are_rare_in_a_large_corpus_still_predict(spark, monkeypat
     assert found == [pytest.approx((row["doc_id"], *plain.scores(row["text"]))) for row in rows]
 
 
+def test_the_counts_of_a_word_that_is_half_of_the_corpus_lie_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "SHARD_TOKENS", 1_000)
+    text = prose(800, "others").replace(" ", " the ")
+    model = suffix_tree.fit(documents(spark, numbered([text] * 10)), max_depth=1)
+    hot, blocks = model.smoothing.hot, model.counts.where("depth = 1").collect()
+    book = model.smoothing.common.codebook(1)
+    shards = (word_shards.ContextCounts.unpacked(row.block, book).entries for row in blocks)
+    shares = [entries.count[hot.originals(entries.words)[entries.word] == hot.words[0]].sum() for entries in shards]
+    assert hot.counts.tolist() == [sum(shares)] == [7_990] and max(shares) < 7_990 / 4
+
+
 def test_the_tree_beats_its_root_on_held_out_texts(spark):
     scores = queries.suffix_tree_scores(spark, sample_tables("sf0.01"))
     sums = {row[0]: row[1:] for row in scores.groupBy("held_out").sum("score", "base_score", "n_tokens").collect()}

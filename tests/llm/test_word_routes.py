@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from optionbook.llm import word_routes
 from optionbook.llm.arrays import mix
 from optionbook.llm.word_routes import BLOCKS, block_batch, relayed, route
-from optionbook.llm.word_shards import WordCounts, merge_blocks
+from optionbook.llm.word_shards import WordCounts, add_up
 
 
 def test_few_hops_reach_millions_of_shards_and_a_hot_one_gets_its_share_of_each():
@@ -25,6 +25,9 @@ def test_a_task_gets_the_same_counts_however_its_senders_order_and_slice_their_r
     def deal(counts, hop):
         return [(task, part.packed()) for task, part in hop.deal(counts)]
 
+    def deal_again(load, hop):
+        return deal(add_up([WordCounts.unpacked(block) for block in load]), hop)
+
     def received(order, n_slices):
         def count(batches):
             for ids in (ids for batch in batches for ids in np.array_split(np.asarray(batch["id"]), n_slices)):
@@ -33,7 +36,7 @@ def test_a_task_gets_the_same_counts_however_its_senders_order_and_slice_their_r
 
         sent = spark.range(0, 600, 1, 3).sortWithinPartitions(order).mapInArrow(count, BLOCKS)
         totals = Counter()
-        for task, block in relayed(sent, hops, lambda load, hop: deal(merge_blocks(load), hop)).collect():
+        for task, block in relayed(sent, hops, deal_again).collect():
             part = WordCounts.unpacked(block)
             for word, label, n in zip(part.words[part.word], part.label, part.count):
                 totals[task, word, label] += n
