@@ -158,7 +158,7 @@ def audit_exit_prices(legs: DataFrame, bars: DataFrame, tolerance: float = 0.02)
         .when(F.expr("abs(exit_und_price - bar.close_price)") > F.col("bar.close_price") * tolerance, "off_market")
         .otherwise("ok")
     )
-    return as_of(exits, closes, keys, "at", "bar", F.max, blocks=[F.expr("unix_seconds(at) div 600")]).select(
+    return as_of(exits, closes, keys, "at", "bar", F.max).select(
         "leg_id", "bar.bar_time", F.col("bar.close_price").alias("market_price"), status.alias("status")
     )
 
