@@ -26,6 +26,7 @@ class Requests(NamedTuple):
 
     Shorter contexts are reached through ``parents``, down to the empty one at index 0. ``texts`` are sorted
     numbers. Their ``keys`` go only to the first shard, where every text has its end mark, and are 0 elsewhere.
+    Requests that were received also know where their contexts are ``in_book``, which is -1 for the others.
     """
 
     entries: WordCounts
@@ -33,17 +34,20 @@ class Requests(NamedTuple):
     parents: np.ndarray
     texts: np.ndarray
     keys: np.ndarray
+    in_book: np.ndarray | None = None
 
     @staticmethod
     def unpacked(block: Block, book: Codebook, parents_in_book: np.ndarray) -> Requests:
         entries, rest = WordCounts.unpacked(block, book), block[WORD_COLUMNS:]
         contexts, (gaps, others, text, other_parents, text_gaps, keys) = book.unpacked(rest[:2]), unpack(rest)
-        parents, is_other = np.empty_like(contexts), np.zeros(len(contexts), bool)
-        is_other[np.searchsorted(contexts, others)] = True
-        parents[is_other] = other_parents
-        parents[~is_other] = np.searchsorted(contexts, parents_in_book[np.cumsum(gaps)])
+        parents, in_book = np.empty_like(contexts), np.zeros_like(contexts)
+        in_book[np.searchsorted(contexts, others)] = -1
+        known, places = np.flatnonzero(in_book == 0), np.empty(len(book.hashes), np.int32)
+        in_book[known] = np.cumsum(gaps)
+        places[in_book[known]] = known
+        parents[known], parents[in_book < 0] = places[parents_in_book[in_book[known]]], other_parents
         entries = entries._replace(label=entries.label * len(keys) + text)
-        return Requests(entries, contexts, parents, np.cumsum(text_gaps), keys)
+        return Requests(entries, contexts, parents, np.cumsum(text_gaps), keys, in_book)
 
     @staticmethod
     def joined(parts: Sequence[Requests]) -> Requests:

@@ -193,8 +193,8 @@ def _longer_contexts(counts: DataFrame, book: Codebook, nodes: DataFrame, hot: H
 
 def _with_commonest(level: DataFrame, n_nodes: int, room: int) -> DataFrame:
     """Mark as ``is_common`` at most ``room`` nodes, those that are followed by the most tokens."""
-    if n_nodes <= room:
-        return level.withColumn("is_common", F.lit(True))
+    if not 0 < room < n_nodes:
+        return level.withColumn("is_common", F.lit(room > 0))
     error = 1e-4
     (too_few,) = level.approxQuantile("total", [min(1 - (room - 1) / n_nodes + error, 1.0)], error)
     return level.withColumn("is_common", F.col("total") > too_few)
@@ -220,11 +220,11 @@ def _codebook(spark: SparkSession, *contexts: np.ndarray) -> Codebook:
 
 def _common_nodes(nodes: DataFrame, book: Codebook, n_tokens: int, n_types: int) -> Nodes:
     """The nodes whose contexts are in the book, the first of which is the root."""
-    root = np.int64(ROOT), np.uint16(0), *(np.min_scalar_type(n).type(n) for n in (n_tokens, n_types)), True
+    root = np.int32(0), np.uint16(0), *(np.min_scalar_type(n).type(n) for n in (n_tokens, n_types)), True
     common = Nodes(book.hashes, *(np.full(len(book.hashes), value) for value in root))
-    for contexts, *columns in _collected(nodes.where("is_common").select(*Nodes._fields)):
-        places = np.searchsorted(book.hashes, contexts)
-        for column, values in zip(common[1:], columns):
+    for contexts, parents, *columns in _collected(nodes.where("is_common").select(*Nodes._fields)):
+        places, parents = np.searchsorted(book.hashes, [contexts, parents])
+        for column, values in zip(common[1:], (parents, *columns)):
             column[places] = values
     return Nodes(book.hashes, *(shared(nodes.sparkSession, column) for column in common[1:]))
 
@@ -331,12 +331,13 @@ def _fit(texts: DataFrame, max_depth: int, min_count: int, min_gain: float, disc
     counts, books, filters, common = [_in_shards(texts, _single_words, hops, NO_CODEBOOK)], [NO_CODEBOOK], [], []
     shard_tokens, n_types, hot = _survey_words(counts[0], n_shards)
     root = (f"{ROOT}L AS {name}" for name in ("context", "parent", "depth", "total", "shard"))
-    levels = [spark.range(0, 1, 1, 1).selectExpr(*root, "true AS is_common")]
+    levels, room = [spark.range(0, 1, 1, 1).selectExpr(*root, "true AS is_common")], COMMON_NODES
     for _ in range(max_depth):
         level, n_nodes = stored_with(_longer_contexts(counts[-1], books[-1], levels[-1], hot, min_count), F.count("*"))
         if not n_nodes:
             break
-        levels.append(_with_commonest(level, n_nodes, COMMON_NODES - sum(map(len, common))))
+        levels.append(_with_commonest(level, n_nodes, room))
+        room -= n_nodes
         common.append(_common_contexts(levels[-1]))
         books.append(_codebook(spark, common[0], *common[1:][-1:]))
         filters.append(_filter_of(level, n_nodes))
@@ -368,24 +369,32 @@ def fit(
         return _fit(docs.select(F.col("text").cast("string")), max_depth, min_count, min_gain, discount)
 
 
-def _requests_of(batch: pa.RecordBatch, first_text: int, retained: KeyFilter, hot: HotWords, depth: int) -> Requests:
-    """A token needs a context if that is retained, or becomes a retained one with the token."""
-    tokens, lengths = _tokens(batch)
-    places, contexts, asked = np.arange(len(tokens)), np.roll(tokens, 1), []
-    has_context = np.ones(len(tokens), bool)
+def _longest_contexts(tokens: np.ndarray, retained: KeyFilter, depth: int) -> tuple[np.ndarray, ...]:
+    """The sorted contexts that the tokens need, the index of each one's parent, and that of each token's longest.
+
+    A token needs a context if that is retained, or becomes a retained one with the token.
+    """
+    places, has_context, contexts = np.arange(len(tokens)), np.ones(len(tokens), bool), np.roll(tokens, 1)
+    longest, needed, parents = np.zeros_like(tokens), [np.array([ROOT])], [np.array([0])]
     for _ in range(depth):
         longer, is_needed = extended(contexts, tokens), retained.passes(contexts[places])
         is_needed[~is_needed] = retained.passes(longer[places[~is_needed]])
         places = places[is_needed]
-        asked.append((places, contexts[places]))
+        distinct, numbers = numbered(contexts[places])
+        parents.append(np.empty_like(distinct))
+        parents[-1][numbers], longest[places] = longest[places], numbers + sum(map(len, needed))
+        needed.append(distinct)
         has_context, contexts = np.roll(has_context & (tokens != END), 1), np.roll(longer, 1)
         places = places[has_context[places]]
+    order = np.argsort(contexts := np.concatenate(needed), kind="stable")
+    index = np.empty_like(order)
+    index[order] = np.arange(len(order))
+    return contexts[order], index[np.concatenate(parents)[order]], index[longest]
 
-    contexts, indexes = numbered(np.concatenate([[ROOT], *(contexts for _, contexts in asked)]))
-    longest, parents, first = np.zeros_like(tokens), np.zeros_like(contexts), 1
-    for places, _ in asked:
-        own, first = indexes[first : first + len(places)], first + len(places)
-        parents[own], longest[places] = longest[places], own
+
+def _requests_of(batch: pa.RecordBatch, first_text: int, retained: KeyFilter, hot: HotWords, depth: int) -> Requests:
+    tokens, lengths = _tokens(batch)
+    contexts, parents, longest = _longest_contexts(tokens, retained, depth)
     words, texts = np.where(longest, hot.spread(tokens, np.roll(tokens, 1)), tokens), owners(lengths)
     labels, by_alias = longest * len(batch) + texts, words != tokens
     entries = WordCounts.of(np.append(words, tokens[by_alias]), np.append(labels, texts[by_alias]))

@@ -14,7 +14,7 @@ import numpy as np
 
 from optionbook.llm.arrays import find, mix
 from optionbook.llm.score_requests import Requests
-from optionbook.llm.word_shards import WORD_COLUMNS, Block, Codebook, ContextCounts, WordCounts, unpack_narrow
+from optionbook.llm.word_shards import WORD_COLUMNS, Block, Codebook, WordCounts, unpack_narrow
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -61,7 +61,7 @@ class HotWords(NamedTuple):
 
 
 class Nodes(NamedTuple):
-    """Contexts with the ``total`` of the tokens after each, and the number of their ``types``."""
+    """Sorted contexts, each with the index of its ``parent``, the ``total`` of tokens after it and their ``types``."""
 
     context: np.ndarray
     parent: np.ndarray
@@ -70,10 +70,12 @@ class Nodes(NamedTuple):
     types: np.ndarray
     is_retained: np.ndarray
 
-    @staticmethod
-    def in_order(parts: Sequence[Sequence[np.ndarray]]) -> Nodes:
+    def including(self, others: Sequence[Sequence[np.ndarray]]) -> Nodes:
+        """These nodes and the columns of some others, which name their parents by context."""
+        parts = [self._replace(parent=self.context[self.parent]), *others]
         order = np.argsort(np.concatenate([part[0] for part in parts]), kind="stable")
-        return Nodes(*(np.concatenate(column)[order] for column in zip(*parts)))
+        nodes = Nodes(*(np.concatenate(column)[order] for column in zip(*parts)))
+        return nodes._replace(parent=np.searchsorted(nodes.context, nodes.parent))
 
     def codebook(self, depth: int) -> Codebook:
         """The one for the counts of a depth. The contexts of depth 1 are the frequent words."""
@@ -81,7 +83,7 @@ class Nodes(NamedTuple):
 
 
 class Smoothing(NamedTuple):
-    """What all shards know. The ``common`` nodes are sorted, bounded in number, and start with the root."""
+    """What all shards know. The ``common`` nodes are bounded in number, and include their parents."""
 
     common: Nodes
     hot: HotWords
@@ -103,8 +105,9 @@ class Shard:
 
     def __init__(self, counts: dict[int, Block], rare_nodes: list[Sequence[np.ndarray]], smoothing: Smoothing):
         self._counts, (self._common, self._hot, self._discount) = counts, smoothing
-        self.nodes = Nodes.in_order([self._common, *rare_nodes]) if rare_nodes else self._common
-        self._singles = ContextCounts.unpacked(counts[0]).entries if 0 in counts else WordCounts(*[_NONE] * 4)
+        self.nodes = self._common.including(rare_nodes) if rare_nodes else self._common
+        singles = WordCounts.unpacked(counts[0]) if 0 in counts else WordCounts(*[_NONE] * 4)
+        self._singles, self._single_counts = singles.words, np.append(singles.count, 0)
         self._words = self._common.codebook(1).unpacked(counts[1][:2]) if 1 in counts else _NONE
 
     def gains(self) -> np.ndarray:
@@ -147,7 +150,8 @@ class Shard:
         entries, (context, text) = requests.entries, requests.labels()
         seen, is_token = self._seen(entries.words), entries.words & 1 == 1
         added = (is_token * self._back_offs(entries.words))[entries.word]
-        word, node = find(self._words, entries.words)[entries.word], find(self.nodes.context, requests.contexts)
+        word = find(self._words, entries.words)[entries.word]
+        node = requests.in_book if self.nodes is self._common else find(self.nodes.context, requests.contexts)
         depths = requests.depths()[context] * (word >= 0)
         for depth, (keys, sums) in reversed(list(enumerate(weights, 1))):
             while len(deeper := np.flatnonzero(depths > depth)):
@@ -167,7 +171,7 @@ class Shard:
             sizes, labels, counts = unpack_narrow(block[2:WORD_COLUMNS])
             words = np.repeat(np.searchsorted(self._words, book.unpacked(block[:2])).astype(np.int32), sizes)
             nodes = np.searchsorted(self.nodes.context, book.unpacked(block[WORD_COLUMNS:]))
-            parents = np.searchsorted(self.nodes.context, self.nodes.parent[nodes])
+            parents = self.nodes.parent[nodes]
             for places in (slice(first, first + _CHUNK_ENTRIES) for first in range(0, len(keys), _CHUNK_ENTRIES)):
                 word, label, count = (column[places].astype(np.int64) for column in (words, labels, counts))
                 keys[places] = word * n_nodes + nodes[label]
@@ -181,8 +185,7 @@ class Shard:
             yield keys, chunks(block, self._common.codebook(depth), keys, shorter_keys)
 
     def _seen(self, words: np.ndarray) -> np.ndarray:
-        counts = np.append(self._singles.count, 0)[find(self._singles.words, words)]
-        return self._hot.resolved(words, counts, self._hot.counts)
+        return self._hot.resolved(words, self._single_counts[find(self._singles, words)], self._hot.counts)
 
     def _at_root(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         return (counts - left_out + 1) / (int(self.nodes.total[0]) - left_out + int(self.nodes.types[0]) + 1)

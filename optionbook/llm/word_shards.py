@@ -25,16 +25,23 @@ WORD_COLUMNS = 5
 Block = list[bytes]
 
 
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    return column.astype(np.min_scalar_type(column.max(initial=0)).newbyteorder("<"))
+
+
 def pack(*columns: np.ndarray) -> Block:
     """Compress columns of non-negative integers, each at its least width and split into byte planes."""
-    narrow = (column.astype(np.min_scalar_type(column.max(initial=0)).newbyteorder("<")) for column in columns)
-    planes = (column.view(np.uint8).reshape(-1, column.itemsize).T for column in narrow)
+    planes = (column.view(np.uint8).reshape(-1, column.itemsize).T for column in map(_narrowed, columns))
     return [bytes([len(plane)]) + zstandard.compress(plane.tobytes(), 1) for plane in planes]
 
 
+def _from_planes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.stack(planes, axis=1).view(f"<u{len(planes)}").ravel()
+
+
 def unpack_narrow(block: Block) -> list[np.ndarray]:
-    planes = (np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1) for data in block)
-    return [plane.T.ravel().view(f"<u{len(plane)}") for plane in planes]
+    return list(map(_from_planes, block))
 
 
 def unpack(block: Block) -> list[np.ndarray]:
@@ -152,11 +159,32 @@ class ContextCounts(NamedTuple):
         return ((number, self._replace(entries=part)) for number, part in self.entries.by_range(n_shards, width))
 
 
+def _union(parts: Iterable[np.ndarray]) -> np.ndarray:
+    values = np.sort(np.concatenate(list(parts)))
+    return values[run_offsets(values)[:-1]]
+
+
 def _add_up_contexts(parts: list[ContextCounts]) -> ContextCounts:
-    contexts = np.sort(np.concatenate([part.contexts for part in parts]))
-    contexts = contexts[run_offsets(contexts)[:-1]]
-    relabelled = [entries._replace(label=np.searchsorted(contexts, own)[entries.label]) for entries, own in parts]
-    return ContextCounts(add_up(relabelled), contexts)
+    """The sum of the parts, which are used up. Adding a range of words at a time keeps the working arrays small."""
+    contexts, words = _union(part.contexts for part in parts), _union(part.entries.words for part in parts)
+    keyed = []
+    while parts:
+        entries, own_contexts = parts.pop()
+        keys = (np.searchsorted(words, entries.words) * len(contexts))[entries.word]
+        keys += np.searchsorted(contexts, own_contexts)[entries.label]
+        keyed.append((keys, _narrowed(entries.count)))
+
+    def add_up_range(bounds: tuple[int, int]) -> list[np.ndarray]:
+        spans = [slice(*np.searchsorted(keys, bounds)) for keys, _ in keyed]
+        keys, counts = (np.concatenate([own[span] for own, span in zip(column, spans)]) for column in zip(*keyed))
+        order = np.argsort(keys, kind="stable")
+        starts = run_offsets(keys[order])[:-1]
+        sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
+        return list(map(_narrowed, (*np.divmod(keys[order[starts]], len(contexts)), sums)))
+
+    n_ranges = sum(len(keys) for keys, _ in keyed) // MERGE_ENTRIES + 1
+    bounds = np.arange(n_ranges + 1) * len(words) // n_ranges * len(contexts)
+    return ContextCounts(WordCounts(words, *map(np.concatenate, zip(*map(add_up_range, pairwise(bounds))))), contexts)
 
 
 def merge_context_blocks(blocks: Iterable[Block], book: Codebook) -> ContextCounts:
