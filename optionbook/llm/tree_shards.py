@@ -164,25 +164,29 @@ class Shard:
         return [np.bincount(text, entries.count * term) for term in (*(own[entries.word] for own in by_word), added)]
 
     def _levels(self) -> Iterator[tuple[np.ndarray, Iterator[_Entries]]]:
-        """For each depth, the entries in chunks, and their sorted keys, which fill up as the chunks are taken."""
-        n_nodes = len(self.nodes.context)
-
-        def chunks(block: Block, book: Codebook, keys: np.ndarray, shorter_keys: np.ndarray) -> Iterator[_Entries]:
-            sizes, labels, counts = unpack_narrow(block[2:WORD_COLUMNS])
-            words = np.repeat(np.searchsorted(self._words, book.unpacked(block[:2])).astype(np.int32), sizes)
-            nodes = np.searchsorted(self.nodes.context, book.unpacked(block[WORD_COLUMNS:]))
-            parents = self.nodes.parent[nodes]
+        keys = np.arange(len(self._words)) * len(self.nodes.context)
+        for depth in sorted(self._counts.keys() - {0}):
+            keys, chunks = self._level(depth, keys)
+            yield keys, chunks
+
+    def _level(self, depth: int, shorter_keys: np.ndarray) -> tuple[np.ndarray, Iterator[_Entries]]:
+        """The sorted keys of a depth's entries, which fill up as the entries are taken in chunks."""
+        block, book, n_nodes = self._counts[depth], self._common.codebook(depth), len(self.nodes.context)
+        sizes, labels, counts = unpack_narrow(block[2:WORD_COLUMNS])
+        words = np.repeat(np.searchsorted(self._words, book.unpacked(block[:2])).astype(np.int32), sizes)
+        nodes = find(self.nodes.context, book.unpacked(block[WORD_COLUMNS:]))
+        # A context that passed a filter by chance was counted, but is no node.
+        has_node, parents = (nodes >= 0)[labels], self.nodes.parent[nodes]
+        columns, keys = [column[has_node] for column in (words, labels, counts)], np.empty(has_node.sum(), np.int64)
+
+        def chunks() -> Iterator[_Entries]:
             for places in (slice(first, first + _CHUNK_ENTRIES) for first in range(0, len(keys), _CHUNK_ENTRIES)):
-                word, label, count = (column[places].astype(np.int64) for column in (words, labels, counts))
+                word, label, count = (column[places].astype(np.int64) for column in columns)
                 keys[places] = word * n_nodes + nodes[label]
                 shorter = np.searchsorted(shorter_keys, word * n_nodes + parents[label])
                 yield _Entries(places, word, nodes[label], count, shorter)
 
-        keys = np.arange(len(self._words)) * n_nodes
-        for depth in sorted(self._counts.keys() - {0}):
-            block, shorter_keys = self._counts[depth], keys
-            keys = np.empty(unpack_narrow(block[2:3])[0].sum(), np.int64)
-            yield keys, chunks(block, self._common.codebook(depth), keys, shorter_keys)
+        return keys, chunks()
 
     def _seen(self, words: np.ndarray) -> np.ndarray:
         return self._hot.resolved(words, self._single_counts[find(self._singles, words)], self._hot.counts)
