@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from optionbook.llm.arrays import Batches, lists_as_rows, sorted_groups, text_slices, utf8
+from optionbook.llm.band_buckets import shared_buckets
 from optionbook.llm.components import connected_components, relabelled
-from optionbook.llm.frames import join_decisions, stored
+from optionbook.llm.frames import join_decisions, stored, stored_with
 from optionbook.llm.minhash import SKETCH, MinHash
 from optionbook.operators.keyed import look_up
 from optionbook.session import ship_with_tasks
@@ -54,11 +55,10 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return stored(copies.select("node", "label"))
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``bucket``, ``band``, ``node`` and ``pivot`` for the buckets of two or more nodes."""
-    entries = sketches.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return stored(join_decisions(entries, buckets.where("size > 1").drop("size"), "bucket", "inner"))
+def _bucket_members(entries: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The entries of ``shared_buckets``, with their bucket's ``pivot`` and their node's ``n_shingles``."""
+    pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"))
+    return stored(look_up(entries, pivots, ["bucket"], "inner").join(sketches.select("node", "n_shingles"), "node"))
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -156,15 +156,17 @@ def similar_groups(texts: DataFrame, scheme: MinHash, sketches: DataFrame | None
     if sketches is None:
         sketches = texts.mapInArrow(partial(sketch_batches, scheme=scheme), sketch_schema(texts))
     # Storing pins the numbers, and no result depends on them.
-    sketches = stored(sketches.withColumn("node", F.monotonically_increasing_id()))
+    sketches, n_nodes = stored_with(sketches.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
     filled = sketches.where("n_shingles > 0")
     copies = _copies(filled)
-    members = _bucket_members(join_decisions(filled, copies.select("node"), "node", "left_anti"))
-    colliding = join_decisions(filled, members.select("node").distinct(), "node", "left_semi")
-    colliding = stored(colliding.drop("n_shingles", "fingerprint"))
+    distinct = join_decisions(filled, copies.select("node"), "node", "left_anti")
+    entries = stored(shared_buckets(distinct, n_nodes, scheme.n_bands))
+    colliding = join_decisions(filled, entries.select("node").distinct(), "node", "left_semi")
+    colliding = stored(colliding.drop("fingerprint"))
+    members = _bucket_members(entries, colliding)
     # Only the texts of colliding nodes are read again; an item that is repeated gives its text once.
     needed = join_decisions(texts, colliding.select("item"), "item", "left_semi").distinct()
-    nodes = stored(colliding.join(needed, "item").drop("item"))
+    nodes = stored(colliding.join(needed, "item").drop("item", "n_shingles"))
     first_labels = connected_components(_pivot_links(members, nodes, scheme))
     final_labels = connected_components(_remaining_links(_tiles(members, first_labels), nodes, scheme))
     groups = sketches.select("item", "n_shingles", F.col("node").alias("label"))

@@ -53,6 +53,10 @@ class MinHash:
         """The longest band, which lets the fewest dissimilar pairs through, that keeps the recall."""
         return max(rows for rows in range(1, self.n_hashes + 1) if self.miss_chance(rows) <= self.max_miss)
 
+    @property
+    def n_bands(self) -> int:
+        return self.n_hashes // self.band_rows
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
