@@ -10,6 +10,8 @@ of ``min_words`` words is also given one band of its own: the least hash of its
 Equal windows always collide there, and neighbouring windows mostly have the same anchor, so that one row
 stands for a whole run of them. Colliding runs are compared by a digest, and window by window only where
 they differ, which is at the edges of a passage.
+
+Both searches first work on sketches alone. The few texts that either has to see again are fetched together, once.
 """
 
 from __future__ import annotations
@@ -18,13 +20,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from optionbook.llm.arrays import Batches, owners, ranges, run_offsets, span_hashes, split_words, text_slices, utf8
+from optionbook.llm.arrays import (
+    Batches,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    span_hashes,
+    split_words,
+    text_slices,
+    utf8,
+)
 from optionbook.llm.documents import cut_spans, keyed_texts
-from optionbook.llm.frames import join_decisions, sifted, stored
+from optionbook.llm.frames import freeing_shuffles, join_decisions, sifted, stored
 from optionbook.llm.linking import similar_groups, sketch_batches, sketch_schema
 from optionbook.llm.minhash import MinHash
 from optionbook.operators.keyed import look_up
@@ -59,19 +72,17 @@ def _later(spans: DataFrame, firsts: DataFrame) -> DataFrame:
 def _paragraphs(batches: Batches) -> Batches:
     """The ``text`` of each line with words. Its ``item`` is its span, with ``words_before`` it and ``n_words``."""
     for batch in text_slices(batches):
-        found = []
-        for row, text in enumerate(utf8(batch["text"])):
-            start = words_before = 0
-            for line in text.split(b"\n"):
-                if n_words := len(line.split()):
-                    found.append((row, start, start + len(line) + 1, words_before, n_words, line))
-                start += len(line) + 1
-                words_before += n_words
-        if found:
-            *numbers, lines = zip(*found)
-            *places, before, sizes = (np.array(column, np.int32) for column in numbers)
+        by_text = pc.split_pattern(batch["text"].cast(pa.binary()), b"\n")
+        lines, words = by_text.flatten(), split_words(utf8(batch["text"]), lower=False)
+        # Texts are joined by one byte, just as their lines are.
+        edges = words.text_starts[0] + offsets_of(np.asarray(pc.binary_length(lines)) + 1)
+        words_at = np.searchsorted(words.starts, edges)
+        if len(worded := np.flatnonzero(np.diff(words_at))):
+            rows = owners(np.asarray(by_text.value_lengths()))[worded]
+            places = rows, edges[worded] - words.text_starts[rows], edges[worded + 1] - words.text_starts[rows]
+            before, sizes = np.int32(words_at[worded] - words.offsets[rows]), np.int32(np.diff(words_at)[worded])
             spans = _span_batch(batch["doc"], *places, words_before=before, n_words=sizes).to_struct_array()
-            yield pa.record_batch({"item": spans, "text": pa.array(lines, pa.binary())})
+            yield pa.record_batch({"item": spans, "text": lines.take(worded)})
 
 
 def _copied_runs(clusters: DataFrame) -> DataFrame:
@@ -84,25 +95,43 @@ def _copied_runs(clusters: DataFrame) -> DataFrame:
     return copies.withColumns({"words_through": words_through, "run": words_through - F.sum("n_words").over(in_order)})
 
 
-def _edited_stretches(copies: DataFrame, texts: DataFrame, min_words: int, scheme: MinHash) -> DataFrame:
-    """The spans over two successive runs from one text that are similar to the span over their originals."""
+def _copied_paragraphs(texts: DataFrame, scheme: MinHash) -> DataFrame:
+    item = _span_schema(texts, "words_before int, n_words int")
+    paragraphs = texts.mapInArrow(_paragraphs, StructType().add("item", item).add("text", "binary"))
+    sketches = texts.mapInArrow(lambda batches: sketch_batches(_paragraphs(batches), scheme), sketch_schema(paragraphs))
+    return stored(_copied_runs(similar_groups(paragraphs, scheme, sketches).select("label", "item.*")))
 
-    def confirmed(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            pairs = zip(utf8(batch["copy"]), utf8(batch["original"]))
-            similar = [scheme.similar(*map(scheme.shingles, pair)) for pair in pairs]
-            yield batch.select(["span"]).filter(pa.array(similar))
 
+def _long_runs(copies: DataFrame, min_words: int) -> DataFrame:
+    runs = copies.groupBy("doc", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words")
+    )
+    return runs.where(F.col("n_words") >= min_words).select(_SPAN)
+
+
+def _stretches(copies: DataFrame, min_words: int) -> DataFrame:
+    """The spans over two successive runs from one ``source``, and the span over their originals there."""
     pieces = copies.groupBy("doc", "run", F.col("original.doc").alias("source")).agg(
         F.min(F.struct("start", "words_before", F.col("original.start").alias("source_start"))).alias("opening"),
         F.max(F.struct("end", "words_through", F.col("original.end").alias("source_end"))).alias("closing"),
     )
-    stretches = (
+    return (
         pieces.withColumn("closing", F.lead("closing").over(Window.partitionBy("doc", "source").orderBy("run")))
         .select("doc", "source", "opening.*", "closing.*")
         .where(F.col("words_through") - F.col("words_before") >= min_words)
         .where("source_start < source_end AND (source != doc OR source_end <= start)")
     )
+
+
+def _similar_stretches(stretches: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """The spans of the stretches that are similar to their originals."""
+
+    def confirmed(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            pairs = zip(utf8(batch["copy"]), utf8(batch["original"]))
+            similar = [scheme.similar(*map(scheme.shingles, pair)) for pair in pairs]
+            yield batch.select(["span"]).filter(pa.array(similar))
+
     excerpt = "substr(binary(text), start + 1, end - start)"
     in_source = ["source AS doc", "source_start AS start", "source_end AS end"]
     filled = join_decisions(texts, stretches, "doc", "inner")
@@ -111,19 +140,6 @@ def _edited_stretches(copies: DataFrame, texts: DataFrame, min_words: int, schem
     return both.repartition("span").mapInArrow(confirmed, both.select("span").schema).select("span.*")
 
 
-def _similar_paragraphs(texts: DataFrame, min_words: int, scheme: MinHash) -> DataFrame:
-    item = _span_schema(texts, "words_before int, n_words int")
-    paragraphs = texts.mapInArrow(_paragraphs, StructType().add("item", item).add("text", "binary"))
-    sketches = texts.mapInArrow(lambda batches: sketch_batches(_paragraphs(batches), scheme), sketch_schema(paragraphs))
-    clusters = similar_groups(paragraphs, scheme, sketches).select("label", "item.*")
-    copies = stored(_copied_runs(clusters))
-    runs = copies.groupBy("doc", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words")
-    )
-    long_runs = runs.where(F.col("n_words") >= min_words).select(_SPAN)
-    return long_runs.unionByName(_edited_stretches(copies, texts, min_words, scheme))
-
-
 class _Windows(NamedTuple):
     """Every window of some texts: its text's row, its bytes, its hash, and its anchor's word and hash."""
 
@@ -203,13 +219,29 @@ def _shared_anchors(runs: DataFrame) -> DataFrame:
     return runs.groupBy("anchor").count().where("count > 1").drop("count")
 
 
-def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
+def _colliding_runs(texts: DataFrame, width: int) -> DataFrame:
     runs = stored(_anchored_runs(texts, width))
     # A run that passes the filter by chance is the first of its kind, so no exact join has to follow.
-    colliding, _ = sifted(runs, stored(_shared_anchors(runs)), "anchor")
-    variants = stored(_firsts(colliding, "anchor", "digest").drop("digest"))
-    windows = stored(_windows_of(look_up(variants, _shared_anchors(variants), ["anchor"], "left_semi"), texts, width))
-    return _later(colliding, variants).union(_later(windows, _firsts(windows, "anchor", "digest")))
+    return sifted(runs, stored(_shared_anchors(runs)), "anchor")[0]
+
+
+def _repeated_spans(texts: DataFrame, min_words: int, scheme: MinHash) -> DataFrame:
+    copies = _copied_paragraphs(texts, scheme)
+    stretches = stored(_stretches(copies, min_words))
+
+    runs = _colliding_runs(texts, min_words)
+    variants = stored(_firsts(runs, "anchor", "digest").drop("digest"))
+    differing = stored(look_up(variants, _shared_anchors(variants), ["anchor"], "left_semi"))
+
+    wanted = differing.select("doc").union(stretches.select(F.explode(F.array("doc", "source")))).distinct()
+    fetched = stored(join_decisions(texts, wanted, "doc", "left_semi"))
+    windows = stored(_windows_of(differing, fetched, min_words))
+    return (
+        _long_runs(copies, min_words)
+        .union(_similar_stretches(stretches, fetched, scheme))
+        .union(_later(runs, variants))
+        .union(_later(windows, _firsts(windows, "anchor", "digest")))
+    )
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: MinHash = PARAGRAPH_SCHEME) -> DataFrame:
@@ -232,6 +264,5 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, scheme: MinHa
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    texts = keyed_texts(docs)
-    spans = _similar_paragraphs(texts, min_words, scheme).unionByName(_repeated_windows(texts, min_words))
-    return cut_spans(docs, spans)
+    with freeing_shuffles(docs.sparkSession):
+        return cut_spans(docs, _repeated_spans(keyed_texts(docs), min_words, scheme))
