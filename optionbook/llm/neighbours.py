@@ -1,38 +1,40 @@
 """Nearest neighbours by multi-index hashing.
 
-A rotation, learned by iterative quantisation, turns vectors into binary codes. A code is split into m
-substrings, each with a hash table. Two codes less than m * (s + 1) bits apart differ by at most s bits in
-some substring, so probing each table up to s flipped bits finds every code within that radius. The radius
-grows until it holds enough codes, whose vectors are then ranked by their true distance.
-
-Vectors are dealt into shards of bounded size by id, so copies of one vector spread out like any others.
-Each shard is searched by the queries in blocks, and returns only its best rows for each.
+A rotation, learned by iterative quantisation, turns vectors into binary codes. ``code_index`` finds all codes
+within the smallest Hamming radius of a query that holds enough vectors, without moving any floats. How many are
+enough is measured on the whole table, by brute force for a few trial vectors. Only the vectors of the codes found
+are then fetched, and ranked by their true distance.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from optionbook.llm.arrays import lists_as_rows, offsets_of, ranges
-from optionbook.llm.frames import lookup_table
+from optionbook.llm.arrays import Batches, lists_as_rows, ranges, rows_as_lists
+from optionbook.llm.code_index import CODE_ID, CodeIndex, count_bits
+from optionbook.llm.frames import freeing_shuffles, join_decisions, stored
+from optionbook.llm.tiles import answered, tiles_for
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SHARD_ROWS = 32_768
-BLOCK_QUERIES = 8_192
+SAMPLE_ROWS, TRIAL_ROWS = 4_096, 200
 
-_SUBSTRING_BITS = 16
-_ROTATION_ROWS, _ROTATION_STEPS, _TRIAL_QUERIES = 4_096, 20, 200
+_ROTATION_STEPS = 20
 _MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# So many codes in a request take about as much room as a vector.
+_CODES_PER_ROW = 32
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """The rows with a ``vec_id`` and an ``embedding`` that is finite throughout and not zero."""
@@ -41,26 +43,36 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((codes ^ code).view(np.uint64)).sum(axis=1, dtype=np.int64)
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return usable_vectors(vectors).groupBy(F.col("vec_id").alias("id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(np.subtract(vectors, query, dtype=np.float64)).sum(axis=1))
+def _first(rows: DataFrame, count: int, key: str, *order: str) -> DataFrame:
+    """Each key's first rows, with their ``rank``. Spark picks them in each task before it shuffles."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 @dataclass(frozen=True)
 class BinaryCoder:
-    """Turns vectors into codes. ``n_candidates`` is how many near codes a shard must offer a query."""
+    """Turns vectors of one length into codes."""
 
     mean: np.ndarray
     rotation: np.ndarray
-    n_candidates: int
+
+    @property
+    def n_bits(self) -> int:
+        return self.rotation.shape[1]
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of 16-bit substrings per vector."""
-        chunks = np.array_split(vectors, len(vectors) // 4_096 + 1)
-        return np.vstack([np.packbits((x - self.mean) @ self.rotation > 0, axis=1) for x in chunks]).view(np.uint16)
+        """One row of 64-bit words per vector."""
+        return np.packbits((vectors - self.mean) @ self.rotation > 0, axis=1).view(np.int64)
+
+    def with_code(self, vectors: DataFrame) -> DataFrame:
+        def code(embeddings: pa.Array) -> pa.Array:
+            return rows_as_lists(self.codes(lists_as_rows(embeddings)))
+
+        return vectors.withColumn("code", F.arrow_udf(code, "array<long>")("embedding"))
 
 
 def _learn_rotation(centred: np.ndarray, n_bits: int, seed: int) -> np.ndarray:
@@ -79,133 +91,127 @@ def _learn_rotation(centred: np.ndarray, n_bits: int, seed: int) -> np.ndarray:
     return axes @ rotation
 
 
-def fit_coder(sample: np.ndarray, k: int, recall: float = 0.98, n_bits: int = 256, seed: int = 0) -> BinaryCoder:
-    """Learn codes on a sample, and measure against brute force how many candidates reach the ``recall``."""
+def fit_coder(sample: np.ndarray, n_bits: int = 256, seed: int = 0) -> BinaryCoder:
     if n_bits < 64 or n_bits % 64:
         raise ValueError("n_bits must be a multiple of 64")
-    mean = np.median(sample, axis=0).astype(np.float64)
-    coder = BinaryCoder(mean, _learn_rotation(sample[:_ROTATION_ROWS] - mean, n_bits, seed), k + 1)
-    codes, needed = coder.codes(sample), []
-    for query, code in zip(sample[:_TRIAL_QUERIES], codes):
-        apart = _hamming(codes, code)
-        nearest = np.argpartition(_distances(sample, query), min(k, len(sample) - 1))[: k + 1]
-        needed.extend(offsets_of(np.bincount(apart))[apart[nearest]] + 1)
-    return replace(coder, n_candidates=max(math.ceil(np.quantile(needed, recall)), 2 * k + 1))
-
-
-class MultiIndex:
-    """The hash tables over the substrings of some codes, laid out as one table."""
-
-    def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        self._bases = np.arange(codes.shape[1], dtype=np.int32) << _SUBSTRING_BITS
-        buckets = (codes + self._bases).ravel()
-        self._rows = np.argsort(buckets, kind="stable") // codes.shape[1]
-        self._offsets = offsets_of(np.bincount(buckets, minlength=len(self._bases) << _SUBSTRING_BITS))
-        self._occupied = np.diff(self._offsets) > 0
-        masks = np.arange(1 << _SUBSTRING_BITS, dtype=np.int32)
-        self._flips = [masks[np.bitwise_count(masks) == count] for count in range(_SUBSTRING_BITS + 1)]
-
-    def search(self, code: np.ndarray, at_least: int) -> np.ndarray:
-        """The rows of all codes within the smallest Hamming radius that holds ``at_least`` of them, or all."""
-        at_least = min(at_least, len(self._codes))
-        seen = np.zeros(len(self._codes), bool)
-        for flipped, masks in enumerate(self._flips):
-            probes = ((code + self._bases)[:, None] ^ masks).ravel()
-            buckets = probes[self._occupied[probes]]
-            starts = self._offsets[buckets]
-            seen[self._rows[ranges(starts, self._offsets[buckets + 1] - starts)]] = True
-            rows = np.flatnonzero(seen)
-            apart = _hamming(self._codes[rows], code)
-            if np.count_nonzero(apart < len(self._bases) * (flipped + 1)) >= at_least:
-                break
-        return rows[apart <= np.partition(apart, at_least - 1)[at_least - 1]]
-
-
-def _by_length(queries: DataFrame, vectors: DataFrame) -> DataFrame:
-    """For each ``size`` of vector that both tables have, the ``count`` of vectors and its ``shards`` and ``blocks``."""
-    size, cores = F.size("embedding").alias("size"), vectors.sparkSession.sparkContext.defaultParallelism
-    counts = vectors.groupBy(size).count().join(queries.groupBy(size).agg(F.count("*").alias("asked")), "size")
-    blocks = F.expr(f"greatest(ceil(asked / {BLOCK_QUERIES}), ceil({cores} / shards))")
-    return lookup_table(counts.withColumn("shards", F.ceil(F.col("count") / SHARD_ROWS)).withColumn("blocks", blocks))
-
-
-def _search(queries: DataFrame, vectors: DataFrame, lengths: DataFrame, k: int, candidates: Callable) -> DataFrame:
-    """Rank the rows that ``candidates(shard's vectors, block's vectors)`` yields for each query of a block."""
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        return (
-            rows.groupBy("vec_id")
-            .agg(F.min("embedding").alias("embedding"))
-            .withColumn("size", F.size("embedding"))
-            .join(lengths, "size")
-            .withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {own}s)"))
-            .select("vec_id", "embedding", "size", own, F.expr(f"explode(sequence(0, {other}s - 1))").alias(other))
-            .groupBy("size", "shard", "block")
-        )
-
-    def best_of_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(block) or not len(shard):
-            return _MATCH.empty_table()
-        ids, matrix, asked = np.asarray(shard["vec_id"]), lists_as_rows(shard["embedding"]), block["embedding"]
-        found = []
-        for query_id, (query, rows) in zip(block["vec_id"].to_pylist(), candidates(matrix, lists_as_rows(asked))):
-            rows = rows[ids[rows] != query_id]
-            distances = _distances(matrix[rows], query)
-            best = np.lexsort((ids[rows], distances))[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=_MATCH)
-
-    return (
-        dealt(queries, "block", "shard")
-        .cogroup(dealt(vectors, "shard", "block"))
-        .applyInArrow(best_of_shard, "query_id long, vec_id long, score double")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    mean = np.median(sample.astype(np.float64), axis=0)
+    return BinaryCoder(mean, _learn_rotation(sample - mean, n_bits, seed))
+
+
+def _trial_run(coded: DataFrame, trials: np.ndarray, coder: BinaryCoder, count: int) -> DataFrame:
+    """Per task and ``trial``: the ``rows`` at each Hamming distance, and how far ``apart`` the truly nearest are."""
+    centred, trial_codes, n_distances = trials - coder.mean, coder.codes(trials), coder.n_bits + 1
+
+    def scan(batches: Batches) -> Batches:
+        rows = np.zeros((len(centred), n_distances), np.int64)
+        gaps, apart = np.zeros((len(centred), 0)), np.zeros((len(centred), 0), np.int64)
+        for batch in filter(len, batches):
+            vectors, codes = lists_as_rows(batch["embedding"]) - coder.mean, lists_as_rows(batch["code"])
+            bits = np.stack([count_bits(codes ^ code) for code in trial_codes])
+            rows += [np.bincount(own, minlength=n_distances) for own in bits]
+            # A gap is the squared distance less the trial's own squared length, which leaves the order as it is.
+            gaps = np.hstack([gaps, np.square(vectors).sum(axis=1) - 2 * centred @ vectors.T])
+            nearest = np.argpartition(gaps, min(count, gaps.shape[1]) - 1, axis=1)[:, :count]
+            gaps, apart = (np.take_along_axis(values, nearest, 1) for values in (gaps, np.hstack([apart, bits])))
+        columns = [np.arange(len(centred)), *map(rows_as_lists, (rows, gaps, apart))]
+        yield pa.record_batch(columns, ["trial", "rows", "gap", "apart"])
+
+    return stored(coded.mapInArrow(scan, "trial long, rows array<long>, gap array<double>, apart array<long>"))
+
+
+def _tuned(coded: DataFrame, trials: np.ndarray, coder: BinaryCoder, k: int, recall: float) -> tuple[int, np.ndarray]:
+    """How many vectors a radius must hold to reach the ``recall``, and each trial's radius for that many."""
+    results = _trial_run(coded, trials, coder, k + 1)
+    counts = results.selectExpr("trial", "posexplode(rows)").where("col > 0").groupBy("trial", "pos").sum("col")
+    trial, apart, count = map(np.asarray, counts.toArrow())
+    rows = np.zeros((len(trials), coder.n_bits + 1), np.int64)
+    rows[trial, apart] = count
+    held = rows.cumsum(axis=1)
+    nearest = _first(results.selectExpr("trial", "inline(arrays_zip(gap, apart))"), k + 1, "trial", "gap", "apart")
+    trial, apart = map(np.asarray, nearest.select("trial", "apart").toArrow())
+    enough = max(math.ceil(np.quantile((held - rows)[trial, apart] + 1, recall)), 2 * k + 1)
+    return enough, (held < enough).sum(axis=1)
+
+
+def _ranked(vectors: DataFrame, requests: DataFrame, k: int) -> DataFrame:
+    """For each query, the nearest of the vectors whose ``code_id`` is among the ``codes`` of one of its requests."""
+
+    def best_in_tile(rows: pa.Table, asked: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        rows = rows.sort_by("code_id")
+        code_ids, ids, matrix = np.asarray(rows["code_id"]), np.asarray(rows["id"]), lists_as_rows(rows["embedding"])
+        for query_id, query, codes in zip(np.asarray(asked["id"]), lists_as_rows(asked["embedding"]), asked["codes"]):
+            starts, ends = (np.searchsorted(code_ids, codes.values, side) for side in ("left", "right"))
+            own = ranges(starts, ends - starts)
+            own = own[ids[own] != query_id]
+            distances = np.sqrt(np.square(np.subtract(matrix[own], query, dtype=np.float64)).sum(axis=1))
+            best = np.lexsort((ids[own], distances))[:k]
+            yield np.full(len(best), query_id), ids[own[best]], distances[best]
+
+    best = _first(answered(vectors, requests, best_in_tile, _MATCH), k, "query_id", "score", "vec_id")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _reranked(queries: DataFrame, coded: DataFrame, near_codes: DataFrame, n_rows: int, k: int) -> DataFrame:
+    n_cells = max(tiles_for(n_rows), coded.sparkSession.sparkContext.defaultParallelism)
+    cell = F.expr(f"pmod(code_id, {n_cells}) AS cell")
+    wanted = near_codes.groupBy(F.col("query_id").alias("id"), cell).agg(F.collect_set("code_id").alias("codes"))
+    requests = stored(wanted.join(queries, "id")).selectExpr("*", f"1 + size(codes) div {_CODES_PER_ROW} AS load")
+    survivors = requests.selectExpr("explode(codes) AS code_id").distinct()
+    vectors = coded.selectExpr("id", "embedding", f"{CODE_ID} AS code_id")
+    return _ranked(join_decisions(vectors, survivors, "code_id", "left_semi").select("*", cell), requests, k)
+
+
+def _sample(vectors: DataFrame, n_rows: int, seed: int) -> np.ndarray:
+    draw = F.xxhash64("id", F.lit(seed))
+    thinned = vectors.where(F.pmod(draw, F.lit(max(n_rows // (2 * SAMPLE_ROWS), 1))) == 0)
+    return lists_as_rows(thinned.orderBy(draw).limit(SAMPLE_ROWS).toArrow()["embedding"])
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, recall: float = 0.98, n_bits: int = 256, seed: int = 0
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 10,
+    recall: float = 0.98,
+    n_bits: int = 256,
+    seed: int = 0,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``. ``score`` is the Euclidean distance in double
-    precision, ties go to the smaller id, and a query never finds its own id. Every vector is indexed. The
-    codes are fitted on a sample of at most ``SHARD_ROWS`` vectors, on which the search is tuned to ``recall``.
+    precision, ties go to the smaller id, and a query never finds its own id. Every vector is indexed, under
+    the ``k + 1`` smallest of its ids, since no other copy can be in a result. The codes are fitted on a sample of
+    at most ``SAMPLE_ROWS`` vectors, and the search is tuned to ``recall`` for ``TRIAL_ROWS`` of them against all
+    rows. ``compared`` counts the comparisons of codes, which shows how much of the table the index skips.
 
     Rows take no part if the id is null, or the vector is null, zero or not finite throughout. A query is compared
-    with the vectors of its own length; codes for any but the commonest length are fitted on each shard. An id that
-    is there several times counts once, with its smallest vector. With fewer than ``k`` others, a query gets them
-    all. Other columns are ignored, and an empty table gives no rows.
+    with the vectors of its own length, and each length has an index of its own. An id that is there several times
+    counts once, with its smallest vector. With fewer than ``k`` others, a query gets them all. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    queries, vectors = usable_vectors(queries), usable_vectors(vectors)
-    lengths = _by_length(queries, vectors)
-    commonest = lengths.orderBy(F.desc("count"), "size").first()
-    if not commonest:
-        return exact_neighbours(queries, vectors, k)
-    usual, draw = vectors.where(F.size("embedding") == commonest["size"]), F.xxhash64("vec_id", F.lit(seed))
-    sample = usual.where(F.pmod(draw, F.lit(max(commonest["count"] // (2 * SHARD_ROWS), 1))) == 0)
-    sample = (usual if sample.isEmpty() else sample).orderBy(draw, "embedding").limit(SHARD_ROWS).toArrow()
-    usual_coder = fit_coder(lists_as_rows(sample["embedding"]), k, recall, n_bits, seed)
 
-    def near_codes(shard: np.ndarray, block: np.ndarray):
-        coder = usual_coder if shard.shape[1] == len(usual_coder.mean) else fit_coder(shard, k, recall, n_bits, seed)
-        index = MultiIndex(coder.codes(shard))
-        return ((query, index.search(code, coder.n_candidates)) for query, code in zip(block, coder.codes(block)))
+    def search(size: int, n_rows: int) -> DataFrame:
+        own_queries, own_vectors = (side.where(F.size("embedding") == size) for side in (asked, indexed))
+        sample = _sample(own_vectors, n_rows, seed)
+        coder = fit_coder(sample, n_bits, seed)
+        coded = stored(coder.with_code(own_vectors))
+        enough, radii = _tuned(coded, sample[:TRIAL_ROWS], coder, k, recall)
+        near_codes = CodeIndex(coded, n_rows, n_bits).search(coder.with_code(own_queries), enough, radii, compared)
+        return _reranked(own_queries, coded, near_codes, n_rows, k)
 
-    return _search(queries, vectors, lengths, k, near_codes)
+    with freeing_shuffles(vectors.sparkSession):
+        asked = stored(_one_per_id(queries))
+        indexed = stored(_first(_one_per_id(vectors), k + 1, "embedding", "id").drop("rank"))
+        length = F.size("embedding").alias("size")
+        lengths = indexed.groupBy(length).count().join(asked.select(length).distinct(), "size").collect()
+        results = [search(*row) for row in lengths]
+    return reduce(DataFrame.union, results) if results else vectors.sparkSession.createDataFrame(_MATCH.empty_table())
 
 
 def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """The same by brute force, to measure the recall of a few queries against."""
-
-    def all_rows(shard: np.ndarray, block: np.ndarray):
-        return ((query, np.arange(len(shard))) for query in block)
-
-    queries, vectors = usable_vectors(queries), usable_vectors(vectors)
-    return _search(queries, vectors, _by_length(queries, vectors), k, all_rows)
+    requests = _one_per_id(queries).selectExpr("*", "0L AS cell", "array(0L) AS codes", "1 AS load")
+    return _ranked(stored(_one_per_id(vectors).selectExpr("*", "0L AS cell", "0L AS code_id")), stored(requests), k)
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:

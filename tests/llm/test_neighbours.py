@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from optionbook.llm import neighbours
+from optionbook.llm import neighbours, tiles
+from optionbook.llm.code_index import CODE_ID, CodeIndex
 from optionbook.llm.queries import embedding_neighbours, read_corpus_table
 from tests.llm.corpus import tuples
 from tests.support import sample_tables, stored_rows
@@ -14,21 +16,56 @@ def vectors(spark, rows):
     return table.selectExpr("*", *(f"'mine' AS {name}" for name in ("shard", "block", "rank", "score", "size")))
 
 
-@pytest.mark.parametrize("at_least", [1, 30, 400, 5_000])
-def test_probing_finds_every_code_within_the_radius(at_least):
+def plain_neighbours(matrix, query_ids):
+    ranking = {query: np.argsort(np.linalg.norm(matrix - matrix[query], axis=1), kind="stable") for query in query_ids}
+    return {(query, int(other)) for query, others in ranking.items() for other in others[others != query][:10]}
+
+
+@pytest.mark.parametrize(
+    ("at_least", "tile_rows", "expected_radii"),
+    [(1, 2_000, [0]), (30, 100, [0, 0, 9, 9]), (400, 500, [25]), (5_000, 100, [50])],
+)
+def test_probing_finds_every_code_within_the_radius(spark, monkeypatch, at_least, tile_rows, expected_radii):
+    monkeypatch.setattr(tiles, "TILE_ROWS", tile_rows)
     generator = np.random.default_rng(1)
     bits = generator.random((2_000, 64)) < generator.random((2_000, 1))
-    codes = np.packbits(bits, axis=1).view(np.uint16)
-    index = neighbours.MultiIndex(codes)
+    codes = enumerate(np.packbits(bits, axis=1).view(np.int64).tolist())
+    coded = spark.createDataFrame(list(codes), "id long, code array<long>")
+    code_ids, expected = dict(coded.selectExpr("id", CODE_ID).collect()), set()
     for row in range(10):
         apart = (bits != bits[row]).sum(axis=1)
         radius = np.sort(apart)[:at_least][-1]
-        assert index.search(codes[row], at_least).tolist() == np.flatnonzero(apart <= radius).tolist()
+        expected.update((row, code_ids[other]) for other in np.flatnonzero(apart <= radius))
+    found = CodeIndex(coded, 2_000, 64).search(coded.where("id < 10"), at_least, expected_radii)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_a_crowded_cell_is_split_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 100)
+    columns = "id", "IF(id < 900, 0, id) AS cell", "1 AS load"
+    rows, requests = (spark.range(0, 1_000, step).selectExpr(*columns) for step in (1, 3))
+
+    def sizes(own_rows, own_requests):
+        yield [len(own_rows)], [len(own_requests)]
+
+    found = tiles.answered(rows, requests, sizes, pa.schema({"rows": pa.int64(), "requests": pa.int64()})).collect()
+    assert sum(a * b for a, b in found) == 900 * 300 + 34 and max(map(max, found)) < 150
+
+
+def test_most_of_a_clustered_table_is_skipped(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 2_000)
+    generator = np.random.default_rng(3)
+    matrix = np.float32(generator.normal(size=(400, 32)).repeat(40, axis=0) + generator.normal(0, 0.1, (16_000, 32)))
+    table, compared = vectors(spark, enumerate(matrix.tolist())), spark.sparkContext.accumulator(0)
+    found = neighbours.nearest_neighbours(table.where("vec_id % 50 = 0"), table, compared=compared)
+    exact = plain_neighbours(matrix, range(0, 16_000, 50))
+    assert len(exact.intersection(tuples(found, "query_id", "vec_id"))) >= 0.95 * len(exact)
+    assert 0 < compared.value < 0.05 * 320 * 16_000
 
 
-def test_recall_on_the_sample_vectors_over_several_shards_and_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 800)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 10)
+def test_recall_on_the_sample_vectors_over_several_cells_and_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 50)
+    monkeypatch.setattr(neighbours, "SAMPLE_ROWS", 800)
     table = read_corpus_table(spark, sample_tables("sf0.1"), "embeddings")
     queries = table.where("vec_id % 50 = 0")
     found, exact = neighbours.nearest_neighbours(queries, table), neighbours.exact_neighbours(queries, table)
