@@ -1,4 +1,4 @@
-"""Flattening a web page into its blocks of text, each with a few counts. Nothing is decided here.
+"""Flattening a web page into its blocks of text, each with a few counts. No block is judged here.
 
 A block is the text between two tags that are not inline. Broken markup is read as a browser would read it, as
 far as that matters for the text, and in time linear in the length of the page.
@@ -34,12 +34,12 @@ _ENDED_BY_SIBLING = set("p li dt dd td th tr option".split())
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer form label menu nav select svg template video".split())
 
 # Words by which sites commonly name the parts of a page in a class, an id or a role.
-_FURNITURE_WORDS = set(
-    "ad ads adv advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion "
-    "feedback foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice overlay pager "
-    "pagination popup promo rail recommended related replies reply responses search share sharing side sidebar "
-    "signup social sponsor sponsored subscribe tags teaser toolbar topbar widget".split()
+_ADVERT_WORDS = set("ad ads adv advert adverts advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent contentinfo cookie "
+    "cookies copyright crumbs dialog disclaimer discussion feedback foot footer gdpr legal login masthead menu modal "
+    "nav navbar navigation newsletter notice overlay pager pagination popup rail recommended related replies reply "
+    "responses search share sharing side sidebar signup social subscribe tags teaser toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = set("article entry post story".split())
 _MAIN_WORDS = set("content main".split())
@@ -58,6 +58,8 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SPACES = re.compile(f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.replace(' ', '')}]")
 
+_Token = tuple[str, str, bool, str]
+
 
 class Block(NamedTuple):
     """``in_core`` says that the block lies in the element with the most prose, and ``core_marking`` what that is."""
@@ -83,7 +85,7 @@ class _Element:
     prose: float = 0
 
 
-def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
+def _tokens(html: str) -> Iterator[_Token]:
     """Each tag as the text before it, its name, whether it ends an element, and its attributes."""
     place = 0
     while tag := _MARKUP.search(html, place):
@@ -97,15 +99,42 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
     yield html[place:], "html", True, ""
 
 
-def _marking(name: str, attributes: str, in_article: bool) -> int:
-    if name in ("html", "body"):
-        return UNMARKED
+def _described(name: str, attributes: str) -> tuple[set[str], bool]:
+    """The words by which an element is named, and whether it is hidden."""
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading usually just repeats its text.
-    naming = ("class", "role", "itemprop") if name in _HEADINGS else ("class", "role", "itemprop", "id")
+    # The id of a heading or an anchor usually just repeats its text.
+    naming = ["class", "role", "itemprop"] + ["id"] * (name not in _HEADINGS and name not in _INLINE)
     names = " ".join(values.get(key, "") for key in naming)
     words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
-    is_hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
+    return words, "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
+
+
+def _is_insert(name: str, attributes: str) -> bool:
+    """Whether an inline element is hidden or an advert. Other names say little there: a ``comment`` may be code."""
+    words, is_hidden = _described(name, attributes)
+    return is_hidden or not words.isdisjoint(_ADVERT_WORDS)
+
+
+def _without_inserts(tokens: Iterator[_Token]) -> Iterator[_Token]:
+    """Leave out the text of inserts without breaking the block around them. An unclosed one ends with its block."""
+    insert, depth = "", 0
+    for text, name, is_end, attributes in tokens:
+        if not (depth and name == "br"):
+            yield "" if depth else text, name, is_end, attributes
+        if name in _VOID or not name or attributes.endswith("/"):
+            continue
+        if name not in _INLINE:
+            depth = 0
+        elif depth:
+            depth += (name == insert) * (-1 if is_end else 1)
+        elif attributes and not is_end and _is_insert(name, attributes):
+            insert, depth = name, 1
+
+
+def _marking(name: str, attributes: str, in_article: bool) -> int:
+    if name in ("html", "body"):
+        return UNMARKED
+    words, is_hidden = _described(name, attributes)
     if is_hidden or name in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return FURNITURE
     if name == "article" or words & _ARTICLE_WORDS:
@@ -132,7 +161,7 @@ def _flatten(html: str) -> tuple[list[_Element], list[tuple[str, int, int, _Elem
     """All elements, parents first, and each block's text, words, words in links and innermost element."""
     current = _Element("", None)
     elements, blocks, pieces, linked, in_link, open_names = [current], [], [], [], False, Counter()
-    for text, name, is_end, attributes in _tokens(html):
+    for text, name, is_end, attributes in _without_inserts(_tokens(html)):
         pieces.append(_decoded(text))
         if in_link:
             linked.append(pieces[-1])

@@ -67,6 +67,20 @@ def test_markup_is_read_like_a_browser_would(html, texts):
     assert [block.text for block in text_blocks(html)] == texts
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<p>Rain<span class='inline-ad'> Buy <span>an</span> <b>umbrella</b><br></span>.</p>", ["Rain."]),
+        ("<p>a <i hidden>b</i><span style='display:none'>c</span><img class=ad> d", ["a d"]),
+        ("<p>a <span class=sponsored>never closed<p>b", ["a", "b"]),
+        ("<code>x <span class=comment># why</span></code> <a id=ad-hoc href=/ads>ad hoc</a>", ["x # why ad hoc"]),
+    ],
+    ids=["nested", "hidden", "unclosed", "no advert"],
+)
+def test_adverts_and_hidden_words_inside_a_paragraph_go_without_splitting_it(html, texts):
+    assert [block.text for block in text_blocks(html)] == texts
+
+
 def test_link_density_counts_the_words_in_links():
     html = "<p>one <a href=x>two three</a> four</p><a href=y><div>five</div><div>six</div></a><p>a <a href=z>b<p>c"
     assert [(b.words, b.link_density) for b in text_blocks(html)] == [(4, 0.5), (1, 1), (1, 1), (2, 0.5), (1, 0)]
