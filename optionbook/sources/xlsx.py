@@ -6,6 +6,7 @@ chunks of whole elements, so neither is ever held in one piece.
 
 from __future__ import annotations
 
+import codecs
 import io
 import posixpath
 import re
@@ -50,9 +51,26 @@ def _sheet_parts(archive: ZipFile, main: str) -> dict[str, str]:
     return {name: parts[link] for name, link in links if link in parts}
 
 
+def _opened(archive: ZipFile, part: str) -> io.TextIOWrapper:
+    """A part as text. The format allows UTF-8, and UTF-16 with a byte-order mark."""
+    data = archive.open(part)
+    is_wide = data.peek(2).startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
+    return io.TextIOWrapper(data, "utf-16" if is_wide else "utf-8-sig", newline="")
+
+
+def _declaring_utf8(xml: str) -> str:
+    """The start of a part as it must read in a copy, since changed parts are written in UTF-8."""
+    return re.sub(r"(?i)\A(<\?xml[^>]*)utf-16(?:[lb]e)?", r"\1UTF-8", xml)
+
+
+def _whole(archive: ZipFile, part: str) -> str:
+    with _opened(archive, part) as stream:
+        return _declaring_utf8(stream.read())
+
+
 def _chunks(archive: ZipFile, part: str, container: str, item_start: re.Pattern) -> Iterator[tuple[str, int, str]]:
     """A part's ``head``, the ``items`` in its container, and its ``tail``, each with the number of the item before."""
-    with io.TextIOWrapper(archive.open(part), "utf-8-sig", newline="") as stream:
+    with _opened(archive, part) as stream:
 
         def more() -> str:
             if not (text := stream.read(CHUNK_CHARACTERS)):
@@ -62,7 +80,7 @@ def _chunks(archive: ZipFile, part: str, container: str, item_start: re.Pattern)
         text, number = more(), 0
         while not (start := re.search(rf"<((?:\w+:)?{container})\b([^>]*?)(/?)>", text)):
             text += more()
-        yield "head", 0, f"{text[: start.start()]}<{start[1]}{start[2]}>"
+        yield "head", 0, f"{_declaring_utf8(text[: start.start()])}<{start[1]}{start[2]}>"
         text = f"</{start[1]}>" * bool(start[3]) + text[start.end() :]
         while (end := text.find(f"</{start[1]}")) < 0:
             *whole, last = list(item_start.finditer(text)) or [None]
@@ -89,7 +107,7 @@ def _parts(content: bytes, only_sheet: str | None, with_strings: bool) -> Iterat
                 small += [("table", sheet, table) for table in _related(archive, part, "table").values()]
                 for number, (role, before, xml) in enumerate(_chunks(archive, part, "sheetData", _ROW_START)):
                     yield "rows" if role == "items" else role, sheet, part, number, min(before, 2**31 - 1), xml
-        yield from ((role, sheet, part, 0, 0, archive.read(part).decode("utf-8-sig")) for role, sheet, part in small)
+        yield from ((role, sheet, part, 0, 0, _whole(archive, part)) for role, sheet, part in small)
     except Exception as error:
         yield "error", None, None, 0, 0, f"{type(error).__name__}: {error}"
 
@@ -138,7 +156,7 @@ def _copy(original: bytes, lost_formulas: bool, pieces: Iterator[tuple[str, str]
         for name in (name for name in source.namelist() if name not in left_out):
             data = source.read(name)
             if lost_formulas and name.endswith((".rels", "[Content_Types].xml")):
-                data = re.sub(rb"<[^<>]*calcChain\.xml[^<>]*/>", b"", data)
+                data = re.sub(r"<[^<>]*calcChain\.xml[^<>]*/>", "", _whole(source, name))
             archive.writestr(name, data)
     return content.getvalue()
 

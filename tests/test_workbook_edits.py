@@ -2,7 +2,9 @@
 
 import re
 from datetime import date
+from io import BytesIO
 from xml.etree.ElementTree import fromstring
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +60,19 @@ def test_any_text_is_read_back_exactly_also_from_a_sheet_with_prefixes(spark):
     assert found == {book: (["text", "number"], [text, "2.5"]) for book, text in enumerate(texts, 10)}
 
 
+def test_workbooks_in_utf16_are_read_and_their_copies_are_well_formed(spark):
+    book = workbook({1: ["Zoë 😀"]}, "T", "A1:B2", "P")
+    declared = {name: f'\ufeff<?xml version="1.0" encoding="UTF-16"?>{xml}' for name, xml in parts_of(book).items()}
+    contents = (with_parts(book, {n: xml.encode(c) for n, xml in declared.items()}) for c in ("utf-16-le", "utf-16-be"))
+    files = frame(spark, "book_files", archived("b.xlsx", *contents)).withColumn("sheet_name", F.lit("P"))
+    cell = "id AS file_id", "1 AS sheet_row", "2 AS sheet_column", "'text' AS kind", "'né' AS content"
+    copies = with_cells_written(files, spark.range(10, 12).selectExpr(*cell))
+    found = by("book", "text", OpenBooks(copies).rows.where("sheet_name = 'P'").select("book", "cells.text"))
+    assert found == dict.fromkeys((10, 11), ["Zoë 😀", "né"])
+    for copy in rows_of(copies):
+        assert "".join(fromstring(ZipFile(BytesIO(copy["file_bytes"])).read(SHEET)).itertext()) == "Zoë 😀né"
+
+
 def test_sheets_and_shared_strings_read_the_same_in_small_chunks_and_damage_is_noticed(spark, monkeypatch):
     monkeypatch.setattr(xlsx, "CHUNK_CHARACTERS", 70)
     strings = "<si/>" + "".join(f"<si><t>text {n}</t></si>" for n in range(1, 40))
