@@ -1,6 +1,8 @@
 """Fetches that are cut off must carry on without asking again for what is stored."""
 
 import os
+import subprocess
+import sys
 import time
 import uuid
 from collections import Counter
@@ -13,6 +15,7 @@ from optionbook.crosscheck import sql_of
 from optionbook.plans import pricing
 from optionbook.plans.exports import price_refresh
 from optionbook.plans.fetches import market_data_fetch
+from optionbook.session import build_session
 from optionbook.sources import fetching
 from optionbook.sources.providers import QUOTES, live_bars, live_quotes
 from tests.odd_tables import odd_tables
@@ -78,6 +81,19 @@ def test_after_a_killed_task_only_its_unfinished_batch_is_requested_again(spark,
     assert by("request_kind", ["status", "answer_rows"], unquoted) == {"quote": ("failed", 0), "bars": ("ok", 1)}
 
 
+def fetch_with_task_retries(folder):
+    spark = build_session("local[1,2]", {"spark.sql.shuffle.partitions": "1", "spark.checkpoint.dir": folder})
+    vendor = Vendor(Path(folder, "vendor"), fatal="T51")
+    assert vendor.quotes(ticker_requests(spark, 70)).count() == 70
+    assert vendor.requests() == dict.fromkeys(TICKERS, 1) | {"T50": 2, "T51": 2}
+
+
+def test_when_spark_retries_a_killed_task_only_its_unfinished_batch_is_requested_again(tmp_path):
+    # The shared session does not retry tasks, and a process can have only one.
+    program = f"from tests.test_fetching import fetch_with_task_retries; fetch_with_task_retries({str(tmp_path)!r})"
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True, timeout=300)
+
+
 def test_a_task_that_runs_again_passes_over_its_finished_batches(spark, tmp_path, monkeypatch):
     store_batches, vendor = fetching._store_batches, Vendor(tmp_path / "vendor", max_parallel=3)
     monkeypatch.setattr(fetching, "_store_batches", lambda *stage: [store_batches(*stage) for _ in range(2)])
