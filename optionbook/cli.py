@@ -73,7 +73,8 @@ def _parser(program: str, purpose: str, jobs: Jobs) -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, action="append", help="folder of input tables; may be repeated")
+        sources = "folder of input tables, or catalog:DATABASE; may be repeated"
+        command.add_argument("--data", required=True, action="append", help=sources)
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")

@@ -1,24 +1,82 @@
-"""Working on a ledger and a snapshot by their names in the catalog, and refreshing the ledger from workbooks."""
+"""Working on a ledger and a snapshot by their names in the catalog: publishing, refreshing and closing out."""
 
 from __future__ import annotations
 
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionbook.operators.positions import position_campaigns
+from optionbook.plans.closeouts import expiry_closeout
 from optionbook.sources import workbooks
 from optionbook.sources.catalog import NamedTable, buckets_for, joining_in_buckets, per_portfolio
 from optionbook.sources.folders import read_portfolio_books
 from optionbook.sources.schemas import TABLES
-from optionbook.sources.storage import Run
-from optionbook.sources.tables import DataDir, read_for_update
+from optionbook.sources.storage import Folder, Run
+from optionbook.sources.tables import CATALOG, DataDir, read_for_update
+
+# The ledger comes first, so that no position is ever seen cleared while its leg is open.
+_BOOKS = ("trade_legs", "snapshot_rows")
 
 _NOT_CELLS = ("leg_id", "portfolio_id", "row_pos")
 _LEDGER_CELLS = {name: kind for name, kind in TABLES["trade_legs"].items() if name not in _NOT_CELLS}
 
 
+def _made_up_name(run: Run, kind: str) -> str:
+    return f"{kind}_{sha256(run.uri.encode()).hexdigest()[:16]}"
+
+
+def _publish(run: Run, data_dir: DataDir, database: str, book: str) -> dict:
+    """Put a table of the data folder under its name. A new one gets the buckets of the other book, if there is one."""
+    spark, name, rows = run.spark, f"{database}.{book}", read_for_update(run.spark, data_dir, book)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, run.path("tables")])
+    stored = list(filter(spark.catalog.tableExists, (f"{database}.{other}" for other in _BOOKS)))
+    if name in stored:
+        NamedTable(spark, name).overwrite(rows)
+    else:
+        buckets = NamedTable(spark, stored[0]).buckets if stored else None
+        NamedTable.store(name, rows, run.path(f"tables/{book}"), buckets or buckets_for(rows))
+    return {"table": name}
+
+
+def publish_named_books(spark: SparkSession, data_dir: str, database: str, out_dir: str | None = None) -> DataFrame:
+    """Put the ledger and the snapshot of a folder, such as another job's output, under their names in a database.
+
+    A book that the folder lacks stays as it is. Any job then reads them from ``catalog:<database>``. A database
+    or table that is not there yet is created in ``out_dir``. Returns each ``table_name`` with its new ``n_rows``.
+    """
+    books = [book for book in _BOOKS if Folder(spark, data_dir).has(f"{book}.parquet")]
+    if not books:
+        raise FileNotFoundError(f"{data_dir} has neither a ledger nor a snapshot")
+    run = Run(spark, out_dir, "publish_named_books", data_dir=data_dir, database=database)
+    for book in books:
+        run.note(f"{book}_published", partial(_publish, run, data_dir, database, book))
+    sizes = [(name, spark.table(name).count()) for name in (f"{database}.{book}" for book in books)]
+    return spark.createDataFrame(sizes, "table_name string, n_rows bigint")
+
+
+def named_table_closeout(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Close out the expired short calls of a database's ledger and snapshot, and return the audit.
+
+    A book that the database lacks is first stored there from the data folder. Without a name, the run makes up its
+    own. The decisions and both new books are written under ``closeout`` before either name is pointed at its new
+    contents, so a stopped run finishes with the same decisions, and a finished one does not write again.
+    """
+    run = Run(spark, out_dir, "named_table_closeout", data_dir=data_dir, database=database)
+    database = database or _made_up_name(run, "books")
+    for book in _BOOKS:
+        if not spark.catalog.tableExists(f"{database}.{book}"):
+            _publish(run, data_dir, database, book)
+    audit = expiry_closeout(spark, f"{CATALOG}{database}", run.path("closeout"))
+    for book in _BOOKS:
+        run.note(f"{book}_published", partial(_publish, run, run.path("closeout"), database, book))
+    return audit
+
+
 def reload_ledgers(ledger: NamedTable, files: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Put the table of each usable ledger workbook in place of its portfolio's legs. Returns why others are not.
 
@@ -49,7 +107,7 @@ def named_table_refresh(
     run = Run(spark, out_dir, "named_table_refresh", **settings)
 
     def opened(name: str | None, source: str, buckets: int | None = None) -> NamedTable:
-        name = name or f"{source}_{sha256(run.uri.encode()).hexdigest()[:16]}"
+        name = name or _made_up_name(run, source)
         if spark.catalog.tableExists(name):
             return NamedTable(spark, name)
         rows = read_for_update(spark, data_dir, source)

@@ -2,7 +2,8 @@
 
 Wherever a data folder is expected, a list of them will do; each table comes from the first that has
 it. Jobs write a new ledger or snapshot under these same names, so ``[out_dir, data_dir]`` feeds one
-job's result to the next.
+job's result to the next. ``catalog:<database>`` stands for the tables and views of that database in
+the session's catalog, which are refreshed whenever a job opens them.
 
 Spreadsheets export blank number cells as NaN, which Spark sorts above every number. All readers
 here turn NaN and infinity into null, so operators only have to deal with null.
@@ -16,6 +17,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from optionbook.functions.market_time import SATURDAY, TradingCalendar
 from optionbook.sources.schemas import TABLES, ddl
@@ -23,6 +25,8 @@ from optionbook.sources.storage import Folder
 
 DataDir = str | Sequence[str]
 
+CATALOG = "catalog:"
+
 NEW_LEDGER, NEW_SNAPSHOT = "trade_legs.parquet", "snapshot_rows.parquet"
 
 # The folders of a partitioned table are named after this column, which is no part of its rows.
@@ -32,18 +36,52 @@ PART = "part_no"
 ANY_AGE = "36500d"
 
 
-def _folder_with(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+def _database_of(source: str) -> str | None:
+    return source.removeprefix(CATALOG) if source.startswith(CATALOG) else None
+
+
+def _source_with(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+    """The first folder or database that has a table, or else the last, whose reader will report it missing."""
+
+    def exists(source: str) -> bool:
+        database = _database_of(source)
+        return spark.catalog.databaseExists(database) if database else Folder(spark, source).has(".")
+
+    def has_table(source: str) -> bool:
+        if database := _database_of(source):
+            return spark.catalog.tableExists(f"{database}.{name}")
+        return Folder(spark, source).has(f"{name}.parquet")
+
     if isinstance(data_dir, str | PathLike):
         return str(data_dir)
-    folders = [Folder(spark, path) for path in data_dir]
-    if absent := [folder.uri for folder in folders if not folder.has(".")]:
+    sources = list(map(str, data_dir))
+    if absent := [source for source in sources if not exists(source)]:
         raise FileNotFoundError(f"The data folders {absent} do not exist")
-    return next((folder for folder in folders if folder.has(f"{name}.parquet")), folders[-1]).uri
+    return next(filter(has_table, sources), sources[-1])
+
+
+def _refreshed(spark: SparkSession, name: str) -> DataFrame:
+    if not spark.catalog.tableExists(name):
+        raise LookupError(f"The catalog has no table named {name!r}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def open_table(spark: SparkSession, data_dir: DataDir, name: str, columns: str | None = None) -> DataFrame:
+    """A table as it is stored, or with just the ``columns`` of a schema. One that the table lacks is null."""
+    source = _source_with(spark, data_dir, name)
+    if database := _database_of(source):
+        table = _refreshed(spark, f"{database}.{name}")
+        return table.to(StructType.fromDDL(columns)) if columns else table
+    return (spark.read.schema(columns) if columns else spark.read).parquet(table_path(spark, source, name))
 
 
 def table_path(spark: SparkSession, data_dir: DataDir, name: str) -> str:
     """Where a table lies: in the first data folder that has it."""
-    return f"{_folder_with(spark, data_dir, name)}/{name}.parquet"
+    source = _source_with(spark, data_dir, name)
+    if _database_of(source):
+        raise ValueError(f"{name} has to come from a folder, not from {source}")
+    return f"{source}/{name}.parquet"
 
 
 def require_columns(table: DataFrame, names: Iterable[str], label: str = "The table") -> None:
@@ -66,7 +104,7 @@ def blanks_as_null(table: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table's declared columns. One that the files lack reads as null."""
-    return blanks_as_null(spark.read.schema(ddl(TABLES[name])).parquet(table_path(spark, data_dir, name)).drop(PART))
+    return blanks_as_null(open_table(spark, data_dir, name, ddl(TABLES[name])).drop(PART))
 
 
 def read_file_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
@@ -78,7 +116,7 @@ def read_file_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFr
 
 def read_for_update(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table that is to be rewritten: all its columns, the owner's own too, after checking the declared ones."""
-    table = spark.read.parquet(table_path(spark, data_dir, name)).drop(PART)
+    table = open_table(spark, data_dir, name).drop(PART)
     require_columns(table, TABLES[name], f"Table {name}")
     return blanks_as_null(table)
 
@@ -86,7 +124,10 @@ def read_for_update(spark: SparkSession, data_dir: DataDir, name: str) -> DataFr
 def stream_table(spark: SparkSession, data_dir: DataDir, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """A feed table as a stream of the files that arrive in it. A backlog is worked off in bounded batches."""
     reader = spark.readStream.schema(ddl(TABLES[name])).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
-    folder, table = Folder(spark, _folder_with(spark, data_dir, name)), f"{name}.parquet"
+    source = _source_with(spark, data_dir, name)
+    if database := _database_of(source):
+        return blanks_as_null(reader.table(f"{database}.{name}").to(StructType.fromDDL(ddl(TABLES[name]))))
+    folder, table = Folder(spark, source), f"{name}.parquet"
     if folder.has_file(table):
         # A stream watches a folder or a pattern, so a single file is given as a pattern that fits nothing else.
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.uri)

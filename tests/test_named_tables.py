@@ -6,14 +6,27 @@ import pytest
 
 from optionbook.crosscheck import sql_of
 from optionbook.operators.positions import position_campaigns
-from optionbook.plans.named_tables import named_table_refresh
+from optionbook.plans import closeouts, edits, ledgers
+from optionbook.plans.named_tables import named_table_closeout, named_table_refresh, publish_named_books
 from optionbook.sources import catalog
 from optionbook.sources.catalog import NamedTable, joining_in_buckets, per_portfolio
 from optionbook.sources.schemas import LEDGER_REQUIRED, LEDGER_SHEET
 from optionbook.sources.tables import read_table
+from optionbook.streaming.feeds import equity_price_stream
 from tests.odd_tables import odd_tables
 from tests.plain_files import sample_table_rows, workbook
-from tests.support import assert_same_rows, by, files_in, sample_tables, sql_rows, stored_rows, write_tables
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_same_rows,
+    by,
+    files_in,
+    sample_tables,
+    sql_rows,
+    stop_after,
+    stored_rows,
+    write_tables,
+)
 
 
 def new_name():
@@ -109,3 +122,48 @@ def test_a_bare_symbol_changes_campaign_and_refreshing_again_changes_nothing(spa
     (first, legs), old, new = refreshed(), (1, 1, 1, 0), (2, 2, 1, 1)
     assert first == {"before1": old, "before2": old, "after1": new, "after2": old} and len(legs) == 4
     assert refreshed() == (first | {"before1": new}, legs)
+
+
+def test_a_job_reads_named_books_and_its_result_is_published_under_the_same_name(spark, tmp_path):
+    data_dir, database, edited = write_tables(tmp_path / "data", **odd_tables()), new_name(), str(tmp_path / "edited")
+    publish_named_books(spark, data_dir, database, str(tmp_path / "a b%"))
+    snapshot_files = files_in(tmp_path / "a b%" / "tables" / "snapshot_rows")
+    requests = write_tables(tmp_path / "requests", row_edits=odd_tables()["row_edits"])
+    changed = edits.ledger_row_edits(spark, [f"catalog:{database}", requests], edited)
+    assert_same_rows(changed, sql_rows(sql_of("ledger_row_edits"), data_dir))
+
+    published = by("table_name", "n_rows", publish_named_books(spark, edited, database))
+    assert published == {f"{database}.trade_legs": len(odd_tables()["trade_legs"])}
+    assert_same_rows(ledgers.open_legs(spark, f"catalog:{database}"), ledgers.open_legs(spark, edited))
+    assert snapshot_files and snapshot_files == files_in(tmp_path / "a b%" / "tables" / "snapshot_rows")
+
+
+def test_a_named_closeout_that_stops_between_the_books_finishes_with_the_same_decisions(spark, tmp_path):
+    data_dir, database = write_tables(tmp_path / "data", **odd_tables()), new_name()
+    out, plain = str(tmp_path / "out"), str(tmp_path / "plain")
+    audit = closeouts.expiry_closeout(spark, data_dir, plain)
+
+    def assert_books_are_those_of(**folders):
+        for book, folder in folders.items():
+            assert_same_rows(read_table(spark, f"catalog:{database}", book), read_table(spark, folder, book))
+
+    with stop_after("trade_legs_published.json"), pytest.raises(Stopped):
+        named_table_closeout(spark, data_dir, out, database)
+    assert_books_are_those_of(trade_legs=plain, snapshot_rows=data_dir)
+    assert_same_rows(named_table_closeout(spark, data_dir, out, database), audit)
+    assert_books_are_those_of(trade_legs=plain, snapshot_rows=plain)
+
+
+def test_a_feed_in_the_catalog_is_refreshed_when_opened_and_can_be_streamed(spark, tmp_path):
+    quotes, database = odd_tables()["equity_quotes"], new_name()
+    data_dir, source = write_tables(tmp_path, equity_quotes=quotes[:5]), f"catalog:{database}"
+    with pytest.raises(FileNotFoundError, match=database):
+        read_table(spark, [source, data_dir], "equity_quotes")
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.catalog.createTable(f"{database}.equity_quotes", f"{data_dir}/equity_quotes.parquet")
+    with pytest.raises(LookupError, match="trade_legs"):
+        read_table(spark, source, "trade_legs")
+    assert read_table(spark, source, "equity_quotes").count() == 5
+    add_file(data_dir, "equity_quotes", quotes[5:])
+    assert read_table(spark, source, "equity_quotes").count() == len(quotes)
+    assert_same_rows(equity_price_stream(spark, source), sql_rows(sql_of("equity_price_stream"), data_dir))
