@@ -24,7 +24,7 @@ from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SHARD_ENTRIES = 1_000_000
+SHARD_ENTRIES = 500_000
 
 # Keys that agree in this many bits share a bucket. A match by chance only adds a candidate, which is then refuted.
 _KEY_BITS = 48

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,16 +39,34 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.select(F.spark_partition_id()).distinct().count() < cores else scan
 
 
+def _new_path(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    use_small_arrow_batches(frame.sparkSession)
+    frame.write.options(compression="zstd", **{"parquet.block.size": 16 << 20}).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, the table is columnar, so a later pass reads only the columns that it needs.
     """
-    spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    use_small_arrow_batches(spark)
-    frame.write.options(compression="zstd", **{"parquet.block.size": 16 << 20}).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, _new_path(frame.sparkSession))
+
+
+@contextmanager
+def stored_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """Store a bulky frame in a new folder of its own, and delete that folder when the block ends."""
+    spark, path = frame.sparkSession, _new_path(frame.sparkSession)
+    table = _written(frame, path)
+    try:
+        yield table
+    finally:
+        own_folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
 
 
 def stored_with(frame: DataFrame, figure: Column) -> tuple[DataFrame, int]:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from optionbook.llm.arrays import Batches, lists_as_rows, sorted_groups, text_slices, utf8
 from optionbook.llm.band_buckets import shared_buckets
 from optionbook.llm.components import connected_components, relabelled
-from optionbook.llm.frames import join_decisions, stored, stored_with
+from optionbook.llm.frames import join_decisions, stored, stored_briefly
 from optionbook.llm.minhash import SKETCH, MinHash
 from optionbook.operators.keyed import look_up
 from optionbook.session import ship_with_tasks
@@ -146,21 +146,11 @@ def _remaining_links(tiles: DataFrame, nodes: DataFrame, scheme: MinHash) -> Dat
     return filled.mapInArrow(search, "left long, right long")
 
 
-def similar_groups(texts: DataFrame, scheme: MinHash, sketches: DataFrame | None = None) -> DataFrame:
-    """For each row (``item``, ``text``): ``item``, ``n_shingles`` and the ``label`` of its component.
-
-    ``item`` may be of any type that can be joined on, and must determine the text. Labels are arbitrary
-    numbers. A text without words is a component of its own. A caller that makes its texts in Python can
-    pass ``sketches`` from that same step, which spares each task a second Python process.
-    """
-    if sketches is None:
-        sketches = texts.mapInArrow(partial(sketch_batches, scheme=scheme), sketch_schema(texts))
-    # Storing pins the numbers, and no result depends on them.
-    sketches, n_nodes = stored_with(sketches.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
+def _labelled(sketches: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     filled = sketches.where("n_shingles > 0")
     copies = _copies(filled)
     distinct = join_decisions(filled, copies.select("node"), "node", "left_anti")
-    entries = stored(shared_buckets(distinct, n_nodes, scheme.n_bands))
+    entries = stored(shared_buckets(distinct, sketches.count(), scheme.n_bands))
     colliding = join_decisions(filled, entries.select("node").distinct(), "node", "left_semi")
     colliding = stored(colliding.drop("fingerprint"))
     members = _bucket_members(entries, colliding)
@@ -172,4 +162,18 @@ def similar_groups(texts: DataFrame, scheme: MinHash, sketches: DataFrame | None
     groups = sketches.select("item", "n_shingles", F.col("node").alias("label"))
     for labels in (copies, first_labels, final_labels):
         groups = relabelled(groups, "label", labels)
-    return stored(groups)
+    return groups
+
+
+def similar_groups(texts: DataFrame, scheme: MinHash, sketches: DataFrame | None = None) -> DataFrame:
+    """For each row (``item``, ``text``): ``item``, ``n_shingles`` and the ``label`` of its component.
+
+    ``item`` may be of any type that can be joined on, and must determine the text. Labels are arbitrary
+    numbers. A text without words is a component of its own. A caller that makes its texts in Python can
+    pass ``sketches`` from that same step, which spares each task a second Python process.
+    """
+    if sketches is None:
+        sketches = texts.mapInArrow(partial(sketch_batches, scheme=scheme), sketch_schema(texts))
+    # Storing pins the numbers, and no result depends on them.
+    with stored_briefly(sketches.withColumn("node", F.monotonically_increasing_id())) as numbered:
+        return stored(_labelled(numbered, texts, scheme))

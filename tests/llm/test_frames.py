@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from optionbook.llm import frames
 from optionbook.session import session_setting
+from optionbook.sources.storage import Folder, shared_folder
 from tests.llm.corpus import tuples
 
 
@@ -51,3 +52,13 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path):
     assert spread.select(F.spark_partition_id()).distinct().count() == cores
     wide = spark.range(0, 1_000, 1, 2 * cores)
     assert frames.over_all_cores(wide) is wide
+
+
+def test_a_brief_table_takes_only_its_own_folder_with_it(spark):
+    folder = Folder(spark, shared_folder(spark))
+    earlier, before = frames.stored(spark.range(2)), set(folder.names())
+    with frames.stored_briefly(spark.range(5)) as table:
+        own = set(folder.names()) - before
+        derived, during = frames.stored(table.where("id > 1")), set(folder.names())
+    assert len(own) == 1 and set(folder.names()) == during - own
+    assert (earlier.count(), derived.count()) == (2, 3)
