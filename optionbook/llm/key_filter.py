@@ -23,10 +23,16 @@ MAX_WORDS = 1 << 22
 
 _KEYS_PER_WORD = 2
 
+# Looking a key's three bits up costs less than shifting each into place.
+_PATTERNS = np.bitwise_or.reduce(1 << (mix(np.arange(1, 3 * 4_096 + 1, dtype=np.uint64)) & 63).reshape(3, -1))
+
+# The multiplier of Fibonacci hashing, 2 ** 64 divided by the golden ratio.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
 
 def _word_and_bits(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    codes = mix(keys.view(np.uint64)).view(np.int64)
-    return (codes >> 18) % n_words, 1 << (codes & 63) | 1 << (codes >> 6 & 63) | 1 << (codes >> 12 & 63)
+    codes = (keys.view(np.uint64) * _SPREAD >> 20).view(np.int64)
+    return (codes >> 12) * n_words >> 32, _PATTERNS.view(np.int64)[codes & 4_095]
 
 
 class KeyFilter(NamedTuple):

@@ -26,7 +26,9 @@ class Requests(NamedTuple):
 
     Shorter contexts are reached through ``parents``, down to the empty one at index 0. ``texts`` are sorted
     numbers. Their ``keys`` go only to the first shard, where every text has its end mark, and are 0 elsewhere.
-    Requests that were received also know where their contexts are ``in_book``, which is -1 for the others.
+
+    Requests that were received also know where their contexts are ``in_book``, which is -1 for the others. Every
+    shard knows the parents of those in the book, so they are not sent and read as 0.
     """
 
     entries: WordCounts
@@ -37,15 +39,12 @@ class Requests(NamedTuple):
     in_book: np.ndarray | None = None
 
     @staticmethod
-    def unpacked(block: Block, book: Codebook, parents_in_book: np.ndarray) -> Requests:
-        entries, rest = WordCounts.unpacked(block, book), block[WORD_COLUMNS:]
-        contexts, (gaps, others, text, other_parents, text_gaps, keys) = book.unpacked(rest[:2]), unpack(rest)
-        parents, in_book = np.empty_like(contexts), np.zeros_like(contexts)
-        in_book[np.searchsorted(contexts, others)] = -1
-        known, places = np.flatnonzero(in_book == 0), np.empty(len(book.hashes), np.int32)
-        in_book[known] = np.cumsum(gaps)
-        places[in_book[known]] = known
-        parents[known], parents[in_book < 0] = places[parents_in_book[in_book[known]]], other_parents
+    def unpacked(block: Block, book: Codebook) -> Requests:
+        entries = WordCounts.unpacked(block, book)
+        gaps, others, text, other_parents, text_gaps, keys = unpack(block[WORD_COLUMNS:])
+        known = book.hashes[places := np.cumsum(gaps)]
+        before, columns = np.searchsorted(known, others), [(known, others), (0 * known, other_parents), (places, -1)]
+        contexts, parents, in_book = (np.insert(own, before, more) for own, more in columns)
         entries = entries._replace(label=entries.label * len(keys) + text)
         return Requests(entries, contexts, parents, np.cumsum(text_gaps), keys, in_book)
 
@@ -67,19 +66,13 @@ class Requests(NamedTuple):
         """Each entry's context and text."""
         return np.divmod(self.entries.label, len(self.texts))
 
-    def depths(self) -> np.ndarray:
-        depths, shorter = np.zeros_like(self.parents), np.arange(len(self.parents))
-        while shorter.any():
-            depths, shorter = depths + (shorter > 0), self.parents[shorter]
-        return depths
-
     def packed(self, book: Codebook, in_book: np.ndarray) -> Block:
         """The entries, with only the contexts and texts that they refer to. ``in_book`` locates all the contexts."""
         context, text = self.labels()
-        is_needed, shorter = np.zeros(len(self.contexts), bool), context
-        while len(shorter := shorter[~is_needed[shorter]]):
+        is_needed, shorter = np.zeros(len(self.contexts), bool), np.append(context, 0)
+        while len(shorter):
             is_needed[shorter] = True
-            shorter = self.parents[shorter]
+            shorter = self.parents[shorter[in_book[shorter] < 0]]
         (contexts, context_places), (texts, text_places) = renumbered(is_needed), renumbered(np.bincount(text))
         other_parents = context_places[self.parents[contexts[in_book[contexts] < 0]]]
         return [

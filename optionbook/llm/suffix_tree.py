@@ -17,7 +17,7 @@ which way a node goes. Words, contexts and documents are told apart by hashes of
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import groupby, pairwise
@@ -45,7 +45,7 @@ from optionbook.llm.word_shards import (
     ContextCounts,
     WordCounts,
     merge_context_blocks,
-    numbered,
+    numbered_contexts,
     pack,
     unpack,
 )
@@ -59,6 +59,7 @@ SCORING_TASK_BYTES = 48 << 20
 COMMON_NODES = 1 << 21
 
 _BYTES_PER_TOKEN = 7
+_CACHED_BYTES = 1 << 18
 _HOT_WORDS_PER_SHARD = 4
 _GAIN_UNIT = 2.0**-20
 
@@ -90,8 +91,20 @@ class SuffixTreeModel:
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All tokens of a batch's texts in a row, and how many each text has."""
-    words = split_words(utf8(batch["text"]))
-    return np.insert((words.hashes() >> np.uint64(1)).view(np.int64) | 1, words.offsets[1:], END), words.counts + 1
+    tokens, lengths = [], []
+    for part in text_slices([batch], _CACHED_BYTES):
+        words = split_words(utf8(part["text"]))
+        tokens.append(np.insert((words.hashes() >> np.uint64(1)).view(np.int64) | 1, words.offsets[1:], END))
+        lengths.append(words.counts + 1)
+    return np.concatenate(tokens), np.concatenate(lengths)
+
+
+def _contexts(tokens: np.ndarray, depth: int) -> list[np.ndarray]:
+    """Each token's context at every depth from 1 on. One that reaches into the text before is never a node."""
+    contexts = [np.roll(tokens, 1)]
+    while len(contexts) < depth:
+        contexts.append(np.roll(extended(contexts[-1], tokens), 1))
+    return contexts[:depth]
 
 
 def _filter_of(nodes: DataFrame, n_nodes: int) -> KeyFilter:
@@ -139,17 +152,13 @@ def _single_words(batches: Batches) -> Iterator[ContextCounts]:
         yield _one_each(*np.unique(_tokens(batch)[0], return_counts=True), [ROOT])
 
 
-def _next_words(batches: Batches, filters: Sequence[KeyFilter], hot: HotWords) -> Iterator[ContextCounts]:
-    """For each slice of texts, the count of each word after each context that passes the filters of all depths."""
+def _next_words(batches: Batches, depth: int, wanted: KeyFilter, hot: HotWords) -> Iterator[ContextCounts]:
+    """For each slice of texts, the count of each word after each context of this depth that passes the filter."""
     for batch in text_slices(batches, SLICE_BYTES):
         tokens, _ = _tokens(batch)
-        places, contexts = np.arange(len(tokens)), np.roll(tokens, 1)
-        for depth, wanted in enumerate(filters, 1):
-            passes = wanted.passes(contexts) & ((tokens[places] != END) | (depth == len(filters)))
-            places, contexts = places[passes], contexts[passes]
-            if depth < len(filters):
-                places, contexts = places + 1, extended(contexts, tokens[places])
-        yield ContextCounts.of(hot.spread(tokens[places], tokens[places - 1]), contexts)
+        contexts = _contexts(tokens, depth)[-1]
+        places = np.flatnonzero(wanted.passes(contexts))
+        yield ContextCounts.of(hot.spread(tokens[places], tokens[places - 1]), contexts[places], depth)
 
 
 def _survey_words(counts: DataFrame, n_shards: int) -> tuple[np.ndarray, int, HotWords]:
@@ -328,11 +337,11 @@ def _fit(texts: DataFrame, max_depth: int, min_count: int, min_gain: float, disc
     n_shards = max(math.ceil(expected_tokens / SHARD_TOKENS), min(spark.sparkContext.defaultParallelism, 16))
     hops = route(np.ones(n_shards), n_shards)
 
-    counts, books, filters, common = [_in_shards(texts, _single_words, hops, NO_CODEBOOK)], [NO_CODEBOOK], [], []
+    counts, books, common = [_in_shards(texts, _single_words, hops, NO_CODEBOOK)], [NO_CODEBOOK], []
     shard_tokens, n_types, hot = _survey_words(counts[0], n_shards)
     root = (f"{ROOT}L AS {name}" for name in ("context", "parent", "depth", "total", "shard"))
     levels, room = [spark.range(0, 1, 1, 1).selectExpr(*root, "true AS is_common")], COMMON_NODES
-    for _ in range(max_depth):
+    for depth in range(1, max_depth + 1):
         level, n_nodes = stored_with(_longer_contexts(counts[-1], books[-1], levels[-1], hot, min_count), F.count("*"))
         if not n_nodes:
             break
@@ -340,8 +349,8 @@ def _fit(texts: DataFrame, max_depth: int, min_count: int, min_gain: float, disc
         room -= n_nodes
         common.append(_common_contexts(levels[-1]))
         books.append(_codebook(spark, common[0], *common[1:][-1:]))
-        filters.append(_filter_of(level, n_nodes))
-        counts.append(_in_shards(texts, partial(_next_words, filters=filters, hot=hot), hops, books[-1]))
+        next_words = partial(_next_words, depth=depth, wanted=_filter_of(level, n_nodes), hot=hot)
+        counts.append(_in_shards(texts, next_words, hops, books[-1]))
 
     all_counts = reduce(DataFrame.union, (table.withColumn("depth", F.lit(n)) for n, table in enumerate(counts)))
     book = _codebook(spark, np.array([ROOT]), *common)
@@ -350,7 +359,7 @@ def _fit(texts: DataFrame, max_depth: int, min_count: int, min_gain: float, disc
     holders = F.array_union("holders", F.array("shard"))
     nodes = stored(nodes.withColumns({"holders": holders, "is_retained": F.lit(True)}).drop("shard"))
     smoothing = Smoothing(_common_nodes(nodes, book, shard_tokens.sum(), n_types), hot, discount)
-    return _pruned(SuffixTreeModel(nodes, all_counts, smoothing, shard_tokens), hops, len(filters), min_gain)
+    return _pruned(SuffixTreeModel(nodes, all_counts, smoothing, shard_tokens), hops, len(common), min_gain)
 
 
 def fit(
@@ -374,18 +383,16 @@ def _longest_contexts(tokens: np.ndarray, retained: KeyFilter, depth: int) -> tu
 
     A token needs a context if that is retained, or becomes a retained one with the token.
     """
-    places, has_context, contexts = np.arange(len(tokens)), np.ones(len(tokens), bool), np.roll(tokens, 1)
+    by_depth, is_needed = _contexts(tokens, depth), np.ones(len(tokens), bool)
+    passes = [*map(retained.passes, by_depth), ~is_needed]
     longest, needed, parents = np.zeros_like(tokens), [np.array([ROOT])], [np.array([0])]
-    for _ in range(depth):
-        longer, is_needed = extended(contexts, tokens), retained.passes(contexts[places])
-        is_needed[~is_needed] = retained.passes(longer[places[~is_needed]])
-        places = places[is_needed]
-        distinct, numbers = numbered(contexts[places])
+    for contexts, (is_retained, is_longer_retained) in zip(by_depth, pairwise(passes)):
+        is_needed &= is_retained | np.roll(is_longer_retained, -1)
+        places = np.flatnonzero(is_needed)
+        distinct, numbers = numbered_contexts(contexts[places], len(needed))
         parents.append(np.empty_like(distinct))
         parents[-1][numbers], longest[places] = longest[places], numbers + sum(map(len, needed))
         needed.append(distinct)
-        has_context, contexts = np.roll(has_context & (tokens != END), 1), np.roll(longer, 1)
-        places = places[has_context[places]]
     order = np.argsort(contexts := np.concatenate(needed), kind="stable")
     index = np.empty_like(order)
     index[order] = np.arange(len(order))
@@ -409,7 +416,7 @@ def _answers(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> DataFram
     """
     n_nodes, depth = model.tree.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first()
     retained, hops, hot = _filter_of(model.tree, n_nodes), route(model.shard_tokens, n_tasks), model.smoothing.hot
-    book, parents = Codebook(model.smoothing.common.context), model.smoothing.common.parent
+    book = Codebook(model.smoothing.common.context)
 
     def request(batches: Batches) -> Batches:
         first_text = sender() << PLACE_BITS
@@ -418,11 +425,11 @@ def _answers(texts: DataFrame, model: SuffixTreeModel, n_tasks: int) -> DataFram
             first_text += len(batch)
 
     def request_again(load: list[Block], hop: Hop) -> Addressed:
-        return _dealt(Requests.joined([Requests.unpacked(block, book, parents) for block in load]), hop, book)
+        return _dealt(Requests.joined([Requests.unpacked(block, book) for block in load]), hop, book)
 
     def answer(shard: Shard, blocks: Iterator[Block]) -> Batches:
         weights = shard.weights()
-        for requests in (Requests.unpacked(block, book, parents) for block in blocks):
+        for requests in (Requests.unpacked(block, book) for block in blocks):
             yield block_batch(answers_to(requests, shard.answer(requests, weights)))
 
     # In the order of their keys, texts get the same numbers again if their task has to be repeated.

@@ -12,9 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from optionbook.llm.arrays import find, mix
+from optionbook.llm.arrays import find
 from optionbook.llm.score_requests import Requests
-from optionbook.llm.word_shards import WORD_COLUMNS, Block, Codebook, WordCounts, unpack_narrow
+from optionbook.llm.word_shards import WORD_COLUMNS, Block, Codebook, WordCounts, sorting_order, unpack_narrow
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,14 +22,17 @@ ship_with_tasks(__name__)
 # Tokens are odd numbers, and the root is the empty context.
 END, ROOT = 1, 0
 
+_BASE = np.uint64(0xBF58476D1CE4E5BB)
 _CHUNK_ENTRIES = 50_000
 _NONE = np.zeros(0, np.int64)
 
 
 def extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Each context with the token after it, which is the next token's context of one more depth."""
-    joined = mix(mix(contexts.view(np.uint64)) + tokens.view(np.uint64)) >> np.uint64(1)
-    return np.where(contexts == ROOT, tokens, joined.view(np.int64))
+    """Each context with the token after it, which is the next token's context of one more depth.
+
+    Tokens are hashes already and contexts are short, so a polynomial in the tokens tells contexts apart.
+    """
+    return (contexts.view(np.uint64) * _BASE + tokens.view(np.uint64)).view(np.int64) & (1 << 63) - 1
 
 
 class HotWords(NamedTuple):
@@ -44,10 +47,10 @@ class HotWords(NamedTuple):
 
     def spread(self, tokens: np.ndarray, previous: np.ndarray) -> np.ndarray:
         """Tokens with each hot one under the alias that the token before it picks."""
-        index, spread = find(self.words, tokens), tokens.copy()
-        places = np.flatnonzero(index >= 0)
-        choice = (previous[places] >> 1) % self.n_aliases[index[places]]
-        spread[places] = extended(tokens[places], choice) >> 32 << 32 | index[places] << 1
+        places, spread = np.flatnonzero(np.isin(tokens, self.words)), tokens.copy()
+        index = np.searchsorted(self.words, tokens[places])
+        choice = (previous[places] >> 1) % self.n_aliases[index]
+        spread[places] = extended(choice, tokens[places]) >> 32 << 32 | index << 1
         return spread
 
     def resolved(self, words: np.ndarray, values: np.ndarray, of_hot_words: np.ndarray) -> np.ndarray:
@@ -70,12 +73,23 @@ class Nodes(NamedTuple):
     types: np.ndarray
     is_retained: np.ndarray
 
-    def including(self, others: Sequence[Sequence[np.ndarray]]) -> Nodes:
-        """These nodes and the columns of some others, which name their parents by context."""
-        parts = [self._replace(parent=self.context[self.parent]), *others]
-        order = np.argsort(np.concatenate([part[0] for part in parts]), kind="stable")
-        nodes = Nodes(*(np.concatenate(column)[order] for column in zip(*parts)))
-        return nodes._replace(parent=np.searchsorted(nodes.context, nodes.parent))
+    def including(self, others: Sequence[Sequence[np.ndarray]]) -> tuple[Nodes, np.ndarray]:
+        """These nodes with the columns of some others, and the new place of each of these.
+
+        The others name their parents by context. One whose ancestors are not all here gets the parent -1.
+        """
+        if not others:
+            return self, np.arange(len(self.context), dtype=np.int32)
+        order = sorting_order(np.concatenate([part[0] for part in others]))
+        rare = Nodes(*(np.concatenate(column)[order] for column in zip(*others)))
+        before = np.searchsorted(self.context, rare.context)
+        contexts, rare_places = np.insert(self.context, before, rare.context), before + np.arange(len(before))
+        places = np.delete(np.arange(len(contexts), dtype=np.int32), rare_places)
+        own, rare = self._replace(parent=places[self.parent]), rare._replace(parent=find(contexts, rare.parent))
+        nodes = Nodes(contexts, *(np.insert(column, before, more) for column, more in zip(own[1:], rare[1:])))
+        for _ in range(rare.depth.max()):
+            nodes.parent[rare_places[nodes.parent[nodes.parent[rare_places]] < 0]] = -1
+        return nodes, places
 
     def codebook(self, depth: int) -> Codebook:
         """The one for the counts of a depth. The contexts of depth 1 are the frequent words."""
@@ -105,7 +119,7 @@ class Shard:
 
     def __init__(self, counts: dict[int, Block], rare_nodes: list[Sequence[np.ndarray]], smoothing: Smoothing):
         self._counts, (self._common, self._hot, self._discount) = counts, smoothing
-        self.nodes = self._common.including(rare_nodes) if rare_nodes else self._common
+        self.nodes, self._common_places = self._common.including(rare_nodes)
         singles = WordCounts.unpacked(counts[0]) if 0 in counts else WordCounts(*[_NONE] * 4)
         self._singles, self._single_counts = singles.words, np.append(singles.count, 0)
         self._words = self._common.codebook(1).unpacked(counts[1][:2]) if 1 in counts else _NONE
@@ -151,18 +165,26 @@ class Shard:
         seen, is_token = self._seen(entries.words), entries.words & 1 == 1
         added = (is_token * self._back_offs(entries.words))[entries.word]
         word = find(self._words, entries.words)[entries.word]
-        node = requests.in_book if self.nodes is self._common else find(self.nodes.context, requests.contexts)
-        depths = requests.depths()[context] * (word >= 0)
+        node = self._deepest_nodes(requests)[context]
+        depths = self.nodes.depth[node] * (word >= 0)
         for depth, (keys, sums) in reversed(list(enumerate(weights, 1))):
-            while len(deeper := np.flatnonzero(depths > depth)):
-                context[deeper], depths[deeper] = requests.parents[context[deeper]], depths[deeper] - 1
-            asking = np.flatnonzero((depths == depth) & (node[context] >= 0))
-            found = find(keys, word[asking] * len(self.nodes.context) + node[context[asking]])
+            deeper, asking = np.flatnonzero(depths > depth), np.flatnonzero(depths >= depth)
+            node[deeper] = self.nodes.parent[node[deeper]]
+            found = find(keys, word[asking] * len(self.nodes.context) + node[asking])
             added[asking[found >= 0]] += sums[found[found >= 0]]
             depths[asking[found >= 0]] = 0
         by_word = is_token, seen == 0, is_token * np.log10(self._at_root(seen))
         return [np.bincount(text, entries.count * term) for term in (*(own[entries.word] for own in by_word), added)]
 
+    def _deepest_nodes(self, requests: Requests) -> np.ndarray:
+        """Each context's longest suffix that is here with all its ancestors. No longer one has counts here."""
+        nodes, rare = self._common_places[requests.in_book], np.flatnonzero(requests.in_book < 0)
+        found = find(self.nodes.context, requests.contexts[rare])
+        nodes[rare] = np.where(self.nodes.parent[found] < 0, -1, found)
+        while len(rare := rare[nodes[rare] < 0]):
+            nodes[rare] = nodes[requests.parents[rare]]
+        return nodes
+
     def _levels(self) -> Iterator[tuple[np.ndarray, Iterator[_Entries]]]:
         keys = np.arange(len(self._words)) * len(self.nodes.context)
         for depth in sorted(self._counts.keys() - {0}):
@@ -202,7 +224,7 @@ class Shard:
 
     def _back_offs(self, contexts: np.ndarray) -> np.ndarray:
         """The log10 of the share that each context leaves to its parent; 0 unless it is a retained node."""
-        order, node = np.argsort(contexts), np.empty_like(contexts)
+        order, node = sorting_order(contexts), np.empty_like(contexts)
         node[order] = find(self.nodes.context, contexts[order])
         retained, back_offs = np.flatnonzero((node > 0) & (self.nodes.is_retained[node] > 0)), np.zeros(len(node))
         node = node[retained]

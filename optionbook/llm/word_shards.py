@@ -19,9 +19,11 @@ from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MERGE_ENTRIES = 400_000
+MERGE_ENTRIES = 1_500_000
 WORD_COLUMNS = 5
 
+_RANGES_PER_MERGE = 6
+
 Block = list[bytes]
 
 
@@ -32,12 +34,15 @@ def _narrowed(column: np.ndarray) -> np.ndarray:
 def pack(*columns: np.ndarray) -> Block:
     """Compress columns of non-negative integers, each at its least width and split into byte planes."""
     planes = (column.view(np.uint8).reshape(-1, column.itemsize).T for column in map(_narrowed, columns))
-    return [bytes([len(plane)]) + zstandard.compress(plane.tobytes(), 1) for plane in planes]
+    return [bytes([len(plane)]) + zstandard.compress(plane.ravel(), 1) for plane in planes]
 
 
 def _from_planes(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    return np.stack(planes, axis=1).view(f"<u{len(planes)}").ravel()
+    values = np.empty(planes.shape[::-1], np.uint8)
+    for byte, plane in enumerate(planes):
+        values[:, byte] = plane
+    return values.view(f"<u{len(planes)}").ravel()
 
 
 def unpack_narrow(block: Block) -> list[np.ndarray]:
@@ -52,10 +57,30 @@ def unpacked_bytes(block: Block) -> int:
     return sum(zstandard.frame_content_size(data[1:]) for data in block)
 
 
+def sorting_order(hashes: np.ndarray) -> np.ndarray:
+    """Like ``argsort``, but faster: each hash's index rides along in its low bits, and a second pass mends ties."""
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes in order, and the index of each among them. Only the distinct ones are sorted."""
-    numbers, distinct = pd.factorize(hashes, sort=True, size_hint=len(hashes) // 4 + 1)
-    return distinct, numbers
+    """The distinct hashes in order, and the index of each among them."""
+    order, numbers = sorting_order(hashes), np.empty(len(hashes), np.int64)
+    runs = run_offsets(in_order := hashes[order])
+    numbers[order] = owners(np.diff(runs))
+    return in_order[runs[:-1]], numbers
+
+
+def numbered_words(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for hashes that mostly repeat. Only the distinct ones are sorted."""
+    numbers, distinct = pd.factorize(tokens, size_hint=len(tokens) // 4 + 1)
+    words, places = numbered(distinct)
+    return words, places[numbers]
+
+
+def numbered_contexts(contexts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    return numbered_words(contexts) if depth == 1 else numbered(contexts)
 
 
 def renumbered(is_needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +90,10 @@ def renumbered(is_needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return needed, places
 
 
+def _split(keys: np.ndarray, low_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    return keys >> low_bits, keys & (1 << low_bits) - 1
+
+
 class Codebook(NamedTuple):
     """Sorted hashes that sender and receiver both have. One of these travels in about a byte instead of eight."""
 
@@ -96,11 +125,11 @@ class WordCounts(NamedTuple):
 
     @staticmethod
     def of(tokens: np.ndarray, labels: np.ndarray) -> WordCounts:
-        words, word = numbered(tokens)
-        n_labels = labels.max(initial=0) + 1
-        keys = np.sort(word * n_labels + labels)
+        words, word = numbered_words(tokens)
+        label_bits = int(labels.max(initial=0)).bit_length()
+        keys = np.sort(word << label_bits | labels)
         runs = run_offsets(keys)
-        return WordCounts(words, *np.divmod(keys[runs[:-1]], n_labels), np.diff(runs))
+        return WordCounts(words, *_split(keys[runs[:-1]], label_bits), np.diff(runs))
 
     @staticmethod
     def unpacked(block: Block, book: Codebook = NO_CODEBOOK) -> WordCounts:
@@ -139,8 +168,8 @@ class ContextCounts(NamedTuple):
     contexts: np.ndarray
 
     @staticmethod
-    def of(tokens: np.ndarray, contexts: np.ndarray) -> ContextCounts:
-        contexts, labels = numbered(contexts)
+    def of(tokens: np.ndarray, contexts: np.ndarray, depth: int) -> ContextCounts:
+        contexts, labels = numbered_contexts(contexts, depth)
         return ContextCounts(WordCounts.of(tokens, labels), contexts)
 
     @staticmethod
@@ -159,31 +188,32 @@ class ContextCounts(NamedTuple):
         return ((number, self._replace(entries=part)) for number, part in self.entries.by_range(n_shards, width))
 
 
-def _union(parts: Iterable[np.ndarray]) -> np.ndarray:
-    values = np.sort(np.concatenate(list(parts)))
-    return values[run_offsets(values)[:-1]]
+def _union(parts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct hashes of all parts in order, and where those of each part are among them."""
+    distinct, numbers = numbered_words(np.concatenate(parts))
+    return distinct, np.split(numbers, np.cumsum(list(map(len, parts)))[:-1])
 
 
 def _add_up_contexts(parts: list[ContextCounts]) -> ContextCounts:
     """The sum of the parts, which are used up. Adding a range of words at a time keeps the working arrays small."""
-    contexts, words = _union(part.contexts for part in parts), _union(part.entries.words for part in parts)
-    keyed = []
+    contexts, context_places = _union([part.contexts for part in parts])
+    words, word_places = _union([part.entries.words for part in parts])
+    keyed, label_bits = [], len(contexts).bit_length()
     while parts:
-        entries, own_contexts = parts.pop()
-        keys = (np.searchsorted(words, entries.words) * len(contexts))[entries.word]
-        keys += np.searchsorted(contexts, own_contexts)[entries.label]
+        entries = parts.pop().entries
+        keys = (word_places.pop() << label_bits)[entries.word] | context_places.pop()[entries.label]
         keyed.append((keys, _narrowed(entries.count)))
 
     def add_up_range(bounds: tuple[int, int]) -> list[np.ndarray]:
-        spans = [slice(*np.searchsorted(keys, bounds)) for keys, _ in keyed]
+        spans = [slice(*keys.searchsorted(bounds)) for keys, _ in keyed]
         keys, counts = (np.concatenate([own[span] for own, span in zip(column, spans)]) for column in zip(*keyed))
         order = np.argsort(keys, kind="stable")
         starts = run_offsets(keys[order])[:-1]
         sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
-        return list(map(_narrowed, (*np.divmod(keys[order[starts]], len(contexts)), sums)))
+        return list(map(_narrowed, (*_split(keys[order[starts]], label_bits), sums)))
 
-    n_ranges = sum(len(keys) for keys, _ in keyed) // MERGE_ENTRIES + 1
-    bounds = np.arange(n_ranges + 1) * len(words) // n_ranges * len(contexts)
+    n_ranges = sum(len(keys) for keys, _ in keyed) * _RANGES_PER_MERGE // MERGE_ENTRIES + 1
+    bounds = np.arange(n_ranges + 1) * len(words) // n_ranges << label_bits
     return ContextCounts(WordCounts(words, *map(np.concatenate, zip(*map(add_up_range, pairwise(bounds))))), contexts)
 
 

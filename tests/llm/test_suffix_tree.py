@@ -124,3 +124,9 @@ def test_empty_tables(spark):
 @given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300)))
 def test_packed_columns_come_back(values):
     assert word_shards.unpack(word_shards.pack(np.array(values, np.int64)))[0].tolist() == values
+
+
+@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 30)))
+def test_hashes_that_differ_only_in_their_low_bits_are_numbered_apart(values):
+    distinct, numbers = word_shards.numbered(np.array(values, np.int64))
+    assert distinct.tolist() == sorted(set(values)) and distinct[numbers].tolist() == values
