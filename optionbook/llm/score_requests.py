@@ -9,7 +9,17 @@ from typing import NamedTuple
 import numpy as np
 
 from optionbook.llm.arrays import run_offsets
-from optionbook.llm.word_shards import WORD_COLUMNS, Block, Codebook, WordCounts, add_up, pack, renumbered, unpack
+from optionbook.llm.word_shards import (
+    WORD_COLUMNS,
+    Block,
+    Codebook,
+    WordCounts,
+    add_up,
+    pack,
+    packed_by_index,
+    renumbered,
+    unpack,
+)
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -74,10 +84,12 @@ class Requests(NamedTuple):
             is_needed[shorter] = True
             shorter = self.parents[shorter[in_book[shorter] < 0]]
         (contexts, context_places), (texts, text_places) = renumbered(is_needed), renumbered(np.bincount(text))
-        other_parents = context_places[self.parents[contexts[in_book[contexts] < 0]]]
+        in_book = in_book[contexts]
+        others = contexts[in_book < 0]
+        other_parents = context_places[self.parents[others]]
         return [
             *self.entries._replace(label=context_places[context]).packed(book),
-            *book.packed(self.contexts[contexts], in_book[contexts]),
+            *packed_by_index(in_book, self.contexts[others]),
             *pack(text_places[text], other_parents, np.diff(self.texts[texts], prepend=0), self.keys[texts]),
         ]
 

@@ -54,7 +54,7 @@ from optionbook.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 SHARD_TOKENS = 3_000_000
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 4 << 20
 SCORING_TASK_BYTES = 48 << 20
 COMMON_NODES = 1 << 21
 
@@ -112,7 +112,7 @@ def _filter_of(nodes: DataFrame, n_nodes: int) -> KeyFilter:
 
 
 def _dealt(counts: ContextCounts | Requests, hop: Hop, book: Codebook) -> Addressed:
-    in_book = find(book.hashes, counts.contexts)
+    in_book = find(book.hashes, counts.contexts).astype(np.int32)
     return ((task, part.packed(book, in_book)) for task, part in hop.deal(counts))
 
 

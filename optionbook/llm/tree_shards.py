@@ -14,7 +14,7 @@ import numpy as np
 
 from optionbook.llm.arrays import find
 from optionbook.llm.score_requests import Requests
-from optionbook.llm.word_shards import WORD_COLUMNS, Block, Codebook, WordCounts, sorting_order, unpack_narrow
+from optionbook.llm.word_shards import WORD_COLUMNS, Block, Codebook, WordCounts, sorting_order, unpack, unpack_narrow
 from optionbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -50,7 +50,9 @@ class HotWords(NamedTuple):
         places, spread = np.flatnonzero(np.isin(tokens, self.words)), tokens.copy()
         index = np.searchsorted(self.words, tokens[places])
         choice = (previous[places] >> 1) % self.n_aliases[index]
-        spread[places] = extended(choice, tokens[places]) >> 32 << 32 | index << 1
+        # The high bits name the shard, and a word's aliases are spaced evenly over them.
+        high_bits = ((tokens[places] >> 32) + (choice << 31) // self.n_aliases[index]) % (1 << 31)
+        spread[places] = high_bits << 32 | index << 1
         return spread
 
     def resolved(self, words: np.ndarray, values: np.ndarray, of_hot_words: np.ndarray) -> np.ndarray:
@@ -91,9 +93,12 @@ class Nodes(NamedTuple):
             nodes.parent[rare_places[nodes.parent[nodes.parent[rare_places]] < 0]] = -1
         return nodes, places
 
+    def in_codebook(self, depth: int) -> np.ndarray:
+        """The nodes in the book for the counts of a depth. The contexts of depth 1 are the frequent words."""
+        return np.flatnonzero((self.depth == 1) | (self.depth == depth))
+
     def codebook(self, depth: int) -> Codebook:
-        """The one for the counts of a depth. The contexts of depth 1 are the frequent words."""
-        return Codebook(self.context[(self.depth == 1) | (self.depth == depth)])
+        return Codebook(self.context[self.in_codebook(depth)])
 
 
 class Smoothing(NamedTuple):
@@ -185,18 +190,25 @@ class Shard:
             nodes[rare] = nodes[requests.parents[rare]]
         return nodes
 
+    def _nodes_in(self, contexts: Block, depth: int) -> np.ndarray:
+        """The node of each packed context, or -1. Only those outside the book have to be searched for."""
+        gaps, others = unpack(contexts)
+        known = self._common_places[self._common.in_codebook(depth)[np.cumsum(gaps)]]
+        before = known.searchsorted(np.int32(self.nodes.context.searchsorted(others)))
+        return np.insert(known, before, find(self.nodes.context, others))
+
     def _levels(self) -> Iterator[tuple[np.ndarray, Iterator[_Entries]]]:
-        keys = np.arange(len(self._words)) * len(self.nodes.context)
+        keys = _NONE
         for depth in sorted(self._counts.keys() - {0}):
             keys, chunks = self._level(depth, keys)
             yield keys, chunks
 
     def _level(self, depth: int, shorter_keys: np.ndarray) -> tuple[np.ndarray, Iterator[_Entries]]:
         """The sorted keys of a depth's entries, which fill up as the entries are taken in chunks."""
-        block, book, n_nodes = self._counts[depth], self._common.codebook(depth), len(self.nodes.context)
+        block, n_nodes = self._counts[depth], len(self.nodes.context)
         sizes, labels, counts = unpack_narrow(block[2:WORD_COLUMNS])
-        words = np.repeat(np.searchsorted(self._words, book.unpacked(block[:2])).astype(np.int32), sizes)
-        nodes = find(self.nodes.context, book.unpacked(block[WORD_COLUMNS:]))
+        words = np.int32(self._words.searchsorted(self._common.codebook(depth).unpacked(block[:2]))).repeat(sizes)
+        nodes = self._nodes_in(block[WORD_COLUMNS:], depth)
         # A context that passed a filter by chance was counted, but is no node.
         has_node, parents = (nodes >= 0)[labels], self.nodes.parent[nodes]
         columns, keys = [column[has_node] for column in (words, labels, counts)], np.empty(has_node.sum(), np.int64)
@@ -205,7 +217,7 @@ class Shard:
             for places in (slice(first, first + _CHUNK_ENTRIES) for first in range(0, len(keys), _CHUNK_ENTRIES)):
                 word, label, count = (column[places].astype(np.int64) for column in columns)
                 keys[places] = word * n_nodes + nodes[label]
-                shorter = np.searchsorted(shorter_keys, word * n_nodes + parents[label])
+                shorter = np.searchsorted(shorter_keys, word * n_nodes + parents[label]) if depth > 1 else word
                 yield _Entries(places, word, nodes[label], count, shorter)
 
         return keys, chunks()

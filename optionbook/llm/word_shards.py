@@ -34,11 +34,12 @@ def _narrowed(column: np.ndarray) -> np.ndarray:
 def pack(*columns: np.ndarray) -> Block:
     """Compress columns of non-negative integers, each at its least width and split into byte planes."""
     planes = (column.view(np.uint8).reshape(-1, column.itemsize).T for column in map(_narrowed, columns))
-    return [bytes([len(plane)]) + zstandard.compress(plane.ravel(), 1) for plane in planes]
+    compressor = zstandard.ZstdCompressor(1)
+    return [bytes([len(plane)]) + compressor.compress(plane.ravel()) for plane in planes]
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+def _from_planes(data: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+    planes = np.frombuffer(decompressor.decompress(data[1:]), np.uint8).reshape(data[0], -1)
     values = np.empty(planes.shape[::-1], np.uint8)
     for byte, plane in enumerate(planes):
         values[:, byte] = plane
@@ -46,7 +47,8 @@ def _from_planes(data: bytes) -> np.ndarray:
 
 
 def unpack_narrow(block: Block) -> list[np.ndarray]:
-    return list(map(_from_planes, block))
+    decompressor = zstandard.ZstdDecompressor()
+    return [_from_planes(data, decompressor) for data in block]
 
 
 def unpack(block: Block) -> list[np.ndarray]:
@@ -94,18 +96,19 @@ def _split(keys: np.ndarray, low_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return keys >> low_bits, keys & (1 << low_bits) - 1
 
 
+def packed_by_index(index: np.ndarray, others: np.ndarray) -> Block:
+    """Sorted hashes, given by their ``index`` in a codebook. That is -1 for the ``others``."""
+    return pack(np.diff(index[index >= 0], prepend=0), others)
+
+
 class Codebook(NamedTuple):
     """Sorted hashes that sender and receiver both have. One of these travels in about a byte instead of eight."""
 
     hashes: np.ndarray = np.zeros(0, np.int64)
 
-    def including(self, new_hashes: Iterable[np.ndarray]) -> Codebook:
-        return Codebook(np.sort(np.concatenate([self.hashes, *new_hashes])))
-
-    def packed(self, sorted_hashes: np.ndarray, index: np.ndarray | None = None) -> Block:
-        """A caller that has found the hashes in the book already can give their ``index``."""
-        index = find(self.hashes, sorted_hashes) if index is None else index
-        return pack(np.diff(index[index >= 0], prepend=0), sorted_hashes[index < 0])
+    def packed(self, sorted_hashes: np.ndarray) -> Block:
+        index = find(self.hashes, sorted_hashes)
+        return packed_by_index(index, sorted_hashes[index < 0])
 
     def unpacked(self, block: Block) -> np.ndarray:
         gaps, others = unpack(block)
@@ -181,7 +184,8 @@ class ContextCounts(NamedTuple):
         is_needed = np.zeros(len(self.contexts), bool)
         is_needed[self.entries.label] = True
         needed, places = renumbered(is_needed)
-        contexts = book.packed(self.contexts[needed], None if in_book is None else in_book[needed])
+        index = find(book.hashes, self.contexts[needed]) if in_book is None else in_book[needed]
+        contexts = packed_by_index(index, self.contexts[needed[index < 0]])
         return self.entries._replace(label=places[self.entries.label]).packed(book) + contexts
 
     def by_range(self, n_shards: int, width: int) -> Iterator[tuple[int, ContextCounts]]:
