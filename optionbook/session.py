@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from threading import Lock
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+FILE_BATCH_BYTES = 1 << 20
+
+_sharing = Lock()
+_shared_settings: dict[tuple[SparkSession, str], tuple[int, ExitStack]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
@@ -42,6 +48,33 @@ def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
             spark.conf.set(key, before)
 
 
+@contextmanager
+def shared_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """The same for blocks that may overlap in several threads. The old value is back when the last one ends."""
+    with _sharing:
+        users, setting = _shared_settings.get((spark, key), (0, ExitStack()))
+        if not users:
+            setting.enter_context(session_setting(spark, key, value))
+        _shared_settings[spark, key] = users + 1, setting
+    try:
+        yield
+    finally:
+        with _sharing:
+            users, setting = _shared_settings.pop((spark, key))
+            if users > 1:
+                _shared_settings[spark, key] = users - 1, setting
+            else:
+                setting.close()
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a ``with`` block hand their Python tasks about ``FILE_BATCH_BYTES`` at a time.
+
+    Spark's usual batch holds up to 10,000 rows, which is far too much where each row is a file.
+    """
+    return shared_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", FILE_BATCH_BYTES)
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks that use it, so executors need no install."""
     for name in module_names:

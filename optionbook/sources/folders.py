@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from optionbook.session import ship_with_tasks
+from optionbook.session import FILE_BATCH_BYTES, ship_with_tasks, small_batches
 from optionbook.sources.storage import Folder, checkpointed
 from optionbook.sources.tables import DataDir, read_file_table, read_table
 from optionbook.sources.task_files import locate, whole_file
@@ -29,7 +29,6 @@ ship_with_tasks(__name__)
 
 _UNSAFE = r'[%/\\:*?"<>|\[\]{}\x00-\x1f]|\A[._]|(?<=[0-9])~'
 _EMPTY_NAME = "%"
-_BATCH_BYTES = 16 << 20
 
 Found = Iterator[tuple[str, arrow_fs.FileInfo]]
 
@@ -79,7 +78,7 @@ def with_bytes(files: DataFrame) -> DataFrame:
             for end, uri in enumerate(batch["uri"].to_pylist(), 1):
                 contents.append(_content(uri))
                 size += len(contents[-1] or b"")
-                if size >= _BATCH_BYTES or end == len(batch):
+                if size >= FILE_BATCH_BYTES or end == len(batch):
                     yield batch[end - len(contents) : end].append_column("file_bytes", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
@@ -149,7 +148,8 @@ class PortfolioFolders:
                         after_item = row[2]
                 yield path, file_system.get_file_info(f"{base}/{path}")
 
-        return checkpointed(self._described(self._in_tasks(pieces, write_each)))
+        with small_batches(self._spark):
+            return checkpointed(self._described(self._in_tasks(pieces, write_each)))
 
     def move(self, files: DataFrame, folder: Column) -> DataFrame:
         """Move listed files to a folder without ever replacing one that is there, and list them there.
@@ -176,7 +176,7 @@ class PortfolioFolders:
         root = self._root.uri
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in batched(action(root, _rows(batches)), 10_000):
+            for found in batched(action(root, _rows(batches)), 1_000):
                 entries = [
                     {"path": path, "is_file": e.is_file, "micros": (e.mtime_ns or 0) // 1000, "size": e.size or 0}
                     for path, e in found

@@ -188,7 +188,7 @@ class OpenBooks:
         only_sheet = "coalesce(sheet_name, '')" if "sheet_name" in labels else "string(NULL)"
         key = "xxhash64(uri)" if "uri" in files.columns else "file_id"
         keyed = with_bytes(files).selectExpr("*", f"{key} AS book", f"{only_sheet} AS only_sheet")
-        parts = scratch_table(xlsx.unzipped(keyed.withColumn("label", F.struct(*labels))))
+        parts = xlsx.unzipped(keyed.withColumn("label", F.struct(*labels)))
         self.rows, contents = side_by_side(
             files.sparkSession, lambda: scratch_table(_sheet_rows(parts)), lambda: measured(_contents(parts))
         )

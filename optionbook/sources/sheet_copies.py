@@ -66,7 +66,7 @@ def _with_contents(xml: Column, tags: str, change: Callable[[Column], Column]) -
 
 def _unzipped(books: DataFrame, only_sheet: str) -> DataFrame:
     labelled = books.selectExpr("*", "file_id AS book", "sheet_name AS label", f"{only_sheet} AS only_sheet")
-    parts = scratch_table(xlsx.unzipped(with_bytes(labelled), with_strings=False))
+    parts = xlsx.unzipped(with_bytes(labelled), with_strings=False)
     if failure := parts.where("role = 'error'").first():
         raise ValueError(f"Could not write to workbook {failure.book}: {failure.xml}")
     return parts.withColumn("is_own", F.expr("sheet_name <=> label"))

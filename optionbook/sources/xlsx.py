@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from optionbook.session import ship_with_tasks
+from optionbook.session import FILE_BATCH_BYTES, ship_with_tasks, small_batches
+from optionbook.sources.storage import scratch_table
 
 ship_with_tasks(__name__)
 
 CHUNK_CHARACTERS = 1 << 20
 
-_BATCH_BYTES = 8 << 20
 _PART = "role string, sheet_name string, part string, chunk_no int, before int, xml string"
 _ROW_START = re.compile(r"""<(?:\w+:)?row\b(?:[^>]*?\sr=["']([0-9]+))?""")
 _STRING_START = re.compile(r"<(?:\w+:)?si\b()")
@@ -122,7 +122,7 @@ def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
     for row in rows:
         waiting.append(dict(zip(schema.names, row)))
         size += len(row[-1])
-        if size >= _BATCH_BYTES:
+        if size >= FILE_BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(waiting, schema)
             waiting, size = [], 0
     yield pa.RecordBatch.from_pylist(waiting, schema)
@@ -134,6 +134,7 @@ def unzipped(books: DataFrame, with_strings: bool = True) -> DataFrame:
     A row's ``role`` is ``workbook``, ``styles``, ``strings``, or for a sheet ``table``, ``head``, ``rows`` or ``tail``.
     ``before`` is the number of the last string or row of the earlier chunks. A book that cannot be opened, wholly
     or at all, has an ``error`` row with the message for its ``xml``. Every row keeps the book's ``label``.
+    The files are read now, a few at a time, and the parts are stored.
     """
     schema = StructType([*books.select("book", "label").schema, *StructType.fromDDL(_PART)])
     arrow_schema = to_arrow_schema(schema)
@@ -142,7 +143,8 @@ def unzipped(books: DataFrame, with_strings: bool = True) -> DataFrame:
         found = ((*keys, *part) for *keys, data, sheet in _rows(batches) for part in _parts(data, sheet, with_strings))
         return _in_batches(found, arrow_schema)
 
-    return books.select("book", "label", "file_bytes", "only_sheet").mapInArrow(unzip, schema)
+    with small_batches(books.sparkSession):
+        return scratch_table(books.select("book", "label", "file_bytes", "only_sheet").mapInArrow(unzip, schema))
 
 
 def _copy(original: bytes, lost_formulas: bool, pieces: Iterator[tuple[str, str]]) -> bytes:
