@@ -1,9 +1,13 @@
 """Python tasks hold a few files at a time, however many their partition has."""
 
+from threading import Barrier, Event
+
 import pytest
 from pyspark.sql import functions as F
 
+from optionbook.session import FILE_BATCH_BYTES, session_setting, small_batches
 from optionbook.sources import folders, xlsx
+from optionbook.sources.storage import side_by_side
 
 FILES, MOST_BYTES = 120, 3 << 20
 
@@ -37,3 +41,22 @@ def test_archived_books_are_unzipped_a_few_at_a_time(files, monkeypatch):
     refuse_large_batches(monkeypatch, xlsx)
     books = files.selectExpr("*", "file_id AS book", "file_name AS label", "string(NULL) AS only_sheet")
     assert xlsx.unzipped(books).where("role = 'error'").count() == FILES
+
+
+def test_books_opened_side_by_side_keep_small_batches_until_the_last_is_done(spark):
+    key, both_began, first_ended = "spark.sql.execution.arrow.maxBytesPerBatch", Barrier(2, timeout=60), Event()
+
+    def first():
+        with small_batches(spark):
+            both_began.wait()
+        first_ended.set()
+
+    def second():
+        with small_batches(spark):
+            both_began.wait()
+            first_ended.wait(60)
+            return spark.conf.get(key)
+
+    with session_setting(spark, key, 50_000_000):
+        assert side_by_side(spark, first, second)[1] == str(FILE_BATCH_BYTES)
+        assert spark.conf.get(key) == "50000000"
