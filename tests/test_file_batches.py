@@ -60,3 +60,10 @@ def test_books_opened_side_by_side_keep_small_batches_until_the_last_is_done(spa
     with session_setting(spark, key, 50_000_000):
         assert side_by_side(spark, first, second)[1] == str(FILE_BATCH_BYTES)
         assert spark.conf.get(key) == "50000000"
+
+
+def test_copies_are_read_back_a_few_at_a_time(spark, files, tmp_path, monkeypatch):
+    copies = folders.PortfolioFolders(spark, str(tmp_path)).write(files).coalesce(1)
+    refuse_large_batches(monkeypatch, xlsx)
+    books = folders.with_bytes(copies).selectExpr("*", "file_id AS book", "uri AS label", "'Trades' AS only_sheet")
+    assert xlsx.unzipped(books).where("role = 'error'").count() == FILES
