@@ -1,7 +1,7 @@
 """The cells of saved workbooks as a table, parsed by Spark from the chunks of XML that ``xlsx`` unzips.
 
-Chunks of one sheet are parsed by different tasks, and a cell that names a shared string gets it by a join. Formulas
-give their cached value and are never evaluated.
+Chunks of one sheet are parsed by different tasks. A book's shared strings travel with each chunk if they fit into one
+chunk themselves; otherwise its cells get them by a join. Formulas give their cached value and are never evaluated.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from optionbook.functions.cell_references import MAX_SHEET_COLUMNS, MAX_SHEET_ROWS, column_number, extent_of
 from optionbook.functions.values import once, replace_matches
-from optionbook.operators.keyed import measured
+from optionbook.operators.keyed import look_up, measured, oversized_groups, split_groups
 from optionbook.sources import xlsx
 from optionbook.sources.folders import with_bytes
 from optionbook.sources.storage import scratch_table, side_by_side
@@ -22,6 +22,7 @@ _TRUE = ("1", "true")
 _TEXT = "struct<t: string, r: array<struct<t: string>>>"
 _CELL = f"struct<_r: string, _t: string, _s: string, v: string, is: {_TEXT}>"
 _ROWS = f"row array<struct<_r: int, _hidden: string, c: array<{_CELL}>>>"
+_STRINGS = f"si array<{_TEXT}>"
 _WORKBOOK = """workbookPr struct<_date1904: string>, sheets struct<sheet: array<struct<_name: string>>>,
     definedNames struct<definedName: array<struct<_name: string, _localSheetId: int, _VALUE: string>>>"""
 _STYLES = """numFmts struct<numFmt: array<struct<_numFmtId: int, _formatCode: string>>>,
@@ -34,28 +35,27 @@ _DATE_FORMAT_IDS = [*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _LITERAL_IN_FORMAT = r'(?i)"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]'
 _ESCAPED_CHARACTER = "_x(?![Dd][89A-Fa-f])[0-9A-Fa-f]{4}_"
 
-_KIND = """CASE WHEN cell._t = 'inlineStr' THEN IF(cell.is IS NULL, 'blank', 'text')
-    WHEN cell._t = 'str' AND cell.v IS NOT NULL THEN 'text' WHEN coalesce(cell.v, '') = '' THEN 'blank'
-    WHEN cell._t = 'e' THEN 'error' WHEN cell._t = 'b' THEN 'boolean' WHEN cell._t != 'n' THEN 'text'
-    ELSE 'number' END"""
-
 
 def _parsed(xml: Column, fields: str) -> Column:
     return F.from_xml(xml, f"{fields}, misfit string", _OPTIONS)
 
 
+def _parsed_items(xml: str, fields: str) -> Column:
+    return _parsed(F.concat(F.lit("<chunk>"), xml, F.lit("</chunk>")), fields)
+
+
 def _chunks(parts: DataFrame, role: str, fields: str) -> DataFrame:
     chunks = xlsx.spread(parts.where(F.col("role") == role).drop("label"), "book", "chunk_no")
     # Behind a generator, a chunk is parsed once however often it is used.
-    return chunks.withColumn("chunk", F.explode(F.array(_parsed(F.expr("'<chunk>' || xml || '</chunk>'"), fields))))
+    return chunks.withColumn("chunk", F.explode(F.array(_parsed_items("xml", fields))))
 
 
 def _unescaped(text: Column) -> Column:
     return replace_matches(text, _ESCAPED_CHARACTER, lambda code: F.decode(F.unhex(code.substr(3, 4)), "UTF-16BE"))
 
 
-def _joined_runs(item: str) -> Column:
-    return F.concat_ws("", f"{item}.t", f"{item}.r.t")
+def _text_of(item: Column) -> Column:
+    return _unescaped(F.concat_ws("", item["t"], item["r"]["t"]))
 
 
 def implied_numbers(stated: Column, before: Column) -> Column:
@@ -110,43 +110,82 @@ def selection_in(sheet_head: Column) -> Column:
 
 
 def _shared_strings(parts: DataFrame) -> DataFrame:
-    items = _chunks(parts, "strings", f"si array<{_TEXT}>").selectExpr("book", "before", "posexplode(chunk.si)")
-    return items.select("book", F.expr("before + pos AS string_no"), _unescaped(_joined_runs("col")).alias("shared"))
+    items = _chunks(parts, "strings", _STRINGS).selectExpr("book", "before", "posexplode(chunk.si)")
+    return items.select("book", F.expr("before + pos AS string_no"), _text_of(F.col("col")).alias("shared"))
 
 
-def _cells(parts: DataFrame) -> DataFrame:
-    """One row per stored cell, and one for each row without cells and each chunk that ``is_misfit``."""
-    numbers = implied_numbers(F.col("chunk.row._r"), F.col("before"))
-    rows = F.inline_outer(F.arrays_zip(numbers, "chunk.row")).alias("sheet_row", "row")
-    columns = implied_numbers(F.transform("row.c._r", column_number), F.lit(0))
-    cells = F.inline_outer(F.arrays_zip(columns, "row.c")).alias("sheet_column", "cell")
-    stated, stored = F.col("cell._t"), F.col("cell.v")
-    written_out = _unescaped(F.when(stated == "inlineStr", _joined_runs("cell.is")).otherwise(stored))
-    text = F.when(stated.isin("inlineStr", "str"), written_out)
-    text = text.when(stated == "b", F.when(stored == "0", "FALSE").otherwise("TRUE")).otherwise(stored)
+def _cell(column: Column, cell: Column, strings: Column) -> Column:
+    """A cell's ``sheet_column`` and ``value``, or null if it is blank. It ``lacks_string`` if it names none of these."""
+    stated, stored = cell["_t"], cell["v"]
+
+    def holding(kind: str, text: Column, lacks_string: Column | bool = False) -> Column:
+        style = F.zeroifnull(cell["_s"].try_cast("int"))
+        value = F.struct(F.lit(kind).alias("kind"), text.alias("text"), style.alias("style"))
+        return F.struct(column.alias("sheet_column"), value.alias("value"), F.lit(lacks_string).alias("lacks_string"))
+
+    shared = F.get(strings, stored.try_cast("int"))
     return (
-        _chunks(parts, "rows", _ROWS)
-        .select("book", "sheet_name", F.isnotnull("chunk.misfit").alias("is_misfit"), rows)
-        .select("*", F.col("row._hidden").isin(*_TRUE).eqNullSafe(True).alias("is_hidden"), cells)
-        .selectExpr("*", f"{_KIND} AS kind", "(cell._t = 's' AND cell.v != '') IS TRUE AS is_shared")
-        .withColumns({"text": text, "style": F.zeroifnull(F.col("cell._s").try_cast("int"))})
-        .drop("row", "cell")
+        F.when(stated == "inlineStr", F.when(cell["is"].isNotNull(), holding("text", _text_of(cell["is"]))))
+        .when((stated == "str") & stored.isNotNull(), holding("text", _unescaped(stored)))
+        .when(stored.isNull() | (stored == ""), None)
+        .when(stated.isNull() | (stated == "n"), holding("number", stored))
+        .when(stated == "s", holding("text", F.coalesce(shared, stored), shared.isNull()))
+        .when(stated == "e", holding("error", stored))
+        .when(stated == "b", holding("boolean", F.when(stored == "0", "FALSE").otherwise("TRUE")))
+        .otherwise(holding("text", stored))
     )
 
 
-def _sheet_rows(parts: DataFrame) -> DataFrame:
+def _stored_rows(parts: DataFrame, strings: Column) -> DataFrame:
+    """Each stored row with its ``cells``, and one for each chunk without rows, which may be one that ``is_misfit``."""
+
+    def described(row: Column, shared: Column) -> Column:
+        columns = implied_numbers(F.transform(row["c"]["_r"], column_number), F.lit(0))
+        cells = F.array_compact(F.zip_with(columns, row["c"], lambda column, cell: _cell(column, cell, shared)))
+        return F.struct(row["_hidden"].isin(*_TRUE).alias("is_hidden"), cells.alias("cells"))
+
+    numbers = implied_numbers(F.col("chunk.row._r"), F.col("before"))
+    rows = once(strings, lambda shared: F.transform("chunk.row", lambda row: described(row, shared)))
+    # A column that is still needed after a generator is copied for each of its rows, so the chunk must not be.
+    chunks = _chunks(parts, "rows", _ROWS).withColumn("is_misfit", F.isnotnull("chunk.misfit"))
+    return chunks.select(
+        "book", "sheet_name", "is_misfit", F.inline_outer(F.arrays_zip(numbers, rows)).alias("sheet_row", "row")
+    ).select("book", "sheet_name", "is_misfit", "sheet_row", "row.*")
+
+
+def _with_strings_at_hand(parts: DataFrame) -> DataFrame:
+    """The stored rows of books whose shared strings are one chunk at most. No row is taken apart."""
+    lists = parts.where("role = 'strings'").selectExpr("book", "xml AS strings")
+    strings = F.transform(_parsed_items("strings", _STRINGS)["si"], _text_of)
+    return _stored_rows(look_up(parts, lists, ["book"]), strings)
+
+
+def _with_strings_joined(parts: DataFrame) -> DataFrame:
+    """The same for books with any number of shared strings, as a row for each cell."""
+    cells = _stored_rows(parts, F.expr("array(string(NULL))")).selectExpr("*", "inline_outer(cells)")
     # Cells without a shared string get numbers of their own, or all those of a book would meet in one task.
-    cells = _cells(parts).selectExpr("*", "IF(is_shared, try_cast(text AS int), ~sheet_row) AS string_no")
-    cell = "struct(sheet_column, struct(kind, coalesce(shared, text) AS text, style) AS value)"
+    cells = cells.withColumn("string_no", F.expr("IF(lacks_string, try_cast(value.text AS int), ~sheet_row)"))
+    value = "struct(value.kind, coalesce(shared, value.text) AS text, value.style) AS value"
+    cell = f"struct(sheet_column, {value}, lacks_string AND shared IS NULL AS lacks_string)"
+    joined = cells.join(_shared_strings(parts), ["book", "string_no"], "left")
+    return joined.withColumn("cells", F.expr(f"IF(value IS NULL, NULL, array({cell}))"))
+
+
+def _sheet_rows(parts: DataFrame) -> DataFrame:
+    if (long_lists := oversized_groups(parts.where("role = 'strings'"), ["book"], 1)) is None:
+        rows = _with_strings_at_hand(parts)
+    else:
+        few_strings, many_strings = split_groups(parts, long_lists, ["book"])
+        rows = _with_strings_at_hand(few_strings)
+        rows = rows.union(_with_strings_joined(many_strings).select(rows.columns))
     gap = "cell.sheet_column - coalesce(get(cells, n - 1).sheet_column, 0) - 1"
     after_its_gap = f"IF({gap} < 0, array(), array_repeat(NULL, {gap}) || array(cell.value))"
     return (
-        cells.join(_shared_strings(parts), ["book", "string_no"], "left")
-        .groupBy("book", "sheet_name", "sheet_row")
+        rows.groupBy("book", "sheet_name", "sheet_row")
         .agg(
-            F.expr("bool_or(is_hidden) AS is_hidden"),
-            F.expr("bool_or(is_misfit OR is_shared AND shared IS NULL) AS is_broken"),
-            F.expr(f"sort_array(collect_list({cell}) FILTER (WHERE kind != 'blank')) AS cells"),
+            F.expr("bool_or(is_hidden IS TRUE) AS is_hidden"),
+            F.expr("bool_or(is_misfit OR array_contains(cells.lacks_string, true) IS TRUE) AS is_broken"),
+            F.expr("sort_array(flatten(collect_list(cells))) AS cells"),
         )
         .where("sheet_row IS NOT NULL OR is_broken")
         .withColumn("cells", F.expr(f"flatten(transform(cells, (cell, n) -> {after_its_gap}))"))

@@ -1,8 +1,8 @@
 """Copies of workbooks with new cell values, or with a table's rows replaced.
 
-A sheet becomes one row per stored cell, with the cell's XML as it stands, so whatever a write does not concern is
-copied exactly. A row's own attributes travel as its cell in column 0. New values are merged in, cells are moved and
-all is rendered as a DataFrame; a task only streams each book's sorted pieces into its archive.
+The rows that a write concerns become one row per stored cell, with the cell's XML as it stands, and the others stay in
+one piece, so all else is copied exactly. A row's own attributes travel as its cell in column 0. New values are merged
+in, cells are moved and all is rendered as a DataFrame; a task only streams each book's sorted pieces into its archive.
 
 ``books`` are files with the ``sheet_name`` to change, and ``cells`` are those of ``workbooks.cells_to_write``.
 """
@@ -31,6 +31,7 @@ _IN_COLUMNS = "sheet_column BETWEEN extent.left AND extent.right"
 _DATE_FORMAT = "CASE value.kind WHEN 'date' THEN 14 WHEN 'timestamp' THEN 22 END"
 _NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]|_(?=x[0-9A-Fa-f]{4})"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_FILLED_DOWN = r"<(?:\w+:)?f\b[^>]*\ssi="
 
 
 def _pattern(tag: str) -> str:
@@ -72,23 +73,44 @@ def _unzipped(books: DataFrame, only_sheet: str) -> DataFrame:
     return parts.withColumn("is_own", F.expr("sheet_name <=> label"))
 
 
-def _stored_cells(parts: DataFrame) -> DataFrame:
-    """The ``attributes``, without the address, and the ``content`` of the cells on each book's own sheet."""
+def _stored_rows(parts: DataFrame) -> DataFrame:
+    """The ``xml`` of each ``sheet_row`` of each book's own sheet, with the name of that ``part``."""
 
-    def elements(xml: str, tag: str, number: Callable[[Column], Column], before: Column) -> Column:
-        def numbered(attributes: Column) -> Column:
-            stated = F.transform(attributes, lambda own: number(_attribute(own, "r")))
-            others = F.transform(attributes, lambda own: _without(own, "r"))
-            return F.arrays_zip(implied_numbers(stated, before), others, F.regexp_extract_all(xml, pattern, 2))
-
-        pattern = F.lit(_pattern(tag))
-        return once(F.regexp_extract_all(xml, pattern, 1), numbered).cast("array<struct<n: int, a: string, c: string>>")
+    def numbered(rows: Column) -> Column:
+        stated = F.transform(rows, lambda row: references.row_number(_attribute(F.substring_index(row, ">", 1), "r")))
+        return F.arrays_zip(implied_numbers(stated, F.col("before")), rows)
 
     chunks = xlsx.spread(parts.where("is_own AND role = 'rows'"), "book", "chunk_no")
-    rows = F.inline(elements("xml", "row", references.row_number, F.col("before"))).alias("sheet_row", "own", "cells")
-    row_itself = F.expr("struct(0 AS n, own AS a, '' AS c)")
-    cells = F.array_prepend(elements("cells", "c", references.column_number, F.lit(0)), row_itself)
-    return chunks.select("book", rows).select(*_CELL[:2], F.inline(cells).alias(_CELL[2], "attributes", "content"))
+    rows = once(F.regexp_extract_all("xml", F.lit(_pattern("row")), 0), numbered)
+    return chunks.select("book", "part", F.inline(rows).alias("sheet_row", "xml"))
+
+
+def _stored_cells(rows: DataFrame) -> DataFrame:
+    """The ``attributes``, without the address, and the ``content`` of the cells of stored rows."""
+
+    def numbered(attributes: Column) -> Column:
+        stated = F.transform(attributes, lambda own: references.column_number(_attribute(own, "r")))
+        others = F.transform(attributes, lambda own: _without(own, "r"))
+        return F.arrays_zip(implied_numbers(stated, F.lit(0)), others, F.regexp_extract_all("xml", pattern, 2))
+
+    pattern = F.lit(_pattern("c"))
+    cells = once(F.regexp_extract_all("xml", pattern, 1), numbered).cast("array<struct<n: int, a: string, c: string>>")
+    own = _without(F.regexp_extract("xml", r"\A<(?:\w+:)?row\b([^>]*?)\s*/?>", 1), "r")
+    cells = F.array_prepend(cells, F.struct(F.lit(0).alias("n"), own.alias("a"), F.lit("").alias("c")))
+    return rows.select(*_CELL[:2], F.inline(cells).alias(_CELL[2], "attributes", "content"))
+
+
+def _split_rows(rows: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that writing the cells may change, and the others.
+
+    A write can also change the rows that a formula was filled down into, if it is to a row that holds its text.
+    """
+    written = measured(cells.selectExpr("file_id AS book", "sheet_row", "true AS is_written").distinct())
+    rows = scratch_table(rows.join(written, _CELL[:2], "left"))
+    firsts = rows.where(F.col("is_written") & F.col("xml").rlike(rf"{_FILLED_DOWN}[^>]*(?<!/)>"))
+    rows = look_up(rows, measured(firsts.selectExpr("book", "true AS may_lose_first").distinct()), ["book"])
+    may_change = F.isnotnull("is_written") | F.isnotnull("may_lose_first") & F.col("xml").rlike(_FILLED_DOWN)
+    return rows.where(may_change), rows.where(~may_change)
 
 
 def _merged(stored: DataFrame, cells: DataFrame) -> DataFrame:
@@ -191,10 +213,13 @@ def _rendered(cells: DataFrame) -> DataFrame:
     return rendered.selectExpr("book", "sheet_part AS part", place, "xml")
 
 
+def _pieces(parts: DataFrame) -> DataFrame:
+    return parts.selectExpr("book", "part", f"IF(role = 'tail', {2**63 - 1}, chunk_no) AS place", "xml")
+
+
 def _copies(books: DataFrame, cells: DataFrame, survey: DataFrame, parts: DataFrame, others: DataFrame) -> DataFrame:
-    """The files with these cells on their own sheet, between its head and tail from ``others``."""
-    place = f"IF(role = 'tail', {2**63 - 1}, chunk_no) AS place"
-    around = others.unionByName(_with_added_styles(parts, survey)).selectExpr("book", "part", place, "xml")
+    """The files with these cells on their own sheet, among the ``others`` of its pieces, such as its head and tail."""
+    around = others.union(_pieces(_with_added_styles(parts, survey)))
     label = F.struct("file_id", "portfolio_id", "folder", "file_name").alias("label")
     originals = with_bytes(books).select(F.col("file_id").alias("book"), label, "file_bytes").join(survey, "book")
     return xlsx.zipped(originals, _rendered(cells.join(survey, "book")).union(around)).select("label.*", "file_bytes")
@@ -203,11 +228,13 @@ def _copies(books: DataFrame, cells: DataFrame, survey: DataFrame, parts: DataFr
 def with_cells_written(books: DataFrame, cells: DataFrame) -> DataFrame:
     """Copies with the cells put in. They keep their style, and one without content is cleared."""
     parts = _unzipped(books, "sheet_name")
-    merged = scratch_table(_merged(_stored_cells(parts), cells.withColumn("attributes", F.lit(""))))
+    changing, kept = _split_rows(_stored_rows(parts), cells)
+    merged = scratch_table(_merged(_stored_cells(changing), cells.withColumn("attributes", F.lit(""))))
     spelled_out, survey = side_by_side(
         books.sparkSession, lambda: _spelled_out(merged, F.isnotnull("value")), lambda: _surveyed(merged, parts)
     )
-    return _copies(books, spelled_out, survey, parts, parts.where("role IN ('head', 'tail')"))
+    kept = kept.selectExpr("book", "part", "shiftleft(bigint(sheet_row), 32) AS place", "xml")
+    return _copies(books, spelled_out, survey, parts, kept.union(_pieces(parts.where("role IN ('head', 'tail')"))))
 
 
 def _references_moved(xml: Column, is_own: Column) -> Column:
@@ -257,7 +284,7 @@ def with_tables_replaced(books: DataFrame, cells: DataFrame) -> DataFrame:
     of their column's first old one. A book whose sheet is too short for all this gets no copy.
     """
     parts = _unzipped(books, "string(NULL)")
-    stored = scratch_table(_stored_cells(parts))
+    stored = scratch_table(_stored_cells(_stored_rows(parts)))
     stored, resizings = side_by_side(
         books.sparkSession, lambda: _spelled_out(stored, F.lit(True)), lambda: _resizings(books, parts, stored)
     )
@@ -286,4 +313,4 @@ def with_tables_replaced(books: DataFrame, cells: DataFrame) -> DataFrame:
     xml = xml.when(F.col("is_own"), F.regexp_replace("xml", _pattern("dimension"), "")).otherwise(F.col("xml"))
     survey = _surveyed(merged, parts).withColumn("lost_formulas", F.lit(True))
     books = books.join(fitting, "file_id", "left_semi")
-    return _copies(books, merged, survey, parts, others.withColumn("xml", xml).select(parts.columns))
+    return _copies(books, merged, survey, parts, _pieces(others.withColumn("xml", xml)))

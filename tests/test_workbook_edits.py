@@ -233,3 +233,15 @@ def test_imports_give_repeatable_ids_and_keep_the_owners_columns_through_a_close
     closeouts.expiry_closeout(spark, [str(out), data_dir], str(tmp_path / "closed"))
     own = by("leg_id", "own_columns", stored_rows(tmp_path / "closed" / NEW_LEDGER))
     assert (own[0], own[1]) == ([("Broker", "Ours")], [])
+
+
+def test_rows_without_a_write_are_copied_in_one_piece(spark):
+    book = workbook({1: ["a"], 2: ["b"]}, "T", "A1:A3", "P")
+    terse = "<row><c><v>7</v></c><c s='1'/></row>"
+    book = with_parts(book, {SHEET: parts_of(book)[SHEET].replace("</sheetData>", f"{terse}</sheetData>")})
+    files = frame(spark, "book_files", archived("b.xlsx", book)).withColumn("sheet_name", F.lit("P"))
+    cell = "id AS file_id", "2 AS sheet_row", "1 AS sheet_column", "'text' AS kind", "'new' AS content"
+    copies = with_cells_written(files, spark.range(10, 11).selectExpr(*cell))
+    assert f"</row>{terse}</sheetData>" in parts_of(rows_of(copies)[0]["file_bytes"])[SHEET]
+    rows = OpenBooks(copies).rows.where("sheet_name = 'P'").select("sheet_row", "cells.text")
+    assert by("sheet_row", "text", rows) == {1: ["a"], 2: ["new"], 3: ["7"]}
