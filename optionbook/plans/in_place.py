@@ -8,7 +8,7 @@ them a second time does no harm.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,20 @@ class StoredBooks:
         self._tables = {LEDGER: self._ledger, SNAPSHOT: self._snapshot}
         self._log: dict[tuple[str, str], DataFrame] = {}
 
+    def update(self, steps: Collection[str]) -> None:
+        """Run some steps. Until the close-out, none reads the other's table, so the tables change side by side."""
+
+        def run(step: str) -> None:
+            if step in steps:
+                getattr(self, step)()
+
+        def update_snapshot() -> None:
+            side_by_side(self._run.spark, partial(run, "block_edits"), lambda: "prices" in steps and self._documents())
+            run("prices")
+
+        side_by_side(self._run.spark, partial(run, "row_edits"), update_snapshot)
+        run("closeout")
+
     def row_edits(self) -> None:
         requested = read_table(self._run.spark, self._data_dir, "row_edits")
         legs = self._ledger.read(self._ledger.parts_of(requested))
@@ -62,7 +76,7 @@ class StoredBooks:
         self._write_or_refuse("block_edits", rows, patch, edits.rejected(checked))
 
     def prices(self) -> None:
-        documents = self._run.table("prices/checked", lambda: read_documents(self._run.spark, self._data_dir))
+        documents = self._documents()
         rows = self._snapshot.read(self._snapshot.parts_of(documents.where("status = 'ok'")))
         patch = price_updates.price_patch(rows, price_updates.price_entries(documents))
         self._write_or_refuse("prices", rows, patch, rejected_documents(documents))
@@ -73,9 +87,15 @@ class StoredBooks:
         due = where_expired(self._snapshot.read()).selectExpr(*POSITION_COLUMNS, *ending)
         audit = self._run.table("closeout/audit", lambda: match_positions(due, self._ledger.read()))
         closed = audit.where("status = 'closed'")
-        for name, patch in ((LEDGER, updates.exit_patch(closed)), (SNAPSHOT, updates.clearing_patch(closed))):
-            rows = self._tables[name].read(self._tables[name].parts_of(closed))
-            self._write("closeout", name, rows, change_log.as_cell_patch(patch, _KEYS[name]))
+        patches = {LEDGER: updates.exit_patch(closed), SNAPSHOT: updates.clearing_patch(closed)}
+
+        def decide(name: str) -> DataFrame:
+            rows, key = self._tables[name].read(self._tables[name].parts_of(closed)), _KEYS[name]
+            patch = change_log.as_cell_patch(patches[name], key)
+            return self._record("closeout", name, change_log.real_changes(rows, patch, key, BY_SHEET))
+
+        for name, changes in zip(patches, side_by_side(self._run.spark, *(partial(decide, name) for name in patches))):
+            self._overwrite(f"closeout/{name}_written", name, changes)
 
     def undo(self, earlier_run: Folder) -> None:
         """Take back what another run has written, last write first, with one rewrite of each table.
@@ -92,6 +112,9 @@ class StoredBooks:
         entries = (self._log[step, name] for step in STEPS for name in STEPS[step] if (step, name) in self._log)
         return self._run.table("change_log", reduce(DataFrame.union, entries))
 
+    def _documents(self) -> DataFrame:
+        return self._run.table("prices/checked", lambda: read_documents(self._run.spark, self._data_dir))
+
     def _reversal(self, earlier_run: Folder, name: str) -> DataFrame | None:
         """Store what taking back each step changes in a table, and return it all as one patch."""
         table, key, read = self._tables[name], _KEYS[name], self._run.spark.read.parquet
@@ -142,8 +165,8 @@ def in_place_update_run(
 ) -> DataFrame:
     """Put edits, prices and close-outs into the stored ledger and snapshot, and return every cell that changed.
 
-    The ``steps`` are ``row_edits``, ``block_edits``, ``prices`` and ``closeout``, or some of them. They run in
-    that order, each on what the earlier ones wrote. Tables that ``tables_dir`` lacks are first copied there
+    The ``steps`` are ``row_edits``, ``block_edits``, ``prices`` and ``closeout``, or some of them. Each sees
+    what the earlier ones wrote to its tables. Tables that ``tables_dir`` lacks are first copied there
     from the data folder, in partitions of about ``part_rows``. Writes ``change_log``, and in a folder per step
     its decisions and its ``quarantine``.
     """
@@ -151,9 +174,7 @@ def in_place_update_run(
         raise ValueError(f"Unknown step in {list(steps)}; choose among {list(STEPS)}")
     run = Run(spark, out_dir, "in_place_update_run", data_dir=data_dir, tables_dir=tables_dir, steps=list(steps))
     books = StoredBooks(run, data_dir, tables_dir or run.path("tables"), part_rows)
-    for step in STEPS:
-        if step in steps:
-            getattr(books, step)()
+    books.update(steps)
     return books.write_log()
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from optionbook.operators.buckets import MAX_BUCKETS, Buckets, quantile_buckets
 from optionbook.operators.updates import update_cells
+from optionbook.session import shared_setting
 from optionbook.sources.storage import Folder
 from optionbook.sources.tables import PART
 
@@ -28,11 +29,18 @@ BY_LEG, BY_SHEET = ("leg_id",), ("portfolio_id", "row_pos")
 
 _STAGED, _RANGES = "_staged", "_ranges.json"
 
+# A task's rows come from few partitions. With a file open for each, it need not sort them before it writes.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 8
+
 
 def _folder_of(part: int) -> str:
     return f"{PART}={part}"
 
 
+def _by_part(placed: DataFrame) -> DataFrame:
+    return placed.hint("rebalance", PART)
+
+
 class PartitionedTable:
     """A table in which an integer expression, such as a day or a hash, says where each row lies."""
 
@@ -50,17 +58,23 @@ class PartitionedTable:
         """Store the first contents."""
         if self.exists:
             raise FileExistsError(f"There is a table in {self._folder.uri} already")
-        self._write(self.gathered(rows), None)
+        self._write(_by_part(self._placed(rows)), None)
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of all partitions or of some. The frame is good until those are overwritten."""
+        return self._read_placed(parts).drop(PART)
+
+    def _read_placed(self, parts: Collection[int] | None) -> DataFrame:
         names = self._folder.names()
         if not names:
             raise FileNotFoundError(f"No table is stored in {self._folder.uri}")
         wanted = names if parts is None else sorted(set(names).intersection(map(_folder_of, parts)))
-        reader, paths = self._folder.spark.read, map(self._folder.path, wanted or names)
-        rows = (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
-        self._schema = rows.schema
+        reader = self._folder.spark.read.option("basePath", self._folder.uri)
+        paths = map(self._folder.path, wanted or names)
+        if self._schema:
+            reader = reader.schema(StructType(list(self._schema)).add(PART, "integer"))
+        rows = reader.parquet(*paths)
+        self._schema = rows.drop(PART).schema
         return rows if wanted else rows.limit(0)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
@@ -69,12 +83,12 @@ class PartitionedTable:
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Rows brought together by partition, so that they make few files. A large one is spread over tasks."""
-        return rows.withColumn(PART, self._part).hint("rebalance", PART).drop(PART)
+        return _by_part(self._placed(rows)).drop(PART)
 
     def rewrite(self, parts: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Overwrite some partitions, all or none of them, with what ``change`` makes of their rows."""
         if parts:
-            self._write(change(self.read(parts)), parts)
+            self._write(self._placed(change(self.read(parts))), parts)
 
     def update_cells(self, parts: Collection[int], patch: DataFrame, key: str) -> None:
         """Apply a cell patch whose rows lie in these partitions. Rows that it does not name are not shuffled."""
@@ -84,9 +98,15 @@ class PartitionedTable:
     def _part(self) -> Column:
         return F.zeroifnull(F.pmod(self._partition_by, F.lit(MAX_BUCKETS))).cast("int")
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, self._part)
+
     def _write(self, rows: DataFrame, parts: Collection[int] | None) -> None:
+        """Write rows that have their partition's number."""
+
         def stage(path: str) -> None:
-            rows.withColumn(PART, self._part).write.partitionBy(PART).parquet(path)
+            with shared_setting(rows.sparkSession, *_OPEN_FILES):
+                rows.write.partitionBy(PART).parquet(path)
             staged = Folder(self._folder.spark, path)
             written, named = set(staged.names()), set(map(_folder_of, parts or ()))
             if parts and written - named:
@@ -141,6 +161,13 @@ class RangeTable(PartitionedTable):
             table.create(contents())
         return table
 
+    def update_cells(self, parts: Collection[int], patch: DataFrame, key: str) -> None:
+        """Unless the patch writes to a column of the order, rows keep their partition without a search for it."""
+        if set(self._ranges.columns) & set(patch.columns) - {key}:
+            super().update_cells(parts, patch, key)
+        elif parts:
+            self._write(update_cells(self._read_placed(parts), patch, key, after_shuffle=_by_part), parts)
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         """Rows may lack later columns of the order. A portfolio alone stands for all partitions that it spans."""
         first, last = (

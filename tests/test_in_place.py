@@ -2,11 +2,12 @@
 
 from datetime import date
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 
 from optionbook.crosscheck import sql_of
-from optionbook.plans.in_place import STEPS, in_place_undo, in_place_update_run
+from optionbook.plans.in_place import STEPS, StoredBooks, in_place_undo, in_place_update_run
 from optionbook.plans.ledgers import open_legs
 from optionbook.sources.tables import read_table
 from tests.odd_tables import odd_tables
@@ -154,6 +155,18 @@ def test_undoing_several_steps_rewrites_each_table_once_and_logs_every_step(spar
     assert rewritten == ["snapshot_rows.parquet", "trade_legs.parquet"]
 
 
+def test_the_two_tables_are_updated_side_by_side_until_the_closeout(spark, tmp_path, monkeypatch):
+    both_began, edits = Barrier(2, timeout=60), [edit(1, 3, is_closed="Y")]
+
+    def waiting(step):
+        return lambda books: (both_began.wait(), step(books))
+
+    for name in ("row_edits", "block_edits"):
+        monkeypatch.setattr(StoredBooks, name, waiting(getattr(StoredBooks, name)))
+    data_dir = write_tables(tmp_path, trade_legs=LEGS, snapshot_rows=[EXPIRED], row_edits=edits)
+    assert by("column_name", "step_name", in_place_update_run(spark, data_dir)) == {"is_closed": "row_edits"}
+
+
 def test_an_unknown_step_is_an_error(spark):
     with pytest.raises(ValueError, match="Unknown step"):
         in_place_update_run(spark, "unused", steps=["prizes"])
